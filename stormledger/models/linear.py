@@ -75,7 +75,7 @@ def _solve(rows: DataFrame, numbers: list[str], vocabulary: Mapping[str, list[st
     indices = [f"{name}_index" for name in vocabulary]
     indicators = [f"{name}_indicators" for name in vocabulary]
     stages = [
-        StringIndexerModel.from_arrays_of_labels(list(vocabulary.values()), list(vocabulary), indices, "keep"),
+        *(StringIndexerModel.from_labels(vocabulary[name], name, index, "keep") for name, index in zip(vocabulary, indices)),
         # The last index, which is dropped, is that of levels outside the vocabulary.
         OneHotEncoder(inputCols=indices, outputCols=indicators, dropLast=True),
         VectorAssembler(inputCols=numbers + indicators, outputCol="features"),

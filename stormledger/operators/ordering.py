@@ -9,19 +9,20 @@ is brought together, to tell each part what came before it.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
-from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormledger.functions.amounts import or_zero, total
-from stormledger.functions.literals import literal_table
 from stormledger.operators.joins import join_on_keys
 from stormledger.session import shuffle_partitions
 from stormledger.workspace import materialize
 
 SMALLEST_BLOCK = 256
+MOST_BROADCAST_PARTS = 50_000
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], scope: Sequence[str] = ()) -> DataFrame:
@@ -85,21 +86,30 @@ def _block_of(position: Column, numbered: DataFrame) -> Column:
 
 
 def _with_carry(rows: DataFrame, summary: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Join each row to its part's summary, with `_amount` summed over earlier parts and over all parts.
+    """Join each row to its part's summary, with `_amount` summed over its group's earlier and all parts.
 
-    The number of parts in a group follows from the number of shuffle partitions, not from the data.
+    The number of parts in a group follows from the number of shuffle partitions, not from the data. With
+    few groups the summary is therefore small enough to broadcast, which leaves the rows in place.
     """
-    if scope:
+    fetched = (summary.limit(MOST_BROADCAST_PARTS + 1) if scope else summary).toArrow()
+    if not scope or fetched.num_rows <= MOST_BROADCAST_PARTS:
+        carry = F.broadcast(rows.sparkSession.createDataFrame(_accumulate(fetched, scope)))
+    else:
         group = Window.partitionBy(*scope)
         earlier = group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
         carry = summary.withColumns(
             {"_before": or_zero(F.sum("_amount").over(earlier)), "_overall": F.sum("_amount").over(group)}
         )
-        return join_on_keys(rows, carry, [*scope, "_part"])
-
-    parts = sorted(summary.collect(), key=lambda part: part["_part"])
-    *befores, overall = accumulate((part["_amount"] for part in parts), initial=0)
-    layout = dict(summary.dtypes)
-    layout |= dict.fromkeys(("_before", "_overall"), layout["_amount"])
-    carry = literal_table(rows.sparkSession, [(*part, before, overall) for part, before in zip(parts, befores)], layout)
-    return rows.join(F.broadcast(carry), "_part")
+    return join_on_keys(rows, carry, [*scope, "_part"], "left")
+
+
+def _accumulate(summary: pa.Table, scope: Sequence[str]) -> pa.Table:
+    summary = summary.sort_by("_part")
+    groups = [tuple(part[name] for name in scope) for part in summary.to_pylist()]
+    so_far, befores = defaultdict(int), []
+    for group, amount in zip(groups, summary["_amount"].to_pylist()):
+        befores.append(so_far[group])
+        so_far[group] += amount
+    for name, sums in (("_before", befores), ("_overall", [so_far[group] for group in groups])):
+        summary = summary.append_column(name, pa.array(sums, summary["_amount"].type))
+    return summary

@@ -41,18 +41,19 @@ def conform(rows: DataFrame, layout: Layout) -> DataFrame:
     """The layout's columns in its order, spelling and types. An id that a cast would alter fails the job."""
     require_columns(rows.columns, layout, "the table")
     types = {field.name.lower(): field.dataType for field in rows.schema}
-    return rows.select([_cast(name, types[name.lower()], target).alias(name) for name, target in layout.items()])
+    return rows.selectExpr([f"{_cast(name, types[name.lower()], kind)} AS {quoted(name)}" for name, kind in layout.items()])
 
 
-def _cast(name: str, source: T.DataType, target: str) -> Column:
-    value = F.col(quoted(name))
+def _cast(name: str, source: T.DataType, target: str) -> str:
+    value = quoted(name)
     to_whole_number = target == "bigint" or target.endswith(",0)")
     if not to_whole_number or isinstance(source, T.IntegralType) or source.simpleString() == target:
-        return value.cast(target)
-    whole = value.try_cast(target)
-    unaltered = whole.isNotNull() if type_kind(source) == "text" else whole == value
-    failure = F.raise_error(F.concat(F.lit(f"{name} does not fit {target}: "), value.cast("string")))
-    return F.when(value.isNull() | unaltered, whole).otherwise(failure)
+        return f"CAST({value} AS {target})"
+    whole = f"TRY_CAST({value} AS {target})"
+    may_be_rounded = type_kind(source) == "float" or (type_kind(source) == "decimal" and source.scale > 0)
+    exact = f"CASE WHEN {whole} = {value} THEN {whole} END" if may_be_rounded else whole
+    failure = f"raise_error(concat('an id does not fit {target}: ', {value}))"
+    return f"CASE WHEN {value} IS NOT NULL THEN coalesce({exact}, {failure}) END"
 
 
 def names_that_apply(conditions: Mapping[str, Column]) -> Column:
