@@ -7,9 +7,10 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark types the quotient of these two as decimal(38,18). Wider operands would cost it decimal places.
+# Spark types the quotient of the first two as the third. Wider operands would cost it decimal places.
 EXACT_AMOUNT = "decimal(26,6)"
 EXACT_DIVISOR = "decimal(11,0)"
+EXACT_RESULT = "decimal(38,18)"
 
 
 def or_zero(amount: Column | str) -> Column:

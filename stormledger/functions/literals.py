@@ -1,9 +1,9 @@
-"""Settings, such as targets and layers, as typed rows inside a plan."""
+"""Settings, such as targets and layers, as typed values inside a plan."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +11,15 @@ from pyspark.sql import functions as F
 from stormledger.layouts import Layout, ddl
 
 
+def literal(value: list | dict, data_type: str) -> Column:
+    """An array or map of the given type. Unlike `lit`, this hands it to Spark in one piece."""
+    return F.from_json(F.lit(json.dumps(value)), data_type, {"mode": "FAILFAST"})
+
+
 def each_of(rows: Iterable[Sequence], layout: Layout) -> Column:
     """A generator for `select` that repeats every input row once for each of the given rows."""
-    records = json.dumps([dict(zip(layout, row, strict=True)) for row in rows])
-    return F.inline(F.from_json(F.lit(records), f"array<struct<{ddl(layout)}>>", {"mode": "FAILFAST"}))
+    records = [dict(zip(layout, row, strict=True)) for row in rows]
+    return F.inline(literal(records, f"array<struct<{ddl(layout)}>>"))
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], layout: Layout) -> DataFrame:
@@ -22,11 +27,6 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], layout: Layout)
     return spark.range(1, numPartitions=1).select(each_of(rows, layout))
 
 
-def literal_map(values: Mapping[str, float], value_type: str) -> Column:
-    """A map from text to numbers."""
-    return F.from_json(F.lit(json.dumps(dict(values))), f"map<string, {value_type}>", {"mode": "FAILFAST"})
-
-
 def number_type(values: Iterable[float], whole: str = "int") -> str:
     """The `whole` type if all the values are whole numbers, otherwise double."""
     return whole if all(isinstance(value, int) for value in values) else "double"

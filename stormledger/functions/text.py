@@ -14,7 +14,8 @@ MILLISECOND_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9
 # Text in double quotes, with quotes inside it doubled. Possessive, so that length does not matter.
 QUOTED_TEXT = r'"[^"]*+(?:""[^"]*+)*+"'
 
-# Text that can stand in a file name on any file system.
+# Text that can stand in a file name at all, and text that can on any file system and in any locale.
+POSSIBLE_NAME = r"[^/\\:\p{Cntrl}]{0,50}"
 PORTABLE_NAME = r"[A-Za-z0-9_-]{0,100}"
 
 
@@ -55,8 +56,8 @@ def country_of(location_name: Column | str) -> Column:
     return F.substring_index(location_name, "_", 1)
 
 
-def portable_name(text: Column) -> Column:
-    """The text if a file name can hold it; otherwise a readable stand-in, kept unique by a digest."""
+def name_for_file(text: Column, accepted: str = PORTABLE_NAME) -> Column:
+    """The text if it is an `accepted` name; otherwise a readable stand-in, kept unique by a digest."""
     readable = F.left(F.regexp_replace(text, "[^A-Za-z0-9_]+", "-"), F.lit(60))
     stand_in = F.concat(readable, F.lit("~"), F.md5(text))
-    return F.when(text.rlike(rf"\A{PORTABLE_NAME}\z"), text).otherwise(stand_in)
+    return F.when(text.rlike(rf"\A{accepted}\z"), text).otherwise(stand_in)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormledger.functions.amounts import add_up, clamp, or_zero
-from stormledger.functions.literals import literal_map
+from stormledger.functions.literals import literal
 from stormledger.workspace import materialize
 
 # The commonest category levels get an effect of their own; all rarer ones share the intercept.
@@ -55,10 +55,10 @@ def fit_linear(training: DataFrame, label: Column, features: Features) -> Column
 
     remaining = iter(coefficients)
     slopes = [next(remaining) * or_zero(features.numbers[name] - centre) for name, centre in centres.items()]
-    effects = [
-        or_zero(F.try_element_at(literal_map({level: next(remaining) for level in known}, "double"), levels[name]))
-        for name, known in vocabulary.items()
-    ]
+    effects = []
+    for name, known in vocabulary.items():
+        by_level = literal({level: next(remaining) for level in known}, "map<string, double>")
+        effects.append(or_zero(F.try_element_at(by_level, levels[name])))
     return clamp(intercept + add_up([*slopes, *effects]), lowest, highest)
 
 
@@ -72,12 +72,12 @@ def _commonest_levels(rows: DataFrame, categories: list[str]) -> dict[str, list[
 
 def _solve(rows: DataFrame, numbers: list[str], vocabulary: Mapping[str, list[str]], penalty: float) -> list[float]:
     """The intercept, the slope of each number and the effect of each level, in one pass over the rows."""
-    indices = [f"{name}_index" for name in vocabulary]
+    indices = {name: f"{name}_index" for name in vocabulary}
     indicators = [f"{name}_indicators" for name in vocabulary]
     stages = [
-        *(StringIndexerModel.from_labels(vocabulary[name], name, index, "keep") for name, index in zip(vocabulary, indices)),
+        *(StringIndexerModel.from_labels(vocabulary[name], name, index, "keep") for name, index in indices.items()),
         # The last index, which is dropped, is that of levels outside the vocabulary.
-        OneHotEncoder(inputCols=indices, outputCols=indicators, dropLast=True),
+        OneHotEncoder(inputCols=list(indices.values()), outputCols=indicators, dropLast=True),
         VectorAssembler(inputCols=numbers + indicators, outputCol="features"),
         LinearRegression(solver="normal", regParam=penalty, standardization=False),
     ]

@@ -62,14 +62,12 @@ def predict_location_aal(losses: DataFrame, locations: DataFrame, simulation: Si
     """
     sums = losses.groupBy(F.col("locationid").alias("locnum")).agg(F.sum("loss").alias("loss"))
     known = first_lines(locations, [*BUILDING_ATTRIBUTES, *INSURED_VALUES]).join(sums, "locnum", "left")
-    rows = materialize(
-        known.withColumns(
-            {"wind_value": WIND.insured_value, "aal": or_zero("loss") / simulation.periods, "is_test": is_held_out("locnum")}
-        )
-    )
+    amounts = known.withColumns({"wind_value": WIND.insured_value, "aal": or_zero("loss") / simulation.periods})
+    rows = materialize(amounts.withColumn("is_test", is_held_out("locnum")))
     training = rows.where(~F.col("is_test"))
     mean = training.agg(F.avg(positive_part("aal"))).first()[0]
     floor = float(f"{LOSS_FLOOR_SHARE * mean:.3g}") if mean else 1.0
     features = _building_features(log_wind=F.log("wind_value"), log_earthquake=F.log(EARTHQUAKE.insured_value))
     log_aal = fit_linear(training, F.log(positive_part("aal") + floor), features)
-    return rows.select("locnum", "wind_value", "aal", "is_test", positive_part(F.exp(log_aal) - floor).alias("predicted_aal"))
+    predicted = positive_part(F.exp(log_aal) - floor).alias("predicted_aal")
+    return rows.select("locnum", "wind_value", "aal", "is_test", predicted)

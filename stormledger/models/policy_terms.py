@@ -28,14 +28,15 @@ def predict_gross_loss(ground_up: DataFrame, gross: DataFrame) -> DataFrame:
     """
     pairs = materialize(_location_losses(ground_up, gross))
     # Terms apply to each loss row, so a key of several rows is taken as that many average ones.
-    pairs = pairs.withColumns({"claimed": F.col("gu_loss") / F.col("claims"), "paid": F.col("gr_loss") / F.col("claims")})
+    claims = F.col("claims")
+    pairs = pairs.withColumns({"claimed": F.col("gu_loss") / claims, "paid": F.col("gr_loss") / claims})
     pairs = pairs.withColumns({"is_test": is_held_out("periodid"), "size_band": F.floor(F.log2("claimed"))})
     training = pairs.where(~F.col("is_test"))
     ratios = training.groupBy("size_band").agg((F.sum("paid") / F.sum("claimed")).alias("ratio"))
 
     fitted = lookup(lookup(pairs, _fit_terms(training), "locationid", "left"), ratios, "size_band", "left")
     on_line = F.col("share") * F.col("claimed") + F.col("offset")
-    by_terms = F.when(on_line.isNotNull(), F.least(on_line, "limit") * F.col("claims"))
+    by_terms = F.when(on_line.isNotNull(), F.least(on_line, "limit") * claims)
     predicted = F.round(F.coalesce(by_terms, F.col("gu_loss") * F.col("ratio"), "gu_loss"), 4)
     return fitted.select(
         *KEYS, "gu_loss", "gr_loss", "is_test", clamp(predicted, 0.0, F.col("gu_loss")).alias("predicted_loss")
@@ -73,4 +74,5 @@ def _fit_terms(training: DataFrame) -> DataFrame:
         )
     )
     capped = F.col("peak") < LIMIT_EVIDENCE * (F.col("share") * F.col("largest") + F.col("offset"))
-    return lines.where(F.col("share") > 0).select("locationid", "share", "offset", F.when(capped, F.col("peak")).alias("limit"))
+    limit = F.when(capped, F.col("peak")).alias("limit")
+    return lines.where(F.col("share") > 0).select("locationid", "share", "offset", limit)

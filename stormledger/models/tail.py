@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stormledger.functions.amounts import clamp
 from stormledger.operators.joins import join_on_keys, lookup
 from stormledger.operators.losses import damaging_occurrences, largest_first
-from stormledger.operators.ordering import number_rows
+from stormledger.operators.ordering import rank_sums
 from stormledger.workspace import materialize
 
 SHAPE_RANGE = (-0.5, 2.0)
@@ -29,7 +29,7 @@ def fit_pareto_tails(losses: DataFrame, group: str = "lobname", one_in: int = 10
     `tail_shape` and `tail_scale` maximise the likelihood of all excesses, and are null if these are too
     few. The excesses are read once, into a histogram whose size depends only on the range of amounts.
     """
-    ranked = number_rows(damaging_occurrences(losses, [group]), largest_first(), [group])
+    ranked = rank_sums(damaging_occurrences(losses, [group]), largest_first(), [group])
     at_threshold = ranked.where(F.col("row_no") == F.ceil(F.col("row_total") / one_in))
     thresholds = at_threshold.select(group, F.col("loss").alias("threshold"))
 

@@ -8,21 +8,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormledger.functions.amounts import or_zero, total
 from stormledger.functions.literals import each_of, literal_table, number_type
-from stormledger.operators.exceedance import CURVES, curve_losses, rank_periods
+from stormledger.operators.exceedance import CURVES, rank_periods, ranked_curves
 from stormledger.operators.joins import lookup
 from stormledger.operators.lobs import lob_sums
 from stormledger.operators.locations import with_location_columns
-from stormledger.operators.losses import OCCURRENCE, in_a_period, nulls_as_zero, period_totals, sum_losses
-from stormledger.operators.ordering import number_rows
+from stormledger.operators.losses import (
+    OCCURRENCE,
+    in_a_period,
+    largest_first,
+    nulls_as_zero,
+    period_totals,
+    sum_losses,
+)
+from stormledger.operators.ordering import rank_sums
 from stormledger.operators.periods import losses_at_return_periods
 from stormledger.settings import RETURN_PERIODS, STANDARD_LOBS, STANDARD_RUN, Lobs, Simulation
-from stormledger.workspace import materialize
+from stormledger.workspace import materialize, materialize_and_measure
 
 TAIL_RETURN_PERIOD = 250
 MARGINAL_RETURN_PERIODS = (10000, 1000, 250, 100)
@@ -39,16 +47,22 @@ PRUNING_STEPS = {
 }
 
 
-def worst_periods(losses: DataFrame, count: int) -> DataFrame:
-    """The `count` periods with the largest total `loss`, computed once."""
-    totals = period_totals(losses)
-    if count <= LONGEST_MERGED_TAIL:
-        return materialize(totals.orderBy(F.desc("loss"), "periodid").limit(count))
-    return rank_periods(totals).where(F.col("row_no") <= count).select("periodid", "loss")
+class Tail(NamedTuple):
+    """The `periodid` of the worst periods, and their total loss."""
+
+    periods: DataFrame
+    loss: float
 
 
-def _total_loss(rows: DataFrame) -> float:
-    return rows.agg(total("loss")).first()[0]
+def find_tail(losses: DataFrame, length: int) -> Tail:
+    """The `length` periods with the largest total loss."""
+    totals = period_totals(losses)
+    if length <= LONGEST_MERGED_TAIL:
+        worst = totals.orderBy(F.desc("loss"), "periodid").limit(length)
+    else:
+        worst = rank_periods(totals).where(F.col("row_no") <= length)
+    stored, loss = materialize_and_measure(worst, total("loss"))
+    return Tail(stored.select("periodid"), loss)
 
 
 def tail_share_by_lob(
@@ -76,18 +90,18 @@ def tail_share_by_location(
 ) -> DataFrame:
     """What each location loses in the portfolio's tail, with its share and rank."""
     length = simulation.tail_periods(return_period)
-    tail = worst_periods(losses, length)
-    in_tail = lookup(losses.select("periodid", "locationid", "loss"), tail.select("periodid"), "periodid")
+    tail = find_tail(losses, length)
+    in_tail = lookup(losses.select("periodid", "locationid", "loss"), tail.periods, "periodid")
     locations = (
         period_totals(in_tail, ["locationid"])
         .groupBy("locationid")
         .agg(F.count("*").alias("period_count"), F.sum("loss").alias("loss"))
     )
-    return number_rows(locations, [F.desc("loss"), F.asc_nulls_last("locationid")]).select(
+    return rank_sums(locations, largest_first(["locationid"])).select(
         "locationid",
         "period_count",
         (F.col("loss") / length).alias("tail_loss"),
-        F.try_divide("loss", F.lit(_total_loss(tail))).alias("tail_share"),
+        F.try_divide("loss", F.lit(tail.loss)).alias("tail_share"),
         F.col("row_no").alias("rank_no"),
     )
 
@@ -103,20 +117,23 @@ def marginal_lob_impact(
     All these books of business are summed side by side in one pass over the rows. A book with too few
     periods for a target has a loss of 0 there.
     """
-    books = {"portfolio": F.sum("loss")}
-    roles = []
+    lobname, loss = F.col("lobname"), F.col("loss")
+    books, roles = {"portfolio": F.sum(loss)}, []
     for index, (name, own_loss) in enumerate(zip(lobs, lob_sums(lobs))):
         books[f"standalone_{index}"] = own_loss
-        books[f"without_{index}"] = F.sum(F.when(~F.col("lobname").eqNullSafe(name), F.col("loss")))
+        books[f"without_{index}"] = F.sum(F.when(~lobname.eqNullSafe(name), loss))
         roles += [(name, "portfolio"), (name, f"standalone_{index}"), (name, f"without_{index}")]
-    occurrences = (
+    periods = (
         nulls_as_zero(in_a_period(losses))
         .groupBy(*OCCURRENCE)
         .agg(*(amount.alias(book) for book, amount in books.items()))
-        .unpivot("periodid", list(books), "book", "loss")
-        .where(F.col("loss").isNotNull())
+        .groupBy("periodid")
+        .agg(*(F.expr(f"struct(max({book}) AS max_loss, sum({book}) AS sum_loss) AS {book}") for book in books))
+        .unpivot("periodid", list(books), "book", "amounts")
+        .select("book", "periodid", "amounts.*")
+        .where(F.col("sum_loss").isNotNull())
     )
-    points = losses_at_return_periods(curve_losses(occurrences, ["book"]), ["book", "curve"], simulation, targets)
+    points = losses_at_return_periods(ranked_curves(periods, ["book"]), ["book", "curve"], simulation, targets)
 
     wanted = literal_table(
         losses.sparkSession,
@@ -151,18 +168,15 @@ def prune_accounts(
     length = simulation.tail_periods(return_period)
     rows = in_a_period(losses).select("periodid", "locationid", "loss")
     remaining = materialize(period_totals(with_location_columns(rows, locations, ["accntnum"], "left"), ["accntnum"]))
-    tail = worst_periods(remaining, length)
-    before = _total_loss(tail)
+    tail = find_tail(remaining, length)
 
     steps = []
     for step_no in range(1, most_accounts + 1):
-        in_tail = lookup(remaining.where(F.col("accntnum").isNotNull()), tail.select("periodid"), "periodid")
+        in_tail = lookup(remaining.where(F.col("accntnum").isNotNull()), tail.periods, "periodid")
         worst = sum_losses(in_tail, ["accntnum"]).orderBy(F.desc("loss"), "accntnum").first()
         if worst is None or worst.loss <= 0:
             break
         remaining = remaining.where(~F.col("accntnum").eqNullSafe(worst.accntnum))
-        tail = worst_periods(remaining, length)
-        after = _total_loss(tail)
-        steps.append((step_no, worst.accntnum, worst.loss / length, before / length, after / length))
-        before = after
+        before, tail = tail, find_tail(remaining, length)
+        steps.append((step_no, worst.accntnum, worst.loss / length, before.loss / length, tail.loss / length))
     return literal_table(losses.sparkSession, steps, PRUNING_STEPS)

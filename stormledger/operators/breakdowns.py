@@ -8,11 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormledger.functions.amounts import total
-from stormledger.functions.text import country_of, portable_name
-from stormledger.operators.exceedance import ranked_curves, return_period_losses
+from stormledger.functions.text import POSSIBLE_NAME, country_of, name_for_file
+from stormledger.operators.exceedance import rank_periods, ranked_curves, return_period_losses
 from stormledger.operators.joins import join_on_keys
 from stormledger.operators.locations import PERILS, first_lines, with_location_columns
-from stormledger.operators.losses import OCCURRENCE, in_a_period, nulls_as_zero, occurrence_losses, period_totals
+from stormledger.operators.losses import (
+    OCCURRENCE,
+    in_a_period,
+    nulls_as_zero,
+    occurrence_losses,
+    period_losses,
+    period_totals,
+)
 from stormledger.operators.periods import losses_at_return_periods
 from stormledger.settings import RETURN_PERIODS, STANDARD_EP, STANDARD_RUN, EpMethod, Simulation
 
@@ -26,7 +33,8 @@ def commonest_country(losses: DataFrame) -> str:
     """The country that most location names begin with, in a form fit for a folder; empty without names."""
     named = losses.where(F.col("locationname").isNotNull())
     counts = named.groupBy(country_of("locationname").alias("country")).count()
-    commonest = counts.orderBy(F.desc("count"), "country").select(portable_name(F.col("country"))).first()
+    name = name_for_file(F.col("country"), POSSIBLE_NAME)
+    commonest = counts.orderBy(F.desc("count"), "country").select(name).first()
     return commonest[0] if commonest else ""
 
 
@@ -34,12 +42,13 @@ def ep_by_country(
     losses: DataFrame, simulation: Simulation = STANDARD_RUN, method: EpMethod = STANDARD_EP
 ) -> DataFrame:
     """Each country's return-period losses and average annual loss."""
+    scope = ["country"]
     located = losses.withColumn("country", country_of("locationname"))
-    curves = ranked_curves(occurrence_losses(located, ["country"], method.dated_events), ["country"])
+    curves = ranked_curves(period_losses(occurrence_losses(located, scope, method.dated_events), scope), scope)
     totals = curves.where(F.col("curve") == "AEP")
     aal = totals.groupBy("country").agg((F.sum("loss") / simulation.periods).alias("aal"))
-    points = return_period_losses(curves, ["country"], simulation, method)
-    return join_on_keys(points, aal, ["country"]).select("country", "target", "returnperiod", "oep", "aep", "aal")
+    points = return_period_losses(curves, scope, simulation, method)
+    return join_on_keys(points, aal, scope).select("country", "target", "returnperiod", "oep", "aep", "aal")
 
 
 def ep_by_region_and_peril(
@@ -53,8 +62,8 @@ def ep_by_region_and_peril(
         .agg(F.get(F.lit(BREAKDOWNS), F.grouping_id().cast("int")).alias("breakdown"), F.sum("loss").alias("loss"))
     )
     scope = ["breakdown", "region", "peril"]
-    method = EpMethod(tuple(targets), rate_digits=None)
-    points = return_period_losses(ranked_curves(occurrences, scope), scope, simulation, method)
+    curves = ranked_curves(period_losses(occurrences, scope), scope)
+    points = return_period_losses(curves, scope, simulation, EpMethod(tuple(targets), rate_digits=None))
     return points.select(*scope, "target", "returnperiod", "oep", "aep")
 
 
@@ -65,10 +74,11 @@ def ep_by_account(
     targets: Sequence[float] = RETURN_PERIODS,
 ) -> DataFrame:
     """Each account's losses and aggregate tail expectation at the return periods that its curves hit."""
-    rows = with_location_columns(in_a_period(losses).select(*OCCURRENCE, "locationid", "loss"), locations, ["accntnum"])
-    occurrences = nulls_as_zero(occurrence_losses(rows.where(F.col("accntnum").isNotNull()), ["accntnum"]))
+    scope = ["accntnum"]
+    rows = with_location_columns(in_a_period(losses).select(*OCCURRENCE, "locationid", "loss"), locations, scope)
+    occurrences = nulls_as_zero(occurrence_losses(rows.where(F.col("accntnum").isNotNull()), scope))
     method = EpMethod(tuple(targets), rate_digits=None, exact_match=True)
-    points = return_period_losses(ranked_curves(occurrences, ["accntnum"]), ["accntnum"], simulation, method)
+    points = return_period_losses(ranked_curves(period_losses(occurrences, scope), scope), scope, simulation, method)
     return points.select("accntnum", F.col("target").alias("returnperiod"), "oep", "aep", "tce_aep")
 
 
@@ -83,8 +93,9 @@ def aep_by_zone(
     The saving over a full table is that no occurrences are formed. A quantile sketch would save nothing
     more, as a zone's period totals are hardly larger than the sketch, so the ranks are exact.
     """
-    rows = with_location_columns(in_a_period(losses).select("periodid", "locationid", "loss"), locations, ["zonecode"])
-    points = losses_at_return_periods(period_totals(rows, ["zonecode"]), ["zonecode"], simulation, targets)
+    scope = ["zonecode"]
+    rows = with_location_columns(in_a_period(losses).select("periodid", "locationid", "loss"), locations, scope)
+    points = losses_at_return_periods(rank_periods(period_totals(rows, scope), scope), scope, simulation, targets)
     return points.select("zonecode", "target", "period_count", F.col("loss").alias("aep"))
 
 

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from itertools import count
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stormledger.operators.joins import broadcast_if_small
 from stormledger.operators.locations import WIND, has_coordinates
-from stormledger.workspace import materialize
+from stormledger.workspace import materialize, materialize_and_measure
 
 CELLS_PER_DEGREE = 64
 
@@ -16,61 +15,70 @@ CELLS_PER_DEGREE = 64
 def exposure_clusters(locations: DataFrame, cells_per_degree: int = CELLS_PER_DEGREE) -> DataFrame:
     """One row per set of occupied grid cells that chains of touching cells link, with its wind value.
 
-    Lines are summed into cells first, so a crowded city is no more work than a village, and each cell
-    is compared only with the cells beside it.
+    Lines are summed into cells first, so a crowded city is no more work than a village. Cells touch if
+    they share a corner, and no corner has more than four.
     """
-    # A spare column on each side keeps the ends of neighbouring grid rows from touching.
-    width = 360 * cells_per_degree + 3
-    cell = F.floor(F.col("latitude") * cells_per_degree) * width + F.floor(F.col("longitude") * cells_per_degree)
+
+    def place(row: Column, column: Column) -> Column:
+        # Spare columns keep the ends of neighbouring grid rows apart.
+        return row * (360 * cells_per_degree + 3) + column
+
+    row, column = (F.floor(F.col(degrees) * cells_per_degree) for degrees in ("latitude", "longitude"))
+    # The cells of a square of two by two all touch, so they start as one node.
+    square = place(F.floor(row / 2), F.floor(column / 2))
     cells = materialize(
         locations.where(has_coordinates())
-        .groupBy(cell.alias("node"))
+        .groupBy(place(row, column).alias("cell"), square.alias("node"))
         .agg(
             F.min("line_no").alias("first_line_no"),
             F.count("*").alias("line_count"),
             F.sum(WIND.insured_value).alias("wind_value"),
         )
     )
-    east_and_north = F.array(*(F.col("node") + step for step in (1, width - 1, width, width + 1)))
-    beside = cells.select("node", F.explode(east_and_north).alias("neighbour"))
-    touching = beside.join(cells.select(F.col("node").alias("neighbour")), "neighbour")
+    corners = F.array(*(F.col("cell") + place(F.lit(north), F.lit(east)) for north in (0, 1) for east in (0, 1)))
+    touching = (
+        cells.select("node", F.explode(corners).alias("corner"))
+        .groupBy("corner")
+        .agg(F.collect_set("node").alias("nodes"))
+        .select(F.array_min("nodes").alias("node"), F.explode("nodes").alias("neighbour"))
+    )
     return (
-        cells.join(connected_components(touching), "node", "left")
-        .groupBy(F.coalesce("component", "node").alias("cluster"))
+        merge_connected(cells, touching)
+        .groupBy("node")
         .agg(
             F.min("first_line_no").alias("first_line_no"),
             F.count("*").alias("cell_count"),
             F.sum("line_count").alias("line_count"),
             F.sum("wind_value").alias("wind_value"),
         )
-        .drop("cluster")
+        .drop("node")
     )
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """A `component` label for each `node` of the undirected edges (`node`, `neighbour`).
+def merge_connected(rows: DataFrame, edges: DataFrame) -> DataFrame:
+    """Give the same `node` to all rows whose nodes the undirected edges (`node`, `neighbour`) connect.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into whichever of itself
     and its neighbours has the least hash, and the edges follow. A fresh hash per step shrinks the graph
     by a constant factor on average, so even a long chain takes logarithmically many steps.
     """
-    merges = []
-    for step in count():
-        ends = F.array("node", "neighbour")
-        choices = edges.select(F.explode(ends).alias("member"), F.explode(ends).alias("choice"))
-        leader = F.min_by("choice", F.xxhash64(F.lit(step), "choice"))
-        merge = materialize(choices.groupBy(F.col("member").alias("node")).agg(leader.alias("component")))
-        merges.append(merge)
-        moved = edges.join(merge.toDF("node", "one"), "node").join(merge.toDF("neighbour", "other"), "neighbour")
-        between = moved.where(F.col("one") != F.col("other"))
-        edges = materialize(
-            between.select(F.least("one", "other").alias("node"), F.greatest("one", "other").alias("neighbour")).distinct()
-        )
-        if edges.isEmpty():
-            break
+    ends = ("node", "neighbour")
+    step = 0
+    while True:
+        between = edges.where(F.col("node") != F.col("neighbour")).select(F.least(*ends), F.greatest(*ends))
+        edges, edge_count = materialize_and_measure(between.toDF(*ends).distinct(), F.count("*"))
+        if edge_count == 0:
+            return rows
+
+        step += 1
+        either_end = F.explode(F.array(*ends))
+        choices = edges.select(either_end.alias("member"), either_end.alias("choice"))
+        leader = F.min_by("choice", F.xxhash64(F.lit(step), "choice")).alias("leader")
+        leaders = broadcast_if_small(choices.groupBy("member").agg(leader))
+        rows = _follow(rows, "node", leaders)
+        edges = _follow(_follow(edges, "node", leaders), "neighbour", leaders)
+
 
-    labels = merges.pop()
-    for merge in reversed(merges):
-        later = merge.join(labels.toDF("component", "final"), "component", "left")
-        labels = later.select("node", F.coalesce("final", "component").alias("component"))
-    return labels
+def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+    led = rows.join(leaders.toDF(column, "leader"), column, "left")
+    return led.withColumn(column, F.coalesce("leader", column)).drop("leader")

@@ -185,7 +185,8 @@ def compare_in_order(left: DataFrame, right: DataFrame, scope: Sequence[str] = (
 
 
 def _value_kinds(rows: DataFrame) -> list[str]:
-    return ["number" if isinstance(field.dataType, T.NumericType) else field.dataType.typeName() for field in rows.schema]
+    types = [field.dataType for field in rows.schema]
+    return ["number" if isinstance(data_type, T.NumericType) else data_type.typeName() for data_type in types]
 
 
 def stack_identical(left: DataFrame, right: DataFrame) -> DataFrame:

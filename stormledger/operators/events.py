@@ -16,20 +16,20 @@ from stormledger.operators.losses import (
     occurrence_losses,
     period_loss_table,
 )
-from stormledger.operators.ordering import number_rows, with_step
+from stormledger.operators.ordering import number_rows, rank_sums, with_step
 from stormledger.settings import STANDARD_RUN, Simulation
 
 
 def event_loss_table(losses: DataFrame, dated: bool = True) -> DataFrame:
     """Every occurrence with its `sum_loss`, numbered and sorted from the largest."""
     keys = OCCURRENCE if dated else UNDATED_OCCURRENCE
-    numbered = number_rows(occurrence_losses(losses, dated=dated), largest_first(keys))
+    numbered = rank_sums(occurrence_losses(losses, dated=dated), largest_first(keys))
     return numbered.select("row_no", *keys, F.col("loss").alias("sum_loss"))
 
 
 def event_loss_steps(losses: DataFrame) -> DataFrame:
     """Occurrence losses from the largest, each with its step down from the one before."""
-    numbered = number_rows(occurrence_losses(losses), largest_first())
+    numbered = rank_sums(occurrence_losses(losses), largest_first())
     return with_step(numbered, "loss", "loss_difference").select("row_no", "loss", "loss_difference")
 
 
@@ -61,7 +61,7 @@ def largest_occurrences(losses: DataFrame, scope: Sequence[str] = (), count: int
         rank = F.row_number().over(Window.partitionBy(*scope).orderBy(*largest_first()))
         ranked = occurrences.withColumn("row_no", rank)
     else:
-        ranked = number_rows(occurrences, largest_first(), scope)
+        ranked = rank_sums(occurrences, largest_first(), scope)
     return ranked.where(F.col("row_no") <= count).select(
         *scope, F.col("row_no").cast("bigint").alias("rank_no"), *OCCURRENCE, F.col("loss").alias("sum_loss")
     )

@@ -14,66 +14,88 @@ from operator import truediv
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stormledger.functions.amounts import EXACT_AMOUNT, exact_quotient
+from stormledger.functions.amounts import EXACT_AMOUNT, EXACT_RESULT, exact_quotient
 from stormledger.functions.literals import each_of, literal_table, number_type
 from stormledger.functions.rates import RateScale
+from stormledger.operators.joins import broadcast_if_small
 from stormledger.operators.losses import largest_first, occurrence_losses, period_losses, period_maxima, period_totals
 from stormledger.operators.ordering import number_rows, with_neighbour, with_running_sum
 from stormledger.settings import STANDARD_EP, STANDARD_RUN, EpMethod, Simulation
+from stormledger.workspace import materialize_and_measure
 
 # Each curve and the period amount that it ranks.
 CURVES = {"OEP": "max_loss", "AEP": "sum_loss"}
 
-# The measures of an exceedance table in report order, and their columns in `return_period_losses`.
-EP_TYPES = {"OEP": "oep", "AEP": "aep", "TCE-OEP": "tce_oep", "TCE-AEP": "tce_aep"}
+# The measures of an exceedance table, in report order.
+EP_TYPES = ["OEP", "AEP", "TCE-OEP", "TCE-AEP"]
 
 
-def curve_losses(occurrences: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """The `loss` of every period on each `curve`."""
+def curve_losses(periods: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The `loss` on each `curve` of every row of `period_losses`."""
     amounts = [F.col(amount).alias(curve) for curve, amount in CURVES.items()]
-    return period_losses(occurrences, scope).unpivot([*scope, "periodid"], amounts, "curve", "loss")
+    return periods.unpivot([*scope, "periodid"], amounts, "curve", "loss")
 
 
 def rank_periods(periods: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Number periods by `loss` descending, nulls last, the lower `periodid` first on ties."""
-    return number_rows(periods, largest_first(["periodid"]), scope)
+    """Number periods in `row_no` by `loss` descending, nulls last, the lower `periodid` first on ties."""
+    stored, longest_curve = _store_periods(periods)
+    return number_rows(stored, largest_first(["periodid"]), scope, longest_curve)
 
 
-def ranked_curves(occurrences: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Both curves of each scope, with the rank in `row_no`."""
-    return rank_periods(curve_losses(occurrences, scope), [*scope, "curve"])
+def ranked_curves(periods: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Both curves of each scope of `period_losses`, numbered as in `rank_periods`."""
+    stored, longest_curve = _store_periods(periods.drop("occurrence_count"))
+    return number_rows(curve_losses(stored, scope), largest_first(["periodid"]), [*scope, "curve"], longest_curve)
 
 
-def return_period_losses(
+def _store_periods(periods: DataFrame) -> tuple[DataFrame, int]:
+    """No curve has more rows than there are distinct periods, however many loss rows and curves there are."""
+    return materialize_and_measure(periods, F.approx_count_distinct("periodid"))
+
+
+def curve_points(
     curves: DataFrame,
     scope: Sequence[str] = (),
     simulation: Simulation = STANDARD_RUN,
     method: EpMethod = STANDARD_EP,
 ) -> DataFrame:
-    """Read `ranked_curves` at each `target`: `returnperiod`, `oep`, `aep`, `tce_oep` and `tce_aep`.
+    """Read each `curve` of `ranked_curves` at each `target`: its `returnperiod`, `loss` and `tce`.
 
     Nothing is interpolated, so `returnperiod` is that of the chosen rank. A TCE needs a trapezoid and
     is null at rank 1, except in decimal tables, which show the loss itself there.
     """
     scale = method.rate_scale(simulation)
-    amount_type, divide = (EXACT_AMOUNT, exact_quotient) if method.decimal else ("double", truediv)
-    rank, end = F.col("row_no"), F.col("end_rank")
+    amount_type, divide = (EXACT_RESULT, exact_quotient) if method.decimal else ("double", truediv)
+    rank, end, loss = F.col("row_no"), F.col("end_rank"), F.col("loss")
     tails = _with_end_ranks(curves, scale, method).where(rank <= end)
-    weight = _trapezoid_weight(rank, end, scale)
+    points = tails.groupBy(*scope, "curve", "target", "end_rank").agg(
+        F.max(F.when(rank == end, loss)).cast(amount_type).alias("loss"),
+        F.sum(loss * _trapezoid_weight(rank, end, scale)).alias("weighted"),
+    )
+    has_tce = loss.isNotNull() & ((end > 1) | method.decimal)
+    return points.select(
+        *scope,
+        "curve",
+        "target",
+        divide(F.lit(scale.unit), scale.ticks(end)).alias("returnperiod"),
+        loss,
+        F.when(has_tce, divide(F.col("weighted"), 2 * scale.ticks(end))).alias("tce"),
+    )
 
-    aggregates, expectations = [], []
-    for curve in CURVES:
-        name = EP_TYPES[curve]
-        loss = F.when(F.col("curve") == curve, F.col("loss"))
-        aggregates.append(F.max(F.when(rank == end, loss)).cast(amount_type).alias(name))
-        aggregates.append(F.sum(loss * weight).alias(f"weighted_{name}"))
-        defined = F.col(name).isNotNull() & ((end > 1) | method.decimal)
-        expectation = divide(F.col(f"weighted_{name}"), 2 * scale.ticks(end))
-        expectations.append(F.when(defined, expectation).alias(EP_TYPES[f"TCE-{curve}"]))
 
-    points = tails.groupBy(*scope, "target", "end_rank").agg(*aggregates)
-    return_period = divide(F.lit(scale.unit), scale.ticks(end))
-    return points.select(*scope, "target", return_period.alias("returnperiod"), "oep", "aep", *expectations)
+def return_period_losses(
+    curves: DataFrame,
+    scope: Sequence[str] = (),
+    simulation: Simulation = STANDARD_RUN,
+    method: EpMethod = STANDARD_EP,
+) -> DataFrame:
+    """`curve_points` with one row per target: `returnperiod`, `oep`, `aep`, `tce_oep` and `tce_aep`."""
+    measures = [
+        F.expr(f"max({measure}) FILTER (WHERE curve = '{curve}') AS {prefix}{curve.lower()}")
+        for measure, prefix in (("loss", ""), ("tce", "tce_"))
+        for curve in CURVES
+    ]
+    return curve_points(curves, scope, simulation, method).groupBy(*scope, "target", "returnperiod").agg(*measures)
 
 
 def _with_end_ranks(curves: DataFrame, scale: RateScale, method: EpMethod) -> DataFrame:
@@ -111,7 +133,7 @@ def ep_table(
     method.rate_scale(simulation)  # Refuse unusable settings before any row is read.
     if method.decimal:
         losses = losses.withColumn("loss", F.col("loss").cast(EXACT_AMOUNT))
-    curves = ranked_curves(occurrence_losses(losses, scope, method.dated_events), scope)
+    curves = ranked_curves(period_losses(occurrence_losses(losses, scope, method.dated_events), scope), scope)
     return ep_table_of_curves(curves, scope, simulation, method)
 
 
@@ -122,17 +144,17 @@ def ep_table_of_curves(
     method: EpMethod = STANDARD_EP,
 ) -> DataFrame:
     """`ep_table` for callers that have the `ranked_curves` already."""
-    measures = [F.col(column).alias(eptype) for eptype, column in EP_TYPES.items()]
+    measures = F.expr("stack(2, curve, loss, concat('TCE-', curve), tce) AS (eptype, loss)")
     return (
-        return_period_losses(curves, scope, simulation, method)
-        .unpivot([*scope, "target", "returnperiod"], measures, "eptype", "loss")
+        curve_points(curves, scope, simulation, method)
+        .select(*scope, "target", "returnperiod", measures)
         .select(*scope, "eptype", "target", "loss", "returnperiod")
     )
 
 
 def ep_table_order(method: EpMethod = STANDARD_EP) -> list[Column]:
     """Report order: by measure, then by return period descending, or by loss in a decimal table."""
-    by_measure = F.array_position(F.lit(list(EP_TYPES)), F.col("eptype"))
+    by_measure = F.array_position(F.lit(EP_TYPES), F.col("eptype"))
     by_loss = [F.desc_nulls_last("loss")] if method.decimal else []
     return [by_measure, *by_loss, F.desc("returnperiod")]
 
@@ -183,7 +205,8 @@ def aep_curve(losses: DataFrame, simulation: Simulation = STANDARD_RUN) -> DataF
 
 
 def _named(loss: str, tce: str, curve: DataFrame) -> DataFrame:
-    return curve.withColumnsRenamed({"loss": loss, **{f"tce_{step}": f"{tce}_{step}" for step in ("1", "2", "final")}})
+    steps = {f"tce_{step}": f"{tce}_{step}" for step in ("1", "2", "final")}
+    return curve.withColumnsRenamed({"loss": loss, **steps})
 
 
 def locate_periods(
@@ -195,8 +218,8 @@ def locate_periods(
     """Where some periods, given as ids or as a table with `periodid`, lie on each scope's curves."""
     if not isinstance(periods, DataFrame):
         periods = literal_table(losses.sparkSession, zip(periods), {"periodid": "bigint"})
-    curves = ranked_curves(occurrence_losses(losses, scope), scope)
-    return curves.join(periods.select("periodid").distinct(), "periodid").select(
+    curves = ranked_curves(period_losses(occurrence_losses(losses, scope), scope), scope)
+    return curves.join(broadcast_if_small(periods.select("periodid").distinct()), "periodid").select(
         *scope,
         "curve",
         "periodid",

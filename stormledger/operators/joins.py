@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stormledger.functions.amounts import add_up, or_zero, total
+from stormledger.layouts import quoted
 from stormledger.operators.tables import type_kind
 from stormledger.session import shuffle_partitions
-from stormledger.workspace import materialize
+from stormledger.workspace import materialize_and_measure
 
 # A dimension up to this size is sent to every executor.
 BROADCAST_BYTES = 64 * 2**20
@@ -31,22 +31,28 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return joined.drop(*twins.values())
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """One side of a join, stored and measured, and marked for broadcast only if it has proved small."""
+    stored, is_small = _measure(rows)
+    return F.broadcast(stored) if is_small else stored
+
+
 def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join facts to a dimension that has one row per key; `how` is inner or left.
 
     The dimension is measured first. A small one is broadcast, which leaves the facts where they are.
     A large one is joined by a shuffle, with the hot keys of the facts spread over all tasks.
     """
-    dimension = materialize(dimension)
-    if _size_in_bytes(dimension) <= BROADCAST_BYTES:
-        return facts.join(F.broadcast(dimension), key, how)
-    return _salted_join(facts, dimension, key, how)
+    stored, is_small = _measure(dimension)
+    return facts.join(F.broadcast(stored), key, how) if is_small else _salted_join(facts, stored, key, how)
 
 
-def _size_in_bytes(rows: DataFrame) -> float:
+def _measure(rows: DataFrame) -> tuple[DataFrame, bool]:
     variable = [field.name for field in rows.schema if type_kind(field.dataType) in ("text", "other")]
-    contents = add_up(or_zero(F.octet_length(F.col(name).cast("string"))) + 8 for name in variable)
-    return rows.agg(total(contents + 8 * (len(rows.columns) + 1))).first()[0]
+    contents = [f"coalesce(octet_length(CAST({quoted(name)} AS STRING)), 0)" for name in variable]
+    row_bytes = " + ".join([str(8 * (1 + len(rows.columns) + len(variable))), *contents])
+    stored, size = materialize_and_measure(rows, F.expr(f"coalesce(sum({row_bytes}), 0)"))
+    return stored, size <= BROADCAST_BYTES
 
 
 def _salted_join(facts: DataFrame, dimension: DataFrame, key: str, how: str) -> DataFrame:

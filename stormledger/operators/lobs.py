@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stormledger.functions.literals import literal_map
+from stormledger.functions.literals import literal
 from stormledger.settings import Lobs
 
 
@@ -21,9 +21,10 @@ def known_lobs(rows: DataFrame, lobs: Lobs) -> DataFrame:
 
 def lob_id(lobs: Lobs) -> Column:
     """The id that belongs to each row's `lobname`, or null if the name is unknown."""
-    return F.try_element_at(literal_map(lobs, "bigint"), F.col("lobname"))
+    return F.try_element_at(literal(dict(lobs), "map<string, bigint>"), F.col("lobname"))
 
 
 def lob_sums(lobs: Lobs) -> list[Column]:
     """One aggregate per line, in the order of `lobs`: its summed loss, or null if it has no rows."""
-    return [F.sum(F.when(F.col("lobname") == name, F.col("loss"))) for name in lobs]
+    lobname, loss = F.col("lobname"), F.col("loss")
+    return [F.sum(F.when(lobname == name, loss)) for name in lobs]

@@ -2,49 +2,80 @@
 
 A window over a whole table, or over one of a few groups, sorts all its rows in a single task. Here a
 group is cut into consecutive parts that are worked on independently; only one summary row per part
-is brought together, to tell each part what came before it.
+is brought together, to tell each part what came before it. The number of parts follows from the
+number of shuffle partitions, not from the data.
 
 `scope` names the columns that identify a group. Without any, the table is one group.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Sequence
+from itertools import accumulate
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormledger.functions.amounts import or_zero, total
-from stormledger.operators.joins import join_on_keys
+from stormledger.functions.literals import literal
+from stormledger.operators.joins import broadcast_if_small, join_on_keys
 from stormledger.session import shuffle_partitions
-from stormledger.workspace import materialize
+from stormledger.workspace import materialize, materialize_and_measure
 
+Order = Sequence[Column | str]
+
+# A group that is known to be no larger than this is not worth cutting into parts.
+ROWS_IN_ONE_TASK = 500_000
 SMALLEST_BLOCK = 256
-MOST_BROADCAST_PARTS = 50_000
+
+# `monotonically_increasing_id` counts the rows of each partition from a multiple of this.
+IDS_PER_PARTITION = 2**33
+
+
+def sort_sums(rows: DataFrame, order: Order) -> DataFrame:
+    """Sort by amounts that are floating-point sums.
+
+    A task that is run again after an executor was lost adds in another order, which can change the last
+    digit of a sum and send its row to another part of the sort, to be doubled or dropped. The sums are
+    therefore stored first. That also spares the sort from adding them up once more just to sample them.
+    """
+    return materialize(rows).orderBy(*order)
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], scope: Sequence[str] = ()) -> DataFrame:
+def rank_sums(rows: DataFrame, order: Order, scope: Sequence[str] = ()) -> DataFrame:
+    """`number_rows` by amounts that are floating-point sums, which are stored first as in `sort_sums`."""
+    stored, row_count = materialize_and_measure(rows, F.count("*"))
+    return number_rows(stored, order, scope, largest_group=row_count)
+
+
+def number_rows(
+    rows: DataFrame, order: Order, scope: Sequence[str] = (), largest_group: int | None = None
+) -> DataFrame:
     """Add `row_no`, from 1 without gaps within each group, and `row_total`, the size of the group.
 
     End `order` with a key: the numbers are then repeatable, and a long run of equal values is split
-    over many tasks. The sort runs at once, and without a scope the result stays in its order.
+    over many tasks. Without a scope, the result stays in that order. `largest_group` is a measured
+    bound on the size of the groups, if the caller has one.
     """
-    in_order = rows.orderBy(*scope, *order)
-    parts = materialize(in_order.withColumns({"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
-    sizes = parts.groupBy(*scope, "_part").agg(F.count("*").alias("_amount"), F.min("_id").alias("_first_id"))
-    row_no = F.col("_before") + (F.col("_id") - F.col("_first_id")) + 1
+    if scope and largest_group is not None and largest_group <= ROWS_IN_ONE_TASK:
+        group = Window.partitionBy(*scope).orderBy(*order)
+        size = F.count("*").over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        return rows.withColumns({"row_no": F.row_number().over(group).cast("bigint"), "row_total": size})
+
+    place = {"_part": F.spark_partition_id(), "_index": F.monotonically_increasing_id() % IDS_PER_PARTITION}
+    parts = materialize(rows.orderBy(*scope, *order).withColumns(place))
+    sizes = parts.groupBy(*scope, "_part").agg(F.count("*").alias("_amount"), F.min("_index").alias("_first"))
+    row_no = F.col("_before") + F.col("_index") - (F.col("_first") if scope else 0) + 1
     numbered = _with_carry(parts, sizes, scope).withColumns({"row_no": row_no, "row_total": F.col("_overall")})
-    return numbered.drop("_part", "_id", "_amount", "_first_id", "_before", "_overall")
+    return numbered.drop("_part", "_index", "_first", "_amount", "_before", "_overall")
 
 
 def with_neighbour(numbered: DataFrame, column: str, offset: int, name: str, scope: Sequence[str] = ()) -> DataFrame:
     """Add a column's value in the previous (-1) or next (1) row of `number_rows`; null if there is none."""
     if offset not in (-1, 1):
         raise ValueError(f"a neighbour's offset is -1 or 1, not {offset}")
-    own_block = _block_of(F.col("row_no"), numbered)
-    asking_block = _block_of(F.col("row_no") - offset, numbered)
+    block_size = _block_size(numbered)
+    own_block, asking_block = run_of(F.col("row_no"), block_size), run_of(F.col("row_no") - offset, block_size)
     # The row at the edge of a block also visits the adjoining block, whose edge row needs its value.
     blocks = F.when(own_block == asking_block, F.array(own_block)).otherwise(F.array(own_block, asking_block))
     block = Window.partitionBy(*scope, "_part").orderBy("row_no")
@@ -63,7 +94,7 @@ def with_running_sum(numbered: DataFrame, column: str, scope: Sequence[str] = ()
 
     The new columns are `<column>_before` and `<column>_overall`. Nulls count as 0.
     """
-    blocks = numbered.withColumn("_part", _block_of(F.col("row_no"), numbered))
+    blocks = numbered.withColumn("_part", run_of(F.col("row_no"), _block_size(numbered)).cast("int"))
     sums = blocks.groupBy(*scope, "_part").agg(total(column).alias("_amount"))
     earlier = Window.partitionBy(*scope, "_part").orderBy("row_no").rowsBetween(Window.unboundedPreceding, -1)
     summed = _with_carry(blocks, sums, scope).withColumns(
@@ -80,36 +111,22 @@ def run_of(position: Column, size: Column | int) -> Column:
     return F.call_function("div", position - 1, F.lit(size))
 
 
-def _block_of(position: Column, numbered: DataFrame) -> Column:
+def _block_size(numbered: DataFrame) -> Column:
     most_blocks = 4 * shuffle_partitions(numbered.sparkSession)
-    return run_of(position, F.greatest(F.ceil(F.col("row_total") / most_blocks), F.lit(SMALLEST_BLOCK)))
+    return F.expr(f"greatest(ceil(row_total / {most_blocks}), {SMALLEST_BLOCK})")
 
 
 def _with_carry(rows: DataFrame, summary: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Join each row to its part's summary, with `_amount` summed over its group's earlier and all parts.
-
-    The number of parts in a group follows from the number of shuffle partitions, not from the data. With
-    few groups the summary is therefore small enough to broadcast, which leaves the rows in place.
-    """
-    fetched = (summary.limit(MOST_BROADCAST_PARTS + 1) if scope else summary).toArrow()
-    if not scope or fetched.num_rows <= MOST_BROADCAST_PARTS:
-        carry = F.broadcast(rows.sparkSession.createDataFrame(_accumulate(fetched, scope)))
-    else:
+    """Add the summary's `_amount` summed over the group's earlier parts (`_before`) and all (`_overall`)."""
+    if scope:
         group = Window.partitionBy(*scope)
         earlier = group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
         carry = summary.withColumns(
             {"_before": or_zero(F.sum("_amount").over(earlier)), "_overall": F.sum("_amount").over(group)}
         )
-    return join_on_keys(rows, carry, [*scope, "_part"], "left")
-
-
-def _accumulate(summary: pa.Table, scope: Sequence[str]) -> pa.Table:
-    summary = summary.sort_by("_part")
-    groups = [tuple(part[name] for name in scope) for part in summary.to_pylist()]
-    so_far, befores = defaultdict(int), []
-    for group, amount in zip(groups, summary["_amount"].to_pylist()):
-        befores.append(so_far[group])
-        so_far[group] += amount
-    for name, sums in (("_before", befores), ("_overall", [so_far[group] for group in groups])):
-        summary = summary.append_column(name, pa.array(sums, summary["_amount"].type))
-    return summary
+        return join_on_keys(rows, broadcast_if_small(carry), [*scope, "_part"], "left")
+
+    amounts = dict(summary.select("_part", "_amount").collect())
+    in_order = (amounts.get(part, 0) for part in range(max(amounts, default=0) + 1))
+    so_far = literal(list(accumulate(in_order, initial=0)), f"array<{dict(summary.dtypes)['_amount']}>")
+    return rows.withColumns({"_before": F.get(so_far, "_part"), "_overall": F.element_at(so_far, -1)})

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from itertools import product
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormledger.functions.amounts import or_zero, total
@@ -15,25 +15,21 @@ from stormledger.functions.literals import each_of, literal_table, number_type
 from stormledger.operators.exceedance import CURVES, curve_losses, rank_periods
 from stormledger.operators.joins import lookup
 from stormledger.operators.lobs import known_lobs
-from stormledger.operators.losses import OCCURRENCE, nulls_as_zero, occurrence_losses, period_totals
+from stormledger.operators.losses import OCCURRENCE, nulls_as_zero, occurrence_losses, period_losses, period_totals
 from stormledger.operators.ordering import run_of
 from stormledger.settings import RETURN_PERIODS, STANDARD_LOBS, STANDARD_RUN, Lobs, Simulation
 
 LOSS_THRESHOLDS = (1_000, 10_000, 100_000, 1_000_000, 10_000_000)
 CONVERGENCE_RETURN_PERIODS = (10000, 1000, 250, 100)
-
-
-def loss_at_rank(rank: Column | int) -> Column:
-    """An aggregate over ranked periods: the loss of the given rank, or 0 if there are fewer."""
-    return or_zero(F.max(F.when(F.col("row_no") == rank, F.col("loss"))))
+INTERVAL_COLUMNS = ["aep", "aep_low", "aep_high"]
 
 
 def losses_at_return_periods(
-    periods: DataFrame, scope: Sequence[str], simulation: Simulation, targets: Sequence[float]
+    ranked: DataFrame, scope: Sequence[str], simulation: Simulation, targets: Sequence[float]
 ) -> DataFrame:
-    """The period `loss` of each scope at each `target`, or its smallest if the curve has not `reached` that far."""
+    """The `loss` of each scope's ranked periods at each `target`, or the smallest if that is not `reached`."""
     ranks = [(target, simulation.tail_periods(target)) for target in targets]
-    paired = rank_periods(periods, scope).select("*", each_of(ranks, {"target": number_type(targets), "rank": "bigint"}))
+    paired = ranked.select("*", each_of(ranks, {"target": number_type(targets), "rank": "bigint"}))
     return paired.where(F.col("row_no") == F.least("rank", "row_total")).select(
         *scope,
         "target",
@@ -53,7 +49,8 @@ def exceedance_at_thresholds(
     threshold = {"threshold": number_type(thresholds, "bigint")}
     layout = {"lobname": "string", "curve": "string", **threshold}
     occurrences = nulls_as_zero(occurrence_losses(known_lobs(losses, lobs), ["lobname"]))
-    paired = curve_losses(occurrences, ["lobname"]).select("*", each_of(zip(thresholds), threshold))
+    curves = curve_losses(period_losses(occurrences, ["lobname"]), ["lobname"])
+    paired = curves.select("*", each_of(zip(thresholds), threshold))
     counts = paired.where(F.col("loss") > F.col("threshold")).groupBy(*layout).count()
     wanted = literal_table(losses.sparkSession, product(lobs, CURVES, thresholds), layout)
     return wanted.join(counts, list(layout), "left").select(
@@ -79,20 +76,22 @@ def aep_confidence_intervals(
     if not 0 < confidence < 1:
         raise ValueError(f"confidence must lie between 0 and 1, not {confidence!r}")
     deviations = NormalDist().inv_cdf((1 + confidence) / 2)
-    points = []
+    ranks = []
     for target in targets:
         rank = simulation.tail_periods(target)
         reach = deviations * math.sqrt(rank * max(0.0, 1 - rank / simulation.periods))
-        points.append(
-            F.struct(
-                F.lit(target).cast(number_type(targets)).alias("target"),
-                loss_at_rank(rank).alias("aep"),
-                loss_at_rank(math.ceil(rank + reach)).alias("aep_low"),
-                loss_at_rank(max(1, math.ceil(rank - reach))).alias("aep_high"),
-            )
-        )
+        low, high = math.ceil(rank + reach), max(1, math.ceil(rank - reach))
+        ranks += [(target, measure, at) for measure, at in zip(INTERVAL_COLUMNS, (rank, low, high))]
+
+    layout = {"target": number_type(targets), "measure": "string", "row_no": "bigint"}
     ranked = rank_periods(period_totals(losses).where(F.col("loss") > 0))
-    return ranked.agg(F.array(*points).alias("points")).select(F.inline("points"))
+    return (
+        literal_table(losses.sparkSession, ranks, layout)
+        .join(ranked.where(F.col("row_no").isin([at for *_, at in ranks])), "row_no", "left")
+        .groupBy("target")
+        .pivot("measure", INTERVAL_COLUMNS)
+        .agg(total("loss"))
+    )
 
 
 def sample_convergence(
@@ -113,8 +112,9 @@ def sample_convergence(
         ("pooled", F.col("pooled"), F.col("sample_no").cast("bigint") * simulation.years),
     ):
         rank = F.greatest(F.floor(periods / F.col("target")), F.lit(1))
-        results.append((total(F.when(in_set, F.col("loss"))) / periods).alias(f"{name}_aal"))
-        results.append(loss_at_rank(F.when(in_set, rank)).alias(f"{name}_aep"))
+        loss = F.when(in_set, F.col("loss"))
+        results.append((total(loss) / periods).alias(f"{name}_aal"))
+        results.append(total(F.when(F.col("row_no") == rank, loss)).alias(f"{name}_aep"))
     wanted = literal_table(losses.sparkSession, product(samples, targets), {"sample_no": "int", **target})
     return wanted.join(ranked.groupBy(*wanted.columns).agg(*results), wanted.columns, "left").fillna(0.0)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stormledger.functions.literals import each_of, literal_table, number_type
 from stormledger.operators.losses import damaging_occurrences, largest_first
-from stormledger.operators.ordering import number_rows, with_running_sum
+from stormledger.operators.ordering import rank_sums, with_running_sum
 from stormledger.settings import STANDARD_RUN, Simulation
 
 
@@ -76,7 +76,7 @@ def solve_attachments(
     """
     if not all(0 < percent < 100 for percent in ceded_percents):
         raise ValueError(f"ceded percentages must lie between 0 and 100, not {ceded_percents!r}")
-    ranked = with_running_sum(number_rows(damaging_occurrences(losses, scope), largest_first(), scope), "loss", scope)
+    ranked = with_running_sum(rank_sums(damaging_occurrences(losses, scope), largest_first(), scope), "loss", scope)
     ceded = F.col("loss_overall") * F.col("ceded_percent") / 100
     retention = (F.col("loss_before") + F.col("loss") - ceded) / F.col("row_no")
     return (

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stormledger.functions.amounts import or_zero, positive_part, total
 from stormledger.functions.dates import utc_month
+from stormledger.functions.literals import literal
 from stormledger.layouts import REPORT_ID
 from stormledger.operators.joins import paired_sums
 from stormledger.operators.lobs import known_lobs, lob_id, lob_sums
@@ -24,12 +25,14 @@ from stormledger.operators.losses import (
     period_losses,
     sum_losses_at_both_levels,
 )
-from stormledger.operators.ordering import number_rows, with_running_sum
+from stormledger.operators.ordering import rank_sums, with_running_sum
 from stormledger.settings import STANDARD_LOBS, STANDARD_RUN, Lobs, Simulation
 
 QUANTILES_PER_MILLE = (250, 500, 750, 900, 990, 999)
 
-LOB_PAIRS = "array<struct<lob_a:string, lob_b:string, joint_periods:bigint, covariance:double, correlation:double>>"
+PAIR_MOMENTS = (
+    "array<struct<a: int, b: int, joint_periods: bigint, covariance: double, variance_a: double, variance_b: double>>"
+)
 
 
 def _no_spread() -> list[Column]:
@@ -47,8 +50,14 @@ def lob_stats(
 ) -> DataFrame:
     """The AAL of every line name, known or not, numbered from the largest."""
     lines = losses.groupBy(*scope, "lobname").agg((F.sum("loss") / simulation.periods).alias("aal"))
-    numbered = number_rows(lines, [F.desc_nulls_last("aal"), F.asc_nulls_last("lobname")], scope)
-    return numbered.select(*scope, "row_no", "aal", *_no_spread(), lob_id(lobs).cast(REPORT_ID).alias("lobid"), "lobname")
+    numbered = rank_sums(lines, lob_stats_order(), scope)
+    lobid = lob_id(lobs).cast(REPORT_ID).alias("lobid")
+    return numbered.select(*scope, "row_no", "aal", *_no_spread(), lobid, "lobname")
+
+
+def lob_stats_order() -> list[Column]:
+    """Report order: by AAL descending, then by name, with nulls last in both."""
+    return [F.desc_nulls_last("aal"), F.asc_nulls_last("lobname")]
 
 
 def aal_by_lob(losses: DataFrame, simulation: Simulation = STANDARD_RUN) -> DataFrame:
@@ -73,7 +82,7 @@ def aal_by_location(ground_up: DataFrame, gross: DataFrame, simulation: Simulati
     """Both AALs of every location, ranked by the ground-up one, with the share that the ranks so far hold."""
     sums = paired_sums(ground_up, gross, ["locationid"], ("gu", "gr")).where(F.col("locationid").isNotNull())
     located = sums.select("locationid", or_zero("gu_loss").alias("gu_loss"), or_zero("gr_loss").alias("gr_loss"))
-    ranked = with_running_sum(number_rows(located, [F.desc("gu_loss"), "locationid"]), "gu_loss")
+    ranked = with_running_sum(rank_sums(located, [F.desc("gu_loss"), "locationid"]), "gu_loss")
     overall = F.col("gu_loss_overall")
     so_far = F.when(F.col("row_no") < F.col("row_total"), F.col("gu_loss_before") + F.col("gu_loss")).otherwise(overall)
     return ranked.select(
@@ -121,23 +130,29 @@ def lob_correlation(losses: DataFrame, simulation: Simulation = STANDARD_RUN, lo
     Each period becomes one row with a column per line, so all moments come from one aggregate.
     """
     lobs = dict(sorted(lobs.items(), key=lambda lob: lob[1]))
-    columns = {name: f"line_{index}" for index, name in enumerate(lobs)}
-    sums = [amount.alias(column) for amount, column in zip(lob_sums(lobs), columns.values())]
+    sums = [amount.alias(f"line_{index}") for index, amount in enumerate(lob_sums(lobs))]
     periods = nulls_as_zero(in_a_period(known_lobs(losses, lobs))).groupBy("periodid").agg(F.count("*"), *sums)
 
-    def mean(amount: Column) -> Column:
-        return total(amount) / simulation.periods
+    def mean(*lines: int) -> str:
+        return f"coalesce(sum({' * '.join(f'line_{index}' for index in lines)}) / {simulation.periods}, 0)"
 
-    def covariance(x: Column, y: Column) -> Column:
-        return mean(x * y) - mean(x) * mean(y)
+    def covariance(a: int, b: int) -> str:
+        return f"{mean(a, b)} - {mean(a)} * {mean(b)}"
 
-    annual = {name: F.col(column) for name, column in columns.items()}
-    deviation = {name: F.sqrt(positive_part(covariance(x, x))) for name, x in annual.items()}
-    pairs = []
-    for a, b in combinations(lobs, 2):
-        joint, together = F.count(annual[a] + annual[b]), covariance(annual[a], annual[b])
-        pairs.append(F.struct(F.lit(a), F.lit(b), joint, together, F.try_divide(together, deviation[a] * deviation[b])))
-    return periods.agg(F.array(*pairs).cast(LOB_PAIRS).alias("pairs")).select(F.inline("pairs"))
+    moments = ", ".join(
+        f"({a}, {b}, count(line_{a} + line_{b}), {covariance(a, b)}, {covariance(a, a)}, {covariance(b, b)})"
+        for a, b in combinations(range(len(lobs)), 2)
+    )
+    pairs = periods.agg(F.expr(f"CAST(array({moments}) AS {PAIR_MOMENTS}) AS pairs")).select(F.inline("pairs"))
+    names = literal(list(lobs), "array<string>")
+    deviations = F.sqrt(positive_part("variance_a") * positive_part("variance_b"))
+    return pairs.select(
+        F.get(names, "a").alias("lob_a"),
+        F.get(names, "b").alias("lob_b"),
+        "joint_periods",
+        "covariance",
+        F.try_divide("covariance", deviations).alias("correlation"),
+    )
 
 
 def approximate_loss_quantiles(

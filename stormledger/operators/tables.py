@@ -41,7 +41,8 @@ def conform(rows: DataFrame, layout: Layout) -> DataFrame:
     """The layout's columns in its order, spelling and types. An id that a cast would alter fails the job."""
     require_columns(rows.columns, layout, "the table")
     types = {field.name.lower(): field.dataType for field in rows.schema}
-    return rows.selectExpr([f"{_cast(name, types[name.lower()], kind)} AS {quoted(name)}" for name, kind in layout.items()])
+    casts = {name: _cast(name, types[name.lower()], data_type) for name, data_type in layout.items()}
+    return rows.selectExpr([f"{cast} AS {quoted(name)}" for name, cast in casts.items()])
 
 
 def _cast(name: str, source: T.DataType, target: str) -> str:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from stormledger.functions.literals import literal_table
@@ -150,24 +150,32 @@ def column_plan(columns: DataFrame, keys: DataFrame, tables: Sequence[FillRules]
     )
 
 
-def conform_to_target(rows: DataFrame, rules: FillRules, columns: DataFrame, keys: DataFrame) -> DataFrame:
-    """The prepared rows in the catalog's column order and types, followed by their `shard`.
+def fetch_column_plan(columns: DataFrame, keys: DataFrame, tables: Sequence[FillRules]) -> dict[str, list[Row]]:
+    """The rows of `column_plan` for each table, in the catalog's order. Fails on an unknown table or type."""
+    plan = collect_bounded(column_plan(columns, keys, tables), MOST_COLUMNS * len(tables), "target columns")
+    by_table: dict[str, list[Row]] = {rules.table: [] for rules in tables}
+    for column in sorted(plan, key=lambda column: (column.ordinal_position, column.column_name)):
+        if column.fill_rule != "omitted" and column.data_type not in SPARK_TYPES:
+            raise SchemaError(f"{column.table_name}.{column.column_name} has the unknown type {column.data_type}")
+        by_table[column.table_name].append(column)
+    for table, planned in by_table.items():
+        if not planned:
+            raise SchemaError(f"the catalog has no table {table}")
+    return by_table
+
+
+def conform_to_target(rows: DataFrame, rules: FillRules, plan: Sequence[Row]) -> DataFrame:
+    """The prepared rows in the columns and types of their table's plan, followed by their `shard`.
 
     A mapped column whose source the rows lack is left out, for the database to fill.
     """
-    plan = collect_bounded(column_plan(columns, keys, [rules]), MOST_COLUMNS, f"columns in {rules.table}")
-    if not plan:
-        raise SchemaError(f"the catalog has no table {rules.table}")
-
-    values, layout = [], {}
-    for column in sorted(plan, key=lambda column: (column.ordinal_position, column.column_name)):
+    values, layout = {}, {}
+    for column in plan:
         name, source = column.column_name, rules.mapped.get(column.column_name, column.column_name.lower())
         from_rows = column.fill_rule in ("generated", "mapped")
         if column.fill_rule == "omitted" or (from_rows and source not in rows.columns):
             continue
-        if column.data_type not in SPARK_TYPES:
-            raise SchemaError(f"{rules.table}.{name} has the unknown type {column.data_type}")
         layout[name] = SPARK_TYPES[column.data_type]
         is_day_zero = layout[name] == "timestamp_ntz" and column.fill_value == GENERAL_DEFAULT
-        values.append((F.col(source) if from_rows else F.lit(DAY_ZERO if is_day_zero else column.fill_value)).alias(name))
-    return conform(rows.select(*values, "shard"), {**layout, "shard": "bigint"})
+        values[name] = source if from_rows else F.lit(DAY_ZERO if is_day_zero else column.fill_value)
+    return conform(rows.select(*values.values(), "shard").toDF(*values, "shard"), {**layout, "shard": "bigint"})

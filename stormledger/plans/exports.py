@@ -9,7 +9,13 @@ from stormledger.layouts import EP_PORTFOLIO
 from stormledger.operators.events import event_loss_table
 from stormledger.operators.exceedance import ep_table_of_curves, ep_table_order, full_curves, ranked_curves
 from stormledger.operators.lobs import known_lobs, one_lob
-from stormledger.operators.losses import UNDATED_OCCURRENCE, nulls_as_zero, occurrence_losses
+from stormledger.operators.losses import (
+    UNDATED_OCCURRENCE,
+    largest_first,
+    nulls_as_zero,
+    occurrence_losses,
+    period_losses,
+)
 from stormledger.operators.ordering import number_rows
 from stormledger.operators.statistics import aal_by_lob
 from stormledger.operators.tables import conform
@@ -26,8 +32,8 @@ from stormledger.settings import (
     Simulation,
 )
 from stormledger.sources.delimited import read_csv, write_csv
-from stormledger.sources.loss_files import LossSource, read_losses
-from stormledger.sources.parquet import save_table, write_parquet
+from stormledger.sources.loss_files import read_losses
+from stormledger.sources.parquet import ParquetSource, save_table, write_parquet
 from stormledger.sources.report_files import ReportFolder
 from stormledger.workspace import materialize
 
@@ -38,7 +44,7 @@ TAIL_DIGITS = 6
 
 
 def export_aal_by_lob(
-    spark: SparkSession, source: LossSource, output: str, simulation: Simulation = STANDARD_RUN
+    spark: SparkSession, source: ParquetSource, output: str, simulation: Simulation = STANDARD_RUN
 ) -> DataFrame:
     """Write each line's average annual loss in name order, and return it as read back and numbered."""
     lines = aal_by_lob(read_losses(spark, source, LOB_STATS_COLUMNS), simulation).orderBy("lobname")
@@ -46,14 +52,14 @@ def export_aal_by_lob(
     return number_rows(written, ["lobname"]).select("row_no", "lobname", "aal")
 
 
-def export_event_losses(spark: SparkSession, source: LossSource, output: str) -> DataFrame:
+def export_event_losses(spark: SparkSession, source: ParquetSource, output: str) -> DataFrame:
     """Write the loss of every occurrence, the largest first, and return it as read back."""
     return save_table(event_loss_table(read_losses(spark, source, EP_COLUMNS)), output)
 
 
 def export_undated_lob_ep(
     spark: SparkSession,
-    source: LossSource,
+    source: ParquetSource,
     output: str,
     simulation: Simulation = STANDARD_RUN,
     lobs: Lobs = STANDARD_LOBS,
@@ -65,11 +71,11 @@ def export_undated_lob_ep(
 
 
 def export_lob_curves(
-    spark: SparkSession, source: LossSource, output: str, lob: str, simulation: Simulation = STANDARD_RUN
+    spark: SparkSession, source: ParquetSource, output: str, lob: str, simulation: Simulation = STANDARD_RUN
 ) -> DataFrame:
     """Both full curves of one line's undated events. The occurrence curve is written as CSV in rank order."""
     losses = one_lob(read_losses(spark, source, UNDATED_COLUMNS), lob).dropna(subset=UNDATED_OCCURRENCE)
-    ranked = ranked_curves(nulls_as_zero(occurrence_losses(losses, dated=False)))
+    ranked = ranked_curves(period_losses(nulls_as_zero(occurrence_losses(losses, dated=False))))
     curves = full_curves(ranked, ["curve"], simulation, rate_digits=None, tail_digits=TAIL_DIGITS)
     curves = materialize(curves.drop("rate"))
     write_csv(_occurrence_curve(curves).orderBy("rank_no"), output)
@@ -78,7 +84,7 @@ def export_lob_curves(
 
 def export_lob_ep(
     spark: SparkSession,
-    source: LossSource,
+    source: ParquetSource,
     output: str,
     lob: str,
     simulation: Simulation = STANDARD_RUN,
@@ -88,15 +94,16 @@ def export_lob_ep(
 
     The stages are `event_losses.csv`, `oep_curve.csv` and `ep_table.csv`; the last is also `ep_table.parquet`.
     """
-    events = event_loss_table(one_lob(read_losses(spark, source, LOB_EP_COLUMNS), lob), method.dated_events)
-    ranked = ranked_curves(events.withColumnRenamed("sum_loss", "loss"))
+    losses = one_lob(read_losses(spark, source, LOB_EP_COLUMNS), lob)
+    events = materialize(occurrence_losses(losses, dated=method.dated_events))
+    ranked = ranked_curves(period_losses(events))
     curve = full_curves(_occurrence_curve(ranked), simulation=simulation, rate_digits=method.rate_digits)
     # Four rows per target, however large the input.
     table = materialize(ep_table_of_curves(ranked, simulation=simulation, method=method)).coalesce(1)
     table = table.sortWithinPartitions(ep_table_order(method))
 
     stages = {
-        "event_losses": events.drop("row_no"),
+        "event_losses": events.orderBy(largest_first(events.columns[:-1])).withColumnRenamed("loss", "sum_loss"),
         "oep_curve": curve.select((F.col("rank_no") - 1).alias("index"), *curve.columns[1:]).orderBy("index"),
         "ep_table": table,
     }

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ from stormledger.operators.target_columns import (
     conform_to_target,
     coverage_rules,
     earthquake_detail_rules,
+    fetch_column_plan,
     with_constants,
 )
 from stormledger.sources.delimited import parse_location_file, read_lines
@@ -62,9 +64,10 @@ class Load:
         return ["locnum", *peril_numbered(self.peril).value_columns]
 
 
-class _Prepared(NamedTuple):
+class _LoadedTable(NamedTuple):
     rules: FillRules
-    rows: DataFrame
+    prepared: DataFrame
+    written: DataFrame
 
 
 def load_location_file(spark: SparkSession, path: str, load: Load) -> DataFrame:
@@ -77,29 +80,27 @@ def load_location_file(spark: SparkSession, path: str, load: Load) -> DataFrame:
 
 
 def load_exposure(locations: DataFrame, load: Load) -> DataFrame:
-    """Replace the targets' coverage and detail rows, and return what each table of each target then holds."""
-    sharded = _shard(locations, load)
-    tables = [_coverages(sharded, load)]
-    if load.peril == EARTHQUAKE.number:
-        tables.append(_details(sharded, load))
-    written = _replace(tables, load)
-    return union_all(_held(load.targets, rules, written[rules.table]) for rules, _ in tables)
+    """Replace the targets' coverage and detail rows, and return what each table of each target then holds.
+
+    Nothing is written unless the catalog fits and there are enough targets. Running a load again, also
+    after a failure, leaves the same rows.
+    """
+    tables = _replace(locations, load, details=load.peril == EARTHQUAKE.number)
+    return union_all(_held(load.targets, table.rules, table.written) for table in tables)
 
 
 def load_coverages(locations: DataFrame, load: Load) -> DataFrame:
     """Replace only the coverage rows, and return them with their constants."""
-    table = _coverages(_shard(locations, load), load)
-    _replace([table], load)
-    return with_constants(table.rows, table.rules)
+    (table,) = _replace(locations, load, details=False)
+    return with_constants(table.prepared, table.rules)
 
 
 def load_earthquake_details(locations: DataFrame, load: Load) -> DataFrame:
     """Replace only the earthquake-detail rows, and return them with their constants."""
     if load.peril != EARTHQUAKE.number:
         raise ValueError(f"earthquake details need peril {EARTHQUAKE.number}, not {load.peril}")
-    table = _details(_shard(locations, load), load)
-    _replace([table], load)
-    return with_constants(table.rows, table.rules)
+    (table,) = _replace(locations, load, coverages=False)
+    return with_constants(table.prepared, table.rules)
 
 
 def write_shards_in_file_order(locations: DataFrame, output: str, shard_size: int = LOCATIONS_PER_SHARD) -> DataFrame:
@@ -107,6 +108,23 @@ def write_shards_in_file_order(locations: DataFrame, output: str, shard_size: in
     return save_table(shard_locations(locations, shard_size, in_file_order=True).drop("position"), output, ["shard"])
 
 
+def _replace(locations: DataFrame, load: Load, coverages: bool = True, details: bool = True) -> list[_LoadedTable]:
+    wanted = []
+    if coverages:
+        wanted.append((coverage_rules(load.peril, load.currency), partial(coverage_rows, peril=load.peril)))
+    if details:
+        wanted.append((earthquake_detail_rules(load.currency), earthquake_detail_rows))
+    plans = fetch_column_plan(*load.catalog, [rules for rules, _ in wanted])
+    sharded = _shard(locations, load)
+
+    tables = []
+    for rules, prepare in wanted:
+        rows = prepare(sharded)
+        tables.append(_LoadedTable(rules, rows, conform_to_target(rows, rules, plans[rules.table])))
+    load.targets.replace({table.rules.table: table.written for table in tables})
+    return tables
+
+
 def _shard(locations: DataFrame, load: Load) -> DataFrame:
     """Number the loadable lines, make sure that the targets can hold them, and set the others aside."""
     columns = ["line_no", *load.required_columns] if load.in_file_order else load.required_columns
@@ -122,20 +140,6 @@ def _shard(locations: DataFrame, load: Load) -> DataFrame:
     return sharded
 
 
-def _coverages(sharded: DataFrame, load: Load) -> _Prepared:
-    return _Prepared(coverage_rules(load.peril, load.currency), coverage_rows(sharded, load.peril))
-
-
-def _details(sharded: DataFrame, load: Load) -> _Prepared:
-    return _Prepared(earthquake_detail_rules(load.currency), earthquake_detail_rows(sharded))
-
-
-def _replace(tables: list[_Prepared], load: Load) -> dict[str, DataFrame]:
-    conformed = {rules.table: conform_to_target(rows, rules, *load.catalog) for rules, rows in tables}
-    load.targets.replace(conformed)
-    return conformed
-
-
 def _held(targets: Targets, rules: FillRules, written: DataFrame) -> DataFrame:
     """Read one table back from the targets, as a row of figures per shard."""
     (id_column,) = rules.generated

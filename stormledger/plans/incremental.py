@@ -18,8 +18,8 @@ from stormledger.operators.location_changes import (
 )
 from stormledger.operators.losses import OCCURRENCE
 from stormledger.sources.files import file_name
-from stormledger.sources.loss_files import LossSource, list_loss_files, read_losses
-from stormledger.sources.parquet import write_parquet
+from stormledger.sources.loss_files import read_losses
+from stormledger.sources.parquet import ParquetSource, list_parquet_files, write_parquet
 from stormledger.sources.store import Store, Table, keyed_table
 from stormledger.workspace import materialize
 
@@ -41,21 +41,22 @@ MERGED_FILES = Table("merged_files", {"file_name": "string"})
 
 # What each delivery of each file adds to each line and period, and which delivery of a file now counts.
 CONTRIBUTIONS = Table(
-    "contributions", {**loss_columns("file_id", "lobname", "periodid", "loss"), "delivery": "int", "row_count": "bigint"}
+    "contributions",
+    {**loss_columns("file_id", "lobname", "periodid", "loss"), "delivery": "int", "row_count": "bigint"},
 )
 RESENT_FILES = keyed_table("resent_files", {"file_id": "bigint", "current_delivery": "int"}, ["file_id"])
 
 LOCATION_VERSIONS = Table("location_versions", VERSION, latest_versions)
 
 
-def merge_new_files(spark: SparkSession, source: LossSource, store_path: str) -> DataFrame:
+def merge_new_files(spark: SparkSession, source: ParquetSource, store_path: str) -> DataFrame:
     """Add the files that have not been merged yet to the stored event losses, and return those.
 
     A file is known by its name, and holds one `file_id`. The record of merged files changes in the same
     step as the losses, so no file is lost or counted twice. Files merged before are not even opened.
     """
     store = Store(spark, store_path)
-    offered = {file_name(path): path for path in list_loss_files(spark, source)}
+    offered = {file_name(path): path for path in list_parquet_files(spark, source)}
     new = literal_table(spark, zip(offered), MERGED_FILES.layout).join(store.read(MERGED_FILES), "file_name", "anti")
     new_paths = [offered[row.file_name] for row in new.collect()]
     if new_paths:
@@ -93,7 +94,8 @@ def apply_resends(resends: DataFrame, store_path: str) -> None:
     accepted = materialize(newer.select("file_id", F.col("offered").alias("current_delivery")))
     if not accepted.isEmpty():
         offered = lookup(_contributions(resends), accepted, "file_id")
-        store.commit({CONTRIBUTIONS: offered.where(F.col("delivery") == F.col("current_delivery")), RESENT_FILES: accepted})
+        current = offered.where(F.col("delivery") == F.col("current_delivery"))
+        store.commit({CONTRIBUTIONS: current, RESENT_FILES: accepted})
 
 
 def restated_period_losses(spark: SparkSession, store_path: str) -> DataFrame:

@@ -12,18 +12,18 @@ from stormledger.functions.amounts import total
 from stormledger.functions.literals import literal_table
 from stormledger.layouts import PLT_LOB, REPORT_ID, loss_columns
 from stormledger.operators.lobs import known_lobs, lob_id
-from stormledger.operators.tables import conform, names_that_apply, require_columns, union_tagged
+from stormledger.operators.tables import conform, names_that_apply, union_tagged
 from stormledger.operators.validation import file_accounts, loss_row_checks
 from stormledger.plans.report_tables import LOB_PLT_COLUMNS
+from stormledger.session import map_concurrently
 from stormledger.settings import STANDARD_LOBS, STANDARD_RUN, Lobs, Simulation
-from stormledger.sources.files import literal_path
-from stormledger.sources.loss_files import LossSource, list_loss_files, read_losses, read_perspectives
-from stormledger.sources.parquet import MILLISECONDS, save_table, write_parquet
+from stormledger.sources.loss_files import read_losses, read_perspectives
+from stormledger.sources.parquet import MILLISECONDS, ParquetSource, read_parquet, save_table, write_parquet
 
 ANY_PROBLEM = "any_problem"
 
 
-def account_for_files(spark: SparkSession, sources: Mapping[str, LossSource]) -> DataFrame:
+def account_for_files(spark: SparkSession, sources: Mapping[str, ParquetSource]) -> DataFrame:
     """Read the folders of all perspectives as one table, and tell what each input file adds to it."""
     losses = read_perspectives(spark, sources, [*LOB_PLT_COLUMNS, "file_id"])
     return file_accounts(union_tagged(losses, "perspective"), ["perspective"])
@@ -31,7 +31,7 @@ def account_for_files(spark: SparkSession, sources: Mapping[str, LossSource]) ->
 
 def validate_losses(
     spark: SparkSession,
-    sources: Mapping[str, LossSource],
+    sources: Mapping[str, ParquetSource],
     output: str,
     simulation: Simulation = STANDARD_RUN,
     lobs: Lobs = STANDARD_LOBS,
@@ -45,14 +45,15 @@ def validate_losses(
     losses = {perspective: read_losses(spark, source, LOB_PLT_COLUMNS) for perspective, source in sources.items()}
     is_flawed = F.greatest(*checks.values())
 
-    flawed = {}
-    for perspective, rows in losses.items():
+    def part(perspective: str) -> DataFrame:
+        rows = losses[perspective]
         further = loss_columns(*(name for name in rows.columns if name not in LOB_PLT_COLUMNS))
         layout = {**PLT_LOB, **{name: REPORT_ID if kind == "bigint" else kind for name, kind in further.items()}}
         write_parquet(conform(rows.where(~is_flawed), layout), f"{output}/sound/{perspective}", unit=MILLISECONDS)
         set_aside = rows.where(is_flawed).withColumn("problems", names_that_apply(checks))
-        flawed[perspective] = save_table(set_aside, f"{output}/quarantine/{perspective}").select("loss", "problems")
+        return save_table(set_aside, f"{output}/quarantine/{perspective}").select("loss", "problems")
 
+    flawed = dict(zip(losses, map_concurrently(spark, part, losses)))
     problem = F.explode(F.array_append("problems", ANY_PROBLEM)).alias("problem")
     figures = (
         union_tagged(flawed, "perspective")
@@ -60,17 +61,17 @@ def validate_losses(
         .groupBy("perspective", "problem")
         .agg(F.count("*").alias("row_count"), total("loss").alias("loss_total"))
     )
-    wanted = literal_table(spark, product(sources, [*checks, ANY_PROBLEM]), {"perspective": "string", "problem": "string"})
-    return wanted.join(figures, wanted.columns, "left").fillna(0)
+    labels = {"perspective": "string", "problem": "string"}
+    wanted = literal_table(spark, product(sources, [*checks, ANY_PROBLEM]), labels)
+    return wanted.join(figures, list(labels), "left").fillna(0)
 
 
-def split_by_lob(spark: SparkSession, source: LossSource, output: str, lobs: Lobs = STANDARD_LOBS) -> DataFrame:
+def split_by_lob(spark: SparkSession, source: ParquetSource, output: str, lobs: Lobs = STANDARD_LOBS) -> DataFrame:
     """Store each known line's rows unchanged in `lob=<name>`, and describe what was written.
 
     Nothing is shuffled, so a dominant line is written by as many tasks as it was read by.
     """
-    rows = spark.read.parquet(*map(literal_path, list_loss_files(spark, source)))
-    require_columns(rows.columns, ["lobname", "periodid", "loss"], "the loss files")
+    rows = read_parquet(spark, source, ["lobname", "periodid", "loss"], in_utc=False)
     written = save_table(known_lobs(rows, lobs).withColumn("lob", F.col("lobname")), output, ["lob"])
     figures = written.groupBy(F.col("lobname").alias("lobname")).agg(
         F.count("*").alias("row_count"),

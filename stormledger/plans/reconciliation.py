@@ -33,14 +33,14 @@ from stormledger.operators.losses import (
     period_maxima,
     with_millisecond_dates,
 )
-from stormledger.operators.ordering import number_rows, with_step
+from stormledger.operators.ordering import number_rows, rank_sums, with_step
 from stormledger.operators.tables import SchemaError, union_tagged
 from stormledger.plans.report_tables import LOB_EP_COLUMNS
 from stormledger.session import map_concurrently
 from stormledger.settings import STANDARD_EP, STANDARD_LOBS, STANDARD_RUN, EpMethod, Lobs, Simulation
 from stormledger.sources.delimited import parse_extract, read_csv, read_lines, with_file_order, write_csv
 from stormledger.sources.files import Files
-from stormledger.sources.parquet import list_parquet_files, read_parquet
+from stormledger.sources.parquet import read_parquet
 from stormledger.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -82,7 +82,7 @@ def check_positions(
 
 
 def _check_sorted(sides: Sequence[DataFrame], keys: Sequence[str], tolerance: float) -> PositionalCheck:
-    left, right = map_concurrently(sides[0].sparkSession, lambda rows: number_rows(rows, largest_first(keys)), sides)
+    left, right = map_concurrently(sides[0].sparkSession, lambda rows: rank_sums(rows, largest_first(keys)), sides)
     return check_positions(left, right, tolerance)
 
 
@@ -104,7 +104,8 @@ def reconcile_occurrences(losses: DataFrame, extract: DataFrame, tolerance: floa
 
 def reconcile_plt(current: DataFrame, accepted: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """The keys at which two runs' period loss tables differ. Either side may be loss rows or a written table."""
-    return differences_by_key(with_millisecond_dates(current), with_millisecond_dates(accepted), LOB_PLT_KEYS, tolerance)
+    left, right = map(with_millisecond_dates, (current, accepted))
+    return differences_by_key(left, right, LOB_PLT_KEYS, tolerance)
 
 
 def compare_ep_tables(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> TableCheck:
@@ -138,7 +139,7 @@ def _number_as_stored(rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 def _read_as_stored(spark: SparkSession, path: str) -> DataFrame:
     is_csv = path.rstrip("/").endswith(".csv")
-    return _number_as_stored(read_csv(spark, path) if is_csv else read_parquet(spark, *list_parquet_files(spark, path)))
+    return _number_as_stored(read_csv(spark, path) if is_csv else read_parquet(spark, path))
 
 
 def compare_files(spark: SparkSession, left_path: str, right_path: str) -> TableCheck:
@@ -169,7 +170,8 @@ def reconcile_export(
     """Check a stored export line by line against an equally long and equally sorted headerless extract."""
     export = _read_as_stored(spark, export_path).select("row_no", "row_total", F.col(quoted(loss_column)).alias("loss"))
     extract = parse_extract(read_lines(spark, extract_path), extract_layout).quarantine(quarantine)
-    return check_positions(export, number_rows(extract.select("line_no", "loss"), ["line_no"]), tolerance, same_length=True)
+    numbered = number_rows(extract.select("line_no", "loss"), ["line_no"])
+    return check_positions(export, numbered, tolerance, same_length=True)
 
 
 def compare_period_exports(

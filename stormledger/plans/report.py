@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger.functions.amounts import or_zero
 from stormledger.functions.literals import literal_table
-from stormledger.functions.text import portable_name
+from stormledger.functions.text import name_for_file
 from stormledger.layouts import loss_columns
 from stormledger.operators.breakdowns import commonest_country, ep_by_country
 from stormledger.operators.tables import conform, union_all
@@ -29,19 +30,20 @@ from stormledger.settings import (
     Lobs,
     Simulation,
 )
-from stormledger.sources.loss_files import LossSource, read_losses, read_perspectives
-from stormledger.sources.parquet import MILLISECONDS, save_table, timestamp_unit
+from stormledger.sources.loss_files import read_losses, read_perspectives
+from stormledger.sources.parquet import ParquetSource, read_written, save_table
 from stormledger.sources.report_files import REPORT_CURRENCY, REPORT_PREFIX, ReportFolder, report_name
 
-# The kinds of table, and the written column that holds the amounts of each.
-AMOUNT_COLUMNS = {"EP": "Loss", "PLT": "Loss", "STATS": "AAL"}
+# The kinds of table, and the written column of each whose amounts can be added up.
+AMOUNT_COLUMNS = {"EP": None, "PLT": "Loss", "STATS": "AAL"}
+LEVELS = (LOB_LEVEL, PORTFOLIO_LEVEL)
 LEAF_LABELS = {"kind": "string", "report_level": "string", "perspective": "string"}
 
 
 def write_loss_report(
     spark: SparkSession,
-    ground_up: LossSource,
-    gross: LossSource | None,
+    ground_up: ParquetSource,
+    gross: ParquetSource | None,
     output: str,
     simulation: Simulation = STANDARD_RUN,
     *,
@@ -76,14 +78,13 @@ def write_loss_report(
         partial(tables.write_lob_stats, summed, folder, simulation, lobs),
         partial(tables.write_portfolio_stats, summed, folder, simulation),
     ]
-    with timestamp_unit(spark, MILLISECONDS):
-        map_concurrently(spark, lambda job: job(), jobs)
+    map_concurrently(spark, lambda job: job(), jobs)
     return summarize_report(spark, folder, sources)
 
 
 def write_ground_up_report(
     spark: SparkSession,
-    ground_up: LossSource,
+    ground_up: ParquetSource,
     output: str,
     simulation: Simulation = STANDARD_RUN,
     lobs: Lobs = STANDARD_LOBS,
@@ -92,36 +93,36 @@ def write_ground_up_report(
     return write_loss_report(spark, ground_up, None, output, simulation, method=EXACT_EP, lobs=lobs)
 
 
-def summarize_report(spark: SparkSession, folder: ReportFolder, perspectives: Iterable[str]) -> DataFrame:
+def summarize_report(spark: SparkSession, folder: ReportFolder, perspectives: Collection[str]) -> DataFrame:
     """Read a report back: each leaf's folder, its rows and, where they can be added, its total amount."""
-    leaves = [
-        (kind, level, perspective)
-        for perspective in perspectives
-        for kind in AMOUNT_COLUMNS
-        for level in (LOB_LEVEL, PORTFOLIO_LEVEL)
-    ]
-
-    def amounts(leaf: tuple[str, str, str]) -> DataFrame:
-        labels = dict(zip(LEAF_LABELS, map(F.lit, leaf)))
-        return folder.leaf(*leaf).read(spark, {AMOUNT_COLUMNS[leaf[0]]: "double"}).toDF("amount").withColumns(labels)
 
-    additive = F.col("kind") != "EP"
-    contents = union_all(map(amounts, leaves)).withColumn("amount", F.when(additive, F.col("amount")))
-    figures = contents.groupBy(*LEAF_LABELS).agg(F.count("*").alias("row_count"), F.sum("amount").alias("amount"))
+    def files_of(kind: str) -> DataFrame:
+        paths = [folder.leaf(kind, *leaf).path for leaf in product(LEVELS, perspectives)]
+        amount = AMOUNT_COLUMNS[kind] or "no_amount"
+        rows = read_written(spark, paths, {amount: "double"})
+        return rows.groupBy("_metadata.file_path").agg(F.count("*").alias("row_count"), F.sum(amount).alias("amount"))
+
+    # A file's path ends in <kind>/<level>/<perspective>/<name>.
+    labels = [F.expr(f"split_part(file_path, '/', {at}) AS {name}") for at, name in enumerate(LEAF_LABELS, -4)]
+    figures = (
+        union_all(map(files_of, AMOUNT_COLUMNS))
+        .groupBy(*labels)
+        .agg(F.sum("row_count").alias("row_count"), F.sum("amount").alias("amount"))
+    )
     return (
-        literal_table(spark, leaves, LEAF_LABELS)
+        literal_table(spark, product(AMOUNT_COLUMNS, LEVELS, perspectives), LEAF_LABELS)
         .join(figures, list(LEAF_LABELS), "left")
         .select(
             *LEAF_LABELS,
             F.concat_ws("/", F.lit(folder.name), *LEAF_LABELS).alias("folder"),
             or_zero("row_count").alias("row_count"),
-            F.when(additive, or_zero("amount")).alias("amount"),
+            F.when(F.col("kind") != "EP", or_zero("amount")).alias("amount"),
         )
     )
 
 
 def write_country_summaries(
-    spark: SparkSession, source: LossSource, output: str, simulation: Simulation = STANDARD_RUN
+    spark: SparkSession, source: ParquetSource, output: str, simulation: Simulation = STANDARD_RUN
 ) -> DataFrame:
     """Split a run over several countries into a folder per country with its return-period losses and AAL."""
     summaries = ep_by_country(read_losses(spark, source, [*tables.EP_COLUMNS, "locationname"]), simulation)
@@ -130,6 +131,6 @@ def write_country_summaries(
         country,
         report_name(country).alias("report_name"),
         *summaries.columns[1:],
-        F.coalesce(report_name(portable_name(country)), F.lit("no_country")).alias("report"),
+        F.coalesce(report_name(name_for_file(country)), F.lit("no_country")).alias("report"),
     )
     return save_table(named, output, ["report"]).drop("report")

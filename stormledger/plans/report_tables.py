@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger import layouts
+from stormledger.functions.amounts import total
 from stormledger.operators.exceedance import ep_table, ep_table_order
 from stormledger.operators.lobs import known_lobs, lob_id
 from stormledger.operators.losses import DATES, LOB_PLT_KEYS, OCCURRENCE, largest_first, period_loss_table
-from stormledger.operators.statistics import lob_stats, portfolio_stats
+from stormledger.operators.ordering import sort_sums
+from stormledger.operators.statistics import lob_stats, lob_stats_order, portfolio_stats
 from stormledger.operators.tables import union_tagged
 from stormledger.session import map_concurrently
 from stormledger.settings import (
@@ -26,8 +28,8 @@ from stormledger.settings import (
     Lobs,
     Simulation,
 )
-from stormledger.sources.loss_files import LossSource, list_loss_files, read_perspectives, without_vanished
-from stormledger.sources.parquet import MILLISECONDS, timestamp_unit
+from stormledger.sources.loss_files import read_perspectives, without_vanished
+from stormledger.sources.parquet import ParquetSource, list_parquet_files
 from stormledger.sources.report_files import ReportFolder
 from stormledger.workspace import materialize
 
@@ -58,8 +60,7 @@ class WrittenPlt(NamedTuple):
 
 def _for_each_perspective(losses: Perspectives, write: Callable[[str], Result]) -> dict[str, Result]:
     spark = next(iter(losses.values())).sparkSession
-    with timestamp_unit(spark, MILLISECONDS):
-        return dict(zip(losses, map_concurrently(spark, write, losses)))
+    return dict(zip(losses, map_concurrently(spark, write, losses)))
 
 
 def _part(table: DataFrame, perspective: str) -> DataFrame:
@@ -107,7 +108,9 @@ def write_lob_ep(
     return table
 
 
-def write_portfolio_stats(losses: Perspectives, folder: ReportFolder, simulation: Simulation = STANDARD_RUN) -> DataFrame:
+def write_portfolio_stats(
+    losses: Perspectives, folder: ReportFolder, simulation: Simulation = STANDARD_RUN
+) -> DataFrame:
     """Write the one-row statistics of all rows."""
     stats = {perspective: portfolio_stats(rows, simulation) for perspective, rows in losses.items()}
     table = materialize(union_tagged(stats, "perspective"))
@@ -124,10 +127,11 @@ def write_lob_stats(
     losses: Perspectives, folder: ReportFolder, simulation: Simulation = STANDARD_RUN, lobs: Lobs = STANDARD_LOBS
 ) -> DataFrame:
     """Write the statistics of every line name, the largest average annual loss first."""
-    table = materialize(lob_stats(union_tagged(losses, "perspective"), ["perspective"], simulation, lobs))
+    table = lob_stats(union_tagged(losses, "perspective"), ["perspective"], simulation, lobs)
 
     def write(perspective: str) -> None:
-        folder.leaf("STATS", LOB_LEVEL, perspective).write(_part(table, perspective).orderBy("row_no"), layouts.STATS_LOB)
+        rows = _part(table, perspective).orderBy(lob_stats_order())
+        folder.leaf("STATS", LOB_LEVEL, perspective).write(rows, layouts.STATS_LOB)
 
     _for_each_perspective(losses, write)
     return table
@@ -135,13 +139,13 @@ def write_lob_stats(
 
 def write_lob_stats_of_files(
     spark: SparkSession,
-    sources: Mapping[str, LossSource],
+    sources: Mapping[str, ParquetSource],
     folder: ReportFolder,
     simulation: Simulation = STANDARD_RUN,
     lobs: Lobs = STANDARD_LOBS,
 ) -> DataFrame:
     """`write_lob_stats` for files that others may take away. Any that vanish are skipped and logged."""
-    listed = {name: without_vanished(spark, list_loss_files(spark, source)) for name, source in sources.items()}
+    listed = {name: without_vanished(spark, list_parquet_files(spark, source)) for name, source in sources.items()}
     losses = read_perspectives(spark, listed, LOB_STATS_COLUMNS, skip_vanished=True)
     table = write_lob_stats(losses, folder, simulation, lobs)
     for files in listed.values():
@@ -156,9 +160,10 @@ def write_plt(losses: Perspectives, folder: ReportFolder, level: str) -> dict[st
 
     def write(perspective: str) -> WrittenPlt:
         leaf, observation = folder.leaf("PLT", level, perspective), Observation()
-        table = period_loss_table(losses[perspective], keys).orderBy(largest_first(keys))
-        leaf.write(table.observe(observation, *(F.sum(f"cut_{name}").alias(name) for name in DATES)), layout)
-        cut_dates = {name: observation.get.get(name) or 0 for name in DATES}
+        cuts = [total(f"cut_{name}").alias(name) for name in DATES]
+        table = period_loss_table(losses[perspective], keys).observe(observation, *cuts).select(*keys, "loss")
+        leaf.write(sort_sums(table, largest_first(keys)), layout)
+        cut_dates = observation.get
         if any(cut_dates.values()):
             log.warning("%s dates that were finer than a millisecond and have been cut: %s", perspective, cut_dates)
         return WrittenPlt(leaf.read(table.sparkSession, layout), cut_dates)

@@ -121,7 +121,9 @@ FROM sorted, (SELECT unnest([10000, 1000, 250, 100]) AS target)"""
 
 REDUCED_PERIOD_SET = f"""
 WITH {curves_of("losses_gu")},
-kept AS (SELECT periodid, row_number() OVER (ORDER BY k) AS new_periodid FROM curves WHERE curve = 'AEP' AND k % 25 = 13)
+kept AS (
+    SELECT periodid, row_number() OVER (ORDER BY k) AS new_periodid FROM curves WHERE curve = 'AEP' AND k % 25 = 13
+)
 SELECT new_periodid, periodid, eventid, eventdate, lobname, coalesce(sum(loss), 0) AS loss, 0.0001::DOUBLE AS weight
 FROM losses_gu JOIN kept USING (periodid)
 GROUP BY ALL"""

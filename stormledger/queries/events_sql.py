@@ -38,7 +38,8 @@ sums AS (
     SELECT periodid, eventid, eventdate, lossdate, sum(loss) AS loss, region, peril, weight
     FROM {in_milliseconds("losses_gu")} JOIN busiest USING (eventid) GROUP BY ALL
 )
-SELECT row_number() OVER (ORDER BY periodid, eventid, eventdate, lossdate, region, peril, weight) AS row_no, * FROM sums"""
+SELECT row_number() OVER (ORDER BY periodid, eventid, eventdate, lossdate, region, peril, weight) AS row_no, *
+FROM sums"""
 
 TOP_LOSSES = f"""
 SELECT perspective, lobname, row_number() OVER (PARTITION BY perspective, lobname ORDER BY {_LARGEST_FIRST}) AS rank_no,

@@ -16,7 +16,8 @@ SELECT row_number() OVER (ORDER BY locnum, losstype) AS loccvgid, locnum AS loci
 FROM {_ACCEPTED}, (SELECT unnest([1, 2, 3]) AS losstype)"""
 
 EARTHQUAKE_DETAILS = f"""
-SELECT position AS eqdetid, locnum AS locid, (position - 1) // 10000 AS shard, 100 AS pcntcomplt, 1 AS isvalid, -1 AS di,
+SELECT position AS eqdetid, locnum AS locid, (position - 1) // 10000 AS shard,
+       100 AS pcntcomplt, 1 AS isvalid, -1 AS di,
        '9999-12-31 00:00:00' AS startdate, startdate AS compdate, startdate AS yearupgrad, startdate AS yearspnklr,
        'USD' AS sitelimcur, 'USD' AS sitededcur, 'USD' AS combinedlimcur, 'USD' AS combineddedcur,
        'USD' AS nonrankingsitededcur, 'USD' AS nonrankingcombineddedcur,

@@ -52,7 +52,8 @@ SELECT lobname,
 FROM occurrences GROUP BY ALL"""
 
 GROSS_ABOVE_GROUND_UP = """
-WITH gu AS (SELECT periodid, eventid, eventdate, locationid, coalesce(sum(loss), 0) AS loss FROM losses_gu GROUP BY ALL),
+WITH
+gu AS (SELECT periodid, eventid, eventdate, locationid, coalesce(sum(loss), 0) AS loss FROM losses_gu GROUP BY ALL),
 gr AS (SELECT periodid, eventid, eventdate, locationid, coalesce(sum(loss), 0) AS loss FROM losses_gr GROUP BY ALL)
 SELECT gr.* EXCLUDE (loss), gu.loss AS gu_loss, gr.loss AS gr_loss, gr.loss - gu.loss AS excess,
        CASE WHEN gu.loss IS NULL THEN 'no_ground_up' ELSE 'gross_higher' END AS problem

@@ -42,7 +42,8 @@ results AS (
            coalesce(max(loss) FILTER (book = 'without'), 0) AS without_loss
     FROM wanted LEFT JOIN curves USING (lobname, curve, k) GROUP BY ALL
 )
-SELECT *, portfolio_loss - without_loss AS marginal_loss, standalone_loss - marginal_loss AS diversification FROM results"""
+SELECT *, portfolio_loss - without_loss AS marginal_loss, standalone_loss - marginal_loss AS diversification
+FROM results"""
 
 LAYER_LOSSES = """
 WITH layers(attachment, layer_limit) AS (
@@ -52,7 +53,8 @@ occurrences AS (
     SELECT periodid, sum(loss) AS loss FROM losses_gr WHERE periodid IS NOT NULL GROUP BY periodid, eventid, eventdate
 ),
 periods AS (
-    SELECT attachment, layer_limit, least(sum(least(greatest(loss - attachment, 0), layer_limit)), 2 * layer_limit) AS ceded
+    SELECT attachment, layer_limit,
+           least(sum(least(greatest(loss - attachment, 0), layer_limit)), 2 * layer_limit) AS ceded
     FROM layers LEFT JOIN occurrences ON true GROUP BY attachment, layer_limit, periodid
 )
 SELECT attachment, layer_limit, sum(ceded) / 250000 AS expected_loss,

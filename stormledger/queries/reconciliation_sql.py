@@ -107,7 +107,9 @@ WITH cents AS (
     SELECT side, lobname, periodid, round_even(coalesce(loss, 0), 2)::DECIMAL(28, 2) AS loss
     FROM {_BOTH_RUNS} WHERE periodid IS NOT NULL AND lobname IN (SELECT lobname FROM lobs)
 ),
-exports AS (SELECT side, lobname, periodid, max(loss)::DOUBLE AS loss, sum(loss)::DOUBLE AS sum_loss FROM cents GROUP BY ALL),
+exports AS (
+    SELECT side, lobname, periodid, max(loss)::DOUBLE AS loss, sum(loss)::DOUBLE AS sum_loss FROM cents GROUP BY ALL
+),
 differing AS (SELECT lobname FROM exports GROUP BY lobname, periodid, loss, sum_loss HAVING count(*) = 1)
 SELECT lobname, row_number() OVER w AS row_no, CASE side WHEN 'left' THEN 'File1' ELSE 'File2' END AS source_tag,
        periodid, loss, sum_loss, loss - sum_loss AS loss_sum_loss_difference,

@@ -10,7 +10,8 @@ from stormledger.queries.data_folder import DataFolder
 
 def stats_with_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics table with the standard deviation and coefficient of variation filled in."""
-    return statistics.annual_loss_spread(DataFolder(spark, data_dir).both("periodid", "lobname", "loss"), ["perspective"])
+    losses = DataFolder(spark, data_dir).both("periodid", "lobname", "loss")
+    return statistics.annual_loss_spread(losses, ["perspective"])
 
 
 def aal_by_location(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,15 +30,16 @@ FROM located WINDOW w AS (ORDER BY gu_aal DESC, locationid)"""
 
 AAL_BY_MONTH = """
 WITH months AS (
-    SELECT peril, month(eventdate)::INT AS event_month, count(DISTINCT (periodid, eventid, eventdate)) AS occurrence_count,
-           coalesce(sum(loss), 0) / 250000 AS aal
+    SELECT peril, month(eventdate)::INT AS event_month,
+           count(DISTINCT (periodid, eventid, eventdate)) AS occurrence_count, coalesce(sum(loss), 0) / 250000 AS aal
     FROM losses_gu GROUP BY ALL
 )
 SELECT *, aal / nullif(sum(aal) OVER (PARTITION BY peril), 0) AS aal_share FROM months"""
 
 LOSS_COST_BY_ZONE = f"""
 WITH covers AS (
-    SELECT locnum, zonecode, 'EQ' AS peril, greatest(eqcv1val, 0) + greatest(eqcv2val, 0) + greatest(eqcv3val, 0) AS value
+    SELECT locnum, zonecode, 'EQ' AS peril,
+           greatest(eqcv1val, 0) + greatest(eqcv2val, 0) + greatest(eqcv3val, 0) AS value
     FROM {FIRST_LINES}
     UNION ALL
     SELECT locnum, zonecode, 'WS', greatest(wscv1val, 0) + greatest(wscv2val, 0) + greatest(wscv3val, 0)
@@ -68,7 +69,8 @@ WITH annual AS (
     SELECT lobname, periodid, coalesce(sum(loss), 0) AS x FROM losses_gu WHERE periodid IS NOT NULL GROUP BY ALL
 ),
 lines AS (
-    SELECT lobid, lobname, coalesce(sum(x), 0) / 250000 AS mean, coalesce(sum(x * x), 0) / 250000 - mean * mean AS variance
+    SELECT lobid, lobname, coalesce(sum(x), 0) / 250000 AS mean,
+           coalesce(sum(x * x), 0) / 250000 - mean * mean AS variance
     FROM lobs LEFT JOIN annual USING (lobname) GROUP BY lobid, lobname
 ),
 joint AS (

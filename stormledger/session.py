@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass, field
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,6 +19,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Noting the Python line of every column expression makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -45,6 +49,44 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+@dataclass
+class _Hold:
+    value: str
+    users: int = 0
+    restore: ExitStack = field(default_factory=ExitStack)
+
+
+class SharedSetting:
+    """A SQL setting that concurrent jobs of one session may need different values of.
+
+    Jobs that need the same value run side by side, and others wait for their turn. The last job to
+    leave puts the session's own value back.
+    """
+
+    def __init__(self, key: str) -> None:
+        self._key = key
+        self._turn = threading.Condition()
+        self._holds: dict[SparkSession, _Hold] = {}
+
+    @contextmanager
+    def held_at(self, spark: SparkSession, value: str) -> Iterator[None]:
+        with self._turn:
+            self._turn.wait_for(lambda: spark not in self._holds or self._holds[spark].value == value)
+            hold = self._holds.get(spark, _Hold(value))
+            if hold.users == 0:
+                hold.restore.enter_context(session_settings(spark, {self._key: value}))
+                self._holds[spark] = hold
+            hold.users += 1
+        try:
+            yield
+        finally:
+            with self._turn:
+                hold.users -= 1
+                if hold.users == 0:
+                    self._turn.notify_all()
+                    self._holds.pop(spark).restore.close()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

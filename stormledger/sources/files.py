@@ -3,40 +3,57 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
+# On an object store a move is a copy, so many of them are shared out among threads.
+MOVES_PER_THREAD = 16
+MOST_THREADS = 32
+
 
 class Files:
     """The file system that holds a path."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._path(path))
 
     def find(self, folder: str, pattern: str) -> list[str]:
-        """The files, never folders, that match a glob pattern inside a folder, in natural order."""
-        found = self._system.globStatus(self._path(f"{literal_path(folder)}/{pattern}")) or []
-        return sorted((entry.getPath().toString() for entry in found if entry.isFile()), key=_natural_order)
+        """The files and folders that match a glob pattern inside a folder, in natural order."""
+        found = self._system.globStatus(self._path(f"{literal_path(folder)}/{pattern}"))
+        if not found:
+            return []
+        # Fetched as one text, since every item taken from a Java array is a round trip of its own.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(listing.split("\0"), key=_natural_order)
 
     def touch(self, path: str) -> None:
         """Create an empty file that must not exist yet."""
         self._system.create(self._path(path), False).close()
 
-    def move(self, source: str, target: str) -> None:
-        """Give a file another path, which must be free."""
-        destination = self._path(target)
-        self._system.mkdirs(destination.getParent())
-        if self._system.exists(destination) or not self._system.rename(self._path(source), destination):
-            raise OSError(f"could not move {source} to {target}")
+    def move(self, targets: Mapping[str, str]) -> None:
+        """Give each file the path that it is mapped to, which must be free."""
+        with ThreadPoolExecutor(min(MOST_THREADS, 1 + len(targets) // MOVES_PER_THREAD)) as pool:
+            list(pool.map(self._move, targets, targets.values()))
 
     def remove_empty_folder(self, path: str) -> None:
         """Remove a folder; fails rather than remove anything inside it."""
         self._system.delete(self._path(path), False)
 
+    def _move(self, source: str, target: str) -> None:
+        destination = self._path(target)
+        if not self._system.exists(destination.getParent()):
+            self._system.mkdirs(destination.getParent())
+        if self._system.exists(destination) or not self._system.rename(self._path(source), destination):
+            raise OSError(f"could not move {source} to {target}")
+
 
 def literal_path(path: str) -> str:
     """The path with its glob characters escaped, since Spark's readers take every path as a pattern."""

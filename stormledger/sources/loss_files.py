@@ -3,21 +3,19 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stormledger.layouts import LOSS_ROW
-from stormledger.operators.tables import SchemaError, collect_bounded, conform, require_columns, type_kind
+from stormledger.operators.tables import SchemaError, collect_bounded, conform, type_kind
+from stormledger.session import map_concurrently
 from stormledger.settings import Lobs
 from stormledger.sources.files import Files, file_name, parent_folder
-from stormledger.sources.parquet import list_parquet_files, read_parquet, read_written
+from stormledger.sources.parquet import ParquetSource, read_parquet, read_written
 
 log = logging.getLogger(__name__)
 
-# A folder of loss files, a single file, or a list of files.
-LossSource = str | Sequence[str]
-
 # The families of stored types that each column type of a loss row can be read from.
 READABLE_FROM = {
     "bigint": ("integer", "decimal", "float", "text"),
@@ -29,37 +27,28 @@ READABLE_FROM = {
 MOST_LOBS = 200
 
 
-def list_loss_files(spark: SparkSession, source: LossSource) -> list[str]:
-    """The files of a source. Subfolders and files of other kinds do not belong to it."""
-    return list_parquet_files(spark, source) if isinstance(source, str) else list(source)
-
-
 def read_losses(
-    spark: SparkSession, source: LossSource, required: Iterable[str] = ("loss",), skip_vanished: bool = False
+    spark: SparkSession, source: ParquetSource, required: Collection[str] = (), skip_vanished: bool = False
 ) -> DataFrame:
     """Read loss rows under the names and types of `LOSS_ROW`, of which only `required` must be present."""
-    files = list_loss_files(spark, source)
-    if not files:
-        raise FileNotFoundError("there are no loss files to read")
-    rows = read_parquet(spark, *files, skip_vanished=skip_vanished)
-    require_columns(rows.columns, required, files[0])
-
+    rows = read_parquet(spark, source, required, skip_vanished)
     stored = {field.name.lower(): field.dataType for field in rows.schema}
     layout = {name: data_type for name, data_type in LOSS_ROW.items() if name in stored}
     for name, data_type in layout.items():
         if type_kind(stored[name]) not in READABLE_FROM[data_type]:
-            raise SchemaError(f"{name} in {files[0]} is {stored[name].simpleString()}, but must be {data_type}")
+            raise SchemaError(f"{name} is stored as {stored[name].simpleString()}, but must be {data_type}")
     return conform(rows, layout)
 
 
 def read_perspectives(
-    spark: SparkSession, sources: Mapping[str, LossSource], columns: Sequence[str], skip_vanished: bool = False
+    spark: SparkSession, sources: Mapping[str, ParquetSource], columns: Sequence[str], skip_vanished: bool = False
 ) -> dict[str, DataFrame]:
     """Read the same required columns from the source of each perspective."""
-    return {
-        perspective: read_losses(spark, source, columns, skip_vanished).select(*columns)
-        for perspective, source in sources.items()
-    }
+
+    def read(source: ParquetSource) -> DataFrame:
+        return read_losses(spark, source, columns, skip_vanished).selectExpr(*columns)
+
+    return dict(zip(sources, map_concurrently(spark, read, sources.values())))
 
 
 def without_vanished(spark: SparkSession, listed: Sequence[str]) -> list[str]:

@@ -2,65 +2,130 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Collection, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from stormledger.layouts import Layout, ddl
-from stormledger.operators.tables import type_kind
-from stormledger.session import session_settings
-from stormledger.sources.files import Files, literal_path
+from stormledger.layouts import Layout, ddl, quoted
+from stormledger.operators.tables import SchemaError, require_columns, type_kind
+from stormledger.session import SharedSetting
+from stormledger.sources.files import Files, literal_path, parent_folder
+
+# A folder of Parquet files, a single file, or a list of files.
+ParquetSource = str | Sequence[str]
 
 MICROSECONDS = "TIMESTAMP_MICROS"
 MILLISECONDS = "TIMESTAMP_MILLIS"
 
+# Spark has no option for the unit of a single write.
+_timestamp_unit = SharedSetting("spark.sql.parquet.outputTimestampType")
+
 # Write options that keep hidden checksum files from appearing beside output on a local disk.
 WITHOUT_SIDE_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
 
+# For each family of types, a value that lies outside the range of ordinary data.
+UNUSUAL_VALUES = {
+    "integer": "-128",
+    "float": "-Infinity",
+    "decimal": "-1",
+    "text": "\U0010ffff",
+    "timestamp": "2999-01-01",
+}
+
 
-def list_parquet_files(spark: SparkSession, path: str) -> list[str]:
-    """The files ending in .parquet directly in a folder, or the path itself if it is a file."""
-    files = Files(spark, path)
-    found = [path] if files.is_file(path) else files.find(path, "[^._]*.parquet")
+def list_parquet_files(spark: SparkSession, source: ParquetSource) -> list[str]:
+    """The files of a source. Those of a folder end in .parquet and lie directly in it."""
+    if not isinstance(source, str):
+        found = list(source)
+    elif (files := Files(spark, source)).is_file(source):
+        found = [source]
+    else:
+        subfolders = set(map(parent_folder, files.find(source, "*.parquet/*")))
+        found = [path for path in files.find(source, "[^._]*.parquet") if path not in subfolders]
     if not found:
-        raise FileNotFoundError(f"there are no Parquet files in {path}")
+        raise FileNotFoundError(f"there are no Parquet files in {source}")
     return found
 
 
-def read_parquet(spark: SparkSession, *paths: str, skip_vanished: bool = False) -> DataFrame:
-    """Read files or folders as one table, taking timestamps without a zone as UTC."""
-    patterns = [literal_path(path) for path in paths]
-    reader = spark.read.option("ignoreMissingFiles", skip_vanished)
-    stored = reader.parquet(patterns[0]).schema
-    in_utc = [
-        T.StructField(field.name, T.TimestampType()) if type_kind(field.dataType) == "timestamp" else field
-        for field in stored
-    ]
-    return reader.schema(T.StructType(in_utc)).parquet(*patterns)
+def read_parquet(
+    spark: SparkSession,
+    source: ParquetSource,
+    required: Collection[str] = (),
+    skip_vanished: bool = False,
+    in_utc: bool = True,
+) -> DataFrame:
+    """Read a source in the columns of its first file. With `in_utc`, timestamps without a zone mean UTC.
+
+    Fails if any of the files lacks a `required` column, however its name is capitalised.
+    """
+    files = list_parquet_files(spark, source)
+    stored = spark.read.parquet(literal_path(files[0])).schema
+    require_columns(stored.names, required, files[0])
+    zoneless = [field for field in stored if in_utc and field.dataType == T.TimestampNTZType()]
+    fields = [T.StructField(field.name, T.TimestampType()) if field in zoneless else field for field in stored]
+
+    # Spark lists a folder much faster than it looks up single files, but takes a subfolder key=value for a partition.
+    as_folder = len(files) > 1 and isinstance(source, str) and not Files(spark, source).find(source, "{*=*,*/*=*}")
+    paths = [literal_path(path) for path in ([source] if as_folder else files)]
+
+    def read(columns: list[T.StructField]) -> DataFrame:
+        reader = spark.read.schema(T.StructType(columns)).option("ignoreMissingFiles", skip_vanished)
+        return reader.parquet(*paths, pathGlobFilter="*.parquet" if as_folder else None)
+
+    if len(files) > 1:
+        names = {name.lower() for name in required}
+        _require_in_every_file(read, [field for field in fields if field.name.lower() in names])
+    return read(fields)
+
+
+def _require_in_every_file(read: Callable[[list[T.StructField]], DataFrame], fields: list[T.StructField]) -> None:
+    """Fail if a file lacks one of the columns, which Spark would otherwise fill with nulls unnoticed.
+
+    Read with an unusual default, such a file shows that value in all its rows. Other files can rule the
+    value out by their statistics, so that usually only footers are read.
+    """
+    marks = {
+        field.name: f"try_cast('{UNUSUAL_VALUES[kind]}' AS {field.dataType.simpleString()})"
+        for field in fields
+        if (kind := type_kind(field.dataType)) in UNUSUAL_VALUES
+    }
+    if not marks:
+        return
+    shows_mark = [f"{quoted(name)} = {mark}" for name, mark in marks.items()]
 
+    def marked_files(columns: list[T.StructField]) -> DataFrame:
+        shown = f"posexplode(array({', '.join(shows_mark)})) AS (column_no, shown)"
+        rows = read(columns).where(" OR ".join(shows_mark))
+        return rows.selectExpr("_metadata.file_path", shown).where("shown")
 
-def read_written(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """Read a table of known layout. No footer is opened to plan it, and the folder may be empty."""
-    return spark.read.schema(ddl(layout)).parquet(literal_path(path))
+    defaults = {name: {"EXISTS_DEFAULT": mark} for name, mark in marks.items()}
+    suspects = marked_files([T.StructField(f.name, f.dataType, metadata=defaults.get(f.name)) for f in fields])
+    if suspects.orderBy("file_path").first() is None:
+        return
+    # A file that really holds the value also shows it without the default.
+    lacking = suspects.subtract(marked_files(fields)).orderBy("file_path", "column_no").first()
+    if lacking:
+        raise SchemaError(f"required columns are missing from {lacking.file_path}: {list(marks)[lacking.column_no]}")
 
 
-def timestamp_unit(spark: SparkSession, unit: str) -> AbstractContextManager[None]:
-    """Store timestamps in this unit for the length of a block. Spark has no such option per write."""
-    return session_settings(spark, {"spark.sql.parquet.outputTimestampType": unit})
+def read_written(spark: SparkSession, path: str | Sequence[str], layout: Layout) -> DataFrame:
+    """Read one or several tables of known layout. No footer is opened to plan it, and a folder may be empty."""
+    return spark.read.schema(ddl(layout)).parquet(*map(literal_path, [path] if isinstance(path, str) else path))
 
 
 def write_parquet(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), unit: str = MICROSECONDS, marker: bool = True
 ) -> None:
-    """Write a table in place of the one at `path`. `marker` adds the usual _SUCCESS file."""
+    """Write a table in place of the one at `path`, with timestamps in `unit`. `marker` adds a _SUCCESS file."""
     writer = rows.write.mode("overwrite").options(**WITHOUT_SIDE_FILES, partitionOverwriteMode="static")
     writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", marker)
-    with timestamp_unit(rows.sparkSession, unit):
+    has_timestamps = "timestamp" in dict(rows.dtypes).values()
+    with _timestamp_unit.held_at(rows.sparkSession, unit) if has_timestamps else nullcontext():
         writer.partitionBy(*partition_by).parquet(path)
 
 
@@ -70,16 +135,16 @@ def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), uni
     return read_written(rows.sparkSession, path, dict(rows.dtypes))
 
 
-def stored_schema(spark: SparkSession, path: str) -> T.StructType:
+def stored_schema(spark: SparkSession, source: ParquetSource) -> T.StructType:
     """The schema of all files of a table. A timestamp's metadata gives its `unit`, which its type hides."""
-    files = list_parquet_files(spark, path)
+    files = list_parquet_files(spark, source)
     schema = spark.read.option("mergeSchema", True).parquet(*map(literal_path, files)).schema
     hadoop, parquet = spark._jvm.org.apache.hadoop, spark._jvm.org.apache.parquet
     footer = parquet.hadoop.ParquetFileReader.readFooter(spark._jsc.hadoopConfiguration(), hadoop.fs.Path(files[0]))
-    annotations = {
-        column.getName(): str(column.getLogicalTypeAnnotation())
-        for column in footer.getFileMetaData().getSchema().getFields()
-    }
+    first_file = footer.getFileMetaData().getSchema()
     for field in schema:
-        field.metadata = {"unit": annotations.get(field.name)} if type_kind(field.dataType) == "timestamp" else {}
+        field.metadata = {}
+        if type_kind(field.dataType) == "timestamp" and first_file.containsField(field.name):
+            stored = first_file.getType(first_file.getFieldIndex(field.name))
+            field.metadata = {"unit": str(stored.getLogicalTypeAnnotation())}
     return schema

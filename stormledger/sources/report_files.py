@@ -7,7 +7,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from stormledger.layouts import Layout, lower_case
 from stormledger.operators.tables import conform
-from stormledger.session import map_concurrently
 from stormledger.sources.files import Files, parent_folder
 from stormledger.sources.parquet import MILLISECONDS, read_written, write_parquet
 
@@ -38,19 +37,18 @@ class Leaf:
     def write(self, rows: DataFrame, layout: Layout) -> None:
         """Write one file per partition, numbered from 0, so that sorted rows stay sorted across files."""
         write_parquet(conform(rows, layout), self.path, unit=MILLISECONDS, marker=False)
-        parts = Files(rows.sparkSession, self.path).find(self.path, "part-*")
-        self._number(rows.sparkSession, dict(enumerate(parts)))
+        files = Files(rows.sparkSession, self.path)
+        files.move({part: self._file(number) for number, part in enumerate(files.find(self.path, "part-*"))})
 
     def write_split(self, rows: DataFrame, layout: Layout, file_no: Column, order: Sequence[Column]) -> None:
         """Write one sorted file for each value of `file_no`. Only for tables of which each file is small."""
-        spark = rows.sparkSession
         grouped = rows.withColumn("file_no", file_no).repartition("file_no").sortWithinPartitions("file_no", *order)
         typed = conform(grouped, {**layout, "file_no": "bigint"})
         write_parquet(typed, self.path, ["file_no"], unit=MILLISECONDS, marker=False)
 
-        files = Files(spark, self.path)
+        files = Files(rows.sparkSession, self.path)
         parts = files.find(self.path, "file_no=*/part-*")
-        self._number(spark, {int(parent_folder(part).rpartition("=")[2]): part for part in parts})
+        files.move({part: self._file(int(parent_folder(part).rpartition("=")[2])) for part in parts})
         for part in parts:
             files.remove_empty_folder(parent_folder(part))
 
@@ -58,9 +56,8 @@ class Leaf:
         """The written table, under lower-case column names."""
         return read_written(spark, self.path, layout).toDF(*lower_case(layout))
 
-    def _number(self, spark: SparkSession, parts: Mapping[int, str]) -> None:
-        files = Files(spark, self.path)
-        map_concurrently(spark, lambda n: files.move(parts[n], f"{self.path}/{self.stem}_{n}.parquet"), parts)
+    def _file(self, number: int) -> str:
+        return f"{self.path}/{self.stem}_{number}.parquet"
 
 
 @dataclass(frozen=True)

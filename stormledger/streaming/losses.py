@@ -19,6 +19,7 @@ from stormledger.operators.losses import (
     in_a_period,
     nulls_as_zero,
     occurrence_losses,
+    period_losses,
     sum_losses,
     with_millisecond_dates,
 )
@@ -90,7 +91,7 @@ def publish_portfolio_ep(
 
     def changes(batch: DataFrame, store: Store) -> dict[Table, DataFrame]:
         changed = materialize(batch)
-        curves = ranked_curves(store.read(OCCURRENCES, pending=changed))
+        curves = ranked_curves(period_losses(store.read(OCCURRENCES, pending=changed)))
         return {OCCURRENCES: changed, EP: ep_table_of_curves(curves, simulation=simulation, method=method)}
 
     return keep_current(occurrence_losses(in_a_period(losses)), EP, output, "update", interval, changes)

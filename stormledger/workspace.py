@@ -7,8 +7,9 @@ import shutil
 import tempfile
 import threading
 import uuid
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -42,3 +43,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, so that every later use sees the same values."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_and_measure(rows: DataFrame, figure: Column) -> tuple[DataFrame, Any]:
+    """`materialize`, together with an aggregate over all rows that is taken in the same pass."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, figure.alias("figure")))
+    return stored, observation.get["figure"]
