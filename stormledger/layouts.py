@@ -73,6 +73,16 @@ PLT_PORTFOLIO: Layout = {
 }
 PLT_LOB: Layout = {**PLT_PORTFOLIO, **LOB_LABELS}
 
+# The same by their kind and level.
+REPORT_TABLES = {
+    ("EP", "Lob"): EP_LOB,
+    ("EP", "Portfolio"): EP_PORTFOLIO,
+    ("PLT", "Lob"): PLT_LOB,
+    ("PLT", "Portfolio"): PLT_PORTFOLIO,
+    ("STATS", "Lob"): STATS_LOB,
+    ("STATS", "Portfolio"): STATS_PORTFOLIO,
+}
+
 # What differs in an exceedance table that was calculated in decimals.
 EP_DECIMAL_AMOUNTS: Layout = {"Loss": "decimal(38,18)", "ReturnPeriod": "decimal(38,18)"}
 

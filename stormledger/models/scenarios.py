@@ -13,7 +13,7 @@ from stormledger.functions.amounts import add_up, or_zero
 from stormledger.operators.joins import lookup
 from stormledger.operators.lobs import known_lobs, lob_sums
 from stormledger.settings import STANDARD_LOBS, Lobs
-from stormledger.workspace import materialize
+from stormledger.workspace import materialize_and_measure
 
 EVENTS_PER_TASK = 50_000
 
@@ -25,20 +25,15 @@ def group_events(losses: DataFrame, lobs: Lobs = STANDARD_LOBS, scenarios: int =
     """
     shares = {f"share_{index}": or_zero(amount) / F.sum("loss") for index, amount in enumerate(lob_sums(lobs))}
     damage = known_lobs(losses, lobs).where(F.col("eventid").isNotNull() & (F.col("loss") > 0))
-    profiles = materialize(
-        damage.groupBy("eventid").agg(F.sum("loss").alias("total_loss"), *(v.alias(name) for name, v in shares.items()))
-    )
-    grouped = _assign_scenarios(profiles, list(shares), scenarios, seed)
-    means = grouped.groupBy("scenario").agg(F.count("*"), *(F.avg(name).alias(f"mean_{name}") for name in shares))
-    distance = F.sqrt(add_up((F.col(name) - F.col(f"mean_{name}")) ** 2 for name in shares))
-    return lookup(grouped, means, "scenario").select("eventid", "total_loss", "scenario", distance.alias("distance"))
-
+    columns = [F.sum("loss").alias("total_loss"), *(share.alias(name) for name, share in shares.items())]
+    profiles, event_count = materialize_and_measure(damage.groupBy("eventid").agg(*columns), F.count("*"))
+    if event_count == 0:
+        return profiles.select("eventid", "total_loss", F.lit(0).alias("scenario"), F.lit(0.0).alias("distance"))
 
-def _assign_scenarios(profiles: DataFrame, shares: list[str], scenarios: int, seed: int) -> DataFrame:
-    events = profiles.count()
-    if events == 0:
-        return profiles.withColumn("scenario", F.lit(0))
     vectors = profiles.withColumn("features", array_to_vector(F.array(*shares)))
     # The seeded start depends on where rows lie, so their layout is made a function of the data alone.
-    laid_out = vectors.repartition(math.ceil(events / EVENTS_PER_TASK), "eventid").sortWithinPartitions("eventid")
-    return KMeans(k=scenarios, seed=seed, predictionCol="scenario").fit(laid_out).transform(vectors).drop("features")
+    laid_out = vectors.repartition(math.ceil(event_count / EVENTS_PER_TASK), "eventid").sortWithinPartitions("eventid")
+    grouped = KMeans(k=scenarios, seed=seed, predictionCol="scenario").fit(laid_out).transform(vectors)
+    means = grouped.groupBy("scenario").agg(F.count("*"), *(F.avg(name).alias(f"mean_{name}") for name in shares))
+    distance = F.sqrt(add_up((F.col(name) - F.col(f"mean_{name}")) ** 2 for name in shares))
+    return lookup(grouped, means, "scenario").select("eventid", "total_loss", "scenario", distance.alias("distance"))

@@ -84,10 +84,11 @@ def _beyond(difference: Column, tolerance: float) -> Column:
     return F.when(difference > tolerance, "over").when(difference < -tolerance, "under")
 
 
-def differences_by_key(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], tolerance: float = TOLERANCE
-) -> DataFrame:
-    """The keys whose summed `loss` disagrees: left_only, right_only, null_mismatch, over or under."""
+def compare_by_key(left: DataFrame, right: DataFrame, keys: Sequence[str], tolerance: float = TOLERANCE) -> DataFrame:
+    """Both sides' summed `loss` for every key of either, their difference, and a `verdict` where they disagree.
+
+    The verdicts are left_only, right_only, null_mismatch, over and under.
+    """
     difference = F.col("left_loss") - F.col("right_loss")
     verdict = (
         F.when(~F.col("in_right"), "left_only")
@@ -95,11 +96,15 @@ def differences_by_key(
         .when(F.isnull("left_loss") != F.isnull("right_loss"), "null_mismatch")
         .otherwise(_beyond(difference, tolerance))
     )
-    return (
-        paired_sums(decimals_as_doubles(left), decimals_as_doubles(right), keys)
-        .select(*keys, "left_loss", "right_loss", difference.alias("loss_difference"), verdict.alias("verdict"))
-        .where(F.col("verdict").isNotNull())
-    )
+    pairs = paired_sums(decimals_as_doubles(left), decimals_as_doubles(right), keys)
+    return pairs.select(*keys, "left_loss", "right_loss", difference.alias("loss_difference"), verdict.alias("verdict"))
+
+
+def differences_by_key(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], tolerance: float = TOLERANCE
+) -> DataFrame:
+    """The rows of `compare_by_key` that disagree."""
+    return compare_by_key(left, right, keys, tolerance).where(F.col("verdict").isNotNull())
 
 
 def explain_aal_change(
@@ -125,7 +130,8 @@ def side_by_side(left: DataFrame, right: DataFrame, keys: Sequence[str] = ("row_
     """
 
     def suffixed(rows: DataFrame, suffix: str) -> DataFrame:
-        return rows.toDF(*(name if name in keys else name + suffix for name in rows.columns))
+        others = [name for name in rows.columns if name not in keys]
+        return rows.selectExpr(*map(quoted, keys), *(f"{quoted(name)} AS {quoted(name + suffix)}" for name in others))
 
     return join_on_keys(suffixed(left, "_file1"), suffixed(right, "_file2"), keys, "full")
 

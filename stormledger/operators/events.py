@@ -11,13 +11,15 @@ from stormledger.operators.losses import (
     OCCURRENCE,
     PORTFOLIO_PLT_KEYS,
     UNDATED_OCCURRENCE,
+    damaging_occurrences,
     largest_first,
     nulls_as_zero,
     occurrence_losses,
     period_loss_table,
 )
-from stormledger.operators.ordering import number_rows, rank_sums, with_step
+from stormledger.operators.ordering import number_rows, rank_sums, with_running_sum, with_step
 from stormledger.settings import STANDARD_RUN, Simulation
+from stormledger.workspace import materialize
 
 
 def event_loss_table(losses: DataFrame, dated: bool = True) -> DataFrame:
@@ -33,6 +35,22 @@ def event_loss_steps(losses: DataFrame) -> DataFrame:
     return with_step(numbered, "loss", "loss_difference").select("row_no", "loss", "loss_difference")
 
 
+def occurrence_return_periods(losses: DataFrame, simulation: Simulation = STANDARD_RUN) -> DataFrame:
+    """How rare each damaging occurrence is: how many periods have one at least as large, and once in how many years.
+
+    Occurrences and period maxima are sorted together, so counting the maxima before each occurrence
+    takes the place of a join on an inequality.
+    """
+    occurrences = materialize(damaging_occurrences(losses))
+    maxima = occurrences.groupBy("periodid").agg(F.max("loss").alias("loss"), F.lit(1).alias("maxima"))
+    together = occurrences.withColumn("maxima", F.lit(0)).unionByName(maxima, allowMissingColumns=True)
+    counted = with_running_sum(number_rows(together, [F.desc("loss"), F.desc("maxima"), *OCCURRENCE]), "maxima")
+    periods = F.col("maxima_before")
+    return counted.where(F.col("maxima") == 0).select(
+        *OCCURRENCE, "loss", periods.alias("periods_reaching"), (simulation.periods / periods).alias("returnperiod")
+    )
+
+
 def undated_event_losses(losses: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Each event's loss in a period whatever its dates, beside the largest loss of a single date."""
     return (

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import chain
+from itertools import chain, pairwise
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stormledger.functions.literals import each_of, literal_table, number_type
-from stormledger.operators.losses import damaging_occurrences, largest_first
+from stormledger.functions.amounts import add_up, clamp, total
+from stormledger.functions.literals import each_of, number_type
+from stormledger.operators.exceedance import rank_periods
+from stormledger.operators.losses import damaging_occurrences, in_a_period, largest_first, occurrence_losses
 from stormledger.operators.ordering import rank_sums, with_running_sum
-from stormledger.settings import STANDARD_RUN, Simulation
+from stormledger.operators.periods import losses_at_return_periods
+from stormledger.settings import RETURN_PERIODS, STANDARD_RUN, Simulation
 
 
 class Layer(NamedTuple):
@@ -31,35 +34,64 @@ STANDARD_LAYERS = (
 CEDED_PERCENTS = (5, 10, 25, 50)
 
 
+def _ceded_by_period(losses: DataFrame, layers: Sequence[Layer], reinstatements: int) -> DataFrame:
+    """Each period's `gross` loss, and an array of what it has `ceded` to each layer.
+
+    A layer pays its limit once a year, and once more for each reinstatement.
+    """
+    if not layers or reinstatements < 0 or any(attachment < 0 or limit <= 0 for attachment, limit in layers):
+        raise ValueError("layers need positive limits, and attachments and reinstatements cannot be negative")
+    ceded = [
+        F.least(total(clamp(F.col("loss") - attachment, 0.0, limit)), F.lit(limit * (1 + reinstatements)))
+        for attachment, limit in layers
+    ]
+    periods = occurrence_losses(in_a_period(losses)).groupBy("periodid")
+    return periods.agg(total("loss").alias("gross"), F.array(*ceded).alias("ceded"))
+
+
 def price_layers(
     losses: DataFrame,
     simulation: Simulation = STANDARD_RUN,
     layers: Sequence[Layer] = STANDARD_LAYERS,
     reinstatements: int = 1,
 ) -> DataFrame:
-    """Each layer's expected annual loss, and the probabilities that a year touches it and uses it up.
+    """Each layer's expected annual loss, and the probabilities that a year touches it and uses it up."""
+    periods = _ceded_by_period(losses, layers, reinstatements)
+    amount_type = number_type(chain.from_iterable(layers), "bigint")
 
-    A layer pays its limit once a year, and once more for each reinstatement.
+    def price(index: int, attachment: float, limit: float) -> Column:
+        ceded = F.col("ceded")[index]
+        return F.struct(
+            F.lit(attachment).cast(amount_type).alias("attachment"),
+            F.lit(limit).cast(amount_type).alias("layer_limit"),
+            (total(ceded) / simulation.periods).alias("expected_loss"),
+            (F.count_if(ceded > 0) / simulation.periods).alias("attach_probability"),
+            (F.count_if(ceded == limit * (1 + reinstatements)) / simulation.periods).alias("exhaust_probability"),
+        )
+
+    prices = F.array(*(price(index, *layer) for index, layer in enumerate(layers)))
+    return periods.agg(prices.alias("prices")).select(F.inline("prices"))
+
+
+def aep_net_of_layers(
+    losses: DataFrame,
+    simulation: Simulation = STANDARD_RUN,
+    layers: Sequence[Layer] = STANDARD_LAYERS,
+    reinstatements: int = 1,
+    targets: Sequence[float] = RETURN_PERIODS,
+) -> DataFrame:
+    """Aggregate return-period losses before a programme of layers, ceded to it, and left after it.
+
+    Each of the three is ranked on its own, so the ceded and net losses do not add up to the gross one.
     """
-    if reinstatements < 0 or any(attachment < 0 or limit <= 0 for attachment, limit in layers):
-        raise ValueError("limits must be positive, and attachments and reinstatements not negative")
-    layers = list(dict.fromkeys(layers))
-    layout = dict.fromkeys(("attachment", "layer_limit"), number_type(chain.from_iterable(layers), "bigint"))
-    annual_limit = F.col("layer_limit") * (1 + reinstatements)
-    ceded = F.least(F.col("loss") - F.col("attachment"), "layer_limit")
-    periods = (
-        damaging_occurrences(losses)
-        .select("*", each_of(layers, layout))
-        .where(ceded > 0)
-        .groupBy(*layout, "periodid")
-        .agg(F.least(F.sum(ceded), annual_limit).alias("ceded"))
-    )
-    prices = periods.groupBy(*layout).agg(
-        (F.sum("ceded") / simulation.periods).alias("expected_loss"),
-        (F.count("*") / simulation.periods).alias("attach_probability"),
-        (F.count_if(F.col("ceded") == annual_limit) / simulation.periods).alias("exhaust_probability"),
-    )
-    return literal_table(losses.sparkSession, layers, layout).join(prices, list(layout), "left").fillna(0.0)
+    if any(sum(lower) > upper[0] for lower, upper in pairwise(sorted(layers))):
+        raise ValueError("the layers of one programme must not overlap")
+    ceded = add_up(F.col("ceded")[index] for index in range(len(layers)))
+    books = {"gross_aep": F.col("gross"), "ceded_aep": ceded, "net_aep": F.col("gross") - ceded}
+    periods = _ceded_by_period(losses, layers, reinstatements).withColumns(books)
+    ranked = rank_periods(periods.unpivot("periodid", list(books), "book", "loss"), ["book"])
+    points = losses_at_return_periods(ranked, ["book"], simulation, targets)
+    return points.groupBy("target").pivot("book", list(books)).agg(total(F.when(F.col("reached"), F.col("loss"))))
 
 
 def solve_attachments(

@@ -142,20 +142,21 @@ def _read_as_stored(spark: SparkSession, path: str) -> DataFrame:
     return _number_as_stored(read_csv(spark, path) if is_csv else read_parquet(spark, path))
 
 
-def compare_files(spark: SparkSession, left_path: str, right_path: str) -> TableCheck:
+def compare_files(spark: SparkSession, left_path: str, right_path: str, stack: bool = False) -> TableCheck:
     """Compare two stored tables, .csv or Parquet, row by row in their stored order.
 
-    Identical tables come back stacked. Others come back side by side, with the difference of their
-    losses if both have some.
+    They come back side by side, with the difference of their losses if both have some. With `stack`,
+    identical tables come back one below the other instead.
     """
-    left, right = _read_as_stored(spark, left_path), _read_as_stored(spark, right_path)
+    left, right = map_concurrently(spark, lambda path: _read_as_stored(spark, path), (left_path, right_path))
     failed_check = compare_in_order(left, right).first().failed_check
-    if failed_check is None:
+    if failed_check:
+        log.warning("%s and %s differ in their %s", left_path, right_path, failed_check)
+    elif stack:
         return TableCheck(stack_identical(left, right).drop("row_total"), identical=True)
-    log.warning("%s and %s differ in their %s", left_path, right_path, failed_check)
     pairs = side_by_side(left.drop("row_total"), right.drop("row_total"))
     both_have_losses = {"loss_file1", "loss_file2"} <= {name.lower() for name in pairs.columns}
-    return TableCheck(with_loss_difference(pairs) if both_have_losses else pairs, identical=False)
+    return TableCheck(with_loss_difference(pairs) if both_have_losses else pairs, identical=not failed_check)
 
 
 def reconcile_export(

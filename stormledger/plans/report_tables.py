@@ -48,8 +48,6 @@ LOB_STATS_COLUMNS = ("lobname", "loss")
 PLT_COLUMNS = tuple(layouts.lower_case(layouts.PLT_PORTFOLIO))
 LOB_PLT_COLUMNS = (*LOB_PLT_KEYS, "loss")
 
-PLT_LAYOUTS = {LOB_LEVEL: layouts.PLT_LOB, PORTFOLIO_LEVEL: layouts.PLT_PORTFOLIO}
-
 
 class WrittenPlt(NamedTuple):
     """A period loss table as read back, and how many values of each date column lost precision in it."""
@@ -155,7 +153,7 @@ def write_lob_stats_of_files(
 
 def write_plt(losses: Perspectives, folder: ReportFolder, level: str) -> dict[str, WrittenPlt]:
     """Write the period loss table of a level, sorted by loss descending across its files."""
-    layout = PLT_LAYOUTS[level]
+    layout = layouts.REPORT_TABLES["PLT", level]
     keys = [name for name in layouts.lower_case(layout) if name != "loss"]
 
     def write(perspective: str) -> WrittenPlt:

@@ -51,6 +51,11 @@ def successive_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.event_loss_steps(DataFolder(spark, data_dir).gross())
 
 
+def occurrence_return_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Once in how many years each damaging ground-up occurrence is matched, read off the occurrence curve."""
+    return events.occurrence_return_periods(DataFolder(spark, data_dir).ground_up())
+
+
 def event_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per catalogue event with its annual rate and the mean and spread of its ground-up loss."""
     return events.event_summary(DataFolder(spark, data_dir).ground_up())

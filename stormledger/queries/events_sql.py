@@ -54,6 +54,18 @@ SELECT row_number() OVER w AS row_no, loss, coalesce(loss - lag(loss) OVER w, 0)
 FROM (SELECT sum(loss) AS loss FROM losses_gr GROUP BY periodid, eventid, eventdate)
 WINDOW w AS (ORDER BY loss DESC NULLS LAST)"""
 
+OCCURRENCE_RETURN_PERIODS = """
+WITH occurrences AS (
+    SELECT periodid, eventid, eventdate, sum(loss) AS loss FROM losses_gu WHERE periodid IS NOT NULL
+    GROUP BY ALL HAVING sum(loss) > 0
+),
+curve AS (
+    SELECT DISTINCT max(loss) AS maximum, count(*) OVER (ORDER BY max(loss) DESC) AS periods_reaching
+    FROM occurrences GROUP BY periodid
+)
+SELECT occurrences.*, periods_reaching, 250000 / periods_reaching AS returnperiod
+FROM occurrences ASOF JOIN curve ON loss <= maximum"""
+
 EVENT_SUMMARY = """
 WITH occurrences AS (
     SELECT periodid, eventid, eventdate, coalesce(sum(loss), 0) AS loss

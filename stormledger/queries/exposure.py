@@ -48,7 +48,7 @@ def unpivot_wind_coverages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_location_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed rows of the unparsed location file, with its malformed lines quarantined."""
-    parsed = parse_location_file(DataFolder(spark, data_dir).read("location_lines"))
+    parsed = parse_location_file(DataFolder(spark, data_dir).read("location_lines"), needs_header=False)
     return parsed.quarantine(work_folder(spark, "malformed")).select("line_no", *LOCATION_FILE)
 
 

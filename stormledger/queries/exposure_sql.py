@@ -43,6 +43,29 @@ SELECT * EXCLUDE (wscv1val, wscv2val, wscv3val), [wscv1val, wscv2val, wscv3val][
        CASE losstype WHEN 2 THEN 3 ELSE 0 END AS covgmode, losstype + 6 AS labelid
 FROM locations, (SELECT unnest([1, 2, 3]) AS losstype)"""
 
+READ_LOCATION_FILE = r"""
+WITH split AS (
+    SELECT line_no, regexp_extract_all(line_text || chr(9), '("(?:[^"]|"")*"|[^\t]*)\t', 1) AS fields
+    FROM location_lines WHERE line_text <> ''
+),
+unquoted AS (
+    SELECT line_no,
+           [nullif(if(regexp_full_match(x, '"([^"]|"")*"'), replace(x[2:-2], '""', '"'), x), '') FOR x IN fields] AS f
+    FROM split WHERE len(fields) = 10
+),
+checked AS (
+    SELECT *,
+        [regexp_full_match(x, '[+-]?\d+') AND try_cast(x AS BIGINT) IS NOT NULL FOR x IN f[1:2] IF x IS NOT NULL]
+        || [regexp_full_match(x, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+            AND coalesce(isfinite(try_cast(x AS DOUBLE)), false) FOR x IN f[5:10] IF x IS NOT NULL] AS valid
+    FROM unquoted
+)
+SELECT line_no, try_cast(f[1] AS BIGINT) AS locnum, try_cast(f[2] AS BIGINT) AS accntnum,
+       f[3] AS locname, f[4] AS cntrycode,
+       try_cast(f[5] AS DOUBLE) AS eqcv1val, try_cast(f[6] AS DOUBLE) AS eqcv2val, try_cast(f[7] AS DOUBLE) AS eqcv3val,
+       try_cast(f[8] AS DOUBLE) AS wscv1val, try_cast(f[9] AS DOUBLE) AS wscv2val, try_cast(f[10] AS DOUBLE) AS wscv3val
+FROM checked WHERE NOT list_contains(valid, false)"""
+
 TARGET_COLUMN_PLAN = """
 WITH described AS (
     SELECT table_name, column_name, ordinal_position, table_name = 'loccvg' AS cover, column_name AS name,

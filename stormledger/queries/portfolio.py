@@ -36,6 +36,11 @@ def layer_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     return reinsurance.price_layers(DataFolder(spark, data_dir).gross())
 
 
+def aep_net_of_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The portfolio's aggregate return-period losses before those four layers, ceded to them, and after them."""
+    return reinsurance.aep_net_of_layers(DataFolder(spark, data_dir).gross())
+
+
 def solve_attachment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The retention per occurrence at which each line cedes 5, 10, 25 and 50 percent of its gross loss."""
     data = DataFolder(spark, data_dir)

@@ -45,23 +45,38 @@ results AS (
 SELECT *, portfolio_loss - without_loss AS marginal_loss, standalone_loss - marginal_loss AS diversification
 FROM results"""
 
-LAYER_LOSSES = """
-WITH layers(attachment, layer_limit) AS (
+_CEDED_BY_PERIOD = """
+layers(attachment, layer_limit) AS (
     VALUES (50000::BIGINT, 50000::BIGINT), (100000, 150000), (250000, 750000), (1000000, 9000000)
 ),
 occurrences AS (
     SELECT periodid, sum(loss) AS loss FROM losses_gr WHERE periodid IS NOT NULL GROUP BY periodid, eventid, eventdate
 ),
 periods AS (
-    SELECT attachment, layer_limit,
+    SELECT attachment, layer_limit, periodid, coalesce(sum(loss), 0) AS gross,
            least(sum(least(greatest(loss - attachment, 0), layer_limit)), 2 * layer_limit) AS ceded
     FROM layers LEFT JOIN occurrences ON true GROUP BY attachment, layer_limit, periodid
-)
+)"""
+
+LAYER_LOSSES = f"""
+WITH {_CEDED_BY_PERIOD}
 SELECT attachment, layer_limit, sum(ceded) / 250000 AS expected_loss,
        count(*) FILTER (ceded > 0) / 250000 AS attach_probability,
        count(*) FILTER (ceded = 2 * layer_limit) / 250000 AS exhaust_probability
 FROM periods GROUP BY ALL"""
 
+AEP_NET_OF_LAYERS = f"""
+WITH {_CEDED_BY_PERIOD},
+totals AS (SELECT gross, sum(ceded) AS ceded FROM periods WHERE periodid IS NOT NULL GROUP BY periodid, gross),
+sorted AS (
+    SELECT list(gross ORDER BY gross DESC) AS before, list(ceded ORDER BY ceded DESC) AS paid,
+           list(gross - ceded ORDER BY gross - ceded DESC) AS after
+    FROM totals HAVING count(*) > 0
+)
+SELECT target, coalesce(before[250000 // target], 0) AS gross_aep, coalesce(paid[250000 // target], 0) AS ceded_aep,
+       coalesce(after[250000 // target], 0) AS net_aep
+FROM sorted, {TARGETS}"""
+
 SOLVE_ATTACHMENT = """
 WITH occurrences AS (
     SELECT lobname, sum(loss) AS loss FROM losses_gr

@@ -6,11 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stormledger.operators import comparison
 from stormledger.operators.lobs import one_lob
+from stormledger.operators.losses import largest_first, occurrence_losses
+from stormledger.operators.ordering import sort_sums
 from stormledger.plans import reconciliation
+from stormledger.plans.report import write_loss_report
+from stormledger.plans.report_check import compare_reports
 from stormledger.plans.report_tables import LOB_PLT_COLUMNS
 from stormledger.queries.data_folder import DataFolder
+from stormledger.session import map_concurrently
 from stormledger.sources.delimited import parse_extract
-from stormledger.sources.parquet import stored_schema
+from stormledger.sources.parquet import stored_schema, write_parquet
+from stormledger.sources.report_files import ReportFolder
 from stormledger.workspace import work_folder
 
 EXTRACTED_LOB = "AUTO"
@@ -74,5 +80,27 @@ def compare_and_stack(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.compare_period_exports(data.ground_up(), data.accepted_run(), output, data.lobs()).rows
 
 
+def compare_event_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both runs' stored event-loss tables beside each other, row by row from the largest, with the loss differences."""
+    data, folder = DataFolder(spark, data_dir), work_folder(spark, "exports")
+    runs = {f"{folder}/current": data.ground_up(), f"{folder}/accepted": data.accepted_run()}
+    for path, losses in runs.items():
+        write_parquet(sort_sums(occurrence_losses(losses), largest_first()), path)
+    return reconciliation.compare_files(spark, *runs).rows
+
+
+def reconcile_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the ground-up reports of this run and the accepted one, and tell leaf by leaf how far they agree."""
+    data, folder = DataFolder(spark, data_dir), work_folder(spark, "reports")
+    lobs = data.lobs()
+
+    def write(table: str) -> str:
+        report = ReportFolder(f"{folder}/{table}")
+        write_loss_report(spark, data.path(table), None, report.output, lobs=lobs, country=report.country)
+        return report.path
+
+    return compare_reports(spark, *map_concurrently(spark, write, ("losses_gu", "losses_prior")))
+
+
 def _line_and_extract(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return one_lob(DataFolder(spark, data_dir).ground_up(), EXTRACTED_LOB), read_loss_extract(spark, data_dir)

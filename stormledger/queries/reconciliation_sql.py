@@ -116,3 +116,48 @@ SELECT lobname, row_number() OVER w AS row_no, CASE side WHEN 'left' THEN 'File1
        coalesce(loss - lag(loss) OVER w, 0) AS loss_difference
 FROM exports WHERE lobname NOT IN (FROM differing)
 WINDOW w AS (PARTITION BY lobname ORDER BY side, periodid)"""
+
+COMPARE_EVENT_EXPORTS = f"""
+WITH numbered AS (
+    SELECT side, periodid, eventid, eventdate, sum(loss) AS loss,
+           row_number() OVER (PARTITION BY side ORDER BY sum(loss) DESC, periodid, eventid, eventdate) AS row_no
+    FROM {_BOTH_RUNS} GROUP BY side, periodid, eventid, eventdate
+)
+SELECT row_no,
+       l.periodid AS periodid_file1, l.eventid AS eventid_file1, l.eventdate AS eventdate_file1, l.loss AS loss_file1,
+       r.periodid AS periodid_file2, r.eventid AS eventid_file2, r.eventdate AS eventdate_file2, r.loss AS loss_file2,
+       l.loss - r.loss AS loss_difference
+FROM (FROM numbered WHERE side = 'left') l FULL JOIN (FROM numbered WHERE side = 'right') r USING (row_no)"""
+
+_BOTH_LEVELS = f"""(
+    SELECT 'Lob' AS report_level, * FROM {_BOTH_RUNS}
+    UNION ALL
+    SELECT 'Portfolio', * REPLACE (NULL AS lobid, NULL AS lobname) FROM {_BOTH_RUNS}
+)"""
+RECONCILE_REPORTS = f"""
+WITH {curves_of(_BOTH_LEVELS, "side, report_level, lobname,")}, {ep_of("side, report_level, lobname,")},
+amounts AS (
+    SELECT DISTINCT side, 'EP' AS kind, report_level, (lobname, eptype, returnperiod)::VARCHAR AS key, loss
+    FROM ep WHERE report_level = 'Portfolio' OR lobname IN (SELECT lobname FROM lobs)
+    UNION ALL
+    SELECT side, 'PLT', report_level,
+           (periodid, eventid, eventdate, lossdate, region, peril, weight, lobid, lobname)::VARCHAR, sum(loss)
+    FROM {in_milliseconds(_BOTH_LEVELS)} GROUP BY ALL
+    UNION ALL
+    SELECT side, 'STATS', 'Lob', lobname, sum(loss) / 250000 FROM {_BOTH_RUNS} GROUP BY ALL
+    UNION ALL
+    SELECT side, 'STATS', 'Portfolio', NULL, coalesce(sum(loss), 0) / 250000
+    FROM (SELECT unnest(['left', 'right']) AS side) LEFT JOIN {_BOTH_RUNS} USING (side) GROUP BY side
+),
+pairs AS (
+    SELECT kind, report_level, string_agg(side ORDER BY side) AS sides, count(loss) AS known,
+           abs(sum(loss) FILTER (side = 'left') - sum(loss) FILTER (side = 'right')) AS difference
+    FROM amounts GROUP BY kind, report_level, key
+)
+SELECT kind, report_level, 'GU' AS perspective, true AS same_schema, count(sides) AS compared_rows,
+       count(*) FILTER (sides = 'left') AS only_left, count(*) FILTER (sides = 'right') AS only_right,
+       count(*) FILTER (sides = 'left,right' AND (known = 1 OR difference > 1)) AS differing,
+       max(difference) AS largest_difference, only_left + only_right + differing = 0 AS agrees
+FROM (FROM (SELECT unnest(['EP', 'PLT', 'STATS']) AS kind), (SELECT unnest(['Lob', 'Portfolio']) AS report_level))
+LEFT JOIN pairs USING (kind, report_level)
+GROUP BY kind, report_level HAVING compared_rows > 0 OR (kind, report_level) <> ('EP', 'Lob')"""

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,8 +15,6 @@ from stormledger.sources.files import literal_path
 from stormledger.sources.parquet import WITHOUT_SIDE_FILES, write_parquet
 from stormledger.workspace import materialize
 
-log = logging.getLogger(__name__)
-
 # Quotes are escaped by doubling, white space belongs to the value, and times are in UTC.
 CSV_DIALECT = {
     "escape": '"',
@@ -27,8 +24,8 @@ CSV_DIALECT = {
 }
 CSV_TIMESTAMP = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
-# A line of a location file is a header if its first field is LOCNUM.
-LOCATION_HEADER = r'\A(?:LOCNUM|"LOCNUM")(?:\t|\z)'
+# The header of a location file is its first line with the field LOCNUM.
+LOCATION_HEADER = r'(?i)(?:\A|\t)(?:LOCNUM|"LOCNUM")(?:\t|\z)'
 
 
 class ParsedLines(NamedTuple):
@@ -88,29 +85,26 @@ def parse_extract(lines: DataFrame, layout: Layout = LOSS_EXTRACT) -> ParsedLine
     return _parse_fields(fields, layout, [F.nullif(F.get("fields", at), F.lit("NULL")) for at in range(len(layout))])
 
 
-def parse_location_file(lines: DataFrame, required: Layout = LOCATION_FILE) -> ParsedLines:
-    """Parse a tab-separated location file, skipping empty lines and headers wherever they stand.
+def parse_location_file(lines: DataFrame, required: Layout = LOCATION_FILE, needs_header: bool = True) -> ParsedLines:
+    """Parse a tab-separated location file, skipping empty lines and repeats of the header.
 
-    The first header gives the order of the fields and must name the required ones; any others are
-    carried along as text. Without a header, the fields are taken to be the required ones in order.
+    The header gives the order of the fields and must name the required ones; any others are carried along
+    as text. Unless the file `needs_header`, one without is taken to have just the required fields in order.
     """
-    is_header = F.col("line_text").rlike(LOCATION_HEADER)
     fields = lines.where(F.col("line_text") != "").withColumn("fields", split_tabs(F.col("line_text")))
-    names = _first_header(fields.where(is_header))
-    if names is None:
-        log.warning("the location file has no header; its fields are named by position")
-        names = list(required)
+    headers = fields.where(F.col("line_text").rlike(LOCATION_HEADER))
+    header = headers.orderBy("line_no").select(F.transform("fields", unquote).alias("names")).first()
+    if header is None and needs_header:
+        raise SchemaError("the location file has no header that names LOCNUM")
+    names = [name.lower() for name in header.names] if header else list(required)
     require_columns(names, required, "the header of the location file")
     if len(set(names)) < len(names):
         raise SchemaError("the header of the location file names a column twice")
 
     layout = {name: {**LOCATION_FILE, **required}.get(name, "string") for name in names}
-    return _parse_fields(fields.where(~is_header), layout, [unquote(F.get("fields", at)) for at in range(len(names))])
-
-
-def _first_header(headers: DataFrame) -> list[str] | None:
-    first = headers.orderBy("line_no").select(F.transform("fields", unquote)).first()
-    return [name.lower() for name in first[0]] if first else None
+    texts = [unquote(F.get("fields", at)) for at in range(len(names))]
+    is_header = F.upper(texts[names.index("locnum")]).eqNullSafe("LOCNUM")
+    return _parse_fields(fields.where(~is_header), layout, texts)
 
 
 def _parse_fields(lines: DataFrame, layout: Layout, texts: list[Column]) -> ParsedLines:

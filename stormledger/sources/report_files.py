@@ -77,8 +77,12 @@ class ReportFolder:
     def name(self) -> str:
         return f"{self.prefix}_{self.country}_{self.currency}_Losses"
 
+    @property
+    def path(self) -> str:
+        return f"{self.output}/{self.name}"
+
     def leaf(self, kind: str, level: str, perspective: str) -> Leaf:
         return Leaf(
-            path=f"{self.output}/{self.name}/{kind}/{level}/{perspective}",
+            path=f"{self.path}/{kind}/{level}/{perspective}",
             stem=f"{self.prefix}_{self.country}_{self.currency}_{kind}_{level}_{perspective}",
         )

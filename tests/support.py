@@ -4,16 +4,23 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+import re
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from stormledger.layouts import INSURED_VALUES, LOSS_ROW, Layout
+from stormledger.session import map_concurrently
+from stormledger.sources.files import Files
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -42,6 +49,8 @@ LOCATION: Layout = {
     **INSURED_VALUES,
 }
 
+LINES: Layout = {"line_no": "bigint", "line_text": "string"}
+
 ORDINARY_LOSS = {
     "periodid": 1,
     "eventid": 1,
@@ -139,7 +148,65 @@ def run_sql(statement: str, folder: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
-def assert_matches_sql(result: DataFrame, statement: str, folder: str, margin: float = 1e-9) -> None:
+def assert_matches_sql(result: pa.Table, statement: str, folder: str, margin: float = 1e-9) -> None:
     expected = run_sql(statement, folder)
-    assert result.columns == expected.column_names
-    assert_same_rows(result, tuples(expected), margin)
+    assert result.column_names == expected.column_names
+    assert_same_rows(tuples(result), tuples(expected), margin)
+
+
+def results_on(
+    spark: SparkSession, query: Callable[[SparkSession, str], DataFrame], folders: Sequence[str]
+) -> list[tuple[str, pa.Table]]:
+    """Each folder with the query's result on it. They run side by side, and their plans must scale."""
+
+    def run(folder: str) -> pa.Table:
+        result = query(spark, folder)
+        assert_scalable_plan(result)
+        return result.toArrow()
+
+    return list(zip(folders, map_concurrently(spark, run, folders)))
+
+
+def records(folder: str, name: str) -> list[dict]:
+    """The rows of one of a folder's tables."""
+    return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task of their last stage holds."""
+    counts = Counter(tuples(rows.selectExpr("spark_partition_id()", "*").toArrow().select([0])))
+    return max(counts.values()) / counts.total()
+
+
+def assert_scalable_plan(rows: DataFrame) -> None:
+    """No join pairs all rows, no Python runs per row, and no sort or window has all rows in one task."""
+    plan = plan_of(rows)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas", plan), plan
+    assert not re.search(r"(Sort|Window) .*\n.*Exchange SinglePartition", plan), plan
+
+
+@contextmanager
+def _stop_at_commit(committed: bool) -> Iterator[None]:
+    touch = Files.touch
+
+    def stop(files: Files, path: str) -> None:
+        if committed:
+            touch(files, path)
+        raise OSError("stopped by the test")
+
+    with mock.patch.object(Files, "touch", stop), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
+def stop_before_commit() -> AbstractContextManager[None]:
+    """Expect a job to die when it has written a step of a store, but not yet marked it as finished."""
+    return _stop_at_commit(committed=False)
+
+
+def stop_after_commit() -> AbstractContextManager[None]:
+    """Expect a job to die right after it has finished a step of a store."""
+    return _stop_at_commit(committed=True)
