@@ -25,16 +25,14 @@ def split_commas(line: Column) -> Column:
 
 
 def split_tabs(line: Column) -> Column:
-    """The fields of a tab-separated line, still in their quotes. A quoted field may hold tabs."""
+    """The fields of a tab-separated line. One in quotes loses them, and may hold tabs and doubled quotes."""
     with_quotes = F.regexp_extract_all(F.concat(line, F.lit("\t")), F.lit(rf"({QUOTED_TEXT}|[^\t]*+)\t"))
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, "\t"))
+    return F.when(line.contains('"'), F.transform(with_quotes, _unquote)).otherwise(F.split(line, "\t"))
 
 
-def unquote(field: Column) -> Column:
-    """The text of a field, without enclosing quotes and with doubled quotes made single."""
-    enclosed = field.startswith('"') & field.rlike(rf"\A{QUOTED_TEXT}\z")
+def _unquote(field: Column) -> Column:
     inside = F.substring(field, 2, F.length(field) - 2)
-    return F.when(enclosed, F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+    return F.when(field.rlike(rf"\A{QUOTED_TEXT}\z"), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def parse_value(text: Column, data_type: str) -> Column:

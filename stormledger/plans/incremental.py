@@ -20,22 +20,17 @@ from stormledger.operators.losses import OCCURRENCE
 from stormledger.sources.files import file_name
 from stormledger.sources.loss_files import read_losses
 from stormledger.sources.parquet import ParquetSource, list_parquet_files, write_parquet
-from stormledger.sources.store import Store, Table, keyed_table
+from stormledger.sources.store import Store, Table, keyed_table, summed_table
 from stormledger.workspace import materialize
 
 EVENT_KEYS = (*OCCURRENCE, "lobname")
 ORIGINAL_DELIVERY = 0
 
-
-def _add_up_event_losses(steps: DataFrame) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in ("loss", "row_count", "file_count"))
-    return steps.groupBy(*EVENT_KEYS).agg(*sums, F.max("last_file_id").alias("last_file_id"))
-
-
-EVENT_LOSSES = Table(
+EVENT_LOSSES = summed_table(
     "event_losses",
     {**loss_columns(*EVENT_KEYS, "loss"), "row_count": "bigint", "file_count": "bigint", "last_file_id": "bigint"},
-    _add_up_event_losses,
+    EVENT_KEYS,
+    last_file_id=F.max,
 )
 MERGED_FILES = Table("merged_files", {"file_name": "string"})
 

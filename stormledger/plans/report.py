@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stormledger.functions.amounts import or_zero
 from stormledger.functions.literals import literal_table
 from stormledger.functions.text import name_for_file
-from stormledger.layouts import loss_columns
+from stormledger.layouts import EP_PORTFOLIO, loss_columns
 from stormledger.operators.breakdowns import commonest_country, ep_by_country
 from stormledger.operators.tables import conform, union_all
 from stormledger.plans import report_tables as tables
@@ -95,23 +95,18 @@ def write_ground_up_report(
 
 def summarize_report(spark: SparkSession, folder: ReportFolder, perspectives: Collection[str]) -> DataFrame:
     """Read a report back: each leaf's folder, its rows and, where they can be added, its total amount."""
+    leaves = list(product(AMOUNT_COLUMNS, LEVELS, perspectives))
 
-    def files_of(kind: str) -> DataFrame:
-        paths = [folder.leaf(kind, *leaf).path for leaf in product(LEVELS, perspectives)]
-        amount = AMOUNT_COLUMNS[kind] or "no_amount"
-        rows = read_written(spark, paths, {amount: "double"})
-        return rows.groupBy("_metadata.file_path").agg(F.count("*").alias("row_count"), F.sum(amount).alias("amount"))
-
-    # A file's path ends in <kind>/<level>/<perspective>/<name>.
-    labels = [F.expr(f"split_part(file_path, '/', {at}) AS {name}") for at, name in enumerate(LEAF_LABELS, -4)]
-    figures = (
-        union_all(map(files_of, AMOUNT_COLUMNS))
-        .groupBy(*labels)
-        .agg(F.sum("row_count").alias("row_count"), F.sum("amount").alias("amount"))
-    )
+    def amounts(leaf_no: int) -> DataFrame:
+        amount = AMOUNT_COLUMNS[leaves[leaf_no][0]]
+        rows = read_written(spark, folder.leaf(*leaves[leaf_no]).path, {amount: "double"} if amount else EP_PORTFOLIO)
+        return rows.selectExpr(f"{leaf_no} AS leaf_no", f"CAST({amount or 'NULL'} AS DOUBLE) AS amount")
+
+    contents = union_all(map_concurrently(spark, amounts, range(len(leaves))))
+    figures = contents.groupBy("leaf_no").agg(F.count("*").alias("row_count"), F.sum("amount").alias("amount"))
     return (
-        literal_table(spark, product(AMOUNT_COLUMNS, LEVELS, perspectives), LEAF_LABELS)
-        .join(figures, list(LEAF_LABELS), "left")
+        literal_table(spark, [(n, *leaf) for n, leaf in enumerate(leaves)], {"leaf_no": "int", **LEAF_LABELS})
+        .join(figures, "leaf_no", "left")
         .select(
             *LEAF_LABELS,
             F.concat_ws("/", F.lit(folder.name), *LEAF_LABELS).alias("folder"),

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormledger.functions.text import parse_value, split_commas, split_tabs, unquote
-from stormledger.layouts import LOCATION_FILE, LOSS_EXTRACT, Layout, ddl, quoted
+from stormledger.functions.text import parse_value, split_commas, split_tabs
+from stormledger.layouts import LOCATION_FILE, LOSS_EXTRACT, Layout, ddl
 from stormledger.operators.ordering import number_rows
 from stormledger.operators.tables import SchemaError, require_columns
 from stormledger.sources.files import literal_path
@@ -81,8 +81,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def parse_extract(lines: DataFrame, layout: Layout = LOSS_EXTRACT) -> ParsedLines:
     """Parse a database's comma-separated dump, which has no header or quoting and writes null as NULL."""
-    fields = lines.withColumn("fields", split_commas(F.col("line_text")))
-    return _parse_fields(fields, layout, [F.nullif(F.get("fields", at), F.lit("NULL")) for at in range(len(layout))])
+    return _parse_fields(lines.withColumn("fields", split_commas(F.col("line_text"))), layout, null_texts=["", "NULL"])
 
 
 def parse_location_file(lines: DataFrame, required: Layout = LOCATION_FILE, needs_header: bool = True) -> ParsedLines:
@@ -92,33 +91,32 @@ def parse_location_file(lines: DataFrame, required: Layout = LOCATION_FILE, need
     as text. Unless the file `needs_header`, one without is taken to have just the required fields in order.
     """
     fields = lines.where(F.col("line_text") != "").withColumn("fields", split_tabs(F.col("line_text")))
-    headers = fields.where(F.col("line_text").rlike(LOCATION_HEADER))
-    header = headers.orderBy("line_no").select(F.transform("fields", unquote).alias("names")).first()
+    header = fields.where(F.col("line_text").rlike(LOCATION_HEADER)).orderBy("line_no").first()
     if header is None and needs_header:
         raise SchemaError("the location file has no header that names LOCNUM")
-    names = [name.lower() for name in header.names] if header else list(required)
+    names = [name.lower() for name in header.fields] if header else list(required)
     require_columns(names, required, "the header of the location file")
     if len(set(names)) < len(names):
         raise SchemaError("the header of the location file names a column twice")
 
     layout = {name: {**LOCATION_FILE, **required}.get(name, "string") for name in names}
-    texts = [unquote(F.get("fields", at)) for at in range(len(names))]
-    is_header = F.upper(texts[names.index("locnum")]).eqNullSafe("LOCNUM")
-    return _parse_fields(fields.where(~is_header), layout, texts)
-
-
-def _parse_fields(lines: DataFrame, layout: Layout, texts: list[Column]) -> ParsedLines:
-    """Type the `fields` of each line. A line is good if it has all fields and each is empty or valid."""
-    named_texts = (F.nullif(text, F.lit("")).alias(name) for name, text in zip(layout, texts))
-    text, value = F.col("texts"), F.col("values")
-    values = (parse_value(text[name], data_type).alias(name) for name, data_type in layout.items())
-    good = F.size("fields") == len(layout)
-    for name in layout:
-        good &= text[name].isNull() | value[name].isNotNull()
-
-    typed = lines.withColumn("texts", F.struct(*named_texts)).withColumn("values", F.struct(*values))
-    parsed = materialize(typed.select("line_no", "values", F.when(~good, F.col("line_text")).alias("line_text")))
+    records, others = _parse_fields(fields, layout, null_texts=[""])
+    is_header = F.upper(F.get(split_tabs(F.col("line_text")), names.index("locnum"))).eqNullSafe("LOCNUM")
+    return ParsedLines(records, others.where(~is_header))
+
+
+def _parse_fields(lines: DataFrame, layout: Layout, null_texts: list[str]) -> ParsedLines:
+    """Type the `fields` of each line. A line is good if it has all fields and each is null or valid."""
+    nulls = ", ".join(f"'{text}'" for text in null_texts)
+    places = range(len(layout))
+    texts = [f"if(get(fields, {at}) IN ({nulls}), NULL, get(fields, {at})) AS text_{at}" for at in places]
+    values = {f"value_{at}": parse_value(F.expr(f"text_{at}"), kind) for at, kind in enumerate(layout.values())}
+    valid = " AND ".join(f"(text_{at} IS NULL OR value_{at} IS NOT NULL)" for at in places)
+    if_malformed = f"if(size(fields) = {len(layout)} AND {valid}, NULL, line_text) AS line_text"
+
+    typed = lines.selectExpr("*", *texts).withColumns(values)
+    parsed = materialize(typed.selectExpr("line_no", *values, if_malformed))
     return ParsedLines(
-        parsed.where(F.col("line_text").isNull()).select("line_no", *(f"values.{quoted(name)}" for name in layout)),
+        parsed.where(F.col("line_text").isNull()).drop("line_text").toDF("line_no", *layout),
         parsed.where(F.col("line_text").isNotNull()).select("line_no", "line_text"),
     )

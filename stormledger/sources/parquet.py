@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from contextlib import nullcontext
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stormledger.layouts import Layout, ddl, quoted
-from stormledger.operators.tables import SchemaError, require_columns, type_kind
+from stormledger.operators.tables import require_columns, type_kind
 from stormledger.session import SharedSetting
 from stormledger.sources.files import Files, literal_path, parent_folder
 
@@ -28,14 +29,9 @@ WITHOUT_SIDE_FILES = {
     "fs.file.impl.disable.cache": "true",
 }
 
-# For each family of types, a value that lies outside the range of ordinary data.
-UNUSUAL_VALUES = {
-    "integer": "-128",
-    "float": "-Infinity",
-    "decimal": "-1",
-    "text": "\U0010ffff",
-    "timestamp": "2999-01-01",
-}
+# What a required column is read as in a file that lacks it. No real id, amount, name or date has these values.
+ABSENT_VALUE = "-2147480017"
+ABSENT_TIME = "2999-01-01 01:02:03.456789"
 
 
 def list_parquet_files(spark: SparkSession, source: ParquetSource) -> list[str]:
@@ -61,7 +57,8 @@ def read_parquet(
 ) -> DataFrame:
     """Read a source in the columns of its first file. With `in_utc`, timestamps without a zone mean UTC.
 
-    Fails if any of the files lacks a `required` column, however its name is capitalised.
+    A `required` column, however it is capitalised, must be in every file. The first file is checked at
+    once, and the others as they are read.
     """
     files = list_parquet_files(spark, source)
     stored = spark.read.parquet(literal_path(files[0])).schema
@@ -71,46 +68,36 @@ def read_parquet(
 
     # Spark lists a folder much faster than it looks up single files, but takes a subfolder key=value for a partition.
     as_folder = len(files) > 1 and isinstance(source, str) and not Files(spark, source).find(source, "{*=*,*/*=*}")
+    reader = spark.read.option("ignoreMissingFiles", skip_vanished)
+    if as_folder:
+        reader = reader.option("pathGlobFilter", "*.parquet")
     paths = [literal_path(path) for path in ([source] if as_folder else files)]
+    return _read_demanding(reader, paths, fields, required if len(files) > 1 else ())
 
-    def read(columns: list[T.StructField]) -> DataFrame:
-        reader = spark.read.schema(T.StructType(columns)).option("ignoreMissingFiles", skip_vanished)
-        return reader.parquet(*paths, pathGlobFilter="*.parquet" if as_folder else None)
-
-    if len(files) > 1:
-        names = {name.lower() for name in required}
-        _require_in_every_file(read, [field for field in fields if field.name.lower() in names])
-    return read(fields)
 
+def _read_demanding(
+    reader: DataFrameReader, paths: Sequence[str], fields: Sequence[T.StructField], required: Collection[str]
+) -> DataFrame:
+    """Read so that the scan fails on a file that lacks a required column, instead of filling it with nulls.
 
-def _require_in_every_file(read: Callable[[list[T.StructField]], DataFrame], fields: list[T.StructField]) -> None:
-    """Fail if a file lacks one of the columns, which Spark would otherwise fill with nulls unnoticed.
-
-    Read with an unusual default, such a file shows that value in all its rows. Other files can rule the
-    value out by their statistics, so that usually only footers are read.
+    Such a file shows the column's default in all its rows, so the check needs no pass of its own.
     """
-    marks = {
-        field.name: f"try_cast('{UNUSUAL_VALUES[kind]}' AS {field.dataType.simpleString()})"
-        for field in fields
-        if (kind := type_kind(field.dataType)) in UNUSUAL_VALUES
-    }
-    if not marks:
-        return
-    shows_mark = [f"{quoted(name)} = {mark}" for name, mark in marks.items()]
-
-    def marked_files(columns: list[T.StructField]) -> DataFrame:
-        shown = f"posexplode(array({', '.join(shows_mark)})) AS (column_no, shown)"
-        rows = read(columns).where(" OR ".join(shows_mark))
-        return rows.selectExpr("_metadata.file_path", shown).where("shown")
-
-    defaults = {name: {"EXISTS_DEFAULT": mark} for name, mark in marks.items()}
-    suspects = marked_files([T.StructField(f.name, f.dataType, metadata=defaults.get(f.name)) for f in fields])
-    if suspects.orderBy("file_path").first() is None:
-        return
-    # A file that really holds the value also shows it without the default.
-    lacking = suspects.subtract(marked_files(fields)).orderBy("file_path", "column_no").first()
-    if lacking:
-        raise SchemaError(f"required columns are missing from {lacking.file_path}: {list(marks)[lacking.column_no]}")
+    names = {name.lower() for name in required}
+    schema, checks = T.StructType(), []
+    for field in fields:
+        kind, metadata = type_kind(field.dataType), None
+        if field.name.lower() in names and kind != "other":
+            text = ABSENT_TIME if kind == "timestamp" else ABSENT_VALUE
+            absent = f"try_cast('{text}' AS {field.dataType.simpleString()})"
+            metadata = {"EXISTS_DEFAULT": absent}
+            failure = f"raise_error('a file lacks the required column {field.name}')"
+            # A plain comparison would be optimised away next to a filter on the same column.
+            checks.append(f"if(array_contains(array({absent}), {quoted(field.name)}), {failure}, true)")
+        schema.add(field.name, field.dataType, metadata=metadata)
+    rows = reader.schema(schema).parquet(*paths)
+    if not checks:
+        return rows
+    return rows.where(" AND ".join(checks)).select([F.col(quoted(f.name)).alias(f.name, metadata={}) for f in fields])
 
 
 def read_written(spark: SparkSession, path: str | Sequence[str], layout: Layout) -> DataFrame:

@@ -15,7 +15,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger.functions.literals import literal_table
@@ -44,10 +44,22 @@ class Table:
 
 def keyed_table(name: str, layout: Layout, keys: Sequence[str]) -> Table:
     """A table in which a step's rows replace stored rows of the same key, and are added otherwise."""
-    latest = [column for column in layout if column not in keys]
-    return Table(
-        name, layout, lambda rows: rows.groupBy(*keys).agg(*(F.max_by(c, "step_no").alias(c) for c in latest))
-    )
+
+    def keep_latest(rows: DataFrame) -> DataFrame:
+        values = [column for column in layout if column not in keys]
+        return rows.groupBy(*keys).agg(*(F.max_by(column, "step_no").alias(column) for column in values))
+
+    return Table(name, layout, keep_latest)
+
+
+def summed_table(name: str, layout: Layout, keys: Sequence[str], **others: Callable[[str], Column]) -> Table:
+    """A table in which a step's rows add to stored rows of the same key. `others` are the aggregates but sums."""
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        amounts = [column for column in layout if column not in keys]
+        return rows.groupBy(*keys).agg(*(others.get(column, F.sum)(column).alias(column) for column in amounts))
+
+    return Table(name, layout, add_up)
 
 
 class Step(NamedTuple):

@@ -1,4 +1,8 @@
-"""Loss tables that stay current while the model is still delivering files."""
+"""Loss tables that stay current while the model is still delivering files.
+
+Only the few sums behind the average annual loss are kept as streaming state. Tables that grow with the
+input are their own state: each batch adds its sums to the stored ones, so they are not held twice.
+"""
 
 from __future__ import annotations
 
@@ -11,7 +15,6 @@ from stormledger.functions.literals import number_type
 from stormledger.layouts import PLT_LOB, loss_columns, lower_case
 from stormledger.operators.comparison import TOLERANCE
 from stormledger.operators.exceedance import ep_table_of_curves, ranked_curves
-from stormledger.operators.joins import paired_sums
 from stormledger.operators.lobs import lob_id
 from stormledger.operators.losses import (
     LOB_PLT_KEYS,
@@ -25,17 +28,12 @@ from stormledger.operators.losses import (
 )
 from stormledger.operators.tables import union_tagged
 from stormledger.settings import RETURN_PERIODS, STANDARD_LOBS, STANDARD_RUN, EpMethod, Lobs, Simulation
-from stormledger.sources.store import Store, Table, keyed_table
+from stormledger.sources.store import Store, Table, summed_table
 from stormledger.streaming.runner import LiveTable, keep_current
 from stormledger.workspace import materialize
 
-PLT = keyed_table("plt", lower_case(PLT_LOB), LOB_PLT_KEYS)
-OCCURRENCES = keyed_table("occurrences", loss_columns(*OCCURRENCE, "loss"), OCCURRENCE)
-MATCHES = keyed_table(
-    "matches",
-    {**loss_columns(*OCCURRENCE), "gu_loss": "double", "gr_loss": "double", "match_state": "string"},
-    OCCURRENCE,
-)
+PLT = summed_table("plt", lower_case(PLT_LOB), LOB_PLT_KEYS)
+OCCURRENCES = summed_table("occurrences", loss_columns(*OCCURRENCE, "loss"), OCCURRENCE)
 AAL = Table(
     "aal",
     {
@@ -52,8 +50,12 @@ EP = Table("ep", {"eptype": "string", "target": "int", "loss": "double", "return
 
 
 def maintain_plt(losses: DataFrame, output: str, interval: str | None = None) -> LiveTable:
-    """Keep the period loss table by line current. Each batch stores just the keys that it changed."""
-    return keep_current(sum_losses(with_millisecond_dates(losses), LOB_PLT_KEYS), PLT, output, "update", interval)
+    """Keep the period loss table by line current. Each batch raises stored keys and inserts new ones."""
+
+    def changes(batch: DataFrame, _: Store) -> dict[Table, DataFrame]:
+        return {PLT: sum_losses(with_millisecond_dates(batch), LOB_PLT_KEYS)}
+
+    return keep_current(losses.select(*LOB_PLT_KEYS, "loss"), PLT, output, "append", interval, changes)
 
 
 def publish_aal(
@@ -90,11 +92,28 @@ def publish_portfolio_ep(
     method = EpMethod(targets)
 
     def changes(batch: DataFrame, store: Store) -> dict[Table, DataFrame]:
-        changed = materialize(batch)
-        curves = ranked_curves(period_losses(store.read(OCCURRENCES, pending=changed)))
-        return {OCCURRENCES: changed, EP: ep_table_of_curves(curves, simulation=simulation, method=method)}
+        added = materialize(occurrence_losses(batch))
+        curves = ranked_curves(period_losses(store.read(OCCURRENCES, pending=added)))
+        return {OCCURRENCES: added, EP: ep_table_of_curves(curves, simulation=simulation, method=method)}
+
+    return keep_current(in_a_period(losses).select(*OCCURRENCE, "loss"), EP, output, "append", interval, changes)
+
+
+def match_table(tolerance: float = TOLERANCE) -> Table:
+    """Each occurrence's loss in both perspectives, null for one without rows, and the `match_state` of the two."""
+    layout = {**loss_columns(*OCCURRENCE), "gu_loss": "double", "gr_loss": "double", "match_state": "string"}
+
+    def match(rows: DataFrame) -> DataFrame:
+        ground_up, gross = F.sum("gu_loss"), F.sum("gr_loss")
+        state = (
+            F.when(gross.isNull(), "gu_only")
+            .when(ground_up.isNull(), "gr_only")
+            .when(gross - ground_up > tolerance, "gross_higher")
+            .otherwise("matched")
+        )
+        return rows.groupBy(*OCCURRENCE).agg(ground_up, gross, state).toDF(*layout)
 
-    return keep_current(occurrence_losses(in_a_period(losses)), EP, output, "update", interval, changes)
+    return Table("matches", layout, match)
 
 
 def match_perspectives(
@@ -102,13 +121,12 @@ def match_perspectives(
 ) -> LiveTable:
     """Keep a table of which occurrences have arrived on which feed, and whether their amounts fit.
 
-    Both feeds go into one aggregate, so the state is a row per occurrence and either side may come first.
+    Both feeds go into one aggregate instead of a join, so no row waits for the other side.
     """
-    state = (
-        F.when(~F.col("in_gr"), "gu_only")
-        .when(~F.col("in_gu"), "gr_only")
-        .when(F.col("gr_loss") - F.col("gu_loss") > tolerance, "gross_higher")
-        .otherwise("matched")
+    matches = match_table(tolerance)
+    left, right = (
+        nulls_as_zero(rows).select(*OCCURRENCE, F.col("loss").alias(name))
+        for name, rows in (("gu_loss", ground_up), ("gr_loss", gross))
     )
-    paired = paired_sums(nulls_as_zero(ground_up), nulls_as_zero(gross), OCCURRENCE, ("gu", "gr"))
-    return keep_current(paired.withColumn("match_state", state), MATCHES, output, "update", interval)
+    both = left.unionByName(right, allowMissingColumns=True)
+    return keep_current(both, matches, output, "append", interval, lambda batch, _: {matches: matches.fold(batch)})

@@ -48,13 +48,14 @@ def test_a_folder_without_parquet_files_is_refused(spark, tmp_path, name):
         read_losses(spark, str(tmp_path / name))
 
 
-@pytest.mark.parametrize(("file", "column"), [("a", "loss"), *(("c", name) for name in list(LOSS_ROW)[1:6])])
+@pytest.mark.parametrize("column", ["eventid", "eventdate", "loss", "lobname"])
+@pytest.mark.parametrize("file", ["a", "c"])
 def test_a_required_column_must_be_in_every_file(spark, tmp_path, file, column):
     for name in "abc":
         layout = {other: kind for other, kind in LOSS_ROW.items() if (name, other) != (file, column)}
         write_file(tmp_path / f"{name}.parquet", [loss_row()], layout)
-    with pytest.raises(SchemaError, match=f"{file}.parquet: {column}"):
-        read_losses(spark, str(tmp_path), LOSS_ROW)
+    with pytest.raises(Exception, match=f"required column.* {column}"):
+        one_lob(read_losses(spark, str(tmp_path), LOSS_ROW), "AUTO").count()
 
 
 def test_nulls_and_unusual_values_are_not_taken_for_a_missing_column(spark, tmp_path):
