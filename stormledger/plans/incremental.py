@@ -24,7 +24,6 @@ from stormledger.sources.store import Store, Table, keyed_table, summed_table
 from stormledger.workspace import materialize
 
 EVENT_KEYS = (*OCCURRENCE, "lobname")
-ORIGINAL_DELIVERY = 0
 
 EVENT_LOSSES = summed_table(
     "event_losses",
@@ -35,6 +34,7 @@ EVENT_LOSSES = summed_table(
 MERGED_FILES = Table("merged_files", {"file_name": "string"})
 
 # What each delivery of each file adds to each line and period, and which delivery of a file now counts.
+# The original files have no delivery number.
 CONTRIBUTIONS = Table(
     "contributions",
     {**loss_columns("file_id", "lobname", "periodid", "loss"), "delivery": "int", "row_count": "bigint"},
@@ -76,7 +76,7 @@ def store_original_files(losses: DataFrame, store_path: str) -> None:
     """Store what each file adds to the period losses, unless the store has been started already."""
     store = Store(losses.sparkSession, store_path)
     if store.next_step() == 0:
-        originals = _contributions(losses.withColumn("delivery", F.lit(ORIGINAL_DELIVERY)))
+        originals = _contributions(losses.withColumn("delivery", F.lit(None)))
         store.commit({CONTRIBUTIONS: originals, RESENT_FILES: store.read(RESENT_FILES)})
 
 
@@ -84,7 +84,7 @@ def apply_resends(resends: DataFrame, store_path: str) -> None:
     """Let each file's highest `delivery` replace it in whole, unless the store has that one or a later one."""
     store = Store(resends.sparkSession, store_path)
     highest = resends.groupBy("file_id").agg(F.max("delivery").alias("offered"))
-    is_newer = F.col("offered") > F.coalesce("current_delivery", F.lit(ORIGINAL_DELIVERY))
+    is_newer = F.isnull("current_delivery") | (F.col("offered") > F.col("current_delivery"))
     newer = highest.join(store.read(RESENT_FILES), "file_id", "left").where(is_newer)
     accepted = materialize(newer.select("file_id", F.col("offered").alias("current_delivery")))
     if not accepted.isEmpty():
@@ -96,9 +96,9 @@ def apply_resends(resends: DataFrame, store_path: str) -> None:
 def restated_period_losses(spark: SparkSession, store_path: str) -> DataFrame:
     """Each line's period losses after the resends so far, with their change from the original files."""
     store = Store(spark, store_path)
-    counts = F.col("delivery") == F.coalesce("current_delivery", F.lit(ORIGINAL_DELIVERY))
+    counts = F.col("delivery").eqNullSafe(F.col("current_delivery"))
     now = total(F.when(counts, F.col("loss")))
-    originally = total(F.when(F.col("delivery") == ORIGINAL_DELIVERY, F.col("loss")))
+    originally = total(F.when(F.isnull("delivery"), F.col("loss")))
     resent = store.read(RESENT_FILES)
     return (
         lookup(store.read(CONTRIBUTIONS), resent, "file_id", "left")

@@ -11,7 +11,7 @@ from stormledger.functions.text import parse_value, split_commas, split_tabs
 from stormledger.layouts import LOCATION_FILE, LOSS_EXTRACT, Layout, ddl
 from stormledger.operators.ordering import number_rows
 from stormledger.operators.tables import SchemaError, require_columns
-from stormledger.sources.files import literal_path
+from stormledger.sources.files import literal_path, require_replaceable
 from stormledger.sources.parquet import WITHOUT_SIDE_FILES, write_parquet
 from stormledger.workspace import materialize
 
@@ -42,6 +42,7 @@ class ParsedLines(NamedTuple):
 
 def write_csv(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write a table as CSV files with a header, in place of the one at `path`. File names follow its order."""
+    require_replaceable(rows.sparkSession, path)
     writer = rows.write.mode("overwrite").options(**CSV_DIALECT, **WITHOUT_SIDE_FILES, partitionOverwriteMode="static")
     if partition_by:
         writer = writer.partitionBy(partition_by)

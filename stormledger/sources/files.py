@@ -12,6 +12,9 @@ from pyspark.sql import SparkSession
 MOVES_PER_THREAD = 16
 MOST_THREADS = 32
 
+# The names that a finished or interrupted write leaves in its folder.
+WRITTEN_BY_SPARK = r"part-.*|\w+=.*|_SUCCESS|_temporary|_started_.*|_committed_.*|__magic.*|\.spark-staging.*|\..*\.crc"
+
 
 class Files:
     """The file system that holds a path."""
@@ -55,6 +58,20 @@ class Files:
             raise OSError(f"could not move {source} to {target}")
 
 
+def require_replaceable(spark: SparkSession, path: str, own_names: str | None = None) -> None:
+    """Fail unless the path is free or holds only what an earlier write left, so that a slip destroys nothing else.
+
+    `own_names` is a pattern for files that the caller renames after writing them.
+    """
+    files = Files(spark, path)
+    if files.is_file(path):
+        raise FileExistsError(f"{path} is a file, and will not be replaced by a table")
+    expected = f"{WRITTEN_BY_SPARK}|{own_names}" if own_names else WRITTEN_BY_SPARK
+    for name in map(file_name, files.find(path, "*")):
+        if not re.fullmatch(expected, name):
+            raise FileExistsError(f"{path} will not be replaced, because it holds {name}")
+
+
 def literal_path(path: str) -> str:
     """The path with its glob characters escaped, since Spark's readers take every path as a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from stormledger.layouts import Layout, ddl, quoted
 from stormledger.operators.tables import require_columns, type_kind
 from stormledger.session import SharedSetting
-from stormledger.sources.files import Files, literal_path, parent_folder
+from stormledger.sources.files import Files, literal_path, parent_folder, require_replaceable
 
 # A folder of Parquet files, a single file, or a list of files.
 ParquetSource = str | Sequence[str]
@@ -106,9 +106,18 @@ def read_written(spark: SparkSession, path: str | Sequence[str], layout: Layout)
 
 
 def write_parquet(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), unit: str = MICROSECONDS, marker: bool = True
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    unit: str = MICROSECONDS,
+    marker: bool = True,
+    own_names: str | None = None,
 ) -> None:
-    """Write a table in place of the one at `path`, with timestamps in `unit`. `marker` adds a _SUCCESS file."""
+    """Write a table in place of the one at `path`, with timestamps in `unit`. `marker` adds a _SUCCESS file.
+
+    A folder that holds anything but such a table is refused; see `require_replaceable`.
+    """
+    require_replaceable(rows.sparkSession, path, own_names)
     writer = rows.write.mode("overwrite").options(**WITHOUT_SIDE_FILES, partitionOverwriteMode="static")
     writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", marker)
     has_timestamps = "timestamp" in dict(rows.dtypes).values()

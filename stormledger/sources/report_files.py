@@ -36,15 +36,14 @@ class Leaf:
 
     def write(self, rows: DataFrame, layout: Layout) -> None:
         """Write one file per partition, numbered from 0, so that sorted rows stay sorted across files."""
-        write_parquet(conform(rows, layout), self.path, unit=MILLISECONDS, marker=False)
+        self._replace(conform(rows, layout))
         files = Files(rows.sparkSession, self.path)
         files.move({part: self._file(number) for number, part in enumerate(files.find(self.path, "part-*"))})
 
     def write_split(self, rows: DataFrame, layout: Layout, file_no: Column, order: Sequence[Column]) -> None:
         """Write one sorted file for each value of `file_no`. Only for tables of which each file is small."""
         grouped = rows.withColumn("file_no", file_no).repartition("file_no").sortWithinPartitions("file_no", *order)
-        typed = conform(grouped, {**layout, "file_no": "bigint"})
-        write_parquet(typed, self.path, ["file_no"], unit=MILLISECONDS, marker=False)
+        self._replace(conform(grouped, {**layout, "file_no": "bigint"}), ["file_no"])
 
         files = Files(rows.sparkSession, self.path)
         parts = files.find(self.path, "file_no=*/part-*")
@@ -56,6 +55,10 @@ class Leaf:
         """The written table, under lower-case column names."""
         return read_written(spark, self.path, layout).toDF(*lower_case(layout))
 
+    def _replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        numbered_files = rf"{re.escape(self.stem)}_-?[0-9]+\.parquet"
+        write_parquet(rows, self.path, partition_by, MILLISECONDS, marker=False, own_names=numbered_files)
+
     def _file(self, number: int) -> str:
         return f"{self.path}/{self.stem}_{number}.parquet"
 

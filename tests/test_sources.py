@@ -109,6 +109,15 @@ def test_concurrent_writes_each_get_their_timestamp_unit_and_leave_the_session_a
     assert spark.conf.getAll == settings
 
 
+@pytest.mark.parametrize("write", [write_parquet, write_csv])
+@pytest.mark.parametrize("path", ["", "inputs", "inputs/a.parquet"])
+def test_only_an_earlier_table_is_replaced(spark, tmp_path, write, path):
+    kept = write_file(tmp_path / "inputs/a.parquet", [loss_row()])
+    with pytest.raises(FileExistsError, match="will not be replaced"):
+        write(spark.range(1), str(tmp_path / path))
+    assert pq.read_table(kept).num_rows == 1
+
+
 def test_a_table_of_settings_is_refused_rather_than_cut_short(spark):
     assert len(collect_bounded(spark.range(3), 3, "things")) == 3
     with pytest.raises(ValueError, match="at most 2 things"):
