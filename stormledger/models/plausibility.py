@@ -23,6 +23,9 @@ FURTHEST_INFLUENCE = 3.0
 # The standard deviation of a normal distribution, in mean absolute deviations.
 NORMAL_SPREAD = 1.2533
 
+# Buildings are of one kind if they share their use, their construction and such a band of years.
+YEARS_PER_AGE_BAND = 20
+
 
 def flag_implausible_losses(losses: DataFrame, locations: DataFrame, most_deviations: float = 4.0) -> DataFrame:
     """The loss rows to look at before a report goes out, each with a `reason` and what was expected.
@@ -77,7 +80,8 @@ def _limited(remainder: Column) -> Column:
 def _with_exposure(losses: DataFrame, locations: DataFrame) -> DataFrame:
     """The rows with a loss other than 0, and their location's zone, kind of building and value at risk."""
     values = {f"value_{peril.code}": peril.insured_value for peril in PERILS}
-    places = locations.withColumns({"building": F.xxhash64(F.to_json(F.struct("occtype", "bldgclass"))), **values})
+    kind = F.struct("occtype", "bldgclass", F.floor(F.col("yearbuilt") / YEARS_PER_AGE_BAND).alias("age_band"))
+    places = locations.withColumns({"building": F.xxhash64(F.to_json(kind)), **values})
     rows = losses.where(F.col("loss") != 0).select(*OCCURRENCE, "locationid", "peril", "loss")
     located = with_location_columns(rows, places, ["zonecode", "building", *values], "left")
     at_risk = F.coalesce(*(F.when(F.col("peril") == peril.code, F.col(name)) for peril, name in zip(PERILS, values)))

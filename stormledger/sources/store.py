@@ -13,6 +13,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,8 +21,9 @@ from pyspark.sql import functions as F
 
 from stormledger.functions.literals import literal_table
 from stormledger.layouts import Layout
+from stormledger.operators.joins import broadcast_if_small, join_on_keys
 from stormledger.operators.tables import conform, union_all
-from stormledger.sources.files import Files, file_name, parent_folder
+from stormledger.sources.files import Files, file_name
 from stormledger.sources.parquet import read_written, write_parquet
 
 MARKER = "_COMMITTED"
@@ -67,6 +69,11 @@ class Step(NamedTuple):
     whole: bool
     folder: str
 
+    @classmethod
+    def stored_in(cls, folder: str) -> Step:
+        number, extent, _ = file_name(folder).split("-")
+        return cls(int(number), extent == "whole", folder)
+
 
 class Store:
     """Tables in one folder that change together. Every `whole_every`th step writes them in full."""
@@ -82,9 +89,12 @@ class Store:
         steps = self._live_steps()
         return steps[-1].number + 1 if steps else 0
 
-    def read(self, table: Table, pending: DataFrame | None = None) -> DataFrame:
-        """The table as it is now, or as it would be after `pending` changes. Later steps do not affect it."""
-        return self._fold(table, self._live_steps(), pending)
+    def read(self, table: Table, pending: DataFrame | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The table as it is now, or as it would be after `pending` changes. Later steps do not affect it.
+
+        With `keys`, a table of some of the key columns, only the stored rows that match them are folded.
+        """
+        return self._fold(table, self._live_steps(), pending, keys)
 
     def commit(self, changes: Mapping[Table, DataFrame]) -> None:
         """Apply the next step, with changes for every table of the store: all of them, or none."""
@@ -97,17 +107,25 @@ class Store:
         self._files.touch(f"{folder}/{MARKER}")
 
     def _live_steps(self) -> list[Step]:
+        """The finished steps since the latest whole one. The markers of older ones are not even looked for."""
+        attempts = [Step.stored_in(folder) for folder in self._files.find(self._path, "[0-9]*-*-*")]
         steps: list[Step] = []
-        for marker in self._files.find(self._path, f"*/{MARKER}"):
-            number, extent, _ = file_name(parent_folder(marker)).split("-")
-            step = Step(int(number), extent == "whole", parent_folder(marker))
-            if steps and steps[-1].number == step.number:
-                raise RuntimeError(f"two jobs have written step {step.number} of {self._path}")
-            steps = [step] if step.whole else [*steps, step]
+        for number, of_step in groupby(reversed(attempts), lambda attempt: attempt.number):
+            finished = [step for step in of_step if self._files.is_file(f"{step.folder}/{MARKER}")]
+            if len(finished) > 1:
+                raise RuntimeError(f"two jobs have written step {number} of {self._path}")
+            steps = finished + steps
+            if finished and finished[0].whole:
+                break
         return steps
 
-    def _fold(self, table: Table, steps: Sequence[Step], pending: DataFrame | None) -> DataFrame:
+    def _fold(
+        self, table: Table, steps: Sequence[Step], pending: DataFrame | None, keys: DataFrame | None = None
+    ) -> DataFrame:
         parts = [read_written(self._spark, f"{step.folder}/{table.name}", table.layout) for step in steps]
+        if parts and keys is not None:
+            wanted = broadcast_if_small(keys.distinct())
+            parts = [join_on_keys(part, wanted, keys.columns, "semi") for part in parts]
         if pending is not None:
             parts.append(conform(pending, table.layout))
         if not parts:

@@ -27,21 +27,22 @@ def raise_large_loss_alerts(
     """
 
     def changes(batch: DataFrame, store: Store) -> dict[Table, DataFrame]:
-        advanced = materialize(_advance(store.read(RUNNING_LOSSES), batch, threshold))
+        files = materialize(batch.groupBy(*OCCURRENCE, "file_id").agg(total("loss").alias("loss")))
+        advanced = materialize(_advance(store.read(RUNNING_LOSSES, keys=files.select(*OCCURRENCE)), files, threshold))
         return {RUNNING_LOSSES: advanced, ALERTS: advanced.where(F.col("alerted") & ~F.col("alerted_before"))}
 
     return keep_current(losses.select(*OCCURRENCE, "file_id", "loss"), ALERTS, output, "append", interval, changes)
 
 
-def _advance(stored: DataFrame, batch: DataFrame, threshold: float) -> DataFrame:
-    """Carry each occurrence in the batch from its stored loss through the batch's files.
+def _advance(stored: DataFrame, files: DataFrame, threshold: float) -> DataFrame:
+    """Carry each occurrence from its stored loss through the files of a batch.
 
     An occurrence has one row per file by then, however many rows it came with. Its stored row has no
     file and so sorts first.
     """
-    files = batch.groupBy(*OCCURRENCE, "file_id").agg(total("loss").alias("loss"), F.lit(False).alias("alerted"))
     so_far = Window.partitionBy(*OCCURRENCE).orderBy(F.asc_nulls_first("file_id"))
-    steps = files.unionByName(stored, allowMissingColumns=True).withColumn("running", F.sum("loss").over(so_far))
+    together = files.withColumn("alerted", F.lit(False)).unionByName(stored, allowMissingColumns=True)
+    steps = together.withColumn("running", F.sum("loss").over(so_far))
     reached_at = F.when(F.col("running") >= threshold, F.col("file_id"))
     return (
         steps.groupBy(*OCCURRENCE)
@@ -51,6 +52,5 @@ def _advance(stored: DataFrame, batch: DataFrame, threshold: float) -> DataFrame
             F.min(reached_at).alias("alert_file_id"),
             F.min_by("running", reached_at).alias("loss_at_alert"),
         )
-        .where(F.col("loss").isNotNull())
         .withColumn("alerted", F.col("alerted_before") | F.col("alert_file_id").isNotNull())
     )

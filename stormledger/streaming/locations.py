@@ -12,8 +12,10 @@ from stormledger.streaming.runner import LiveTable, keep_current
 LATEST_VALUES = keyed_table("latest_values", {**VERSION, "change_count": "bigint"}, ["locnum"])
 
 
-def follow_location_changes(changes: DataFrame, output: str, interval: str | None = None) -> LiveTable:
+def follow_location_changes(
+    changes: DataFrame, output: str, interval: str | None = None, state_partitions: int | None = None
+) -> LiveTable:
     """Keep each location's latest values and number of changes, though changes come late or twice."""
     distinct = changed_versions(changes).dropDuplicates(["change_id"])
     latest = latest_versions(distinct, F.count("*").alias("change_count"))
-    return keep_current(latest, LATEST_VALUES, output, "update", interval)
+    return keep_current(latest, LATEST_VALUES, output, "update", interval, state_partitions=state_partitions)

@@ -28,12 +28,13 @@ from stormledger.operators.losses import (
 )
 from stormledger.operators.tables import union_tagged
 from stormledger.settings import RETURN_PERIODS, STANDARD_LOBS, STANDARD_RUN, EpMethod, Lobs, Simulation
-from stormledger.sources.store import Store, Table, summed_table
+from stormledger.sources.store import Store, Table, keyed_table, summed_table
 from stormledger.streaming.runner import LiveTable, keep_current
 from stormledger.workspace import materialize
 
 PLT = summed_table("plt", lower_case(PLT_LOB), LOB_PLT_KEYS)
 OCCURRENCES = summed_table("occurrences", loss_columns(*OCCURRENCE, "loss"), OCCURRENCE)
+PERIODS = keyed_table("periods", {"periodid": "bigint", "max_loss": "double", "sum_loss": "double"}, ["periodid"])
 AAL = Table(
     "aal",
     {
@@ -48,6 +49,9 @@ AAL = Table(
 )
 EP = Table("ep", {"eptype": "string", "target": "int", "loss": "double", "returnperiod": "double"}, replaced=True)
 
+# One sum per perspective and line is all that reaches the state, however large the cluster.
+AAL_STATE_PARTITIONS = 2
+
 
 def maintain_plt(losses: DataFrame, output: str, interval: str | None = None) -> LiveTable:
     """Keep the period loss table by line current. Each batch raises stored keys and inserts new ones."""
@@ -72,7 +76,7 @@ def publish_aal(
         (F.sum("loss") / simulation.periods).alias("aal"),
         F.max("file_id").alias("last_file_id"),
     )
-    return keep_current(figures, AAL, output, "complete", interval)
+    return keep_current(figures, AAL, output, "complete", interval, state_partitions=AAL_STATE_PARTITIONS)
 
 
 def publish_portfolio_ep(
@@ -85,7 +89,7 @@ def publish_portfolio_ep(
     """Publish the portfolio's exceedance table after every batch.
 
     A late row can lower an occurrence as well as raise it, so a period's largest occurrence cannot be
-    carried forward. The sums of the occurrences are, and the table is drawn from those.
+    carried forward. The sums of the occurrences are, and the periods that a batch touches are drawn from those.
     """
     if number_type(targets) != EP.layout["target"]:
         raise ValueError(f"published return periods must be whole numbers, not {targets!r}")
@@ -93,8 +97,9 @@ def publish_portfolio_ep(
 
     def changes(batch: DataFrame, store: Store) -> dict[Table, DataFrame]:
         added = materialize(occurrence_losses(batch))
-        curves = ranked_curves(period_losses(store.read(OCCURRENCES, pending=added)))
-        return {OCCURRENCES: added, EP: ep_table_of_curves(curves, simulation=simulation, method=method)}
+        touched = materialize(period_losses(store.read(OCCURRENCES, pending=added, keys=added.select("periodid"))))
+        curves = ranked_curves(store.read(PERIODS, pending=touched))
+        return {OCCURRENCES: added, PERIODS: touched, EP: ep_table_of_curves(curves, (), simulation, method)}
 
     return keep_current(in_a_period(losses).select(*OCCURRENCE, "loss"), EP, output, "append", interval, changes)
 

@@ -8,6 +8,7 @@ There are no watermarks: simulated dates say nothing about arrival, so no row is
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stormledger.layouts import LOSS_ROW, Layout, ddl
-from stormledger.session import session_settings
+from stormledger.session import session_settings, shuffle_partitions
 from stormledger.sources.files import literal_path
 from stormledger.sources.store import Store, Table
 
@@ -27,6 +28,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_starting = threading.Lock()
+
 Changes = Callable[[DataFrame, Store], Mapping[Table, DataFrame]]
 
 
@@ -65,12 +68,19 @@ def open_store(spark: SparkSession, output: str) -> Store:
 
 
 def keep_current(
-    stream: DataFrame, table: Table, output: str, mode: str, interval: str | None, changes: Changes | None = None
+    stream: DataFrame,
+    table: Table,
+    output: str,
+    mode: str,
+    interval: str | None,
+    changes: Changes | None = None,
+    state_partitions: int | None = None,
 ) -> LiveTable:
     """Start a stream that commits one step per batch below `output`, or resume the one that ran there.
 
     A step's changes are the batch itself unless `changes` derives them. With an `interval`, such as
     "1 minute", the stream runs until it is stopped; without, until the files present are used up.
+    State is split like the session's shuffles unless `state_partitions` is given; the first start fixes that.
     """
     spark = stream.sparkSession
 
@@ -87,5 +97,11 @@ def keep_current(
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{output}/checkpoint")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with session_settings(spark, {} if spark.conf.get(STATE_PROVIDER, None) else STATE_SETTINGS):
+    # A query takes its own copy of the session's settings as it starts.
+    with _starting, session_settings(spark, _state_settings(spark, state_partitions)):
         return LiveTable(writer.foreachBatch(apply).start(), open_store(spark, output), table)
+
+
+def _state_settings(spark: SparkSession, partitions: int | None) -> dict[str, str]:
+    storage = {} if spark.conf.get(STATE_PROVIDER, None) else STATE_SETTINGS
+    return {**storage, "spark.sql.shuffle.partitions": str(partitions or shuffle_partitions(spark))}

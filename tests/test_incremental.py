@@ -38,6 +38,7 @@ def test_a_store_folds_its_steps_and_readers_keep_their_view(spark, tmp_path):
 
     assert_same_rows(views[1], [(1, None), (None, "b")])
     assert_same_rows(views[4], [(1, None), (None, "d"), (2, "c"), (3, "e")])
+    assert_same_rows(store.read(latest, keys=table(spark, [(None,), (3,)], {"key": "int"})), [(None, "d"), (3, "e")])
     assert_same_rows(store.read(log), sum(steps, []))
     assert_same_rows(store.read(last), steps[-1])
     assert {path.split("/")[-3][:8] for path in views[4].inputFiles()} == {"00000003", "00000004"}
