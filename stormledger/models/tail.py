@@ -16,6 +16,9 @@ from stormledger.workspace import materialize
 SHAPE_RANGE = (-0.5, 2.0)
 FEWEST_EXCESSES = 30
 
+# A hundred times the share of the ranks by which a quantile sketch can be off.
+SKETCH_MARGIN = 0.01
+
 # Excesses within 1% of each other enter the likelihood at their mean, which moves it by about 1e-5 at most.
 BINS_PER_E_FOLD = 100
 
@@ -29,8 +32,9 @@ def fit_pareto_tails(losses: DataFrame, group: str = "lobname", one_in: int = 10
     `tail_shape` and `tail_scale` maximise the likelihood of all excesses, and are null if these are too
     few. The excesses are read once, into a histogram whose size depends only on the range of amounts.
     """
-    ranked = rank_sums(damaging_occurrences(losses, [group]), largest_first(), [group])
-    at_threshold = ranked.where(F.col("row_no") == F.ceil(F.col("row_total") / one_in))
+    candidates = _largest_share(materialize(damaging_occurrences(losses, [group])), group, 1 / one_in)
+    ranked = rank_sums(candidates, largest_first(), [group])
+    at_threshold = ranked.where(F.col("row_no") == F.ceil(F.col("group_size") / one_in))
     thresholds = at_threshold.select(group, F.col("loss").alias("threshold"))
 
     excess = F.when(F.col("loss") > F.col("threshold"), F.col("loss") - F.col("threshold"))
@@ -53,6 +57,13 @@ def fit_pareto_tails(losses: DataFrame, group: str = "lobname", one_in: int = 10
     return histogram.select(group, "threshold", "excess_count").distinct().join(fits, group, "left")
 
 
+def _largest_share(occurrences: DataFrame, group: str, share: float) -> DataFrame:
+    """At least that share of each group, from the largest loss down, with the `group_size`. Spares sorting the rest."""
+    floor = F.percentile_approx("loss", max(0.0, 1 - share - SKETCH_MARGIN))
+    floors = occurrences.groupBy(group).agg(floor.alias("floor"), F.count("*").alias("group_size"))
+    return lookup(occurrences, floors, group).where(F.col("loss") >= F.col("floor")).drop("floor")
+
+
 def _maximise_likelihood(histogram: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Search the one dimension that is left once the best shape for a given shape/scale is put in.
 

@@ -6,7 +6,8 @@ first on ties. Tail losses are means over that many periods, also where fewer ha
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from itertools import product
 from typing import NamedTuple
 
@@ -35,8 +36,8 @@ from stormledger.workspace import materialize, materialize_and_measure
 TAIL_RETURN_PERIOD = 250
 MARGINAL_RETURN_PERIODS = (10000, 1000, 250, 100)
 
-# Up to this length, a tail is found by merging each task's worst periods instead of by a full sort.
-LONGEST_MERGED_TAIL = 10_000
+# Up to this length a tail needs no full sort, and is applied as a list that lets scans skip other periods.
+LONGEST_LISTED_TAIL = 10_000
 
 PRUNING_STEPS = {
     "round_no": "int",
@@ -48,21 +49,21 @@ PRUNING_STEPS = {
 
 
 class Tail(NamedTuple):
-    """The `periodid` of the worst periods, and their total loss."""
+    """The total loss of the worst periods, and a function that keeps a table's rows of those periods."""
 
-    periods: DataFrame
     loss: float
+    keep: Callable[[DataFrame], DataFrame]
 
 
 def find_tail(losses: DataFrame, length: int) -> Tail:
     """The `length` periods with the largest total loss."""
     totals = period_totals(losses)
-    if length <= LONGEST_MERGED_TAIL:
-        worst = totals.orderBy(F.desc("loss"), "periodid").limit(length)
-    else:
-        worst = rank_periods(totals).where(F.col("row_no") <= length)
-    stored, loss = materialize_and_measure(worst, total("loss"))
-    return Tail(stored.select("periodid"), loss)
+    if length <= LONGEST_LISTED_TAIL:
+        worst = dict(totals.orderBy(F.desc("loss"), "periodid").take(length))
+        is_listed = f"periodid IN ({', '.join(f'{period}L' for period in worst)})" if worst else "false"
+        return Tail(math.fsum(worst.values()), lambda rows: rows.where(is_listed))
+    stored, loss = materialize_and_measure(rank_periods(totals).where(F.col("row_no") <= length), total("loss"))
+    return Tail(loss, lambda rows: lookup(rows, stored.select("periodid"), "periodid"))
 
 
 def tail_share_by_lob(
@@ -91,9 +92,8 @@ def tail_share_by_location(
     """What each location loses in the portfolio's tail, with its share and rank."""
     length = simulation.tail_periods(return_period)
     tail = find_tail(losses, length)
-    in_tail = lookup(losses.select("periodid", "locationid", "loss"), tail.periods, "periodid")
     locations = (
-        period_totals(in_tail, ["locationid"])
+        period_totals(tail.keep(losses), ["locationid"])
         .groupBy("locationid")
         .agg(F.count("*").alias("period_count"), F.sum("loss").alias("loss"))
     )
@@ -163,7 +163,7 @@ def prune_accounts(
     """Shed the account with the largest tail loss, find the new tail, and repeat; one row per account.
 
     Rows that belong to no account stay. The loss rows are read once: every step works on the totals per
-    account and period, and fetches just one account and one total.
+    account and period.
     """
     length = simulation.tail_periods(return_period)
     rows = in_a_period(losses).select("periodid", "locationid", "loss")
@@ -172,7 +172,7 @@ def prune_accounts(
 
     steps = []
     for step_no in range(1, most_accounts + 1):
-        in_tail = lookup(remaining.where(F.col("accntnum").isNotNull()), tail.periods, "periodid")
+        in_tail = tail.keep(remaining.where(F.col("accntnum").isNotNull()))
         worst = sum_losses(in_tail, ["accntnum"]).orderBy(F.desc("loss"), "accntnum").first()
         if worst is None or worst.loss <= 0:
             break

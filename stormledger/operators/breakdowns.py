@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stormledger.functions.amounts import total
 from stormledger.functions.text import POSSIBLE_NAME, country_of, name_for_file
-from stormledger.operators.exceedance import rank_periods, ranked_curves, return_period_losses
+from stormledger.operators.exceedance import curve_length, rank_periods, ranked_curves, return_period_losses
 from stormledger.operators.joins import join_on_keys
 from stormledger.operators.locations import PERILS, first_lines, with_location_columns
 from stormledger.operators.losses import (
@@ -77,8 +77,10 @@ def ep_by_account(
     scope = ["accntnum"]
     rows = with_location_columns(in_a_period(losses).select(*OCCURRENCE, "locationid", "loss"), locations, scope)
     occurrences = nulls_as_zero(occurrence_losses(rows.where(F.col("accntnum").isNotNull()), scope))
+    # Accounts have nearly as many periods as loss rows, so scanning one column is cheaper than storing them.
+    curves = ranked_curves(period_losses(occurrences, scope), scope, losses.agg(curve_length()).first()[0])
     method = EpMethod(tuple(targets), rate_digits=None, exact_match=True)
-    points = return_period_losses(ranked_curves(period_losses(occurrences, scope), scope), scope, simulation, method)
+    points = return_period_losses(curves, scope, simulation, method)
     return points.select("accntnum", F.col("target").alias("returnperiod"), "oep", "aep", "tce_aep")
 
 

@@ -19,7 +19,7 @@ from stormledger.functions.literals import each_of, literal_table, number_type
 from stormledger.functions.rates import RateScale
 from stormledger.operators.joins import broadcast_if_small
 from stormledger.operators.losses import largest_first, occurrence_losses, period_losses, period_maxima, period_totals
-from stormledger.operators.ordering import number_rows, with_neighbour, with_running_sum
+from stormledger.operators.ordering import fits_one_task, number_rows, with_neighbour, with_running_sum
 from stormledger.settings import STANDARD_EP, STANDARD_RUN, EpMethod, Simulation
 from stormledger.workspace import materialize_and_measure
 
@@ -36,21 +36,25 @@ def curve_losses(periods: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return periods.unpivot([*scope, "periodid"], amounts, "curve", "loss")
 
 
+def curve_length() -> Column:
+    """An aggregate that bounds every curve, however many loss rows and curves there are: the distinct periods."""
+    return F.approx_count_distinct("periodid")
+
+
 def rank_periods(periods: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Number periods in `row_no` by `loss` descending, nulls last, the lower `periodid` first on ties."""
-    stored, longest_curve = _store_periods(periods)
+    stored, longest_curve = materialize_and_measure(periods, curve_length())
     return number_rows(stored, largest_first(["periodid"]), scope, longest_curve)
 
 
-def ranked_curves(periods: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Both curves of each scope of `period_losses`, numbered as in `rank_periods`."""
-    stored, longest_curve = _store_periods(periods.drop("occurrence_count"))
-    return number_rows(curve_losses(stored, scope), largest_first(["periodid"]), [*scope, "curve"], longest_curve)
+def ranked_curves(periods: DataFrame, scope: Sequence[str] = (), longest_curve: int | None = None) -> DataFrame:
+    """Both curves of each scope of `period_losses`, numbered as in `rank_periods`.
 
-
-def _store_periods(periods: DataFrame) -> tuple[DataFrame, int]:
-    """No curve has more rows than there are distinct periods, however many loss rows and curves there are."""
-    return materialize_and_measure(periods, F.approx_count_distinct("periodid"))
+    The periods are stored to measure their `curve_length`, unless the caller has found it to be small.
+    """
+    if not fits_one_task(longest_curve):
+        periods, longest_curve = materialize_and_measure(periods.drop("occurrence_count"), curve_length())
+    return number_rows(curve_losses(periods, scope), largest_first(["periodid"]), [*scope, "curve"], longest_curve)
 
 
 def curve_points(

@@ -48,6 +48,11 @@ def rank_sums(rows: DataFrame, order: Order, scope: Sequence[str] = ()) -> DataF
     return number_rows(stored, order, scope, largest_group=row_count)
 
 
+def fits_one_task(largest_group: int | None) -> bool:
+    """Whether groups are known to be small enough for a plain window."""
+    return largest_group is not None and largest_group <= ROWS_IN_ONE_TASK
+
+
 def number_rows(
     rows: DataFrame, order: Order, scope: Sequence[str] = (), largest_group: int | None = None
 ) -> DataFrame:
@@ -57,7 +62,7 @@ def number_rows(
     over many tasks. Without a scope, the result stays in that order. `largest_group` is a measured
     bound on the size of the groups, if the caller has one.
     """
-    if scope and largest_group is not None and largest_group <= ROWS_IN_ONE_TASK:
+    if scope and fits_one_task(largest_group):
         group = Window.partitionBy(*scope).orderBy(*order)
         size = F.count("*").over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
         return rows.withColumns({"row_no": F.row_number().over(group).cast("bigint"), "row_total": size})

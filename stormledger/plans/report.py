@@ -128,4 +128,4 @@ def write_country_summaries(
         *summaries.columns[1:],
         F.coalesce(report_name(name_for_file(country)), F.lit("no_country")).alias("report"),
     )
-    return save_table(named, output, ["report"]).drop("report")
+    return save_table(named.repartition("report"), output, ["report"]).drop("report")

@@ -91,8 +91,8 @@ def test_shedding_from_a_short_tail_stops_when_no_account_is_left(spark, odd_tab
 
 
 @pytest.mark.usefixtures("many_tasks")
-def test_a_tail_too_long_to_merge_is_found_by_a_sort(spark, odd_tables, monkeypatch):
-    monkeypatch.setattr(allocation, "LONGEST_MERGED_TAIL", 10)
+def test_a_tail_too_long_to_list_is_found_by_a_sort(spark, odd_tables, monkeypatch):
+    monkeypatch.setattr(allocation, "LONGEST_LISTED_TAIL", 10)
     result = portfolio.tail_share_by_location(spark, odd_tables).toArrow()
     assert_matches_sql(result, portfolio_sql.TAIL_SHARE_BY_LOCATION, odd_tables)
 
