@@ -9,6 +9,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from stormledger import layouts, queries, settings
 from stormledger.operators.comparison import TOLERANCE
 from stormledger.operators.coverages import LOCATIONS_PER_SHARD
-from stormledger.operators.location_changes import CHANGE
 from stormledger.operators.target_columns import EXPOSURE_CURRENCY, coverage_rules, earthquake_detail_rules
 from stormledger.plans import exports, exposure, incremental, intake, reconciliation, report, report_check
+from stormledger.plans.report_tables import EP_COLUMNS, LOB_PLT_COLUMNS, LOB_STATS_COLUMNS
 from stormledger.queries.data_folder import DataFolder
 from stormledger.session import build_session
 from stormledger.sources.loss_files import read_lobs
@@ -26,7 +27,7 @@ from stormledger.sources.parquet import write_parquet
 from stormledger.sources.report_files import REPORT_CURRENCY, REPORT_PREFIX
 from stormledger.sources.targets import FolderTargets, JdbcTargets
 from stormledger.streaming import alerts, locations, losses
-from stormledger.streaming.runner import arriving_files
+from stormledger.streaming.feeds import arriving_changes, arriving_losses
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
@@ -38,15 +39,25 @@ EP_METHODS = {
 }
 EXTRACT_LAYOUTS = {"losses": layouts.LOSS_EXTRACT, "periods": layouts.PERIOD_EXTRACT}
 
-# The tables that can be kept current, and how many folders each watches.
-WATCHED_FOLDERS = {"plt": 1, "ep": 1, "alerts": 1, "locations": 1, "aal": 2, "match": 2}
+# The tables that can be kept current: how many folders each watches, and the columns that it needs of loss files.
+WATCHED = {
+    "plt": (1, LOB_PLT_COLUMNS),
+    "ep": (1, EP_COLUMNS),
+    "alerts": (1, EP_COLUMNS),
+    "aal": (2, LOB_STATS_COLUMNS),
+    "match": (2, EP_COLUMNS),
+    "locations": (1, None),
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, and store its result or show the first rows of it."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
-    result = options.run(build_session(options.master), options)
+    try:
+        result = options.run(build_session(options.master), options)
+    except (ValueError, FileNotFoundError, FileExistsError) as refusal:
+        raise SystemExit(f"stormledger: {refusal}") from refusal
     if options.result:
         write_parquet(result, options.result)
     else:
@@ -105,10 +116,11 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Keep a table current while files arrive."""
-    if len(options.folders) != WATCHED_FOLDERS[options.table]:
-        raise SystemExit(f"the {options.table} table watches {WATCHED_FOLDERS[options.table]} folder(s)")
-    layout = CHANGE if options.table == "locations" else layouts.LOSS_ROW
-    feeds = [arriving_files(spark, folder, layout, options.files_per_batch) for folder in options.folders]
+    folder_count, columns = WATCHED[options.table]
+    if len(options.folders) != folder_count:
+        raise ValueError(f"the {options.table} table watches {folder_count} folder(s)")
+    read = partial(arriving_losses, columns=columns) if columns else arriving_changes
+    feeds = [read(spark, folder, files_per_batch=options.files_per_batch) for folder in options.folders]
     output = {"output": options.output, "interval": options.interval}
     match options.table:
         case "plt":
@@ -214,7 +226,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--full-curves", action="store_true", help="both whole curves of undated events")
 
     options = command("watch", _watch, output, run, lines)
-    options.add_argument("table", choices=WATCHED_FOLDERS)
+    options.add_argument("table", choices=WATCHED)
     options.add_argument("folders", nargs="+", help="where files arrive; ground-up and gross for aal and match")
     options.add_argument("--interval", help='such as "1 minute"; without it, stop when the files are used up')
     options.add_argument("--files-per-batch", type=int)

@@ -18,7 +18,7 @@ from stormledger.operators.location_changes import (
 )
 from stormledger.operators.losses import OCCURRENCE
 from stormledger.sources.files import file_name
-from stormledger.sources.loss_files import read_losses
+from stormledger.sources.loss_files import read_losses, with_file_id
 from stormledger.sources.parquet import ParquetSource, list_parquet_files, write_parquet
 from stormledger.sources.store import Store, Table, keyed_table, summed_table
 from stormledger.workspace import materialize
@@ -47,7 +47,7 @@ LOCATION_VERSIONS = Table("location_versions", VERSION, latest_versions)
 def merge_new_files(spark: SparkSession, source: ParquetSource, store_path: str) -> DataFrame:
     """Add the files that have not been merged yet to the stored event losses, and return those.
 
-    A file is known by its name, and holds one `file_id`. The record of merged files changes in the same
+    A file is known by its name, and has one `file_id`. The record of merged files changes in the same
     step as the losses, so no file is lost or counted twice. Files merged before are not even opened.
     """
     store = Store(spark, store_path)
@@ -55,7 +55,7 @@ def merge_new_files(spark: SparkSession, source: ParquetSource, store_path: str)
     new = literal_table(spark, zip(offered), MERGED_FILES.layout).join(store.read(MERGED_FILES), "file_name", "anti")
     new_paths = [offered[row.file_name] for row in new.collect()]
     if new_paths:
-        rows = read_losses(spark, new_paths, [*EVENT_KEYS, "loss", "file_id"])
+        rows = with_file_id(read_losses(spark, new_paths, [*EVENT_KEYS, "loss"]))
         sums = rows.groupBy(*EVENT_KEYS).agg(
             F.sum("loss").alias("loss"),
             F.count("*").alias("row_count"),

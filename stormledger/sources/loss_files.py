@@ -6,6 +6,7 @@ import logging
 from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stormledger.layouts import LOSS_ROW
 from stormledger.operators.tables import SchemaError, collect_bounded, conform, type_kind
@@ -51,6 +52,14 @@ def read_perspectives(
     return dict(zip(sources, map_concurrently(spark, read, sources.values())))
 
 
+def with_file_id(rows: DataFrame) -> DataFrame:
+    """Give rows that come from a file without a `file_id` the number at the end of that file's name."""
+    own = ["file_id"] if "file_id" in rows.columns else []
+    in_name = F.regexp_extract(F.input_file_name(), r"([0-9]+)\.parquet$", 1).try_cast("bigint")
+    failure = F.raise_error(F.concat(F.input_file_name(), F.lit(" has no file_id and no number in its name")))
+    return rows.withColumn("file_id", F.coalesce(*own, in_name, failure))
+
+
 def without_vanished(spark: SparkSession, listed: Sequence[str]) -> list[str]:
     """The listed files that still exist. Each of the others is reported in the log."""
     folders = {parent_folder(path) for path in listed}

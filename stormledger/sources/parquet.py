@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from contextlib import nullcontext
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -72,11 +72,12 @@ def read_parquet(
     if as_folder:
         reader = reader.option("pathGlobFilter", "*.parquet")
     paths = [literal_path(path) for path in ([source] if as_folder else files)]
-    return _read_demanding(reader, paths, fields, required if len(files) > 1 else ())
+    unchecked = required if len(files) > 1 else ()
+    return read_demanding(lambda schema: reader.schema(schema).parquet(*paths), fields, unchecked)
 
 
-def _read_demanding(
-    reader: DataFrameReader, paths: Sequence[str], fields: Sequence[T.StructField], required: Collection[str]
+def read_demanding(
+    read: Callable[[T.StructType], DataFrame], fields: Sequence[T.StructField], required: Collection[str]
 ) -> DataFrame:
     """Read so that the scan fails on a file that lacks a required column, instead of filling it with nulls.
 
@@ -94,7 +95,7 @@ def _read_demanding(
             # A plain comparison would be optimised away next to a filter on the same column.
             checks.append(f"if(array_contains(array({absent}), {quoted(field.name)}), {failure}, true)")
         schema.add(field.name, field.dataType, metadata=metadata)
-    rows = reader.schema(schema).parquet(*paths)
+    rows = read(schema)
     if not checks:
         return rows
     return rows.where(" AND ".join(checks)).select([F.col(quoted(f.name)).alias(f.name, metadata={}) for f in fields])

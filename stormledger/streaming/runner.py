@@ -1,4 +1,4 @@
-"""Reading arriving files as a stream, and running a stream into a store.
+"""Running a stream of files into a store.
 
 Spark's checkpoint remembers which files each batch read, and replays a batch that was cut short. The
 store takes batch n as its step n, and only once. Together they count every file exactly once.
@@ -15,9 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from stormledger.layouts import LOSS_ROW, Layout, ddl
 from stormledger.session import session_settings, shuffle_partitions
-from stormledger.sources.files import literal_path
 from stormledger.sources.store import Store, Table
 
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -51,17 +49,6 @@ class LiveTable:
         return self.read()
 
 
-def arriving_files(
-    spark: SparkSession, folder: str, layout: Layout = LOSS_ROW, files_per_batch: int | None = None
-) -> DataFrame:
-    """A stream of the Parquet files that appear in a folder, the oldest first, read with a declared schema."""
-    reader = spark.readStream.schema(ddl(layout)).option("pathGlobFilter", "*.parquet")
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # By default Spark ignores files that are a week older than the newest it has seen.
-    return reader.option("maxFileAge", "36500d").parquet(literal_path(folder))
-
-
 def open_store(spark: SparkSession, output: str) -> Store:
     """The tables that a stream keeps in its output folder, for readers in any application."""
     return Store(spark, f"{output}/tables")

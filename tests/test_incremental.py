@@ -59,10 +59,11 @@ def test_every_file_is_merged_exactly_once(spark, tmp_path):
         stored = incremental.merge_new_files(spark, str(inbox), str(store))
         return sorted(tuples(stored, "eventid", "loss", "row_count", "file_count", "last_file_id"))
 
-    write_file(inbox / "2.parquet", [loss_row(file_id=2, loss=4.0)] * 2)
+    without_file_id = {name: data_type for name, data_type in LOSS_ROW.items() if name != "file_id"}
+    write_file(inbox / "PLT_2.parquet", [loss_row(loss=4.0)] * 2, without_file_id)
     assert merge() == [(1, 8.0, 2, 1, 2)]
 
-    write_file(inbox / "1.parquet", [loss_row(file_id=1), loss_row(file_id=1, eventid=2, loss=None)])
+    write_file(inbox / "late.parquet", [loss_row(file_id=1), loss_row(file_id=1, eventid=2, loss=None)])
     with stop_before_commit():
         merge()
     assert merge() == [(1, 9.0, 3, 2, 2), (2, None, 1, 1, 1)]

@@ -8,14 +8,16 @@ from pathlib import Path
 
 import pytest
 
-from stormledger.layouts import LOSS_ROW, Layout
+from stormledger.layouts import loss_columns
 from stormledger.operators.exceedance import ep_table
 from stormledger.operators.location_changes import CHANGE
+from stormledger.plans.report_tables import LOB_PLT_COLUMNS
 from stormledger.settings import Simulation
 from stormledger.streaming import losses as streams
 from stormledger.streaming.alerts import raise_large_loss_alerts
+from stormledger.streaming.feeds import arriving_changes, arriving_losses
 from stormledger.streaming.locations import follow_location_changes
-from stormledger.streaming.runner import arriving_files, open_store
+from stormledger.streaming.runner import open_store
 from tests.support import (
     assert_same_rows,
     loss_row,
@@ -32,15 +34,17 @@ RUN = Simulation(years=5, samples=2)
 class Inbox:
     """A folder in which numbered files arrive, each a month after the one before."""
 
-    def __init__(self, spark, folder: Path, layout: Layout = LOSS_ROW, files_per_batch: int | None = None) -> None:
+    def __init__(self, spark, folder: Path, changes: bool = False, files_per_batch: int | None = None) -> None:
         folder.mkdir()
-        self._folder, self._layout, self._count = folder, layout, 0
-        self.stream = arriving_files(spark, str(folder), layout, files_per_batch)
+        self._folder, self._layout, self._count = folder, CHANGE if changes else loss_columns(*LOB_PLT_COLUMNS), 0
+        if changes:
+            self.stream = arriving_changes(spark, str(folder))
+        else:
+            self.stream = arriving_losses(spark, str(folder), LOB_PLT_COLUMNS, files_per_batch)
 
     def deliver(self, *rows: dict) -> None:
         self._count += 1
-        numbered = [{**row, "file_id": self._count} for row in rows]
-        path = write_file(self._folder / f"{self._count}.partial", numbered, self._layout)
+        path = write_file(self._folder / f"{self._count}.partial", rows, self._layout)
         os.utime(path, (self._count * 2_600_000,) * 2)
         os.rename(path, self._folder / f"{self._count}.parquet")
 
@@ -124,7 +128,7 @@ def test_either_perspective_may_arrive_first(spark, tmp_path):
 
 
 def test_late_and_repeated_changes_leave_the_latest_values(spark, tmp_path):
-    inbox = Inbox(spark, tmp_path / "in", CHANGE)
+    inbox = Inbox(spark, tmp_path / "in", changes=True)
 
     def after(*changes: tuple[int, int, str, int, float]) -> list[tuple]:
         inbox.deliver(*(dict(zip(CHANGE, (number, datetime(2026, 1, day), *rest))) for number, day, *rest in changes))
@@ -137,6 +141,17 @@ def test_late_and_repeated_changes_leave_the_latest_values(spark, tmp_path):
     assert after(*second) == [(1, 1, True, None, 2), (2, 4, False, 6.0, 2)]
 
 
+@pytest.mark.parametrize(
+    ("name", "columns", "message"),
+    [("1", LOB_PLT_COLUMNS[1:], "required column periodid"), ("latest", LOB_PLT_COLUMNS, "no file_id")],
+)
+def test_a_file_that_lacks_what_a_stream_needs_stops_it(spark, tmp_path, name, columns, message):
+    inbox = Inbox(spark, tmp_path / "in")
+    write_file(tmp_path / f"in/{name}.parquet", [loss_row()], loss_columns(*columns))
+    with pytest.raises(Exception, match=message):
+        raise_large_loss_alerts(inbox.stream, f"{tmp_path}/out").finish()
+
+
 def test_a_stream_refuses_tables_that_its_checkpoint_did_not_write(spark, tmp_path):
     inbox, store = Inbox(spark, tmp_path / "in"), open_store(spark, f"{tmp_path}/out")
     for _ in range(2):
