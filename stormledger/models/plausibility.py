@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stormledger.functions.amounts import add_up, clamp, or_zero
+from stormledger.functions.amounts import add_up, or_zero
 from stormledger.operators.joins import lookup
 from stormledger.operators.locations import PERILS, with_location_columns
 from stormledger.operators.losses import OCCURRENCE
-from stormledger.workspace import materialize
+from stormledger.workspace import materialize, materialize_and_measure
 
 # A group's effect is drawn towards 0 as if the group had this many further, ordinary losses.
 PRIOR_LOSSES = 2
@@ -17,49 +19,43 @@ PRIOR_LOSSES = 2
 # The spread of ordinary log damage ratios is never taken to be less than this.
 SMALLEST_SPREAD = 0.25
 
-# A loss counts towards an effect as at most this far out, so that it cannot explain itself away.
-FURTHEST_INFLUENCE = 3.0
-
-# The standard deviation of a normal distribution, in mean absolute deviations.
-NORMAL_SPREAD = 1.2533
-
 # Buildings are of one kind if they share their use, their construction and such a band of years.
 YEARS_PER_AGE_BAND = 20
 
 
+class _Effects(NamedTuple):
+    by_factor: dict[str, DataFrame]
+    spread: float
+
+
 def flag_implausible_losses(losses: DataFrame, locations: DataFrame, most_deviations: float = 4.0) -> DataFrame:
     """The loss rows to look at before a report goes out, each with a `reason` and what was expected.
 
     These are flagged by rule: a `negative_loss`, a loss at an `unknown_location`, one with
     `no_insured_value` for its peril, and one `above_insured_value`.
 
-    For the rest, the logarithm of the damage ratio (loss over insured value) is explained as a base for
-    the peril plus effects of the kind of building, the event and the zone. A loss is `unusually_high` or
-    `unusually_low` if its `score`, the remainder in robust standard deviations, exceeds `most_deviations`.
+    For the rest, the logarithm of the damage ratio (loss over insured value) is explained as its mean plus
+    effects of the kind of building, the event and the zone. A loss is `unusually_high` or `unusually_low`
+    if its `score`, the remainder in standard deviations, exceeds `most_deviations`.
     """
-    rows = materialize(_with_exposure(losses, locations))
     loss, value = F.col("loss"), F.col("insured_value")
     log_damage = F.when((loss > 0) & (loss <= value), F.log(loss / value))
+    rows, mean = materialize_and_measure(_with_exposure(losses, locations), or_zero(F.avg(log_damage)))
 
-    bases = rows.groupBy("peril").agg(F.avg(log_damage).alias("base"))
-    rows = lookup(rows, bases, "peril", "left")
-    effects: list[Column] = [F.col("base")]
-    for factor in ("building", "eventid", "zonecode"):
-        remainder = _limited(log_damage - add_up(effects))
-        effect = (F.sum(remainder) / (F.count(remainder) + PRIOR_LOSSES)).alias(f"{factor}_effect")
-        rows = lookup(rows, rows.groupBy(factor).agg(effect), factor, "left")
-        effects.append(or_zero(f"{factor}_effect"))
-
-    expected = add_up(effects)
-    spread = rows.agg(F.avg(F.abs(_limited(log_damage - expected))) * NORMAL_SPREAD).first()[0]
-    score = F.round((F.log(F.try_divide(loss, value)) - expected) / max(spread or 0.0, SMALLEST_SPREAD), 3)
+    buildings = _effect(_moments(rows, log_damage - mean, "building"), "building")
+    rows = lookup(rows, buildings, "building", "left")
+    effects = _fit_effects(rows, log_damage - mean - F.col("building_effect"), "eventid", "zonecode")
+    for factor, effect in effects.by_factor.items():
+        rows = lookup(rows, effect, factor, "left")
+
+    expected = mean + add_up(or_zero(f"{factor}_effect") for factor in ("building", *effects.by_factor))
+    score = F.round((F.log(F.try_divide(loss, value)) - expected) / effects.spread, 3)
     reason = (
         F.when(loss < 0, "negative_loss")
         .when(F.isnull("building"), "unknown_location")
         .when(value == 0, "no_insured_value")
         .when(loss > value, "above_insured_value")
-        .when(score > most_deviations, "unusually_high")
-        .when(score < -most_deviations, "unusually_low")
+        .when(F.abs(score) > most_deviations, F.when(score > 0, "unusually_high").otherwise("unusually_low"))
     )
     return rows.where(reason.isNotNull()).select(
         *OCCURRENCE,
@@ -73,8 +69,24 @@ def flag_implausible_losses(losses: DataFrame, locations: DataFrame, most_deviat
     )
 
 
-def _limited(remainder: Column) -> Column:
-    return clamp(remainder, -FURTHEST_INFLUENCE, FURTHEST_INFLUENCE)
+def _fit_effects(rows: DataFrame, amount: Column, *factors: str) -> _Effects:
+    """Fit each factor to what those before it leave of an amount. The rows themselves are read just once."""
+    cells, by_factor = materialize(_moments(rows, amount, *factors)), {}
+    for factor in factors:
+        by_factor[factor] = materialize(_effect(cells, factor))
+        explained = lookup(cells, by_factor[factor], factor, "left")
+        cells = explained.withColumn("mean", F.col("mean") - or_zero(f"{factor}_effect"))
+    spread = cells.agg(F.expr("sqrt(sum(size * (variance + mean * mean)) / sum(size))")).first()[0]
+    return _Effects(by_factor, max(spread or 0.0, SMALLEST_SPREAD))
+
+
+def _moments(rows: DataFrame, amount: Column, *keys: str) -> DataFrame:
+    cells = rows.where(amount.isNotNull()).groupBy(*keys)
+    return cells.agg(F.count("*").alias("size"), F.avg(amount).alias("mean"), F.var_pop(amount).alias("variance"))
+
+
+def _effect(cells: DataFrame, factor: str) -> DataFrame:
+    return cells.groupBy(factor).agg(F.expr(f"sum(size * mean) / (sum(size) + {PRIOR_LOSSES}) AS {factor}_effect"))
 
 
 def _with_exposure(losses: DataFrame, locations: DataFrame) -> DataFrame:

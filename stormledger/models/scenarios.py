@@ -16,6 +16,7 @@ from stormledger.settings import STANDARD_LOBS, Lobs
 from stormledger.workspace import materialize_and_measure
 
 EVENTS_PER_TASK = 50_000
+FEWEST_TASKS = 8
 
 
 def group_events(losses: DataFrame, lobs: Lobs = STANDARD_LOBS, scenarios: int = 8, seed: int = 1) -> DataFrame:
@@ -32,7 +33,8 @@ def group_events(losses: DataFrame, lobs: Lobs = STANDARD_LOBS, scenarios: int =
 
     vectors = profiles.withColumn("features", array_to_vector(F.array(*shares)))
     # The seeded start depends on where rows lie, so their layout is made a function of the data alone.
-    laid_out = vectors.repartition(math.ceil(event_count / EVENTS_PER_TASK), "eventid").sortWithinPartitions("eventid")
+    tasks = max(FEWEST_TASKS, math.ceil(event_count / EVENTS_PER_TASK))
+    laid_out = vectors.repartition(tasks, "eventid").sortWithinPartitions("eventid")
     grouped = KMeans(k=scenarios, seed=seed, predictionCol="scenario").fit(laid_out).transform(vectors)
     means = grouped.groupBy("scenario").agg(F.count("*"), *(F.avg(name).alias(f"mean_{name}") for name in shares))
     distance = F.sqrt(add_up((F.col(name) - F.col(f"mean_{name}")) ** 2 for name in shares))

@@ -25,7 +25,7 @@ from stormledger.workspace import materialize, materialize_and_measure
 Order = Sequence[Column | str]
 
 # A group that is known to be no larger than this is not worth cutting into parts.
-ROWS_IN_ONE_TASK = 500_000
+ROWS_IN_ONE_TASK = 1_000_000
 SMALLEST_BLOCK = 256
 
 # `monotonically_increasing_id` counts the rows of each partition from a multiple of this.

@@ -144,7 +144,8 @@ def write_lob_stats_of_files(
 ) -> DataFrame:
     """`write_lob_stats` for files that others may take away. Any that vanish are skipped and logged."""
     listed = {name: without_vanished(spark, list_parquet_files(spark, source)) for name, source in sources.items()}
-    losses = read_perspectives(spark, listed, LOB_STATS_COLUMNS, skip_vanished=True)
+    folders = {name: source for name, source in sources.items() if isinstance(source, str)}
+    losses = read_perspectives(spark, listed | folders, LOB_STATS_COLUMNS, skip_vanished=True)
     table = write_lob_stats(losses, folder, simulation, lobs)
     for files in listed.values():
         without_vanished(spark, files)

@@ -13,7 +13,7 @@ MOVES_PER_THREAD = 16
 MOST_THREADS = 32
 
 # The names that a finished or interrupted write leaves in its folder.
-WRITTEN_BY_SPARK = r"part-.*|\w+=.*|_SUCCESS|_temporary|_started_.*|_committed_.*|__magic.*|\.spark-staging.*|\..*\.crc"
+WRITTEN_BY_SPARK = r"part-.*|\w+=.*|_SUCCESS|_temporary|__magic.*|\.spark-staging.*|\..*\.crc"
 
 
 class Files:

@@ -76,6 +76,14 @@ def test_values_that_differ_on_every_run_are_fixed_before_the_sort(spark):
     assert tuples(in_order, "key", "amount") == tuples(in_order, "key", "amount")
 
 
+def test_results_are_the_same_after_all_shuffle_output_is_lost(spark, rows):
+    result = with_running_sum(rank_sums(table(spark, rows, LAYOUT), largest_first()), "amount")
+    before = sorted(result.collect())
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(result.collect()) == before
+
+
 def test_a_step_is_zero_where_a_value_is_lacking(spark):
     numbered = number_rows(table(spark, [(1, "", 9.0), (2, "", 5.0), (3, "", None), (4, "", 1.0)], LAYOUT), ["key"])
     assert_same_rows(with_step(numbered, "amount", "step").select("key", "step"), enumerate([0.0, -4.0, 0.0, 0.0], 1))
