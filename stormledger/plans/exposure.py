@@ -73,10 +73,12 @@ class _LoadedTable(NamedTuple):
 def load_location_file(spark: SparkSession, path: str, load: Load) -> DataFrame:
     """`load_exposure` for a tab-separated location file, or one already parsed into a .parquet table."""
     if path.rstrip("/").endswith(".parquet"):
-        return load_exposure(read_parquet(spark, path), load)
+        return load_exposure(read_parquet(spark, path, load.required_columns), load)
     required = {name: LOCATION_FILE[name] for name in load.required_columns}
     parsed = parse_location_file(read_lines(spark, path), required)
-    return load_exposure(parsed.quarantine(f"{load.rejects}/malformed"), load)
+    held = load_exposure(parsed.records, load)
+    parsed.quarantine(f"{load.rejects}/malformed")
+    return held
 
 
 def load_exposure(locations: DataFrame, load: Load) -> DataFrame:

@@ -5,7 +5,7 @@ A step normally holds just the changed rows, so its cost follows the change and
 and then one holds the whole tables, which keeps the number of folders to read small.
 
 One job at a time may write to a store. Nothing is deleted here: folders before the latest whole
-step are no longer read, and can be left to the storage's retention rules.
+step are no longer read, and can be removed once their readers have finished.
 """
 
 from __future__ import annotations
@@ -55,7 +55,7 @@ def keyed_table(name: str, layout: Layout, keys: Sequence[str]) -> Table:
 
 
 def summed_table(name: str, layout: Layout, keys: Sequence[str], **others: Callable[[str], Column]) -> Table:
-    """A table in which a step's rows add to stored rows of the same key. `others` are the aggregates but sums."""
+    """A table in which a step's rows add to stored rows of the same key. `others` are columns that do not add."""
 
     def add_up(rows: DataFrame) -> DataFrame:
         amounts = [column for column in layout if column not in keys]
@@ -117,6 +117,8 @@ class Store:
             steps = finished + steps
             if finished and finished[0].whole:
                 break
+        if steps and not (steps[0].whole and steps[0].number + len(steps) == steps[-1].number + 1):
+            raise RuntimeError(f"steps that are still needed have been removed from {self._path}")
         return steps
 
     def _fold(

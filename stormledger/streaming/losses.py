@@ -54,7 +54,7 @@ AAL_STATE_PARTITIONS = 2
 
 
 def maintain_plt(losses: DataFrame, output: str, interval: str | None = None) -> LiveTable:
-    """Keep the period loss table by line current. Each batch raises stored keys and inserts new ones."""
+    """Keep the period loss table by line current. Each batch adds to stored keys and inserts new ones."""
 
     def changes(batch: DataFrame, _: Store) -> dict[Table, DataFrame]:
         return {PLT: sum_losses(with_millisecond_dates(batch), LOB_PLT_KEYS)}

@@ -44,11 +44,15 @@ def test_a_store_folds_its_steps_and_readers_keep_their_view(spark, tmp_path):
     assert {path.split("/")[-3][:8] for path in views[4].inputFiles()} == {"00000003", "00000004"}
 
 
-def test_two_writers_of_one_step_are_noticed(spark, tmp_path):
-    for writer in ("a", "b"):
-        (tmp_path / f"00000000-whole-{writer}").mkdir()
-        (tmp_path / f"00000000-whole-{writer}" / MARKER).touch()
-    with pytest.raises(RuntimeError, match="two jobs"):
+@pytest.mark.parametrize(
+    ("steps", "message"),
+    [(["0-whole-a", "0-whole-b"], "two jobs"), (["1-changes-a"], "removed"), (["0-whole-a", "2-changes-b"], "removed")],
+)
+def test_a_store_with_a_doubled_or_missing_step_is_refused(spark, tmp_path, steps, message):
+    for step in steps:
+        (tmp_path / step).mkdir()
+        (tmp_path / step / MARKER).touch()
+    with pytest.raises(RuntimeError, match=message):
         Store(spark, str(tmp_path)).next_step()
 
 
