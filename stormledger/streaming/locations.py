@@ -6,16 +6,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormledger.operators.location_changes import VERSION, changed_versions, latest_versions
-from stormledger.sources.store import keyed_table
+from stormledger.sources.store import Store, Table
 from stormledger.streaming.runner import LiveTable, keep_current
 
-LATEST_VALUES = keyed_table("latest_values", {**VERSION, "change_count": "bigint"}, ["locnum"])
+
+def _latest_values(versions: DataFrame) -> DataFrame:
+    return latest_versions(versions, F.sum("change_count").alias("change_count"))
+
+
+LATEST_VALUES = Table("latest_values", {**VERSION, "change_count": "bigint"}, _latest_values)
 
 
 def follow_location_changes(
-    changes: DataFrame, output: str, interval: str | None = None, state_partitions: int | None = None
+    feed: DataFrame, output: str, interval: str | None = None, state_partitions: int | None = None
 ) -> LiveTable:
-    """Keep each location's latest values and number of changes, though changes come late or twice."""
-    distinct = changed_versions(changes).dropDuplicates(["change_id"])
-    latest = latest_versions(distinct, F.count("*").alias("change_count"))
-    return keep_current(latest, LATEST_VALUES, output, "update", interval, state_partitions=state_partitions)
+    """Keep each location's latest values and number of changes, though changes come late or twice.
+
+    The state remembers in which batches each change has arrived, and a change counts in the first of them.
+    Unlike `dropDuplicates`, that aggregate merges the copies of a change before they are shuffled.
+    """
+    arrivals = changed_versions(feed).withColumn("batch_time", F.current_timestamp())
+    seen = arrivals.groupBy(*VERSION).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+
+    def changes(batch: DataFrame, _: Store) -> dict[Table, DataFrame]:
+        return {LATEST_VALUES: _latest_values(batch.where("is_new").withColumn("change_count", F.lit(1)))}
+
+    return keep_current(seen, LATEST_VALUES, output, "update", interval, changes, state_partitions)

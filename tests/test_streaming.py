@@ -127,7 +127,8 @@ def test_either_perspective_may_arrive_first(spark, tmp_path):
     assert states() == {1: "matched", None: "gross_higher"}
 
 
-def test_late_and_repeated_changes_leave_the_latest_values(spark, tmp_path):
+@pytest.mark.parametrize("stop", [stop_before_commit, stop_after_commit])
+def test_late_and_repeated_changes_leave_the_latest_values(spark, tmp_path, stop):
     inbox = Inbox(spark, tmp_path / "in", changes=True)
 
     def after(*changes: tuple[int, int, str, int, float]) -> list[tuple]:
@@ -138,6 +139,8 @@ def test_late_and_repeated_changes_leave_the_latest_values(spark, tmp_path):
     first = [(1, 5, "delete", 1, 3.0), (2, 5, "upsert", 2, 4.0), (2, 5, "upsert", 2, 4.0)]
     assert after(*first) == [(1, 1, True, None, 1), (2, 2, False, 4.0, 1)]
     second = [*first, (3, 4, "upsert", 1, 5.0), (4, 5, "upsert", 2, 6.0), (5, 9, "purge", 2, 7.0)]
+    with stop():
+        after(*second)
     assert after(*second) == [(1, 1, True, None, 2), (2, 4, False, 6.0, 2)]
 
 
