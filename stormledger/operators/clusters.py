@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stormledger.operators.joins import broadcast_if_small
+from stormledger.operators.components import with_component
 from stormledger.operators.locations import WIND, has_coordinates
-from stormledger.workspace import materialize, materialize_and_measure
+from stormledger.workspace import materialize
 
 CELLS_PER_DEGREE = 64
 
@@ -43,42 +43,13 @@ def exposure_clusters(locations: DataFrame, cells_per_degree: int = CELLS_PER_DE
         .select(F.array_min("nodes").alias("node"), F.explode("nodes").alias("neighbour"))
     )
     return (
-        merge_connected(cells, touching)
-        .groupBy("node")
+        with_component(cells, "node", touching)
+        .groupBy("component")
         .agg(
             F.min("first_line_no").alias("first_line_no"),
             F.count("*").alias("cell_count"),
             F.sum("line_count").alias("line_count"),
             F.sum("wind_value").alias("wind_value"),
         )
-        .drop("node")
+        .drop("component")
     )
-
-
-def merge_connected(rows: DataFrame, edges: DataFrame) -> DataFrame:
-    """Give the same `node` to all rows whose nodes the undirected edges (`node`, `neighbour`) connect.
-
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into whichever of itself
-    and its neighbours has the least hash, and the edges follow. A fresh hash per step shrinks the graph
-    by a constant factor on average, so even a long chain takes logarithmically many steps.
-    """
-    ends = ("node", "neighbour")
-    step = 0
-    while True:
-        between = edges.where(F.col("node") != F.col("neighbour")).select(F.least(*ends), F.greatest(*ends))
-        edges, edge_count = materialize_and_measure(between.toDF(*ends).distinct(), F.count("*"))
-        if edge_count == 0:
-            return rows
-
-        step += 1
-        either_end = F.explode(F.array(*ends))
-        choices = edges.select(either_end.alias("member"), either_end.alias("choice"))
-        leader = F.min_by("choice", F.xxhash64(F.lit(step), "choice")).alias("leader")
-        leaders = broadcast_if_small(choices.groupBy("member").agg(leader))
-        rows = _follow(rows, "node", leaders)
-        edges = _follow(_follow(edges, "node", leaders), "neighbour", leaders)
-
-
-def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    led = rows.join(leaders.toDF(column, "leader"), column, "left")
-    return led.withColumn(column, F.coalesce("leader", column)).drop("leader")

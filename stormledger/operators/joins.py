@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,10 +32,34 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return joined.drop(*twins.values())
 
 
+@dataclass(frozen=True)
+class Dimension:
+    """The smaller side of a join, stored and measured once for any number of joins."""
+
+    rows: DataFrame
+    is_small: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Dimension:
+        variable = [field.name for field in rows.schema if type_kind(field.dataType) in ("text", "other")]
+        contents = [f"coalesce(octet_length(CAST({quoted(name)} AS STRING)), 0)" for name in variable]
+        row_bytes = " + ".join([str(8 * (1 + len(rows.columns) + len(variable))), *contents])
+        stored, size = materialize_and_measure(rows, F.expr(f"coalesce(sum({row_bytes}), 0)"))
+        return cls(stored, size <= BROADCAST_BYTES)
+
+    def renamed(self, *names: str) -> Dimension:
+        return Dimension(self.rows.toDF(*names), self.is_small)
+
+    def join(self, facts: DataFrame, key: str, how: str = "inner") -> DataFrame:
+        if self.is_small:
+            return facts.join(F.broadcast(self.rows), key, how)
+        return _salted_join(facts, self.rows, key, how)
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """One side of a join, stored and measured, and marked for broadcast only if it has proved small."""
-    stored, is_small = _measure(rows)
-    return F.broadcast(stored) if is_small else stored
+    side = Dimension.of(rows)
+    return F.broadcast(side.rows) if side.is_small else side.rows
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -43,16 +68,7 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner")
     The dimension is measured first. A small one is broadcast, which leaves the facts where they are.
     A large one is joined by a shuffle, with the hot keys of the facts spread over all tasks.
     """
-    stored, is_small = _measure(dimension)
-    return facts.join(F.broadcast(stored), key, how) if is_small else _salted_join(facts, stored, key, how)
-
-
-def _measure(rows: DataFrame) -> tuple[DataFrame, bool]:
-    variable = [field.name for field in rows.schema if type_kind(field.dataType) in ("text", "other")]
-    contents = [f"coalesce(octet_length(CAST({quoted(name)} AS STRING)), 0)" for name in variable]
-    row_bytes = " + ".join([str(8 * (1 + len(rows.columns) + len(variable))), *contents])
-    stored, size = materialize_and_measure(rows, F.expr(f"coalesce(sum({row_bytes}), 0)"))
-    return stored, size <= BROADCAST_BYTES
+    return Dimension.of(dimension).join(facts, key, how)
 
 
 def _salted_join(facts: DataFrame, dimension: DataFrame, key: str, how: str) -> DataFrame:
