@@ -22,7 +22,8 @@ HOMOGLYPHS = {
     "ΑΒΕΖΗΙΚΜΝΟΡΤΥΧ": "ABEZHIKMNOPTYX",
     "。−": ".-",
 }
-INVISIBLE = "­͏​-‏‪-‮⁠-⁩⃣︀-️﻿"
+# Soft hyphens, joiners, zero-width spaces, direction marks, keycaps and variation selectors.
+INVISIBLE = "\u00ad\u034f\u200b-\u200f\u202a-\u202e\u2060-\u2069\u20e3\ufe00-\ufe0f\ufeff"
 
 # Zero to nine in English, German, French and Spanish.
 DIGIT_NAMES = (
@@ -57,8 +58,8 @@ def _glyph_table() -> dict[int, str]:
     table = {ord(glyph): plain for glyphs, plains in HOMOGLYPHS.items() for glyph, plain in zip(glyphs, plains)}
     for code in (*range(0xA0, 0xC0), *range(0x180, 0x3400), *range(0xFE00, 0x10000), *range(0x1D400, 0x1F200)):
         glyph = chr(code)
-        category = unicodedata.category(glyph)
-        plain = {"Zs": " ", "Pd": "-"}.get(category) or str(unicodedata.digit(glyph, unicodedata.normalize("NFKC", glyph)))
+        unstyled = str(unicodedata.digit(glyph, unicodedata.normalize("NFKC", glyph)))
+        plain = {"Zs": " ", "Pd": "-"}.get(unicodedata.category(glyph), unstyled)
         if len(plain) == 1 and plain.isascii():
             table[code] = plain
     return table

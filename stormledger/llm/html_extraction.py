@@ -22,12 +22,14 @@ from stormledger.llm.documents import text_or_empty, with_fields
 from stormledger.llm.dom_features import FEATURE_BITS, node_features
 from stormledger.llm.page_layouts import composed_pages
 from stormledger.llm.tree_model import Forest, TreeModel, train
+from stormledger.workspace import materialize
 
 BOILERPLATE, WRAPPER, ARTICLE = STATES = range(3)
 
 # Training reads a sample of so many pages, of at most so many bytes each. Extraction has no such bounds.
 TRAINING_PAGES = 2500
 TRAINING_PAGE_BYTES = 2**17
+PAGES_PER_TASK = 400
 
 PROSE_TAGS = dom.HEADINGS | {dom.TEXT, "p", "blockquote", "pre", "ul", "ol", "li"}
 
@@ -75,13 +77,14 @@ def train_page_model(labelled: DataFrame, sample_pages: int = TRAINING_PAGES, ep
             }
             yield pa.record_batch(columns)
 
-    usable = labelled.where(F.col("text").isNotNull()).select(_html().alias("html"), F.make_valid_utf8("text").alias("text"))
-    sample = _sample(usable, sample_pages).repartition(labelled.sparkSession.sparkContext.defaultParallelism)
+    usable = labelled.select(_html().alias("html"), F.make_valid_utf8("text").alias("text")).dropna()
+    sample = _sample(usable, sample_pages)
     encoded = "draw bigint, parents array<bigint>, depths array<bigint>, features binary, states binary"
     examples = []
     for page in sorted(sample.mapInArrow(encode, encoded).collect()):
         features = np.frombuffer(page.features, np.uint16).reshape(len(page.parents), -1)
-        examples.append((Forest(np.array(page.parents), np.array(page.depths), features), np.frombuffer(page.states, np.int8)))
+        tree = Forest(np.array(page.parents), np.array(page.depths), features)
+        examples.append((tree, np.frombuffer(page.states, np.int8)))
     return train(examples, 2**FEATURE_BITS, len(STATES), epochs)
 
 
@@ -97,7 +100,7 @@ def training_pages(pages: DataFrame, own_pages: int = 250, layouts: int = 2000)
 
     own = _sample(pages.select(_html().alias("html")).where(F.col("html").contains("<article")), own_pages)
     labelled = with_fields(own.select("html"), F.struct(marked_text("html").alias("text")))
-    return labelled.unionByName(composed_pages(pages.sparkSession, layouts))
+    return materialize(labelled.unionByName(composed_pages(pages.sparkSession, layouts)))
 
 
 def _html() -> Column:
@@ -108,7 +111,8 @@ def _sample(pages: DataFrame, count: int) -> DataFrame:
     """Distinct pages with the least hashes. Only the hashes are ranked, so no task sends on pages in vain."""
     drawn = pages.where(F.octet_length("html") <= TRAINING_PAGE_BYTES).withColumn("draw", F.xxhash64(*pages.columns))
     chosen = drawn.select("draw").distinct().orderBy("draw").limit(count)
-    return drawn.join(F.broadcast(chosen), "draw", "left_semi").dropDuplicates(["draw"])
+    sample = drawn.join(F.broadcast(chosen), "draw", "left_semi").dropDuplicates(["draw"])
+    return sample.repartition(1 + count // PAGES_PER_TASK)
 
 
 def _forest(nodes: dom.Nodes) -> Forest:

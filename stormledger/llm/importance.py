@@ -7,9 +7,11 @@ log weights and keeping the k largest draws k documents without replacement, in
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from string import punctuation
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,10 @@ from stormledger.session import map_concurrently
 from stormledger.workspace import materialize_and_measure
 
 BUCKETS = 2**16
-PRIOR_COUNT = 20.0
+PRIOR_COUNT = 5.0
+CHANCE_DEVIATIONS = 2.0
+# A document below this log weight has under a twentieth of an ordinary one's chance to be drawn.
+NEGLIGIBLE_LOG_WEIGHT = -3.0
 
 # A token is a run of ASCII punctuation or of other visible characters. Case is kept, as it tells of quality.
 TOKEN_CLASSES = WORD_BYTES * (2 - bytes_except(punctuation.encode()))
@@ -55,61 +60,76 @@ class ImportanceModel:
         return log_weight(text)
 
 
+class SampleShare(NamedTuple):
+    """Bounds on the share of the rows to draw. Within them, as many are drawn as have more than negligible weight."""
+
+    least: float
+    most: float
+
+
 def fit_importance(
-    target: DataFrame, raw: DataFrame, buckets: int = BUCKETS, prior_count: float = PRIOR_COUNT
+    target: DataFrame, raw: DataFrame, buckets: int = BUCKETS, tolerance: float = 0.25
 ) -> ImportanceModel:
     """Count the n-grams of all texts of both tables. Each task sends on one count per bucket, whatever it read.
 
-    The target model is smoothed towards the raw one, as if each bucket had been seen `prior_count` more
-    times in just the raw proportion. A bucket with little evidence then says nothing, and with an empty
-    table all weights are 1.
+    The target model is smoothed towards the raw one. Any sample strays from the raw proportions, by
+    chance and by its mix of languages and topics, so a count only departs from them by what exceeds two
+    standard deviations plus the share `tolerance`. With an empty table all weights are 1.
     """
     in_target, in_raw = map_concurrently(raw.sparkSession, lambda docs: _count_features(docs, buckets), [target, raw])
-    expected = in_raw * (in_target.sum() / max(in_raw.sum(), 1))
-    return ImportanceModel(np.log((in_target + prior_count) / (expected + prior_count)))
+    raw_model = in_raw * (in_target.sum() / max(in_raw.sum(), 1)) + PRIOR_COUNT
+    excess = in_target + PRIOR_COUNT - raw_model
+    allowance = CHANCE_DEVIATIONS * np.sqrt(raw_model) + tolerance * raw_model
+    target_model = raw_model + excess - np.clip(excess, -allowance, allowance)
+    return ImportanceModel(np.log(target_model / target_model.sum()) - np.log(raw_model / raw_model.sum()))
 
 
-def fit_to_labels(docs: DataFrame, labels: DataFrame) -> tuple[ImportanceModel, float]:
-    """A model whose target is the documents labelled with `quality` 1, and their share of the labelled ones.
+def fit_to_labels(docs: DataFrame, labels: DataFrame) -> tuple[ImportanceModel, SampleShare]:
+    """A model whose target is the documents labelled with `quality` 1, and bounds on the share of such documents.
 
-    Null labels and those of absent documents are ignored, and of contradicting labels the lowest counts.
-    Without any label the share is 1.
+    The bounds lie three standard errors around their share of the labelled ones, and are 1 without any
+    label. Null labels and those of absent documents are ignored; of contradicting ones the lowest counts.
     """
     known = labels.where(F.col("quality").isNotNull()).groupBy("doc_id").agg((F.min("quality") == 1).alias("is_good"))
     labelled = lookup(docs.select("doc_id", "text"), known, "doc_id")
-    share = labelled.agg(F.coalesce(F.avg(F.col("is_good").cast("double")), F.lit(1.0))).first()[0]
-    return fit_importance(labelled.where("is_good"), docs), share
+    good, total = labelled.agg(F.count_if("is_good"), F.count("*")).first()
+    share = good / total if total else 1.0
+    margin = 3 * math.sqrt(share * (1 - share) / max(total, 1))
+    bounds = SampleShare(max(share - margin, 0.0), min(share + margin, 1.0))
+    return fit_importance(labelled.where("is_good"), docs), bounds
 
 
-def resample(docs: DataFrame, model: ImportanceModel, share: float, seed: int = 0) -> DataFrame:
+def resample(docs: DataFrame, model: ImportanceModel, share: SampleShare, seed: int = 0) -> DataFrame:
     """`doc_id`, `log_weight`, `sample_key` (the log weight plus Gumbel noise) and `kept` for every row.
 
-    The k largest keys are kept, k being `share` of the rows, rounded. The noise is a hash of seed, id and
-    text, so a rerun draws the same sample. Repeated rows tie, and a tie with the k-th key is kept. Null
-    and empty texts have weight 1. Other columns are ignored.
+    The k largest keys are kept, with k as `share` decides. The noise is a hash of seed, id and text, so
+    a rerun draws the same sample. Repeated rows tie, and a tie with the k-th key is kept. Null and empty
+    texts have weight 1. Other columns are ignored.
     """
     return _draw(docs, model, share, seed).select("identity.doc_id", "log_weight", "sample_key", "kept")
 
 
-def keep_resampled(docs: DataFrame, model: ImportanceModel, share: float, seed: int = 0) -> DataFrame:
+def keep_resampled(docs: DataFrame, model: ImportanceModel, share: SampleShare, seed: int = 0) -> DataFrame:
     """The rows that `resample` keeps, unchanged."""
     return without(docs, _draw(docs, model, share, seed).where(~F.col("kept")).select("identity"))
 
 
-def _draw(docs: DataFrame, model: ImportanceModel, share: float, seed: int) -> DataFrame:
-    if not 0 <= share <= 1:
-        raise ValueError(f"share must lie between 0 and 1, not {share}")
+def _draw(docs: DataFrame, model: ImportanceModel, share: SampleShare, seed: int) -> DataFrame:
+    if not 0 <= share.least <= share.most <= 1:
+        raise ValueError(f"the bounds of a share must rise from 0 to 1 at most, not {share}")
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "identity"), 12) + 0.5) / 2.0**52
     weighed = docs.select(identity().alias("identity"), model.log_weight(text_or_empty()).alias("log_weight"))
-    keyed = weighed.withColumn("sample_key", F.col("log_weight") - F.log(-F.log(uniform)))
-    keyed, row_count = materialize_and_measure(keyed, F.count("*"))
+    keyed, (rows, weighty) = materialize_and_measure(
+        weighed.withColumn("sample_key", F.col("log_weight") - F.log(-F.log(uniform))),
+        F.array(F.count("*"), F.count_if(F.col("log_weight") > NEGLIGIBLE_LOG_WEIGHT)),
+    )
 
-    sample_size = round(share * row_count)
+    sample_size = round(min(max(weighty, share.least * rows), share.most * rows))
     if sample_size == 0:
         return keyed.withColumn("kept", F.lit(False))
-    ranked = number_rows(keyed.select("sample_key", F.monotonically_increasing_id().alias("tie")), [F.desc("sample_key"), "tie"])
-    last_key = ranked.where(F.col("row_no") == sample_size).collect()[0].sample_key
-    return keyed.withColumn("kept", F.col("sample_key") >= last_key)
+    keys = keyed.select("sample_key", F.monotonically_increasing_id().alias("place"))
+    (last,) = number_rows(keys, [F.desc("sample_key"), "place"]).where(F.col("row_no") == sample_size).collect()
+    return keyed.withColumn("kept", F.col("sample_key") >= last.sample_key)
 
 
 def _tokenised(texts: pa.Array) -> Iterator[Tokens]:
@@ -122,8 +142,11 @@ def _features(tokens: Tokens, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     previous = np.roll(hashes, 1)
     previous[tokens.bounds[:-1][tokens.counts() > 0]] = 0
     pairs = np.where(previous == hashes, STAMMER, previous * np.uint64(ODD_MULTIPLIER) + hashes)
-    singles, pairs = (((values >> 32) * np.uint64(buckets) >> 32).astype(np.int64) for values in (hashes, scramble(pairs)))
-    return singles, pairs
+    return _bucket(hashes, buckets), _bucket(scramble(pairs), buckets)
+
+
+def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    return ((hashes >> 32) * np.uint64(buckets) >> 32).astype(np.int64)
 
 
 def _count_features(docs: DataFrame, buckets: int) -> np.ndarray:

@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 FILLER = "lorem ipsum dolor sit amet consectetur adipiscing elit sed do eiusmod tempor ut labore et magna".split()
+PARAGRAPHS = ["<p>{}</p>"] * 6 + ['<p class="x">{}</p>', "<div>{}</div>", '<div class="x">{}</div>', "{}<br><br>"]
+HEADLINES = ["<h1>{}</h1>"] * 6 + ["<h2>{}</h2>"]
 
 # For each part of a page, the elements made for it and the classes that it usually gets.
 PARTS = {
@@ -60,7 +62,7 @@ class _Site:
         self._has_opaque_classes = self._sometimes(0.5)
         self._paragraph_words = chance.choice([8, 25, 50, 90])
         self._punctuated = chance.choice([0.3, 0.9, 1, 1])
-        self._paragraph = chance.choice(["<p>{}</p>"] * 6 + ['<p class="x">{}</p>', "<div>{}</div>", '<div class="x">{}</div>', "{}<br><br>"])
+        self._paragraph = chance.choice(PARAGRAPHS)
         self.main_text: list[str] = []
 
     def page(self) -> str:
@@ -79,7 +81,7 @@ class _Site:
     def _article(self) -> str:
         if self._sometimes(0.02):
             return ""
-        headline = self._kept(self._chance.choice(["<h1>{}</h1>"] * 6 + ["<h2>{}</h2>"]), 2, 14) * 1 if self._sometimes(0.9) else ""
+        headline = self._kept(self._chance.choice(HEADLINES), 2, 14) if self._sometimes(0.9) else ""
         if headline and self._sometimes(0.25):
             headline = self._part("heading", headline + self._some({self._byline: 0.3}))
         sections = [self._section() for _ in range(self._chance.choice([1, 1, 1, 1, 2, 3]))]
@@ -125,7 +127,8 @@ class _Site:
         return self._part("menu", self._links(2))
 
     def _notice(self) -> str:
-        return self._part("notice", self._sentence(6, 40) + self._chance.choice(["", " <a>ok</a>", "<button>ok</button>"]))
+        answer = self._chance.choice(["", " <a>ok</a>", "<button>ok</button>"])
+        return self._part("notice", self._sentence(6, 40) + answer)
 
     def _advert(self) -> str:
         form = self._chance.choice(["{}", "{}", "<a>{}</a>", "{} <a>more</a>", "<p>{}</p>"])

@@ -69,7 +69,8 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's measures of repetition, the rules that it breaks, and whether it is kept."""
     judged = apply_quality_rules(read_table(spark, folder, "documents"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return judged.select("doc_id", *counts, "base_failed", "kept", F.array_join("failed_rules", ",").alias("failed_rules"))
+    failed_rules = F.array_join("failed_rules", ",").alias("failed_rules")
+    return judged.select("doc_id", *counts, "base_failed", "kept", failed_rules)
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:

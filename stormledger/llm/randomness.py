@@ -48,10 +48,9 @@ def assess(token: Column) -> Column:
 
     The encoding is the narrowest that has all the token's characters; without one the result is null.
     """
-    fits = [
-        F.when(F.btrim(token, F.lit(letters)) == "", F.struct(F.lit(name).alias("name"), F.lit(letters).alias("letters")))
-        for name, letters in ENCODINGS.items()
-    ]
+
+    def if_written_in(name: str, letters: Column) -> Column:
+        return F.when(F.btrim(token, letters) == "", F.struct(F.lit(name).alias("name"), letters.alias("letters")))
 
     def graded(encoding: Column) -> Column:
         p_values = battery(token, encoding["letters"]).values()
@@ -66,7 +65,7 @@ def assess(token: Column) -> Column:
         )
         return F.when(encoding.isNotNull(), result)
 
-    return let(F.coalesce(*fits), graded)
+    return let(F.coalesce(*(if_written_in(name, F.lit(letters)) for name, letters in ENCODINGS.items())), graded)
 
 
 def battery(token: Column, alphabet: Column) -> dict[str, Column]:
@@ -88,7 +87,8 @@ def battery(token: Column, alphabet: Column) -> dict[str, Column]:
     def over_neighbours(term: Callable[[Column, Column], Column]) -> Column:
         centred = F.transform(F.split(token, ""), lambda symbol: F.position(symbol, alphabet) - (size + 1) / 2)
         pairs = F.length(token) - 1
-        return let(centred, lambda xs: array_sum(F.zip_with(F.slice(xs, 1, pairs), F.slice(xs, 2, pairs), term), "double"))
+        terms = let(centred, lambda values: F.zip_with(F.slice(values, 1, pairs), F.slice(values, 2, pairs), term))
+        return array_sum(terms, "double")
 
     by_symbol = F.transform(F.split(alphabet, ""), lambda s: misfit(length - F.length(F.replace(token, s)), F.lit(1)))
     classes = ("[a-z]", "[A-Z]", "[^a-zA-Z]")

@@ -53,8 +53,9 @@ def apply_quality_rules(docs: DataFrame, limits: QualityLimits = QualityLimits()
         **base,
         "symbols": F.col("n_symbols") > limits.symbols_per_word * words,
         "repeated_lines": F.col("dup_line_chars") > limits.dup_line_char_share * chars,
-        **{f"repeated_{n}grams": F.col(_ngram_column(n)) > most * chars for n, most in limits.ngram_char_shares.items()},
     }
+    for length, share in limits.ngram_char_shares.items():
+        rules[f"repeated_{length}grams"] = F.col(_ngram_column(length)) > share * chars
     failed = F.array_compact(F.array(*(F.when(broken, name) for name, broken in rules.items())))
     measured = with_fields(docs, measure_repetition(text_or_empty(), sorted(limits.ngram_char_shares)))
     return measured.withColumns(

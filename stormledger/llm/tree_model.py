@@ -71,7 +71,8 @@ def train(
     """Maximise the penalised likelihood of the given states of some trees, by AdaGrad on small batches."""
     model = TreeModel(np.zeros((features, states)), np.zeros((states, states)))
     node_steps, edge_steps = np.ones_like(model.node_weights), np.ones_like(model.edge_weights)
-    batches = [_Batch(examples[first : first + TREES_PER_STEP], states) for first in range(0, len(examples), TREES_PER_STEP)]
+    firsts = range(0, len(examples), TREES_PER_STEP)
+    batches = [_Batch(examples[first : first + TREES_PER_STEP], states) for first in firsts]
     random = np.random.default_rng(seed)
     for _ in range(epochs):
         for number in random.permutation(len(batches)):

@@ -62,8 +62,9 @@ def contamination(docs: list[Document], items: list[Document], length: int = 10)
 
 
 def pattern_secrets(text: str | None) -> list[tuple]:
+    assignment = r"""(?ia)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [
-        ("assign", r"""(?ia)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+        ("assign", assignment, 2, 8),
         ("access", "AKIA[A-Z0-9]+", 0, 16),
         ("hex", "[0-9a-f]+", 0, 32),
     ]
@@ -141,7 +142,8 @@ def plain_personal_data(text: str | None) -> list[tuple]:
         ("card", r"[0-9]([\x20-]?[0-9])+", is_card),
         ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: 8 <= len(digits(value)) <= 15),
     ]
-    return [(kind, *m.span()) for kind, pattern, holds in rules for m in re.finditer(pattern, text or "") if holds(m[0])]
+    text = text or ""
+    return [(kind, *m.span()) for kind, pattern, holds in rules for m in re.finditer(pattern, text) if holds(m[0])]
 
 
 def simhash(text: str | None, length: int = 4) -> int:

@@ -59,7 +59,8 @@ def test_span_reports(spark, folder, docs, query, find, kinds):
     assert len(rows) == len(docs) and any(row.spans for row in rows.values())
     for doc_id, text in docs:
         spans = find(text)
-        assert rows[doc_id][1:-1] == (*(sum(span[0] == kind for span in spans) for kind in kinds), digest(listed(spans)))
+        by_kind = [sum(span[0] == kind for span in spans) for kind in kinds]
+        assert rows[doc_id][1:-1] == (*by_kind, digest(listed(spans)))
         assert {listed([span]) for span in spans} <= set(rows[doc_id].spans.split(","))
         assert re.search("[0-9@]", text) or not rows[doc_id].spans
 
