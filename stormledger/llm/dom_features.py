@@ -5,6 +5,8 @@ No feature depends on the language of the text.
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 
 from stormledger.llm.arrays import ODD_MULTIPLIER, group, prefix_sums, run_starts, scramble
@@ -29,6 +31,8 @@ HINTS = {
     "hidden": "hidden",
 }
 HINT_BITS = {word: 1 << bit for bit, words in enumerate(HINTS.values()) for word in words.split()}
+# These also count inside a longer word, such as commentlist.
+HINT_STEM = re.compile("advert|breadcrumb|comment(?!ary)|cookie|footer|menu|newsletter|related|sidebar|sponsor")
 
 
 def node_features(nodes: Nodes) -> np.ndarray:
@@ -43,7 +47,7 @@ def node_features(nodes: Nodes) -> np.ndarray:
 
     spellings = {names: number for number, names in enumerate(dict.fromkeys(nodes.names))}
     naming = np.array([spellings[names] for names in nodes.names])
-    hint = np.array([sum({HINT_BITS.get(word, 0) for word in names.split()}) for names in spellings])[naming]
+    hint = np.array([sum(set(map(_hint_bit, names.split()))) for names in spellings])[naming]
 
     _, look = group((tree.parents * len(TAGS) + tag) * len(spellings) + naming)
     alike = np.minimum(np.bincount(look)[look], 3)
@@ -66,6 +70,7 @@ def node_features(nodes: Nodes) -> np.ndarray:
     combinations = [
         (tag,),
         (hint,),
+        (shape, hint),
         (shape, tag),
         (shape, tag, tag[tree.parents]),
         (shape, tag, alike),
@@ -115,6 +120,11 @@ class _Tree:
         return np.select(cases, range(len(cases)), self.AFTER)
 
 
+def _hint_bit(word: str) -> int:
+    stem = HINT_STEM.search(word)
+    return HINT_BITS.get(stem[0] if stem else word, 0)
+
+
 def _share(part: np.ndarray, whole: np.ndarray, steps: tuple[float, ...]) -> np.ndarray:
     return np.digitize(part / np.maximum(whole, 1), steps)
 

@@ -27,7 +27,7 @@ from stormledger.workspace import materialize
 BOILERPLATE, WRAPPER, ARTICLE = STATES = range(3)
 
 # Training reads a sample of so many pages, of at most so many bytes each. Extraction has no such bounds.
-TRAINING_PAGES = 2500
+TRAINING_PAGES = 4000
 TRAINING_PAGE_BYTES = 2**17
 PAGES_PER_TASK = 400
 
@@ -88,7 +88,7 @@ def train_page_model(labelled: DataFrame, sample_pages: int = TRAINING_PAGES, ep
     return train(examples, 2**FEATURE_BITS, len(STATES), epochs)
 
 
-def training_pages(pages: DataFrame, own_pages: int = 250, layouts: int = 2000) -> DataFrame:
+def training_pages(pages: DataFrame, own_pages: int = 250, layouts: int = 3000) -> DataFrame:
     """Labelled pages for a crawl that has none: its own pages that label themselves, and `composed_pages`.
 
     Of a sample of `own_pages`, those are used that have a single <article> made of nothing but prose.

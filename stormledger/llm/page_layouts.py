@@ -14,7 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 FILLER = "lorem ipsum dolor sit amet consectetur adipiscing elit sed do eiusmod tempor ut labore et magna".split()
-PARAGRAPHS = ["<p>{}</p>"] * 6 + ['<p class="x">{}</p>', "<div>{}</div>", '<div class="x">{}</div>', "{}<br><br>"]
+PARAGRAPHS = [
+    *["<p>{}</p>"] * 7,
+    '<p class="x">{}</p>',
+    "<div>{}</div>",
+    '<div class="x">{}</div>',
+    '<div class="x"><p>{}</p></div>',
+    "{}<br><br>",
+]
 HEADLINES = ["<h1>{}</h1>"] * 6 + ["<h2>{}</h2>"]
 
 # For each part of a page, the elements made for it and the classes that it usually gets.
@@ -27,7 +34,7 @@ PARTS = {
     "related": ("aside section", "related related-posts recommended more-stories"),
     "share": ("div footer", "share social tags post-meta entry-footer"),
     "form": ("form", "newsletter search subscribe login"),
-    "comments": ("section div", "comments comment-list responses discussion post-comments"),
+    "comments": ("section div ol ul", "comments comment-list responses discussion post-comments"),
     "comment": ("article div li", "comment reply comment-body item"),
     "footer": ("footer", "footer site-footer bottom legal"),
     "article": ("article article main", "article post entry story content main-content"),
@@ -35,6 +42,7 @@ PARTS = {
     "body": ("div section", "entry-content article-body text story-body"),
     "wrapper": ("div main", "page wrapper container content row main has-sidebar"),
 }
+CELL_PARTS = {"header", "menu", "sidebar", "footer", "article", "wrapper"}
 
 
 def composed_pages(spark: SparkSession, count: int, seed: int = 0) -> DataFrame:
@@ -59,7 +67,7 @@ class _Site:
     def __init__(self, chance: random.Random) -> None:
         self._chance = chance
         self._semantic, self._named = chance.choice([0, 0, 0.6, 1]), chance.choice([0, 0.7, 1, 1])
-        self._has_opaque_classes = self._sometimes(0.5)
+        self._has_opaque_classes, self._in_table = self._sometimes(0.5), self._sometimes(0.15)
         self._paragraph_words = chance.choice([8, 25, 50, 90])
         self._punctuated = chance.choice([0.3, 0.9, 1, 1])
         self._paragraph = chance.choice(PARAGRAPHS)
@@ -71,11 +79,14 @@ class _Site:
         middle = lead + self._article() + self._some({self._advert: 0.2, self._related: 0.3, self._comments: 0.45})
         columns = [self._part("wrapper", middle) if self._sometimes(0.4) else middle, self._some({self._sidebar: 0.5})]
         self._chance.shuffle(columns)
-        if self._sometimes(0.1):
-            middle = "<table><tr><td>{}</td><td>{}</td></tr></table>".format(*columns)
+        after = self._some({self._form: 0.15, self._footer: 0.9, self._notice: 0.15})
+        if self._in_table:
+            rows = [[before], [self._some({self._menu: 0.3}), *columns], [after]]
+            cells = ["".join(f"<td>{cell}</td>" for cell in row if cell) for row in rows]
+            body = "<table>" + "".join(f"<tr>{row}</tr>" for row in cells) + "</table>"
         else:
-            middle = self._part("wrapper", "".join(columns)) if self._sometimes(0.4) else "".join(columns)
-        body = before + middle + self._some({self._form: 0.15, self._footer: 0.9, self._notice: 0.15})
+            middle = "".join(columns)
+            body = before + (self._part("wrapper", middle) if self._sometimes(0.4) else middle) + after
         return f"<html><body>{self._part('wrapper', body) if self._sometimes(0.3) else body}</body></html>"
 
     def _article(self) -> str:
@@ -89,12 +100,13 @@ class _Site:
             wrap = self._part("body", "{}")
             sections = [wrap.format(section) for section in sections]
         text = self._some({self._advert: 0.5}).join(sections)
-        trailer = self._some({self._share: 0.25, self._form: 0.08, self._related: 0.1, self._comments: 0.15})
+        trailer = self._some({self._share: 0.25, self._form: 0.08, self._related: 0.1, self._comments: 0.2})
+        trailer += self._some({self._sidebar: 0.04, self._footer: 0.06})
         return self._part("article", headline + self._some({self._byline: 0.1, self._share: 0.1}) + text + trailer)
 
     def _section(self) -> str:
         extras = {self._subheading: 0.08, self._list: 0.05, self._inset: 0.06, self._table: 0.02}
-        intrusions = {self._advert: 0.04, self._related: 0.015, self._hidden: 0.01, self._notice: 0.01}
+        intrusions = {self._advert: 0.06, self._related: 0.015, self._hidden: 0.01, self._notice: 0.015}
         length = self._chance.choice([1, 1, 2, 3, 4, 6, 9, 16])
         return "".join(
             self._kept(self._paragraph, 1, 2 * self._paragraph_words) + self._some(extras | intrusions)
@@ -145,7 +157,7 @@ class _Site:
             content = self._some({self._title: 0.7}) + self._chance.choice([self._remark, self._links, self._advert])()
             return f"<div>{content}</div>" if self._sometimes(0.5) else content
 
-        return self._part("sidebar", self._several(widget, 1, 3))
+        return self._part("sidebar", self._several(self._remark if self._sometimes(0.25) else widget, 1, 3))
 
     def _related(self) -> str:
         def teaser() -> str:
@@ -169,8 +181,8 @@ class _Site:
             said = self._several(lambda: f"<p>{self._sentence(2, most_words)}</p>", 1, 2)
             return wrap.format(author.format(self._words(1, 4)) + said)
 
-        thread = self._some({self._title: 0.7}) + self._several(comment, 1, 6) + self._some({self._form: 0.3})
-        return self._part("comments", thread)
+        thread = self._several(self._remark if self._sometimes(0.2) else comment, 1, 6)
+        return self._part("comments", self._some({self._title: 0.6}) + thread + self._some({self._form: 0.3}))
 
     def _footer(self) -> str:
         legal = self._chance.choice(["&copy; {}", "<p>&copy; {}</p>", "<p>{}</p>", "{}"]).format(self._sentence(2, 30))
@@ -187,6 +199,9 @@ class _Site:
         return frame.format(self._several(lambda: item.format(self._words(1, most_words)), 1, 6))
 
     def _part(self, part: str, content: str) -> str:
+        # Cells need no further element around their content, and on a plain page neither does the article.
+        if self._sometimes(0.7 if self._in_table and part in CELL_PARTS else 0.03 * (part == "article")):
+            return f"<hr>{content}<hr>"
         tags, classes = (names.split() for names in PARTS[part])
         tag = self._chance.choice(tags) if self._sometimes(self._semantic) else "div"
         is_named = self._sometimes(self._named)

@@ -1,0 +1,5 @@
+"""Tests of the operators that prepare training text."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.llm.corpus")
