@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,7 +38,10 @@ def require_columns(present: Iterable[str], required: Iterable[str], table: str)
 
 
 def conform(rows: DataFrame, layout: Layout) -> DataFrame:
-    """The layout's columns in its order, spelling and types. An id that a cast would alter fails the job."""
+    """The layout's columns in its order, spelling and types.
+
+    An id that a cast would alter fails the job, and so does text that is no finite amount.
+    """
     require_columns(rows.columns, layout, "the table")
     types = {field.name.lower(): field.dataType for field in rows.schema}
     casts = {name: _cast(name, types[name.lower()], data_type) for name, data_type in layout.items()}
@@ -47,6 +50,10 @@ def conform(rows: DataFrame, layout: Layout) -> DataFrame:
 
 def _cast(name: str, source: T.DataType, target: str) -> str:
     value = quoted(name)
+    if target == "double" and type_kind(source) == "text":
+        number = f"TRY_CAST({value} AS double)"
+        failure = f"raise_error(concat('an amount does not fit double: ', {value}))"
+        return f"IF({value} IS NULL OR abs({number}) < double('infinity'), {number}, {failure})"
     to_whole_number = target == "bigint" or target.endswith(",0)")
     if not to_whole_number or isinstance(source, T.IntegralType) or source.simpleString() == target:
         return f"CAST({value} AS {target})"
@@ -68,14 +75,12 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), tables)
 
 
+def union_shared(tables: Sequence[DataFrame]) -> DataFrame:
+    """All rows of the tables in the columns that every one of them has, spelled and ordered as in the first."""
+    shared = set.intersection(*({name.lower() for name in rows.columns} for rows in tables))
+    return union_all(rows.drop(*(name for name in rows.columns if name.lower() not in shared)) for rows in tables)
+
+
 def union_tagged(tables: Mapping[str, DataFrame], tag: str) -> DataFrame:
     """All rows of the tables, each led by its table's key in the column `tag`."""
     return union_all(rows.select(F.lit(key).alias(tag), "*") for key, rows in tables.items())
-
-
-def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
-    """All rows of a table of settings. One that is longer than `limit` is refused, never cut short."""
-    found = rows.take(limit + 1)
-    if len(found) > limit:
-        raise ValueError(f"expected at most {limit} {what}")
-    return found

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from stormledger.functions.literals import literal_table
-from stormledger.operators.tables import SchemaError, collect_bounded, conform
+from stormledger.operators.tables import SchemaError, conform
 
 EXPOSURE_CURRENCY = "USD"
 BLANK = " "
@@ -55,8 +55,6 @@ SPARK_TYPES = {
 # What a database makes of the general default in a date column.
 DAY_ZERO = "1900-01-01 00:00:00"
 
-MOST_COLUMNS = 4096
-
 
 @dataclass(frozen=True)
 class FillRules:
@@ -152,7 +150,7 @@ def column_plan(columns: DataFrame, keys: DataFrame, tables: Sequence[FillRules]
 
 def fetch_column_plan(columns: DataFrame, keys: DataFrame, tables: Sequence[FillRules]) -> dict[str, list[Row]]:
     """The rows of `column_plan` for each table, in the catalog's order. Fails on an unknown table or type."""
-    plan = collect_bounded(column_plan(columns, keys, tables), MOST_COLUMNS * len(tables), "target columns")
+    plan = column_plan(columns, keys, tables).collect()
     by_table: dict[str, list[Row]] = {rules.table: [] for rules in tables}
     for column in sorted(plan, key=lambda column: (column.ordinal_position, column.column_name)):
         if column.fill_rule != "omitted" and column.data_type not in SPARK_TYPES:

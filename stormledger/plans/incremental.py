@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger.functions.amounts import total
-from stormledger.functions.literals import literal_table
 from stormledger.layouts import INSURED_VALUES, loss_columns
 from stormledger.operators.joins import lookup
 from stormledger.operators.location_changes import (
@@ -17,7 +17,8 @@ from stormledger.operators.location_changes import (
     unusable_changes,
 )
 from stormledger.operators.losses import OCCURRENCE
-from stormledger.sources.files import file_name
+from stormledger.operators.tables import union_tagged
+from stormledger.sources.files import file_name, parent_folder
 from stormledger.sources.loss_files import read_losses, with_file_id
 from stormledger.sources.parquet import ParquetSource, list_parquet_files, write_parquet
 from stormledger.sources.store import Store, Table, keyed_table, summed_table
@@ -31,7 +32,7 @@ EVENT_LOSSES = summed_table(
     EVENT_KEYS,
     last_file_id=F.max,
 )
-MERGED_FILES = Table("merged_files", {"file_name": "string"})
+MERGED_FILES = Table("merged_files", {"file_name": "string", "folder": "string"})
 
 # What each delivery of each file adds to each line and period, and which delivery of a file now counts.
 # The original files have no delivery number.
@@ -47,15 +48,25 @@ LOCATION_VERSIONS = Table("location_versions", VERSION, latest_versions)
 def merge_new_files(spark: SparkSession, source: ParquetSource, store_path: str) -> DataFrame:
     """Add the files that have not been merged yet to the stored event losses, and return those.
 
-    A file is known by its name, and has one `file_id`. The record of merged files changes in the same
-    step as the losses, so no file is lost or counted twice. Files merged before are not even opened.
+    A file is known by its name, and has one `file_id`; a second file of that name from another folder is
+    refused. The record of merged files changes in the same step as the losses, so no file is lost or
+    counted twice. Files merged before are not even opened.
     """
     store = Store(spark, store_path)
-    offered = {file_name(path): path for path in list_parquet_files(spark, source)}
-    new = literal_table(spark, zip(offered), MERGED_FILES.layout).join(store.read(MERGED_FILES), "file_name", "anti")
-    new_paths = [offered[row.file_name] for row in new.collect()]
+    paths = sorted(set(list_parquet_files(spark, source)))
+    listing = pa.table({"file_name": list(map(file_name, paths)), "folder": list(map(parent_folder, paths))})
+    files = union_tagged({"offered": spark.createDataFrame(listing), "merged": store.read(MERGED_FILES)}, "state")
+    names = files.groupBy("file_name").agg(
+        F.min("folder").alias("folder"), F.max("folder").alias("other"), F.expr("every(state = 'offered') AS is_new")
+    )
+    new = materialize(names.where("is_new OR folder <> other"))
+    new_paths = []
+    for name, folder, other, _ in new.collect():
+        if folder != other:
+            raise ValueError(f"two files are named {name}, in {folder} and in {other}")
+        new_paths.append(f"{folder}/{name}")
     if new_paths:
-        rows = with_file_id(read_losses(spark, new_paths, [*EVENT_KEYS, "loss"]))
+        rows = with_file_id(read_losses(spark, new_paths, [*EVENT_KEYS, "loss"], optional=["file_id"]))
         sums = rows.groupBy(*EVENT_KEYS).agg(
             F.sum("loss").alias("loss"),
             F.count("*").alias("row_count"),

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from stormledger.functions.amounts import total
 from stormledger.functions.literals import literal_table
-from stormledger.layouts import PLT_LOB, REPORT_ID, loss_columns
+from stormledger.layouts import LOSS_ROW, PLT_LOB, REPORT_ID, loss_columns, lower_case
 from stormledger.operators.lobs import known_lobs, lob_id
+from stormledger.operators.losses import with_millisecond_dates
 from stormledger.operators.tables import conform, names_that_apply, union_tagged
 from stormledger.operators.validation import file_accounts, loss_row_checks
 from stormledger.plans.report_tables import LOB_PLT_COLUMNS
@@ -29,6 +30,15 @@ def account_for_files(spark: SparkSession, sources: Mapping[str, ParquetSource])
     return file_accounts(union_tagged(losses, "perspective"), ["perspective"])
 
 
+def read_in_report_types(spark: SparkSession, source: ParquetSource) -> DataFrame:
+    """Every row of a folder with its `file_id` and ten report columns, however each file stores and orders them.
+
+    Dates are cut to milliseconds. An id or amount that the report's type cannot hold fails the job.
+    """
+    layout = {**loss_columns("file_id"), **lower_case(PLT_LOB)}
+    return with_millisecond_dates(read_losses(spark, source, layout, layout=layout))
+
+
 def validate_losses(
     spark: SparkSession,
     sources: Mapping[str, ParquetSource],
@@ -42,7 +52,7 @@ def validate_losses(
     Sound rows go to `sound/<perspective>` in the types of a report, which can be made from there.
     """
     checks = loss_row_checks(simulation, lobs)
-    losses = {perspective: read_losses(spark, source, LOB_PLT_COLUMNS) for perspective, source in sources.items()}
+    losses = {name: read_losses(spark, source, LOB_PLT_COLUMNS, optional=LOSS_ROW) for name, source in sources.items()}
     is_flawed = F.greatest(*checks.values())
 
     def part(perspective: str) -> DataFrame:

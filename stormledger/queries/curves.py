@@ -8,6 +8,7 @@ from stormledger.operators import breakdowns, exceedance, periods
 from stormledger.operators.events import rows_of_event
 from stormledger.operators.lobs import known_lobs
 from stormledger.plans.exports import export_lob_curves, export_lob_ep
+from stormledger.plans.report_tables import EP_COLUMNS, LOB_EP_COLUMNS
 from stormledger.queries.data_folder import DataFolder
 from stormledger.settings import GROUND_UP, EpMethod, Simulation
 from stormledger.workspace import work_folder
@@ -21,12 +22,12 @@ CUSTOM_EP = EpMethod(targets=(1_000_000, 190_000, 20_000, 2475, 975, 475, 72, 7.
 
 def oep_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every period ranked by its largest ground-up occurrence, with its rate and tail expectation."""
-    return exceedance.oep_curve(DataFolder(spark, data_dir).ground_up())
+    return exceedance.oep_curve(DataFolder(spark, data_dir).ground_up(*EP_COLUMNS))
 
 
 def aep_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every period ranked by its total ground-up loss, with its rate and tail expectation."""
-    return exceedance.aep_curve(DataFolder(spark, data_dir).ground_up())
+    return exceedance.aep_curve(DataFolder(spark, data_dir).ground_up("periodid", "loss"))
 
 
 def single_lob_curves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,49 +44,50 @@ def single_lob_ep_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ep_custom_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The portfolio's ground-up table for 30,000 years in 9 samples, at return periods of one's own."""
-    return exceedance.ep_table(DataFolder(spark, data_dir).ground_up(), simulation=CUSTOM_RUN, method=CUSTOM_EP)
+    losses = DataFolder(spark, data_dir).ground_up(*EP_COLUMNS)
+    return exceedance.ep_table(losses, simulation=CUSTOM_RUN, method=CUSTOM_EP)
 
 
 def lookup_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the periods of the event with the most rows lie on each line's curves."""
     data = DataFolder(spark, data_dir)
-    losses = data.ground_up()
+    losses = data.ground_up(*LOB_EP_COLUMNS)
     return exceedance.locate_periods(known_lobs(losses, data.lobs()), rows_of_event(losses), ["lobname"])
 
 
 def ep_by_region_peril(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gross return-period losses of each region, each peril, each pair of them and the portfolio."""
-    return breakdowns.ep_by_region_and_peril(DataFolder(spark, data_dir).gross())
+    return breakdowns.ep_by_region_and_peril(DataFolder(spark, data_dir).gross(*EP_COLUMNS, "region", "peril"))
 
 
 def ep_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gross return-period losses and tail expectation of every account, for underwriting."""
     data = DataFolder(spark, data_dir)
-    return breakdowns.ep_by_account(data.gross(), data.locations())
+    return breakdowns.ep_by_account(data.gross(*EP_COLUMNS, "locationid"), data.locations())
 
 
 def approx_ep_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """A loss map: each zone's aggregate ground-up loss at five return periods."""
     data = DataFolder(spark, data_dir)
-    return breakdowns.aep_by_zone(data.ground_up(), data.locations())
+    return breakdowns.aep_by_zone(data.ground_up("periodid", "locationid", "loss"), data.locations())
 
 
 def exceedance_at_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each line is to exceed given ground-up amounts in a year."""
     data = DataFolder(spark, data_dir)
-    return periods.exceedance_at_thresholds(data.ground_up(), lobs=data.lobs())
+    return periods.exceedance_at_thresholds(data.ground_up(*LOB_EP_COLUMNS), lobs=data.lobs())
 
 
 def ep_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The portfolio's aggregate ground-up losses with 90% intervals for the simulation's own uncertainty."""
-    return periods.aep_confidence_intervals(DataFolder(spark, data_dir).ground_up())
+    return periods.aep_confidence_intervals(DataFolder(spark, data_dir).ground_up("periodid", "loss"))
 
 
 def sample_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether five samples are enough: the results of each alone, and pooled with those before it."""
-    return periods.sample_convergence(DataFolder(spark, data_dir).ground_up())
+    return periods.sample_convergence(DataFolder(spark, data_dir).ground_up("periodid", "loss"))
 
 
 def reduced_period_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """A loss table of 10,000 periods that keeps the shape of the aggregate ground-up curve."""
-    return periods.reduced_period_set(DataFolder(spark, data_dir).ground_up())
+    return periods.reduced_period_set(DataFolder(spark, data_dir).ground_up(*LOB_EP_COLUMNS))

@@ -25,26 +25,36 @@ class DataFolder:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}.parquet"
 
-    def read(self, table: str) -> DataFrame:
-        return read_parquet(self.spark, self.path(table))
+    def read(self, table: str, *required: str) -> DataFrame:
+        return read_parquet(self.spark, self.path(table), required)
+
+    def losses(self, table: str, *columns: str) -> DataFrame:
+        """Some columns of a table of loss rows. Fails if any of its files lacks one of them."""
+        return read_losses(self.spark, self.path(table), columns).selectExpr(*columns)
 
     @property
     def loss_paths(self) -> dict[str, str]:
         return {perspective: self.path(table) for perspective, table in LOSS_TABLES.items()}
 
-    def ground_up(self) -> DataFrame:
-        return read_losses(self.spark, self.loss_paths[GROUND_UP])
+    def ground_up(self, *columns: str) -> DataFrame:
+        return self.losses(LOSS_TABLES[GROUND_UP], *columns)
 
-    def gross(self) -> DataFrame:
-        return read_losses(self.spark, self.loss_paths[GROSS])
+    def gross(self, *columns: str) -> DataFrame:
+        return self.losses(LOSS_TABLES[GROSS], *columns)
 
     def both(self, *columns: str) -> DataFrame:
         """Some columns of the ground-up and gross rows, tagged with their `perspective`."""
         return union_tagged(read_perspectives(self.spark, self.loss_paths, columns), "perspective")
 
-    def accepted_run(self) -> DataFrame:
+    def accepted_run(self, *columns: str) -> DataFrame:
         """The ground-up rows of the earlier run that results are checked against."""
-        return read_losses(self.spark, self.path("losses_prior"))
+        return self.losses("losses_prior", *columns)
+
+    def current_and_accepted(self, *columns: str) -> tuple[DataFrame, DataFrame]:
+        return self.ground_up(*columns), self.accepted_run(*columns)
+
+    def ground_up_and_gross(self, *columns: str) -> tuple[DataFrame, DataFrame]:
+        return self.ground_up(*columns), self.gross(*columns)
 
     def locations(self) -> DataFrame:
         return self.read("locations")

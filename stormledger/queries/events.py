@@ -9,6 +9,7 @@ from stormledger.operators.hours_clause import hours_clause_claims
 from stormledger.operators.lobs import known_lobs
 from stormledger.operators.losses import OCCURRENCE, year_loss_table
 from stormledger.plans.exports import export_event_losses
+from stormledger.plans.report_tables import EP_COLUMNS, LOB_EP_COLUMNS, PLT_COLUMNS
 from stormledger.queries.data_folder import DataFolder
 from stormledger.settings import GROUND_UP
 from stormledger.workspace import work_folder
@@ -21,12 +22,13 @@ def event_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_losses_undated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's event losses with repeats within a period merged, showing where that raises the loss."""
-    return events.undated_event_losses(DataFolder(spark, data_dir).ground_up(), ["lobname"])
+    return events.undated_event_losses(DataFolder(spark, data_dir).ground_up(*LOB_EP_COLUMNS), ["lobname"])
 
 
 def event_losses_location_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's event losses with every location counted once, at its largest loss."""
-    return events.location_max_event_losses(DataFolder(spark, data_dir).ground_up(), ["lobname"])
+    losses = DataFolder(spark, data_dir).ground_up("periodid", "eventid", "lobname", "locationid", "loss")
+    return events.location_max_event_losses(losses, ["lobname"])
 
 
 def period_losses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +38,7 @@ def period_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event with the most rows, traced through the period loss table in period order."""
-    return events.trace_event(DataFolder(spark, data_dir).ground_up())
+    return events.trace_event(DataFolder(spark, data_dir).ground_up(*PLT_COLUMNS))
 
 
 def top_losses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,24 +50,24 @@ def top_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def successive_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The step from each sorted gross occurrence loss to the next, which reveals gaps and plateaus."""
-    return events.event_loss_steps(DataFolder(spark, data_dir).gross())
+    return events.event_loss_steps(DataFolder(spark, data_dir).gross(*EP_COLUMNS))
 
 
 def occurrence_return_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Once in how many years each damaging ground-up occurrence is matched, read off the occurrence curve."""
-    return events.occurrence_return_periods(DataFolder(spark, data_dir).ground_up())
+    return events.occurrence_return_periods(DataFolder(spark, data_dir).ground_up(*EP_COLUMNS))
 
 
 def event_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per catalogue event with its annual rate and the mean and spread of its ground-up loss."""
-    return events.event_summary(DataFolder(spark, data_dir).ground_up())
+    return events.event_summary(DataFolder(spark, data_dir).ground_up(*EP_COLUMNS))
 
 
 def approx_event_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many distinct locations each event damages."""
-    return events.approximate_footprints(DataFolder(spark, data_dir).ground_up())
+    return events.approximate_footprints(DataFolder(spark, data_dir).ground_up("eventid", "locationid", "loss"))
 
 
 def hours_clause_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gross events merged into claims of 72 hours, as reinsurance contracts define an occurrence."""
-    return hours_clause_claims(DataFolder(spark, data_dir).gross())
+    return hours_clause_claims(DataFolder(spark, data_dir).gross(*EP_COLUMNS, "peril"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stormledger.operators import validation
 from stormledger.plans import incremental, intake
+from stormledger.plans.report_tables import EP_COLUMNS, LOB_EP_COLUMNS
 from stormledger.queries.data_folder import DataFolder
 from stormledger.settings import GROUND_UP
 from stormledger.workspace import work_folder
@@ -26,18 +27,19 @@ def split_by_lob(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's stored period losses after files that were delivered again have replaced their originals."""
     data, store = DataFolder(spark, data_dir), work_folder(spark, "period-losses")
-    incremental.store_original_files(data.ground_up(), store)
-    incremental.apply_resends(data.read("loss_resends"), store)
+    columns = ("file_id", "lobname", "periodid", "loss")
+    incremental.store_original_files(data.ground_up(*columns), store)
+    incremental.apply_resends(data.read("loss_resends", *columns, "delivery"), store)
     return incremental.restated_period_losses(spark, store)
 
 
 def gross_to_ground_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the ground-up loss remains gross, per line and size of occurrence."""
     data = DataFolder(spark, data_dir)
-    return validation.gross_ratios(data.ground_up(), data.gross())
+    return validation.gross_ratios(*data.ground_up_and_gross(*LOB_EP_COLUMNS))
 
 
 def gross_above_ground_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Location losses whose gross amount exceeds, or lacks, a ground-up amount."""
     data = DataFolder(spark, data_dir)
-    return validation.gross_above_ground_up(data.ground_up(), data.gross())
+    return validation.gross_above_ground_up(*data.ground_up_and_gross(*EP_COLUMNS, "locationid"))

@@ -6,25 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stormledger.models import locations, plausibility, policy_terms, scenarios, tail
 from stormledger.operators.lobs import known_lobs
+from stormledger.plans.report_tables import EP_COLUMNS, LOB_EP_COLUMNS
 from stormledger.queries.data_folder import DataFolder
 
 
 def fit_tail_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """A generalized Pareto tail for each line's largest ground-up occurrences, to smooth and extend its curve."""
     data = DataFolder(spark, data_dir)
-    return tail.fit_pareto_tails(known_lobs(data.ground_up(), data.lobs()))
+    return tail.fit_pareto_tails(known_lobs(data.ground_up(*LOB_EP_COLUMNS), data.lobs()))
 
 
 def predict_gross_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gross location losses estimated from ground-up ones, for when only a ground-up run is at hand."""
     data = DataFolder(spark, data_dir)
-    return policy_terms.predict_gross_loss(data.ground_up(), data.gross())
+    return policy_terms.predict_gross_loss(*data.ground_up_and_gross(*EP_COLUMNS, "locationid"))
 
 
 def predict_location_aal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average annual loss estimated from a location's attributes, to quote without running the model."""
     data = DataFolder(spark, data_dir)
-    return locations.predict_location_aal(data.ground_up(), data.locations())
+    return locations.predict_location_aal(data.ground_up("locationid", "loss"), data.locations())
 
 
 def impute_building_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,10 +36,10 @@ def impute_building_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_scenario_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue events in eight groups by how their loss divides over the lines, to pick stress scenarios."""
     data = DataFolder(spark, data_dir)
-    return scenarios.group_events(data.ground_up(), data.lobs())
+    return scenarios.group_events(data.ground_up("eventid", "lobname", "loss"), data.lobs())
 
 
 def flag_implausible_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ground-up location losses that do not fit their event, place and building, each with its reason."""
     data = DataFolder(spark, data_dir)
-    return plausibility.flag_implausible_losses(data.ground_up(), data.locations())
+    return plausibility.flag_implausible_losses(data.ground_up(*EP_COLUMNS, "locationid", "peril"), data.locations())

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stormledger.operators import breakdowns, statistics
+from stormledger.plans.report_tables import EP_COLUMNS
 from stormledger.queries.data_folder import DataFolder
 
 
@@ -17,29 +18,29 @@ def stats_with_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
 def aal_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every location's average annual loss, ranked, with the cumulative share of the portfolio."""
     data = DataFolder(spark, data_dir)
-    return statistics.aal_by_location(data.ground_up(), data.gross())
+    return statistics.aal_by_location(*data.ground_up_and_gross("locationid", "loss"))
 
 
 def aal_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seasonality: ground-up occurrences and average annual loss per peril and calendar month."""
-    return statistics.aal_by_month(DataFolder(spark, data_dir).ground_up())
+    return statistics.aal_by_month(DataFolder(spark, data_dir).ground_up(*EP_COLUMNS, "peril"))
 
 
 def loss_cost_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """A technical rate per zone and peril: average annual ground-up loss per 1000 of insured value."""
     data = DataFolder(spark, data_dir)
-    return breakdowns.loss_cost_by_zone(data.ground_up(), data.locations())
+    return breakdowns.loss_cost_by_zone(data.ground_up("locationid", "peril", "loss"), data.locations())
 
 
 def occurrence_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many damaging occurrences a year has of each peril, which reveals clustering."""
-    return statistics.occurrence_frequency(DataFolder(spark, data_dir).ground_up())
+    return statistics.occurrence_frequency(DataFolder(spark, data_dir).ground_up(*EP_COLUMNS, "peril"))
 
 
 def lob_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Covariance and correlation of annual ground-up losses between the known lines."""
     data = DataFolder(spark, data_dir)
-    return statistics.lob_correlation(data.ground_up(), lobs=data.lobs())
+    return statistics.lob_correlation(data.ground_up("periodid", "lobname", "loss"), lobs=data.lobs())
 
 
 def approx_loss_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -35,7 +36,20 @@ class Files:
         # Fetched as one text, since every item taken from a Java array is a round trip of its own.
         paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
         listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
-        return sorted(listing.split("\0"), key=_natural_order)
+        return sorted(listing.split("\0"), key=natural_order)
+
+    def qualified(self, path: str) -> str:
+        """The path in full, with its scheme."""
+        return self._system.makeQualified(self._path(path)).toString()
+
+    def read_text(self, path: str) -> str:
+        with closing(self._system.open(self._path(path))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small file that must not exist yet."""
+        with closing(self._system.create(self._path(path), False)) as stream:
+            stream.write(bytearray(text.encode()))
 
     def touch(self, path: str) -> None:
         """Create an empty file that must not exist yet."""
@@ -85,5 +99,6 @@ def parent_folder(path: str) -> str:
     return path.rpartition("/")[0] if "/" in path else "."
 
 
-def _natural_order(path: str) -> list[str | int]:
+def natural_order(path: str) -> list[str | int]:
+    """A sort key under which file 9 comes before file 10."""
     return [int(piece) if index % 2 else piece for index, piece in enumerate(re.split("([0-9]+)", path))]

@@ -8,37 +8,51 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormledger.layouts import LOSS_ROW
-from stormledger.operators.tables import SchemaError, collect_bounded, conform, type_kind
+from stormledger.layouts import LOSS_ROW, Layout
+from stormledger.operators.tables import SchemaError, conform, type_kind, union_shared
 from stormledger.session import map_concurrently
 from stormledger.settings import Lobs
 from stormledger.sources.files import Files, file_name, parent_folder
-from stormledger.sources.parquet import ParquetSource, read_parquet, read_written
+from stormledger.sources.parquet import ParquetSource, read_by_layout, read_written
 
 log = logging.getLogger(__name__)
 
 # The families of stored types that each column type of a loss row can be read from.
 READABLE_FROM = {
     "bigint": ("integer", "decimal", "float", "text"),
-    "double": ("float", "decimal", "integer"),
+    "decimal(38,0)": ("integer", "decimal", "float", "text"),
+    "double": ("float", "decimal", "integer", "text"),
     "timestamp": ("timestamp",),
     "string": ("text", "integer"),
 }
 
-MOST_LOBS = 200
-
 
 def read_losses(
-    spark: SparkSession, source: ParquetSource, required: Collection[str] = (), skip_vanished: bool = False
+    spark: SparkSession,
+    source: ParquetSource,
+    required: Collection[str] = (),
+    skip_vanished: bool = False,
+    optional: Collection[str] = (),
+    layout: Layout = LOSS_ROW,
 ) -> DataFrame:
-    """Read loss rows under the names and types of `LOSS_ROW`, of which only `required` must be present."""
-    rows = read_parquet(spark, source, required, skip_vanished)
-    stored = {field.name.lower(): field.dataType for field in rows.schema}
-    layout = {name: data_type for name, data_type in LOSS_ROW.items() if name in stored}
-    for name, data_type in layout.items():
-        if type_kind(stored[name]) not in READABLE_FROM[data_type]:
-            raise SchemaError(f"{name} is stored as {stored[name].simpleString()}, but must be {data_type}")
-    return conform(rows, layout)
+    """Read loss rows under the names and types of a layout, however each file stores and orders them.
+
+    A `required` column must be in every file. An `optional` one is null in the files that lack it. Any
+    other is left out unless all files have it, so that no sum can silently miss a file.
+    """
+    parts = read_by_layout(spark, source, required, skip_vanished)
+    somewhere = {name.lower() for rows in parts for name in rows.columns}
+
+    def conformed(rows: DataFrame) -> DataFrame:
+        stored = {field.name.lower(): field.dataType for field in rows.schema}
+        for name in layout.keys() & stored.keys():
+            if type_kind(stored[name]) not in READABLE_FROM[layout[name]]:
+                raise SchemaError(f"{name} is stored as {stored[name].simpleString()}, but must be {layout[name]}")
+        absent = {name: F.lit(None).cast(layout[name]) for name in somewhere.intersection(optional) - stored.keys()}
+        filled = rows.withColumns(absent) if absent else rows
+        return conform(filled, {name: kind for name, kind in layout.items() if name in stored or name in absent})
+
+    return union_shared(list(map(conformed, parts)))
 
 
 def read_perspectives(
@@ -73,4 +87,4 @@ def without_vanished(spark: SparkSession, listed: Sequence[str]) -> list[str]:
 def read_lobs(spark: SparkSession, path: str) -> Lobs:
     """The known lines of business, in id order, from a table of `lobid` and `lobname`."""
     table = read_written(spark, path, {"lobid": "bigint", "lobname": "string"})
-    return {name: lobid for lobid, name in sorted(collect_bounded(table, MOST_LOBS, "lines of business"))}
+    return {name: lobid for lobid, name in sorted(table.collect())}

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stormledger.layouts import Layout, ddl, quoted
-from stormledger.operators.tables import require_columns, type_kind
-from stormledger.session import SharedSetting
-from stormledger.sources.files import Files, literal_path, parent_folder, require_replaceable
+from stormledger.layouts import Layout, ddl
+from stormledger.operators.tables import require_columns, type_kind, union_shared
+from stormledger.session import SharedSetting, map_concurrently
+from stormledger.sources.files import Files, file_name, literal_path, parent_folder, require_replaceable
+from stormledger.sources.footers import group_alike
 
 # A folder of Parquet files, a single file, or a list of files.
 ParquetSource = str | Sequence[str]
@@ -29,17 +29,14 @@ WITHOUT_SIDE_FILES = {
     "fs.file.impl.disable.cache": "true",
 }
 
-# What a required column is read as in a file that lacks it. No real id, amount, name or date has these values.
-ABSENT_VALUE = "-2147480017"
-ABSENT_TIME = "2999-01-01 01:02:03.456789"
-
 
 def list_parquet_files(spark: SparkSession, source: ParquetSource) -> list[str]:
-    """The files of a source. Those of a folder end in .parquet and lie directly in it."""
+    """The full paths of a source's files. Those of a folder end in .parquet and lie directly in it."""
     if not isinstance(source, str):
-        found = list(source)
+        folders = {folder: Files(spark, folder).qualified(folder) for folder in set(map(parent_folder, source))}
+        found = [f"{folders[parent_folder(path)]}/{file_name(path)}" for path in source]
     elif (files := Files(spark, source)).is_file(source):
-        found = [source]
+        found = [files.qualified(source)]
     else:
         subfolders = set(map(parent_folder, files.find(source, "*.parquet/*")))
         found = [path for path in files.find(source, "[^._]*.parquet") if path not in subfolders]
@@ -49,56 +46,54 @@ def list_parquet_files(spark: SparkSession, source: ParquetSource) -> list[str]:
 
 
 def read_parquet(
+    spark: SparkSession, source: ParquetSource, required: Collection[str] = (), in_utc: bool = True
+) -> DataFrame:
+    """Read the columns that all files of a source have, as in `read_by_layout`. None is ever filled with nulls."""
+    return union_shared(read_by_layout(spark, source, required, in_utc=in_utc))
+
+
+def read_by_layout(
     spark: SparkSession,
     source: ParquetSource,
     required: Collection[str] = (),
     skip_vanished: bool = False,
     in_utc: bool = True,
-) -> DataFrame:
-    """Read a source in the columns of its first file. With `in_utc`, timestamps without a zone mean UTC.
+) -> list[DataFrame]:
+    """One table for each group of files that are stored alike. With `in_utc`, timestamps without a zone mean UTC.
 
-    A `required` column, however it is capitalised, must be in every file. The first file is checked at
-    once, and the others as they are read.
+    Every footer is checked before any row is read: a `required` column, however it is capitalised, must
+    be in every file.
     """
-    files = list_parquet_files(spark, source)
-    stored = spark.read.parquet(literal_path(files[0])).schema
-    require_columns(stored.names, required, files[0])
-    zoneless = [field for field in stored if in_utc and field.dataType == T.TimestampNTZType()]
-    fields = [T.StructField(field.name, T.TimestampType()) if field in zoneless else field for field in stored]
+    groups = group_alike(spark, list_parquet_files(spark, source))
+
+    def stored_in(files: list[str]) -> T.StructType | None:
+        for path in files:
+            if not skip_vanished or Files(spark, path).is_file(path):
+                stored = spark.read.parquet(literal_path(path)).schema
+                require_columns(stored.names, required, path)
+                return stored
+        return None
+
+    layouts: dict[T.StructType, list[str]] = {}
+    for files, stored in zip(groups, map_concurrently(spark, stored_in, groups)):
+        if stored is not None:
+            layouts.setdefault(stored, []).extend(files)
+    if not layouts:
+        raise FileNotFoundError(f"there are no Parquet files left in {source}")
+
+    def read(stored: T.StructType, paths: Sequence[str], **options: str) -> DataFrame:
+        zoneless = [field for field in stored if in_utc and field.dataType == T.TimestampNTZType()]
+        fields = [T.StructField(field.name, T.TimestampType()) if field in zoneless else field for field in stored]
+        reader = spark.read.options(ignoreMissingFiles=skip_vanished, **options).schema(T.StructType(fields))
+        return reader.parquet(*map(literal_path, paths))
 
     # Spark lists a folder much faster than it looks up single files, but takes a subfolder key=value for a partition.
-    as_folder = len(files) > 1 and isinstance(source, str) and not Files(spark, source).find(source, "{*=*,*/*=*}")
-    reader = spark.read.option("ignoreMissingFiles", skip_vanished)
-    if as_folder:
-        reader = reader.option("pathGlobFilter", "*.parquet")
-    paths = [literal_path(path) for path in ([source] if as_folder else files)]
-    unchecked = required if len(files) > 1 else ()
-    return read_demanding(lambda schema: reader.schema(schema).parquet(*paths), fields, unchecked)
-
-
-def read_demanding(
-    read: Callable[[T.StructType], DataFrame], fields: Sequence[T.StructField], required: Collection[str]
-) -> DataFrame:
-    """Read so that the scan fails on a file that lacks a required column, instead of filling it with nulls.
-
-    Such a file shows the column's default in all its rows, so the check needs no pass of its own.
-    """
-    names = {name.lower() for name in required}
-    schema, checks = T.StructType(), []
-    for field in fields:
-        kind, metadata = type_kind(field.dataType), None
-        if field.name.lower() in names and kind != "other":
-            text = ABSENT_TIME if kind == "timestamp" else ABSENT_VALUE
-            absent = f"try_cast('{text}' AS {field.dataType.simpleString()})"
-            metadata = {"EXISTS_DEFAULT": absent}
-            failure = f"raise_error('a file lacks the required column {field.name}')"
-            # A plain comparison would be optimised away next to a filter on the same column.
-            checks.append(f"if(array_contains(array({absent}), {quoted(field.name)}), {failure}, true)")
-        schema.add(field.name, field.dataType, metadata=metadata)
-    rows = read(schema)
-    if not checks:
-        return rows
-    return rows.where(" AND ".join(checks)).select([F.col(quoted(f.name)).alias(f.name, metadata={}) for f in fields])
+    is_one_folder = isinstance(source, str) and len(groups) == 1 and len(groups[0]) > 1
+    if is_one_folder and not Files(spark, source).find(source, "{*=*,*/*=*}"):
+        whole = read(*layouts, [source], pathGlobFilter="*.parquet")
+        if len(whole.inputFiles()) == len(groups[0]):  # Otherwise a file has arrived since the check.
+            return [whole]
+    return [read(stored, files) for stored, files in layouts.items()]
 
 
 def read_written(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
@@ -133,15 +128,16 @@ def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), uni
 
 
 def stored_schema(spark: SparkSession, source: ParquetSource) -> T.StructType:
-    """The schema of all files of a table. A timestamp's metadata gives its `unit`, which its type hides."""
-    files = list_parquet_files(spark, source)
-    schema = spark.read.option("mergeSchema", True).parquet(*map(literal_path, files)).schema
-    hadoop, parquet = spark._jvm.org.apache.hadoop, spark._jvm.org.apache.parquet
-    footer = parquet.hadoop.ParquetFileReader.readFooter(spark._jsc.hadoopConfiguration(), hadoop.fs.Path(files[0]))
-    first_file = footer.getFileMetaData().getSchema()
+    """The schema of all files of a table. A timestamp's metadata gives its stored `units`, which its type hides."""
+    examples = [files[0] for files in group_alike(spark, list_parquet_files(spark, source))]
+    schema = spark.read.option("mergeSchema", True).parquet(*map(literal_path, examples)).schema
+    hadoop, reader = spark._jvm.org.apache.hadoop, spark._jvm.org.apache.parquet.hadoop.ParquetFileReader
+    footers = [reader.readFooter(spark._jsc.hadoopConfiguration(), hadoop.fs.Path(path)) for path in examples]
+    layouts = [footer.getFileMetaData().getSchema() for footer in footers]
     for field in schema:
         field.metadata = {}
-        if type_kind(field.dataType) == "timestamp" and first_file.containsField(field.name):
-            stored = first_file.getType(first_file.getFieldIndex(field.name))
-            field.metadata = {"unit": str(stored.getLogicalTypeAnnotation())}
+        if type_kind(field.dataType) == "timestamp":
+            having = [layout for layout in layouts if layout.containsField(field.name)]
+            columns = [layout.getType(layout.getFieldIndex(field.name)) for layout in having]
+            field.metadata = {"units": sorted({str(column.getLogicalTypeAnnotation()) for column in columns})}
     return schema

@@ -5,13 +5,15 @@ from __future__ import annotations
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from stormledger.layouts import Layout, ddl, loss_columns
 from stormledger.operators.location_changes import CHANGE
 from stormledger.sources.files import literal_path
+from stormledger.sources.footers import demanding_columns
 from stormledger.sources.loss_files import with_file_id
-from stormledger.sources.parquet import read_demanding
+
+LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def arriving_losses(
@@ -29,10 +31,16 @@ def arriving_changes(spark: SparkSession, folder: str, files_per_batch: int | No
 def _arriving(
     spark: SparkSession, folder: str, layout: Layout, required: Collection[str], files_per_batch: int | None
 ) -> DataFrame:
-    """The Parquet files that appear in a folder, the oldest first, read with a declared schema."""
-    # By default Spark ignores files that are a week older than the newest it has seen.
-    reader = spark.readStream.options(pathGlobFilter="*.parquet", maxFileAge="36500d")
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    fields = T.StructType.fromDDL(ddl(layout)).fields
-    return read_demanding(lambda schema: reader.schema(schema).parquet(literal_path(folder)), fields, required)
+    """The Parquet files that appear in a folder, the oldest first, read with a declared schema.
+
+    A second stream lists the same files for a check of their footers. It looks at the folder after the
+    first and takes all that it finds, so a file is checked in the batch that reads it, if not before.
+    """
+
+    def reader() -> DataStreamReader:
+        # By default Spark ignores files that are a week older than the newest it has seen.
+        return spark.readStream.options(pathGlobFilter="*.parquet", maxFileAge="36500d")
+
+    limit = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+    rows = reader().options(**limit).schema(ddl(layout)).parquet(literal_path(folder))
+    return demanding_columns(rows, reader().format("binaryFile").schema(LISTING).load(literal_path(folder)), required)

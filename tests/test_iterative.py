@@ -84,7 +84,8 @@ def test_accounts_are_shed_as_a_plain_loop_sheds_them(spark, all_tables):
 
 def test_shedding_from_a_short_tail_stops_when_no_account_is_left(spark, odd_tables):
     data = DataFolder(spark, odd_tables)
-    steps = allocation.prune_accounts(data.gross(), data.locations(), Simulation(1000, 1), most_accounts=20)
+    losses = data.gross("periodid", "locationid", "loss")
+    steps = allocation.prune_accounts(losses, data.locations(), Simulation(1000, 1), most_accounts=20)
     expected = prune_one_by_one(odd_tables, 4, 20)
     assert 0 < len(expected) < 20
     assert_same_rows(steps, expected)
