@@ -15,8 +15,11 @@ MILLISECOND_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9
 QUOTED_TEXT = r'"[^"]*+(?:""[^"]*+)*+"'
 
 # Text that can stand in a file name at all, and text that can on any file system and in any locale.
-POSSIBLE_NAME = r"[^/\\:\p{Cntrl}]{0,50}"
-PORTABLE_NAME = r"[A-Za-z0-9_-]{0,100}"
+POSSIBLE_NAME = r"[^/\\:\p{Cntrl}]*+"
+PORTABLE_NAME = r"[A-Za-z0-9_-]*+"
+
+# File systems hold names of 255 bytes, which leaves this many beside the other parts of a report's file names.
+LONGEST_NAME_BYTES = 200
 
 
 def split_commas(line: Column) -> Column:
@@ -55,7 +58,8 @@ def country_of(location_name: Column | str) -> Column:
 
 
 def name_for_file(text: Column, accepted: str = PORTABLE_NAME) -> Column:
-    """The text if it is an `accepted` name; otherwise a readable stand-in, kept unique by a digest."""
+    """The text if it is `accepted` and short enough for a file; otherwise a stand-in, kept unique by a digest."""
     readable = F.left(F.regexp_replace(text, "[^A-Za-z0-9_]+", "-"), F.lit(60))
     stand_in = F.concat(readable, F.lit("~"), F.md5(text))
-    return F.when(text.rlike(rf"\A{accepted}\z"), text).otherwise(stand_in)
+    fits = text.rlike(rf"\A{accepted}\z") & (F.octet_length(text) <= LONGEST_NAME_BYTES)
+    return F.when(fits, text).otherwise(stand_in)
