@@ -1,28 +1,34 @@
-"""Ridge regression on numbers and categories, fitted by MLlib and applied as a column expression."""
+"""Ridge regression on a few numbers and on categories with any number of levels.
+
+The effects of the levels stay in tables and are joined to the rows. They are fitted by backfitting, to
+the label and to every number at once. What they leave of the label is then regressed on what they leave
+of the numbers (Frisch and Waugh, 1933), so only that small system is solved outside Spark.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormledger.functions.amounts import add_up, clamp, or_zero
-from stormledger.functions.literals import literal
-from stormledger.workspace import materialize
-
-# The commonest category levels get an effect of their own; all rarer ones share the intercept.
-MOST_LEVELS = 1000
+from stormledger.operators.joins import Dimension
+from stormledger.workspace import materialize, materialize_and_measure
 
-# Effects are drawn towards 0 about as if each level had this many further, average rows.
+# Effects and slopes are drawn towards 0 as if each had this many further, average rows.
 PRIOR_ROWS = 2.0
 
-# Rounding hides the order in which tasks added up, so that a rerun gives the same model.
-COEFFICIENT_DIGITS = 6
+# How often each category is fitted to what the others leave. The slopes are exact for any number.
+SWEEPS = 2
+
+# A rerun must give the same model, in whatever order its tasks add up. Means are therefore summed as whole
+# multiples of a small unit, and slopes are rounded.
+UNITS_PER_ONE = 10**9
+SLOPE_DIGITS = 6
 
 
 @dataclass(frozen=True)
@@ -32,54 +38,80 @@ class Features:
     numbers: Mapping[str, Column]
     categories: Mapping[str, Column]
 
+    @property
+    def levels(self) -> dict[str, Column]:
+        """Join keys under which null is a level like any other."""
+        return {f"_{name}": F.to_json(F.array(level)) for name, level in self.categories.items()}
 
-def fit_linear(training: DataFrame, label: Column, features: Features) -> Column:
-    """An expression that predicts the label within the range seen in training; null without training rows.
+    @property
+    def variables(self) -> list[Column]:
+        """The numbers, and whether each is missing."""
+        return [*self.numbers.values(), *(number.isNull().cast("double") for number in self.numbers.values())]
 
-    A null number stands at the training mean, and gets an effect of its own for being missing.
-    """
-    levels = {name: F.to_json(F.array(level)) for name, level in features.categories.items()}
-    levels |= {f"has_{name}": number.isNotNull().cast("string") for name, number in features.numbers.items()}
-    inputs = {**features.numbers, **levels, "label": label}
-    rows = materialize(training.select([value.alias(name) for name, value in inputs.items()]))
 
-    count, lowest, highest, *means = rows.agg(
-        F.count("*"), F.min("label"), F.max("label"), *(or_zero(F.avg(name)) for name in features.numbers)
-    ).first()
+@dataclass(frozen=True)
+class LinearModel:
+    levels: Mapping[str, Column]
+    effects: Mapping[str, Dimension]
+    prediction: Column
+
+    def predict(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the predicted label, within the range seen in training; null if there were no training rows."""
+        joined = _with_effects(rows.withColumns(dict(self.levels)), self.effects)
+        return joined.select(*rows.columns, self.prediction.alias(name))
+
+
+def fit_linear(training: DataFrame, label: Column, features: Features) -> LinearModel:
+    """Give every level its own effect. A null number stands at the training mean, and an unseen level at 0."""
+    variables, levels = [label, *features.variables], features.levels
+    names = [f"x{place}" for place in range(len(variables))]
+    inputs = training.select([value.alias(name) for name, value in (*levels.items(), *zip(names, variables))])
+    rows, (lowest, highest, *means) = materialize_and_measure(
+        inputs, F.array(F.min("x0"), F.max("x0"), *(or_zero(_exact_sum(x) / F.count(x)) for x in names))
+    )
     if lowest == highest:
-        return F.lit(lowest).cast("double")
-    centres = {name: round(mean, COEFFICIENT_DIGITS) for name, mean in zip(features.numbers, means)}
-    vocabulary = _commonest_levels(rows, list(levels))
-    centred = rows.withColumns({name: or_zero(F.col(name) - centre) for name, centre in centres.items()})
-    intercept, *coefficients = _solve(centred, list(centres), vocabulary, PRIOR_ROWS / count)
-
-    remaining = iter(coefficients)
-    slopes = [next(remaining) * or_zero(features.numbers[name] - centre) for name, centre in centres.items()]
-    effects = []
-    for name, known in vocabulary.items():
-        by_level = literal({level: next(remaining) for level in known}, "map<string, double>")
-        effects.append(or_zero(F.try_element_at(by_level, levels[name])))
-    return clamp(intercept + add_up([*slopes, *effects]), lowest, highest)
-
-
-def _commonest_levels(rows: DataFrame, categories: list[str]) -> dict[str, list[str]]:
-    counts = rows.unpivot([], categories, "category", "level").groupBy("category", "level").count()
-    vocabulary: dict[str, list[str]] = {}
-    for row in counts.orderBy(F.desc("count"), "category", "level").take(MOST_LEVELS):
-        vocabulary.setdefault(row.category, []).append(row.level)
-    return vocabulary
-
-
-def _solve(rows: DataFrame, numbers: list[str], vocabulary: Mapping[str, list[str]], penalty: float) -> list[float]:
-    """The intercept, the slope of each number and the effect of each level, in one pass over the rows."""
-    indices = {name: f"{name}_index" for name in vocabulary}
-    indicators = [f"{name}_indicators" for name in vocabulary]
-    stages = [
-        *(StringIndexerModel.from_labels(vocabulary[name], name, index, "keep") for name, index in indices.items()),
-        # The last index, which is dropped, is that of levels outside the vocabulary.
-        OneHotEncoder(inputCols=list(indices.values()), outputCols=indicators, dropLast=True),
-        VectorAssembler(inputCols=numbers + indicators, outputCol="features"),
-        LinearRegression(solver="normal", regParam=penalty, standardization=False),
-    ]
-    model = Pipeline(stages=stages).fit(rows).stages[-1]
-    return [round(float(value), COEFFICIENT_DIGITS) for value in (model.intercept, *model.coefficients.toArray())]
+        return LinearModel(levels, {}, F.lit(lowest).cast("double"))
+
+    centred = rows.withColumns({name: or_zero(F.col(name) - mean) for name, mean in zip(names, means)})
+    effects = _fit_effects(centred, list(levels), names)
+    explained = [F.expr(_explained(name, effects)) for name in names]
+    slopes = _fit_slopes(_with_effects(centred, effects), [f"({x} - {_explained(x, effects)})" for x in names])
+    remainders = [or_zero(value - mean) - part for value, mean, part in zip(variables, means, explained)]
+    by_numbers = add_up(slope * remainder for slope, remainder in zip(slopes, remainders[1:]))
+    return LinearModel(levels, effects, clamp(means[0] + explained[0] + by_numbers, lowest, highest))
+
+
+def _fit_effects(rows: DataFrame, categories: list[str], variables: list[str]) -> dict[str, Dimension]:
+    sums = [_exact_sum(x).alias(x) for x in variables]
+    cells = materialize(rows.groupBy(*categories).agg(F.count("*").alias("size"), *sums))
+    effects: dict[str, Dimension] = {}
+    for category in categories * SWEEPS:
+        effects.pop(category, None)
+        left_over = {x: _exact_sum(f"{x} - size * {_explained(x, effects)}") for x in variables}
+        shrunk = [(amount / (F.sum("size") + PRIOR_ROWS)).alias(f"{category}_{x}") for x, amount in left_over.items()]
+        effects[category] = Dimension.of(_with_effects(cells, effects).groupBy(category).agg(*shrunk))
+    return effects
+
+
+def _exact_sum(amount: str) -> Column:
+    return F.expr(f"double(sum(CAST(bigint(({amount}) * {UNITS_PER_ONE}) AS decimal(19, 0)))) / {UNITS_PER_ONE}")
+
+
+def _with_effects(rows: DataFrame, effects: Mapping[str, Dimension]) -> DataFrame:
+    for category, table in effects.items():
+        rows = table.join(rows, category, "left")
+    return rows
+
+
+def _explained(variable: str, effects: Mapping[str, Dimension]) -> str:
+    return "(" + " + ".join(["0", *(f"coalesce({category}_{variable}, 0)" for category in effects)]) + ")"
+
+
+def _fit_slopes(rows: DataFrame, variables: list[str]) -> list[float]:
+    """Regress the first variable on the others."""
+    products = [F.expr(f"sum({a} * {b})") for a, b in combinations_with_replacement(variables, 2)]
+    moments = np.zeros((len(variables), len(variables)))
+    moments[np.triu_indices(len(variables))] = rows.agg(*products).first()
+    moments += np.triu(moments, 1).T
+    slopes = np.linalg.solve(moments[1:, 1:] + PRIOR_ROWS * np.eye(len(variables) - 1), moments[1:, 0])
+    return slopes.round(SLOPE_DIGITS).tolist()

@@ -50,8 +50,9 @@ def impute_building_values(locations: DataFrame, value_column: str = WIND.value_
     value = F.col(value_column)
     known_use = F.when(is_held_out("line_no"), "test").otherwise("train")
     lines = locations.withColumn("row_use", F.when(value > 0, known_use).otherwise("missing"))
-    log_value = fit_linear(lines.where(F.col("row_use") == "train"), F.log(value), _building_features())
-    return lines.select("line_no", value_column, "row_use", F.exp(log_value).alias("estimated_value"))
+    model = fit_linear(lines.where(F.col("row_use") == "train"), F.log(value), _building_features())
+    estimated = model.predict(lines.select("line_no", value_column, "row_use", *BUILDING_ATTRIBUTES), "log_value")
+    return estimated.select("line_no", value_column, "row_use", F.exp("log_value").alias("estimated_value"))
 
 
 def predict_location_aal(losses: DataFrame, locations: DataFrame, simulation: Simulation = STANDARD_RUN) -> DataFrame:
@@ -68,6 +69,6 @@ def predict_location_aal(losses: DataFrame, locations: DataFrame, simulation: Si
     mean = training.agg(F.avg(positive_part("aal"))).first()[0]
     floor = float(f"{LOSS_FLOOR_SHARE * mean:.3g}") if mean else 1.0
     features = _building_features(log_wind=F.log("wind_value"), log_earthquake=F.log(EARTHQUAKE.insured_value))
-    log_aal = fit_linear(training, F.log(positive_part("aal") + floor), features)
-    predicted = positive_part(F.exp(log_aal) - floor).alias("predicted_aal")
-    return rows.select("locnum", "wind_value", "aal", "is_test", predicted)
+    model = fit_linear(training, F.log(positive_part("aal") + floor), features)
+    predicted = positive_part(F.exp("log_aal") - floor).alias("predicted_aal")
+    return model.predict(rows, "log_aal").select("locnum", "wind_value", "aal", "is_test", predicted)

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormledger.functions.amounts import add_up, or_zero
-from stormledger.operators.joins import lookup
+from stormledger.operators.joins import Dimension
 from stormledger.operators.locations import PERILS, with_location_columns
 from stormledger.operators.losses import OCCURRENCE
-from stormledger.workspace import materialize, materialize_and_measure
+from stormledger.workspace import materialize_and_measure
 
 # A group's effect is drawn towards 0 as if the group had this many further, ordinary losses.
 PRIOR_LOSSES = 2
@@ -22,37 +23,39 @@ SMALLEST_SPREAD = 0.25
 # Buildings are of one kind if they share their use, their construction and such a band of years.
 YEARS_PER_AGE_BAND = 20
 
+FACTORS = ("building", "eventid", "zonecode")
+
 
 class _Effects(NamedTuple):
-    by_factor: dict[str, DataFrame]
+    mean: float
+    by_factor: dict[str, Dimension]
     spread: float
 
 
 def flag_implausible_losses(losses: DataFrame, locations: DataFrame, most_deviations: float = 4.0) -> DataFrame:
     """The loss rows to look at before a report goes out, each with a `reason` and what was expected.
 
-    These are flagged by rule: a `negative_loss`, a loss at an `unknown_location`, one with
-    `no_insured_value` for its peril, and one `above_insured_value`.
+    These are flagged by rule: a `negative_loss`, a loss at an `unknown_location` or by an `unknown_peril`,
+    one with `no_insured_value` for its peril, and one `above_insured_value`.
 
     For the rest, the logarithm of the damage ratio (loss over insured value) is explained as its mean plus
     effects of the kind of building, the event and the zone. A loss is `unusually_high` or `unusually_low`
     if its `score`, the remainder in standard deviations, exceeds `most_deviations`.
+
+    The rows are scanned twice and never stored: once for their moments, and once to score them.
     """
     loss, value = F.col("loss"), F.col("insured_value")
-    log_damage = F.when((loss > 0) & (loss <= value), F.log(loss / value))
-    rows, mean = materialize_and_measure(_with_exposure(losses, locations), or_zero(F.avg(log_damage)))
-
-    buildings = _effect(_moments(rows, log_damage - mean, "building"), "building")
-    rows = lookup(rows, buildings, "building", "left")
-    effects = _fit_effects(rows, log_damage - mean - F.col("building_effect"), "eventid", "zonecode")
+    rows = _with_exposure(losses, locations)
+    effects = _fit_effects(rows.where((loss > 0) & (loss <= value)), F.log(loss / value), FACTORS)
     for factor, effect in effects.by_factor.items():
-        rows = lookup(rows, effect, factor, "left")
+        rows = effect.join(rows, factor, "left")
 
-    expected = mean + add_up(or_zero(f"{factor}_effect") for factor in ("building", *effects.by_factor))
+    expected = effects.mean + add_up(or_zero(f"{factor}_effect") for factor in FACTORS)
     score = F.round((F.log(F.try_divide(loss, value)) - expected) / effects.spread, 3)
     reason = (
         F.when(loss < 0, "negative_loss")
         .when(F.isnull("building"), "unknown_location")
+        .when(value.isNull(), "unknown_peril")
         .when(value == 0, "no_insured_value")
         .when(loss > value, "above_insured_value")
         .when(F.abs(score) > most_deviations, F.when(score > 0, "unusually_high").otherwise("unusually_low"))
@@ -69,20 +72,18 @@ def flag_implausible_losses(losses: DataFrame, locations: DataFrame, most_deviat
     )
 
 
-def _fit_effects(rows: DataFrame, amount: Column, *factors: str) -> _Effects:
-    """Fit each factor to what those before it leave of an amount. The rows themselves are read just once."""
-    cells, by_factor = materialize(_moments(rows, amount, *factors)), {}
+def _fit_effects(rows: DataFrame, amount: Column, factors: Sequence[str]) -> _Effects:
+    """Fit each factor to what the mean and those before it leave of an amount."""
+    moments = [F.count("*").alias("size"), F.avg(amount).alias("mean"), F.var_pop(amount).alias("variance")]
+    overall = F.expr("coalesce(sum(size * mean) / sum(size), 0)")
+    cells, mean = materialize_and_measure(rows.groupBy(*factors).agg(*moments), overall)
+    cells, by_factor = cells.withColumn("mean", F.col("mean") - mean), {}
     for factor in factors:
-        by_factor[factor] = materialize(_effect(cells, factor))
-        explained = lookup(cells, by_factor[factor], factor, "left")
+        by_factor[factor] = Dimension.of(_effect(cells, factor))
+        explained = by_factor[factor].join(cells, factor, "left")
         cells = explained.withColumn("mean", F.col("mean") - or_zero(f"{factor}_effect"))
     spread = cells.agg(F.expr("sqrt(sum(size * (variance + mean * mean)) / sum(size))")).first()[0]
-    return _Effects(by_factor, max(spread or 0.0, SMALLEST_SPREAD))
-
-
-def _moments(rows: DataFrame, amount: Column, *keys: str) -> DataFrame:
-    cells = rows.where(amount.isNotNull()).groupBy(*keys)
-    return cells.agg(F.count("*").alias("size"), F.avg(amount).alias("mean"), F.var_pop(amount).alias("variance"))
+    return _Effects(mean, by_factor, max(spread or 0.0, SMALLEST_SPREAD))
 
 
 def _effect(cells: DataFrame, factor: str) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stormledger.layouts import LOSS_ROW
 from stormledger.models.locations import impute_building_values, predict_location_aal
 from stormledger.models.plausibility import flag_implausible_losses
 from stormledger.models.policy_terms import predict_gross_loss
@@ -188,9 +189,27 @@ def test_building_values_are_estimated_better_than_by_their_mean(spark, folders)
             assert np.linalg.norm(error) < 0.6 * np.linalg.norm(guessing)
 
 
+def test_each_of_thousands_of_zones_gets_its_own_effect(spark):
+    def spread(*columns) -> F.Column:
+        return F.pmod(F.xxhash64(*columns), F.lit(1000)) / 1000
+
+    zone, template = F.col("id") % 3001, location_table(spark, [{}]).drop("line_no").dtypes
+    places = spark.range(60_000).withColumns({name: F.lit(None).cast(kind) for name, kind in template})
+    places = places.withColumns({"line_no": F.col("id"), "locnum": F.col("id"), "zonecode": zone.cast("string")})
+    places = places.withColumn("wscv1val", F.exp(10 + 4 * spread(zone) + 0.3 * spread("id")))
+    values = impute_building_values(places).where("row_use = 'test'").toPandas()
+    assert np.log(values.estimated_value / values.wscv1val).std() < 0.2 * np.log(values.wscv1val).std()
+
+    rate = F.exp(-3 * spread(F.lit("hazard"), zone))
+    losses = places.select(F.col("id").alias("locationid"), (F.col("wscv1val") * rate).alias("loss"))
+    test = predict_location_aal(losses, places).where("is_test").toPandas()
+    by_one_rate = test.wind_value * test.aal.sum() / test.wind_value.sum()
+    assert (test.predicted_aal - test.aal).abs().sum() < 0.5 * (by_one_rate - test.aal).abs().sum()
+
+
 def test_held_out_rows_and_the_layout_of_the_input_have_no_influence(spark):
     data = DataFolder(spark, data_dir("sf0.01"))
-    ground_up, gross, locations = data.ground_up(), data.gross(), data.locations()
+    ground_up, gross, locations = *data.ground_up_and_gross(*LOSS_ROW), data.locations()
 
     def distorted(rows, column: str, id_column: str):
         return rows.withColumn(column, F.expr(f"if({id_column} % 5 = 0, 9 * {column}, {column})")).repartition(5)
@@ -229,7 +248,7 @@ def test_scenarios_are_tight_and_distances_are_to_their_means(spark, folders):
 
 @pytest.mark.usefixtures("many_tasks")
 def test_scenarios_do_not_depend_on_the_layout_of_the_input(spark):
-    losses = DataFolder(spark, data_dir("sf0.01")).ground_up()
+    losses = DataFolder(spark, data_dir("sf0.01")).ground_up(*LOSS_ROW)
     assert_same_rows(group_events(losses.repartition(7)), tuples(group_events(losses)))
 
 
@@ -257,10 +276,12 @@ def test_planted_implausible_losses_are_found_among_ordinary_ones(spark):
         "negative_loss": {"loss": -5.0},
         "unknown_location": {"locationid": None},
         "no_insured_value": {"peril": "EQ"},
+        "unknown_peril": {"peril": None, "loss": 1e13},
     }
+    rows.append(loss_row(periodid=99, peril="ws", loss=1e13))
     rows += [loss_row(periodid=period, **row) for period, row in enumerate(planted.values(), 100)]
     flagged = flag_implausible_losses(loss_table(spark, rows), location_table(spark, places))
-    assert_same_rows(flagged.select("periodid", "reason"), enumerate(planted, 100))
+    assert_same_rows(flagged.select("periodid", "reason"), enumerate(["unknown_peril", *planted], 99))
 
 
 def test_few_of_the_usual_losses_are_flagged(spark, all_tables):
