@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormledger.functions.amounts import EXACT_AMOUNT, EXACT_RESULT, exact_quotient
-from stormledger.functions.literals import each_of, literal_table, number_type
+from stormledger.functions.literals import literal, literal_table, number_type
 from stormledger.functions.rates import RateScale
 from stormledger.operators.joins import broadcast_if_small
 from stormledger.operators.losses import largest_first, occurrence_losses, period_losses, period_maxima, period_totals
@@ -103,13 +103,16 @@ def return_period_losses(
 
 
 def _with_end_ranks(curves: DataFrame, scale: RateScale, method: EpMethod) -> DataFrame:
-    """Pair each period with each target and the rank at which the target's tail ends on its curve.
+    """Pair each period with the targets whose tail it can be in, and the rank at which that ends on its curve.
 
     Return periods fall as ranks rise, so a curve that ends early is nearest at its end.
     """
     find_rank = scale.matching_rank if method.exact_match else scale.nearest_rank
-    layout = {"target": number_type(method.targets), "end_rank": "bigint"}
-    paired = curves.select("*", each_of([(target, find_rank(target)) for target in method.targets], layout))
+    ends = sorted(((rank, target) for target in method.targets if (rank := find_rank(target))), reverse=True)
+    layout = f"array<struct<target: {number_type(method.targets)}, end_rank: bigint>>"
+    longest_first = literal([{"target": target, "end_rank": rank} for rank, target in ends], layout)
+    within_reach = F.expr(" + ".join(["0", *(f"int(row_no <= {rank})" for rank, _ in ends)]))
+    paired = curves.select("*", F.inline(F.slice(longest_first, 1, within_reach)))
     if method.exact_match:
         return paired.where(F.col("end_rank") <= F.col("row_total"))
     return paired.withColumn("end_rank", F.least("end_rank", scale.first_rank_with_rate_of(F.col("row_total"))))

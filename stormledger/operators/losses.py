@@ -90,16 +90,17 @@ def year_loss_table(losses: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return period_losses(occurrences, [*scope, "report_level", "lobname"])
 
 
-def with_millisecond_dates(losses: DataFrame) -> DataFrame:
-    """The rows with their dates cut to milliseconds, the precision of a report."""
-    return losses.withColumns({name: to_millis(name) for name in DATES if name in losses.columns})
+def with_millisecond_dates(losses: DataFrame, uncut: Sequence[str] = ()) -> DataFrame:
+    """The rows with their dates, except the `uncut` ones, cut to milliseconds, the precision of a report."""
+    return losses.withColumns({name: to_millis(name) for name in DATES if name in losses.columns and name not in uncut})
 
 
-def period_loss_table(losses: DataFrame, keys: Sequence[str] = LOB_PLT_KEYS) -> DataFrame:
+def period_loss_table(losses: DataFrame, keys: Sequence[str] = LOB_PLT_KEYS, uncut: Sequence[str] = ()) -> DataFrame:
     """The summed loss per occurrence, loss date, region, peril and weight, and by default per line.
 
-    Dates are cut to milliseconds first; `cut_eventdate` and `cut_lossdate` count those that changed.
+    Dates are cut to milliseconds first, unless they are to stay `uncut`. `cut_eventdate` and
+    `cut_lossdate` count those that were finer.
     """
     marked = losses.withColumns({f"cut_{name}": finer_than_millis(name) for name in DATES})
     counts = [F.count_if(f"cut_{name}").alias(f"cut_{name}") for name in DATES]
-    return with_millisecond_dates(marked).groupBy(*keys).agg(F.sum("loss").alias("loss"), *counts)
+    return with_millisecond_dates(marked, uncut).groupBy(*keys).agg(F.sum("loss").alias("loss"), *counts)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from functools import partial
 from itertools import product
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +13,10 @@ from pyspark.sql import functions as F
 from stormledger.functions.amounts import or_zero
 from stormledger.functions.literals import literal_table
 from stormledger.functions.text import name_for_file
-from stormledger.layouts import EP_PORTFOLIO, loss_columns
+from stormledger.layouts import EP_PORTFOLIO
 from stormledger.operators.breakdowns import commonest_country, ep_by_country
-from stormledger.operators.tables import conform, union_all
+from stormledger.operators.losses import with_millisecond_dates
+from stormledger.operators.tables import union_all
 from stormledger.plans import report_tables as tables
 from stormledger.session import map_concurrently
 from stormledger.settings import (
@@ -32,7 +34,8 @@ from stormledger.settings import (
 )
 from stormledger.sources.loss_files import read_losses, read_perspectives
 from stormledger.sources.parquet import ParquetSource, read_written, save_table
-from stormledger.sources.report_files import REPORT_CURRENCY, REPORT_PREFIX, ReportFolder, report_name
+from stormledger.sources.report_files import LOB_ID_SPELLINGS, REPORT_CURRENCY, REPORT_PREFIX, ReportFolder, report_name
+from stormledger.workspace import scratch_folder
 
 # The kinds of table, and the written column of each whose amounts can be added up.
 AMOUNT_COLUMNS = {"EP": None, "PLT": "Loss", "STATS": "AAL"}
@@ -52,6 +55,7 @@ def write_loss_report(
     country: str | None = None,
     prefix: str = REPORT_PREFIX,
     currency: str = REPORT_CURRENCY,
+    ep_lob_id: str = LOB_ID_SPELLINGS[0],
 ) -> DataFrame:
     """Write the report of one model run below `output`, and return what each written leaf holds.
 
@@ -61,25 +65,42 @@ def write_loss_report(
     method.rate_scale(simulation)  # Refuse unusable settings before anything is written.
     sources = {GROUND_UP: ground_up} if gross is None else {GROUND_UP: ground_up, GROSS: gross}
     losses = read_perspectives(spark, sources, tables.LOB_PLT_COLUMNS)
-    if country is None:
-        country = commonest_country(read_losses(spark, ground_up, ["locationname"]))
-    folder = ReportFolder(output, country, prefix, currency)
-
-    # The period loss table by line has every key that the other tables need, so they are drawn from it
-    # and the loss rows are summed only once.
-    written = tables.write_plt(losses, folder, LOB_LEVEL)
-    summed = {name: conform(plt.rows, loss_columns(*tables.LOB_PLT_COLUMNS)) for name, plt in written.items()}
-    # Cutting event dates may have merged occurrences that the curves must keep apart.
-    dated = {name: losses[name] if plt.cut_dates["eventdate"] else summed[name] for name, plt in written.items()}
+    names = read_losses(spark, ground_up, ["locationname"]) if country is None else None
+
+    # The loss rows are summed once, while the country is looked for, and all tables are drawn from the sums.
+    with scratch_folder(spark, "report-sums") as scratch:
+        jobs = [partial(tables.store_report_sums, rows, name, f"{scratch}/{name}") for name, rows in losses.items()]
+        jobs.append(lambda: country if names is None else commonest_country(names))
+        *sums, country = map_concurrently(spark, call, jobs)
+        folder = ReportFolder(output, country, prefix, currency, ep_lob_id)
+        _write_tables(spark, dict(zip(losses, sums)), folder, simulation, method, lobs)
+    return summarize_report(spark, folder, sources)
+
+
+def _write_tables(
+    spark: SparkSession,
+    sums: Mapping[str, tables.ReportSums],
+    folder: ReportFolder,
+    simulation: Simulation,
+    method: EpMethod,
+    lobs: Lobs,
+) -> None:
+    summed = {name: table.rows for name, table in sums.items()}
+
+    def write_plt(level: str, name: str) -> None:
+        if level == LOB_LEVEL and sums[name].is_plt:
+            tables.write_stored_plt(summed[name], folder, level, name)
+        else:
+            tables.write_plt({name: with_millisecond_dates(summed[name])}, folder, level)
+
     jobs = [
-        partial(tables.write_lob_ep, dated, folder, simulation, method, lobs),
-        partial(tables.write_portfolio_ep, dated, folder, simulation, method),
-        partial(tables.write_plt, summed, folder, PORTFOLIO_LEVEL),
+        partial(tables.write_lob_ep, summed, folder, simulation, method, lobs),
+        partial(tables.write_portfolio_ep, summed, folder, simulation, method),
+        *(partial(write_plt, level, name) for level, name in product(LEVELS, sums)),
         partial(tables.write_lob_stats, summed, folder, simulation, lobs),
         partial(tables.write_portfolio_stats, summed, folder, simulation),
     ]
-    map_concurrently(spark, lambda job: job(), jobs)
-    return summarize_report(spark, folder, sources)
+    map_concurrently(spark, call, jobs)
 
 
 def write_ground_up_report(

@@ -14,7 +14,6 @@ from stormledger.functions.amounts import total
 from stormledger.operators.exceedance import ep_table, ep_table_order
 from stormledger.operators.lobs import known_lobs, lob_id
 from stormledger.operators.losses import DATES, LOB_PLT_KEYS, OCCURRENCE, largest_first, period_loss_table
-from stormledger.operators.ordering import sort_sums
 from stormledger.operators.statistics import lob_stats, lob_stats_order, portfolio_stats
 from stormledger.operators.tables import union_tagged
 from stormledger.session import map_concurrently
@@ -29,7 +28,7 @@ from stormledger.settings import (
     Simulation,
 )
 from stormledger.sources.loss_files import read_perspectives, without_vanished
-from stormledger.sources.parquet import ParquetSource, list_parquet_files
+from stormledger.sources.parquet import ParquetSource, list_parquet_files, save_table
 from stormledger.sources.report_files import ReportFolder
 from stormledger.workspace import materialize
 
@@ -49,11 +48,14 @@ PLT_COLUMNS = tuple(layouts.lower_case(layouts.PLT_PORTFOLIO))
 LOB_PLT_COLUMNS = (*LOB_PLT_KEYS, "loss")
 
 
-class WrittenPlt(NamedTuple):
-    """A period loss table as read back, and how many values of each date column lost precision in it."""
+class ReportSums(NamedTuple):
+    """Losses by the keys of the period loss table by line, but with event dates uncut, which the curves need.
+
+    Unless some event date is finer than a millisecond, that `is_plt` itself.
+    """
 
     rows: DataFrame
-    cut_dates: Mapping[str, int]
+    is_plt: bool
 
 
 def _for_each_perspective(losses: Perspectives, write: Callable[[str], Result]) -> dict[str, Result]:
@@ -96,14 +98,14 @@ def write_lob_ep(
     points = ep_table(known_lobs(union_tagged(losses, "perspective"), lobs), scope, simulation, method)
     lobid = lob_id(lobs).cast(layouts.REPORT_ID).alias("lobid")
     table = materialize(points.select(*scope, lobid, "eptype", "target", "loss", "returnperiod"))
+    _for_each_perspective(losses, lambda name: write_lob_ep_files(_part(table, name), folder, name, method, lobs))
+    return table
 
-    def write(perspective: str) -> None:
-        folder.leaf("EP", LOB_LEVEL, perspective).write_split(
-            _part(table, perspective), _ep_layout(layouts.EP_LOB, method), lob_id(lobs) - 1, ep_table_order(method)
-        )
 
-    _for_each_perspective(losses, write)
-    return table
+def write_lob_ep_files(table: DataFrame, folder: ReportFolder, perspective: str, method: EpMethod, lobs: Lobs) -> None:
+    """Write a finished exceedance table by `lobname` as the files of one leaf."""
+    rows, layout = table.withColumn("lobid", lob_id(lobs)), _ep_layout(folder.ep_lob_layout, method)
+    folder.leaf("EP", LOB_LEVEL, perspective).write_split(rows, layout, lob_id(lobs) - 1, ep_table_order(method))
 
 
 def write_portfolio_stats(
@@ -152,19 +154,43 @@ def write_lob_stats_of_files(
     return table
 
 
-def write_plt(losses: Perspectives, folder: ReportFolder, level: str) -> dict[str, WrittenPlt]:
-    """Write the period loss table of a level, sorted by loss descending across its files."""
-    layout = layouts.REPORT_TABLES["PLT", level]
-    keys = [name for name in layouts.lower_case(layout) if name != "loss"]
+def write_plt(losses: Perspectives, folder: ReportFolder, level: str) -> dict[str, DataFrame]:
+    """Write the period loss table of a level, sorted by loss descending across its files, and read it back."""
 
-    def write(perspective: str) -> WrittenPlt:
-        leaf, observation = folder.leaf("PLT", level, perspective), Observation()
-        cuts = [total(f"cut_{name}").alias(name) for name in DATES]
-        table = period_loss_table(losses[perspective], keys).observe(observation, *cuts).select(*keys, "loss")
-        leaf.write(sort_sums(table, largest_first(keys)), layout)
-        cut_dates = observation.get
-        if any(cut_dates.values()):
-            log.warning("%s dates that were finer than a millisecond and have been cut: %s", perspective, cut_dates)
-        return WrittenPlt(leaf.read(table.sparkSession, layout), cut_dates)
+    def write(perspective: str) -> DataFrame:
+        keys, cut_dates = _plt_keys(level), Observation()
+        table = _counting_cuts(period_loss_table(losses[perspective], keys), cut_dates)
+        stored = materialize(table)  # For the reason given in `sort_sums`.
+        _report_cuts(perspective, cut_dates.get)
+        return write_stored_plt(stored, folder, level, perspective)
 
     return _for_each_perspective(losses, write)
+
+
+def write_stored_plt(table: DataFrame, folder: ReportFolder, level: str, perspective: str) -> DataFrame:
+    """`write_plt` for one table that is summed and stored already."""
+    leaf, layout = folder.leaf("PLT", level, perspective), layouts.REPORT_TABLES["PLT", level]
+    leaf.write(table.orderBy(largest_first(_plt_keys(level))), layout)
+    return leaf.read(table.sparkSession, layout)
+
+
+def store_report_sums(losses: DataFrame, perspective: str, path: str) -> ReportSums:
+    """Sum loss rows as far as all six tables allow, and store the sums as Parquet."""
+    cut_dates = Observation()
+    table = save_table(_counting_cuts(period_loss_table(losses, uncut=["eventdate"]), cut_dates), path)
+    _report_cuts(perspective, cut_dates.get)
+    return ReportSums(table, is_plt=not cut_dates.get["eventdate"])
+
+
+def _plt_keys(level: str) -> list[str]:
+    return [name for name in layouts.lower_case(layouts.REPORT_TABLES["PLT", level]) if name != "loss"]
+
+
+def _counting_cuts(table: DataFrame, observation: Observation) -> DataFrame:
+    counted = table.observe(observation, *(total(f"cut_{name}").alias(name) for name in DATES))
+    return counted.drop(*(f"cut_{name}" for name in DATES))
+
+
+def _report_cuts(perspective: str, cut_dates: Mapping[str, int]) -> None:
+    if any(cut_dates.values()):
+        log.warning("%s dates that were finer than a millisecond and have been cut: %s", perspective, cut_dates)

@@ -115,5 +115,4 @@ def _new_report(spark: SparkSession) -> ReportFolder:
 
 
 def _plt(data: DataFolder, columns: Sequence[str], level: str) -> DataFrame:
-    written = tables.write_plt(_both(data, columns), _new_report(data.spark), level)
-    return union_tagged({perspective: plt.rows for perspective, plt in written.items()}, "perspective")
+    return union_tagged(tables.write_plt(_both(data, columns), _new_report(data.spark), level), "perspective")

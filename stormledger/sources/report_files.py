@@ -13,13 +13,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormledger.layouts import Layout, lower_case
+from stormledger.layouts import EP_LOB, Layout, lower_case
 from stormledger.operators.tables import conform
 from stormledger.sources.files import Files, parent_folder
 from stormledger.sources.parquet import MILLISECONDS, read_written, write_parquet
 
 REPORT_PREFIX = "REPORT"
 REPORT_CURRENCY = "EUR"
+LOB_ID_SPELLINGS = ("LobId", "LobID")
 
 
 def report_name(country: Column, prefix: str = REPORT_PREFIX, currency: str = REPORT_CURRENCY) -> Column:
@@ -65,16 +66,26 @@ class Leaf:
 
 @dataclass(frozen=True)
 class ReportFolder:
-    """The place of one country's report below an output folder."""
+    """The place of one country's report below an output folder.
+
+    `ep_lob_id` is how the exceedance files spell the id of a line; some recipients expect LobID.
+    """
 
     output: str
     country: str = "ALL"
     prefix: str = REPORT_PREFIX
     currency: str = REPORT_CURRENCY
+    ep_lob_id: str = LOB_ID_SPELLINGS[0]
 
     def __post_init__(self) -> None:
         if re.search(r"[/\\:\x00-\x1f]", self.name):
             raise ValueError(f"{self.name!r} cannot be the name of a folder")
+        if self.ep_lob_id not in LOB_ID_SPELLINGS:
+            raise ValueError(f"the id of a line is spelled {' or '.join(LOB_ID_SPELLINGS)}, not {self.ep_lob_id!r}")
+
+    @property
+    def ep_lob_layout(self) -> Layout:
+        return {self.ep_lob_id if name in LOB_ID_SPELLINGS else name: kind for name, kind in EP_LOB.items()}
 
     @property
     def name(self) -> str:

@@ -7,6 +7,8 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -39,14 +41,28 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A `work_folder` for tables that are needed only within a block. It is removed afterwards."""
+    folder = work_folder(spark, label)
+    try:
+        yield folder
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, so that every later use sees the same values."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def materialize_and_measure(rows: DataFrame, figure: Column) -> tuple[DataFrame, Any]:
-    """`materialize`, together with an aggregate over all rows that is taken in the same pass."""
+def materialize_and_measure(rows: DataFrame, figure: Column, without: Sequence[str] = ()) -> tuple[DataFrame, Any]:
+    """`materialize`, together with an aggregate over all rows that is taken in the same pass.
+
+    The columns `without` serve only the aggregate, and are not stored.
+    """
     observation = Observation()
-    stored = materialize(rows.observe(observation, figure.alias("figure")))
+    stored = materialize(rows.observe(observation, figure.alias("figure")).drop(*without))
     return stored, observation.get["figure"]

@@ -17,7 +17,7 @@ from stormledger.plans.report_check import compare_reports
 from stormledger.settings import DECIMAL_EP, EpMethod, Simulation
 from stormledger.sources.files import Files
 from stormledger.sources.report_files import ReportFolder
-from tests.support import assert_same_rows, loss_row, loss_table, tuples, write_file
+from tests.support import assert_same_rows, loss_row, loss_table, scalable_plans, tuples, write_file
 
 RUN = Simulation(years=5, samples=2)
 METHOD = EpMethod(targets=(5, 10, 2))
@@ -144,8 +144,13 @@ def test_nothing_is_written_if_an_input_lacks_a_column(spark, tmp_path):
 
 def test_cut_dates_are_reported_and_do_not_merge_occurrences_on_the_curves(spark, tmp_path, caplog):
     rows = [loss_row(eventdate=datetime(2026, 1, 10, microsecond=n), loss=5.0, locationname="a/b_1") for n in (0, 1, 2)]
-    source = write_file(tmp_path / "gu.parquet", rows)
-    write_loss_report(spark, source, None, f"{tmp_path}/out", RUN, method=METHOD, prefix="STORM", currency="CHF")
+    for number, row in enumerate(rows):
+        write_file(tmp_path / f"delivered/{number}.parquet", [row])
+    with scalable_plans(spark) as plans:
+        source = f"{tmp_path}/delivered"
+        write_loss_report(spark, source, None, f"{tmp_path}/out", RUN, method=METHOD, prefix="STORM", currency="CHF")
+    scans = [line for plan in plans for line in plan.splitlines() if "FileScan" in line and source in line]
+    assert sorted("loss:double" in scan for scan in scans) == [False, True]
 
     (report,) = (tmp_path / "out").glob("STORM_a-b~*_CHF_Losses")
     assert tuples(pq.read_table(report / "PLT/Portfolio/GU"), "Loss") == [(15.0,)]
@@ -185,6 +190,14 @@ def test_each_country_gets_a_folder_of_its_own_whatever_its_name(spark, tmp_path
     assert summaries.count() == 12 * len(countries)
 
 
+@pytest.mark.parametrize(("country", "keeps_name"), [("A" * 200, True), ("A" * 201, False)])
+def test_a_country_keeps_its_name_if_a_file_can_hold_it(spark, tmp_path, country, keeps_name):
+    source = write_file(tmp_path / "gu.parquet", [loss_row(locationname=f"{country}_Town")])
+    folders = tuples(write_loss_report(spark, source, None, f"{tmp_path}/out", RUN, method=METHOD), "folder")
+    names = [*(folder for (folder,) in folders), *(file.name for file in (tmp_path / "out").rglob("*.parquet"))]
+    assert [name.startswith(f"REPORT_{country}_EUR_") for name in names] == [keeps_name] * 12
+
+
 def test_a_report_cannot_be_named_out_of_its_folder():
     with pytest.raises(ValueError, match="folder"):
         ReportFolder("out", country="../XA")
