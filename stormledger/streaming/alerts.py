@@ -15,7 +15,9 @@ from stormledger.workspace import materialize
 ALERT_THRESHOLD = 100_000.0
 
 ALERTS = Table("alerts", {**loss_columns(*OCCURRENCE), "alert_file_id": "bigint", "loss_at_alert": "double"})
-RUNNING_LOSSES = keyed_table("running_losses", {**loss_columns(*OCCURRENCE, "loss"), "alerted": "boolean"}, OCCURRENCE)
+RUNNING_LOSSES = keyed_table(
+    "running_losses", {**loss_columns(*OCCURRENCE, "loss"), "alerted": "boolean"}, OCCURRENCE
+).by_period_ranges()
 
 
 def raise_large_loss_alerts(

@@ -33,7 +33,7 @@ from stormledger.streaming.runner import LiveTable, keep_current
 from stormledger.workspace import materialize
 
 PLT = summed_table("plt", lower_case(PLT_LOB), LOB_PLT_KEYS)
-OCCURRENCES = summed_table("occurrences", loss_columns(*OCCURRENCE, "loss"), OCCURRENCE)
+OCCURRENCES = summed_table("occurrences", loss_columns(*OCCURRENCE, "loss"), OCCURRENCE).by_period_ranges()
 PERIODS = keyed_table("periods", {"periodid": "bigint", "max_loss": "double", "sum_loss": "double"}, ["periodid"])
 AAL = Table(
     "aal",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import datetime
 
 import pyarrow.parquet as pq
@@ -10,7 +11,7 @@ import pytest
 from stormledger.layouts import LOSS_ROW
 from stormledger.operators.location_changes import CHANGE
 from stormledger.plans import incremental
-from stormledger.sources.store import MARKER, Store, Table, keyed_table
+from stormledger.sources.store import MARKER, Store, Table, keyed_table, summed_table
 from tests.support import (
     assert_same_rows,
     location_table,
@@ -44,6 +45,27 @@ def test_a_store_folds_its_steps_and_readers_keep_their_view(spark, tmp_path):
     assert {path.split("/")[-3][:8] for path in views[4].inputFiles()} == {"00000003", "00000004"}
 
 
+def test_a_step_costs_only_the_ranges_that_it_touches_and_old_pieces_can_go(spark, tmp_path):
+    layout = {"periodid": "bigint", "loss": "double"}
+    sums, store = summed_table("sums", layout, ["periodid"]).by_period_ranges(10), Store(spark, str(tmp_path), 2)
+    for rows in ([(1, 1.0), (15, 1.0), (None, 1.0)], [(15, 2.0)], [], [(15, 4.0), (16, 1.0)], [(15, 8.0)]):
+        store.commit({sums: table(spark, rows, layout)})
+
+    def pieces(paths) -> set[tuple[int, str]]:
+        return {(int(path.split("/")[-4][:8]), path.split("/")[-2]) for path in paths}
+
+    one_period = store.read(sums, keys=table(spark, [(15,)], {"periodid": "bigint"}))
+    assert tuples(one_period) == [(15, 15.0)]
+    assert pieces(one_period.inputFiles()) == {(3, "range=1"), (4, "range=1")}
+
+    for folder in store.superseded():
+        shutil.rmtree(folder.removeprefix("file:"))
+    left = pieces(map(str, tmp_path.rglob("*.parquet")))
+    assert left == {(0, "range=-1"), (0, "range=0"), (3, "range=1"), (4, "range=1")}
+    store.commit({sums: table(spark, [(None, 2.0)], layout)})
+    assert_same_rows(store.read(sums), [(1, 1.0), (15, 15.0), (16, 1.0), (None, 3.0)])
+
+
 @pytest.mark.parametrize(
     ("steps", "message"),
     [(["0-whole-a", "0-whole-b"], "two jobs"), (["1-changes-a"], "removed"), (["0-whole-a", "2-changes-b"], "removed")],
@@ -77,6 +99,15 @@ def test_every_file_is_merged_exactly_once(spark, tmp_path):
     assert set(store.rglob("*")) == stored_files
 
 
+def test_two_files_of_one_name_are_refused(spark, tmp_path):
+    first, second = (write_file(tmp_path / f"day{n}/PLT.parquet", [loss_row(file_id=n)]) for n in (1, 2))
+    with pytest.raises(ValueError, match="two files are named PLT.parquet"):
+        incremental.merge_new_files(spark, [first, second], f"{tmp_path}/store")
+    assert tuples(incremental.merge_new_files(spark, [first, first], f"{tmp_path}/store"), "row_count") == [(1,)]
+    with pytest.raises(ValueError, match="two files are named PLT.parquet"):
+        incremental.merge_new_files(spark, f"{tmp_path}/day2", f"{tmp_path}/store")
+
+
 def test_resends_replace_whole_files_in_whatever_order_they_come(spark, tmp_path):
     def resend(*rows: tuple[int, int, int, float]) -> None:
         named = [dict(zip(("file_id", "delivery", "periodid", "loss"), row), lobname="AUTO") for row in rows]
