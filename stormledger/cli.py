@@ -24,7 +24,7 @@ from stormledger.queries.data_folder import DataFolder
 from stormledger.session import build_session
 from stormledger.sources.loss_files import read_lobs
 from stormledger.sources.parquet import write_parquet
-from stormledger.sources.report_files import REPORT_CURRENCY, REPORT_PREFIX
+from stormledger.sources.report_files import LOB_ID_SPELLINGS, REPORT_CURRENCY, REPORT_PREFIX
 from stormledger.sources.targets import FolderTargets, JdbcTargets
 from stormledger.streaming import alerts, locations, losses
 from stormledger.streaming.feeds import arriving_changes, arriving_losses
@@ -88,6 +88,7 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         country=options.country,
         prefix=options.prefix,
         currency=options.currency,
+        ep_lob_id=options.ep_lob_id,
     )
 
 
@@ -150,10 +151,10 @@ def _compare_files(spark: SparkSession, options: argparse.Namespace) -> DataFram
 
 
 def _check_extract(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Check an export (left) line by line against a headerless database extract (right)."""
+    """Check an export (left) line by line against a headerless database extract (right), and write the outliers."""
     layout = EXTRACT_LAYOUTS[options.layout]
     return reconciliation.reconcile_export(
-        spark, options.left, options.loss_column, options.right, options.rejects, layout, options.tolerance
+        spark, options.left, options.loss_column, options.right, options.output, layout, options.tolerance
     ).differences
 
 
@@ -216,6 +217,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--country", help="by default the commonest one in the location names")
     options.add_argument("--prefix", default=REPORT_PREFIX)
     options.add_argument("--currency", default=REPORT_CURRENCY)
+    options.add_argument("--ep-lob-id", choices=LOB_ID_SPELLINGS, default=LOB_ID_SPELLINGS[0], help="its spelling")
 
     command("validate", _validate, perspectives, output, run, lines)
     command("aal", _aal, one_input, output, run)
@@ -238,10 +240,9 @@ def _parser() -> argparse.ArgumentParser:
     options = command("compare-files", _compare_files, pair)
     options.add_argument("--stack", action="store_true", help="show identical tables one below the other")
 
-    options = command("check-extract", _check_extract, pair)
+    options = command("check-extract", _check_extract, pair, output)
     options.add_argument("--loss-column", default="loss", help="the export's column to compare")
     options.add_argument("--layout", choices=EXTRACT_LAYOUTS, default="losses", help="the fields of the extract")
-    options.add_argument("--rejects", required=True, help="the folder for malformed lines")
     options.add_argument("--tolerance", type=float, default=TOLERANCE)
 
     options = command("load-exposure", _load_exposure)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stormledger.functions.amounts import or_zero, total
+from stormledger.functions.amounts import total
 from stormledger.functions.literals import literal_table
 from stormledger.layouts import Layout, quoted
 from stormledger.operators.joins import join_on_keys, paired_sums
@@ -76,8 +76,11 @@ def compare_rows(left: DataFrame, right: DataFrame, columns: Sequence[str], scop
 
 def decimals_as_doubles(rows: DataFrame) -> DataFrame:
     """The rows with decimal amounts as doubles. Decimals without places are ids, and stay exact."""
-    amounts = [field.name for field in rows.schema if type_kind(field.dataType) == "decimal" and field.dataType.scale]
-    return rows.withColumns({name: F.col(quoted(name)).cast("double") for name in amounts})
+    return rows.withColumns({name: F.col(quoted(name)).cast("double") for name in _decimal_amounts(rows)})
+
+
+def _decimal_amounts(rows: DataFrame) -> list[str]:
+    return [field.name for field in rows.schema if type_kind(field.dataType) == "decimal" and field.dataType.scale]
 
 
 def _beyond(difference: Column, tolerance: float) -> Column:
@@ -142,52 +145,49 @@ def with_loss_difference(pairs: DataFrame) -> DataFrame:
     return amounts.withColumn("loss_difference", F.col("loss_file1") - F.col("loss_file2"))
 
 
-def sides_differ(columns: Sequence[str]) -> Column:
+def sides_differ(columns: Sequence[str], as_doubles: Sequence[str] = ()) -> Column:
     """Whether a row of `side_by_side` differs in any of the columns. Null equals null."""
     differs = F.lit(False)
     for name in columns:
-        differs |= ~F.col(quoted(f"{name}_file1")).eqNullSafe(F.col(quoted(f"{name}_file2")))
+        first, second = F.col(quoted(f"{name}_file1")), F.col(quoted(f"{name}_file2"))
+        differs |= ~(first.cast("double") if name in as_doubles else first).eqNullSafe(second)
     return differs
 
 
 def differences_by_position(left: DataFrame, right: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
-    """The positions of two numbered tables whose `loss` disagrees: unpaired, over or under."""
+    """The positions of two numbered tables whose `loss` disagrees: unpaired, over or under.
+
+    All columns of both sides are shown, beginning with left_ and right_.
+    """
     unpaired = F.isnull("row_total_file1") | F.isnull("row_total_file2")
     verdict = F.when(unpaired, "unpaired").otherwise(_beyond(F.col("loss_difference"), tolerance))
+    shown = [
+        F.col(quoted(name + suffix)).alias(f"{side}_{name}")
+        for side, suffix, rows in (("left", "_file1", left), ("right", "_file2", right))
+        for name in rows.drop("row_no", "row_total").columns
+    ]
     return (
         with_loss_difference(side_by_side(left, right))
-        .select(
-            "row_no",
-            F.col("loss_file1").alias("left_loss"),
-            F.col("loss_file2").alias("right_loss"),
-            "loss_difference",
-            verdict.alias("verdict"),
-        )
+        .select("row_no", *shown, "loss_difference", verdict.alias("verdict"))
         .where(F.col("verdict").isNotNull())
     )
 
 
-def compare_in_order(left: DataFrame, right: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Whether each scope of two numbered tables is identical, row for row.
+def first_failed_check(left: DataFrame, right: DataFrame, keys: Sequence[str] = ("row_no",)) -> Column:
+    """An aggregate over two numbered tables `side_by_side`: the first of shape, columns and values that differs.
 
-    `failed_check` is the first of shape, columns and values that differs, or null if none does. Values of
-    which one is text and the other is not, or one a time and the other not, are never equal.
+    It is null if they are identical. Decimal amounts are compared as doubles. Values of which one is
+    text and the other is not, or one a time and the other not, are never equal.
     """
-    left, right = decimals_as_doubles(left), decimals_as_doubles(right)
-    keys = [*scope, "row_no"]
     comparable = left.columns == right.columns and _value_kinds(left) == _value_kinds(right)
-    differs = sides_differ([name for name in left.columns if name not in keys]) if comparable else F.lit(True)
-    left_rows, right_rows = F.count("row_total_file1"), F.count("row_total_file2")
-    failed_check = (
-        F.when((left_rows != right_rows) | (len(left.columns) != len(right.columns)), "shape")
+    amounts = _decimal_amounts(left) + _decimal_amounts(right)
+    differs = sides_differ([name for name in left.columns if name not in keys], amounts) if comparable else F.lit(True)
+    lengths_differ = F.count("row_total_file1") != F.count("row_total_file2")
+    return (
+        F.when(lengths_differ | (len(left.columns) != len(right.columns)), "shape")
         .when(F.lit(left.columns != right.columns), "columns")
         .when(F.bool_or(differs), "values")
     )
-    return (
-        side_by_side(left, right, keys)
-        .groupBy(*scope)
-        .agg(left_rows.alias("left_rows"), right_rows.alias("right_rows"), failed_check.alias("failed_check"))
-    )
 
 
 def _value_kinds(rows: DataFrame) -> list[str]:
@@ -195,8 +195,16 @@ def _value_kinds(rows: DataFrame) -> list[str]:
     return ["number" if isinstance(data_type, T.NumericType) else data_type.typeName() for data_type in types]
 
 
-def stack_identical(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Two equally long numbered tables one below the other, with a `source_tag` and the numbers running on."""
-    stacked = union_tagged({"File1": left, "File2": right}, "source_tag")
-    rows_above = or_zero(F.when(F.col("source_tag") == "File2", F.col("row_total")))
-    return stacked.withColumns({"row_no": F.col("row_no") + rows_above, "row_total": 2 * F.col("row_total")})
+def stack_pairs(pairs: DataFrame, columns: Sequence[str], shared: Sequence[str] = ()) -> DataFrame:
+    """Two equally long tables that stand `side_by_side`, one below the other instead.
+
+    Each row has its side's `columns`, the `shared` ones of the pair and a `source_tag`. The numbers run on.
+    """
+
+    def side(tag: str, rows_above: Column) -> Column:
+        own = (F.col(quoted(f"{name}_{tag.lower()}")).alias(name) for name in columns)
+        return F.struct((F.col("row_no") + rows_above).alias("row_no"), F.lit(tag).alias("source_tag"), *own)
+
+    length = F.col("row_total_file1")
+    sides = F.inline(F.array(side("File1", F.lit(0)), side("File2", length)))
+    return pairs.select(sides, *shared, (2 * length).alias("row_total"))

@@ -111,6 +111,15 @@ def with_running_sum(numbered: DataFrame, column: str, scope: Sequence[str] = ()
     return summed.drop("_part", "_amount", "_before", "_overall")
 
 
+def close_gaps(rows: DataFrame, position: str) -> DataFrame:
+    """`number_rows` by a column of distinct positive numbers that has only few gaps, which needs no global sort."""
+    highest = rows.agg(or_zero(F.max(position))).first()[0]
+    spaced = rows.withColumns({"row_no": F.col(position), "row_total": F.lit(highest), "_one": F.lit(1)})
+    counted = with_running_sum(spaced, "_one")
+    closed = counted.withColumns({"row_no": F.col("_one_before") + 1, "row_total": F.col("_one_overall")})
+    return closed.drop("_one", "_one_before", "_one_overall")
+
+
 def run_of(position: Column, size: Column | int) -> Column:
     """Which run of `size` consecutive positions a position is in. Positions start at 1, runs at 0."""
     return F.call_function("div", position - 1, F.lit(size))

@@ -29,7 +29,7 @@ from stormledger.operators.target_columns import (
     fetch_column_plan,
     with_constants,
 )
-from stormledger.sources.delimited import parse_location_file, read_lines
+from stormledger.sources.delimited import read_location_file_by_header
 from stormledger.sources.parquet import read_parquet, save_table, write_parquet
 from stormledger.sources.targets import Catalog, Targets
 
@@ -75,7 +75,7 @@ def load_location_file(spark: SparkSession, path: str, load: Load) -> DataFrame:
     if path.rstrip("/").endswith(".parquet"):
         return load_exposure(read_parquet(spark, path, load.required_columns), load)
     required = {name: LOCATION_FILE[name] for name in load.required_columns}
-    parsed = parse_location_file(read_lines(spark, path), required)
+    parsed = read_location_file_by_header(spark, path, required)
     held = load_exposure(parsed.records, load)
     parsed.quarantine(f"{load.rejects}/malformed")
     return held

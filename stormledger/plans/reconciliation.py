@@ -10,15 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger.functions.amounts import or_zero, to_cents
-from stormledger.layouts import LOSS_EXTRACT, Layout, quoted
+from stormledger.functions.literals import literal_table
+from stormledger.layouts import LOSS_EXTRACT, Layout
 from stormledger.operators.comparison import (
     TOLERANCE,
-    compare_in_order,
     differences_by_key,
     differences_by_position,
+    first_failed_check,
     side_by_side,
     sides_differ,
-    stack_identical,
+    stack_pairs,
     with_loss_difference,
 )
 from stormledger.operators.exceedance import ep_table
@@ -33,15 +34,27 @@ from stormledger.operators.losses import (
     period_maxima,
     with_millisecond_dates,
 )
-from stormledger.operators.ordering import number_rows, rank_sums, with_step
-from stormledger.operators.tables import SchemaError, union_tagged
-from stormledger.plans.report_tables import LOB_EP_COLUMNS
+from stormledger.operators.ordering import close_gaps, rank_sums, with_step
+from stormledger.operators.tables import SchemaError, require_columns, union_tagged
+from stormledger.plans.report_tables import LOB_EP_COLUMNS, write_lob_ep_files
 from stormledger.session import map_concurrently
-from stormledger.settings import STANDARD_EP, STANDARD_LOBS, STANDARD_RUN, EpMethod, Lobs, Simulation
-from stormledger.sources.delimited import parse_extract, read_csv, read_lines, with_file_order, write_csv
+from stormledger.settings import (
+    GROUND_UP,
+    LOB_LEVEL,
+    RETURN_PERIODS,
+    STANDARD_EP,
+    STANDARD_LOBS,
+    STANDARD_RUN,
+    EpMethod,
+    Lobs,
+    Simulation,
+)
+from stormledger.sources.delimited import parse_extract, read_csv, scan_lines, write_csv
 from stormledger.sources.files import Files
-from stormledger.sources.parquet import read_parquet
-from stormledger.workspace import materialize
+from stormledger.sources.parquet import save_table
+from stormledger.sources.report_files import ReportFolder
+from stormledger.sources.stored_order import read_numbered_parquet, store_and_number, with_split
+from stormledger.workspace import materialize, materialize_and_measure
 
 log = logging.getLogger(__name__)
 
@@ -83,7 +96,7 @@ def check_positions(
 
 def _check_sorted(sides: Sequence[DataFrame], keys: Sequence[str], tolerance: float) -> PositionalCheck:
     left, right = map_concurrently(sides[0].sparkSession, lambda rows: rank_sums(rows, largest_first(keys)), sides)
-    return check_positions(left, right, tolerance)
+    return check_positions(left.drop(*keys), right.drop(*keys), tolerance)
 
 
 def reconcile_event_losses(losses: DataFrame, extract: DataFrame, tolerance: float = TOLERANCE) -> PositionalCheck:
@@ -133,30 +146,29 @@ def reconcile_lob_ep(
     return compare_ep_tables(left, right, ["lobname", "eptype", "target"])
 
 
-def _number_as_stored(rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    return number_rows(with_file_order(rows), ["file_order"], scope).drop("file_order")
-
-
-def _read_as_stored(spark: SparkSession, path: str) -> DataFrame:
-    is_csv = path.rstrip("/").endswith(".csv")
-    return _number_as_stored(read_csv(spark, path) if is_csv else read_parquet(spark, path))
+def _read_as_stored(spark: SparkSession, path: str, layout: Layout | None = None) -> DataFrame:
+    if path.rstrip("/").endswith(".csv"):
+        return store_and_number(with_split(read_csv(spark, path, layout)))
+    return read_numbered_parquet(spark, path)
 
 
 def compare_files(spark: SparkSession, left_path: str, right_path: str, stack: bool = False) -> TableCheck:
-    """Compare two stored tables, .csv or Parquet, row by row in their stored order.
+    """Compare two stored tables, .csv or Parquet, row by row in their stored order, in a single join.
 
     They come back side by side, with the difference of their losses if both have some. With `stack`,
     identical tables come back one below the other instead.
     """
     left, right = map_concurrently(spark, lambda path: _read_as_stored(spark, path), (left_path, right_path))
-    failed_check = compare_in_order(left, right).first().failed_check
+    pairs, failed_check = materialize_and_measure(side_by_side(left, right), first_failed_check(left, right))
+    both_have_losses = {"loss_file1", "loss_file2"} <= {name.lower() for name in pairs.columns}
+    if both_have_losses:
+        pairs = with_loss_difference(pairs)
     if failed_check:
         log.warning("%s and %s differ in their %s", left_path, right_path, failed_check)
     elif stack:
-        return TableCheck(stack_identical(left, right).drop("row_total"), identical=True)
-    pairs = side_by_side(left.drop("row_total"), right.drop("row_total"))
-    both_have_losses = {"loss_file1", "loss_file2"} <= {name.lower() for name in pairs.columns}
-    return TableCheck(with_loss_difference(pairs) if both_have_losses else pairs, identical=not failed_check)
+        stacked = stack_pairs(pairs, left.drop("row_no", "row_total").columns, ["loss_difference"] * both_have_losses)
+        return TableCheck(stacked.drop("row_total"), identical=True)
+    return TableCheck(pairs.drop("row_total_file1", "row_total_file2"), identical=not failed_check)
 
 
 def reconcile_export(
@@ -164,15 +176,71 @@ def reconcile_export(
     export_path: str,
     loss_column: str,
     extract_path: str,
-    quarantine: str,
+    output: str,
     extract_layout: Layout = LOSS_EXTRACT,
     tolerance: float = TOLERANCE,
+    export_layout: Layout | None = None,
 ) -> PositionalCheck:
-    """Check a stored export line by line against an equally long and equally sorted headerless extract."""
-    export = _read_as_stored(spark, export_path).select("row_no", "row_total", F.col(quoted(loss_column)).alias("loss"))
-    extract = parse_extract(read_lines(spark, extract_path), extract_layout).quarantine(quarantine)
-    numbered = number_rows(extract.select("line_no", "loss"), ["line_no"])
-    return check_positions(export, numbered, tolerance, same_length=True)
+    """Check a stored export line by line against an equally long and equally sorted headerless extract.
+
+    The pairs whose amounts differ by more than the tolerance are written to `outliers` below `output`,
+    with all columns of both files, and the extract's `malformed` lines beside them. The types of a CSV
+    export are inferred, unless its layout is given.
+    """
+    export = _read_as_stored(spark, export_path, export_layout)
+    require_columns(export.columns, [loss_column], export_path)
+    if loss_column.lower() != "loss":
+        export = export.withColumnRenamed("loss", "other_loss").withColumnRenamed(loss_column, "loss")
+    extract = parse_extract(scan_lines(spark, extract_path), extract_layout).quarantine(f"{output}/malformed")
+    check = check_positions(export, close_gaps(extract, "line_no"), tolerance, same_length=True)
+    return check._replace(differences=save_table(check.differences, f"{output}/outliers"))
+
+
+def _stack_identical_lines(left: DataFrame, right: DataFrame, line: str = "lobname") -> StackedExports:
+    """Compare two tables that are numbered per line, and stack the lines that are identical."""
+    keys = [line, "row_no"]
+    pairs = materialize(with_loss_difference(side_by_side(left, right, keys)))
+    checks = dict(sorted(pairs.groupBy(line).agg(first_failed_check(left, right, keys)).collect()))
+    for name, check in checks.items():
+        finding = f"differ in their {check}" if check else "are identical"
+        log.log(logging.WARNING if check else logging.INFO, "the exports of %s %s", name, finding)
+    failed_checks = {name: check for name, check in checks.items() if check}
+    columns = [name for name in left.drop(*keys, "row_total").columns if name in right.columns]
+    identical = pairs.where(~F.col(line).isin(list(failed_checks)))
+    return StackedExports(stack_pairs(identical, columns, [line, "loss_difference"]), failed_checks)
+
+
+def compare_ep_files(
+    current: DataFrame,
+    accepted: DataFrame,
+    output: str,
+    simulation: Simulation = STANDARD_RUN,
+    lobs: Lobs = STANDARD_LOBS,
+    targets: tuple[float, ...] = RETURN_PERIODS,
+) -> StackedExports:
+    """Write both runs' exceedance file of each line, compare the files, and stack the pairs that are identical.
+
+    The stacked rows have a `Source` and a `Loss_Difference`. Losses are rounded to cents and summed in
+    decimals, so that equal inputs give equal files. `compare_files` does the same for two single files.
+    """
+    spark, runs = current.sparkSession, {"File1": current, "File2": accepted}
+    losses = known_lobs(union_tagged(runs, "run"), lobs).withColumn("loss", to_cents("loss"))
+    exact = ep_table(losses, ["run", "lobname"], simulation, EpMethod(targets, rate_digits=None, decimal=True))
+    # A decimal table shows the largest loss as its own tail expectation, where the usual files show none.
+    has_amount = ~F.col("eptype").startswith("TCE") | (F.col("returnperiod") < simulation.periods)
+    tables = materialize(exact.withColumn("loss", F.when(has_amount, F.col("loss"))))
+
+    def through_files(run: str) -> DataFrame:
+        folder = ReportFolder(f"{output}/{run}", ep_lob_id="LobID")
+        write_lob_ep_files(tables.where(F.col("run") == run), folder, GROUND_UP, EpMethod(targets), lobs)
+        path = folder.leaf("EP", LOB_LEVEL, GROUND_UP).path
+        if not Files(spark, path).find(path, "*.parquet"):
+            return literal_table(spark, [], {**folder.ep_lob_layout, "row_no": "bigint", "row_total": "bigint"})
+        return read_numbered_parquet(spark, path, ["LobName"])
+
+    rows, failed_checks = _stack_identical_lines(*map_concurrently(spark, through_files, runs), "LobName")
+    named = rows.withColumnsRenamed({"source_tag": "Source", "loss_difference": "Loss_Difference"})
+    return StackedExports(named.drop("row_total"), failed_checks)
 
 
 def compare_period_exports(
@@ -186,12 +254,7 @@ def compare_period_exports(
     left, right = map_concurrently(
         current.sparkSession, lambda tag: _through_csv(_period_export(runs[tag], lobs), f"{output}/{tag}"), runs
     )
-    checks = {line.lobname: line.failed_check for line in compare_in_order(left, right, ["lobname"]).take(len(lobs))}
-    failed_checks = {name: check for name, check in sorted(checks.items()) if check}
-    for name, check in failed_checks.items():
-        log.warning("the exports of %s differ in their %s", name, check)
-
-    stacked = stack_identical(left, right).where(~F.col("lobname").isin(list(failed_checks)))
+    stacked, failed_checks = _stack_identical_lines(left, right)
     amounts = stacked.withColumns({name: F.col(name).cast("double") for name in ("loss", "sum_loss")})
     rows = with_step(amounts, "loss", "loss_difference", ["lobname"]).select(
         "lobname",
@@ -219,4 +282,4 @@ def _through_csv(export: DataFrame, path: str) -> DataFrame:
     write_csv(export, path, partition_by="lobname")
     nothing_to_infer = not Files(spark, path).find(path, "*/*.csv")
     rows = read_csv(spark, path, dict(export.dtypes) if nothing_to_infer else None)
-    return _number_as_stored(rows, ["lobname"])
+    return store_and_number(with_split(rows), ["lobname"])

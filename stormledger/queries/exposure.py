@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stormledger.layouts import LOCATION_FILE
 from stormledger.operators import clusters, locations
 from stormledger.operators.coverages import unpivot_coverages
 from stormledger.operators.target_columns import column_plan, coverage_rules, earthquake_detail_rules
@@ -48,8 +47,8 @@ def unpivot_wind_coverages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_location_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed rows of the unparsed location file, with its malformed lines quarantined."""
-    parsed = parse_location_file(DataFolder(spark, data_dir).read("location_lines"), needs_header=False)
-    return parsed.quarantine(work_folder(spark, "malformed")).select("line_no", *LOCATION_FILE)
+    parsed = parse_location_file(DataFolder(spark, data_dir).read("location_lines"))
+    return parsed.quarantine(work_folder(spark, "malformed"))
 
 
 def target_column_plan(spark: SparkSession, data_dir: str) -> DataFrame:

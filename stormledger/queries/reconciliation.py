@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stormledger.operators import comparison
 from stormledger.operators.lobs import one_lob
@@ -11,9 +12,10 @@ from stormledger.operators.ordering import sort_sums
 from stormledger.plans import reconciliation
 from stormledger.plans.report import write_loss_report
 from stormledger.plans.report_check import compare_reports
-from stormledger.plans.report_tables import LOB_PLT_COLUMNS
+from stormledger.plans.report_tables import EP_COLUMNS, LOB_EP_COLUMNS, LOB_PLT_COLUMNS
 from stormledger.queries.data_folder import DataFolder
 from stormledger.session import map_concurrently
+from stormledger.settings import RETURN_PERIODS
 from stormledger.sources.delimited import parse_extract
 from stormledger.sources.parquet import stored_schema, write_parquet
 from stormledger.sources.report_files import ReportFolder
@@ -45,19 +47,19 @@ def reconcile_events_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_ep_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's exceedance table beside that of the accepted run, with the loss differences."""
     data = DataFolder(spark, data_dir)
-    return reconciliation.reconcile_lob_ep(data.ground_up(), data.accepted_run(), lobs=data.lobs()).rows
+    return reconciliation.reconcile_lob_ep(*data.current_and_accepted(*LOB_EP_COLUMNS), lobs=data.lobs()).rows
 
 
 def reconcile_plt(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys at which the period loss table differs from that of the accepted run by more than 1."""
     data = DataFolder(spark, data_dir)
-    return reconciliation.reconcile_plt(data.ground_up(), data.accepted_run())
+    return reconciliation.reconcile_plt(*data.current_and_accepted(*LOB_PLT_COLUMNS))
 
 
 def reconcile_aal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's change in average annual loss, explained by added, dropped and revalued occurrences."""
     data = DataFolder(spark, data_dir)
-    return comparison.explain_aal_change(data.ground_up(), data.accepted_run(), ["lobname"])
+    return comparison.explain_aal_change(*data.current_and_accepted(*LOB_EP_COLUMNS), ["lobname"])
 
 
 def compare_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,25 +72,46 @@ def compare_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each line has exactly the loss rows of the accepted run, with counts of those that differ."""
     data = DataFolder(spark, data_dir)
-    return comparison.compare_rows(data.ground_up(), data.accepted_run(), LOB_PLT_COLUMNS, ["lobname"])
+    return comparison.compare_rows(*data.current_and_accepted(*LOB_PLT_COLUMNS), LOB_PLT_COLUMNS, ["lobname"])
 
 
 def compare_and_stack(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both runs' CSV exports of period losses, stacked for each line whose two exports are identical."""
     data = DataFolder(spark, data_dir)
     output = work_folder(spark, "exports")
-    return reconciliation.compare_period_exports(data.ground_up(), data.accepted_run(), output, data.lobs()).rows
+    runs = data.current_and_accepted("periodid", "lobname", "loss")
+    return reconciliation.compare_period_exports(*runs, output, data.lobs()).rows
 
 
 def compare_event_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both runs' stored event-loss tables beside each other, row by row from the largest, with the loss differences."""
     data, folder = DataFolder(spark, data_dir), work_folder(spark, "exports")
-    runs = {f"{folder}/current": data.ground_up(), f"{folder}/accepted": data.accepted_run()}
+    runs = dict(zip((f"{folder}/current", f"{folder}/accepted"), data.current_and_accepted(*EP_COLUMNS)))
     for path, losses in runs.items():
         write_parquet(sort_sums(occurrence_losses(losses), largest_first()), path)
     return reconciliation.compare_files(spark, *runs).rows
 
 
+def stack_identical_ep_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both runs' Parquet exceedance files, stacked for each line whose two files are identical."""
+    data = DataFolder(spark, data_dir)
+    runs, output = data.current_and_accepted(*LOB_EP_COLUMNS), work_folder(spark, "ep-files")
+    # The files do not name their targets, but list them from the rarest down for each measure.
+    place = ((F.col("row_no") - 1) % len(RETURN_PERIODS)).cast("int")
+    columns = {
+        "lobname": F.col("LobName"),
+        "lobid": F.col("LobID"),
+        "source_tag": F.col("Source"),
+        "eptype": F.col("EPType"),
+        "target": F.get(F.lit(sorted(RETURN_PERIODS, reverse=True)), place),
+        "loss": F.col("Loss"),
+        "returnperiod": F.col("ReturnPeriod"),
+        "loss_difference": F.col("Loss_Difference"),
+    }
+    stacked = reconciliation.compare_ep_files(*runs, output, lobs=data.lobs())
+    return stacked.rows.select(*columns.values()).toDF(*columns)
+
+
 def reconcile_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the ground-up reports of this run and the accepted one, and tell leaf by leaf how far they agree."""
     data, folder = DataFolder(spark, data_dir), work_folder(spark, "reports")
@@ -103,4 +126,5 @@ def reconcile_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _line_and_extract(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return one_lob(DataFolder(spark, data_dir).ground_up(), EXTRACTED_LOB), read_loss_extract(spark, data_dir)
+    losses = DataFolder(spark, data_dir).ground_up(*LOB_EP_COLUMNS)
+    return one_lob(losses, EXTRACTED_LOB), read_loss_extract(spark, data_dir)

@@ -161,3 +161,14 @@ SELECT kind, report_level, 'GU' AS perspective, true AS same_schema, count(sides
 FROM (FROM (SELECT unnest(['EP', 'PLT', 'STATS']) AS kind), (SELECT unnest(['Lob', 'Portfolio']) AS report_level))
 LEFT JOIN pairs USING (kind, report_level)
 GROUP BY kind, report_level HAVING compared_rows > 0 OR (kind, report_level) <> ('EP', 'Lob')"""
+
+_KNOWN_LINES_IN_CENTS = f"""(
+    SELECT * REPLACE (round_even(loss, 2)::DECIMAL(28, 2) AS loss) FROM {_BOTH_RUNS} SEMI JOIN lobs USING (lobname)
+)"""
+
+STACK_IDENTICAL_EP_FILES = f"""
+WITH {curves_of(_KNOWN_LINES_IN_CENTS, "side, lobname,")}, {ep_of("side, lobname,")},
+differing AS (SELECT lobname FROM ep GROUP BY lobname, eptype, target, loss, returnperiod HAVING count(*) = 1)
+SELECT lobname, lobid::DECIMAL(38, 0) AS lobid, if(side = 'left', 'File1', 'File2') AS source_tag, eptype, target,
+       loss::DOUBLE AS loss, returnperiod, 0 * loss::DOUBLE AS loss_difference
+FROM ep JOIN lobs USING (lobname) ANTI JOIN differing USING (lobname)"""

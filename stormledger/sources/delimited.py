@@ -1,7 +1,11 @@
-"""Reading and writing comma- and tab-separated text."""
+"""Reading and writing comma- and tab-separated text.
+
+The parsers take a table of `line_text` with its `line_no`, or the result of `scan_lines`.
+"""
 
 from __future__ import annotations
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +13,14 @@ from pyspark.sql import functions as F
 
 from stormledger.functions.text import parse_value, split_commas, split_tabs
 from stormledger.layouts import LOCATION_FILE, LOSS_EXTRACT, Layout, ddl
-from stormledger.operators.ordering import number_rows
 from stormledger.operators.tables import SchemaError, require_columns
-from stormledger.sources.files import literal_path, require_replaceable
+from stormledger.sources.files import Files, literal_path, require_replaceable
 from stormledger.sources.parquet import WITHOUT_SIDE_FILES, write_parquet
+from stormledger.sources.stored_order import SPLIT, store_and_number, with_split
 from stormledger.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 # Quotes are escaped by doubling, white space belongs to the value, and times are in UTC.
 CSV_DIALECT = {
     "escape": '"',
@@ -24,8 +30,8 @@ CSV_DIALECT = {
 }
 CSV_TIMESTAMP = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
-# The header of a location file is its first line with the field LOCNUM.
-LOCATION_HEADER = r'(?i)(?:\A|\t)(?:LOCNUM|"LOCNUM")(?:\t|\z)'
+# The first field of a location file's header lines.
+HEADER_MARK = "LOCNUM"
 
 
 class ParsedLines(NamedTuple):
@@ -66,18 +72,9 @@ def read_csv(
     )
 
 
-def with_file_order(rows: DataFrame) -> DataFrame:
-    """Add `file_order`, which sorts rows that come straight from a reader as they stand in their files."""
-    path = F.col("_metadata.file_path")
-    place = F.struct(F.length(path), path, F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
-    return rows.withColumn("file_order", place)
-
-
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a text file as `line_no`, from 1, and `line_text`."""
-    lines = number_rows(with_file_order(spark.read.text(literal_path(path))), ["file_order"])
-    text = F.when(F.col("row_no") == 1, F.ltrim("value", F.lit("\N{BYTE ORDER MARK}"))).otherwise(F.col("value"))
-    return lines.select(F.col("row_no").alias("line_no"), text.alias("line_text"))
+def scan_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a text file, or of a folder of them, for a parser to number from 1 as it stores them."""
+    return with_split(spark.read.text(literal_path(path))).withColumnRenamed("value", "line_text")
 
 
 def parse_extract(lines: DataFrame, layout: Layout = LOSS_EXTRACT) -> ParsedLines:
@@ -85,25 +82,78 @@ def parse_extract(lines: DataFrame, layout: Layout = LOSS_EXTRACT) -> ParsedLine
     return _parse_fields(lines.withColumn("fields", split_commas(F.col("line_text"))), layout, null_texts=["", "NULL"])
 
 
-def parse_location_file(lines: DataFrame, required: Layout = LOCATION_FILE, needs_header: bool = True) -> ParsedLines:
-    """Parse a tab-separated location file, skipping empty lines and repeats of the header.
+def parse_location_file(lines: DataFrame) -> ParsedLines:
+    """Parse the ten tab-separated fields of a standard location file by position.
 
-    The header gives the order of the fields and must name the required ones; any others are carried along
-    as text. Unless the file `needs_header`, one without is taken to have just the required fields in order.
+    Empty lines and header lines, whose first field is LOCNUM, are skipped wherever they stand. The first
+    header must name the ten columns in their order; it may name others too. A file without a header is
+    accepted only if it begins with a good line.
     """
-    fields = lines.where(F.col("line_text") != "").withColumn("fields", split_tabs(F.col("line_text")))
-    header = fields.where(F.col("line_text").rlike(LOCATION_HEADER)).orderBy("line_no").first()
-    if header is None and needs_header:
-        raise SchemaError("the location file has no header that names LOCNUM")
-    names = [name.lower() for name in header.fields] if header else list(required)
+    records, others = _parse_fields(lines.withColumn("fields", split_tabs(F.col("line_text"))), LOCATION_FILE, [""])
+    others = others.where(F.col("line_text") != "").withColumn("fields", split_tabs(F.col("line_text")))
+    is_header = F.col("fields")[0] == HEADER_MARK
+    first_other, header, first_record = (
+        others.unionByName(records.select("line_no"), allowMissingColumns=True)
+        .agg(
+            F.min(F.when(F.col("fields").isNotNull(), F.struct("line_no", "fields"))),
+            F.min(F.when(is_header, F.struct("line_no", "fields"))),
+            F.min(F.when(F.col("fields").isNull(), F.col("line_no"))),
+        )
+        .first()
+    )
+    if first_other and (first_record is None or first_other.line_no < first_record):
+        # A first line that names most of the columns is meant as the header, whatever it begins with.
+        named = LOCATION_FILE.keys() & {name.lower() for name in first_other.fields}
+        header = first_other if header is None or 2 * len(named) > len(LOCATION_FILE) else header
+    if header:
+        names = _checked_names(header.fields, LOCATION_FILE)
+        if [name for name in names if name in LOCATION_FILE] != list(LOCATION_FILE):
+            raise SchemaError("the header of the location file names its columns in another order")
+        if first_record is None and len(names) != len(LOCATION_FILE):
+            _refuse_unless_empty(others.where(~is_header))
+    elif first_record is not None:
+        log.warning("the location file has no header")
+    return ParsedLines(records, others.where(~is_header).drop("fields"))
+
+
+def read_location_file_by_header(spark: SparkSession, path: str, required: Layout = LOCATION_FILE) -> ParsedLines:
+    """Read a tab-separated location file whose first line with any text names its fields, in any order.
+
+    Fields that are not known are carried along as text. Empty lines and repeats of the header are skipped.
+    """
+    names = _checked_names(_first_line(spark, path), required)
+    layout = {name: {**LOCATION_FILE, **required}.get(name, "string") for name in names}
+    lines = scan_lines(spark, path).withColumn("fields", split_tabs(F.nullif("line_text", F.lit(""))))
+    records, others = _parse_fields(lines, layout, [""])
+    is_header = F.upper(F.get(split_tabs(F.col("line_text")), names.index("locnum"))).eqNullSafe(HEADER_MARK)
+    malformed = others.where((F.col("line_text") != "") & ~is_header)
+    if records.isEmpty():
+        _refuse_unless_empty(malformed)
+    return ParsedLines(records, malformed)
+
+
+def _first_line(spark: SparkSession, path: str) -> list[str]:
+    """The fields of the first line that is not empty. Only the start of a file is read for it."""
+    files = Files(spark, path)
+    for file in [path] if files.is_file(path) else files.find(path, "[^._]*"):
+        if line := spark.read.text(literal_path(file)).where("value <> ''").select(split_tabs(F.col("value"))).first():
+            return line[0]
+    return []
+
+
+def _checked_names(header: list[str], required: Layout) -> list[str]:
+    names = [name.lower() for name in header]
+    if "locnum" not in names:
+        raise SchemaError(f"the location file has no header that names {HEADER_MARK}")
     require_columns(names, required, "the header of the location file")
     if len(set(names)) < len(names):
         raise SchemaError("the header of the location file names a column twice")
+    return names
 
-    layout = {name: {**LOCATION_FILE, **required}.get(name, "string") for name in names}
-    records, others = _parse_fields(fields, layout, null_texts=[""])
-    is_header = F.upper(F.get(split_tabs(F.col("line_text")), names.index("locnum"))).eqNullSafe("LOCNUM")
-    return ParsedLines(records, others.where(~is_header))
+
+def _refuse_unless_empty(malformed: DataFrame) -> None:
+    if not malformed.isEmpty():
+        raise SchemaError("no line of the location file has the fields that are expected under its header")
 
 
 def _parse_fields(lines: DataFrame, layout: Layout, null_texts: list[str]) -> ParsedLines:
@@ -116,7 +166,11 @@ def _parse_fields(lines: DataFrame, layout: Layout, null_texts: list[str]) -> Pa
     if_malformed = f"if(size(fields) = {len(layout)} AND {valid}, NULL, line_text) AS line_text"
 
     typed = lines.selectExpr("*", *texts).withColumns(values)
-    parsed = materialize(typed.selectExpr("line_no", *values, if_malformed))
+    if SPLIT in lines.columns:
+        numbered = store_and_number(typed.selectExpr(SPLIT, *values, if_malformed))
+        parsed = numbered.select(F.col("row_no").alias("line_no"), *values, "line_text")
+    else:
+        parsed = materialize(typed.selectExpr("line_no", *values, if_malformed))
     return ParsedLines(
         parsed.where(F.col("line_text").isNull()).drop("line_text").toDF("line_no", *layout),
         parsed.where(F.col("line_text").isNotNull()).select("line_no", "line_text"),

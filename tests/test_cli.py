@@ -60,7 +60,7 @@ def test_watch_reads_changes_for_the_locations_table(run, tmp_path):
 def test_compare_files_and_check_extract(run, tmp_path):
     assert tuples(run("compare-files @/gu @/gr").sort_by("row_no"), "loss_difference") == [(30.0,), (None,)]
     (tmp_path / "extract.txt").write_text("1,57\n2,38\n")
-    differences = run("check-extract @/gu @/extract.txt --layout periods --tolerance 2 --rejects @/bad")
+    differences = run("check-extract @/gu @/extract.txt --layout periods --tolerance 2 --output @/checked")
     assert tuples(differences, "row_no", "verdict") == [(1, "over")]
 
 

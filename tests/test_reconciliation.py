@@ -14,7 +14,7 @@ from stormledger.operators.tables import SchemaError
 from stormledger.plans import reconciliation
 from stormledger.queries.reconciliation import compare_schemas
 from stormledger.sources.parquet import stored_schema
-from tests.support import assert_same_rows, loss_row, loss_table, results_on, table, tuples, write_file
+from tests.support import assert_same_rows, loss_row, loss_table, results_on, scalable_plans, table, tuples, write_file
 
 
 def text_file(folder, name: str, *lines: str) -> str:
@@ -106,7 +106,10 @@ def test_identical_files_are_stacked_whatever_their_format(spark, tmp_path):
     left = text_file(tmp_path, "a.csv", "Id,Loss", "2,5.25", "1,")
     layout = {"Id": "int", "Loss": "decimal(18,2)"}
     right = write_file(tmp_path / "b.parquet", [(2, Decimal("5.25")), (1, None)], layout)
-    check = reconciliation.compare_files(spark, left, right, stack=True)
+    with scalable_plans(spark) as plans:
+        check = reconciliation.compare_files(spark, left, right, stack=True)
+        assert_same_rows(check.rows.select("row_no", "loss_difference"), enumerate([0.0, None] * 2, 1))
+    assert sum("FullOuter" in plan for plan in plans) == 1
     assert check.identical
     assert_same_rows(
         check.rows.select("row_no", "source_tag", "Id", "Loss"),
@@ -119,10 +122,13 @@ def test_an_export_is_checked_line_by_line_against_an_extract(spark, tmp_path):
 
     def check(*lines: str):
         extract = text_file(tmp_path, "extract.txt", *lines)
-        return reconciliation.reconcile_export(spark, export, "Max_Loss", extract, f"{tmp_path}/bad", PERIOD_EXTRACT)
+        return reconciliation.reconcile_export(spark, export, "Max_Loss", extract, f"{tmp_path}/out", PERIOD_EXTRACT)
 
-    assert tuples(check("4,101", "", "9,47.5", "2,7", "(3 rows)").differences) == [(2, 50.0, 47.5, 2.5, "over")]
-    assert sorted(tuples(pq.read_table(tmp_path / "bad"))) == [(2, ""), (5, "(3 rows)")]
+    outliers = check("4,101", "", "8,47.5", "2,7", "(3 rows)").differences
+    assert outliers.columns[1:6] == ["left_PeriodId", "left_loss", "right_line_no", "right_periodid", "right_loss"]
+    assert tuples(outliers) == [(2, 9, 50.0, 3, 8, 47.5, 2.5, "over")]
+    assert tuples(pq.read_table(tmp_path / "out/outliers")) == tuples(outliers)
+    assert sorted(tuples(pq.read_table(tmp_path / "out/malformed"))) == [(2, ""), (5, "(3 rows)")]
     with pytest.raises(ValueError, match="3 on the left and 1 on the right"):
         check("4,100")
 
@@ -143,3 +149,15 @@ def test_only_identical_exports_are_stacked_and_the_others_name_their_failed_che
             ("AUTO", 4, "File2", 2, 0.12, 0.12, 0.0, -2.88),
         ],
     )
+
+
+def test_only_identical_exceedance_files_are_stacked(spark, tmp_path):
+    shared = [loss_row(periodid=n % 3, loss=n / 10) for n in range(30)]
+    current = [*shared, loss_row(loss=0.004), loss_row(lobname="COM", loss=1.01), loss_row(lobname="AGR")]
+    runs = loss_table(spark, current), loss_table(spark, [loss_row(lobname="COM"), *reversed(shared)])
+    stacked = reconciliation.compare_ep_files(*runs, str(tmp_path))
+    assert stacked.failed_checks == {"AGR": "shape", "COM": "values"}
+    expected = [(n + 1, f"File{n // 48 + 1}", "AUTO") for n in range(96)]
+    assert_same_rows(stacked.rows.select("row_no", "Source", "LobName"), expected)
+    spellings = {tuple(pq.read_schema(file).names) for file in tmp_path.rglob("*.parquet")}
+    assert spellings == {("EPType", "Loss", "ReturnPeriod", "LobID", "LobName")}

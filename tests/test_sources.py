@@ -12,14 +12,34 @@ import pytest
 from stormledger.layouts import LOCATION_FILE, LOSS_ROW, PERIOD_EXTRACT
 from stormledger.operators.lobs import one_lob
 from stormledger.operators.losses import with_millisecond_dates
-from stormledger.operators.tables import SchemaError, collect_bounded
+from stormledger.operators.tables import SchemaError
+from stormledger.plans.intake import read_in_report_types
 from stormledger.session import map_concurrently, session_settings
-from stormledger.sources.delimited import parse_extract, parse_location_file, read_csv, read_lines, write_csv
+from stormledger.sources.delimited import (
+    parse_extract,
+    parse_location_file,
+    read_csv,
+    read_location_file_by_header,
+    scan_lines,
+    write_csv,
+)
 from stormledger.sources.loss_files import read_losses
 from stormledger.sources.parquet import MICROSECONDS, MILLISECONDS, list_parquet_files, write_parquet
-from tests.support import LINES, assert_same_rows, loss_row, loss_table, plan_of, table, tuples, write_file
+from stormledger.sources.stored_order import read_numbered_parquet
+from tests.support import (
+    LINES,
+    assert_same_rows,
+    loss_row,
+    loss_table,
+    plan_of,
+    scalable_plans,
+    table,
+    tuples,
+    write_file,
+)
 
 HEADER = "\t".join(name.upper() for name in LOCATION_FILE)
+LOCATION_LINE = "1\t2\tTown\tXA\t1\t2\t3\t4\t5\t6"
 
 
 def lines_of(spark, *lines: str):
@@ -58,10 +78,45 @@ def test_a_required_column_must_be_in_every_file(spark, tmp_path, file, column):
         one_lob(read_losses(spark, str(tmp_path), LOSS_ROW), "AUTO").count()
 
 
+@pytest.mark.parametrize("stored", [pa.array([Decimal("1.25")], pa.decimal128(10, 2)), pa.array([2], pa.int16())])
+def test_a_missing_column_is_noticed_however_narrow_its_type(spark, tmp_path, stored):
+    pq.write_table(pa.table({"eventid": [1], "loss": stored}), tmp_path / "a.parquet")
+    pq.write_table(pa.table({"eventid": [2]}), tmp_path / "b.parquet")
+    with pytest.raises(SchemaError, match="b.parquet: loss"):
+        read_losses(spark, str(tmp_path), ["loss"])
+    assert read_losses(spark, str(tmp_path)).columns == ["eventid"]
+    assert_same_rows(read_losses(spark, str(tmp_path), optional=["loss"]), [(1, float(stored[0].as_py())), (2, None)])
+
+
 def test_nulls_and_unusual_values_are_not_taken_for_a_missing_column(spark, tmp_path):
-    write_file(tmp_path / "a.parquet", [loss_row(eventid=-128, eventdate=datetime(2999, 1, 1))])
+    events = [-128, -2147480017]
+    write_file(tmp_path / "a.parquet", [loss_row(eventid=n, eventdate=datetime(2999, 1, 1)) for n in events])
     write_file(tmp_path / "b.parquet", [{}])
-    assert_same_rows(read_losses(spark, str(tmp_path), LOSS_ROW).select("eventid"), [(-128,), (None,)])
+    assert_same_rows(read_losses(spark, str(tmp_path), LOSS_ROW).select("eventid"), zip([*events, None]))
+
+
+def test_files_of_one_folder_may_differ_in_types_spelling_and_order(spark, tmp_path):
+    write_file(tmp_path / "a.parquet", [(1, 1.5)], {"eventid": "int", "loss": "double"})
+    write_file(tmp_path / "b.parquet", [("2.5E0", 2**40)], {"Loss": "string", "EventId": "bigint"})
+    write_file(tmp_path / "c.parquet", [(3, None)], {"eventid": "int", "loss": "double"})
+    assert_same_rows(read_losses(spark, str(tmp_path), ["eventid", "loss"]), [(1, 1.5), (2**40, 2.5), (3, None)])
+
+
+def test_files_that_only_spark_can_open_are_checked_too(spark, tmp_path):
+    write_file(tmp_path / "a.parquet", [(1, 1.5)], {"eventid": "int", "loss": "double"})
+    write_file(tmp_path / "b.parquet", [(2**40,)], {"eventid": "bigint"})
+    with session_settings(spark, {"fs.viewfs.mounttable.mounted.link./in": tmp_path.as_uri()}):
+        assert_same_rows(read_losses(spark, "viewfs://mounted/in"), [(1,), (2**40,)])
+        with pytest.raises(SchemaError, match="b.parquet: loss"):
+            read_losses(spark, "viewfs://mounted/in", ["loss"])
+
+
+def test_report_types_hold_ids_beyond_64_bits(spark, tmp_path):
+    layout = {**LOSS_ROW, "eventid": "string"}
+    fitting = write_file(tmp_path / "a.parquet", [loss_row(eventid="9" * 38)], layout)
+    assert tuples(read_in_report_types(spark, fitting), "eventid") == [(Decimal("9" * 38),)]
+    with pytest.raises(Exception, match="does not fit decimal"):
+        read_in_report_types(spark, write_file(tmp_path / "b.parquet", [loss_row(eventid="9" * 39)], layout)).collect()
 
 
 def test_other_spellings_and_types_are_read_as_loss_rows(spark, tmp_path):
@@ -80,8 +135,14 @@ def test_other_spellings_and_types_are_read_as_loss_rows(spark, tmp_path):
 
 
 def test_an_unusable_type_is_refused(spark, tmp_path):
-    with pytest.raises(SchemaError, match="loss is stored as string"):
-        read_losses(spark, write_file(tmp_path / "a.parquet", [("much",)], {"loss": "string"}))
+    with pytest.raises(SchemaError, match="loss is stored as boolean"):
+        read_losses(spark, write_file(tmp_path / "a.parquet", [(True,)], {"loss": "boolean"}))
+
+
+@pytest.mark.parametrize("text", ["much", "1e999", "NaN"])
+def test_text_that_is_no_amount_fails(spark, tmp_path, text):
+    with pytest.raises(Exception, match=f"does not fit double: {text}"):
+        read_losses(spark, write_file(tmp_path / "a.parquet", [(text,)], {"loss": "string"})).collect()
 
 
 def test_a_fractional_id_fails_instead_of_being_rounded(spark, tmp_path):
@@ -89,11 +150,13 @@ def test_a_fractional_id_fails_instead_of_being_rounded(spark, tmp_path):
         read_losses(spark, write_file(tmp_path / "a.parquet", [(1.5,)], {"eventid": "double"})).collect()
 
 
-def test_filters_and_column_choices_reach_the_scan(spark, tmp_path):
-    losses = read_losses(spark, write_file(tmp_path / "a.parquet", [loss_row()]))
-    plan = plan_of(one_lob(losses, "AUTO").select("loss"))
-    assert "EqualTo(lobname,AUTO)" in plan
-    assert "ReadSchema: struct<loss:double,lobname:string>" in plan
+@pytest.mark.parametrize("id_types", [["bigint"], ["bigint", "bigint"], ["bigint", "int", "bigint"]])
+def test_filters_and_column_choices_reach_the_scan(spark, tmp_path, id_types):
+    for number, id_type in enumerate(id_types):
+        write_file(tmp_path / f"{number}.parquet", [loss_row()], {**LOSS_ROW, "eventid": id_type})
+    plan = plan_of(one_lob(read_losses(spark, str(tmp_path), LOSS_ROW), "AUTO").select("loss"))
+    assert plan.count("EqualTo(lobname,AUTO)") == len(set(id_types))
+    assert plan.count("ReadSchema: struct<loss:double,lobname:string>") == plan.count("FileScan") == len(set(id_types))
 
 
 def test_dates_are_cut_down_also_before_1970(spark):
@@ -118,12 +181,6 @@ def test_only_an_earlier_table_is_replaced(spark, tmp_path, write, path):
     assert pq.read_table(kept).num_rows == 1
 
 
-def test_a_table_of_settings_is_refused_rather_than_cut_short(spark):
-    assert len(collect_bounded(spark.range(3), 3, "things")) == 3
-    with pytest.raises(ValueError, match="at most 2 things"):
-        collect_bounded(spark.range(3), 2, "things")
-
-
 def test_values_survive_a_trip_through_csv(spark, tmp_path):
     layout = {"text": "string", "amount": "double", "moment": "timestamp"}
     rows = [(' a, "b" ', 0.1 + 0.2, datetime(2026, 3, 8, 2, 30, 0, 1)), (None, 1e-300, None), ("ë\\", None, None)]
@@ -135,8 +192,18 @@ def test_values_survive_a_trip_through_csv(spark, tmp_path):
 def test_lines_keep_their_numbers_when_a_file_is_read_by_many_tasks(spark, tmp_path):
     lines = [f"line {n}" if n % 7 else "" for n in range(1, 2001)]
     (tmp_path / "a.txt").write_text("\r\n".join(lines), encoding="utf-8-sig", newline="")
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        assert tuples(read_lines(spark, f"{tmp_path}/a.txt")) == list(enumerate(lines, 1))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}), scalable_plans(spark) as plans:
+        parsed = parse_extract(scan_lines(spark, f"{tmp_path}/a.txt"), PERIOD_EXTRACT)
+        assert sorted(tuples(parsed.malformed)) == list(enumerate(lines, 1))
+    assert not any("rangepartitioning" in plan for plan in plans)
+
+
+def test_stored_rows_are_numbered_across_files_without_a_sort(spark, tmp_path):
+    for name, values in (("2", range(3)), ("9", []), ("10", range(3, 900)), ("11", range(900, 905))):
+        write_file(tmp_path / f"part_{name}.parquet", zip(values), {"value": "int" if name == "10" else "bigint"})
+    with scalable_plans(spark) as plans:
+        assert_same_rows(read_numbered_parquet(spark, str(tmp_path)), [(n, n + 1, 905) for n in range(905)])
+    assert not any("rangepartitioning" in plan for plan in plans)
 
 
 def test_extract_lines_are_typed_or_quarantined(spark, tmp_path):
@@ -171,17 +238,47 @@ def test_location_names_may_be_quoted_padded_and_long(spark):
     assert tuples(parsed.malformed) == [(9, "1\t2")]
 
 
-def test_the_header_decides_the_order_of_the_fields(spark):
+def test_the_header_can_decide_the_order_of_the_fields(spark, tmp_path):
     header = "Notes.1\tWSCV1VAL\tLocNum"
-    parsed = parse_location_file(lines_of(spark, "", header, "hello\t2.5\t7", header), {"locnum": "bigint"})
+    (tmp_path / "a.txt").write_text("\n".join(["", header, "hello\t2.5\t7", header]))
+    parsed = read_location_file_by_header(spark, f"{tmp_path}/a.txt", {"locnum": "bigint"})
     assert parsed.records.columns == ["line_no", "notes.1", "wscv1val", "locnum"]
     assert tuples(parsed.records) == [(3, "hello", 2.5, 7)]
     assert parsed.malformed.isEmpty()
 
 
 @pytest.mark.parametrize(
-    ("header", "message"), [("LOCNUM\tEQCV1VAL", "accntnum"), (f"{HEADER}\tlocnum", "twice"), ("1\t2", "no header")]
+    ("lines", "message"),
+    [
+        (["LOCNUM\tEQCV1VAL"], "accntnum"),
+        ([f"{HEADER}\tlocnum"], "twice"),
+        (["1\t2"], "no header"),
+        ([HEADER.replace("LOCNUM", "ID"), LOCATION_LINE, HEADER], "no header"),
+        ([f"{HEADER}\tNOTES", "1\t2"], "no line"),
+    ],
 )
-def test_a_header_must_name_each_required_column_once(spark, header, message):
+def test_a_header_must_name_each_required_column_once_and_fit_the_lines(spark, tmp_path, lines, message):
+    with pytest.raises(SchemaError, match=message):
+        parse_location_file(lines_of(spark, *lines))
+    (tmp_path / "a.txt").write_text("\n".join(lines))
     with pytest.raises(SchemaError, match=message):
-        parse_location_file(lines_of(spark, header))
+        read_location_file_by_header(spark, f"{tmp_path}/a.txt")
+
+
+def test_fields_are_not_read_by_position_under_a_header_in_another_order(spark):
+    with pytest.raises(SchemaError, match="another order"):
+        parse_location_file(lines_of(spark, HEADER.replace("LOCNAME\tCNTRYCODE", "CNTRYCODE\tLOCNAME"), LOCATION_LINE))
+
+
+@pytest.mark.parametrize(
+    ("lines", "good"),
+    [
+        ([LOCATION_LINE.replace("Town", "Locnum"), HEADER, LOCATION_LINE], [1, 3]),
+        ([f"{HEADER}\tNOTES", LOCATION_LINE], [2]),
+        ([LOCATION_LINE], [1]),
+    ],
+)
+def test_a_line_of_ten_valid_fields_is_good_wherever_the_header_stands(spark, lines, good):
+    parsed = parse_location_file(lines_of(spark, *lines))
+    assert_same_rows(parsed.records.select("line_no"), zip(good))
+    assert parsed.malformed.isEmpty()
