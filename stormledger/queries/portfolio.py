@@ -6,42 +6,52 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stormledger.operators import allocation, reinsurance
 from stormledger.operators.lobs import known_lobs
+from stormledger.operators.location_changes import CHANGE
+from stormledger.operators.roll_forward import roll_forward
+from stormledger.plans.report_tables import EP_COLUMNS, LOB_EP_COLUMNS
 from stormledger.queries.data_folder import DataFolder
 
 
 def tail_share_by_lob(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gross tail at each return period, allocated to lines by what they lose in the worst periods."""
-    return allocation.tail_share_by_lob(DataFolder(spark, data_dir).gross())
+    return allocation.tail_share_by_lob(DataFolder(spark, data_dir).gross("periodid", "lobname", "loss"))
 
 
 def tail_share_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """The locations behind the 250-year gross tail, ranked."""
-    return allocation.tail_share_by_location(DataFolder(spark, data_dir).gross())
+    return allocation.tail_share_by_location(DataFolder(spark, data_dir).gross("periodid", "locationid", "loss"))
 
 
 def marginal_lob_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far gross return-period losses fall without a line, and how much the line diversifies."""
     data = DataFolder(spark, data_dir)
-    return allocation.marginal_lob_impact(data.gross(), lobs=data.lobs())
+    return allocation.marginal_lob_impact(data.gross(*LOB_EP_COLUMNS), lobs=data.lobs())
 
 
 def prune_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five accounts to shed one after another, each the largest in the 250-year gross tail that is left."""
     data = DataFolder(spark, data_dir)
-    return allocation.prune_accounts(data.gross(), data.locations())
+    return allocation.prune_accounts(data.gross("periodid", "locationid", "loss"), data.locations())
 
 
 def layer_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expected loss of four excess-of-loss layers on the gross occurrences, with one reinstatement."""
-    return reinsurance.price_layers(DataFolder(spark, data_dir).gross())
+    return reinsurance.price_layers(DataFolder(spark, data_dir).gross(*EP_COLUMNS))
 
 
 def aep_net_of_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The portfolio's aggregate return-period losses before those four layers, ceded to them, and after them."""
-    return reinsurance.aep_net_of_layers(DataFolder(spark, data_dir).gross())
+    return reinsurance.aep_net_of_layers(DataFolder(spark, data_dir).gross(*EP_COLUMNS))
 
 
 def solve_attachment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The retention per occurrence at which each line cedes 5, 10, 25 and 50 percent of its gross loss."""
     data = DataFolder(spark, data_dir)
-    return reinsurance.solve_attachments(known_lobs(data.gross(), data.lobs()), ["lobname"])
+    return reinsurance.solve_attachments(known_lobs(data.gross(*LOB_EP_COLUMNS), data.lobs()), ["lobname"])
+
+
+def roll_forward_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ground-up return-period losses as modelled, and scaled by the changes in insured values since."""
+    data = DataFolder(spark, data_dir)
+    losses = data.ground_up(*EP_COLUMNS, "locationid", "peril")
+    return roll_forward(losses, data.locations(), data.read("location_changes", *CHANGE))

@@ -1,6 +1,6 @@
 """The results of the portfolio queries in DuckDB SQL."""
 
-from stormledger.queries.shared_sql import TARGETS, curves_of
+from stormledger.queries.shared_sql import FIRST_LINES, TARGETS, curves_of
 
 _PERIOD_RANKS = """(
     SELECT periodid, row_number() OVER (ORDER BY coalesce(sum(loss), 0) DESC, periodid) AS k
@@ -92,3 +92,28 @@ SELECT lobname, ceded_percent, (running - total * ceded_percent / 100) / k AS at
        total * ceded_percent / 100 / 250000 AS ceded_aal
 FROM steps JOIN (SELECT unnest([5, 10, 25, 50]) AS ceded_percent) ON running - k * next >= total * ceded_percent / 100
 QUALIFY row_number() OVER (PARTITION BY lobname, ceded_percent ORDER BY k) = 1"""
+
+_VALUES = """
+    greatest(eqcv1val, 0) + greatest(eqcv2val, 0) + greatest(eqcv3val, 0) AS eq,
+    greatest(wscv1val, 0) + greatest(wscv2val, 0) + greatest(wscv3val, 0) AS ws"""
+
+ROLL_FORWARD_LOSSES = f"""
+WITH before AS (SELECT locnum, {_VALUES} FROM {FIRST_LINES}),
+latest AS (
+    SELECT locnum, change_type, {_VALUES} FROM location_changes WHERE change_type IN ('upsert', 'delete')
+    QUALIFY row_number() OVER (PARTITION BY locnum ORDER BY changed_at DESC, change_id DESC) = 1
+),
+scaled AS (
+    SELECT periodid, eventid, eventdate, coalesce(loss, 0) AS modelled,
+           modelled * CASE WHEN change_type = 'delete' THEN 0
+                           WHEN change_type = 'upsert' AND peril = 'EQ' AND before.eq > 0 THEN latest.eq / before.eq
+                           WHEN change_type = 'upsert' AND peril = 'WS' AND before.ws > 0 THEN latest.ws / before.ws
+                           ELSE 1 END AS rolled
+    FROM losses_gu LEFT JOIN latest ON locationid = latest.locnum LEFT JOIN before ON locationid = before.locnum
+),
+{curves_of("(UNPIVOT scaled ON modelled, rolled INTO NAME basis VALUE loss)", "basis,")}
+SELECT basis, target, coalesce(max(loss) FILTER (curve = 'OEP' AND k * target = 250000), 0) AS oep,
+       coalesce(max(loss) FILTER (curve = 'AEP' AND k * target = 250000), 0) AS aep,
+       coalesce(sum(loss) FILTER (curve = 'AEP'), 0) / 250000 AS aal
+FROM (SELECT unnest(['modelled', 'rolled']) AS basis) CROSS JOIN {TARGETS} LEFT JOIN curves USING (basis)
+GROUP BY ALL"""
