@@ -11,6 +11,11 @@ from stormledger.session import build_session, session_settings
 from tests.odd_tables import write_tables
 from tests.support import data_dir
 
+UNLOGGED_EVENTS = [
+    *(f"SparkListener{name}" for name in ("JobStart", "StageSubmitted", "StageCompleted", "TaskStart", "TaskEnd")),
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -27,6 +32,14 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.driver.extraJavaOptions": f"{quick_start} -Dderby.stream.error.file={scratch}/derby.log",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.ui.showConsoleProgress": "false",
+            # The event log tells the plan of every execution, also of those that end in a checkpoint or a file.
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
+            "spark.eventLog.excludedPatterns": ",".join(UNLOGGED_EVENTS),
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.maxMetadataStringLength": "1000",
             # No result may depend on the session's zone, so the tests use an awkward one.
             "spark.sql.session.timeZone": "America/St_Johns",
         },

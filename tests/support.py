@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 import re
@@ -157,14 +158,9 @@ def assert_matches_sql(result: pa.Table, statement: str, folder: str, margin: fl
 def results_on(
     spark: SparkSession, query: Callable[[SparkSession, str], DataFrame], folders: Sequence[str]
 ) -> list[tuple[str, pa.Table]]:
-    """Each folder with the query's result on it. They run side by side, and their plans must scale."""
-
-    def run(folder: str) -> pa.Table:
-        result = query(spark, folder)
-        assert_scalable_plan(result)
-        return result.toArrow()
-
-    return list(zip(folders, map_concurrently(spark, run, folders)))
+    """Each folder with the query's result on it. They run side by side, and all their plans must scale."""
+    with scalable_plans(spark):
+        return list(zip(folders, map_concurrently(spark, lambda folder: query(spark, folder).toArrow(), folders)))
 
 
 def records(folder: str, name: str) -> list[dict]:
@@ -182,13 +178,29 @@ def largest_task_share(rows: DataFrame) -> float:
     return max(counts.values()) / counts.total()
 
 
-def assert_scalable_plan(rows: DataFrame) -> None:
+def assert_scalable_plan(plan: str) -> None:
     """No join pairs all rows, no Python runs per row, and no sort or window has all rows in one task."""
-    plan = plan_of(rows)
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas", plan), plan
     assert not re.search(r"(Sort|Window) .*\n.*Exchange SinglePartition", plan), plan
 
 
+@contextmanager
+def scalable_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Check every plan that Spark executes within a block. Afterwards the list holds those plans."""
+    (event_log,) = Path(spark.sparkContext._jsc.sc().getConf().get("spark.eventLog.dir")).glob("[!.]*")
+    listeners, plans = spark.sparkContext._jsc.sc().listenerBus(), []
+    listeners.waitUntilEmpty(60_000)
+    with event_log.open("rb") as events:
+        events.seek(0, os.SEEK_END)
+        yield plans
+        listeners.waitUntilEmpty(60_000)
+        starts = [line for line in events if b"SparkListenerSQLExecutionStart" in line[:100]]
+    plans += [json.loads(line)["physicalPlanDescription"] for line in starts]
+    assert plans, "nothing was executed"
+    for plan in plans:
+        assert_scalable_plan(plan)
+
+
 @contextmanager
 def _stop_at_commit(committed: bool) -> Iterator[None]:
     touch = Files.touch

@@ -50,7 +50,7 @@ def test_numbers_neighbours_and_sums_match_brute_force(spark, rows, scope, rows_
     result = with_neighbour(result, "amount", -1, "previous", scope)
     result = with_running_sum(with_neighbour(result, "amount", 1, "next", scope), "amount", scope)
 
-    assert_scalable_plan(result)
+    assert_scalable_plan(plan_of(result))
     added = ["row_no", "row_total", "previous", "next", "amount_before", "amount_overall"]
     assert result.columns == [*LAYOUT, *added]
     assert_same_rows(result.select("key", *added), by_brute_force(rows, bool(scope)))

@@ -8,7 +8,11 @@ import importlib.util
 import pytest
 
 from stormledger.cli import ready_made_queries
-from tests.support import assert_matches_sql, results_on
+from stormledger.layouts import LOSS_ROW
+from stormledger.operators.tables import SchemaError
+from stormledger.workspace import materialize
+from tests.odd_tables import write_tables
+from tests.support import assert_matches_sql, loss_row, results_on, write_file
 
 QUERIES = ready_made_queries()
 
@@ -45,3 +49,32 @@ def test_no_query_goes_untested():
 def test_query_matches_its_sql(spark, name, all_tables):
     for tables, result in results_on(spark, QUERIES[name], all_tables):
         assert_matches_sql(result, sql_of(name), tables, MARGINS.get(name, 1e-9))
+
+
+@pytest.mark.parametrize(
+    "step", ["SELECT a.id FROM range(3) a, range(3) b", "SELECT rank() OVER (ORDER BY -id) FROM range(0, 9, 1, 3)"]
+)
+def test_a_plan_that_does_not_scale_is_caught_before_a_checkpoint(spark, step):
+    with pytest.raises(AssertionError, match="NestedLoopJoin|SinglePartition"):
+        results_on(spark, lambda session, _: materialize(session.sql(step)), ["unused"])
+
+
+def test_every_query_on_losses_refuses_a_later_file_without_them(spark, tmp_path):
+    tables = write_tables(tmp_path)
+    without_loss = {name: kind for name, kind in LOSS_ROW.items() if name != "loss"}
+    for name in ("losses_gu", "losses_gr"):
+        write_file(tmp_path / f"{name}.parquet/part-2.parquet", [loss_row()], without_loss)
+    others = {"compare_schemas", "impute_building_values", "read_loss_extract"}
+    for name, query in QUERIES.items():
+        if name not in others and not query.__module__.endswith("exposure"):
+            with pytest.raises(SchemaError, match="part-2.parquet: loss"):
+                query(spark, tables)
+
+
+@pytest.mark.parametrize("name", ["ep_lob", "stats_lob"])
+def test_there_may_be_any_number_of_lines(spark, tmp_path, name):
+    lines = [(n, f"L{n}") for n in range(1, 202)]
+    write_file(tmp_path / "lobs.parquet", lines, {"lobid": "bigint", "lobname": "string"})
+    for table in ("losses_gu", "losses_gr"):
+        write_file(tmp_path / f"{table}.parquet", [loss_row(lobname=f"L{n}", loss=n) for n in (1, 200, 201, 202)])
+    assert_matches_sql(QUERIES[name](spark, str(tmp_path)).toArrow(), sql_of(name), str(tmp_path))
