@@ -29,7 +29,7 @@ def test_column_wise_insertion_sorts_suffixes_and_leaves_no_files(tmp_path_facto
     found = sort_suffixes(matrix, np.array(list(map(len, strings)), int), shortest, folder.as_uri(), chunk_rows)
 
     suffixes = sorted(string[start:] for string in strings for start in range(len(string) + 1))
-    with_lcp = [(suffix, len(os.path.commonprefix([above, suffix]))) for above, suffix in zip([b"", *suffixes], suffixes)]
+    with_lcp = [(pair[1], len(os.path.commonprefix(pair))) for pair in zip([b"", *suffixes], suffixes)]
     listed = [(strings[string][offset:], lcp) for string, offset, lcp in zip(found.strings, found.offsets, found.lcp)]
     assert listed == [(suffix, lcp) for suffix, lcp in with_lcp if len(suffix) >= shortest]
     assert not list(folder.iterdir())

@@ -24,8 +24,9 @@ LAYOUTS = [
     "<section id=comments><h2>3 replies</h2><article><p>{x}</p></article><article><p>{x}</p></article></section></main>"
     "<footer><p>{x}</p></footer>",
     "<div class=topNav>{menu}</div><div id=wrap><div class=sidebar><h3>About</h3><p>{x}</p>{menu}</div>"
-    "<div class=post><h1>{0}</h1><div class=post-body><p>{1}</p><div class=ad-inline>{x}</div><p>{2}</p><p>{3}</p></div>"
-    "<div class=comments><div class=comment><b>kim</b><p>{x}</p></div></div></div></div><div class=foot>{x}</div>",
+    "<div class=post><h1>{0}</h1><div class=post-body><p>{1}</p><div class=ad-inline>{x}</div><p>{2}</p><p>{3}</p>"
+    "</div><div class=comments><div class=comment><b>kim</b><p>{x}</p></div></div></div></div>"
+    "<div class=foot>{x}</div>",
     "<table><tr><td colspan=2>{menu}<tr><td>{menu}<td><h2>{0}</h2><p>{1}<p>{2}<p>{3}<tr><td>&copy; {x}</table>",
     "<div class=c1>{menu}</div><div class=c2><h1>{0}</h1><p>{1}</p><p>{2}</p><p>{3}</p></div>"
     "<div class=c3><div class=c4><a href=u>ann</a><p>{x}</p></div><div class=c4><a href=u>bo</a><p>{x}</p></div></div>"
@@ -33,8 +34,8 @@ LAYOUTS = [
     "<nav>{menu}</nav><article><header><h1>{0}</h1></header><section><p>{1}</p><blockquote><p>{2}</p></blockquote>"
     "</section><form><p>{x}</p><input><button>Go</button></form><section><p>{3}</p></section>"
     "<footer>{menu}</footer><div class=user-comments><p>{x}</p><p>{x}</p></div></article><aside><p>{x}</p></aside>",
-    "<div role=navigation>{menu}</div><div class=notice>{x}</div><div role=main><h1>{0}</h1><div>{1}</div><div>{2}</div>"
-    "<div hidden>{x}</div><div>{3}</div></div><div role=contentinfo>{x}</div>",
+    "<div role=navigation>{menu}</div><div class=notice>{x}</div><div role=main><h1>{0}</h1><div>{1}</div>"
+    "<div>{2}</div><div hidden>{x}</div><div>{3}</div></div><div role=contentinfo>{x}</div>",
     "<body><nav>{menu}</nav><h1>{0}</h1><p>{1}</p><ul><li>{2}</ul><p>{3}</p><footer>{x}</footer></body>",
 ]
 
@@ -93,15 +94,18 @@ def test_layouts_written_by_hand_are_extracted(spark, model):
     menu = "<ul>" + "<li><a href=/x>Menu item</a></li>" * 4 + "</ul>"
     for layout in LAYOUTS * 10:
         blocks = [prose(random, 6), *(prose(random, random.randint(3, 70)) + "." for _ in range(3))]
-        cases.append((layout.format(*blocks, menu=menu, x=prose(random, random.randint(8, 40)) + "."), "\n".join(blocks)))
-    texts = dict(extract_main_text(pages(spark, [html for html, _ in cases]), model).select("page_id", "text").collect())
+        other = prose(random, random.randint(8, 40)) + "."
+        cases.append((layout.format(*blocks, menu=menu, x=other), "\n".join(blocks)))
+    extracted = extract_main_text(pages(spark, [html for html, _ in cases]), model)
+    texts = dict(extracted.select("page_id", "text").collect())
     wrong = [n % len(LAYOUTS) for n, (_, text) in enumerate(cases) if texts[n] != text]
     assert len(wrong) <= 0.05 * len(cases), wrong
 
 
 def test_held_out_pages_are_extracted(spark, model):
     held_out = composed_pages(spark, 400, seed=1).withColumnRenamed("text", "truth")
-    rows = [[set(text.split("\n")) for text in row] for row in extract_main_text(held_out, model)["text", "truth"].collect()]
+    extracted = extract_main_text(held_out, model).select("text", "truth").collect()
+    rows = [[set(text.split("\n")) for text in row] for row in extracted]
     right = sum(len(line) for found, truth in rows for line in found & truth)
     assert all(right > 0.96 * sum(len(line) for row in rows for line in row[side]) for side in (0, 1))
 

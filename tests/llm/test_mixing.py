@@ -39,7 +39,8 @@ def test_every_source_stays_within_one_block_of_its_share_without_any_python(spa
     weights = {"web": 10, None: 1, **{f"small{n}": 1 for n in range(9)}}
     sizes = {**dict.fromkeys(weights, 7), "web": 300, None: 1}
     with scalable_plans(spark) as plans:
-        stream = mix_sources(corpus(spark, sizes), Mixture(weights), block_rows=3, slots=500).orderBy("position").collect()
+        mixed = mix_sources(corpus(spark, sizes), Mixture(weights), block_rows=3, slots=500)
+        stream = mixed.orderBy("position").collect()
     assert not any("Arrow" in plan for plan in plans)
     assert [row.position for row in stream] == list(range(1500))
 

@@ -24,7 +24,7 @@ DISGUISES = [
     ("email", "jo&#64;example&#46;com"),
     ("email", "jo arroba example punto com"),
     ("email", "jо＠ехаmрlе．соm"),
-    ("email", "j​o​@exam­ple.com"),
+    ("email", "j\u200bo\u200b@exam\u00adple.com"),
     ("ip", "192[.]0[.]2[.]17"),
     ("ip", "one nine two dot zero dot two dot one seven"),
     ("ip", "l92.O.2.17"),
@@ -37,8 +37,8 @@ DISGUISES = [
     ("phone", "+33 un deux trois quatre cinq six sept un"),
     ("phone", "+1 202 dash 555 dash 0143"),
 ]
-PLAIN_PIECES = ["a", "_", "@", "@b.c", ".", "-", " ", "+", "(", "0", "25", "256", "1.2.", "4111 1111", " 1111", "é", "\n"]
-DISGUISED_PIECES = [" at ", " AT ", "[at]", " dot ", "(.)", " point ", "one", "un", "double ", "plus", "O", "​", "７"]
+PLAIN_PIECES = "a|_|@|@b.c|.|-| |+|(|0|25|256|1.2.|4111 1111| 1111|é|\n".split("|")
+DISGUISED_PIECES = " at | AT |[at]| dot |(.)| point |one|un|double |plus|O|\u200b|７".split("|")
 
 
 def texts_of(pieces: list[str]):
@@ -63,7 +63,7 @@ def test_normalising_keeps_order_and_needs_a_cue(text):
 
 
 def test_disguised_data_is_mapped_back_to_its_own_characters(spark):
-    lead = "😀 one​ (at) once: "
+    lead = "😀 one\u200b (at) once: "
     docs = documents(spark, [(n, f"{lead}{disguise}; thanks") for n, (_, disguise) in enumerate(DISGUISES)])
     expected = [(n, [(kind, len(lead), len(lead + disguise), True)]) for n, (kind, disguise) in enumerate(DISGUISES)]
     assert_same(find_personal_data(docs).select("doc_id", "personal_data").collect(), expected)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import cycle
 from random import Random
 
 import pytest
@@ -16,7 +17,8 @@ EXTRAS = dict.fromkeys(["identity", "hits", "kept", "fingerprint", "rank"], "str
 
 
 def write_corpus(folder, texts: list[tuple], labels: list[tuple], items: list[str]) -> str:
-    rows = [(n, text, None, [None, "a", "b", "b"][at % 4], len(text or ""), *EXTRAS) for at, (n, text) in enumerate(texts)]
+    sources = cycle([None, "a", "b", "b"])
+    rows = [(doc_id, text, None, next(sources), len(text or ""), *EXTRAS) for doc_id, text in texts]
     write_file(folder / "documents.parquet", rows, DOCUMENT | EXTRAS)
     write_file(folder / "labels.parquet", labels, {"doc_id": "bigint", "quality": "int"})
     write_file(folder / "benchmark.parquet", enumerate(items), {"item_id": "bigint", "text": "string"})

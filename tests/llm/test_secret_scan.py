@@ -34,7 +34,7 @@ def ordinary_tokens(random: Random, count: int) -> list[str]:
 
 def test_pattern_spans_match_brute_force_without_any_python(spark):
     random = Random(2)
-    pieces = ["token", "Api_Key", "PASSWD", "ſecret", "=", ": ", '"', " ", "\n", "😀é", "AKIA", "B7" * 6, "0f" * 8, "x.y"]
+    pieces = [*'token|Api_Key|PASSWD|ſecret|=|: |"| |\n|😀é|AKIA'.split("|"), "B7" * 6, "0f" * 8, "x.y"]
     rows = [
         *odd_documents(),
         (8, "token: secret: abcdefghij AKIA12345678901 AKIA123456789012"),

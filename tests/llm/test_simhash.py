@@ -61,7 +61,8 @@ def test_links_connect_just_what_all_pairs_would(spark, ring, part_rows):
 
     fingerprints = table(spark, zip(signed), {"fingerprint": "bigint"})
     groups: dict[int, list] = {}
-    for value, label in with_component(fingerprints, "fingerprint", spanning_links(fingerprints, ring, part_rows)).collect():
+    links = spanning_links(fingerprints, ring, part_rows)
+    for value, label in with_component(fingerprints, "fingerprint", links).collect():
         groups.setdefault(label, []).append(value)
     assert_same(map(sorted, groups.values()), map(sorted, brute_force.hamming_groups(signed, ring.distance)))
 
