@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormledger.layouts import quoted
-from stormledger.operators.tables import type_kind
+from stormledger.operators.tables import type_kind, unused_name
 from stormledger.session import shuffle_partitions
 from stormledger.workspace import materialize_and_measure
 
@@ -81,10 +81,10 @@ def _salted_join(facts: DataFrame, dimension: DataFrame, key: str, how: str) ->
 
     # Salting by input partition also separates identical rows, and a retried task repeats its choice.
     salts = 4 * shuffle_partitions(facts.sparkSession)
-    is_hot = fingerprint.isin(hot)
-    spread = facts.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    is_hot, salt = fingerprint.isin(hot), unused_name(facts, "_salt")
+    spread = facts.withColumn(salt, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     copies = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    return spread.join(dimension.withColumn("_salt", copies), [key, "_salt"], how).drop("_salt")
+    return spread.join(dimension.withColumn(salt, copies), [key, salt], how).drop(salt)
 
 
 def paired_sums(

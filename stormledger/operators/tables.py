@@ -37,6 +37,14 @@ def require_columns(present: Iterable[str], required: Iterable[str], table: str)
         raise SchemaError(f"required columns are missing from {table}: {', '.join(missing)}")
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that none of the table's columns has."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def conform(rows: DataFrame, layout: Layout) -> DataFrame:
     """The layout's columns in its order, spelling and types.
 
