@@ -83,6 +83,16 @@ REPORT_TABLES = {
     ("STATS", "Portfolio"): STATS_PORTFOLIO,
 }
 
+# A whole report as another system exports it, in one table. Columns that do not apply to a leaf are null.
+LEAF_LABELS: Layout = {"kind": "string", "report_level": "string", "perspective": "string"}
+EXPORT_ROW: Layout = {
+    **LEAF_LABELS,
+    "eptype": "string",
+    "target": "int",
+    **{name.lower(): LOSS_ROW[name.lower()] for name in PLT_LOB if name != "Loss"},
+    "amount": "double",
+}
+
 # What differs in an exceedance table that was calculated in decimals.
 EP_DECIMAL_AMOUNTS: Layout = {"Loss": "decimal(38,18)", "ReturnPeriod": "decimal(38,18)"}
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stormledger.functions.amounts import or_zero
 from stormledger.functions.literals import literal_table
 from stormledger.functions.text import name_for_file
-from stormledger.layouts import EP_PORTFOLIO
+from stormledger.layouts import EP_PORTFOLIO, LEAF_LABELS
 from stormledger.operators.breakdowns import commonest_country, ep_by_country
 from stormledger.operators.losses import with_millisecond_dates
 from stormledger.operators.tables import union_all
@@ -40,7 +40,6 @@ from stormledger.workspace import scratch_folder
 # The kinds of table, and the written column of each whose amounts can be added up.
 AMOUNT_COLUMNS = {"EP": None, "PLT": "Loss", "STATS": "AAL"}
 LEVELS = (LOB_LEVEL, PORTFOLIO_LEVEL)
-LEAF_LABELS = {"kind": "string", "report_level": "string", "perspective": "string"}
 
 
 def write_loss_report(

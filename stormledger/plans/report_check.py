@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stormledger.functions.literals import literal_table
-from stormledger.layouts import REPORT_TABLES
+from stormledger.layouts import EXPORT_ROW, LEAF_LABELS, REPORT_TABLES
 from stormledger.operators.comparison import TOLERANCE, compare_by_key
-from stormledger.operators.tables import conform, union_all
+from stormledger.operators.tables import conform, union_all, union_tagged
 from stormledger.session import map_concurrently
+from stormledger.settings import RETURN_PERIODS
 from stormledger.sources.files import Files
 from stormledger.sources.parquet import read_parquet, stored_schema
+from stormledger.sources.report_files import ReportFolder
 
 # A leaf by its kind, level and perspective.
 LeafName = tuple[str, ...]
@@ -32,7 +36,7 @@ def compare_reports(spark: SparkSession, left: str, right: str, tolerance: float
         sides = [_amounts(spark, path, leaf) for path in paths]
         pairs = compare_by_key(*sides, sides[0].drop("loss").columns, tolerance)
         return pairs.agg(
-            *(F.lit(label).alias(name) for name, label in zip(("kind", "report_level", "perspective"), leaf)),
+            *(F.lit(label).alias(name) for name, label in zip(LEAF_LABELS, leaf)),
             F.lit(schemas[0] == schemas[1]).alias("same_schema"),
             F.count("*").alias("compared_rows"),
             F.expr("count_if(verdict = 'left_only') AS only_left"),
@@ -45,6 +49,50 @@ def compare_reports(spark: SparkSession, left: str, right: str, tolerance: float
     return compared.withColumn("agrees", F.expr("same_schema AND only_left + only_right + differing = 0"))
 
 
+def check_against_export(
+    folder: ReportFolder, export: DataFrame, targets: Sequence[int] = RETURN_PERIODS, tolerance: float = TOLERANCE
+) -> DataFrame:
+    """Sign a written report off against another system's `export` of all leaves in one table of `EXPORT_ROW`.
+
+    One row for each leaf with rows on either side tells if it `agrees`. A key that the export lists more
+    than once is `repeated`, and is `differing` if any of its amounts is off by more than the tolerance,
+    or null on one side only. The report must have a row for each of the `targets`.
+    """
+    spark, keys = export.sparkSession, [name for name in EXPORT_ROW if name != "amount"]
+    leaves = [_as_exported(spark, folder, leaf, targets) for leaf in sorted(_leaves(spark, folder.path))]
+    rows = union_tagged({"report": union_all(leaves), "export": conform(export, EXPORT_ROW)}, "side")
+    is_ours, amount = F.col("side") == "report", F.col("amount")
+    ours, theirs = F.max(F.when(is_ours, amount)), F.when(~is_ours, amount)
+    copies = F.count_if(~is_ours)
+    by_key = rows.groupBy(*keys).agg(
+        F.bool_or(is_ours).alias("in_report"),
+        copies.alias("copies"),
+        F.greatest(F.abs(ours - F.min(theirs)), F.abs(ours - F.max(theirs))).alias("difference"),
+        (F.count(theirs) != F.when(ours.isNull(), 0).otherwise(copies)).alias("null_mismatch"),
+    )
+    is_off = (F.col("difference") > tolerance) | F.col("null_mismatch")
+    counts = by_key.groupBy(*LEAF_LABELS).agg(
+        F.count("*").alias("compared_keys"),
+        F.count_if(F.col("copies") == 0).alias("only_in_report"),
+        F.count_if(~F.col("in_report")).alias("only_in_export"),
+        F.count_if(F.col("copies") > 1).alias("repeated"),
+        F.count_if(F.col("in_report") & is_off).alias("differing"),
+        F.max("difference").alias("largest_difference"),
+    )
+    return counts.withColumn("agrees", F.expr("only_in_report + only_in_export + repeated + differing = 0"))
+
+
+def _as_exported(spark: SparkSession, folder: ReportFolder, leaf: LeafName, targets: Sequence[int]) -> DataFrame:
+    written, labels = folder.leaf(*leaf).read(spark, REPORT_TABLES[leaf[:2]]), dict(zip(LEAF_LABELS, leaf))
+    rows = written.withColumnRenamed("aal" if leaf[0] == "STATS" else "loss", "amount")
+    rows = rows.withColumns({name: F.lit(labels.get(name)) for name in EXPORT_ROW if name not in rows.columns})
+    if leaf[0] == "EP":
+        # The files do not name their targets. Rows of equal return period are equal, so any order of them will do.
+        place = F.row_number().over(Window.partitionBy("lobname", "eptype").orderBy(F.desc("returnperiod")))
+        rows = rows.withColumn("target", F.get(F.lit(sorted(targets, reverse=True)), place - 1))
+    return conform(rows, EXPORT_ROW)
+
+
 def _leaves(spark: SparkSession, root: str) -> set[LeafName]:
     found = {tuple(path.split("/")[-4:-1]) for path in Files(spark, root).find(root, "*/*/*/*.parquet")}
     leaves = {leaf for leaf in found if leaf[:2] in REPORT_TABLES}

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stormledger.layouts import EXPORT_ROW
 from stormledger.operators import comparison
 from stormledger.operators.lobs import one_lob
 from stormledger.operators.losses import largest_first, occurrence_losses
 from stormledger.operators.ordering import sort_sums
 from stormledger.plans import reconciliation
 from stormledger.plans.report import write_loss_report
-from stormledger.plans.report_check import compare_reports
+from stormledger.plans.report_check import check_against_export, compare_reports
 from stormledger.plans.report_tables import EP_COLUMNS, LOB_EP_COLUMNS, LOB_PLT_COLUMNS
 from stormledger.queries.data_folder import DataFolder
 from stormledger.session import map_concurrently
@@ -125,6 +126,14 @@ def reconcile_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_reports(spark, *map_concurrently(spark, write, ("losses_gu", "losses_prior")))
 
 
+def sign_off_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the whole report, and tell leaf by leaf how far another system's export of it agrees."""
+    data, report = DataFolder(spark, data_dir), ReportFolder(work_folder(spark, "report"))
+    export = data.read("expected_report", *EXPORT_ROW)
+    write_loss_report(spark, *data.loss_paths.values(), report.output, lobs=data.lobs(), country=report.country)
+    return check_against_export(report, export)
+
+
 def _line_and_extract(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     losses = DataFolder(spark, data_dir).ground_up(*LOB_EP_COLUMNS)
     return one_lob(losses, EXTRACTED_LOB), read_loss_extract(spark, data_dir)

@@ -1,5 +1,6 @@
 """The results of the reconciliation queries in DuckDB SQL."""
 
+from stormledger.queries import reporting_sql
 from stormledger.queries.shared_sql import curves_of, ep_of, in_milliseconds
 
 READ_LOSS_EXTRACT = r"""
@@ -172,3 +173,35 @@ differing AS (SELECT lobname FROM ep GROUP BY lobname, eptype, target, loss, ret
 SELECT lobname, lobid::DECIMAL(38, 0) AS lobid, if(side = 'left', 'File1', 'File2') AS source_tag, eptype, target,
        loss::DOUBLE AS loss, returnperiod, 0 * loss::DOUBLE AS loss_difference
 FROM ep JOIN lobs USING (lobname) ANTI JOIN differing USING (lobname)"""
+
+_LEAVES = {
+    ("EP", "Lob", "loss"): reporting_sql.EP_LOB,
+    ("EP", "Portfolio", "loss"): reporting_sql.EP_PORTFOLIO,
+    ("PLT", "Lob", "loss"): reporting_sql.PLT_LOB,
+    ("PLT", "Portfolio", "loss"): reporting_sql.PLT_PORTFOLIO,
+    ("STATS", "Lob", "aal"): reporting_sql.STATS_LOB,
+    ("STATS", "Portfolio", "aal"): reporting_sql.STATS_PORTFOLIO,
+}
+_WHOLE_REPORT = " UNION ALL BY NAME ".join(
+    f"SELECT '{kind}' AS kind, '{level}' AS report_level, {amount} AS amount, * FROM ({rows})"
+    for (kind, level, amount), rows in _LEAVES.items()
+)
+_KEYED_AMOUNT = """
+    kind, report_level, perspective, amount::DOUBLE AS amount, true AS present,
+    (lobid::BIGINT, lobname, eptype, target, periodid::BIGINT, eventid::BIGINT, eventdate, lossdate, region, peril,
+     weight) AS key"""
+
+SIGN_OFF_REPORT = f"""
+WITH keys AS (
+    SELECT kind, report_level, perspective, key, count(ours.present) > 0 AS in_report, count(theirs.present) AS copies,
+           max(abs(ours.amount - theirs.amount)) AS difference,
+           bool_or(ours.present AND theirs.present AND (ours.amount ISNULL) <> (theirs.amount ISNULL)) AS null_mismatch
+    FROM (SELECT {_KEYED_AMOUNT} FROM ({_WHOLE_REPORT})) ours
+    FULL JOIN (SELECT {_KEYED_AMOUNT} FROM expected_report) theirs USING (kind, report_level, perspective, key)
+    GROUP BY ALL
+)
+SELECT kind, report_level, perspective, count(*) AS compared_keys, count(*) FILTER (copies = 0) AS only_in_report,
+       count(*) FILTER (NOT in_report) AS only_in_export, count(*) FILTER (copies > 1) AS repeated,
+       count(*) FILTER (difference > 1 OR null_mismatch) AS differing, max(difference) AS largest_difference,
+       only_in_report + only_in_export + repeated + differing = 0 AS agrees
+FROM keys GROUP BY kind, report_level, perspective"""

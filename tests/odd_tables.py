@@ -12,7 +12,7 @@ from decimal import Decimal
 from pathlib import Path
 from random import Random
 
-from stormledger.layouts import INSURED_VALUES, LOCATION_FILE, LOSS_EXTRACT, LOSS_ROW
+from stormledger.layouts import EXPORT_ROW, INSURED_VALUES, LOCATION_FILE, LOSS_EXTRACT, LOSS_ROW
 from stormledger.operators.location_changes import CHANGE
 from stormledger.settings import STANDARD_LOBS
 from tests.support import LINES, LOCATION, data_dir, write_file
@@ -81,6 +81,7 @@ def write_tables(folder: Path, empty: bool = False, seed: int = 7) -> str:
         "extract_lines": (_numbered(_extract(_altered(random, ground_up))), LINES),
         "locations": (locations, LOCATION),
         "location_lines": (_numbered(_location_file(locations)), LINES),
+        "expected_report": (_expected_report(_altered(Random(seed), ground_up)), EXPORT_ROW),
         "location_changes": (_changes(random), CHANGE),
     }
     for name, (rows, layout) in tables.items():
@@ -143,6 +144,13 @@ def _decimal(amount: float | None) -> Decimal | None:
     return None if amount is None else Decimal(f"{amount:.2f}")
 
 
+def _expected_report(losses: list[dict]) -> list[dict]:
+    """Unsummed loss rows in place of a period loss table, so that some keys agree, some differ and some repeat."""
+    leaf = {"kind": "PLT", "report_level": "Lob", "perspective": "GU"}
+    point = {"kind": "EP", "report_level": "Portfolio", "perspective": "GR", "eptype": "AEP", "target": 2}
+    return [point, *({**leaf, **row, "amount": row["loss"]} for row in losses)]
+
+
 def _extract(losses: list[dict]) -> list[str]:
     def field(value: object) -> str:
         if isinstance(value, datetime):
