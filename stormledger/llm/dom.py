@@ -41,7 +41,7 @@ TOKEN = re.compile(
     re.I | re.S | re.A,
 )
 NAMING = re.compile(r"""(?:^|\s)(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S*)""", re.I)
-NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+|(?<=[A-Za-z])[0-9]+")
 HIDING = re.compile(r"""(?:^|["'])\s+hidden\b|display:\s*none|visibility:\s*hidden|aria-hidden=["']?true""", re.I)
 NUMERIC_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 

@@ -54,9 +54,17 @@ def node_features(nodes: Nodes) -> np.ndarray:
     alike_share = _share(np.bincount(look, all_chars)[look], all_chars[tree.parents], (0.1, 0.3, 0.6, 0.95))
 
     own_paragraphs = np.bincount(tree.parents, all_plain * (runs == 1), len(tag)) * (runs > 1)
-    to_prose = tree.relation_to_best(own_paragraphs)
-    to_headline = tree.relation_to_best(all_plain * (tag == TAGS["h1"]))
-    beside_headline = to_headline[tree.parents]
+    prose, to_prose = tree.relation_to_best(own_paragraphs)
+    headline, to_headline = tree.relation_to_best(all_plain * (tag == TAGS["h1"]))
+    beside_prose, beside_headline = to_prose[tree.parents], to_headline[tree.parents]
+    is_named = naming != spellings[""]
+    like_prose = (tag == tag[prose]) & (naming == naming[prose])
+
+    plain_before = prefix_sums(plain)
+    since_headline = np.digitize(plain_before[:-1] - plain_before[tree.ends[headline]], (0, 1, 60, 400))
+    is_lead = (since_headline == 1) & (all_plain > 0) & (to_headline == _Tree.AFTER)
+    like_lead = np.bincount(look, is_lead)[look] > 0
+    parent_share = _share(all_plain, all_plain[tree.parents], (0.15, 0.35, 0.55, 0.8))
 
     length = np.digitize(all_chars, (1, 12, 30, 80, 200, 600, 2000))
     run_length = np.digitize(all_chars / np.maximum(runs, 1), (12, 30, 80, 200))
@@ -76,7 +84,7 @@ def node_features(nodes: Nodes) -> np.ndarray:
         (shape, tag, alike),
         (shape, tag, to_headline),
         (hint, to_headline == _Tree.ABOVE, page_share > 3),
-        (shape, tag == TAGS["p"], naming != spellings[""], alike_share),
+        (shape, tag == TAGS["p"], is_named, alike_share),
         (shape, length),
         (shape, run_length),
         (shape, links),
@@ -87,6 +95,12 @@ def node_features(nodes: Nodes) -> np.ndarray:
         (shape, to_headline, beside_headline),
         (shape, to_headline, to_prose),
         (shape, place, to_prose),
+        (shape, to_headline, since_headline),
+        (shape, to_headline, like_lead),
+        (like_lead, alike),
+        (shape, beside_headline, parent_share),
+        (shape, to_prose, beside_prose, like_prose, is_named),
+        (shape, to_prose, beside_prose, beside_headline, tag == TAGS["p"]),
     ]
     return np.stack([_feature(slot, parts) for slot, parts in enumerate(combinations)], axis=1)
 
@@ -106,8 +120,8 @@ class _Tree:
         sums = prefix_sums(np.asarray(values))
         return sums[self.ends] - sums[:-1]
 
-    def relation_to_best(self, scores: np.ndarray) -> np.ndarray:
-        """Where each node stands to the node of its page that has the highest positive score."""
+    def relation_to_best(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each node, the node of its page that has the highest score, and where it stands to that."""
         best = np.lexsort((-scores, self.pages))[run_starts(self.pages)][self.pages]
         cases = [
             scores[best] <= 0,
@@ -117,7 +131,7 @@ class _Tree:
             (best < self.nodes) & (self.nodes < self.ends[best]),
             self.nodes < best,
         ]
-        return np.select(cases, range(len(cases)), self.AFTER)
+        return best, np.select(cases, range(len(cases)), self.AFTER)
 
 
 def _hint_bit(word: str) -> int:

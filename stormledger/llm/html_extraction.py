@@ -31,24 +31,23 @@ TRAINING_PAGES = 4000
 TRAINING_PAGE_BYTES = 2**17
 PAGES_PER_TASK = 400
 
+# On a page whose best run is less probable than this, runs are measured against this instead.
+WEAKEST_ARTICLE = 0.1
+
 PROSE_TAGS = dom.HEADINGS | {dom.TEXT, "p", "blockquote", "pre", "ul", "ol", "li"}
 
 
 def extract_main_text(pages: DataFrame, model: TreeModel, threshold: float = 0.5) -> DataFrame:
     """Add the main `text` of each page's whole `html`, and its `n_chars`. Nothing is shuffled.
 
-    The text is the runs whose marginal probability of being in the article is above `threshold`, in page
-    order, one per line, as `dom.parse` reads them. It is empty for a page without any, or without html.
-    Every row is judged on its own html.
+    The text is the runs whose marginal probability of being in the article is more than `threshold`
+    times the highest on their page, in page order, one per line, as `dom.parse` reads them. It is empty
+    for a page without any likely run, or without html. Every row is judged on its own html.
     """
     shared_model = pages.sparkSession.sparkContext.broadcast(model)
 
     def main_texts(portion: Texts) -> list[str]:
-        nodes = dom.parse(portion.to_arrow(pa.large_string()).to_pylist())
-        beliefs, _ = shared_model.value.marginals(_forest(nodes))
-        kept = [text * is_main for text, is_main in zip(nodes.texts, (beliefs[:, ARTICLE] > threshold).tolist())]
-        roots = [node for node, depth in enumerate(nodes.depths) if depth == 0]
-        return ["\n".join(filter(None, kept[root : nodes.ends[root]])) for root in roots]
+        return _main_texts(portion.to_arrow(pa.large_string()).to_pylist(), shared_model.value, threshold)
 
     @F.arrow_udf("string")
     def extract(html: pa.Array) -> pa.Array:
@@ -119,6 +118,17 @@ def _forest(nodes: dom.Nodes) -> Forest:
     return Forest(np.array(nodes.parents), np.array(nodes.depths), node_features(nodes))
 
 
+def _main_texts(pages: list[str], model: TreeModel, threshold: float) -> list[str]:
+    nodes = dom.parse(pages)
+    forest = _forest(nodes)
+    beliefs = model.marginals(forest)[0][:, ARTICLE] * [bool(text) for text in nodes.texts]
+    roots = np.flatnonzero(forest.depths == 0)
+    highest = np.maximum(np.maximum.reduceat(beliefs, roots), WEAKEST_ARTICLE)
+    is_main = beliefs > threshold * np.repeat(highest, np.diff(roots, append=len(beliefs)))
+    kept = [text * keep for text, keep in zip(nodes.texts, is_main.tolist())]
+    return ["\n".join(filter(None, kept[root : nodes.ends[root]])) for root in roots]
+
+
 def _marked_text(page: dom.Nodes) -> str | None:
     if page.tags.count("article") != 1:
         return None

@@ -68,12 +68,14 @@ class _Site:
         self._chance = chance
         self._semantic, self._named = chance.choice([0, 0, 0.6, 1]), chance.choice([0, 0.7, 1, 1])
         self._has_opaque_classes, self._in_table = self._sometimes(0.5), self._sometimes(0.15)
-        self._paragraph_words = chance.choice([8, 25, 50, 90])
+        self._paragraph_words = chance.choice([2, 8, 25, 25, 50, 50, 90])
         self._punctuated = chance.choice([0.3, 0.9, 1, 1])
         self._paragraph = chance.choice(PARAGRAPHS)
         self.main_text: list[str] = []
 
     def page(self) -> str:
+        if self._sometimes(0.05):
+            return self._article()
         before = self._some({self._notice: 0.3, self._header: 0.6, self._menu: 0.6, self._advert: 0.4})
         lead = self._some({self._menu: 0.15, self._advert: 0.15})
         middle = lead + self._article() + self._some({self._advert: 0.2, self._related: 0.3, self._comments: 0.45})
@@ -90,18 +92,22 @@ class _Site:
         return f"<html><body>{self._part('wrapper', body) if self._sometimes(0.3) else body}</body></html>"
 
     def _article(self) -> str:
-        if self._sometimes(0.02):
+        if self._named == 1 and self._sometimes(0.03):
             return ""
-        headline = self._kept(self._chance.choice(HEADLINES), 2, 14) if self._sometimes(0.9) else ""
+        headline = self._kept(self._chance.choice(HEADLINES), 2, 14) if self._sometimes(0.8) else ""
         if headline and self._sometimes(0.25):
             headline = self._part("heading", headline + self._some({self._byline: 0.3}))
         sections = [self._section() for _ in range(self._chance.choice([1, 1, 1, 1, 2, 3]))]
         if self._sometimes(0.4):
             wrap = self._part("body", "{}")
             sections = [wrap.format(section) for section in sections]
-        text = self._some({self._advert: 0.5}).join(sections)
-        trailer = self._some({self._share: 0.25, self._form: 0.08, self._related: 0.1, self._comments: 0.2})
-        trailer += self._some({self._sidebar: 0.04, self._footer: 0.06})
+        text = self._some({self._advert: 0.5, self._form: 0.15}).join(sections)
+        trailer = self._some({self._share: 0.25, self._form: 0.08, self._related: 0.1})
+        # Bare paragraphs inside an article can only be told from it by their name.
+        if self._named == 1:
+            trailer += self._some({self._comments: 0.25, self._sidebar: 0.06, self._footer: 0.1})
+        else:
+            trailer += self._some({lambda: self._comments(bare=0): 0.15})
         return self._part("article", headline + self._some({self._byline: 0.1, self._share: 0.1}) + text + trailer)
 
     def _section(self) -> str:
@@ -167,21 +173,24 @@ class _Site:
         return self._part("related", self._some({self._title: 0.7}) + items)
 
     def _share(self) -> str:
+        if self._sometimes(0.3 * self._semantic):
+            return f"<footer>{self._sentence(3, 30)}</footer>"
         return self._part("share", self._links(2))
 
     def _form(self) -> str:
         fields = f"<label>{self._words(1, 6)}</label><input><button>{self._words(1, 2)}</button>"
         return self._part("form", self._some({self._title: 0.3, self._remark: 0.5}) + fields)
 
-    def _comments(self) -> str:
+    def _comments(self, bare: float = 0.25) -> str:
         wrap, most_words = self._part("comment", "{}"), self._chance.choice([20, 60, 150])
-        author = self._chance.choice(["<div>{}</div>", "<div><a>{}</a></div>", "<h4>{}</h4>", "<b>{}</b>", ""])
+        author = self._chance.choice(["<div>{}</div>", "<div><a>{}</a></div>", "<h4>{}</h4>", "<b>{}</b>"])
+        author = "" if self._sometimes(bare) else author
 
         def comment() -> str:
             said = self._several(lambda: f"<p>{self._sentence(2, most_words)}</p>", 1, 2)
             return wrap.format(author.format(self._words(1, 4)) + said)
 
-        thread = self._several(self._remark if self._sometimes(0.2) else comment, 1, 6)
+        thread = self._several(self._remark if self._sometimes(bare) else comment, 1, 6)
         return self._part("comments", self._some({self._title: 0.6}) + thread + self._some({self._form: 0.3}))
 
     def _footer(self) -> str:
