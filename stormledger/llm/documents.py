@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormledger.operators.joins import lookup
+from stormledger.operators.tables import unused_name
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -17,14 +18,6 @@ def identity() -> Column:
     return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(text_or_empty()).alias("text_hash"))
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that none of the table's columns has."""
-    taken = {column.lower() for column in rows.columns}
-    while name.lower() in taken:
-        name = f"_{name}"
-    return name
-
-
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """Add the fields of a struct as columns, evaluating it once however the fields are used later."""
     name = unused_name(rows, "result")

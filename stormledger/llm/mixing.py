@@ -23,9 +23,9 @@ from pyspark.sql.types import BinaryType, BooleanType, NumericType, StringType
 
 from stormledger.functions.literals import literal
 from stormledger.layouts import quoted
-from stormledger.llm.documents import unused_name
 from stormledger.llm.expressions import let
 from stormledger.operators.joins import Dimension
+from stormledger.operators.tables import unused_name
 from stormledger.session import shuffle_partitions
 
 # Weights whose exact period would be longer are rounded to so many parts, of which each gets at least one.

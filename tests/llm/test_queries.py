@@ -8,10 +8,10 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from stormledger.llm import queries
+from stormledger.llm import queries, queries_sql
 from tests.llm import brute_force
 from tests.llm.brute_force import digest, listed
-from tests.support import data_dir
+from tests.support import data_dir, run_sql, tuples
 
 
 @pytest.fixture(scope="module")
@@ -42,6 +42,7 @@ def test_benchmark_decontamination(spark, folder, docs):
     ]
     assert any(row[-1] for row in expected)
     assert leading_columns(queries.benchmark_decontamination(spark, folder), layout) == sorted(expected)
+    assert sorted(tuples(run_sql(queries_sql.BENCHMARK_DECONTAMINATION, folder))) == sorted(expected)
 
 
 @pytest.mark.parametrize(
@@ -76,6 +77,7 @@ def test_substring_dedup(spark, folder, docs):
     layout = "doc_id bigint, n_words bigint, n_removed bigint, kept_sha256 string"
     expected = [(*counts, digest(" ".join(kept))) for *counts, kept in brute_force.without_repeated_passages(docs)]
     assert leading_columns(queries.substring_dedup(spark, folder), layout) == sorted(expected)
+    assert sorted(tuples(run_sql(queries_sql.SUBSTRING_DEDUP, folder))) == sorted(expected)
 
 
 def test_quality_rules(spark, folder, docs):
