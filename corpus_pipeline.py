@@ -3,10 +3,14 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of standard
 tables. Null texts count as empty, an empty table stays empty, and further columns are carried along
 whatever their names; the operators in `stormledger.llm` state the details.
+
+    spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <tables> <output>
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stormledger.llm.decontamination import drop_contaminated
@@ -15,6 +19,7 @@ from stormledger.llm.mixing import mix_sources, tempered_mixture
 from stormledger.llm.personal_data import redact_personal_data
 from stormledger.llm.queries import read_table
 from stormledger.llm.simhash import drop_near_duplicates
+from stormledger.session import build_session
 from stormledger.workspace import work_folder
 
 
@@ -53,10 +58,22 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`. Each result is stored in the shared folder and read back."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to the folder's `documents`, keeping their results in the shared folder."""
+    return write_stages(spark, sf_dir, work_folder(spark, "corpus"))
+
+
+def write_stages(spark: SparkSession, tables: str, output: str) -> DataFrame:
+    """Write each stage's result as Parquet under its name below `output`, and read it back for the next."""
+    docs = read_table(spark, tables, "documents")
     for name, stage in STAGES:
-        result, folder = stage(spark, docs, sf_dir), work_folder(spark, name)
-        result.write.parquet(folder)
-        docs = spark.read.schema(result.schema).parquet(folder)
+        result = stage(spark, docs, tables)
+        result.write.parquet(f"{output}/{name}")
+        docs = spark.read.schema(result.schema).parquet(f"{output}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder that holds documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the result of each stage")
+    write_stages(build_session(), **vars(parser.parse_args()))
