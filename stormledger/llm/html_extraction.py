@@ -32,7 +32,7 @@ TRAINING_PAGE_BYTES = 2**17
 PAGES_PER_TASK = 400
 
 # On a page whose best run is less probable than this, runs are measured against this instead.
-WEAKEST_ARTICLE = 0.1
+WEAKEST_ARTICLE = 0.4
 
 PROSE_TAGS = dom.HEADINGS | {dom.TEXT, "p", "blockquote", "pre", "ul", "ol", "li"}
 

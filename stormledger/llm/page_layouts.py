@@ -76,6 +76,8 @@ class _Site:
     def page(self) -> str:
         if self._sometimes(0.05):
             return self._article()
+        if self._named == 1 and self._sometimes(0.06):
+            return self._some(dict.fromkeys([self._menu, self._notice, self._advert, self._form, self._footer], 0.4))
         before = self._some({self._notice: 0.3, self._header: 0.6, self._menu: 0.6, self._advert: 0.4})
         lead = self._some({self._menu: 0.15, self._advert: 0.15})
         middle = lead + self._article() + self._some({self._advert: 0.2, self._related: 0.3, self._comments: 0.45})
@@ -92,7 +94,7 @@ class _Site:
         return f"<html><body>{self._part('wrapper', body) if self._sometimes(0.3) else body}</body></html>"
 
     def _article(self) -> str:
-        if self._named == 1 and self._sometimes(0.03):
+        if self._named == 1 and self._sometimes(0.06):
             return ""
         headline = self._kept(self._chance.choice(HEADLINES), 2, 14) if self._sometimes(0.8) else ""
         if headline and self._sometimes(0.25):

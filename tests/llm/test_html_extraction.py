@@ -124,6 +124,8 @@ def test_odd_pages(spark, model):
         *[(None, "")] * 2,
         ("", ""),
         ("<nav><a href=/>Home</a></nav>", ""),
+        (f"<div class=ad>{lines[0]}</div><article></article><footer>{lines[1]}</footer>", ""),
+        ("<article><p>Hi</p></article>", "Hi"),
         (article.format("<p>".join(lines)), "\n".join(["Head 😀", *lines])),
         ("<div>" * 3000 + article.format(lines[0]), f"Head 😀\n{lines[0]}"),
     ]
