@@ -9,7 +9,8 @@ block has for a bucket, or a bucket for a block, travels through Spark's shuffle
 
 A block sends equal things once, so a passage that stands in every document costs one entry per block.
 The text is shuffled once and read from there three times. Every step is a pure function of its rows,
-in whatever order they come, so Spark can repeat any task.
+in whatever order they come, so Spark can repeat any task. In a very large corpus the rows pass through
+relays, which keeps them full.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from typing import Protocol
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from stormledger.llm.arrays import Texts, group, multiplicity, run_starts, scramble
@@ -32,7 +33,11 @@ BLOCK_BYTES = 6 * 2**20
 SMALLEST_BLOCK_BYTES = 2**16
 ROW_OVERHEAD_BYTES = 32
 
-PARCELS = "receiver int, sender int, payload binary"
+# With more blocks than this, a parcel straight from a block to a bucket would hold only a few entries.
+MOST_DIRECT_BLOCKS = 32_768
+
+# In a parcel to or from a relay, `far_ends` tells where each record is going or has come from.
+PARCELS = "receiver int, sender int, payload binary, far_ends binary"
 # The sender of the parcel in which a block keeps, until its verdicts arrive, where its candidates stand.
 OWN_NOTE = -1
 PLACE = np.dtype([("position", "<u4"), ("candidate", "<u4")])
@@ -101,53 +106,87 @@ def search_repeats(docs: DataFrame, search: RepeatSearch, block_bytes: int = BLO
     """`doc_id` and the search's result columns for every row."""
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_or_empty().alias("text"))
     count = _block_count(texts, block_bytes)
+    post = _Post(math.isqrt(count) + 1 if count > MOST_DIRECT_BLOCKS else None)
 
     def send_anchors(key: tuple, rows: pa.Table) -> pa.Table:
         codes = np.sort(_codes(search.anchors(_block(_in_order(rows))), count))
         codes = codes[run_starts(codes)]
-        return _pack(key[0].as_py(), codes >> 32, codes.astype(TAG))
+        return post.send(key[0].as_py(), codes >> 32, codes.astype(TAG))
 
     def return_shared(key: tuple, parcels: pa.Table) -> pa.Table:
-        senders, tags = _unpack(parcels, TAG)
+        senders, tags = post.receive(parcels, TAG)
         shared = multiplicity(tags) > 1
-        return _pack(key[0].as_py(), senders[shared], tags[shared])
+        return post.send(key[0].as_py(), senders[shared], tags[shared])
 
     def send_candidates(key: tuple, rows: pa.Table, parcels: pa.Table) -> pa.Table:
         number = key[0].as_py()
-        senders, tags = _unpack(parcels, TAG)
+        senders, tags = post.receive(parcels, TAG)
         found = search.candidates(_block(_in_order(rows)), SharedAnchors(senders << 32 | tags, count))
         buckets = _codes(found.keys, count) >> 32
         order = np.argsort(buckets, kind="stable")
         places = np.rec.fromarrays([found.positions, np.argsort(order)[found.numbers]], PLACE)
         note = _pack(OWN_NOTE, np.full(len(places), number), places)
-        return pa.concat_tables([_pack(number, buckets[order], found.records[order]), note])
+        return pa.concat_tables([post.send(number, buckets[order], found.records[order]), note])
 
     def return_verdicts(key: tuple, parcels: pa.Table) -> pa.Table:
         note, parcels = _split_off_note(parcels)
-        senders, records = _unpack(parcels, search.record_type)
+        senders, records = post.receive(parcels, search.record_type)
         if len(records) == 0:
             return note
-        return pa.concat_tables([_pack(key[0].as_py(), senders, search.judge(records)), note])
+        return pa.concat_tables([post.send(key[0].as_py(), senders, search.judge(records)), note])
 
     def apply_verdicts(rows: pa.Table, parcels: pa.Table) -> pa.Table:
         note, parcels = _split_off_note(parcels)
-        (_, places), (_, verdicts) = _unpack(note, PLACE), _unpack(parcels, search.verdict_type)
+        (_, places), (_, verdicts) = _unpack(note, PLACE), post.receive(parcels, search.verdict_type)
         rows = _in_order(rows)
         positions, numbers = places["position"].astype(np.int64), places["candidate"].astype(np.int64)
         return pa.table({"doc_id": rows["doc_id"], **search.apply(_block(rows), positions, numbers, verdicts)})
 
-    def blocks():
+    def blocks() -> GroupedData:
         # Fresh column identities let Spark pair the blocks with parcels that derive from them.
         block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
         return texts.withColumn("block", block).toDF("doc_id", "text", "block").groupBy("block")
 
-    anchors = blocks().applyInArrow(send_anchors, PARCELS).groupBy("receiver")
-    shared = anchors.applyInArrow(return_shared, PARCELS).groupBy("receiver")
-    candidates = blocks().cogroup(shared).applyInArrow(send_candidates, PARCELS).groupBy("receiver")
-    verdicts = candidates.applyInArrow(return_verdicts, PARCELS).groupBy("receiver")
+    anchors = post.deliver(blocks().applyInArrow(send_anchors, PARCELS), TAG)
+    shared = post.deliver(anchors.applyInArrow(return_shared, PARCELS), TAG)
+    candidates = post.deliver(blocks().cogroup(shared).applyInArrow(send_candidates, PARCELS), search.record_type)
+    verdicts = post.deliver(candidates.applyInArrow(return_verdicts, PARCELS), search.verdict_type)
     return blocks().cogroup(verdicts).applyInArrow(apply_verdicts, f"doc_id bigint, {search.result_columns}")
 
 
+@dataclass(frozen=True)
+class _Post:
+    """Carries records between blocks and buckets, and keeps those of each sender in their order.
+
+    With a `district` size, the square root of their number, senders and receivers form districts and each
+    pair of districts has a relay. Nobody then deals with more than that many others.
+    """
+
+    district: int | None
+
+    def send(self, sender: int, receivers: np.ndarray, records: np.ndarray) -> pa.Table:
+        """Parcels for records that are in order of receiver."""
+        if self.district is None:
+            return _pack(sender, receivers, records)
+        return _pack(sender, sender - sender % self.district + receivers // self.district, records, receivers)
+
+    def deliver(self, parcels: DataFrame, record_type: np.dtype) -> GroupedData:
+        def forward(key: tuple, arrived: pa.Table) -> pa.Table:
+            note, arrived = _split_off_note(arrived)
+            (senders, records), (_, receivers) = _unpack(arrived, record_type), _unpack(arrived, TAG, "far_ends")
+            order = np.argsort(receivers, kind="stable")
+            return pa.concat_tables([_pack(key[0].as_py(), receivers[order], records[order], senders[order]), note])
+
+        if self.district is not None:
+            parcels = parcels.groupBy("receiver").applyInArrow(forward, PARCELS)
+        return parcels.groupBy("receiver")
+
+    def receive(self, parcels: pa.Table, record_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+        """The first sender of each record, and the records, in order of that sender."""
+        senders, records = _unpack(parcels, record_type)
+        return senders if self.district is None else _unpack(parcels, TAG, "far_ends")[1].astype(np.int64), records
+
+
 def _block_count(texts: DataFrame, block_bytes: int) -> int:
     size = texts.agg(F.sum(F.octet_length("text").cast("bigint") + ROW_OVERHEAD_BYTES)).first()[0] or 1
     to_fill_cluster = min(shuffle_partitions(texts.sparkSession), math.ceil(size / SMALLEST_BLOCK_BYTES))
@@ -168,24 +207,27 @@ def _codes(keys: np.ndarray, buckets: int) -> np.ndarray:
     return ((mixed >> 32) % buckets << 32 | mixed & 0xFFFFFFFF).astype(np.int64)
 
 
-def _pack(sender: int, receivers: np.ndarray, records: np.ndarray) -> pa.Table:
+def _pack(sender: int, receivers: np.ndarray, records: np.ndarray, far_ends: np.ndarray | None = None) -> pa.Table:
     """One parcel for each run of records with the same receiver."""
-    firsts = run_starts(receivers)
-    compress = zstandard.ZstdCompressor(level=1).compress
-    payloads = [compress(part.tobytes()) for part in np.split(records, firsts)[1:]]
+    firsts, compress = run_starts(receivers), zstandard.ZstdCompressor(level=1).compress
+
+    def packed(values: np.ndarray) -> pa.Array:
+        return pa.array([compress(part.tobytes()) for part in np.split(values, firsts)[1:]], pa.binary())
+
     return pa.table(
         {
             "receiver": receivers[firsts].astype(np.int32),
             "sender": np.full(len(firsts), sender, np.int32),
-            "payload": pa.array(payloads, pa.binary()),
+            "payload": packed(records),
+            "far_ends": pa.nulls(len(firsts), pa.binary()) if far_ends is None else packed(far_ends.astype(TAG)),
         }
     )
 
 
-def _unpack(parcels: pa.Table, record_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+def _unpack(parcels: pa.Table, record_type: np.dtype, column: str = "payload") -> tuple[np.ndarray, np.ndarray]:
     """The sender of each record, and the records, in order of sender."""
-    parcels = parcels.sort_by("sender")
-    payloads = list(map(zstandard.ZstdDecompressor().decompress, parcels["payload"].to_pylist()))
+    parcels = parcels.select(["sender", column]).sort_by("sender")
+    payloads = list(map(zstandard.ZstdDecompressor().decompress, parcels[column].to_pylist()))
     counts = np.array([len(payload) // record_type.itemsize for payload in payloads], np.int64)
     senders = np.repeat(parcels["sender"].to_numpy().astype(np.int64), counts)
     return senders, np.frombuffer(b"".join(payloads), record_type)

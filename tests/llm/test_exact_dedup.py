@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from stormledger.llm import blocks
 from stormledger.llm.collection_bwt import sort_suffixes
 from stormledger.llm.substring_dedup import DIFFERENCE_COVERS, remove_repeated_passages
 from stormledger.llm.suffix_dedup import remove_earlier_strings
@@ -76,6 +77,12 @@ def test_repeated_passages_are_removed_exactly(spark, length, block_bytes):
     assert_same(words, brute_force.without_repeated_passages(rows, length))
 
 
+def test_relays_between_very_many_blocks_change_nothing(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "MOST_DIRECT_BLOCKS", 1)
+    test_earlier_strings_are_removed_exactly(spark, 50, block_bytes=10_000)
+    test_repeated_passages_are_removed_exactly(spark, 35, block_bytes=20_000)
+
+
 def test_a_removed_passage_leaves_the_other_white_space(spark):
     result = remove_repeated_passages(documents(spark, [(1, " é\n\nb c\td  e\n"), (2, "b  c")]), min_words=2)
     assert_same(result.select("removed", "kept").collect(), [([(5, 9)], " é\n\nd  e\n"), ([(0, 4)], "")])
