@@ -74,8 +74,8 @@ class _Site:
         self.main_text: list[str] = []
 
     def page(self) -> str:
-        if self._sometimes(0.05):
-            return self._article()
+        if self._sometimes(0.07):
+            return self._chance.choice([self._article, self._section, lambda: self._kept("{}", 1, 80)])()
         if self._named == 1 and self._sometimes(0.06):
             return self._some(dict.fromkeys([self._menu, self._notice, self._advert, self._form, self._footer], 0.4))
         before = self._some({self._notice: 0.3, self._header: 0.6, self._menu: 0.6, self._advert: 0.4})
@@ -96,6 +96,8 @@ class _Site:
     def _article(self) -> str:
         if self._named == 1 and self._sometimes(0.06):
             return ""
+        if self._named == 1 and self._sometimes(0.08):
+            return self._part("article", self._kept(self._paragraph, 1, 4))
         headline = self._kept(self._chance.choice(HEADLINES), 2, 14) if self._sometimes(0.8) else ""
         if headline and self._sometimes(0.25):
             headline = self._part("heading", headline + self._some({self._byline: 0.3}))
