@@ -21,6 +21,9 @@ from pyarrow import fs
 CHUNK_ROWS = 2**17
 SYMBOLS = 256
 
+# A row of a chunk is sorted as one number: its symbol from this bit on, its place below, and last if it is new.
+SYMBOL_SHIFT = 24
+
 
 @dataclass(frozen=True)
 class SortedSuffixes:
@@ -49,8 +52,8 @@ def sort_suffixes(
     Row `i` counts up to `lengths[i]`. The files go into a new folder below the URI `folder`, which is
     removed again. A shorter string joins in when the columns reach its end, so all finish together.
     """
-    row_type = np.dtype([("symbol", np.uint8), ("lcp", np.min_scalar_type(strings.shape[1] + 1))])
-    new = _Insertions(*(np.zeros(0, kind) for kind in (np.int64, np.int64, row_type["lcp"], row_type["lcp"])))
+    lcp_type, row_type = np.min_scalar_type(strings.shape[1] + 1), np.min_scalar_type(strings.shape[1] + 1 << 8)
+    new = _Insertions(*(np.zeros(0, kind) for kind in (np.int64, np.int64, lcp_type, lcp_type)))
     listed_strings, listed_offsets, listed_rows = ([np.zeros(0, np.int64)] for _ in range(3))
     with _Transform(folder, row_type, chunk_rows) as transform:
         for column in range(int(lengths.max(initial=0)), -1, -1):
@@ -87,7 +90,7 @@ def _with_empty_suffixes(new: _Insertions, joining: np.ndarray) -> _Insertions:
 
 
 class _Transform:
-    """The file of rows, which is only ever read and written front to back."""
+    """The file, which is only ever read and written front to back. A row has its LCP above its symbol's byte."""
 
     def __init__(self, folder: str, row_type: np.dtype, chunk_rows: int) -> None:
         self._files, parent = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder).replace(" ", "%20"))
@@ -107,21 +110,20 @@ class _Transform:
         return f"{self._folder}/{passes}"
 
     def merged_with(self, new: _Insertions, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Chunks of the file with the new rows in place, each with a mask of those rows."""
-        whole_row, size, rows_below = f"V{self._row_type.itemsize}", self._size + len(new.rows), new.rows + 1
+        """Chunks of the file with the new rows in place, each with the places of those rows."""
+        size, rows_below = self._size + len(new.rows), new.rows + 1
+        above, below = (lcp.astype(self._row_type) << 8 for lcp in (new.above, new.below))
         with self._files.open_input_stream(self._path(self._passes)) as old:
             for start in range(0, size, self._chunk_rows):
                 end = min(start + self._chunk_rows, size)
                 inserted, displaced = (slice(*np.searchsorted(rows, [start, end])) for rows in (new.rows, rows_below))
-                places = new.rows[inserted] - start
-                chunk, is_new = np.empty(end - start, self._row_type), np.zeros(end - start, bool)
-                is_new[places] = True
-                kept = old.read((len(chunk) - len(places)) * self._row_type.itemsize)
-                chunk.view(whole_row)[~is_new] = np.frombuffer(kept, whole_row)
-                chunk["lcp"][rows_below[displaced] - start] = new.below[displaced]
-                chunk["lcp"][places] = new.above[inserted]
-                chunk["symbol"][places] = symbols[inserted]
-                yield chunk, is_new
+                places, places_below = new.rows[inserted] - start, rows_below[displaced] - start
+                chunk, is_old = np.empty(end - start, self._row_type), np.ones(end - start, bool)
+                is_old[places] = False
+                chunk[is_old] = np.frombuffer(old.read((len(chunk) - len(places)) * chunk.itemsize), chunk.dtype)
+                chunk[places_below] = below[displaced] | chunk[places_below] & 0xFF
+                chunk[places] = above[inserted] | symbols[inserted]
+                yield chunk, places
 
     def rewrite(self, chunks: Iterable[np.ndarray]) -> None:
         with self._files.open_output_stream(self._path(self._passes + 1)) as out:
@@ -131,12 +133,12 @@ class _Transform:
 
     def lcp_at(self, rows: np.ndarray) -> np.ndarray:
         """The LCP of some rows, given in ascending order."""
-        lcp = np.empty(len(rows), self._row_type["lcp"])
+        lcp = np.empty(len(rows), self._row_type)
         with self._files.open_input_stream(self._path(self._passes)) as file:
             for start in range(0, self._size, self._chunk_rows):
                 chunk = np.frombuffer(file.read(self._chunk_rows * self._row_type.itemsize), self._row_type)
                 here = slice(*np.searchsorted(rows, [start, start + len(chunk)]))
-                lcp[here] = chunk["lcp"][rows[here] - start]
+                lcp[here] = chunk[rows[here] - start] >> 8
         return lcp
 
 
@@ -159,20 +161,28 @@ class _NextInsertions:
         self._waiting = np.full(SYMBOLS, -1)
 
     def watch(self, chunks: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[np.ndarray]:
-        for chunk, is_new in chunks:
-            self._take(np.ascontiguousarray(chunk["symbol"]), chunk["lcp"] + 1, is_new)
+        for chunk, new_rows in chunks:
+            self._take(chunk.astype(np.uint8), (chunk >> 8).astype(self._above.dtype) + 1, new_rows)
             yield chunk
 
-    def _take(self, symbols: np.ndarray, shared: np.ndarray, is_new: np.ndarray) -> None:
-        size, rows = len(symbols), np.flatnonzero(is_new)
+    def _take(self, symbols: np.ndarray, shared: np.ndarray, rows: np.ndarray) -> None:
+        size = len(symbols)
         shared = np.append(shared, shared.dtype.type(np.iinfo(shared.dtype).max))
-        by_symbol = np.argsort(symbols, kind="stable")
-        firsts = np.searchsorted(symbols, np.arange(SYMBOLS, dtype=np.uint8), sorter=by_symbol)
+        by_symbol = symbols.astype(np.uint32)
+        by_symbol <<= SYMBOL_SHIFT
+        by_symbol |= np.arange(0, 2 * size, 2, np.uint32)
+        by_symbol[rows] |= 1
+        by_symbol.sort()
+
+        def row_at(slots: np.ndarray) -> np.ndarray:
+            return by_symbol.take(slots) >> 1 & 2 ** (SYMBOL_SHIFT - 1) - 1
+
+        firsts = np.searchsorted(by_symbol, np.arange(SYMBOLS, dtype=np.uint32) << SYMBOL_SHIFT)
         counts = np.diff(firsts, append=size)
         present = np.flatnonzero(counts)
 
         at_first = np.minimum(self._shared_since, shared.min())
-        up_to_first = _least(shared, np.zeros_like(present), by_symbol[firsts[present]] + 1)
+        up_to_first = _least(shared, np.zeros_like(present), row_at(firsts[present]) + 1)
         at_first[present] = np.minimum(self._shared_since[present], up_to_first)
         awaited = present[self._waiting[present] >= 0]
         self._below[self._waiting[awaited]] = at_first[awaited]
@@ -180,17 +190,17 @@ class _NextInsertions:
 
         own = symbols[rows]
         slots = np.empty(len(rows), np.int64)
-        slots[np.argsort(own, kind="stable")] = np.flatnonzero(is_new.take(by_symbol))
+        slots[np.argsort(own, kind="stable")] = np.flatnonzero((by_symbol.astype(np.uint8) & 1).view(bool))
         earlier = slots - firsts[own]
         is_last = earlier == counts[own] - 1
         here = slice(self._done, self._done + len(rows))
-        previous, following = by_symbol[slots - (earlier > 0)], by_symbol[slots + ~is_last]
+        previous, following = row_at(slots - (earlier > 0)), row_at(slots + ~is_last)
         self._ranks[here] = self._seen[own] + earlier
         self._above[here] = np.where(earlier == 0, at_first[own], _least(shared, previous + 1, rows + 1))
         self._below[here] = np.where(is_last, 0, _least(shared, rows + 1, following + 1))
 
         self._waiting[own[is_last]] = self._done + np.flatnonzero(is_last)
-        lasts = by_symbol[firsts[present] + counts[present] - 1]
+        lasts = row_at(firsts[present] + counts[present] - 1)
         self._shared_since = at_first
         self._shared_since[present] = _least(shared, lasts + 1, np.full_like(lasts, size))
         self._seen += counts

@@ -16,7 +16,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from stormledger.llm.arrays import ODD_MULTIPLIER, Texts, covered, doubling_steps, group, run_starts, scramble
+from stormledger.llm.arrays import (
+    ODD_MULTIPLIER,
+    Texts,
+    covered,
+    doubling_steps,
+    group,
+    multiplicity,
+    run_starts,
+    scramble,
+)
 from stormledger.llm.blocks import BLOCK_BYTES, Block, Candidates, SharedAnchors, search_repeats
 from stormledger.llm.collection_bwt import sort_suffixes
 from stormledger.workspace import shared_folder
@@ -90,14 +99,12 @@ class _SuffixSearch:
     def judge(self, records: np.ndarray) -> np.ndarray:
         distinct, _, numbers = self._distinct(records["piece"], records["first_rank"])
         pieces = np.ascontiguousarray(distinct["piece"]).view(self.piece_type)
-        lengths = pieces["windows"].astype(np.int64) + self.window - 1
-        suffixes = sort_suffixes(pieces["bytes"], lengths, self.window, self.work_uri)
-
-        opens_run = suffixes.lcp < self.window
-        earliest = np.minimum.reduceat(distinct["first_rank"][suffixes.strings], np.flatnonzero(opens_run))
-        ranks = distinct["first_rank"][suffixes.strings]
+        changes, seeds = self._seed_changes(pieces["bytes"][:, : self.window].ravel())
+        seeds = seeds[np.searchsorted(changes, np.arange(len(pieces)) * self.window, "right") - 1]
+        # A piece that is left alone with its seed, now that its copies are merged, has no window in another.
+        collection = multiplicity(seeds) > 1
         seen_earlier = np.zeros((len(pieces), VERDICT_BITS), bool)
-        seen_earlier[suffixes.strings, suffixes.offsets] = earliest[np.cumsum(opens_run) - 1] < ranks
+        seen_earlier[collection] = self._seen_earlier(pieces[collection], distinct["first_rank"][collection])
 
         verdicts = np.empty(len(records), self.verdict_type)
         verdicts["windows"] = pieces["windows"][numbers]
@@ -115,6 +122,16 @@ class _SuffixSearch:
             "kept": kept.to_arrow(pa.large_binary()).cast(pa.binary()),
         }
 
+    def _seen_earlier(self, pieces: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+        """For each window of each piece, whether its run of sorted suffixes has one of a lower rank."""
+        lengths = pieces["windows"].astype(np.int64) + self.window - 1
+        suffixes = sort_suffixes(pieces["bytes"], lengths, self.window, self.work_uri)
+        opens_run, own = suffixes.lcp < self.window, ranks[suffixes.strings]
+        earliest = np.minimum.reduceat(own, np.flatnonzero(opens_run))
+        seen = np.zeros((len(pieces), VERDICT_BITS), bool)
+        seen[suffixes.strings, suffixes.offsets] = earliest[np.cumsum(opens_run) - 1] < own
+        return seen
+
     def _distinct(self, pieces: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """One record for all copies of a piece, with the rank of the earliest, and the result of `group`."""
         examples, numbers = group(pieces)
