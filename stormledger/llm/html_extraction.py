@@ -44,10 +44,9 @@ def extract_main_text(pages: DataFrame, model: TreeModel, threshold: float = 0.5
     times the highest on their page, in page order, one per line, as `dom.parse` reads them. It is empty
     for a page without any likely run, or without html. Every row is judged on its own html.
     """
-    shared_model = pages.sparkSession.sparkContext.broadcast(model)
 
     def main_texts(portion: Texts) -> list[str]:
-        return _main_texts(portion.to_arrow(pa.large_string()).to_pylist(), shared_model.value, threshold)
+        return _main_texts(portion.to_arrow(pa.large_string()).to_pylist(), model, threshold)
 
     @F.arrow_udf("string")
     def extract(html: pa.Array) -> pa.Array:
