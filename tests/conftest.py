@@ -32,6 +32,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.driver.extraJavaOptions": f"{quick_start} -Dderby.stream.error.file={scratch}/derby.log",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.ui.showConsoleProgress": "false",
+            # Workers do not get the current folder, so task code must work without this package, as on a cluster.
+            "spark.executorEnv.PYTHONSAFEPATH": "1",
             # The event log tells the plan of every execution, also of those that end in a checkpoint or a file.
             "spark.eventLog.enabled": "true",
             "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
