@@ -1,9 +1,9 @@
 """Finding and removing benchmark text in training documents, with built-in functions only.
 
 Texts are normalised to words: runs of ASCII letters and digits and of any other than ASCII characters,
-with A to Z in lower case. The benchmark's windows of words are hashed and broadcast, and every window
-of every document is looked up in them in one pass of generated code. Only the hits are shuffled. Each
-is then verified against the document's own words, so a clash of hashes cannot remove anything.
+with A to Z in lower case. The hashes of the benchmark's windows of words are broadcast as a set, and
+every window of every document is looked up in it in one pass of generated code. Each hit is verified by
+a join on its words, so a clash of hashes cannot remove anything. Only the verified hits are shuffled.
 """
 
 from __future__ import annotations
@@ -13,11 +13,13 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stormledger.llm.documents import attach, identity, text_or_empty, unused_name, with_fields, with_text
-from stormledger.llm.expressions import array_sum, indices, join_around, let, merge_spans, span
+from stormledger.llm.documents import attach, identity, text_or_empty, with_text, without
+from stormledger.llm.expressions import array_sum, indices, join_around, merge_spans, span
 from stormledger.operators.joins import Dimension
+from stormledger.operators.tables import unused_name
 
-SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# The ASCII characters other than letters and digits. Java matches a list of them faster than it does ranges.
+SEPARATORS = "".join(f"\\x{code:02x}" for code in range(128) if not chr(code).isalnum())
 WORD = f"[^{SEPARATORS}]+"
 WINDOW_WORDS = 10
 
@@ -33,30 +35,30 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     without an id hits words but is not listed. Every row is judged on its own text. A benchmark that is
     measured to be too large for a broadcast is joined by a salted shuffle.
     """
-    hits = unused_name(docs, "hits")
-    found = with_fields(_with_hits(docs, benchmark, window_words, hits), F.col(hits)).drop(hits)
-    return found.withColumns(
-        {
-            "n_words": F.regexp_count(text_or_empty(), F.lit(WORD)).cast("bigint"),
-            "n_hit": array_sum(F.transform("hit_spans", lambda run: run["end"] - run["start"])),
-            "contaminated": F.size("hit_spans") > 0,
-        }
-    )
+    name, hits = unused_name(docs, "hits"), _hits(docs, benchmark, window_words)
+    found = attach(docs, hits.select("identity", F.struct("hit_spans", "items")), name)
+    spans, items = (F.coalesce(F.col(name)[field], F.array()) for field in ("hit_spans", "items"))
+    results = {
+        "n_words": F.regexp_count(text_or_empty(), F.lit(WORD)).cast("bigint"),
+        "hit_spans": spans,
+        "n_hit": array_sum(F.transform(spans, lambda run: run["end"] - run["start"])),
+        "items": items,
+        "contaminated": F.size(spans) > 0,
+    }
+    return found.withColumns(results).drop(name)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """The rows in which `find_contamination` finds nothing, unchanged."""
-    hits = unused_name(docs, "hits")
-    return _with_hits(docs, benchmark, window_words, hits).where(F.size(F.col(hits)["hit_spans"]) == 0).drop(hits)
+    return without(docs, _hits(docs, benchmark, window_words).select("identity"))
 
 
 def cut_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """All rows, without the words that `find_contamination` hits and the punctuation and space after those."""
-    hits = unused_name(docs, "hits")
-    spans = F.col(hits)["hit_spans"]
+    spans = unused_name(docs, "hits")
+    found = attach(docs, _hits(docs, benchmark, window_words).select("identity", "hit_spans"), spans)
     pieces = F.regexp_extract_all("text", F.lit(f"[{SEPARATORS}]*{WORD}[{SEPARATORS}]*"), 0)
-    rest = F.when(F.size(spans) > 0, join_around(pieces, spans, ""))
-    return with_text(_with_hits(docs, benchmark, window_words, hits), rest).drop(hits)
+    return with_text(found, F.when(F.col(spans).isNotNull(), join_around(pieces, F.col(spans), ""))).drop(spans)
 
 
 def normalised_words(text: Column) -> Column:
@@ -66,62 +68,46 @@ def normalised_words(text: Column) -> Column:
     return F.regexp_extract_all(lowered, F.lit(WORD), 0)
 
 
-def window_hash(words: Column, start: Column, length: int) -> Column:
-    """The hash of up to `length` words. Places beyond the end are null, which the hash skips."""
-    return F.xxhash64(*(F.get(words, start + offset) for offset in range(length)))
+def window_hash(words: Column, start: Column, length: Column, longest: int) -> Column:
+    """The hash of `length` words, without a copy of them. Places beyond that are null, which the hash skips."""
+    return F.xxhash64(*(F.when(length > offset, F.get(words, start + offset)) for offset in range(longest)))
 
 
-def _with_hits(docs: DataFrame, benchmark: DataFrame, window_words: int, name: str) -> DataFrame:
+def _hits(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
+    """The `identity`, `hit_spans` and `items` of each contaminated document."""
     if window_words < 1:
         raise ValueError(f"window_words must be positive, not {window_words}")
     windows = Dimension.of(_benchmark_windows(benchmark, window_words))
+    whole_hash = window_hash(F.col("window"), F.lit(0), F.size("window"), window_words)
+    hashes = Dimension.of(windows.rows.select(whole_hash.alias("hash")))
     lengths = sorted(windows.rows.agg(F.collect_set(F.size("window"))).first()[0]) or [window_words]
-    suspects = (
-        windows.join(_document_windows(docs, lengths), "hash")
-        .groupBy("identity", "window", "items")
-        .agg(F.collect_set("start").alias("starts"))
-        .groupBy("identity")
-        .agg(F.collect_list(F.struct("window", "items", "starts")))
+
+    scanned = _document_windows(docs, lengths)
+    if hashes.is_small:
+        scanned = hashes.join(scanned, "hash", "left_semi")
+    # Being generated keeps the words of a window from being cut out before its hash has been looked up.
+    window = F.explode(F.array(F.slice("words", F.col("start") + 1, "length"))).alias("window")
+    verified = windows.join(scanned.select("identity", "start", window), "window")
+    gathered = verified.groupBy("identity").agg(
+        F.collect_set(span(F.col("start"), F.col("start") + F.size("window"))).alias("spans"),
+        F.collect_set("items").alias("items"),
     )
-    return attach(docs, suspects, name).withColumn(name, F.explode(F.array(_verified(F.col(name)))))
+    items = F.sort_array(F.array_distinct(F.flatten("items")))
+    return gathered.select("identity", merge_spans(F.col("spans")).alias("hit_spans"), items.alias("items"))
 
 
 def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     items = benchmark.select("item_id", normalised_words(text_or_empty()).alias("words")).where(F.size("words") > 0)
     start = F.explode(F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1))))
-    return (
-        items.withColumn("start", start)
-        .groupBy(F.slice("words", "start", window_words).alias("window"))
-        .agg(F.collect_set("item_id").alias("items"))
-        .withColumn("hash", window_hash(F.col("window"), F.lit(0), window_words))
-    )
+    windows = items.withColumn("start", start).groupBy(F.slice("words", "start", window_words).alias("window"))
+    return windows.agg(F.sort_array(F.collect_set("item_id")).alias("items"))
 
 
 def _document_windows(docs: DataFrame, lengths: list[int]) -> DataFrame:
-    words, start = F.col("words"), F.col("start")
-    hashes = [F.when(start + length <= F.size(words), window_hash(words, start, length)) for length in lengths]
+    words, start, length = F.col("words"), F.col("start"), F.col("length")
     return (
         docs.select(identity().alias("identity"), normalised_words(text_or_empty()).alias("words"))
-        .withColumn("start", F.explode(indices(F.size(words) - lengths[0] + 1)))
-        .select("identity", "start", F.explode(F.array(*hashes)).alias("hash"))
+        .withColumn("length", F.explode(F.lit(lengths)))
+        .withColumn("start", F.explode(indices(F.size(words) - length + 1)))
+        .withColumn("hash", window_hash(words, start, length, max(lengths)))
     )
-
-
-def _verified(suspects: Column) -> Column:
-    """The spans and items of those suspected windows that really stand in the text."""
-
-    def confirmed(words: Column) -> Column:
-        def check(suspect: Column) -> Column:
-            window = suspect["window"]
-            starts = F.filter(suspect["starts"], lambda start: F.slice(words, start + 1, F.size(window)) == window)
-            spans = F.transform(starts, lambda start: span(start, start + F.size(window)))
-            return F.struct(spans.alias("spans"), suspect["items"].alias("items"))
-
-        return F.filter(F.transform(suspects, check), lambda hit: F.size(hit["spans"]) > 0)
-
-    def summary(hits: Column) -> Column:
-        items = F.sort_array(F.array_distinct(F.flatten(hits["items"])))
-        return F.struct(merge_spans(F.flatten(hits["spans"])).alias("hit_spans"), items.alias("items"))
-
-    hits = F.when(suspects.isNotNull(), let(normalised_words(text_or_empty()), confirmed)).otherwise(F.array())
-    return let(hits, summary)
