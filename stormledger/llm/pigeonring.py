@@ -25,8 +25,10 @@ from stormledger.session import shuffle_partitions
 
 BITS = 64
 # A key that more fingerprints have is cut into parts of about this size, and each pair of parts meets on its own.
-PART_ROWS = 128
-MOST_PARTS = 256
+PART_ROWS = 4096
+# Keys are made long enough that no more than about so many unrelated fingerprints share one.
+ROWS_PER_KEY = 512
+NEARBY_ROWS = 32
 
 
 @dataclass(frozen=True)
@@ -51,6 +53,13 @@ class Ring:
         if self.distance < 0 or self.key_segments < 1 or self.segments > BITS:
             raise ValueError(f"no ring has distance {self.distance} and {self.key_segments} key segments")
 
+    @classmethod
+    def for_rows(cls, distance: int, rows: int) -> Ring:
+        """The ring that suits a number of distinct fingerprints. Every ring finds the same links."""
+        rings = [cls(distance, key_segments) for key_segments in (2, 3, 4)]
+        roomy = [ring for ring in rings if rows <= ROWS_PER_KEY << BITS * ring.key_segments // ring.segments]
+        return roomy[0] if roomy else rings[-1]
+
     @property
     def segments(self) -> int:
         return self.distance + self.key_segments
@@ -89,28 +98,23 @@ def spanning_links(fingerprints: DataFrame, ring: Ring, part_rows: int = PART_RO
     keyed = fingerprints.select("fingerprint", F.posexplode(literal(key_masks, "array<bigint>")).alias("chain", "mask"))
     keyed = keyed.withColumn("key", F.xxhash64("chain", F.col("fingerprint").bitwiseAND(F.col("mask"))))
 
-    # Beyond `MOST_PARTS` the parts grow instead, which keeps the copies of a row bounded.
-    part_count = F.least(F.ceil(F.col("count") / part_rows), F.lit(MOST_PARTS))
+    part_count = F.ceil(F.col("count") / part_rows)
     crowded = keyed.groupBy("key").count().where(F.col("count") > part_rows).select("key", part_count.alias("parts"))
     parts = F.coalesce("parts", F.lit(1))
     own, other = F.pmod(F.xxhash64("fingerprint"), parts), F.col("other_part")
     meetings = (
         lookup(keyed, crowded, "key", "left")
         .withColumn("other_part", F.explode(F.sequence(F.lit(0), parts - 1)))
-        .select(
-            F.xxhash64("key", F.least(own, other), F.greatest(own, other)).alias("meeting"),
-            "chain",
-            F.signum(own - other).cast("tinyint").alias("side"),
-            "fingerprint",
-        )
+        .withColumn("meeting", F.xxhash64("key", F.least(own, other), F.greatest(own, other)))
+        .select("meeting", "chain", "fingerprint")
         .repartition(shuffle_partitions(fingerprints.sparkSession), "meeting")
-        .sortWithinPartitions("meeting", "side")
+        .sortWithinPartitions("meeting", "fingerprint")
     )
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_meetings(batches):
             values = rows["fingerprint"].to_numpy()
-            roots = _join_up(ring, *(rows[name].to_numpy() for name in ("meeting", "chain", "side")), values.view("u8"))
+            roots = _join_up(ring, rows["meeting"].to_numpy(), rows["chain"].to_numpy(), values.view(np.uint64))
             linked = values[roots] != values
             yield pa.record_batch({"node": values[linked], "neighbour": values[roots][linked]})
 
@@ -129,31 +133,37 @@ def _whole_meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(unfinished)
 
 
-def _join_up(ring: Ring, meetings: np.ndarray, chains: np.ndarray, sides: np.ndarray, values: np.ndarray) -> np.ndarray:
+def _join_up(ring: Ring, meetings: np.ndarray, chains: np.ndarray, values: np.ndarray) -> np.ndarray:
     """For each row, the first row that links within its meeting lead to.
 
-    Where a part meets itself (side 0), a row is tested against those after it. Where two parts meet,
-    each row of side -1 is tested against those of side 1.
+    Each row is first tested against the few after it, which settles small meetings and joins up most of
+    a group of near copies. Links inside a meeting's largest group then add nothing, so only the rows
+    outside it are tested against all others.
     """
+    prefix_masks, budgets = np.array([chain.prefix_masks for chain in ring.chains], np.uint64).T, ring.budgets
     rows = np.arange(len(values))
-    ends = np.searchsorted(meetings, meetings, "right")
-    first_of_other_side = np.minimum.accumulate(np.where(sides < 0, len(rows), rows)[::-1])[::-1]
-    left = rows[sides <= 0]
-    right = np.maximum(first_of_other_side[left], left + 1)
-
-    prefix_masks = np.array([chain.prefix_masks for chain in ring.chains], np.uint64).T
-    roots, budgets = rows.copy(), ring.budgets
-    while len(left):
-        in_meeting = right < ends[left]
-        left, right = left[in_meeting], right[in_meeting]
-        pairs, differences = np.arange(len(left)), values[left] ^ values[right]
+    starts, ends = (np.searchsorted(meetings, meetings, side) for side in ("left", "right"))
+
+    def links(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        differences = values[left] ^ values[right]
         for masks, budget in zip(prefix_masks[::-1], budgets[::-1]):
-            viable = np.bitwise_count(differences & masks[chains[left[pairs]]]) <= budget
-            pairs, differences = pairs[viable], differences[viable]
-        pairs = pairs[np.bitwise_count(differences) <= ring.distance]
-        roots = _unite(roots, left[pairs], right[pairs])
-        right += 1
-    return roots
+            viable = np.flatnonzero(np.bitwise_count(differences & masks[chains[left]]) <= budget)
+            left, right, differences = left[viable], right[viable], differences[viable]
+        near = np.bitwise_count(differences) <= ring.distance
+        return left[near], right[near]
+
+    def sweep(roots: np.ndarray, order: np.ndarray, places: np.ndarray, reach: int) -> np.ndarray:
+        for offset in range(1, reach + 1):
+            places = places[places + offset < ends[places]]
+            if len(places) == 0:
+                break
+            roots = _unite(roots, *links(order[places], order[places + offset]))
+        return roots
+
+    roots = sweep(rows.copy(), rows, rows, NEARBY_ROWS)
+    largest_last = np.lexsort((roots, np.bincount(roots)[roots], meetings))
+    outside = roots[largest_last] != roots[largest_last[ends - 1]]
+    return sweep(roots, largest_last, rows[outside & (ends - starts > NEARBY_ROWS + 1)], len(rows))
 
 
 def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormledger.llm.arrays import Texts, Tokens, prefix_sums
-from stormledger.llm.documents import attach, identity, text_or_empty, unused_name
-from stormledger.llm.pigeonring import PART_ROWS, Ring, spanning_links
+from stormledger.llm.documents import attach, identity, text_or_empty
+from stormledger.llm.pigeonring import Ring, spanning_links
 from stormledger.operators.components import with_component
 from stormledger.operators.joins import lookup
+from stormledger.operators.tables import unused_name
 from stormledger.workspace import materialize, materialize_and_measure
 
 SHINGLE_WORDS = 4
@@ -22,22 +23,22 @@ MAX_DISTANCE = 4
 
 
 def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ring: Ring = Ring(MAX_DISTANCE), part_rows: int = PART_ROWS
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """`doc_id`, `fingerprint` and `component_id` for every row: the smallest id that a path of links reaches.
 
-    Two documents link if their fingerprints differ in at most `ring.distance` bits; no link is missed.
+    Two documents link if their fingerprints differ in at most `max_distance` bits; no link is missed.
     Equal fingerprints are merged before the search, so a group of copies costs as much as one document.
 
     Null and empty texts have fingerprint 0 and link like any other. Rows without an id link too, and a
     group of only such rows has a null `component_id`. Other columns are ignored.
     """
-    grouped = _with_first_of_group(docs, shingle_words, ring, part_rows)
+    grouped = _with_first_of_group(docs, shingle_words, max_distance)
     return grouped.select("identity.doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ring: Ring = Ring(MAX_DISTANCE)
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Exactly one row of each of the `near_duplicate_groups`, unchanged: that with the smallest id.
 
@@ -46,7 +47,7 @@ def drop_near_duplicates(
     """
     fate = unused_name(docs, "is_first")
     copies = (
-        _with_first_of_group(docs, shingle_words, ring, PART_ROWS)
+        _with_first_of_group(docs, shingle_words, max_distance)
         .groupBy("identity", (F.col("identity") == F.col("first")).alias("is_first"))
         .count()
     )
@@ -72,19 +73,20 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
 
     @F.arrow_udf("bigint")
     def simhash(texts: pa.Array) -> pa.Array:
-        portions = Texts.of(pc.ascii_lower(texts)).portions()
+        portions = Texts.of(texts).portions()
         return pa.array(np.concatenate([_vote(*_shingle_hashes(part.tokens(), shingle_words)) for part in portions]))
 
     return simhash(text)
 
 
-def _with_first_of_group(docs: DataFrame, shingle_words: int, ring: Ring, part_rows: int) -> DataFrame:
+def _with_first_of_group(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     printed = materialize(
         docs.select(identity().alias("identity"), fingerprint(text_or_empty(), shingle_words).alias("fingerprint"))
     )
     order = F.struct(F.col("identity.doc_id").isNull().alias("lacks_id"), "identity")
-    distinct = materialize(printed.groupBy("fingerprint").agg(F.min(order).alias("order"), F.count("*").alias("size")))
-    members = with_component(distinct, "fingerprint", spanning_links(distinct, ring, part_rows))
+    copies = printed.groupBy("fingerprint").agg(F.min(order).alias("order"), F.count("*").alias("size"))
+    distinct, count = materialize_and_measure(copies, F.count("*"))
+    members = with_component(distinct, "fingerprint", spanning_links(distinct, Ring.for_rows(max_distance, count)))
 
     # Most documents are alone in their group, and need no entry in either lookup.
     groups = members.groupBy("component").agg(F.min("order")["identity"].alias("first"), F.sum("size").alias("size"))
@@ -94,8 +96,8 @@ def _with_first_of_group(docs: DataFrame, shingle_words: int, ring: Ring, part_r
 
 def _shingle_hashes(words: Tokens, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all shingles, and how many each text has."""
-    space = pa.scalar(" ", pa.large_string())
-    spaced = Texts.of(pc.binary_join_element_wise(words.values, pa.scalar("", pa.large_string()), space))
+    nothing, space = pa.array(["", " "], pa.large_string())
+    spaced = Texts.of(pc.binary_join_element_wise(pc.ascii_lower(words.values), nothing, space))
     lengths = words.spread(np.minimum(words.counts(), shingle_words))
     opens_shingle = words.remaining() >= lengths
     firsts = np.flatnonzero(opens_shingle)

@@ -12,6 +12,7 @@ from tests.llm import brute_force
 from tests.llm.corpus import assert_columns_carried, assert_same, documents, odd_documents, with_clashing_columns
 from tests.support import scalable_plans
 
+# The benchmark items are made up for the test.
 QUESTION = "Which of the following ÉTÉ gases is most common in air, by_volume?"
 ITEMS = [
     (10, QUESTION),

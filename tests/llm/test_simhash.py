@@ -45,7 +45,7 @@ def test_every_way_of_differing_keeps_within_some_chain(ring):
         )
 
 
-@pytest.mark.parametrize(("ring", "part_rows"), [(Ring(4), 128), (Ring(4), 5), (Ring(3, 1), 128)])
+@pytest.mark.parametrize(("ring", "part_rows"), [(Ring(4), 4096), (Ring.for_rows(4, 10**10), 25), (Ring(3, 1), 5)])
 def test_links_connect_just_what_all_pairs_would(spark, ring, part_rows):
     random, values = Random(10), {0, 2**64 - 1}
 
