@@ -25,8 +25,11 @@ def run(spark, tmp_path, monkeypatch):
     return result_of
 
 
-def test_report_and_compare_reports(run):
-    leaves = run("report @/gu --output @/out --years 5 --samples 2 --method exact --return-periods 10 7 --country BE")
+def test_report_and_compare_reports(run, tmp_path):
+    options = "--years 5 --samples 2 --method exact --return-periods 10 7 --country BE --ep-lob-id LobID"
+    leaves = run(f"report @/gu --output @/out {options}")
+    spellings = {file.parts[-4]: pq.read_schema(file).names[-2] for file in tmp_path.glob("out/*/*/Lob/GU/*")}
+    assert spellings == {"EP": "LobID", "PLT": "LobId", "STATS": "LobId"}
     figures = {folder: rest for folder, *rest in tuples(leaves, "folder", "row_count", "amount")}
     assert figures["REPORT_BE_EUR_Losses/EP/Portfolio/GU"] == [4, None]
     assert figures["REPORT_BE_EUR_Losses/STATS/Portfolio/GU"] == [1, 10.0]
