@@ -128,12 +128,14 @@ def schedule_period(spark: SparkSession, quotas: Sequence[int]) -> DataFrame:
 
         def serve(winner: Column) -> Column:
             next_blocks = F.transform(state["next"], lambda block, lane: block + (lane == winner).cast("bigint"))
-            return F.struct(next_blocks.alias("next"), F.concat(state["winners"], F.array(winner)).alias("winners"))
+            # Appending to a text is one block copy, where an array would be copied element by element.
+            return F.struct(next_blocks.alias("next"), F.concat_ws(",", state["winners"], winner).alias("winners"))
 
         return let(F.array_min(F.transform(state["next"], urgency)) % lanes, serve)
 
-    start = literal({"next": [0] * lanes, "winners": []}, "struct<next: array<bigint>, winners: array<bigint>>")
-    winners = F.aggregate(F.sequence(F.lit(0), F.lit(period - 1)), start, fill)["winners"]
+    start = literal({"next": [0] * lanes}, "struct<next: array<bigint>, winners: string>")
+    filled = F.aggregate(F.sequence(F.lit(0), F.lit(period - 1)), start, fill)
+    winners = F.transform(F.split(filled["winners"], ","), lambda lane: lane.try_cast("int"))
     by_lane = F.sort_array(F.transform(winners, lambda lane, slot: F.struct(lane.alias("lane"), slot.alias("slot"))))
     return spark.range(0, 1, 1, 1).select(F.posexplode(by_lane["slot"]).alias("turn", "slot"))
 
