@@ -10,6 +10,7 @@ import pytest
 from stormledger.cli import ready_made_queries
 from stormledger.layouts import LOSS_ROW
 from stormledger.operators.tables import SchemaError
+from stormledger.session import map_concurrently
 from stormledger.workspace import materialize
 from tests.odd_tables import write_tables
 from tests.support import assert_matches_sql, loss_row, results_on, write_file
@@ -65,10 +66,13 @@ def test_every_query_on_losses_refuses_a_later_file_without_them(spark, tmp_path
     for name in ("losses_gu", "losses_gr"):
         write_file(tmp_path / f"{name}.parquet/part-2.parquet", [loss_row()], without_loss)
     others = {"compare_schemas", "impute_building_values", "read_loss_extract"}
-    for name, query in QUERIES.items():
-        if name not in others and not query.__module__.endswith("exposure"):
+
+    def check(name: str) -> None:
+        if name not in others and not QUERIES[name].__module__.endswith("exposure"):
             with pytest.raises(SchemaError, match="part-2.parquet: loss"):
-                query(spark, tables)
+                QUERIES[name](spark, tables)
+
+    map_concurrently(spark, check, QUERIES)
 
 
 @pytest.mark.parametrize("name", ["ep_lob", "stats_lob"])
