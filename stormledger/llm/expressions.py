@@ -18,6 +18,11 @@ def indices(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
 
 
+def quotient(dividend: Column, divisor: Column | int) -> Column:
+    """Whole-number division, which stays exact where a double would round."""
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
 def array_sum(values: Column, kind: str = "bigint") -> Column:
     return F.aggregate(values, F.lit(0).cast(kind), lambda total, value: total + value)
 

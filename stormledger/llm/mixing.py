@@ -1,190 +1,197 @@
 """Interleaving sources to target weights by proportionally fair (Pfair) scheduling, with built-in functions only.
 
-Each source is shuffled and cut into blocks. With weight w, block k (from 0) is released at slot
-floor(k / w) and due before slot ceil((k + 1) / w). Every slot goes to the released block with the
-earliest deadline. No block is then early or late, so after any number of slots each source is less
-than one block away from its share (Baruah, Cohen, Plaxton and Varvel, 1996).
+Each source is shuffled and cut into blocks, and `pfair` gives each slot to the released block with the
+earliest deadline. That order repeats after the sum of the whole-number weights, so at most one such
+period is worked out; every document then finds its own place by arithmetic and one lookup.
 
-With whole-number weights the schedule repeats after their sum. Only that one period is worked out slot
-by slot; every document then finds its own place by arithmetic.
+The sources stay in tables, however many there are. Only their distinct weights are collected.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from fractions import Fraction
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType, NumericType, StringType
 
-from stormledger.functions.literals import literal
+from stormledger.functions.literals import literal, literal_table
 from stormledger.layouts import quoted
-from stormledger.llm.expressions import let
-from stormledger.operators.joins import Dimension
+from stormledger.llm.expressions import quotient
+from stormledger.llm.pfair import Stream, earliest_deadline_first
+from stormledger.operators.joins import lookup
+from stormledger.operators.ordering import number_rows
 from stormledger.operators.tables import unused_name
 from stormledger.session import shuffle_partitions
+from stormledger.workspace import materialize, materialize_and_measure
 
-# Weights whose exact period would be longer are rounded to so many parts, of which each gets at least one.
-WEIGHT_PARTS = 10_000
+# Shares are exact to one part in so many, which is about what a bigint can count.
+WEIGHT_PARTS = 10**18
 # A source that is repeated more often than this is served by several tasks.
 EPOCHS_PER_TASK = 64
+# A range of hashes that holds so many rows more than its due has an id that a crowd of rows shares.
+CROWD_ROWS = 100_000
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """Relative weights by source, where None is the null source. All unnamed sources share the weight `others`."""
+    """Relative weights by source, where None is the null source. All unnamed ones are one source of weight `others`."""
 
     weights: Mapping[str | None, float]
     others: float = 0
 
     def __post_init__(self) -> None:
-        if not all(0 <= weight < math.inf for weight in (*self.weights.values(), self.others)):
-            raise ValueError("weights must be finite and not negative")
+        _check_weights([*self.weights.values(), self.others])
 
 
-def tempered_mixture(docs: DataFrame, exponent: float = 0.7, named: int = 200) -> Mixture:
-    """Weights that grow as a power of each source's number of rows: 1 keeps the shares, 0 makes them equal.
+def tempered_mixture(docs: DataFrame, exponent: float = 0.7, digits: int = 2) -> DataFrame:
+    """A `weight` for every `source`, as a power of its number of rows: 1 keeps the shares, 0 makes them equal.
 
-    The `named` largest sources get their own weights, and all further ones are mixed as one source.
+    Weights have `digits` significant digits. With two, there are at most 90 distinct ones in each power
+    of ten, whatever the number of sources.
     """
-    sizes = docs.groupBy(F.col("source").cast("string").alias("source")).count()
-    largest = dict(sizes.orderBy(F.desc("count"), "source").take(named))
-    rest = docs.count() - sum(largest.values())
-    return Mixture({source: size**exponent for source, size in largest.items()}, rest**exponent if rest else 0)
+    if digits < 1:
+        raise ValueError(f"digits must be positive, not {digits}")
+    weight = F.format_string(f"%.{digits - 1}e", F.pow(F.count("*"), exponent)).cast("double")
+    return docs.groupBy(F.col("source").cast("string").alias("source")).agg(weight.alias("weight"))
 
 
 def mix_sources(
-    docs: DataFrame, mixture: Mixture, block_rows: int = 8, slots: int | None = None, seed: int = 0
+    docs: DataFrame, mixture: Mixture | DataFrame, block_rows: int = 8, slots: int | None = None, seed: int = 0
 ) -> DataFrame:
     """One row for each time that a document is served in a stream of `slots` blocks; sort by `position` to read it.
 
     Adds `position` (from 0, without gaps), `slot`, the source's `block` with its `release` and `deadline`,
     the `epoch` (how often the document was served before) and the source's `target_weight`. A source that
     runs out starts again. By default the stream lasts until the last document is due, so none is left out.
+    Of equal deadlines, that of the heavier source goes first, and then that of the first by name.
 
-    Sources of weight 0 are not served, and the weight of one without rows goes to the others. Texts play
-    no part. Repeated rows are separate documents; rows with equal or null ids are ordered by their other
-    values. A source is numbered in many tasks, by ranges of a hash of `doc_id`, however large it is.
+    The mixture may be a table of `source` and `weight`; of several weights for a source the largest counts.
+    Sources whose weight is 0, null or not given are not served, and that of one without rows goes to the
+    others. Texts play no part. Repeated rows are separate documents; rows with equal or null ids are
+    ordered by their other values. Neither a large source nor a frequent id is left to one task.
     """
     if block_rows < 1:
         raise ValueError(f"block_rows must be positive, not {block_rows}")
-    names = ("lane", "draw", "cell", "before", "first_epoch", "rank", "repeat", "turn", "slot_in_period")
-    lane, draw, cell, before, first_epoch, rank, epoch, turn, slot_in_period = (unused_name(docs, n) for n in names)
-
-    range_bits = (4 * shuffle_partitions(docs.sparkSession)).bit_length()
-    drawn = docs.withColumns({lane: _lane(mixture), draw: F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 1)})
-    drawn = drawn.withColumn(cell, F.col(lane).cast("bigint") * 2**range_bits + F.shiftright(draw, 63 - range_bits))
-    cells = _count_cells(drawn.select(F.col(lane).alias("lane"), F.col(cell).alias("cell")))
-    plan = _Plan.of(mixture, dict(cells.rows.groupBy("lane").sum("count").collect()), block_rows, slots)
-
-    def of_lane(values: Sequence[int]) -> Column:
-        return F.get(literal(list(values), "array<bigint>"), F.col(lane))
-
-    size, quota, epochs = of_lane(plan.sizes), of_lane(plan.quotas), of_lane(plan.epochs)
-    in_cell = Window.partitionBy(cell, first_epoch).orderBy(draw, *_sortable_columns(docs))
-    numbered = (
-        drawn.where(epochs > 0)
-        .withColumn(first_epoch, F.explode(F.sequence(F.lit(0), epochs - 1, F.lit(EPOCHS_PER_TASK))))
-        .withColumn(rank, F.row_number().over(in_cell) - 1)
+    names = ("cell", "place", "first_epoch", "rank", "repeat", "turn", "slot_in_period")
+    working = cell, place, first_epoch, rank, epoch, turn, slot_in_period = [unused_name(docs, n) for n in names]
+    lane, member, size, before = (F.col(place)[field] for field in ("lane", "member", "size", "before"))
+
+    source, weights = _source_and_weights(docs, mixture)
+    order = [F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 1), *_sortable_columns(docs)]
+    in_cells, cells = _cut_into_cells(docs, source, order, cell)
+    stream, places = _seat_sources(cells, weights, block_rows, slots)
+
+    blocks = stream.released_before(F.lit(stream.slots), lane)
+    last_epoch = quotient(blocks * block_rows - 1, size)
+    epochs_of_task = F.sequence(first_epoch, F.least(F.col(first_epoch) + EPOCHS_PER_TASK - 1, last_epoch))
+    servings = (
+        lookup(in_cells, places.toDF(cell, place), cell)
+        .where(blocks > 0)
+        .withColumn(first_epoch, F.explode(F.sequence(F.lit(0), last_epoch, F.lit(EPOCHS_PER_TASK))))
+        .withColumn(rank, F.row_number().over(Window.partitionBy(cell, first_epoch).orderBy(*order)) - 1)
+        .withColumn(epoch, F.explode(epochs_of_task))
     )
-    offsets = Dimension(cells.rows.select("cell", "before"), cells.is_small).renamed(cell, before)
-    last_epoch = F.least(F.col(first_epoch) + EPOCHS_PER_TASK, epochs) - 1
-    servings = offsets.join(numbered, cell).withColumn(epoch, F.explode(F.sequence(first_epoch, last_epoch)))
-
-    served_before = F.col(epoch) * size + F.col(before) + F.col(rank)
-    block = _div(served_before, block_rows)
-    period = F.broadcast(schedule_period(docs.sparkSession, plan.quotas).toDF(turn, slot_in_period))
-    placed = servings.withColumn(turn, of_lane(accumulate(plan.quotas, initial=0)) + block % quota).join(period, turn)
-    slot = _div(block, quota) * plan.period + F.col(slot_in_period)
+
+    served_before = F.col(epoch) * size + before + F.col(rank)
+    block, quota = quotient(served_before, block_rows), stream.quota_of(lane)
+    turns = servings.withColumn(turn, stream.turn(block % quota * stream.members_of(lane) + member, lane))
+    placed = lookup(turns, earliest_deadline_first(docs.sparkSession, stream).toDF(turn, slot_in_period), turn)
+    slot = quotient(block, quota) * stream.period + F.col(slot_in_period)
     results = {
         "position": slot * block_rows + served_before % block_rows,
         "slot": slot,
         "block": block,
-        "release": _release(block, quota, plan.period),
-        "deadline": _deadline(block, quota, plan.period),
+        "release": stream.release(block, lane),
+        "deadline": stream.deadline(block, lane),
         "epoch": F.col(epoch),
-        "target_weight": quota / plan.period,
+        "target_weight": quota / stream.period,
     }
-    working = (lane, draw, cell, before, first_epoch, rank, epoch, turn, slot_in_period)
-    return placed.where(slot < plan.slots).withColumns(results).drop(*working)
-
-
-def schedule_period(spark: SparkSession, quotas: Sequence[int]) -> DataFrame:
-    """The `slot` of each block in one period, earliest deadline first; ties go to the earlier source.
-
-    `turn` counts the blocks of the first source, then those of the second, and so on.
-    """
-    period, lanes, weights = max(sum(quotas), 1), len(quotas), literal(list(quotas), "array<bigint>")
-
-    def fill(state: Column, slot: Column) -> Column:
-        def urgency(block: Column, lane: Column) -> Column:
-            quota = F.get(weights, lane)
-            is_released = (quota > 0) & (_release(block, quota, period) <= slot)
-            return F.when(is_released, _deadline(block, quota, period) * lanes + lane)
-
-        def serve(winner: Column) -> Column:
-            next_blocks = F.transform(state["next"], lambda block, lane: block + (lane == winner).cast("bigint"))
-            # Appending to a text is one block copy, where an array would be copied element by element.
-            return F.struct(next_blocks.alias("next"), F.concat_ws(",", state["winners"], winner).alias("winners"))
-
-        return let(F.array_min(F.transform(state["next"], urgency)) % lanes, serve)
-
-    start = literal({"next": [0] * lanes}, "struct<next: array<bigint>, winners: string>")
-    filled = F.aggregate(F.sequence(F.lit(0), F.lit(period - 1)), start, fill)
-    winners = F.transform(F.split(filled["winners"], ","), lambda lane: lane.try_cast("int"))
-    by_lane = F.sort_array(F.transform(winners, lambda lane, slot: F.struct(lane.alias("lane"), slot.alias("slot"))))
-    return spark.range(0, 1, 1, 1).select(F.posexplode(by_lane["slot"]).alias("turn", "slot"))
+    return placed.where(slot < stream.slots).withColumns(results).drop(*working)
 
 
-def whole_weights(weights: Sequence[float]) -> list[int]:
-    """The smallest whole numbers in the weights' proportion, or as near to it as `WEIGHT_PARTS` allows."""
+def whole_weights(weights: Sequence[float], members: Sequence[int] | None = None) -> list[int]:
+    """The smallest whole numbers in the proportion of weights, each of which so many `members` have."""
     exact = [Fraction(str(weight)) for weight in weights]
     if not any(exact):
         return [0] * len(exact)
-    shares = [weight / sum(exact) for weight in exact]
+    total = sum(weight * count for weight, count in zip(exact, members or [1] * len(exact), strict=True))
+    shares = [weight / total for weight in exact]
     parts = min(math.lcm(*(share.denominator for share in shares)), WEIGHT_PARTS)
     quotas = [max(round(share * parts), 1) if share else 0 for share in shares]
-    return [quota // math.gcd(*quotas) for quota in quotas]
+    common = math.gcd(*quotas)
+    return [quota // common for quota in quotas]
 
 
-@dataclass(frozen=True)
-class _Plan:
-    """The length of the stream and, for each lane, its rows, whole-number weight and passes over its rows."""
+def _check_weights(weights: Iterable[float]) -> None:
+    if not all(0 <= weight < math.inf for weight in weights):
+        raise ValueError("weights must be finite and not negative")
+
+
+def _source_and_weights(docs: DataFrame, mixture: Mixture | DataFrame) -> tuple[Column, DataFrame]:
+    """A row's source as a key that is never null, and the `weight` of each such `source`."""
+    name = F.col("source").cast("string")
 
-    sizes: list[int]
-    quotas: list[int]
-    epochs: list[int]
-    period: int
-    slots: int
+    def key(is_other: Column) -> Column:
+        return F.struct(is_other.alias("is_other"), F.when(~is_other, name).alias("name")).alias("source")
 
-    @classmethod
-    def of(cls, mixture: Mixture, rows_by_lane: Mapping[int, int], block_rows: int, slots: int | None) -> _Plan:
-        weights = [*mixture.weights.values(), mixture.others]
-        sizes = [rows_by_lane.get(lane, 0) for lane in range(len(weights))]
-        quotas = whole_weights([weight if size else 0 for weight, size in zip(weights, sizes)])
-        period, lanes = max(sum(quotas), 1), list(zip(sizes, quotas))
-        if slots is None:
-            last_deadlines = [_ceil(_ceil(size, block_rows) * period, quota) for size, quota in lanes if quota]
-            slots = max(last_deadlines, default=0)
-        epochs = [_ceil(_ceil(slots * quota, period) * block_rows, size) if quota else 0 for size, quota in lanes]
-        return cls(sizes, quotas, epochs, period, slots)
+    if isinstance(mixture, DataFrame):
+        largest = F.max(F.col("weight").cast("double")).alias("weight")
+        return key(F.lit(False)), mixture.groupBy(key(F.lit(False))).agg(largest)
+    rows = [*((source, weight, False) for source, weight in mixture.weights.items()), (None, mixture.others, True)]
+    listed = literal_table(docs.sparkSession, rows, {"source": "string", "weight": "double", "is_other": "boolean"})
+    names = [source for source in mixture.weights if source is not None]
+    is_named = F.when(name.isNull(), None in mixture.weights).otherwise(name.isin(names))
+    return key(~is_named), listed.select(key(F.col("is_other")), "weight")
 
 
-def _lane(mixture: Mixture) -> Column:
-    """The place of a row's source among the weights; one more lane holds all others."""
-    lanes = {source: lane for lane, source in enumerate(mixture.weights)}
-    null_lane = lanes.pop(None, len(lanes))
-    named = F.try_element_at(literal(lanes, "map<string, int>"), F.col("source").cast("string"))
-    return F.when(F.col("source").isNull(), null_lane).otherwise(F.coalesce(named, F.lit(len(mixture.weights))))
+def _cut_into_cells(docs: DataFrame, source: Column, order: list[Column], name: str) -> tuple[DataFrame, DataFrame]:
+    """Cut each source into cells that follow each other in `order`, which begins with a hash of 63 bits.
 
+    Returns the rows with their cell under `name`, and each `cell` with the rows `before` it and the `size`
+    of its source. Ranges of the hash need no sort. If one proves crowded, a sort finds the cuts instead.
+    """
+    range_bits = (4 * shuffle_partitions(docs.sparkSession)).bit_length()
 
-def _count_cells(rows: DataFrame) -> Dimension:
-    so_far = F.sum("count").over(Window.partitionBy("lane").orderBy("cell"))
-    return Dimension.of(rows.groupBy("lane", "cell").count().withColumn("before", so_far - F.col("count")))
+    def counted(rows: DataFrame) -> DataFrame:
+        whole, cells = Window.partitionBy("cell.source"), rows.groupBy(F.col(name).alias("cell")).count()
+        before = F.sum("count").over(whole.orderBy("cell.part")) - F.col("count")
+        return cells.withColumns({"before": before, "size": F.sum("count").over(whole)})
+
+    hashed = docs.withColumn(name, F.struct(source, F.shiftright(order[0], 63 - range_bits).alias("part")))
+    is_crowded = F.col("count") > F.shiftright("size", range_bits) + CROWD_ROWS
+    cells, crowded = materialize_and_measure(counted(hashed), F.count_if(is_crowded))
+    if not crowded:
+        return hashed, cells
+    # The input partition parts rows that are wholly equal, and a retried task repeats its choice.
+    in_order = docs.withColumn(name, F.spark_partition_id()).repartitionByRange(2**range_bits, source, *order, name)
+    stored = materialize(in_order.withColumn(name, F.struct(source, F.spark_partition_id().alias("part"))))
+    return stored, materialize(counted(stored))
+
+
+def _seat_sources(cells: DataFrame, weights: DataFrame, block_rows: int, slots: int | None) -> tuple[Stream, DataFrame]:
+    """The stream, and for each cell that is served the `lane`, `member` and `size` of its source, and its `before`."""
+    cells = cells.withColumn("source", F.col("cell.source"))
+    weighed = cells.where(F.col("before") == 0).join(weights.where(F.col("weight") != 0), "source")
+    sources, count = materialize_and_measure(weighed.select("source", "size", "weight"), F.count("*"))
+    by_weight = sources.groupBy("weight").agg(F.count("*").alias("members"), F.max("size").alias("largest"))
+    lanes = sorted(by_weight.collect(), reverse=True)
+    lane_weights, members = [lane.weight for lane in lanes], [lane.members for lane in lanes]
+    _check_weights(lane_weights)
+
+    stream = Stream(whole_weights(lane_weights, members), members, slots or 0)
+    if slots is None:
+        blocks = [_ceil(lane.largest, block_rows) for lane in lanes]
+        last_deadlines = [_ceil(count * stream.period, quota) for count, quota in zip(blocks, stream.quotas)]
+        stream = replace(stream, slots=max(last_deadlines, default=0))
+
+    lane = F.array_position(literal(lane_weights, "array<double>"), F.col("weight")).cast("int") - 1
+    numbered = number_rows(sources, ["source"], ["weight"], largest_group=count)
+    seats = numbered.select("source", lane.alias("lane"), (F.col("row_no") - 1).alias("member"))
+    return stream, cells.join(seats, "source").select("cell", F.struct("lane", "member", "size", "before"))
 
 
 def _sortable_columns(docs: DataFrame) -> list[Column]:
@@ -194,17 +201,5 @@ def _sortable_columns(docs: DataFrame) -> list[Column]:
     return [F.col(quoted(field.name)) for field in fields if names.count(field.name.lower()) == 1]
 
 
-def _release(block: Column, quota: Column, period: int) -> Column:
-    return _div(block * period, quota)
-
-
-def _deadline(block: Column, quota: Column, period: int) -> Column:
-    return _div((block + 1) * period + quota - 1, quota)
-
-
-def _div(dividend: Column, divisor: Column | int) -> Column:
-    return F.call_function("div", dividend, F.lit(divisor))
-
-
 def _ceil(dividend: int, divisor: int) -> int:
     return -(-dividend // divisor)

@@ -15,7 +15,7 @@ from tests.support import table
 # Names that the operators use for their own working columns, and some that need quoting.
 CLASHING_NAMES = (
     "identity hash start words window hits hits_identity listed listed_identity is_first result new_text count row "
-    "fingerprint first order key lane draw cell before rank repeat turn token log_weight _salt a.b `c`"
+    "fingerprint first order key lane draw cell place before rank repeat turn token log_weight _salt a.b `c`"
 ).split()
 
 # The id of the odd document that is one word over and over.

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections import Counter
 from fractions import Fraction
-from math import ceil, floor
+from math import ceil, e, floor, pi
 
 import pytest
 
-from stormledger.llm.mixing import Mixture, mix_sources, schedule_period, tempered_mixture, whole_weights
+from stormledger.llm import mixing
+from stormledger.llm.mixing import Mixture, mix_sources, tempered_mixture, whole_weights
+from stormledger.llm.pfair import Stream, earliest_deadline_first
+from stormledger.operators import joins
 from tests.llm.corpus import assert_columns_carried, assert_same, odd_documents, with_clashing_columns
 from tests.support import largest_task_share, scalable_plans, table
 
@@ -19,19 +22,70 @@ def corpus(spark, sizes: dict[str | None, int]):
     return table(spark, [(n, "text", source) for n, source in enumerate(Counter(sizes).elements())], LAYOUT)
 
 
-def simulate(quotas: list[int]) -> list[int]:
-    weights, served, winners = [Fraction(quota, sum(quotas)) for quota in quotas], [0] * len(quotas), []
-    for slot in range(sum(quotas)):
-        released = [lane for lane, weight in enumerate(weights) if weight and floor(served[lane] / weight) <= slot]
-        winners.append(min(released, key=lambda lane: ceil((served[lane] + 1) / weights[lane])))
-        served[winners[-1]] += 1
+def simulate(weights: list[float], slots: int) -> list[tuple[int, int]]:
+    """The source and block of each slot. Ties go to the earlier source."""
+    exact = [Fraction(str(weight)) for weight in weights]
+    total, served, winners = sum(exact), [0] * len(exact), []
+    windows = [(0, ceil(total / weight)) for weight in exact]
+    for slot in range(slots):
+        _, source = min((deadline, source) for source, (release, deadline) in enumerate(windows) if release <= slot)
+        winners.append((source, served[source]))
+        served[source] += 1
+        stride = total / exact[source]
+        windows[source] = floor(served[source] * stride), ceil((served[source] + 1) * stride)
     return winners
 
 
-@pytest.mark.parametrize("quotas", [[1], [3, 0, 2, 2], [30] + [1] * 20, [617, 13, 250, 1, 119]])
-def test_a_period_is_scheduled_earliest_deadline_first(spark, quotas):
-    slots = [row.slot for row in sorted(schedule_period(spark, quotas).collect())]
-    assert slots == [slot for _, slot in sorted((lane, slot) for slot, lane in enumerate(simulate(quotas)))]
+def assert_simulated_order(stream, weights: dict[str, float]) -> None:
+    names = sorted(weights, key=lambda name: (-weights[name], name))
+    slots = sorted(stream.select("slot", "source", "block").distinct().collect())
+    expected = simulate([weights[name] for name in names], len(slots))
+    assert slots and slots == [(slot, names[source], block) for slot, (source, block) in enumerate(expected)]
+
+
+@pytest.mark.parametrize(
+    "quotas, members, frame_slots",
+    [
+        ([1], [1], 1024),
+        ([3, 2], [1, 2], 1),
+        ([30, 1], [1, 20], 7),
+        ([617, 13, 250, 1, 119], [1] * 5, 3),
+        ([211, 97, 31, 7, 3, 2, 1], [2, 1, 5, 9, 1, 30, 4], 5),
+        ([314159265358979323, 271828182845904523, 1414213562373095, 577215664901532, 1], [1, 2, 3, 1, 2], 16),
+    ],
+)
+def test_frames_add_up_to_earliest_deadline_first(spark, quotas, members, frame_slots):
+    stream = Stream(quotas, members, 3000)
+    seats = [(lane, member) for lane, count in enumerate(members) for member in range(count)]
+    winners = simulate([quotas[lane] for lane, _ in seats], min(stream.period, stream.slots))
+    blocks = [(*seats[source], block) for source, block in winners]
+    turns = [(block * members[lane] + member) * len(quotas) + lane for lane, member, block in blocks]
+    assert_same(earliest_deadline_first(spark, stream, frame_slots).select("slot", "turn").collect(), enumerate(turns))
+
+
+def test_weights_without_a_short_period_are_kept_to_in_a_long_stream(spark):
+    weights = {"a": pi, "b": e, "c": 2**-0.5, "rare": 1e-4, "rarest": 1e-9}
+    stream = mix_sources(corpus(spark, dict.fromkeys(weights, 50)), Mixture(weights), block_rows=1, slots=80_000)
+    assert_simulated_order(stream, weights)
+
+
+def test_each_of_very_many_sources_has_its_own_weight_and_blocks(spark):
+    sizes = {f"site{n}": 1 + 300 // n for n in range(1, 701)}
+    docs = corpus(spark, sizes)
+    weights = dict(tempered_mixture(docs).collect())
+    assert weights == {source: float(f"{size**0.7:.1e}") for source, size in sizes.items()}
+    stream = mix_sources(docs, tempered_mixture(docs), block_rows=2)
+    assert_simulated_order(stream, weights)
+    assert_same(stream.where("epoch = 0").select(*LAYOUT).collect(), docs.collect())
+
+
+def test_a_table_of_weights_may_have_odd_rows(spark):
+    docs, layout = corpus(spark, dict.fromkeys(["a", None, "b", "c", "d"], 2)), {"source": "string", "weight": "double"}
+    weights = table(spark, [("a", 3.0), ("a", 1.0), (None, 1.0), ("b", None), ("c", 0.0), ("gone", 9.0)], layout)
+    stream = mix_sources(docs, weights, block_rows=1).select("source", "target_weight")
+    assert_same(stream.collect(), [("a", 0.75)] * 6 + [(None, 0.25)] * 2)
+    with pytest.raises(ValueError, match="not negative"):
+        mix_sources(docs, table(spark, [("a", -1.0)], layout))
 
 
 def test_every_source_stays_within_one_block_of_its_share_without_any_python(spark):
@@ -56,9 +110,9 @@ def test_every_source_stays_within_one_block_of_its_share_without_any_python(spa
 def test_by_default_every_document_is_served_whatever_the_layout(spark):
     rows = [(*document, [None, "a", "A", ""][n % 4]) for n, document in enumerate(odd_documents())]
     docs = with_clashing_columns(table(spark, rows * 2, LAYOUT))
-    stream = mix_sources(docs, tempered_mixture(docs, named=2))
+    stream = mix_sources(docs, tempered_mixture(docs))
     assert_same(stream.where("epoch = 0").select(*LAYOUT).collect(), rows * 2)
-    again = mix_sources(docs.repartition(5), tempered_mixture(docs, named=2))
+    again = mix_sources(docs.repartition(5), tempered_mixture(docs))
     assert_same(again.drop("notes").collect(), stream.drop("notes").collect())
     assert_columns_carried(stream, docs)
 
@@ -68,6 +122,7 @@ def test_sources_without_weight_or_rows_take_no_slots(spark):
     stream = mix_sources(docs, mixture, block_rows=1).select("source", "target_weight")
     assert_same(stream.collect(), [("a", 0.75)] * 12 + [("b", 0.25)] * 4)
     assert mix_sources(docs, Mixture({})).isEmpty()
+    assert mix_sources(docs, mixture, slots=0).isEmpty()
     assert mix_sources(docs.limit(0), tempered_mixture(docs.limit(0))).isEmpty()
 
 
@@ -77,9 +132,22 @@ def test_neither_a_large_nor_an_often_repeated_source_lands_in_one_task(spark, s
     assert largest_task_share(mix_sources(corpus(spark, sizes), Mixture({"hot": 1}, others=1))) < 0.3
 
 
+@pytest.mark.usefixtures("many_tasks")
+def test_a_crowd_of_equal_rows_is_spread_and_no_plan_changes_the_stream(spark, monkeypatch):
+    docs = spark.range(0, 6000, 1, 24).selectExpr("if(id % 4 = 0, id, null) doc_id", "if(id % 9 = 0, 'a', 'b') source")
+    mixture = Mixture({"a": 1, "b": 8})
+    expected = mix_sources(docs, mixture).collect()
+    monkeypatch.setattr(mixing, "CROWD_ROWS", 500)
+    spread = mix_sources(docs, mixture)
+    assert largest_task_share(spread) < 0.4
+    assert_same(spread.collect(), expected)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    assert_same(mix_sources(docs, mixture).collect(), expected)
+
+
 def test_weights_become_the_smallest_whole_numbers():
     assert whole_weights([0.5, 0.3, 0.2, 0]) == [5, 3, 2, 0]
     assert whole_weights([1 / 3, 2 / 3]) == [1, 2]
-    assert whole_weights([1e9, 1]) == [10_000, 1]
+    assert whole_weights([1e9, 1]) == [10**9, 1]
     with pytest.raises(ValueError, match="not negative"):
         Mixture({"a": -1})
