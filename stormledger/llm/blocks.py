@@ -10,7 +10,7 @@ block has for a bucket, or a bucket for a block, travels through Spark's shuffle
 A block sends equal things once, so a passage that stands in every document costs one entry per block.
 The text is shuffled once and read from there three times. Every step is a pure function of its rows,
 in whatever order they come, so Spark can repeat any task. In a very large corpus the rows pass through
-relays, which keeps them full.
+relays, which keeps them full. A row that is repeated often enough to flood its block is searched only twice.
 """
 
 from __future__ import annotations
@@ -22,12 +22,14 @@ from typing import Protocol
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from stormledger.llm.arrays import Texts, group, multiplicity, run_starts, scramble
 from stormledger.llm.documents import text_or_empty
+from stormledger.operators.joins import lookup
 from stormledger.session import shuffle_partitions
+from stormledger.workspace import materialize
 
 BLOCK_BYTES = 6 * 2**20
 SMALLEST_BLOCK_BYTES = 2**16
@@ -103,9 +105,32 @@ class RepeatSearch(Protocol):
 
 
 def search_repeats(docs: DataFrame, search: RepeatSearch, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """`doc_id` and the search's result columns for every row."""
+    """`doc_id` and the search's result columns for every row.
+
+    Rows that are equal in id and text share a block. If they would overfill it, they are a crowd: two
+    of them stand in for all, which is enough to repeat each other, and all get their result.
+    """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_or_empty().alias("text"))
-    count = _block_count(texts, block_bytes)
+    row_bytes = F.octet_length("text").cast("bigint") + ROW_OVERHEAD_BYTES
+    copies = texts.groupBy(_row_hash().alias("row"), row_bytes.alias("bytes")).count()
+    is_crowd = (F.col("count") > 2) & (F.col("count") * F.col("bytes") > block_bytes)
+    searched_bytes = F.when(is_crowd, 2).otherwise(F.col("count")) * F.col("bytes")
+    size, crowd_count = copies.agg(F.sum(searched_bytes), F.count_if(is_crowd)).first()
+    count = _block_count(size or 1, block_bytes, shuffle_partitions(docs.sparkSession))
+    if not crowd_count:
+        return _search_blocks(texts.withColumn("crowd", F.lit(None).cast("bigint")), search, count).drop("crowd")
+
+    crowds, in_crowd = copies.where(is_crowd).select("row", F.col("row").alias("crowd")), F.col("crowd").isNotNull()
+    marked = lookup(texts.withColumn("row", _row_hash()), crowds, "row", "left").drop("row")
+    stand_ins = materialize(marked.where(in_crowd).distinct())
+    results = materialize(_search_blocks(marked.where(~in_crowd).union(stand_ins).union(stand_ins), search, count))
+    of_crowds = results.where(in_crowd).dropDuplicates(["crowd"])
+    handed_out = lookup(marked.where(in_crowd).select("crowd"), of_crowds, "crowd")
+    return results.where(~in_crowd).unionByName(handed_out).drop("crowd")
+
+
+def _search_blocks(texts: DataFrame, search: RepeatSearch, count: int) -> DataFrame:
+    """`doc_id`, `crowd` and the search's result columns for every row, found in `count` blocks."""
     post = _Post(math.isqrt(count) + 1 if count > MOST_DIRECT_BLOCKS else None)
 
     def send_anchors(key: tuple, rows: pa.Table) -> pa.Table:
@@ -140,18 +165,20 @@ def search_repeats(docs: DataFrame, search: RepeatSearch, block_bytes: int = BLO
         (_, places), (_, verdicts) = _unpack(note, PLACE), post.receive(parcels, search.verdict_type)
         rows = _in_order(rows)
         positions, numbers = places["position"].astype(np.int64), places["candidate"].astype(np.int64)
-        return pa.table({"doc_id": rows["doc_id"], **search.apply(_block(rows), positions, numbers, verdicts)})
+        results = search.apply(_block(rows), positions, numbers, verdicts)
+        return pa.table({"doc_id": rows["doc_id"], "crowd": rows["crowd"], **results})
 
     def blocks() -> GroupedData:
         # Fresh column identities let Spark pair the blocks with parcels that derive from them.
-        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
-        return texts.withColumn("block", block).toDF("doc_id", "text", "block").groupBy("block")
+        block = F.pmod(_row_hash(), F.lit(count)).cast("int")
+        return texts.withColumn("block", block).toDF(*texts.columns, "block").groupBy("block")
 
     anchors = post.deliver(blocks().applyInArrow(send_anchors, PARCELS), TAG)
     shared = post.deliver(anchors.applyInArrow(return_shared, PARCELS), TAG)
     candidates = post.deliver(blocks().cogroup(shared).applyInArrow(send_candidates, PARCELS), search.record_type)
     verdicts = post.deliver(candidates.applyInArrow(return_verdicts, PARCELS), search.verdict_type)
-    return blocks().cogroup(verdicts).applyInArrow(apply_verdicts, f"doc_id bigint, {search.result_columns}")
+    layout = f"doc_id bigint, crowd bigint, {search.result_columns}"
+    return blocks().cogroup(verdicts).applyInArrow(apply_verdicts, layout)
 
 
 @dataclass(frozen=True)
@@ -187,9 +214,12 @@ class _Post:
         return senders if self.district is None else _unpack(parcels, TAG, "far_ends")[1].astype(np.int64), records
 
 
-def _block_count(texts: DataFrame, block_bytes: int) -> int:
-    size = texts.agg(F.sum(F.octet_length("text").cast("bigint") + ROW_OVERHEAD_BYTES)).first()[0] or 1
-    to_fill_cluster = min(shuffle_partitions(texts.sparkSession), math.ceil(size / SMALLEST_BLOCK_BYTES))
+def _row_hash() -> Column:
+    return F.xxhash64("doc_id", "text")
+
+
+def _block_count(size: int, block_bytes: int, tasks: int) -> int:
+    to_fill_cluster = min(tasks, math.ceil(size / SMALLEST_BLOCK_BYTES))
     return max(math.ceil(size / block_bytes), to_fill_cluster)
 
 

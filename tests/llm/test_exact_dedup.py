@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from random import Random
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -83,6 +84,19 @@ def test_relays_between_very_many_blocks_change_nothing(spark, monkeypatch):
     test_repeated_passages_are_removed_exactly(spark, 35, block_bytes=20_000)
 
 
+def test_a_crowd_of_repeated_rows_floods_no_block_and_keeps_its_results(spark):
+    random = Random(8)
+    passage, alone = prose(random, 60), prose(random, 60)
+    rows = [*odd_documents(500), *[(None, passage), (9, alone), (None, None)] * 400, (8, f"{passage} end")]
+    with mock.patch.object(blocks, "_search_blocks", wraps=blocks._search_blocks) as searched:
+        strings = remove_earlier_strings(documents(spark, rows), block_bytes=10_000).collect()
+        passages = remove_repeated_passages(documents(spark, rows), block_bytes=10_000).collect()
+    assert all(call.args[0].count() < 20 for call in searched.call_args_list)
+    assert_same(strings, brute_force.without_earlier_strings(rows))
+    words = [(row.doc_id, row.n_words, row.n_removed, brute_force.words_of(row.kept)) for row in passages]
+    assert_same(words, brute_force.without_repeated_passages(rows))
+
+
 def test_a_removed_passage_leaves_the_other_white_space(spark):
     result = remove_repeated_passages(documents(spark, [(1, " é\n\nb c\td  e\n"), (2, "b  c")]), min_words=2)
     assert_same(result.select("removed", "kept").collect(), [([(5, 9)], " é\n\nd  e\n"), ([(0, 4)], "")])
