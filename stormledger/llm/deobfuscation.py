@@ -11,6 +11,7 @@ import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from string import ascii_letters, digits
 
 Edit = tuple[int, int, str]
 
@@ -24,6 +25,7 @@ HOMOGLYPHS = {
 }
 # Soft hyphens, joiners, zero-width spaces, direction marks, keycaps and variation selectors.
 INVISIBLE = "\u00ad\u034f\u200b-\u200f\u202a-\u202e\u2060-\u2069\u20e3\ufe00-\ufe0f\ufeff"
+LIGATURES = "\ufb00-\ufb06"
 
 # Zero to nine in English, German, French and Spanish.
 DIGIT_NAMES = (
@@ -32,25 +34,38 @@ DIGIT_NAMES = (
     "zéro un deux trois quatre cinq six sept huit neuf",
     "cero uno dos tres cuatro cinco seis siete ocho nueve",
 )
-DIGITS = {name: str(digit) for names in DIGIT_NAMES for digit, name in enumerate(names.split())}
+DIGITS = {name: str(digit) for names in DIGIT_NAMES for digit, name in enumerate(names.split())} | {"oh": "0"}
 REPEATS = {"double": 2, "triple": 3}
-# Far more often an article than a digit.
-ARTICLE = "un"
+# Far more often ordinary words, so these are digits only beside another one.
+DOUBTFUL_DIGITS = ("un", "oh")
 
 DIGIT_NAME = "|".join(DIGITS)
-SURE_DIGIT_NAME = "|".join(name for name in DIGITS if name != ARTICLE)
-AT_NAME, DOT_NAME = "at|arroba|arobase", "dot|punkt|punto"
+SURE_DIGIT_NAME = "|".join(name for name in DIGITS if name not in DOUBTFUL_DIGITS)
+DOUBTFUL_NAME = "|".join(DOUBTFUL_DIGITS)
+# Names of the at sign that are no ordinary words, and names of the dot.
+AT_NAME, DOT_NAME = "ät|arroba|arobase", "dot|punkt|punto"
+# The commonest top-level domains. Only before one of them is "point", or a full stop between spaces, a dot.
+TOP_LEVEL = r"(?:com|de|edu|es|eu|fr|gov|info|io|net|org|uk)\b"
+# Words after which "at" leads to a web site, and endings that make a dotted name that of a file.
+SITE_LEADS = frozenset("available found here hosted look looked looking looks more online us works worked".split())
+FILE_ENDINGS = tuple(".css .csv .exe .gz .htm .html .jpg .js .json .md .pdf .php .png .py .txt .xml .zip".split())
 
 
 def _bracketed(content: str) -> str:
     return rf"[\[({{<] ?(?:{content}) ?[\])}}>]"
 
 
-MARKED_AT = rf"{_bracketed(AT_NAME + '|@')}|_at_|%40|&#64;|&#x40;|&commat;"
-MARKED_DOT = rf"{_bracketed(DOT_NAME + '|point|[.]')}|_dot_|%2e|&#46;|&#x2e;|&period;"
+MARKED_AT = rf"{_bracketed(AT_NAME + '|at|@')}|_at_|%40|&commat;"
+MARKED_DOT = rf"{_bracketed(DOT_NAME + '|point|[.]')}|_dot_|-dot-|%2e|&period;"
+PADDING = " {0,3}"
 LABEL = "[a-z0-9-]{1,63}"
-DISGUISED_DOMAIN = rf"(?!(?:the|an?) )(?:{LABEL}\.){{0,8}}{LABEL}(?: (?:{DOT_NAME}) | ?(?:{MARKED_DOT}) ?)[a-z]"
-ANY_DOMAIN = rf"{DISGUISED_DOMAIN}|(?:{LABEL}\.){{1,8}}[a-z]{{2}}"
+HOST = rf"(?!(?:the|an?) )(?:{LABEL}\.){{0,8}}{LABEL}"
+DISGUISED_DOMAIN = rf"{HOST}(?:(?: (?:{DOT_NAME}) |{PADDING}(?:{MARKED_DOT}){PADDING})[a-z]| point {TOP_LEVEL})"
+ANY_DOMAIN = rf"{DISGUISED_DOMAIN}|{HOST}(?:\.[a-z]{{2}}| \. {TOP_LEVEL})"
+LOCAL_PART = ascii_letters + digits + "._%+-"
+LONGEST_LOCAL_PART = 64
+# A name such as jo.doe or jdoe42, which is no ordinary word.
+MAILBOX = re.compile(r"[a-z]+(?:[._][a-z]+)+[0-9]*|[a-z]{2,}[0-9]{2,}")
 
 
 def _glyph_table() -> dict[int, str]:
@@ -77,25 +92,55 @@ class Transducer:
     output: str | Callable[[re.Match[str]], str]
 
     def edits(self, text: str) -> Iterator[Edit]:
+        """One edit for each match, or for each changed character of a match that keeps its length."""
         for match in self.pattern.finditer(text):
             replacement = self.output if isinstance(self.output, str) else self.output(match)
-            if replacement != match[0]:
+            if len(replacement) != len(match[0]):
                 yield match.start(), match.end(), replacement
+            else:
+                yield from ((at, at + 1, new) for at, new in enumerate(replacement, match.start()) if new != text[at])
+
+
+def _referenced_character(match: re.Match[str]) -> str:
+    character = chr(int(match["hex"], 16) if match["hex"] else int(match["decimal"]))
+    return character if " " <= character <= "~" else match[0]
 
 
 def _spelled_digit(match: re.Match[str]) -> str:
     name = match["name"].lower()
     before = match.string[max(match.start() - 12, 0) : match.start()]
-    if name == ARTICLE and not match["gap"] and not re.search(rf"\b(?:{DIGIT_NAME}|point)[ ,-]+$", before, re.I):
+    is_last_and_doubtful = name in DOUBTFUL_DIGITS and not match["gap"]
+    if is_last_and_doubtful and not re.search(rf"\b(?:{DIGIT_NAME}|point|{DOT_NAME})[ ,-]+\Z", before, re.I):
         return match[0]
     return DIGITS.get(name, name) * REPEATS.get((match["repeat"] or "").lower(), 1)
 
 
+def _doubtful_at(match: re.Match[str]) -> str:
+    before = match.string[max(match.start() - LONGEST_LOCAL_PART, 0) : match.start()]
+    name = before[len(before.rstrip(LOCAL_PART)) :].lower()
+    if match["disguised"]:
+        return match[0] if name in SITE_LEADS else "@"
+    return "@" if MAILBOX.fullmatch(name) and not name.endswith(FILE_ENDINGS) else match[0]
+
+
 CASCADE = (
     Transducer(f"[{INVISIBLE}]", re.compile(f"[{INVISIBLE}]+"), ""),
+    Transducer(f"[{LIGATURES}]", re.compile(f"[{LIGATURES}]"), lambda match: unicodedata.normalize("NFKC", match[0])),
+    Transducer(
+        "&#",
+        re.compile("&#(?:x0{0,6}(?P<hex>[0-9a-f]{2})|0{0,6}(?P<decimal>[0-9]{2,3}));", re.I),
+        _referenced_character,
+    ),
+    # An address with a space after every character.
+    Transducer(
+        " @ ",
+        re.compile(r"\b(?:[a-z0-9._+-] ){1,64}+@(?: [a-z0-9.-]){2,252} [a-z]\b", re.I),
+        lambda match: match[0].replace(" ", ""),
+    ),
     # Spelled digits close up with each other, so that "one nine two" is one number.
     Transducer(
-        rf"\b(?:{SURE_DIGIT_NAME}|point {ARTICLE}|{ARTICLE}[ ,-]+(?:double |triple )?{ARTICLE})\b",
+        rf"\b(?:{SURE_DIGIT_NAME})\b"
+        rf"|(?:{DOUBTFUL_NAME}|point|{DOT_NAME})[ ,-]+(?:double |triple )?(?:{DOUBTFUL_NAME})\b",
         re.compile(
             rf"\b(?:(?P<repeat>double|triple) )?(?P<name>{DIGIT_NAME})\b"
             rf"(?P<gap>(?:, |[ -])(?=(?:double |triple )?(?:{DIGIT_NAME})\b))?",
@@ -108,21 +153,44 @@ CASCADE = (
         re.compile(r"(?:(?<=[0-9])|(?<=[0-9][.-]))[OolI]{1,3}(?![A-Za-z])|(?<![A-Za-z])[OolI]{1,3}(?=[0-9])"),
         lambda match: match[0].translate(str.maketrans("OolI", "0011")),
     ),
-    # A plain "at" is an ordinary word, unless the domain after it is disguised too.
     Transducer(
-        f"{MARKED_AT}| @|@ |(?-i: AT )",
-        re.compile(
-            rf" ?(?:{MARKED_AT}) ?| (?:{AT_NAME}) (?={DISGUISED_DOMAIN})| (?:@|(?-i:AT)) (?={ANY_DOMAIN})", re.I
-        ),
+        " (?:dash|hyphen|underscore) ",
+        re.compile(r"\b (?:dash|hyphen|(underscore)) \b", re.I),
+        lambda match: "_" if match[1] else "-",
+    ),
+    Transducer(
+        f"{MARKED_AT}|@ | (?:{AT_NAME}|(?-i:AT)) ",
+        re.compile(rf"{PADDING}(?:{MARKED_AT}){PADDING}|(?: ?@| (?:{AT_NAME}|(?-i:AT))) (?={ANY_DOMAIN})", re.I),
         "@",
     ),
+    # A plain "at" is an ordinary word and " @" begins a mention, unless the domain is disguised or a mailbox precedes.
     Transducer(
-        rf"{MARKED_DOT}| (?:{DOT_NAME}) |[0-9] (?:point|\.) ",
-        re.compile(rf" ?(?:{MARKED_DOT}) ?|\b (?:{DOT_NAME}) \b|(?<=[0-9]) (?:point|\.) (?=[0-9])", re.I),
+        r"(?: at |-at-| @)[a-z0-9.-]+\.[a-z]{2}",
+        re.compile(rf"(?: at |-at-| @)(?=(?P<disguised>{DISGUISED_DOMAIN})|{ANY_DOMAIN})", re.I),
+        _doubtful_at,
+    ),
+    Transducer(
+        rf"{MARKED_DOT}| (?:{DOT_NAME}) | (?:point|\.) (?:[0-9]|{TOP_LEVEL})",
+        re.compile(
+            rf"{PADDING}(?:{MARKED_DOT}){PADDING}|\b (?:{DOT_NAME}) \b"
+            rf"|(?<=[0-9]) (?:point|\.) (?=[0-9])|\b (?:point|\.) (?={TOP_LEVEL})",
+            re.I,
+        ),
         ".",
     ),
-    Transducer("[0-9] (?:dash|hyphen) ", re.compile("(?<=[0-9]) (?:dash|hyphen) (?=[0-9])", re.I), "-"),
-    Transducer("plus ?[0-9]", re.compile(r"\bplus ?(?=[0-9])", re.I), "+"),
+    # A plus sign that stands apart begins a phone number if a country code follows it and no number precedes it.
+    Transducer(
+        r"(?:plus ?|\+ )[0-9]", re.compile(r"\bplus ?(?=[0-9])|(?<![0-9)] )\+ (?=[0-9]{1,3} [0-9(])", re.I), "+"
+    ),
+    Transducer(
+        r"\+[0-9][ ().0-9-]*/", re.compile(r"\+[0-9][ ()./0-9-]{7,24}"), lambda match: match[0].replace("/", "-")
+    ),
+    # Four groups of a card number, which begins with 3 to 6 and so is no row of years, with any one separator.
+    Transducer(
+        "[3-6][0-9]{3}[ */._-]{1,3}[0-9]{4}",
+        re.compile(r"\b[3-6][0-9]{3}( ?[*/._-] ?| {2,3})[0-9]{4}\1[0-9]{4}\1[0-9]{4}\b"),
+        lambda match: match[0].replace(match[1], "-"),
+    ),
     # A number hides next to another one. A space beside a long or dotted group is a break, and no part of either.
     Transducer(
         "[0-9] [0-9]",

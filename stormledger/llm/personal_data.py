@@ -4,20 +4,18 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from string import ascii_letters, digits
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stormledger.llm.deobfuscation import ANY_CUE, normalise
+from stormledger.llm.deobfuscation import ANY_CUE, LOCAL_PART, normalise
 from stormledger.llm.documents import text_or_empty, with_fields, with_text
 
 Span = tuple[int, int]
 Finding = tuple[str, int, int, bool]
 
-LOCAL_PART = ascii_letters + digits + "._%+-"
 DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 # Starting only at the first digit of a run finds the same matches, and keeps long runs from taking quadratic time.
 DOTTED_QUAD = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")

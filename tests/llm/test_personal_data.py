@@ -25,20 +25,39 @@ DISGUISES = [
     ("email", "jo arroba example punto com"),
     ("email", "jо＠ехаmрlе．соm"),
     ("email", "j\u200bo\u200b@exam\u00adple.com"),
+    ("email", "jo.doe at example.com"),
+    ("email", "jdoe42 @example.com"),
+    ("email", "jo@ example.com"),
+    ("email", "jo @ example . com"),
+    ("email", "jo-at-example-dot-com"),
+    ("email", "jo  [at]  example  [dot]  com"),
+    ("email", "jo underscore doe at my dash example dot com"),
+    ("email", "jo arobase example point org"),
+    ("email", "jo ät example punkt org"),
+    ("email", "j o @ e x a m p l e . c o m"),
+    ("email", "&#106;&#x6F;&#064;example&#x2e;com"),
     ("ip", "192[.]0[.]2[.]17"),
+    ("ip", "one nine two dot oh dot two dot one"),
     ("ip", "one nine two dot zero dot two dot one seven"),
     ("ip", "l92.O.2.17"),
     ("card", "４１１１ １１１１ １１１１ １１１１"),
     ("card", "4111–1111–1111–1111"),
     ("card", "four " + " ".join(["triple one"] * 5)),
     ("card", "٤١١١ ١١١١ ١١١١ ١١١١"),
+    ("card", "4111.1111.1111.1111"),
+    ("card", "4111 - 1111 - 1111 - 1111"),
+    ("card", "4111  1111  1111  1111"),
     ("phone", "plus one, two zero two, five five five, zero one four three"),
     ("phone", "+49 drei null 555 null eins vier drei"),
     ("phone", "+33 un deux trois quatre cinq six sept un"),
     ("phone", "+1 202 dash 555 dash 0143"),
+    ("phone", "plus one two oh two triple five oh one double oh"),
+    ("phone", "+49 30/5550143"),
+    ("phone", "+ 49 30 5550143"),
 ]
 PLAIN_PIECES = "a|_|@|@b.c|.|-| |+|(|0|25|256|1.2.|4111 1111| 1111|é|\n".split("|")
 DISGUISED_PIECES = " at | AT |[at]| dot |(.)| point |one|un|double |plus|O|\u200b|７".split("|")
+DISGUISED_PIECES += "-at-| arroba |-dot-| . |com|jo.doe| dash | underscore |oh|/|&#64;|&#x31;|ﬁ".split("|")
 
 
 def texts_of(pieces: list[str]):
@@ -76,6 +95,10 @@ def test_disguised_data_is_mapped_back_to_its_own_characters(spark):
         "One or two of the nine were at 5 past 10, plus two more.",
         "Il a un 411111111111111 et un point de vue.",
         "Version 1.2.3 costs 4111 1111 1111 1112, and 999.1.1.1 is no address.",
+        "We looked at example dot com, which is available at example dot org.",
+        "Get report.pdf at example.com or version 2.0 at example.org, and follow us @example.com.",
+        "A stay-at-home.com polka-dot-dress, oh dear . Look at me . Now.",
+        "In 2001/2002/2003/2004/2005 it was 3 + 12 345 678, &#7; and &#999;.",
         "Просто обычный текст, ни одного адреса.",
     ],
 )
@@ -83,12 +106,24 @@ def test_ordinary_text_is_left_alone(text):
     assert locate(text) == []
 
 
+def test_an_address_that_a_ligature_cuts_short_is_also_found_whole():
+    assert locate("oﬃce@example.com") == [("email", 0, 16, True), ("email", 2, 16, False)]
+
+
+def test_a_doubtful_digit_on_a_new_line_stays_a_word():
+    assert normalise("point \nun").text == "point \nun"
+
+
+def test_an_edit_beside_plain_data_does_not_widen_its_span():
+    assert [finding for finding in locate("+1/ 192.0.2.1") if finding[0] == "ip"] == [("ip", 4, 13, False)]
+
+
 def test_numbers_that_stand_side_by_side_are_all_found():
     found = locate("192.0.2.17 4111111111111111 4111111111111111")
     assert [finding[:3] for finding in found] == [("ip", 0, 10), ("card", 11, 27), ("card", 28, 44)]
 
 
-@pytest.mark.parametrize("piece", ["a", "1", "1 ", "a@", "1.", "+1", "one ", " at a.a"])
+@pytest.mark.parametrize("piece", ["a", "1", "1 ", "a@", "1.", "+1", "one ", " at a.a", "a ", "a @ ", "-at-", "+1/"])
 def test_long_runs_take_linear_time(piece):
     started = time.process_time()
     locate(piece * 100_000 + "@x.y")
