@@ -77,9 +77,10 @@ def ep_by_account(
     scope = ["accntnum"]
     rows = with_location_columns(in_a_period(losses).select(*OCCURRENCE, "locationid", "loss"), locations, scope)
     occurrences = nulls_as_zero(occurrence_losses(rows.where(F.col("accntnum").isNotNull()), scope))
-    # Accounts have nearly as many periods as loss rows, so scanning one column is cheaper than storing them.
-    curves = ranked_curves(period_losses(occurrences, scope), scope, losses.agg(curve_length()).first()[0])
     method = EpMethod(tuple(targets), rate_digits=None, exact_match=True)
+    first_rank = min(filter(None, map(method.rate_scale(simulation).matching_rank, targets)), default=1)
+    # Accounts have nearly as many periods as loss rows, so scanning one column is cheaper than storing them.
+    curves = ranked_curves(period_losses(occurrences, scope), scope, losses.agg(curve_length()).first()[0], first_rank)
     points = return_period_losses(curves, scope, simulation, method)
     return points.select("accntnum", F.col("target").alias("returnperiod"), "oep", "aep", "tce_aep")
 

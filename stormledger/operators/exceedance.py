@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from operator import truediv
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormledger.functions.amounts import EXACT_AMOUNT, EXACT_RESULT, exact_quotient
@@ -21,7 +21,7 @@ from stormledger.operators.joins import broadcast_if_small
 from stormledger.operators.losses import largest_first, occurrence_losses, period_losses, period_maxima, period_totals
 from stormledger.operators.ordering import fits_one_task, number_rows, with_neighbour, with_running_sum
 from stormledger.settings import STANDARD_EP, STANDARD_RUN, EpMethod, Simulation
-from stormledger.workspace import materialize_and_measure
+from stormledger.workspace import materialize, materialize_and_measure
 
 # Each curve and the period amount that it ranks.
 CURVES = {"OEP": "max_loss", "AEP": "sum_loss"}
@@ -32,8 +32,9 @@ EP_TYPES = ["OEP", "AEP", "TCE-OEP", "TCE-AEP"]
 
 def curve_losses(periods: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The `loss` on each `curve` of every row of `period_losses`."""
-    amounts = [F.col(amount).alias(curve) for curve, amount in CURVES.items()]
-    return periods.unpivot([*scope, "periodid"], amounts, "curve", "loss")
+    # Unlike `unpivot`, a generator lets Spark remember how the periods are partitioned.
+    points = [F.struct(F.lit(curve).alias("curve"), F.col(amount).alias("loss")) for curve, amount in CURVES.items()]
+    return periods.select(*scope, "periodid", F.inline(F.array(*points)))
 
 
 def curve_length() -> Column:
@@ -47,14 +48,21 @@ def rank_periods(periods: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return number_rows(stored, largest_first(["periodid"]), scope, longest_curve)
 
 
-def ranked_curves(periods: DataFrame, scope: Sequence[str] = (), longest_curve: int | None = None) -> DataFrame:
-    """Both curves of each scope of `period_losses`, numbered as in `rank_periods`.
+def ranked_curves(
+    periods: DataFrame, scope: Sequence[str] = (), longest_curve: int | None = None, fewest_periods: int = 1
+) -> DataFrame:
+    """Both curves of each scope of `period_losses` that has `fewest_periods` or more, numbered as in `rank_periods`.
 
     The periods are stored to measure their `curve_length`, unless the caller has found it to be small.
     """
     if not fits_one_task(longest_curve):
         periods, longest_curve = materialize_and_measure(periods.drop("occurrence_count"), curve_length())
-    return number_rows(curve_losses(periods, scope), largest_first(["periodid"]), [*scope, "curve"], longest_curve)
+    if scope and fewest_periods > 1 and fits_one_task(longest_curve):
+        # The ranking reuses this shuffle, and is spared the short curves.
+        counted = periods.withColumn("_periods", F.count("*").over(Window.partitionBy(*scope)))
+        periods = counted.where(F.col("_periods") >= fewest_periods)
+    curves = number_rows(curve_losses(periods, scope), largest_first(["periodid"]), [*scope, "curve"], longest_curve)
+    return curves.where(F.col("row_total") >= fewest_periods)
 
 
 def curve_points(
@@ -181,7 +189,9 @@ def full_curves(
     scale = RateScale(simulation.periods, rate_digits)
     rank, loss = F.col("row_no"), F.col("loss")
     area = (loss - F.col("next_loss")) * (scale.ticks(rank) + scale.ticks(rank + 1))
-    trapezoids = with_neighbour(ranked, "loss", 1, "next_loss", scope).withColumn("area", area)
+    paired = with_neighbour(ranked, "loss", 1, "next_loss", scope)
+    # Stored, because a running sum reads its input twice.
+    trapezoids = materialize(paired.withColumn("area", area).drop("next_loss"))
 
     rate = scale.ticks(rank) / scale.unit
     excess = F.when((rank > 1) & loss.isNotNull(), F.col("area_before") / (2 * scale.ticks(rank)))

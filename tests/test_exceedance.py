@@ -13,11 +13,11 @@ from hypothesis import strategies as st
 
 from stormledger.functions.rates import RateScale
 from stormledger.operators import ordering
-from stormledger.operators.exceedance import aep_curve, ep_table, locate_periods, oep_curve
+from stormledger.operators.exceedance import aep_curve, ep_table, locate_periods, oep_curve, ranked_curves
 from stormledger.operators.losses import PORTFOLIO_PLT_KEYS, period_loss_table
 from stormledger.operators.statistics import lob_stats, portfolio_stats
 from stormledger.settings import DECIMAL_EP, EXACT_EP, EpMethod, Simulation
-from tests.support import assert_same_rows, loss_row, loss_table, tuples
+from tests.support import assert_same_rows, loss_row, loss_table, plan_of, scalable_plans, table, tuples
 
 TEN_PERIODS = Simulation(years=5, samples=2)
 
@@ -71,6 +71,23 @@ def test_aggregate_curve_of_the_example(example):
     )
 
 
+def test_a_full_curve_looks_for_neighbours_once(spark, example):
+    with scalable_plans(spark) as plans:
+        oep_curve(example, TEN_PERIODS).collect()
+    assert sum("lead(" in plan for plan in plans) == 1
+
+
+@pytest.mark.parametrize("rows_in_one_task", [10**6, 1])
+def test_short_curves_are_left_out_without_another_shuffle(spark, rows_in_one_task, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_IN_ONE_TASK", rows_in_one_task)
+    layout = {"account": "string", "periodid": "bigint", "max_loss": "double", "sum_loss": "double"}
+    periods = table(spark, [("short", 1, 9.0, 9.0), (None, 1, 3.0, 4.0), (None, 2, 2.0, 5.0)], layout)
+    curves = ranked_curves(periods, ["account"], longest_curve=2, fewest_periods=2)
+    assert plan_of(curves).count("Exchange hashpartitioning") <= 1
+    expected = [(None, "OEP", 1, 3.0), (None, "OEP", 2, 2.0), (None, "AEP", 1, 5.0), (None, "AEP", 2, 4.0)]
+    assert_same_rows(curves.select("account", "curve", "row_no", "loss"), expected)
+
+
 def test_statistics_and_period_loss_tables_of_the_example(example):
     lines = lob_stats(example, simulation=TEN_PERIODS).select("row_no", "lobname", "lobid", "aal")
     assert_same_rows(lines, [(1, "AUTO", 2, 23.0), (2, "COM", 3, 12.0), (3, "AGR", 1, 1.0)])
