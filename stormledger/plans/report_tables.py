@@ -154,23 +154,30 @@ def write_lob_stats_of_files(
     return table
 
 
-def write_plt(losses: Perspectives, folder: ReportFolder, level: str) -> dict[str, DataFrame]:
-    """Write the period loss table of a level, sorted by loss descending across its files, and read it back."""
+def write_plt(
+    losses: Perspectives, folder: ReportFolder, level: str, report_names: bool = True
+) -> dict[str, DataFrame]:
+    """Write the period loss table of a level, sorted by loss descending across its files, and read it back.
+
+    A table that is not delivered as part of a report can do without `report_names`; see `Leaf.write`.
+    """
 
     def write(perspective: str) -> DataFrame:
         keys, cut_dates = _plt_keys(level), Observation()
         table = _counting_cuts(period_loss_table(losses[perspective], keys), cut_dates)
         stored = materialize(table)  # For the reason given in `sort_sums`.
         _report_cuts(perspective, cut_dates.get)
-        return write_stored_plt(stored, folder, level, perspective)
+        return write_stored_plt(stored, folder, level, perspective, report_names)
 
     return _for_each_perspective(losses, write)
 
 
-def write_stored_plt(table: DataFrame, folder: ReportFolder, level: str, perspective: str) -> DataFrame:
+def write_stored_plt(
+    table: DataFrame, folder: ReportFolder, level: str, perspective: str, report_names: bool = True
+) -> DataFrame:
     """`write_plt` for one table that is summed and stored already."""
     leaf, layout = folder.leaf("PLT", level, perspective), layouts.REPORT_TABLES["PLT", level]
-    leaf.write(table.orderBy(largest_first(_plt_keys(level))), layout)
+    leaf.write(table.orderBy(largest_first(_plt_keys(level))), layout, report_names)
     return leaf.read(table.sparkSession, layout)
 
 

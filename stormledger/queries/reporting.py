@@ -115,4 +115,5 @@ def _new_report(spark: SparkSession) -> ReportFolder:
 
 
 def _plt(data: DataFolder, columns: Sequence[str], level: str) -> DataFrame:
-    return union_tagged(tables.write_plt(_both(data, columns), _new_report(data.spark), level), "perspective")
+    written = tables.write_plt(_both(data, columns), _new_report(data.spark), level, report_names=False)
+    return union_tagged(written, "perspective")

@@ -35,11 +35,15 @@ class Leaf:
     path: str
     stem: str
 
-    def write(self, rows: DataFrame, layout: Layout) -> None:
-        """Write one file per partition, numbered from 0, so that sorted rows stay sorted across files."""
+    def write(self, rows: DataFrame, layout: Layout, report_names: bool = True) -> None:
+        """Write one file per partition, numbered from 0, so that sorted rows stay sorted across files.
+
+        Without `report_names` the files keep Spark's numbered names, which saves an object store a copy of each.
+        """
         self._replace(conform(rows, layout))
-        files = Files(rows.sparkSession, self.path)
-        files.move({part: self._file(number) for number, part in enumerate(files.find(self.path, "part-*"))})
+        if report_names:
+            files = Files(rows.sparkSession, self.path)
+            files.move({part: self._file(number) for number, part in enumerate(files.find(self.path, "part-*"))})
 
     def write_split(self, rows: DataFrame, layout: Layout, file_no: Column, order: Sequence[Column]) -> None:
         """Write one sorted file for each value of `file_no`. Only for tables of which each file is small."""

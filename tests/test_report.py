@@ -167,6 +167,16 @@ def test_a_large_period_loss_table_is_sorted_across_its_files(spark, tmp_path):
     assert pa.concat_tables(files)["Loss"].to_pylist() == list(range(499, -1, -1))
 
 
+@pytest.mark.usefixtures("many_tasks")
+def test_a_period_loss_table_on_its_own_is_sorted_and_replaced_without_renaming(spark, tmp_path):
+    rows = loss_table(spark, [loss_row(periodid=n, loss=float(n * 37 % 500)) for n in range(500)])
+    for report_names in (True, False, False):
+        report_tables.write_plt({"GU": rows}, ReportFolder(str(tmp_path), "XA"), "Lob", report_names)
+    files = [tmp_path / name for name in files_in(tmp_path)]
+    assert len(files) > 1 and all(file.name.startswith("part-") for file in files)
+    assert pa.concat_tables(map(pq.read_table, files))["Loss"].to_pylist() == list(range(499, -1, -1))
+
+
 def test_decimal_tables_are_stored_as_decimals_by_loss(spark, tmp_path):
     report_tables.write_lob_ep({"GU": loss_table(spark, GROUND_UP)}, ReportFolder(str(tmp_path), "XA"), RUN, DECIMAL_EP)
     line = leaf_file(tmp_path / NAME, "EP/Lob/GU", 1)
