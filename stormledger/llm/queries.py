@@ -6,19 +6,24 @@ Long results are given as SHA-256 digests, so that two runs or two systems can b
 from __future__ import annotations
 
 from collections.abc import Iterable
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stormledger.functions.literals import literal
 from stormledger.llm import personal_data, secret_scan
+from stormledger.llm.clustering import cluster_vectors
 from stormledger.llm.decontamination import find_contamination
 from stormledger.llm.html_extraction import extract_main_text, train_page_model, training_pages
 from stormledger.llm.importance import fit_to_labels, resample
 from stormledger.llm.mixing import mix_sources, tempered_mixture
+from stormledger.llm.neighbours import build_index, search_index
 from stormledger.llm.repetition import apply_quality_rules
 from stormledger.llm.simhash import near_duplicate_groups
 from stormledger.llm.substring_dedup import remove_repeated_passages
 from stormledger.llm.suffix_dedup import remove_earlier_strings
+from stormledger.llm.target_sampling import draw_towards_target, fit_target
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -105,6 +110,33 @@ def html_extraction(spark: SparkSession, folder: str) -> DataFrame:
     return extract_main_text(pages, train_page_model(training_pages(pages))).select("page_id", "url", "text", "n_chars")
 
 
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest of all other embeddings, by cosine, for each one whose id is divisible by 50."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return search_index(build_index(embeddings), embeddings.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def centroid_clustering(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's cluster out of eight, with the summed squared distances and a digest of its centroid."""
+    assignments, centroids, _ = cluster_vectors(read_table(spark, folder, "embeddings"))
+    of_cluster = dict(assignments.groupBy("cluster").agg(F.sum(F.col("distance").cast("decimal(28,0)"))).collect())
+    inertias = literal([str(of_cluster.get(cluster, 0)) for cluster in range(len(centroids))], "array<string>")
+    digests = [sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in centroids.tolist()]
+    return assignments.withColumns(
+        {
+            "cluster_inertia": F.get(inertias.try_cast("array<bigint>"), "cluster"),
+            "inertia": F.lit(str(sum(map(int, of_cluster.values())))).try_cast("bigint"),
+            "centroid_sha256": F.get(literal(digests, "array<string>"), "cluster"),
+        }
+    )
+
+
+def target_resampling(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's importance for the benchmark's wording, and its rank if it is in the quarter that is drawn."""
+    docs = read_table(spark, folder, "documents")
+    return draw_towards_target(docs, fit_target(read_table(spark, folder, "benchmark"), docs)).drop("n_words")
+
+
 def _count(values: Column) -> Column:
     return F.size(values).cast("bigint")
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import re
-from collections import Counter
+import zlib
+from collections import Counter, defaultdict
+from collections.abc import Sequence
 from hashlib import sha256
 from itertools import groupby
 
@@ -174,3 +177,69 @@ def near_duplicates(docs: list[Document], distance: int = 4) -> list[tuple]:
         first = min((doc_id for doc_id, _ in members if doc_id is not None), default=None)
         results += [(doc_id, value, first) for doc_id, value in members]
     return results
+
+
+def nearest(rows: Sequence[tuple], queries: Sequence[tuple], k: int) -> list[tuple]:
+    """(query, rank, id, cosine) of each query's nearest other rows of its own length."""
+
+    def cosine(a: Sequence[float], b: Sequence[float]) -> float:
+        return math.sumprod(a, b) / (math.sqrt(math.sumprod(a, a)) * math.sqrt(math.sumprod(b, b)))
+
+    found = []
+    for query_id, query in dict(queries).items():
+        others = {(-cosine(query, v), vec_id) for vec_id, v in rows if vec_id != query_id and len(v) == len(query)}
+        found += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(sorted(others)[:k], 1)]
+    return found
+
+
+def kmeans(rows: Sequence[tuple], clusters: int, iterations: int, scale: int, seed: int) -> tuple[list, list]:
+    """(id, cluster, squared distance) of each row, and the centroids, from full scans."""
+    vectors = [(vec_id, [math.floor(scale * x) for x in vector]) for vec_id, vector in rows]
+    drawn = sorted(vectors, key=lambda row: (row[0] is None, digest(f"{seed}:{row[0]}"), row[1]))
+    centroids = [vector for _, vector in drawn[:clusters]]
+
+    def assign() -> list[tuple[int, int]]:
+        return [min((sum((a - b) ** 2 for a, b in zip(v, c)), n) for n, c in enumerate(centroids)) for _, v in vectors]
+
+    for _ in range(iterations):
+        members = defaultdict(list)
+        for (_, vector), (_, cluster) in zip(vectors, assign()):
+            members[cluster].append(vector)
+        for cluster, own in members.items():
+            centroids[cluster] = [sum(column) // len(own) for column in zip(*own)]
+    return [(vec_id, cluster, distance) for (vec_id, _), (distance, cluster) in zip(vectors, assign())], centroids
+
+
+def target_sample(
+    docs: Sequence[Document],
+    target: Sequence[Document],
+    longest: int = 2,
+    buckets: int = 10_000,
+    percent: int = 25,
+    least_words: int = 20,
+) -> list[tuple]:
+    """(id, features, weight, score, rank) of each document."""
+
+    def normal_words(text: str | None) -> list[bytes]:
+        return re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower())
+
+    def features(text: str | None) -> list[int]:
+        words = normal_words(text)
+        runs = (words[at : at + n] for n in range(1, longest + 1) for at in range(len(words) - n + 1))
+        return [zlib.crc32(b" ".join(run)) % buckets for run in runs]
+
+    raw, wanted = (Counter(bucket for _, text in table for bucket in features(text)) for table in (docs, target))
+    all_raw, all_wanted = raw.total() + buckets, wanted.total() + buckets
+    gains = {b: math.floor(1000 * math.log((wanted[b] + 1) * all_raw / ((raw[b] + 1) * all_wanted))) for b in raw}
+    rows, eligible = [], []
+    for doc_id, text in docs:
+        own = features(text)
+        weight = sum(map(gains.get, own)) // max(len(own), 1)
+        uniform = (int(digest(f"7:{'' if doc_id is None else doc_id}")[:8], 16) + 0.5) / 2**32
+        rows.append([doc_id, len(own), weight, weight + math.floor(-1000 * math.log(-math.log(uniform))), None])
+        if len(normal_words(text)) >= least_words:
+            eligible.append(rows[-1])
+    eligible.sort(key=lambda row: (-row[3], row[0] is None, row[0] or 0))
+    for rank, row in enumerate(eligible[: percent * len(eligible) // 100], 1):
+        row[-1] = rank
+    return list(map(tuple, rows))

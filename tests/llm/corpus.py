@@ -6,6 +6,7 @@ from collections import Counter
 from collections.abc import Iterable
 from random import Random
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +16,8 @@ from tests.support import table
 # Names that the operators use for their own working columns, and some that need quoting.
 CLASHING_NAMES = (
     "identity hash start words window hits hits_identity listed listed_identity is_first result new_text count row "
-    "fingerprint first order key lane draw cell place before rank repeat turn token log_weight _salt a.b `c`"
+    "fingerprint first order key lane draw cell place before rank repeat turn token log_weight _salt a.b `c` "
+    "shard node task dimensions query_id score cluster weight bucket row_no"
 ).split()
 
 # The id of the odd document that is one word over and over.
@@ -51,6 +53,11 @@ def documents(spark: SparkSession, rows: Iterable[Document]) -> DataFrame:
     return table(spark, rows, {"doc_id": "bigint", "text": "string"})
 
 
+def embeddings(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    schema = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64())})
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
+
+
 def with_clashing_columns(docs: DataFrame) -> DataFrame:
     extras = {name: F.lit(name) for name in CLASHING_NAMES}
     return docs.withColumns({**extras, "notes": F.create_map(F.lit("a"), F.lit(1))})

@@ -120,3 +120,35 @@ def test_html_extraction(spark, folder):
     expected = [(page_id, url, article(page), len(article(page))) for page_id, url, page in pages]
     layout = "page_id bigint, url string, text string, n_chars bigint"
     assert leading_columns(queries.html_extraction(spark, folder), layout) == sorted(expected)
+
+
+def test_nearest_neighbours(spark):
+    folder = data_dir("sf0.1")
+    layout = "query_id bigint, rank int, vec_id bigint, score double"
+    found = leading_columns(queries.nearest_neighbours(spark, folder), layout)
+    exact = sorted(tuples(run_sql(queries_sql.EXACT_NEAREST_NEIGHBOURS, folder)))
+    assert [row[:2] for row in found] == [row[:2] for row in exact]
+    assert sum(ours == pytest.approx(theirs, abs=1e-12) for ours, theirs in zip(found, exact)) >= 0.98 * len(exact)
+
+
+def test_centroid_clustering(spark, folder):
+    layout = (
+        "vec_id bigint, cluster int, distance bigint, cluster_inertia bigint, inertia bigint, centroid_sha256 string"
+    )
+    found = leading_columns(queries.centroid_clustering(spark, folder), layout)
+    assert found == sorted(tuples(run_sql(queries_sql.CENTROID_CLUSTERING, folder)))
+    plain, _ = brute_force.kmeans(table(folder, "embeddings", "vec_id", "embedding"), 8, 10, 1024, 3)
+    assert [row[:3] for row in found] == sorted(plain)
+
+
+def test_target_resampling(spark, folder, docs):
+    layout = "doc_id bigint, n_features bigint, weight bigint, score bigint, rank bigint"
+    expected = sorted(brute_force.target_sample(docs, table(folder, "benchmark", "item_id", "text")))
+    assert leading_columns(queries.target_resampling(spark, folder), layout) == expected
+    assert sorted(tuples(run_sql(queries_sql.TARGET_RESAMPLING, folder))) == expected
+
+
+@pytest.mark.parametrize("query", [queries.nearest_neighbours, queries.centroid_clustering])
+def test_an_empty_table_of_embeddings(spark, folder, tmp_path, query):
+    pq.write_table(pq.read_table(f"{folder}/embeddings.parquet").slice(0, 0), tmp_path / "embeddings.parquet")
+    assert query(spark, str(tmp_path)).collect() == []
