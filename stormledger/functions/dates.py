@@ -23,3 +23,11 @@ def utc_month(moment: Column | str) -> Column:
     """The calendar month in UTC, from 1 to 12."""
     day = F.floor(F.unix_seconds(moment) / SECONDS_PER_DAY).cast("int")
     return F.month(F.date_from_unix_date(day))
+
+
+def from_nanos(nanos: Column, with_zone: bool = True) -> Column:
+    """The timestamp of a count of nanoseconds since 1970, cut down to a whole microsecond."""
+    micros = F.call_function("div", nanos, F.lit(1000)) - (nanos % 1000 < 0).cast("int")
+    if with_zone:
+        return F.timestamp_micros(micros)
+    return F.timestamp_add("MICROSECOND", micros, F.expr("TIMESTAMP_NTZ'1970-01-01'"))

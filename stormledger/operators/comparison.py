@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stormledger.functions.amounts import total
+from stormledger.functions.casts import type_kind
 from stormledger.functions.literals import literal_table
 from stormledger.layouts import Layout, quoted
 from stormledger.operators.joins import join_on_keys, paired_sums
 from stormledger.operators.losses import OCCURRENCE, nulls_as_zero
-from stormledger.operators.tables import require_columns, type_kind, union_tagged
+from stormledger.operators.tables import require_columns, union_tagged
 from stormledger.settings import STANDARD_RUN, Simulation
 
 # Amounts agree if they differ by no more than this many currency units.

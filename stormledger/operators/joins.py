@@ -8,8 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stormledger.functions.casts import type_kind
 from stormledger.layouts import quoted
-from stormledger.operators.tables import type_kind, unused_name
+from stormledger.operators.tables import unused_name
 from stormledger.session import shuffle_partitions
 from stormledger.workspace import materialize_and_measure
 

@@ -9,26 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stormledger.layouts import Layout, quoted
-
-TYPE_KINDS = {
-    "integer": T.IntegralType,
-    "float": (T.FloatType, T.DoubleType),
-    "decimal": T.DecimalType,
-    "text": (T.StringType, T.VarcharType, T.CharType),
-    "timestamp": (T.TimestampType, T.TimestampNTZType),
-}
+from stormledger.functions.casts import cast_or_fail, type_kind
+from stormledger.layouts import REPORT_ID, Layout, quoted
 
 
 class SchemaError(ValueError):
     """A table lacks a column, or holds it in a type that cannot be used."""
 
 
-def type_kind(data_type: T.DataType) -> str:
-    """The family of a type: integer, float, decimal, text, timestamp or other."""
-    return next((kind for kind, types in TYPE_KINDS.items() if isinstance(data_type, types)), "other")
-
-
 def require_columns(present: Iterable[str], required: Iterable[str], table: str) -> None:
     """Fail, naming every required column that is missing. Case does not matter."""
     names = {name.lower() for name in present}
@@ -48,30 +36,14 @@ def unused_name(rows: DataFrame, name: str) -> str:
 def conform(rows: DataFrame, layout: Layout) -> DataFrame:
     """The layout's columns in its order, spelling and types.
 
-    An id that a cast would alter fails the job, and so does text that is no finite amount.
+    An id that a cast would alter fails the job, and so does text that is no finite amount or no real time.
     """
     require_columns(rows.columns, layout, "the table")
     types = {field.name.lower(): field.dataType for field in rows.schema}
-    casts = {name: _cast(name, types[name.lower()], data_type) for name, data_type in layout.items()}
+    casts = {name: cast_or_fail(quoted(name), types[name.lower()], target) for name, target in layout.items()}
     return rows.selectExpr([f"{cast} AS {quoted(name)}" for name, cast in casts.items()])
 
 
-def _cast(name: str, source: T.DataType, target: str) -> str:
-    value = quoted(name)
-    if target == "double" and type_kind(source) == "text":
-        number = f"TRY_CAST({value} AS double)"
-        failure = f"raise_error(concat('an amount does not fit double: ', {value}))"
-        return f"IF({value} IS NULL OR abs({number}) < double('infinity'), {number}, {failure})"
-    to_whole_number = target == "bigint" or target.endswith(",0)")
-    if not to_whole_number or isinstance(source, T.IntegralType) or source.simpleString() == target:
-        return f"CAST({value} AS {target})"
-    whole = f"TRY_CAST({value} AS {target})"
-    may_be_rounded = type_kind(source) == "float" or (type_kind(source) == "decimal" and source.scale > 0)
-    exact = f"CASE WHEN {whole} = {value} THEN {whole} END" if may_be_rounded else whole
-    failure = f"raise_error(concat('an id does not fit {target}: ', {value}))"
-    return f"CASE WHEN {value} IS NOT NULL THEN coalesce({exact}, {failure}) END"
-
-
 def names_that_apply(conditions: Mapping[str, Column]) -> Column:
     """An array of the names whose condition is true for a row."""
     none = F.array().cast("array<string>")
@@ -84,9 +56,39 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 
 
 def union_shared(tables: Sequence[DataFrame]) -> DataFrame:
-    """All rows of the tables in the columns that every one of them has, spelled and ordered as in the first."""
+    """`union_widened` of the columns that every one of the tables has."""
     shared = set.intersection(*({name.lower() for name in rows.columns} for rows in tables))
-    return union_all(rows.drop(*(name for name in rows.columns if name.lower() not in shared)) for rows in tables)
+    return union_widened([rows.drop(*(name for name in rows.columns if name.lower() not in shared)) for rows in tables])
+
+
+def union_widened(tables: Sequence[DataFrame]) -> DataFrame:
+    """All rows and columns of the tables, spelled and ordered as they first appear. What a table lacks is null.
+
+    A column that is a time in one table and text or a date in another becomes a time in UTC, and one that is a
+    number in one table becomes a number. Text that is no such value fails the job.
+    """
+    types: dict[str, set[T.DataType]] = {}
+    for field in (field for rows in tables for field in rows.schema):
+        types.setdefault(field.name.lower(), set()).add(field.dataType)
+    common = {name: target for name, found in types.items() if len(found) > 1 and (target := _common_type(found))}
+
+    def retyped(rows: DataFrame) -> DataFrame:
+        fields = [field for field in rows.schema if field.name.lower() in common]
+        casts = {f.name: F.expr(cast_or_fail(quoted(f.name), f.dataType, common[f.name.lower()])) for f in fields}
+        return rows.withColumns(casts) if casts else rows
+
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), map(retyped, tables))
+
+
+def _common_type(types: set[T.DataType]) -> str | None:
+    """None where Spark's own choice does not depend on the session's settings."""
+    others = [data_type for data_type in types if type_kind(data_type) != "text"]
+    if all(isinstance(data_type, T.DateType) or type_kind(data_type) == "timestamp" for data_type in others):
+        return "timestamp"
+    if len(others) < len(types) and all(isinstance(data_type, T.NumericType) for data_type in others):
+        are_whole = all(type_kind(number) == "integer" or getattr(number, "scale", None) == 0 for number in others)
+        return REPORT_ID if are_whole else "double"
+    return None
 
 
 def union_tagged(tables: Mapping[str, DataFrame], tag: str) -> DataFrame:

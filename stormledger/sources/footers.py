@@ -4,18 +4,28 @@ from __future__ import annotations
 
 import re
 import sys
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import nullcontext
 from hashlib import sha256
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
-FILES_PER_TASK = 256
+from stormledger.session import SharedSetting
+from stormledger.sources.file_tasks import Stores, file_list
+from stormledger.sources.files import literal_path
+
+NANOSECONDS = "NANOS"
+
+# A column of timestamps in Parquet's schema language; it may end in a field id.
+_TIMESTAMP_COLUMN = re.compile(r"\w+ int64 (?P<name>.*) \(TIMESTAMP\((?P<unit>\w+),(?P<is_utc>\w+)\)\)( = \S+)?", re.S)
+
+# Without this, Spark refuses to describe a file that has any column of nanoseconds.
+_nanos_as_numbers = SharedSetting("spark.sql.legacy.parquet.nanosAsLong")
 
-# Task code travels with the job, so executors need PyArrow but no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -28,34 +38,44 @@ def group_alike(spark: SparkSession, files: Sequence[str]) -> list[list[str]]:
         return [list(files)]
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read_schema = _schema_reader()
+        stores = Stores()
 
         def layout_of(path: str) -> str:
             try:
-                return sha256(str([(field.name, field.type) for field in read_schema(path)]).encode()).hexdigest()
+                columns = _read_schema(stores, path)
             except (OSError, ValueError):
                 return path
+            # Arrow's own types would not do: they are the same for nanoseconds and for the older INT96 timestamps.
+            stored = [(c.path, c.physical_type, str(c.logical_type), c.max_repetition_level) for c in columns]
+            return sha256(str(stored).encode()).hexdigest()
 
         for batch in batches:
             yield pa.record_batch({"place": batch["place"], "layout": list(map(layout_of, batch["path"].to_pylist()))})
 
-    listing = spark.createDataFrame(pa.table({"place": range(len(files)), "path": files}))
-    tasks = 1 + len(files) // FILES_PER_TASK
-    spread = listing.repartition(tasks) if tasks > 1 else listing.coalesce(1)
+    listing = file_list(spark, place=range(len(files)), path=files)
     groups: dict[str, list[str]] = {}
-    for place, layout in sorted(spread.mapInArrow(describe, "place bigint, layout string").collect()):
+    for place, layout in sorted(listing.mapInArrow(describe, "place bigint, layout string").collect()):
         groups.setdefault(layout, []).append(files[place])
     return list(groups.values())
 
 
+def footer_schema(spark: SparkSession, path: str) -> T.StructType:
+    """The columns of one file. The metadata of a timestamp gives its stored `unit`, which Spark's types hide."""
+    timestamps = _timestamp_columns(spark, path)
+    has_nanos = any(field.metadata["unit"] == NANOSECONDS for field in timestamps.values())
+    with _nanos_as_numbers.held_at(spark, "true") if has_nanos else nullcontext():
+        inferred = spark.read.parquet(literal_path(path)).schema
+    return T.StructType([timestamps.get(field.name, T.StructField(field.name, field.dataType)) for field in inferred])
+
+
 def demanding_columns(rows: DataFrame, files: DataFrame, required: Collection[str]) -> DataFrame:
     """The rows, which fail to compute if a file that is listed by its `path` lacks a required column."""
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read_schema = _schema_reader()
+        stores = Stores()
         for batch in batches:
             for path in batch["path"].to_pylist():
-                present = {name.lower() for name in read_schema(path).names}
+                present = {column.path.lower() for column in _read_schema(stores, path)}
                 if missing := [name for name in required if name.lower() not in present]:
                     raise ValueError(f"{path} lacks the required column {', '.join(missing)}")
         yield from ()
@@ -63,16 +83,24 @@ def demanding_columns(rows: DataFrame, files: DataFrame, required: Collection[st
     return rows.union(files.select("path").mapInArrow(check, rows.schema))
 
 
-def _schema_reader() -> Callable[[str], pa.Schema]:
-    """Reads the schema at a path as Hadoop spells it, connecting to each store only once."""
-    stores: dict[str, tuple[fs.FileSystem, str]] = {}
-
-    def read_schema(path: str) -> pa.Schema:
-        store, inside = re.fullmatch(r"(\w+:(?://[^/]*)?)?(.*)", path, re.S).groups("")
-        if store not in stores:
-            stores[store] = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", store) + "/")
-        system, root = stores[store]
-        with system.open_input_file(root.rstrip("/") + inside) as file:
-            return pq.read_schema(file)
-
-    return read_schema
+def _read_schema(stores: Stores, path: str) -> pq.ParquetSchema:
+    system, inside = stores.locate(path)
+    with system.open_input_file(inside) as file:
+        return pq.read_metadata(file).schema
+
+
+def _timestamp_columns(spark: SparkSession, path: str) -> dict[str, T.StructField]:
+    file = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    footer = reader.readFooter(spark._jsparkSession.sessionState().newHadoopConf(), file)
+    columns = footer.getFileMetaData().getSchema().getFields()
+    # Fetched as one text, since every item taken from a Java list is a round trip of its own.
+    described = getattr(spark._jvm, "scala.Predef").genericWrapArray(columns.toArray()).mkString("\0")
+    return {
+        found["name"]: T.StructField(
+            found["name"],
+            T.TimestampType() if found["is_utc"] == "true" else T.TimestampNTZType(),
+            metadata={"unit": found["unit"]},
+        )
+        for found in filter(None, map(_TIMESTAMP_COLUMN.fullmatch, described.split("\0")))
+    }

@@ -7,9 +7,11 @@ from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from stormledger.functions.casts import type_kind
 from stormledger.layouts import LOSS_ROW, Layout
-from stormledger.operators.tables import SchemaError, conform, type_kind, union_shared
+from stormledger.operators.tables import SchemaError, conform, union_shared
 from stormledger.session import map_concurrently
 from stormledger.settings import Lobs
 from stormledger.sources.files import Files, file_name, parent_folder
@@ -22,11 +24,16 @@ READABLE_FROM = {
     "bigint": ("integer", "decimal", "float", "text"),
     "decimal(38,0)": ("integer", "decimal", "float", "text"),
     "double": ("float", "decimal", "integer", "text"),
-    "timestamp": ("timestamp",),
+    "timestamp": ("timestamp", "date", "text"),
     "string": ("text", "integer"),
 }
 
 
+def is_readable(stored: T.DataType, target: str) -> bool:
+    """Whether a column of a loss row can be read from this type, given that its values fit."""
+    return ("date" if stored == T.DateType() else type_kind(stored)) in READABLE_FROM[target]
+
+
 def read_losses(
     spark: SparkSession,
     source: ParquetSource,
@@ -39,6 +46,9 @@ def read_losses(
 
     A `required` column must be in every file. An `optional` one is null in the files that lack it. Any
     other is left out unless all files have it, so that no sum can silently miss a file.
+
+    Dates may be timestamps of any unit, ISO 8601 text or calendar dates, and are in UTC unless they name a zone.
+    A value that does not fit its type fails the job that uses it.
     """
     parts = read_by_layout(spark, source, required, skip_vanished)
     somewhere = {name.lower() for rows in parts for name in rows.columns}
@@ -46,7 +56,7 @@ def read_losses(
     def conformed(rows: DataFrame) -> DataFrame:
         stored = {field.name.lower(): field.dataType for field in rows.schema}
         for name in layout.keys() & stored.keys():
-            if type_kind(stored[name]) not in READABLE_FROM[layout[name]]:
+            if not is_readable(stored[name], layout[name]):
                 raise SchemaError(f"{name} is stored as {stored[name].simpleString()}, but must be {layout[name]}")
         absent = {name: F.lit(None).cast(layout[name]) for name in somewhere.intersection(optional) - stored.keys()}
         filled = rows.withColumns(absent) if absent else rows

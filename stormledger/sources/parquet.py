@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from contextlib import nullcontext
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stormledger.layouts import Layout, ddl
-from stormledger.operators.tables import require_columns, type_kind, union_shared
+from stormledger.functions.dates import from_nanos
+from stormledger.layouts import Layout, ddl, quoted
+from stormledger.operators.tables import require_columns, union_shared
 from stormledger.session import SharedSetting, map_concurrently
 from stormledger.sources.files import Files, file_name, literal_path, parent_folder, require_replaceable
-from stormledger.sources.footers import group_alike
+from stormledger.sources.footers import NANOSECONDS, footer_schema, group_alike
 
 # A folder of Parquet files, a single file, or a list of files.
 ParquetSource = str | Sequence[str]
@@ -30,6 +33,44 @@ WITHOUT_SIDE_FILES = {
 }
 
 
+class StoredLayout(NamedTuple):
+    """Files that store the same columns in the same way, and their folder if it holds no others."""
+
+    schema: T.StructType
+    files: list[str]
+    folder: str | None = None
+
+    @property
+    def stored_types(self) -> dict[str, str]:
+        """Each column's type, and for a timestamp its unit, under the column's name in lower case."""
+        return {field.name.lower(): _stored_type(field) for field in self.schema}
+
+    def read(
+        self, spark: SparkSession, skip_vanished: bool = False, in_utc: bool = True, cut_nanos: bool = True
+    ) -> DataFrame:
+        """The rows of the files. Spark has no type for nanoseconds, so those are read as numbers and converted.
+
+        What is finer than a microsecond is cut down; without `cut_nanos` it fails the job.
+        """
+        fields, from_numbers = [], {}
+        for field in self.schema:
+            data_type = T.TimestampType() if in_utc and field.dataType == T.TimestampNTZType() else field.dataType
+            if field.metadata.get("unit") == NANOSECONDS:
+                nanos = F.col(quoted(field.name)) if cut_nanos else _whole_micros(field.name)
+                from_numbers[field.name] = from_nanos(nanos, with_zone=data_type == T.TimestampType())
+                data_type = T.LongType()
+            fields.append(T.StructField(field.name, data_type))
+
+        def scan(paths: Sequence[str], **options: str) -> DataFrame:
+            reader = spark.read.options(ignoreMissingFiles=skip_vanished, **options).schema(T.StructType(fields))
+            return reader.parquet(*map(literal_path, paths))
+
+        rows = scan([self.folder], pathGlobFilter="*.parquet") if self.folder else None
+        if rows is None or len(rows.inputFiles()) != len(self.files):  # A file may have arrived since the check.
+            rows = scan(self.files)
+        return rows.withColumns(from_numbers) if from_numbers else rows
+
+
 def list_parquet_files(spark: SparkSession, source: ParquetSource) -> list[str]:
     """The full paths of a source's files. Those of a folder end in .parquet and lie directly in it."""
     if not isinstance(source, str):
@@ -52,24 +93,19 @@ def read_parquet(
     return union_shared(read_by_layout(spark, source, required, in_utc=in_utc))
 
 
-def read_by_layout(
-    spark: SparkSession,
-    source: ParquetSource,
-    required: Collection[str] = (),
-    skip_vanished: bool = False,
-    in_utc: bool = True,
-) -> list[DataFrame]:
-    """One table for each group of files that are stored alike. With `in_utc`, timestamps without a zone mean UTC.
+def stored_layouts(
+    spark: SparkSession, source: ParquetSource, required: Collection[str] = (), skip_vanished: bool = False
+) -> list[StoredLayout]:
+    """The files of a source, grouped by how they are stored. No row is read for this.
 
-    Every footer is checked before any row is read: a `required` column, however it is capitalised, must
-    be in every file.
+    A `required` column, however it is capitalised, must be in every file.
     """
     groups = group_alike(spark, list_parquet_files(spark, source))
 
     def stored_in(files: list[str]) -> T.StructType | None:
         for path in files:
             if not skip_vanished or Files(spark, path).is_file(path):
-                stored = spark.read.parquet(literal_path(path)).schema
+                stored = footer_schema(spark, path)
                 require_columns(stored.names, required, path)
                 return stored
         return None
@@ -81,19 +117,22 @@ def read_by_layout(
     if not layouts:
         raise FileNotFoundError(f"there are no Parquet files left in {source}")
 
-    def read(stored: T.StructType, paths: Sequence[str], **options: str) -> DataFrame:
-        zoneless = [field for field in stored if in_utc and field.dataType == T.TimestampNTZType()]
-        fields = [T.StructField(field.name, T.TimestampType()) if field in zoneless else field for field in stored]
-        reader = spark.read.options(ignoreMissingFiles=skip_vanished, **options).schema(T.StructType(fields))
-        return reader.parquet(*map(literal_path, paths))
-
     # Spark lists a folder much faster than it looks up single files, but takes a subfolder key=value for a partition.
     is_one_folder = isinstance(source, str) and len(groups) == 1 and len(groups[0]) > 1
-    if is_one_folder and not Files(spark, source).find(source, "{*=*,*/*=*}"):
-        whole = read(*layouts, [source], pathGlobFilter="*.parquet")
-        if len(whole.inputFiles()) == len(groups[0]):  # Otherwise a file has arrived since the check.
-            return [whole]
-    return [read(stored, files) for stored, files in layouts.items()]
+    folder = source if is_one_folder and not Files(spark, source).find(source, "{*=*,*/*=*}") else None
+    return [StoredLayout(stored, files, folder) for stored, files in layouts.items()]
+
+
+def read_by_layout(
+    spark: SparkSession,
+    source: ParquetSource,
+    required: Collection[str] = (),
+    skip_vanished: bool = False,
+    in_utc: bool = True,
+) -> list[DataFrame]:
+    """One table for each of the `stored_layouts`. With `in_utc`, timestamps without a zone mean UTC."""
+    layouts = stored_layouts(spark, source, required, skip_vanished)
+    return [layout.read(spark, skip_vanished, in_utc) for layout in layouts]
 
 
 def read_written(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
@@ -128,16 +167,23 @@ def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), uni
 
 
 def stored_schema(spark: SparkSession, source: ParquetSource) -> T.StructType:
-    """The schema of all files of a table. A timestamp's metadata gives its stored `units`, which its type hides."""
-    examples = [files[0] for files in group_alike(spark, list_parquet_files(spark, source))]
-    schema = spark.read.option("mergeSchema", True).parquet(*map(literal_path, examples)).schema
-    hadoop, reader = spark._jvm.org.apache.hadoop, spark._jvm.org.apache.parquet.hadoop.ParquetFileReader
-    footers = [reader.readFooter(spark._jsc.hadoopConfiguration(), hadoop.fs.Path(path)) for path in examples]
-    layouts = [footer.getFileMetaData().getSchema() for footer in footers]
-    for field in schema:
-        field.metadata = {}
-        if type_kind(field.dataType) == "timestamp":
-            having = [layout for layout in layouts if layout.containsField(field.name)]
-            columns = [layout.getType(layout.getFieldIndex(field.name)) for layout in having]
-            field.metadata = {"units": sorted({str(column.getLogicalTypeAnnotation()) for column in columns})}
+    """The columns of all files of a table. Each one's metadata lists every way in which it is `stored`, or absent."""
+    layouts, first_seen = stored_layouts(spark, source), {}
+    for field in (field for layout in layouts for field in layout.schema):
+        first_seen.setdefault(field.name.lower(), field)
+    schema = T.StructType()
+    for name, field in first_seen.items():
+        ways = sorted({layout.stored_types.get(name, "absent") for layout in layouts})
+        schema.add(field.name, field.dataType, metadata={"stored": ways})
     return schema
+
+
+def _stored_type(field: T.StructField) -> str:
+    unit = field.metadata.get("unit")
+    return field.dataType.simpleString() + (f"[{unit.lower()}]" if unit else "")
+
+
+def _whole_micros(name: str) -> Column:
+    nanos = F.col(quoted(name))
+    failure = F.raise_error(F.lit(f"{name} holds a time that is finer than a microsecond"))
+    return F.when(nanos % 1000 != 0, failure).otherwise(nanos)
