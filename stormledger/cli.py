@@ -17,13 +17,19 @@ from pyspark.sql import DataFrame, SparkSession
 from stormledger import layouts, queries, settings
 from stormledger.operators.comparison import TOLERANCE
 from stormledger.operators.coverages import LOCATIONS_PER_SHARD
+from stormledger.operators.insurance_terms import Terms, apply_terms
+from stormledger.operators.location_changes import CHANGE
 from stormledger.operators.target_columns import EXPOSURE_CURRENCY, coverage_rules, earthquake_detail_rules
 from stormledger.plans import exports, exposure, incremental, intake, reconciliation, report, report_check
+from stormledger.plans.cell_differences import differing_cells
+from stormledger.plans.exposure_update import update_exposure
+from stormledger.plans.reissue import reissue_report
 from stormledger.plans.report_tables import EP_COLUMNS, LOB_PLT_COLUMNS, LOB_STATS_COLUMNS
 from stormledger.queries.data_folder import DataFolder
 from stormledger.session import build_session
-from stormledger.sources.loss_files import read_lobs
-from stormledger.sources.parquet import write_parquet
+from stormledger.sources.delimited import TAB
+from stormledger.sources.loss_files import read_lobs, read_losses
+from stormledger.sources.parquet import read_parquet, save_table, write_parquet
 from stormledger.sources.report_files import LOB_ID_SPELLINGS, REPORT_CURRENCY, REPORT_PREFIX
 from stormledger.sources.targets import FolderTargets, JdbcTargets
 from stormledger.streaming import alerts, locations, losses
@@ -83,7 +89,7 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         options.gross,
         options.output,
         _simulation(options),
-        method=replace(EP_METHODS[options.method], targets=tuple(options.return_periods)),
+        method=_method(options),
         lobs=_lobs(spark, options),
         country=options.country,
         prefix=options.prefix,
@@ -92,6 +98,25 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     )
 
 
+def _reissue(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Replace a published report by that of its inputs with resent files, and show its figures before and after."""
+    inputs = options.ground_up, options.gross, options.resent_ground_up, options.resent_gross
+    return reissue_report(spark, options.report, *inputs, _simulation(options), _method(options), _lobs(spark, options))
+
+
+def _check_values(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """List every stored id, amount and date that a report would refuse, with its file and row."""
+    return intake.unfit_values(spark, options.losses)
+
+
+def _apply_terms(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Write what each location is paid per occurrence under a deductible and limits."""
+    terms = Terms(options.deductible, options.location_limit, options.account_limit)
+    ground_up = read_losses(spark, options.losses, [*EP_COLUMNS, "locationid"])
+    accounts = read_parquet(spark, options.locations, ["line_no", "locnum", "accntnum"])
+    return save_table(apply_terms(ground_up, accounts, terms), options.output)
+
+
 def _validate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Part flawed loss rows from sound ones."""
     given = {settings.GROUND_UP: options.ground_up, settings.GROSS: options.gross}
@@ -146,10 +171,20 @@ def _compare_reports(spark: SparkSession, options: argparse.Namespace) -> DataFr
 
 
 def _compare_files(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Compare two CSV or Parquet tables row by row."""
+    """Compare two CSV, TSV or Parquet tables row by row."""
+    if options.cells:
+        return differing_cells(spark, options.left, options.right)
     return reconciliation.compare_files(spark, options.left, options.right, options.stack).rows
 
 
+def _stack_files(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Stack two tables of losses with their Source and Loss_Difference. Fails unless they are identical."""
+    rows, failed_check = reconciliation.stack_identical_files(spark, options.left, options.right)
+    if failed_check:
+        raise ValueError(f"the tables differ in their {failed_check}")
+    return rows
+
+
 def _check_extract(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Check an export (left) line by line against a headerless database extract (right), and write the outliers."""
     layout = EXTRACT_LAYOUTS[options.layout]
@@ -170,7 +205,14 @@ def _load_exposure(spark: SparkSession, options: argparse.Namespace) -> DataFram
     load = exposure.Load(
         targets, catalog, options.rejects, options.peril, options.currency, options.shard_size, options.in_file_order
     )
-    return exposure.load_location_file(spark, options.locations, load)
+    return exposure.load_location_file(spark, options.locations, load, options.separator, not options.one_line_records)
+
+
+def _update_exposure(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Apply a log of changes to loaded Parquet shards, keeping every location's ids."""
+    root, catalog_folder = options.folders
+    changes, catalog = read_parquet(spark, options.changes, CHANGE), DataFolder(spark, catalog_folder).catalog()
+    return update_exposure(changes, FolderTargets(root, options.most_shards), catalog, options.rejects)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -182,19 +224,25 @@ def _simulation(options: argparse.Namespace) -> settings.Simulation:
     return settings.Simulation(options.years, options.samples)
 
 
+def _method(options: argparse.Namespace) -> settings.EpMethod:
+    return replace(EP_METHODS[options.method], targets=tuple(options.return_periods))
+
+
 def _lobs(spark: SparkSession, options: argparse.Namespace) -> settings.Lobs:
     return read_lobs(spark, options.lobs) if options.lobs else settings.STANDARD_LOBS
 
 
 def _parser() -> argparse.ArgumentParser:
-    common, run, lines, perspectives, one_input, output, pair = (
-        argparse.ArgumentParser(add_help=False) for _ in range(7)
+    common, run, drawing, lines, perspectives, one_input, output, pair = (
+        argparse.ArgumentParser(add_help=False) for _ in range(8)
     )
     common.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     common.add_argument("--result", help="store the whole result as Parquet here")
     common.add_argument("--show", type=int, default=100, help="how many rows to show otherwise")
     run.add_argument("--years", type=int, default=settings.STANDARD_RUN.years, help="simulated years per sample")
     run.add_argument("--samples", type=int, default=settings.STANDARD_RUN.samples)
+    drawing.add_argument("--method", choices=EP_METHODS, default="standard")
+    drawing.add_argument("--return-periods", type=float, nargs="+", default=settings.RETURN_PERIODS)
     lines.add_argument("--lobs", help="a Parquet table of lobid and lobname, in place of the standard lines")
     perspectives.add_argument("ground_up", help="the folder of ground-up loss files")
     perspectives.add_argument("gross", nargs="?", help="the folder of gross loss files")
@@ -211,14 +259,24 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=action)
         return added
 
-    options = command("report", _report, perspectives, output, run, lines)
-    options.add_argument("--method", choices=EP_METHODS, default="standard")
-    options.add_argument("--return-periods", type=float, nargs="+", default=settings.RETURN_PERIODS)
+    options = command("report", _report, perspectives, output, run, drawing, lines)
     options.add_argument("--country", help="by default the commonest one in the location names")
     options.add_argument("--prefix", default=REPORT_PREFIX)
     options.add_argument("--currency", default=REPORT_CURRENCY)
     options.add_argument("--ep-lob-id", choices=LOB_ID_SPELLINGS, default=LOB_ID_SPELLINGS[0], help="its spelling")
 
+    options = command("reissue", _reissue, perspectives, run, drawing, lines)
+    options.add_argument("--report", required=True, help="the folder of the published report")
+    options.add_argument("--resent-ground-up", help="loss rows with their file_id and delivery")
+    options.add_argument("--resent-gross")
+
+    options = command("apply-terms", _apply_terms, one_input, output)
+    options.add_argument("locations", help="a Parquet table of line_no, locnum and accntnum")
+    options.add_argument("--deductible", type=float, default=Terms.deductible)
+    options.add_argument("--location-limit", type=float, default=Terms.location_limit)
+    options.add_argument("--account-limit", type=float, default=Terms.account_limit)
+
+    command("check-values", _check_values, one_input)
     command("validate", _validate, perspectives, output, run, lines)
     command("aal", _aal, one_input, output, run)
     command("merge", _merge, one_input, output)
@@ -238,7 +296,10 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--tolerance", type=float, default=TOLERANCE)
 
     options = command("compare-files", _compare_files, pair)
-    options.add_argument("--stack", action="store_true", help="show identical tables one below the other")
+    views = options.add_mutually_exclusive_group()
+    views.add_argument("--stack", action="store_true", help="show identical tables one below the other")
+    views.add_argument("--cells", action="store_true", help="list only the cells that differ or are lacking")
+    command("stack-files", _stack_files, pair)
 
     options = command("check-extract", _check_extract, pair, output)
     options.add_argument("--loss-column", default="loss", help="the export's column to compare")
@@ -246,7 +307,9 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--tolerance", type=float, default=TOLERANCE)
 
     options = command("load-exposure", _load_exposure)
-    options.add_argument("locations", help="a tab-separated location file, or a .parquet table")
+    options.add_argument("locations", help="a location file or a folder of them, or a .parquet table")
+    options.add_argument("--separator", default=TAB, help="of the fields; a tab by default")
+    options.add_argument("--one-line-records", action="store_true", help="no quoted field holds a line break")
     targets = options.add_mutually_exclusive_group(required=True)
     targets.add_argument("--databases", nargs="+", metavar="JDBC_URL", help="one database per shard")
     targets.add_argument("--folders", nargs=2, metavar=("ROOT", "CATALOG"), help="Parquet shards, and their catalog")
@@ -257,6 +320,12 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--shard-size", type=int, default=LOCATIONS_PER_SHARD, help="locations per shard")
     options.add_argument("--in-file-order", action="store_true", help="load every line, under a counter")
 
+    options = command("update-exposure", _update_exposure)
+    options.add_argument("changes", help="a Parquet log of upserts and deletes")
+    options.add_argument("--folders", nargs=2, metavar=("ROOT", "CATALOG"), required=True, help="as they were loaded")
+    options.add_argument("--rejects", required=True, help="the folder for changes that cannot be applied")
+    options.add_argument("--most-shards", type=int, help="refuse changes that need more")
+
     options = command("query", _query)
     options.add_argument("name", choices=sorted(ready_made_queries()), metavar="name")
     options.add_argument("tables", help="the folder of standard tables")

@@ -55,6 +55,11 @@ def cast_or_null(value: str, source: T.DataType, target: str) -> str:
     return _checked_cast(value, source, target) or _plain_cast(value, source, target)
 
 
+def can_refuse(source: T.DataType, target: str) -> bool:
+    """Whether any value of the source type might not fit the target."""
+    return _checked_cast("value", source, target) is not None
+
+
 def _is_whole(data_type: str) -> bool:
     return data_type in WHOLE_TYPES or re.fullmatch(r"decimal\([0-9]+,0\)", data_type) is not None
 

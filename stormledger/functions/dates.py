@@ -28,6 +28,9 @@ def utc_month(moment: Column | str) -> Column:
 def from_nanos(nanos: Column, with_zone: bool = True) -> Column:
     """The timestamp of a count of nanoseconds since 1970, cut down to a whole microsecond."""
     micros = F.call_function("div", nanos, F.lit(1000)) - (nanos % 1000 < 0).cast("int")
-    if with_zone:
-        return F.timestamp_micros(micros)
-    return F.timestamp_add("MICROSECOND", micros, F.expr("TIMESTAMP_NTZ'1970-01-01'"))
+    return F.timestamp_micros(micros) if with_zone else utc_clock(F.timestamp_micros(micros))
+
+
+def utc_clock(moment: Column) -> Column:
+    """The time in UTC, as a timestamp without a zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(moment), F.expr("TIMESTAMP_NTZ'1970-01-01'"))

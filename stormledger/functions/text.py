@@ -27,10 +27,29 @@ def split_commas(line: Column) -> Column:
     return F.split(line, ",")
 
 
-def split_tabs(line: Column) -> Column:
-    """The fields of a tab-separated line. One in quotes loses them, and may hold tabs and doubled quotes."""
-    with_quotes = F.regexp_extract_all(F.concat(line, F.lit("\t")), F.lit(rf"({QUOTED_TEXT}|[^\t]*+)\t"))
-    return F.when(line.contains('"'), F.transform(with_quotes, _unquote)).otherwise(F.split(line, "\t"))
+def split_fields(record: Column, separator: str) -> Column:
+    """The fields of a record. One in quotes loses them, and may hold separators, line breaks and doubled quotes."""
+    fields = split_keeping_quotes(record, separator)
+    return F.when(record.contains('"'), F.transform(fields, _unquote)).otherwise(fields)
+
+
+def split_keeping_quotes(record: Column, separator: str) -> Column:
+    """The fields of a record as they are written."""
+    end = _escaped(separator)
+    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(separator)), F.lit(f"({QUOTED_TEXT}|[^{end}]*+){end}"))
+    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, end))
+
+
+def ends_inside_quotes(line: Column, separator: str) -> Column:
+    """Whether the last field of a line opens a quote that it does not close."""
+    end = _escaped(separator)
+    return line.rlike(rf'\A(?:(?:{QUOTED_TEXT}|(?!"))[^{end}]*+{end})*+{QUOTED_TEXT[:-1]}\z')
+
+
+def _escaped(separator: str) -> str:
+    if len(separator) != 1 or separator.isalnum() or separator in '"\r\n':
+        raise ValueError(f"{separator!r} cannot separate fields")
+    return f"\\{separator}"
 
 
 def _unquote(field: Column) -> Column:

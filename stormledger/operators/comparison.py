@@ -174,26 +174,38 @@ def differences_by_position(left: DataFrame, right: DataFrame, tolerance: float
     )
 
 
-def first_failed_check(left: DataFrame, right: DataFrame, keys: Sequence[str] = ("row_no",)) -> Column:
+def first_failed_check(
+    left: DataFrame, right: DataFrame, keys: Sequence[str] = ("row_no",), has_gaps: bool = False
+) -> Column:
     """An aggregate over two numbered tables `side_by_side`: the first of shape, columns and values that differs.
 
     It is null if they are identical. Decimal amounts are compared as doubles. Values of which one is
-    text and the other is not, or one a time and the other not, are never equal.
+    text and the other is not, or one a time and the other not, are never equal. A table that `has_gaps`,
+    which are columns that some of its files lack, fails the check of columns.
     """
-    comparable = left.columns == right.columns and _value_kinds(left) == _value_kinds(right)
-    amounts = _decimal_amounts(left) + _decimal_amounts(right)
-    differs = sides_differ([name for name in left.columns if name not in keys], amounts) if comparable else F.lit(True)
+    same_columns = left.columns == right.columns and not has_gaps
+    differs = F.lit(False)
+    for first, second in zip(left.drop(*keys).schema, right.drop(*keys).schema) if same_columns else ():
+        one, other = (F.col(quoted(first.name + suffix)) for suffix in ("_file1", "_file2"))
+        differs |= values_differ(one, first.dataType, other, second.dataType)
     lengths_differ = F.count("row_total_file1") != F.count("row_total_file2")
     return (
         F.when(lengths_differ | (len(left.columns) != len(right.columns)), "shape")
-        .when(F.lit(left.columns != right.columns), "columns")
+        .when(F.lit(not same_columns), "columns")
         .when(F.bool_or(differs), "values")
     )
 
 
-def _value_kinds(rows: DataFrame) -> list[str]:
-    types = [field.dataType for field in rows.schema]
-    return ["number" if isinstance(data_type, T.NumericType) else data_type.typeName() for data_type in types]
+def values_differ(left: Column, left_type: T.DataType, right: Column, right_type: T.DataType) -> Column:
+    """Whether two values of any types differ, by the rules of `first_failed_check`. Null equals null."""
+    if _value_kind(left_type) != _value_kind(right_type):
+        return left.isNotNull() | right.isNotNull()
+    are_amounts = any(type_kind(data_type) == "decimal" and data_type.scale for data_type in (left_type, right_type))
+    return ~(left.cast("double") if are_amounts else left).eqNullSafe(right)
+
+
+def _value_kind(data_type: T.DataType) -> str:
+    return "number" if isinstance(data_type, T.NumericType) else data_type.typeName()
 
 
 def stack_pairs(pairs: DataFrame, columns: Sequence[str], shared: Sequence[str] = ()) -> DataFrame:

@@ -42,17 +42,17 @@ def screen_lines(locations: DataFrame) -> ScreenedLines:
 
 
 def shard_locations(
-    locations: DataFrame, shard_size: int = LOCATIONS_PER_SHARD, in_file_order: bool = False
+    locations: DataFrame, shard_size: int = LOCATIONS_PER_SHARD, in_file_order: bool = False, after: int = 0
 ) -> DataFrame:
     """Give each line its `position` from 1, its `shard` from 0, and the `locid` to load it under.
 
     Lines go by `locnum`, which is also their id. With `in_file_order` they go by `line_no`, and their
-    position is their id.
+    position is their id. Lines that join loaded ones are numbered on `after` the last of those.
     """
     if shard_size < 1:
         raise ValueError(f"the shard size must be positive, not {shard_size!r}")
     numbered = number_rows(locations, ["line_no" if in_file_order else "locnum"])
-    position = F.col("row_no")
+    position = F.col("row_no") + after
     return numbered.withColumns(
         {
             "position": position,

@@ -64,7 +64,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join facts to a dimension that has one row per key; `how` is inner or left.
+    """Join facts to a dimension that has one row per key; `how` is inner, left, left_semi or left_anti.
 
     The dimension is measured first. A small one is broadcast, which leaves the facts where they are.
     A large one is joined by a shuffle, with the hot keys of the facts spread over all tasks.

@@ -31,7 +31,7 @@ from stormledger.settings import (
     Lobs,
     Simulation,
 )
-from stormledger.sources.delimited import read_csv, write_csv
+from stormledger.sources.csv_tables import read_csv, write_csv
 from stormledger.sources.loss_files import read_losses
 from stormledger.sources.parquet import ParquetSource, save_table, write_parquet
 from stormledger.sources.report_files import ReportFolder

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stormledger.layouts import LOCATION_FILE
 from stormledger.operators.coverages import (
+    COVERAGES,
     LOCATIONS_PER_SHARD,
     coverage_rows,
     earthquake_detail_rows,
@@ -29,9 +31,9 @@ from stormledger.operators.target_columns import (
     fetch_column_plan,
     with_constants,
 )
-from stormledger.sources.delimited import read_location_file_by_header
+from stormledger.sources.delimited import TAB, read_location_file_by_header
 from stormledger.sources.parquet import read_parquet, save_table, write_parquet
-from stormledger.sources.targets import Catalog, Targets
+from stormledger.sources.targets import Catalog, LoadRecord, Targets
 
 
 @dataclass(frozen=True)
@@ -63,6 +65,33 @@ class Load:
     def required_columns(self) -> list[str]:
         return ["locnum", *peril_numbered(self.peril).value_columns]
 
+    @property
+    def tables(self) -> list[TargetTable]:
+        return target_tables(self.peril, self.currency)
+
+
+class TargetTable(NamedTuple):
+    """A table of a load: how its columns are filled, and how it makes its rows from sharded locations."""
+
+    rules: FillRules
+    prepare: Callable[[DataFrame], DataFrame]
+    rows_per_location: int
+
+    @property
+    def name(self) -> str:
+        return self.rules.table
+
+    @property
+    def id_column(self) -> str:
+        return self.rules.generated[0]
+
+
+def target_tables(peril: int, currency: str) -> list[TargetTable]:
+    """The coverage table, and for earthquake also the detail table."""
+    coverages = TargetTable(coverage_rules(peril, currency), partial(coverage_rows, peril=peril), len(COVERAGES))
+    details = TargetTable(earthquake_detail_rules(currency), earthquake_detail_rows, 1)
+    return [coverages, details] if peril == EARTHQUAKE.number else [coverages]
+
 
 class _LoadedTable(NamedTuple):
     rules: FillRules
@@ -70,12 +99,14 @@ class _LoadedTable(NamedTuple):
     written: DataFrame
 
 
-def load_location_file(spark: SparkSession, path: str, load: Load) -> DataFrame:
-    """`load_exposure` for a tab-separated location file, or one already parsed into a .parquet table."""
+def load_location_file(
+    spark: SparkSession, path: str, load: Load, separator: str = TAB, multiline: bool = True
+) -> DataFrame:
+    """`load_exposure` for text as `read_location_file_by_header` reads it, or for a .parquet table."""
     if path.rstrip("/").endswith(".parquet"):
         return load_exposure(read_parquet(spark, path, load.required_columns), load)
     required = {name: LOCATION_FILE[name] for name in load.required_columns}
-    parsed = read_location_file_by_header(spark, path, required)
+    parsed = read_location_file_by_header(spark, path, required, separator, multiline)
     held = load_exposure(parsed.records, load)
     parsed.quarantine(f"{load.rejects}/malformed")
     return held
@@ -87,13 +118,13 @@ def load_exposure(locations: DataFrame, load: Load) -> DataFrame:
     Nothing is written unless the catalog fits and there are enough targets. Running a load again, also
     after a failure, leaves the same rows.
     """
-    tables = _replace(locations, load, details=load.peril == EARTHQUAKE.number)
+    tables = _replace(locations, load, load.tables)
     return union_all(_held(load.targets, table.rules, table.written) for table in tables)
 
 
 def load_coverages(locations: DataFrame, load: Load) -> DataFrame:
     """Replace only the coverage rows, and return them with their constants."""
-    (table,) = _replace(locations, load, details=False)
+    (table,) = _replace(locations, load, load.tables[:1])
     return with_constants(table.prepared, table.rules)
 
 
@@ -101,7 +132,7 @@ def load_earthquake_details(locations: DataFrame, load: Load) -> DataFrame:
     """Replace only the earthquake-detail rows, and return them with their constants."""
     if load.peril != EARTHQUAKE.number:
         raise ValueError(f"earthquake details need peril {EARTHQUAKE.number}, not {load.peril}")
-    (table,) = _replace(locations, load, coverages=False)
+    (table,) = _replace(locations, load, load.tables[1:])
     return with_constants(table.prepared, table.rules)
 
 
@@ -110,20 +141,16 @@ def write_shards_in_file_order(locations: DataFrame, output: str, shard_size: in
     return save_table(shard_locations(locations, shard_size, in_file_order=True).drop("position"), output, ["shard"])
 
 
-def _replace(locations: DataFrame, load: Load, coverages: bool = True, details: bool = True) -> list[_LoadedTable]:
-    wanted = []
-    if coverages:
-        wanted.append((coverage_rules(load.peril, load.currency), partial(coverage_rows, peril=load.peril)))
-    if details:
-        wanted.append((earthquake_detail_rules(load.currency), earthquake_detail_rows))
-    plans = fetch_column_plan(*load.catalog, [rules for rules, _ in wanted])
+def _replace(locations: DataFrame, load: Load, wanted: Sequence[TargetTable]) -> list[_LoadedTable]:
+    plans = fetch_column_plan(*load.catalog, [table.rules for table in wanted])
     sharded = _shard(locations, load)
 
     tables = []
-    for rules, prepare in wanted:
+    for rules, prepare, _ in wanted:
         rows = prepare(sharded)
         tables.append(_LoadedTable(rules, rows, conform_to_target(rows, rules, plans[rules.table])))
-    load.targets.replace({table.rules.table: table.written for table in tables})
+    record = LoadRecord(load.peril, load.currency, load.shard_size, load.in_file_order)
+    load.targets.replace({table.rules.table: table.written for table in tables}, record)
     return tables
 
 

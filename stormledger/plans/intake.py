@@ -2,24 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger.functions.amounts import total
+from stormledger.functions.casts import can_refuse, cast_or_null
 from stormledger.functions.literals import literal_table
-from stormledger.layouts import LOSS_ROW, PLT_LOB, REPORT_ID, loss_columns, lower_case
+from stormledger.layouts import LOSS_ROW, PLT_LOB, REPORT_ID, loss_columns, lower_case, quoted
 from stormledger.operators.lobs import known_lobs, lob_id
 from stormledger.operators.losses import with_millisecond_dates
-from stormledger.operators.tables import conform, names_that_apply, union_tagged
+from stormledger.operators.tables import conform, names_that_apply, union_tagged, union_widened
 from stormledger.operators.validation import file_accounts, loss_row_checks
 from stormledger.plans.report_tables import LOB_PLT_COLUMNS
 from stormledger.session import map_concurrently
 from stormledger.settings import STANDARD_LOBS, STANDARD_RUN, Lobs, Simulation
-from stormledger.sources.loss_files import read_losses, read_perspectives
-from stormledger.sources.parquet import MILLISECONDS, ParquetSource, read_parquet, save_table, write_parquet
+from stormledger.sources.loss_files import read_losses, read_perspectives, require_readable
+from stormledger.sources.parquet import (
+    MILLISECONDS,
+    ParquetSource,
+    StoredLayout,
+    read_parquet,
+    save_table,
+    stored_layouts,
+    write_parquet,
+)
 
 ANY_PROBLEM = "any_problem"
 
@@ -39,6 +48,30 @@ def read_in_report_types(spark: SparkSession, source: ParquetSource) -> DataFram
     return with_millisecond_dates(read_losses(spark, source, layout, layout=layout))
 
 
+def unfit_values(spark: SparkSession, source: ParquetSource, keys: Sequence[str] = ()) -> DataFrame:
+    """Every stored value that would fail a report: a fractional id, text that is no amount, or no real time.
+
+    A report stops at the first of them; this lists them all in one pass, so that a delivery can be sent back once.
+    Each has its `file_name`, its `row_index` there from 0, the `keys` of its row, its `column_name`, `stored_type`
+    and `value`. A column whose stored type suits every value is not even read.
+    """
+
+    def of_layout(layout: StoredLayout) -> DataFrame:
+        rows, findings = layout.read(spark), ["named_struct('column_name', '', 'stored_type', '', 'value', NULL)"]
+        for field in (field for field in rows.schema if field.name.lower() in LOB_PLT_COLUMNS):
+            name, value = field.name.lower(), quoted(field.name)
+            require_readable(name, field.dataType, LOSS_ROW[name])
+            if can_refuse(field.dataType, LOSS_ROW[name]):
+                unfit = f"IF({cast_or_null(value, field.dataType, LOSS_ROW[name])} IS NULL, string({value}), NULL)"
+                labels = f"'column_name', '{name}', 'stored_type', '{layout.stored_types[name]}'"
+                findings.append(f"named_struct({labels}, 'value', {unfit})")
+        place = "_metadata.file_name", "_metadata.row_index", *map(quoted, keys)
+        listed = rows.selectExpr(*place, f"inline(array({', '.join(findings)}))")
+        return listed.withColumn("value", F.col("value").cast("string")).where(F.col("value").isNotNull())
+
+    return union_widened(list(map(of_layout, stored_layouts(spark, source, [*LOB_PLT_COLUMNS, *keys]))))
+
+
 def validate_losses(
     spark: SparkSession,
     sources: Mapping[str, ParquetSource],

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stormledger.functions.amounts import or_zero, to_cents
 from stormledger.functions.literals import literal_table
-from stormledger.layouts import LOSS_EXTRACT, Layout
+from stormledger.layouts import LOSS_EXTRACT, PERIOD_EXTRACT, Layout, loss_columns
 from stormledger.operators.comparison import (
     TOLERANCE,
     differences_by_key,
@@ -23,6 +23,7 @@ from stormledger.operators.comparison import (
     with_loss_difference,
 )
 from stormledger.operators.exceedance import ep_table
+from stormledger.operators.joins import paired_sums
 from stormledger.operators.lobs import known_lobs
 from stormledger.operators.losses import (
     LOB_PLT_KEYS,
@@ -35,7 +36,7 @@ from stormledger.operators.losses import (
     with_millisecond_dates,
 )
 from stormledger.operators.ordering import close_gaps, rank_sums, with_step
-from stormledger.operators.tables import SchemaError, require_columns, union_tagged
+from stormledger.operators.tables import SchemaError, require_columns, union_all, union_tagged
 from stormledger.plans.report_tables import LOB_EP_COLUMNS, write_lob_ep_files
 from stormledger.session import map_concurrently
 from stormledger.settings import (
@@ -49,15 +50,19 @@ from stormledger.settings import (
     Lobs,
     Simulation,
 )
-from stormledger.sources.delimited import parse_extract, read_csv, scan_lines, write_csv
+from stormledger.sources.csv_tables import read_numbered_csv, write_csv
+from stormledger.sources.delimited import parse_extract, scan_lines, write_extract
 from stormledger.sources.files import Files
-from stormledger.sources.parquet import save_table
+from stormledger.sources.parquet import save_table, write_parquet
 from stormledger.sources.report_files import ReportFolder
-from stormledger.sources.stored_order import read_numbered_parquet, store_and_number, with_split
+from stormledger.sources.stored_order import StoredTable, read_numbered_parquet
 from stormledger.workspace import materialize, materialize_and_measure
 
 log = logging.getLogger(__name__)
 
+TEXT_SEPARATORS = {".csv": ",", ".tsv": "\t"}
+STACK_LABELS: Layout = {"row_no": "bigint", "Source": "string", "Loss_Difference": "double"}
+
 
 class PositionalCheck(NamedTuple):
     """The positions at which two tables disagree, and their lengths."""
@@ -68,10 +73,14 @@ class PositionalCheck(NamedTuple):
 
 
 class TableCheck(NamedTuple):
-    """Two tables shown together, and whether they are the same."""
+    """Two tables shown together, and the first of shape, columns and values in which they differ, if any."""
 
     rows: DataFrame
-    identical: bool
+    failed_check: str | None = None
+
+    @property
+    def identical(self) -> bool:
+        return self.failed_check is None
 
 
 class StackedExports(NamedTuple):
@@ -129,7 +138,8 @@ def compare_ep_tables(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
     pairs = materialize(with_loss_difference(side_by_side(left, right, keys)))
     identical = pairs.where(sides_differ([name for name in left.columns if name not in keys])).isEmpty()
     log.log(logging.INFO if identical else logging.WARNING, "the tables %s", "are identical" if identical else "differ")
-    return TableCheck(pairs.select(*keys, "loss_file1", "loss_file2", "loss_difference"), identical)
+    shown = pairs.select(*keys, "loss_file1", "loss_file2", "loss_difference")
+    return TableCheck(shown, None if identical else "values")
 
 
 def reconcile_lob_ep(
@@ -146,29 +156,49 @@ def reconcile_lob_ep(
     return compare_ep_tables(left, right, ["lobname", "eptype", "target"])
 
 
-def _read_as_stored(spark: SparkSession, path: str, layout: Layout | None = None) -> DataFrame:
-    if path.rstrip("/").endswith(".csv"):
-        return store_and_number(with_split(read_csv(spark, path, layout)))
+def read_as_stored(spark: SparkSession, path: str, layout: Layout | None = None) -> StoredTable:
+    """A table in its stored order: text if its name ends in .csv or .tsv, and otherwise Parquet."""
+    if separator := TEXT_SEPARATORS.get(path.rstrip("/")[-4:].lower()):
+        return read_numbered_csv(spark, path, layout, separator=separator)
     return read_numbered_parquet(spark, path)
 
 
 def compare_files(spark: SparkSession, left_path: str, right_path: str, stack: bool = False) -> TableCheck:
-    """Compare two stored tables, .csv or Parquet, row by row in their stored order, in a single join.
+    """Compare two stored tables, text or Parquet, row by row in their stored order, in a single join.
 
     They come back side by side, with the difference of their losses if both have some. With `stack`,
-    identical tables come back one below the other instead.
+    identical tables come back one below the other instead. A table is identical to none while any of
+    its files lacks a column that another has.
     """
-    left, right = map_concurrently(spark, lambda path: _read_as_stored(spark, path), (left_path, right_path))
-    pairs, failed_check = materialize_and_measure(side_by_side(left, right), first_failed_check(left, right))
+    tables = map_concurrently(spark, lambda path: read_as_stored(spark, path), (left_path, right_path))
+    left, right = (table.numbered for table in tables)
+    gaps = [gap for table in tables for gap in table.gaps.items()]
+    for column, file in gaps:
+        log.warning("%s lacks the column %s", file, column)
+    check = first_failed_check(left, right, has_gaps=bool(gaps))
+    pairs, failed_check = materialize_and_measure(side_by_side(left, right), check)
     both_have_losses = {"loss_file1", "loss_file2"} <= {name.lower() for name in pairs.columns}
     if both_have_losses:
         pairs = with_loss_difference(pairs)
+    finding = f"differ in their {failed_check}" if failed_check else "are identical"
+    log.log(logging.WARNING if failed_check else logging.INFO, "%s and %s %s", left_path, right_path, finding)
+    if stack and not failed_check:
+        stacked = stack_pairs(pairs, tables[0].columns, ["loss_difference"] * both_have_losses)
+        return TableCheck(stacked.drop("row_total"))
+    return TableCheck(pairs.drop("row_total_file1", "row_total_file2"), failed_check)
+
+
+def stack_identical_files(spark: SparkSession, left_path: str, right_path: str) -> TableCheck:
+    """Two stored tables of losses, the first above the second, if their columns and all their values are the same.
+
+    Each row gets its `row_no`, its `Source` (File1 or File2) and the `Loss_Difference` of its position, which is 0
+    or null. Tables that differ give the check that they failed, and no rows.
+    """
+    rows, failed_check = compare_files(spark, left_path, right_path, stack=True)
     if failed_check:
-        log.warning("%s and %s differ in their %s", left_path, right_path, failed_check)
-    elif stack:
-        stacked = stack_pairs(pairs, left.drop("row_no", "row_total").columns, ["loss_difference"] * both_have_losses)
-        return TableCheck(stacked.drop("row_total"), identical=True)
-    return TableCheck(pairs.drop("row_total_file1", "row_total_file2"), identical=not failed_check)
+        return TableCheck(literal_table(spark, [], STACK_LABELS), failed_check)
+    require_columns(rows.columns, ["Loss"], left_path)
+    return TableCheck(rows.withColumnsRenamed({"source_tag": "Source", "loss_difference": "Loss_Difference"}))
 
 
 def reconcile_export(
@@ -187,8 +217,10 @@ def reconcile_export(
     with all columns of both files, and the extract's `malformed` lines beside them. The types of a CSV
     export are inferred, unless its layout is given.
     """
-    export = _read_as_stored(spark, export_path, export_layout)
-    require_columns(export.columns, [loss_column], export_path)
+    stored = read_as_stored(spark, export_path, export_layout)
+    for group in stored.groups:
+        require_columns(group.columns, [loss_column], group.example)
+    export = stored.numbered
     if loss_column.lower() != "loss":
         export = export.withColumnRenamed("loss", "other_loss").withColumnRenamed(loss_column, "loss")
     extract = parse_extract(scan_lines(spark, extract_path), extract_layout).quarantine(f"{output}/malformed")
@@ -196,6 +228,41 @@ def reconcile_export(
     return check._replace(differences=save_table(check.differences, f"{output}/outliers"))
 
 
+def reconcile_sorted_exports(
+    losses: DataFrame, extract: DataFrame, output: str, tolerance: float = TOLERANCE
+) -> DataFrame:
+    """Write event losses and period maxima as CSV, those of an extract as headerless dumps, and check the files.
+
+    Occurrences that only one side has are set aside as `one_sided`, so that the files are equally long. The result
+    has the outliers of `reconcile_export` under their `export_name`, events or maxima, with both sides' keys.
+    """
+    spark, sides = losses.sparkSession, (nulls_as_zero(with_millisecond_dates(rows)) for rows in (losses, extract))
+    paired = materialize(paired_sums(*sides, OCCURRENCE))
+    write_parquet(paired.where("in_left <> in_right"), f"{output}/one_sided")
+    columns = loss_columns(*OCCURRENCE, "loss")
+    shown = {f"{side}_{name}": kind for side in ("left", "right") for name, kind in columns.items()}
+    layouts = {"events": LOSS_EXTRACT, "maxima": PERIOD_EXTRACT}
+
+    def in_order(side: str, export: str) -> DataFrame:
+        rows = paired.where("in_left AND in_right").select(*OCCURRENCE, F.col(f"{side}_loss").alias("loss"))
+        if export == "maxima":
+            rows = in_a_period(rows).groupBy("periodid").agg(F.max("loss").alias("loss"))
+        return rows.orderBy(largest_first(rows.columns[:-1]))
+
+    def check(export: str) -> DataFrame:
+        ours, path, layout = in_order("left", export), f"{output}/{export}", layouts[export]
+        write_csv(ours, f"{path}.csv")
+        write_extract(in_order("right", export), f"{path}.txt", layout)
+        found = reconcile_export(
+            spark, f"{path}.csv", "loss", f"{path}.txt", path, layout, tolerance, dict(ours.dtypes)
+        ).differences
+        absent = {name: F.lit(None).cast(kind) for name, kind in shown.items() if name not in found.columns}
+        outliers = found.withColumns({"export_name": F.lit(export), **absent})
+        return outliers.select("export_name", "row_no", *shown, "loss_difference", "verdict")
+
+    return union_all(map_concurrently(spark, check, layouts))
+
+
 def _stack_identical_lines(left: DataFrame, right: DataFrame, line: str = "lobname") -> StackedExports:
     """Compare two tables that are numbered per line, and stack the lines that are identical."""
     keys = [line, "row_no"]
@@ -218,10 +285,9 @@ def compare_ep_files(
     lobs: Lobs = STANDARD_LOBS,
     targets: tuple[float, ...] = RETURN_PERIODS,
 ) -> StackedExports:
-    """Write both runs' exceedance file of each line, compare the files, and stack the pairs that are identical.
+    """Write both runs' exceedance file of each line, and put each pair through `stack_identical_files`.
 
-    The stacked rows have a `Source` and a `Loss_Difference`. Losses are rounded to cents and summed in
-    decimals, so that equal inputs give equal files. `compare_files` does the same for two single files.
+    Losses are rounded to cents and summed in decimals, so that equal inputs give equal files.
     """
     spark, runs = current.sparkSession, {"File1": current, "File2": accepted}
     losses = known_lobs(union_tagged(runs, "run"), lobs).withColumn("loss", to_cents("loss"))
@@ -229,18 +295,20 @@ def compare_ep_files(
     # A decimal table shows the largest loss as its own tail expectation, where the usual files show none.
     has_amount = ~F.col("eptype").startswith("TCE") | (F.col("returnperiod") < simulation.periods)
     tables = materialize(exact.withColumn("loss", F.when(has_amount, F.col("loss"))))
+    folders = {run: ReportFolder(f"{output}/{run}", ep_lob_id="LobID") for run in runs}
 
-    def through_files(run: str) -> DataFrame:
-        folder = ReportFolder(f"{output}/{run}", ep_lob_id="LobID")
-        write_lob_ep_files(tables.where(F.col("run") == run), folder, GROUND_UP, EpMethod(targets), lobs)
-        path = folder.leaf("EP", LOB_LEVEL, GROUND_UP).path
-        if not Files(spark, path).find(path, "*.parquet"):
-            return literal_table(spark, [], {**folder.ep_lob_layout, "row_no": "bigint", "row_total": "bigint"})
-        return read_numbered_parquet(spark, path, ["LobName"])
+    def files_of(run: str) -> dict[str, str]:
+        write_lob_ep_files(tables.where(F.col("run") == run), folders[run], GROUND_UP, EpMethod(targets), lobs)
+        written = folders[run].leaf("EP", LOB_LEVEL, GROUND_UP).files(spark)
+        return {name: written[lobid - 1] for name, lobid in lobs.items() if lobid - 1 in written}
 
-    rows, failed_checks = _stack_identical_lines(*map_concurrently(spark, through_files, runs), "LobName")
-    named = rows.withColumnsRenamed({"source_tag": "Source", "loss_difference": "Loss_Difference"})
-    return StackedExports(named.drop("row_total"), failed_checks)
+    left, right = map_concurrently(spark, files_of, runs)
+    paired = sorted(left.keys() & right.keys())
+    checks = map_concurrently(spark, lambda name: stack_identical_files(spark, left[name], right[name]), paired)
+    failed_checks = {name: check.failed_check for name, check in zip(paired, checks) if not check.identical}
+    no_rows = literal_table(spark, [], {**STACK_LABELS, **folders["File1"].ep_lob_layout})
+    stacked = union_all([*(check.rows for check in checks if check.identical), no_rows])
+    return StackedExports(stacked, dict.fromkeys(sorted(left.keys() ^ right.keys()), "shape") | failed_checks)
 
 
 def compare_period_exports(
@@ -280,6 +348,6 @@ def _through_csv(export: DataFrame, path: str) -> DataFrame:
     """Write an export per line and read it back with inferred types, as its recipient would."""
     spark = export.sparkSession
     write_csv(export, path, partition_by="lobname")
-    nothing_to_infer = not Files(spark, path).find(path, "*/*.csv")
-    rows = read_csv(spark, path, dict(export.dtypes) if nothing_to_infer else None)
-    return store_and_number(with_split(rows), ["lobname"])
+    if not Files(spark, path).find(path, "*/*.csv"):
+        return literal_table(spark, [], {**dict(export.dtypes), "row_no": "bigint", "row_total": "bigint"})
+    return read_numbered_csv(spark, path, scope=["lobname"]).numbered

@@ -59,7 +59,8 @@ def write_loss_report(
     """Write the report of one model run below `output`, and return what each written leaf holds.
 
     Unless `country` is given, the report is named after the commonest one among the ground-up
-    locations. Running it again, also after a failure, replaces every leaf.
+    locations. All leaves are published together once they are written, in place of an earlier issue, so a run
+    that fails leaves that whole; see `Publication`.
     """
     method.rate_scale(simulation)  # Refuse unusable settings before anything is written.
     sources = {GROUND_UP: ground_up} if gross is None else {GROUND_UP: ground_up, GROSS: gross}
@@ -72,11 +73,12 @@ def write_loss_report(
         jobs.append(lambda: country if names is None else commonest_country(names))
         *sums, country = map_concurrently(spark, call, jobs)
         folder = ReportFolder(output, country, prefix, currency, ep_lob_id)
-        _write_tables(spark, dict(zip(losses, sums)), folder, simulation, method, lobs)
+        with folder.new_issue(spark) as draft:
+            write_report_tables(spark, dict(zip(losses, sums)), draft, simulation, method, lobs)
     return summarize_report(spark, folder, sources)
 
 
-def _write_tables(
+def write_report_tables(
     spark: SparkSession,
     sums: Mapping[str, tables.ReportSums],
     folder: ReportFolder,
@@ -84,6 +86,7 @@ def _write_tables(
     method: EpMethod,
     lobs: Lobs,
 ) -> None:
+    """Write the six leaves of each perspective from its sums, side by side."""
     summed = {name: table.rows for name, table in sums.items()}
 
     def write_plt(level: str, name: str) -> None:

@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stormledger.functions.literals import literal_table
+from stormledger.functions.literals import literal_table, number_type
+from stormledger.functions.rates import MATCH_DIGITS
 from stormledger.layouts import EXPORT_ROW, LEAF_LABELS, REPORT_TABLES
 from stormledger.operators.comparison import TOLERANCE, compare_by_key
 from stormledger.operators.tables import conform, union_all, union_tagged
 from stormledger.session import map_concurrently
-from stormledger.settings import RETURN_PERIODS
+from stormledger.settings import RETURN_PERIODS, STANDARD_EP, EpMethod
 from stormledger.sources.files import Files
 from stormledger.sources.parquet import read_parquet, stored_schema
+from stormledger.sources.publishing import Publication
 from stormledger.sources.report_files import ReportFolder
 
 # A leaf by its kind, level and perspective.
@@ -28,7 +31,8 @@ def compare_reports(spark: SparkSession, left: str, right: str, tolerance: float
     columns but the amounts, so their order and their split into files do not matter. `differing` counts
     the matched rows whose loss or AAL differs by more than the tolerance, or is null on one side only.
     """
-    reports = [(root, _leaves(spark, root)) for root in (left, right)]
+    roots = [Publication(spark, path).current() for path in (left, right)]
+    reports = [(root, _leaves(spark, root)) for root in roots]
 
     def compare(leaf: LeafName) -> DataFrame:
         paths = ["/".join([root, *leaf]) if leaf in leaves else None for root, leaves in reports]
@@ -59,8 +63,8 @@ def check_against_export(
     or null on one side only. The report must have a row for each of the `targets`.
     """
     spark, keys = export.sparkSession, [name for name in EXPORT_ROW if name != "amount"]
-    leaves = [_as_exported(spark, folder, leaf, targets) for leaf in sorted(_leaves(spark, folder.path))]
-    rows = union_tagged({"report": union_all(leaves), "export": conform(export, EXPORT_ROW)}, "side")
+    report = read_report(spark, folder, EpMethod(tuple(targets)))
+    rows = union_tagged({"report": report, "export": conform(export, EXPORT_ROW)}, "side")
     is_ours, amount = F.col("side") == "report", F.col("amount")
     ours, theirs = F.max(F.when(is_ours, amount)), F.when(~is_ours, amount)
     copies = F.count_if(~is_ours)
@@ -82,15 +86,24 @@ def check_against_export(
     return counts.withColumn("agrees", F.expr("only_in_report + only_in_export + repeated + differing = 0"))
 
 
-def _as_exported(spark: SparkSession, folder: ReportFolder, leaf: LeafName, targets: Sequence[int]) -> DataFrame:
+def read_report(spark: SparkSession, folder: ReportFolder, method: EpMethod = STANDARD_EP) -> DataFrame:
+    """All leaves of a published report as one table of `EXPORT_ROW`, given the method that it was drawn by."""
+    folder = replace(folder, place=Publication(spark, folder.path).current())
+    leaves = sorted(_leaves(spark, folder.path))
+    return union_all(map_concurrently(spark, lambda leaf: _as_exported(spark, folder, leaf, method), leaves))
+
+
+def _as_exported(spark: SparkSession, folder: ReportFolder, leaf: LeafName, method: EpMethod) -> DataFrame:
     written, labels = folder.leaf(*leaf).read(spark, REPORT_TABLES[leaf[:2]]), dict(zip(LEAF_LABELS, leaf))
     rows = written.withColumnRenamed("aal" if leaf[0] == "STATS" else "loss", "amount")
     rows = rows.withColumns({name: F.lit(labels.get(name)) for name in EXPORT_ROW if name not in rows.columns})
-    if leaf[0] == "EP":
+    if leaf[0] == "EP" and method.exact_match:
+        rows = rows.withColumn("target", F.bround("returnperiod", MATCH_DIGITS))
+    elif leaf[0] == "EP":
         # The files do not name their targets. Rows of equal return period are equal, so any order of them will do.
         place = F.row_number().over(Window.partitionBy("lobname", "eptype").orderBy(F.desc("returnperiod")))
-        rows = rows.withColumn("target", F.get(F.lit(sorted(targets, reverse=True)), place - 1))
-    return conform(rows, EXPORT_ROW)
+        rows = rows.withColumn("target", F.get(F.lit(sorted(method.targets, reverse=True)), place - 1))
+    return conform(rows, {**EXPORT_ROW, "target": number_type(method.targets)})
 
 
 def _leaves(spark: SparkSession, root: str) -> set[LeafName]:

@@ -8,6 +8,7 @@ from stormledger.operators import clusters, locations
 from stormledger.operators.coverages import unpivot_coverages
 from stormledger.operators.target_columns import column_plan, coverage_rules, earthquake_detail_rules
 from stormledger.plans import exposure, incremental
+from stormledger.plans.exposure_update import update_exposure
 from stormledger.queries.data_folder import DataFolder
 from stormledger.sources.delimited import parse_location_file
 from stormledger.sources.targets import FolderTargets
@@ -20,6 +21,14 @@ def exposure_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return exposure.load_location_file(spark, data.path("locations"), _load_into_folders(data))
 
 
+def update_loaded_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the locations into shards, apply the log of changes to those, and list every row that they then hold."""
+    data = DataFolder(spark, data_dir)
+    load = _load_into_folders(data)
+    exposure.load_location_file(spark, data.path("locations"), load)
+    return update_exposure(data.read("location_changes"), load.targets, load.catalog, f"{load.rejects}/unusable")
+
+
 def location_coverages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three numbered earthquake coverage rows that each location is loaded as."""
     data = DataFolder(spark, data_dir)

@@ -117,11 +117,29 @@ SELECT line_no, locnum, problem
 FROM checked UNPIVOT (shown FOR problem IN (COLUMNS(* EXCLUDE (line_no, locnum))))
 WHERE shown"""
 
-MERGE_LOCATION_CHANGES = f"""
-WITH winners AS (
+_WINNERS = """(
     SELECT * FROM location_changes WHERE locnum IS NOT NULL AND change_type IN ('upsert', 'delete')
     QUALIFY row_number() OVER (PARTITION BY locnum ORDER BY changed_at DESC, change_id DESC) = 1
+)"""
+
+UPDATE_LOADED_EXPOSURE = f"""
+WITH loaded AS {_ACCEPTED}, winners AS {_WINNERS},
+upserts AS (SELECT locnum, [eqcv1val, eqcv2val, eqcv3val] AS amounts FROM winners WHERE change_type = 'upsert'),
+afterwards AS (
+    SELECT position, locnum, [eqcv1val, eqcv2val, eqcv3val] AS amounts FROM loaded ANTI JOIN winners USING (locnum)
+    UNION ALL
+    SELECT position, locnum, amounts FROM loaded JOIN upserts USING (locnum)
+    UNION ALL
+    SELECT (SELECT count(*) FROM loaded) + row_number() OVER (ORDER BY locnum), locnum, amounts
+    FROM upserts ANTI JOIN loaded USING (locnum)
 )
+SELECT if(losstype IS NULL, 'eqdet', 'loccvg') AS table_name,
+       coalesce(3 * (position - 1) + losstype, position) AS row_id, (position - 1) // 10000 AS shard,
+       locnum AS locid, losstype, amounts[losstype] AS valueamt
+FROM afterwards, (SELECT unnest([NULL, 1, 2, 3]) AS losstype)"""
+
+MERGE_LOCATION_CHANGES = f"""
+WITH winners AS {_WINNERS}
 SELECT locnum, eqcv1val, eqcv2val, eqcv3val, wscv1val, wscv2val, wscv3val, change_id
 FROM winners WHERE change_type = 'upsert'
 UNION ALL

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stormledger.operators import allocation, reinsurance
+from stormledger.operators.insurance_terms import Terms, apply_terms
 from stormledger.operators.lobs import known_lobs
 from stormledger.operators.location_changes import CHANGE
 from stormledger.operators.roll_forward import roll_forward
@@ -50,6 +51,13 @@ def solve_attachment(spark: SparkSession, data_dir: str) -> DataFrame:
     return reinsurance.solve_attachments(known_lobs(data.gross(*LOB_EP_COLUMNS), data.lobs()), ["lobname"])
 
 
+def apply_policy_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each location is paid per occurrence after a deductible of 1,000 and limits of 100,000 and 150,000."""
+    data = DataFolder(spark, data_dir)
+    terms = Terms(deductible=1000, location_limit=100_000, account_limit=150_000)
+    return apply_terms(data.ground_up(*EP_COLUMNS, "locationid"), data.locations(), terms)
+
+
 def roll_forward_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ground-up return-period losses as modelled, and scaled by the changes in insured values since."""
     data = DataFolder(spark, data_dir)

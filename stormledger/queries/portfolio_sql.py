@@ -117,3 +117,18 @@ SELECT basis, target, coalesce(max(loss) FILTER (curve = 'OEP' AND k * target =
        coalesce(sum(loss) FILTER (curve = 'AEP'), 0) / 250000 AS aal
 FROM (SELECT unnest(['modelled', 'rolled']) AS basis) CROSS JOIN {TARGETS} LEFT JOIN curves USING (basis)
 GROUP BY ALL"""
+
+APPLY_POLICY_TERMS = f"""
+WITH claims AS (
+    SELECT periodid, eventid, eventdate, locationid, accntnum, coalesce(sum(loss), 0) AS gu_loss
+    FROM losses_gu LEFT JOIN {FIRST_LINES} ON locnum = locationid WHERE locationid IS NOT NULL GROUP BY ALL
+),
+limited AS (SELECT *, least(greatest(gu_loss - 1000, 0), 100000) AS location_loss FROM claims),
+accounts AS (
+    SELECT *, sum(location_loss) OVER (PARTITION BY periodid, eventid, eventdate, accntnum) AS claimed FROM limited
+)
+SELECT * EXCLUDE (claimed),
+       CASE WHEN accntnum IS NULL THEN location_loss
+            WHEN claimed = 0 THEN 0
+            ELSE least(claimed, 150000) * location_loss / claimed END AS insured_loss
+FROM accounts"""

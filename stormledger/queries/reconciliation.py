@@ -45,6 +45,11 @@ def reconcile_events_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.reconcile_occurrences(*_line_and_extract(spark, data_dir))
 
 
+def reconcile_stored_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines at which AUTO's stored event losses and period maxima differ from the extract's by more than 1."""
+    return reconciliation.reconcile_sorted_exports(*_line_and_extract(spark, data_dir), work_folder(spark, "exports"))
+
+
 def reconcile_ep_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's exceedance table beside that of the accepted run, with the loss differences."""
     data = DataFolder(spark, data_dir)

@@ -174,18 +174,29 @@ SELECT lobname, lobid::DECIMAL(38, 0) AS lobid, if(side = 'left', 'File1', 'File
        loss::DOUBLE AS loss, returnperiod, 0 * loss::DOUBLE AS loss_difference
 FROM ep JOIN lobs USING (lobname) ANTI JOIN differing USING (lobname)"""
 
-_LEAVES = {
-    ("EP", "Lob", "loss"): reporting_sql.EP_LOB,
-    ("EP", "Portfolio", "loss"): reporting_sql.EP_PORTFOLIO,
-    ("PLT", "Lob", "loss"): reporting_sql.PLT_LOB,
-    ("PLT", "Portfolio", "loss"): reporting_sql.PLT_PORTFOLIO,
-    ("STATS", "Lob", "aal"): reporting_sql.STATS_LOB,
-    ("STATS", "Portfolio", "aal"): reporting_sql.STATS_PORTFOLIO,
-}
-_WHOLE_REPORT = " UNION ALL BY NAME ".join(
-    f"SELECT '{kind}' AS kind, '{level}' AS report_level, {amount} AS amount, * FROM ({rows})"
-    for (kind, level, amount), rows in _LEAVES.items()
+RECONCILE_STORED_EXPORTS = f"""
+WITH sums AS (
+    SELECT 'left' AS side, periodid, eventid, eventdate, coalesce(sum(loss), 0) AS loss
+    FROM {in_milliseconds("losses_gu")} WHERE lobname = 'AUTO' GROUP BY ALL
+    UNION ALL
+    SELECT 'right', periodid, eventid, eventdate, coalesce(sum(loss), 0) FROM ({READ_LOSS_EXTRACT}) GROUP BY ALL
+),
+shared AS (SELECT * FROM sums QUALIFY count(*) OVER (PARTITION BY periodid, eventid, eventdate) = 2),
+files AS (
+    SELECT 'events' AS export_name, * FROM shared
+    UNION ALL BY NAME
+    SELECT 'maxima' AS export_name, side, periodid, max(loss) AS loss FROM shared WHERE periodid NOTNULL GROUP BY ALL
+),
+numbered AS (
+    SELECT *, row_number() OVER w AS row_no FROM files
+    WINDOW w AS (PARTITION BY export_name, side ORDER BY loss DESC, periodid, eventid, eventdate)
 )
+SELECT export_name, row_no, l.periodid AS left_periodid, l.eventid AS left_eventid, l.eventdate AS left_eventdate,
+       l.loss AS left_loss, r.periodid AS right_periodid, r.eventid AS right_eventid, r.eventdate AS right_eventdate,
+       r.loss AS right_loss, l.loss - r.loss AS loss_difference, if(loss_difference > 0, 'over', 'under') AS verdict
+FROM (FROM numbered WHERE side = 'left') l JOIN (FROM numbered WHERE side = 'right') r USING (export_name, row_no)
+WHERE abs(loss_difference) > 1"""
+
 _KEYED_AMOUNT = """
     kind, report_level, perspective, amount::DOUBLE AS amount, true AS present,
     (lobid::BIGINT, lobname, eptype, target, periodid::BIGINT, eventid::BIGINT, eventdate, lossdate, region, peril,
@@ -196,7 +207,7 @@ WITH keys AS (
     SELECT kind, report_level, perspective, key, count(ours.present) > 0 AS in_report, count(theirs.present) AS copies,
            max(abs(ours.amount - theirs.amount)) AS difference,
            bool_or(ours.present AND theirs.present AND (ours.amount ISNULL) <> (theirs.amount ISNULL)) AS null_mismatch
-    FROM (SELECT {_KEYED_AMOUNT} FROM ({_WHOLE_REPORT})) ours
+    FROM (SELECT {_KEYED_AMOUNT} FROM ({reporting_sql.WHOLE_REPORT})) ours
     FULL JOIN (SELECT {_KEYED_AMOUNT} FROM expected_report) theirs USING (kind, report_level, perspective, key)
     GROUP BY ALL
 )

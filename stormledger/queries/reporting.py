@@ -7,11 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from stormledger.operators.tables import union_tagged
+from stormledger.plans import reissue
 from stormledger.plans import report_tables as tables
 from stormledger.plans.exports import export_aal_by_lob, export_undated_lob_ep
 from stormledger.plans.report import write_country_summaries, write_ground_up_report, write_loss_report
 from stormledger.queries.data_folder import DataFolder
 from stormledger.settings import DECIMAL_EP, EXACT_EP, GROSS, GROUND_UP, LOB_LEVEL, PORTFOLIO_LEVEL
+from stormledger.sources.files import Files
 from stormledger.sources.loss_files import read_perspectives
 from stormledger.sources.report_files import ReportFolder
 from stormledger.workspace import work_folder
@@ -31,6 +33,15 @@ def loss_report_ground_up(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaves.drop("perspective", "folder")
 
 
+def reissue_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the report, reissue it with the resent ground-up files, and show its figures before and after."""
+    data, output = DataFolder(spark, data_dir), work_folder(spark, "report")
+    inputs, lobs = data.loss_paths.values(), data.lobs()
+    write_loss_report(spark, *inputs, output, lobs=lobs)
+    (report,) = Files(spark, output).find(output, "[^.]*")
+    return reissue.reissue_report(spark, report, *inputs, data.path("loss_resends"), lobs=lobs)
+
+
 def ep_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     """The portfolio's occurrence and aggregate losses and tail expectations at the standard return periods."""
     return tables.write_portfolio_ep(_both(DataFolder(spark, data_dir), tables.EP_COLUMNS), _new_report(spark))

@@ -120,3 +120,32 @@ _GROUND_UP_LEAVES = _leaves(
 )
 LOSS_REPORT_GROUND_UP = f"""
 SELECT kind, report_level, row_count, amount FROM ({_GROUND_UP_LEAVES}) WHERE perspective = 'GU'"""
+
+_LEAVES = {
+    ("EP", "Lob", "loss"): EP_LOB,
+    ("EP", "Portfolio", "loss"): EP_PORTFOLIO,
+    ("PLT", "Lob", "loss"): PLT_LOB,
+    ("PLT", "Portfolio", "loss"): PLT_PORTFOLIO,
+    ("STATS", "Lob", "aal"): STATS_LOB,
+    ("STATS", "Portfolio", "aal"): STATS_PORTFOLIO,
+}
+WHOLE_REPORT = " UNION ALL BY NAME ".join(
+    f"SELECT '{kind}' AS kind, '{level}' AS report_level, {amount} AS amount, * FROM ({rows})"
+    for (kind, level, amount), rows in _LEAVES.items()
+)
+
+REISSUE_REPORT = f"""
+WITH restated AS (
+    SELECT * FROM losses_gu ANTI JOIN loss_resends USING (file_id)
+    UNION ALL BY NAME
+    SELECT * EXCLUDE (delivery) FROM loss_resends QUALIFY delivery = max(delivery) OVER (PARTITION BY file_id)
+),
+issues AS (
+    SELECT true AS is_old, * FROM ({WHOLE_REPORT})
+    UNION ALL
+    SELECT false, * FROM (WITH losses_gu AS (FROM restated) FROM ({WHOLE_REPORT}))
+)
+SELECT kind, report_level, perspective, lobname, eptype, target,
+       count(*) FILTER (is_old) AS old_rows, count(*) FILTER (NOT is_old) AS new_rows,
+       sum(amount) FILTER (is_old) AS old_amount, sum(amount) FILTER (NOT is_old) AS new_amount
+FROM issues GROUP BY ALL"""

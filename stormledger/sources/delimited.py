@@ -1,4 +1,4 @@
-"""Reading and writing comma- and tab-separated text.
+"""Parsing delivered text whose lines may be malformed: database extracts and location files.
 
 The parsers take a table of `line_text` with its `line_no`, or the result of `scan_lines`.
 """
@@ -11,24 +11,20 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormledger.functions.text import parse_value, split_commas, split_tabs
-from stormledger.layouts import LOCATION_FILE, LOSS_EXTRACT, Layout, ddl
+from stormledger.functions.text import parse_value, split_commas, split_fields
+from stormledger.layouts import LOCATION_FILE, LOSS_EXTRACT, Layout
 from stormledger.operators.tables import SchemaError, require_columns
-from stormledger.sources.files import Files, literal_path, require_replaceable
+from stormledger.sources.csv_tables import fields_by_header
+from stormledger.sources.files import literal_path
 from stormledger.sources.parquet import WITHOUT_SIDE_FILES, write_parquet
+from stormledger.sources.publishing import replacing
+from stormledger.sources.records import scan_records
 from stormledger.sources.stored_order import SPLIT, store_and_number, with_split
 from stormledger.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-# Quotes are escaped by doubling, white space belongs to the value, and times are in UTC.
-CSV_DIALECT = {
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "timeZone": "UTC",
-}
-CSV_TIMESTAMP = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+TAB = "\t"
 
 # The first field of a location file's header lines.
 HEADER_MARK = "LOCNUM"
@@ -46,37 +42,19 @@ class ParsedLines(NamedTuple):
         return self.records
 
 
-def write_csv(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Write a table as CSV files with a header, in place of the one at `path`. File names follow its order."""
-    require_replaceable(rows.sparkSession, path)
-    writer = rows.write.mode("overwrite").options(**CSV_DIALECT, **WITHOUT_SIDE_FILES, partitionOverwriteMode="static")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.csv(path, header=True, timestampFormat=CSV_TIMESTAMP)
-
-
-def read_csv(
-    spark: SparkSession, path: str, layout: Layout | None = None, header: bool = True, separator: str = ","
-) -> DataFrame:
-    """Read well-formed delimited text, failing on a bad line.
-
-    A layout names and types the fields by position; without one, the types are inferred.
-    """
-    return spark.read.options(**CSV_DIALECT).csv(
-        literal_path(path),
-        schema=ddl(layout) if layout else None,
-        inferSchema=not layout,
-        header=header,
-        sep=separator,
-        mode="FAILFAST",
-    )
-
-
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a text file, or of a folder of them, for a parser to number from 1 as it stores them."""
     return with_split(spark.read.text(literal_path(path))).withColumnRenamed("value", "line_text")
 
 
+def write_extract(rows: DataFrame, path: str, layout: Layout = LOSS_EXTRACT) -> None:
+    """Write rows as a database would dump them, for `parse_extract`. Fields that they lack are null."""
+    fields = [name if name in rows.columns else F.lit(None).cast("string").alias(name) for name in layout]
+    writer = rows.select(fields).write.mode("append").options(**WITHOUT_SIDE_FILES, timeZone="UTC")
+    with replacing(rows.sparkSession, path) as folder:
+        writer.csv(folder, nullValue="NULL", timestampFormat="yyyy-MM-dd HH:mm:ss.SSS")
+
+
 def parse_extract(lines: DataFrame, layout: Layout = LOSS_EXTRACT) -> ParsedLines:
     """Parse a database's comma-separated dump, which has no header or quoting and writes null as NULL."""
     return _parse_fields(lines.withColumn("fields", split_commas(F.col("line_text"))), layout, null_texts=["", "NULL"])
@@ -89,8 +67,9 @@ def parse_location_file(lines: DataFrame) -> ParsedLines:
     header must name the ten columns in their order; it may name others too. A file without a header is
     accepted only if it begins with a good line.
     """
-    records, others = _parse_fields(lines.withColumn("fields", split_tabs(F.col("line_text"))), LOCATION_FILE, [""])
-    others = others.where(F.col("line_text") != "").withColumn("fields", split_tabs(F.col("line_text")))
+    fields = split_fields(F.col("line_text"), TAB)
+    records, others = _parse_fields(lines.withColumn("fields", fields), LOCATION_FILE, [""])
+    others = others.where(F.col("line_text") != "").withColumn("fields", fields)
     is_header = F.col("fields")[0] == HEADER_MARK
     first_other, header, first_record = (
         others.unionByName(records.select("line_no"), allowMissingColumns=True)
@@ -116,38 +95,41 @@ def parse_location_file(lines: DataFrame) -> ParsedLines:
     return ParsedLines(records, others.where(~is_header).drop("fields"))
 
 
-def read_location_file_by_header(spark: SparkSession, path: str, required: Layout = LOCATION_FILE) -> ParsedLines:
-    """Read a tab-separated location file whose first line with any text names its fields, in any order.
+def read_location_file_by_header(
+    spark: SparkSession, path: str, required: Layout = LOCATION_FILE, separator: str = TAB, multiline: bool = True
+) -> ParsedLines:
+    """Read a location file, or a folder of them. Each file's first line with any text names its fields, in any order.
 
-    Fields that are not known are carried along as text. Empty lines and repeats of the header are skipped.
+    A quoted field may hold line breaks, unless `multiline` is off; see `scan_records`. Every header must have the
+    `required` columns. Other fields are carried along if all files have them, as text unless they are known.
+    `line_no` is the line that a record begins on, unless the files have a column of that name. Empty lines and
+    repeats of the header are skipped.
     """
-    names = _checked_names(_first_line(spark, path), required)
-    layout = {name: {**LOCATION_FILE, **required}.get(name, "string") for name in names}
-    lines = scan_lines(spark, path).withColumn("fields", split_tabs(F.nullif("line_text", F.lit(""))))
-    records, others = _parse_fields(lines, layout, [""])
-    is_header = F.upper(F.get(split_tabs(F.col("line_text")), names.index("locnum"))).eqNullSafe(HEADER_MARK)
-    malformed = others.where((F.col("line_text") != "") & ~is_header)
+    scanned = scan_records(spark, path, separator, multiline=multiline)
+    headers = [_checked_names(one.columns, required, one.example) for one in scanned.headers]
+    first, *others = headers or [_checked_names([], required, path)]
+    known = {"line_no": "bigint", **LOCATION_FILE, **required}
+    layout = {name: known.get(name, "string") for name in first if all(name in other for other in others)}
+
+    texts = fields_by_header(scanned, list(layout), separator)
+    fields = f"IF(_is_complete, array({', '.join(f'_field_{at}' for at in range(len(layout)))}), NULL) AS fields"
+    is_header = f"upper(_field_{list(layout).index('locnum')}) <=> '{HEADER_MARK}'"
+    # A repeated header is no valid record. It is emptied, so that it can be told from the malformed ones.
+    lines = texts.selectExpr("_line_no AS line_no", f"IF({is_header}, '', _text) AS line_text", fields)
+    records, unparsed = _parse_fields(lines, layout, [""])
+    malformed = unparsed.where(F.col("line_text") != "")
     if records.isEmpty():
         _refuse_unless_empty(malformed)
     return ParsedLines(records, malformed)
 
 
-def _first_line(spark: SparkSession, path: str) -> list[str]:
-    """The fields of the first line that is not empty. Only the start of a file is read for it."""
-    files = Files(spark, path)
-    for file in [path] if files.is_file(path) else files.find(path, "[^._]*"):
-        if line := spark.read.text(literal_path(file)).where("value <> ''").select(split_tabs(F.col("value"))).first():
-            return line[0]
-    return []
-
-
-def _checked_names(header: list[str], required: Layout) -> list[str]:
+def _checked_names(header: list[str], required: Layout, file: str = "the location file") -> list[str]:
     names = [name.lower() for name in header]
     if "locnum" not in names:
-        raise SchemaError(f"the location file has no header that names {HEADER_MARK}")
-    require_columns(names, required, "the header of the location file")
+        raise SchemaError(f"{file} has no header that names {HEADER_MARK}")
+    require_columns(names, required, f"the header of {file}")
     if len(set(names)) < len(names):
-        raise SchemaError("the header of the location file names a column twice")
+        raise SchemaError(f"the header of {file} names a column twice")
     return names
 
 
@@ -171,7 +153,8 @@ def _parse_fields(lines: DataFrame, layout: Layout, null_texts: list[str]) -> Pa
         parsed = numbered.select(F.col("row_no").alias("line_no"), *values, "line_text")
     else:
         parsed = materialize(typed.selectExpr("line_no", *values, if_malformed))
+    number = [] if "line_no" in layout else ["line_no"]
     return ParsedLines(
-        parsed.where(F.col("line_text").isNull()).drop("line_text").toDF("line_no", *layout),
+        parsed.where(F.col("line_text").isNull()).select(*number, *values).toDF(*number, *layout),
         parsed.where(F.col("line_text").isNotNull()).select("line_no", "line_text"),
     )

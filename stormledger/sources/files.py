@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
+import os
 import re
+import sys
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
@@ -16,6 +19,10 @@ MOST_THREADS = 32
 # The names that a finished or interrupted write leaves in its folder.
 WRITTEN_BY_SPARK = r"part-.*|\w+=.*|_SUCCESS|_temporary|__magic.*|\.spark-staging.*|\..*\.crc"
 
+# The arguments of Linux's renameat2 that stand for plain paths, and for exchanging the two.
+AT_FDCWD = -100
+RENAME_EXCHANGE = 2
+
 
 class Files:
     """The file system that holds a path."""
@@ -25,6 +32,13 @@ class Files:
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def is_local(self) -> bool:
+        return self._system.getUri().getScheme() == "file"
+
+    def exists(self, path: str) -> bool:
+        return self._system.exists(self._path(path))
+
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._path(path))
 
@@ -38,6 +52,10 @@ class Files:
         listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
         return sorted(listing.split("\0"), key=natural_order)
 
+    def starting_with(self, path: str) -> list[str]:
+        """The files and folders beside a path whose names begin with its own, in natural order."""
+        return self.find(parent_folder(path), f"{literal_path(file_name(path))}*")
+
     def qualified(self, path: str) -> str:
         """The path in full, with its scheme."""
         return self._system.makeQualified(self._path(path)).toString()
@@ -60,6 +78,21 @@ class Files:
         with ThreadPoolExecutor(min(MOST_THREADS, 1 + len(targets) // MOVES_PER_THREAD)) as pool:
             list(pool.map(self._move, targets, targets.values()))
 
+    def exchange(self, first: str, second: str) -> bool:
+        """Swap two local folders in one step, if the system can. Returns whether it did."""
+        swap = getattr(ctypes.CDLL(None), "renameat2", None) if sys.platform == "linux" else None
+        one, other = (os.fsencode(self._path(path).toUri().getPath()) for path in (first, second))
+        return swap is not None and swap(AT_FDCWD, one, AT_FDCWD, other, RENAME_EXCHANGE) == 0
+
+    def make_folder(self, path: str) -> None:
+        """Create a folder that must not exist yet."""
+        if self.exists(path) or not self._system.mkdirs(self._path(path)):
+            raise OSError(f"could not create {path}")
+
+    def remove_tree(self, path: str) -> None:
+        """Remove a folder with all that is in it, if it is still there. Only for a folder that this job has made."""
+        self._system.delete(self._path(path), True)
+
     def remove_empty_folder(self, path: str) -> None:
         """Remove a folder; fails rather than remove anything inside it."""
         self._system.delete(self._path(path), False)
@@ -72,18 +105,20 @@ class Files:
             raise OSError(f"could not move {source} to {target}")
 
 
-def require_replaceable(spark: SparkSession, path: str, own_names: str | None = None) -> None:
+def require_replaceable(spark: SparkSession, path: str, own_names: str | None = None) -> bool:
     """Fail unless the path is free or holds only what an earlier write left, so that a slip destroys nothing else.
 
-    `own_names` is a pattern for files that the caller renames after writing them.
+    `own_names` is a pattern for files that the caller renames after writing them. Returns whether anything is there.
     """
     files = Files(spark, path)
     if files.is_file(path):
         raise FileExistsError(f"{path} is a file, and will not be replaced by a table")
     expected = f"{WRITTEN_BY_SPARK}|{own_names}" if own_names else WRITTEN_BY_SPARK
-    for name in map(file_name, files.find(path, "*")):
+    held = files.find(path, "*")
+    for name in map(file_name, held):
         if not re.fullmatch(expected, name):
             raise FileExistsError(f"{path} will not be replaced, because it holds {name}")
+    return bool(held)
 
 
 def literal_path(path: str) -> str:

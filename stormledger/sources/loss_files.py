@@ -29,9 +29,10 @@ READABLE_FROM = {
 }
 
 
-def is_readable(stored: T.DataType, target: str) -> bool:
-    """Whether a column of a loss row can be read from this type, given that its values fit."""
-    return ("date" if stored == T.DateType() else type_kind(stored)) in READABLE_FROM[target]
+def require_readable(name: str, stored: T.DataType, target: str) -> None:
+    """Fail unless a column can be read from its stored type, given that its values fit."""
+    if ("date" if stored == T.DateType() else type_kind(stored)) not in READABLE_FROM[target]:
+        raise SchemaError(f"{name} is stored as {stored.simpleString()}, but must be {target}")
 
 
 def read_losses(
@@ -56,8 +57,7 @@ def read_losses(
     def conformed(rows: DataFrame) -> DataFrame:
         stored = {field.name.lower(): field.dataType for field in rows.schema}
         for name in layout.keys() & stored.keys():
-            if not is_readable(stored[name], layout[name]):
-                raise SchemaError(f"{name} is stored as {stored[name].simpleString()}, but must be {layout[name]}")
+            require_readable(name, stored[name], layout[name])
         absent = {name: F.lit(None).cast(layout[name]) for name in somewhere.intersection(optional) - stored.keys()}
         filled = rows.withColumns(absent) if absent else rows
         return conform(filled, {name: kind for name, kind in layout.items() if name in stored or name in absent})

@@ -14,8 +14,9 @@ from stormledger.functions.dates import from_nanos
 from stormledger.layouts import Layout, ddl, quoted
 from stormledger.operators.tables import require_columns, union_shared
 from stormledger.session import SharedSetting, map_concurrently
-from stormledger.sources.files import Files, file_name, literal_path, parent_folder, require_replaceable
+from stormledger.sources.files import Files, file_name, literal_path, parent_folder
 from stormledger.sources.footers import NANOSECONDS, footer_schema, group_alike
+from stormledger.sources.publishing import replacing
 
 # A folder of Parquet files, a single file, or a list of files.
 ParquetSource = str | Sequence[str]
@@ -146,18 +147,17 @@ def write_parquet(
     partition_by: Sequence[str] = (),
     unit: str = MICROSECONDS,
     marker: bool = True,
-    own_names: str | None = None,
 ) -> None:
     """Write a table in place of the one at `path`, with timestamps in `unit`. `marker` adds a _SUCCESS file.
 
-    A folder that holds anything but such a table is refused; see `require_replaceable`.
+    The earlier table stays whole until the new one is, and is then retired; see `replacing`.
     """
-    require_replaceable(rows.sparkSession, path, own_names)
-    writer = rows.write.mode("overwrite").options(**WITHOUT_SIDE_FILES, partitionOverwriteMode="static")
+    writer = rows.write.mode("append").options(**WITHOUT_SIDE_FILES).partitionBy(*partition_by)
     writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", marker)
     has_timestamps = "timestamp" in dict(rows.dtypes).values()
-    with _timestamp_unit.held_at(rows.sparkSession, unit) if has_timestamps else nullcontext():
-        writer.partitionBy(*partition_by).parquet(path)
+    in_unit = _timestamp_unit.held_at(rows.sparkSession, unit) if has_timestamps else nullcontext()
+    with replacing(rows.sparkSession, path) as folder, in_unit:
+        writer.parquet(folder)
 
 
 def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), unit: str = MICROSECONDS) -> DataFrame:

@@ -7,16 +7,20 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormledger.layouts import EP_LOB, Layout, lower_case
+from stormledger.layouts import EP_LOB, REPORT_TABLES, Layout, lower_case
 from stormledger.operators.tables import conform
-from stormledger.sources.files import Files, parent_folder
+from stormledger.sources.file_tasks import rename_files
+from stormledger.sources.files import Files, file_name, parent_folder, require_replaceable
+from stormledger.sources.footers import footer_schema
 from stormledger.sources.parquet import MILLISECONDS, read_written, write_parquet
+from stormledger.sources.publishing import Publication, replacing
 
 REPORT_PREFIX = "REPORT"
 REPORT_CURRENCY = "EUR"
@@ -30,42 +34,55 @@ def report_name(country: Column, prefix: str = REPORT_PREFIX, currency: str = RE
 
 @dataclass(frozen=True)
 class Leaf:
-    """The folder of one table of a report. Writing it replaces whatever an earlier run left there."""
+    """The folder of one table of a report. Writing it replaces, as a whole, whatever an earlier run left there.
+
+    Its drafts and earlier issues lie in `output`, outside the report.
+    """
 
     path: str
     stem: str
+    output: str
 
     def write(self, rows: DataFrame, layout: Layout, report_names: bool = True) -> None:
         """Write one file per partition, numbered from 0, so that sorted rows stay sorted across files.
 
         Without `report_names` the files keep Spark's numbered names, which saves an object store a copy of each.
         """
-        self._replace(conform(rows, layout))
-        if report_names:
-            files = Files(rows.sparkSession, self.path)
-            files.move({part: self._file(number) for number, part in enumerate(files.find(self.path, "part-*"))})
+        spark = rows.sparkSession
+        with self._writing(conform(rows, layout)) as folder:
+            if report_names:
+                parts = Files(spark, folder).find(folder, "part-*")
+                rename_files(spark, {part: self._file(parent_folder(part), n) for n, part in enumerate(parts)})
 
     def write_split(self, rows: DataFrame, layout: Layout, file_no: Column, order: Sequence[Column]) -> None:
         """Write one sorted file for each value of `file_no`. Only for tables of which each file is small."""
         grouped = rows.withColumn("file_no", file_no).repartition("file_no").sortWithinPartitions("file_no", *order)
-        self._replace(conform(grouped, {**layout, "file_no": "bigint"}), ["file_no"])
-
-        files = Files(rows.sparkSession, self.path)
-        parts = files.find(self.path, "file_no=*/part-*")
-        files.move({part: self._file(int(parent_folder(part).rpartition("=")[2])) for part in parts})
-        for part in parts:
-            files.remove_empty_folder(parent_folder(part))
+        with self._writing(conform(grouped, {**layout, "file_no": "bigint"}), ["file_no"]) as folder:
+            files = Files(rows.sparkSession, folder)
+            parts = {part: parent_folder(part).rpartition("/file_no=") for part in files.find(folder, "*=*/part-*")}
+            rename_files(rows.sparkSession, {part: self._file(leaf, int(n)) for part, (leaf, _, n) in parts.items()})
+            for part in parts:
+                files.remove_empty_folder(parent_folder(part))
 
     def read(self, spark: SparkSession, layout: Layout) -> DataFrame:
         """The written table, under lower-case column names."""
         return read_written(spark, self.path, layout).toDF(*lower_case(layout))
 
-    def _replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def files(self, spark: SparkSession) -> dict[int, str]:
+        """The written files by their number."""
+        found = Files(spark, self.path).starting_with(f"{self.path}/{self.stem}_")
+        return {int(path.removesuffix(".parquet").rpartition("_")[2]): path for path in found}
+
+    @contextmanager
+    def _writing(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[str]:
+        """Write the rows, and hand their folder over for renaming before it takes the leaf's place."""
         numbered_files = rf"{re.escape(self.stem)}_-?[0-9]+\.parquet"
-        write_parquet(rows, self.path, partition_by, MILLISECONDS, marker=False, own_names=numbered_files)
+        with replacing(rows.sparkSession, self.path, numbered_files, f"{self.output}/.{self.stem}") as folder:
+            write_parquet(rows, folder, partition_by, MILLISECONDS, marker=False)
+            yield folder
 
-    def _file(self, number: int) -> str:
-        return f"{self.path}/{self.stem}_{number}.parquet"
+    def _file(self, folder: str, number: int) -> str:
+        return f"{folder}/{self.stem}_{number}.parquet"
 
 
 @dataclass(frozen=True)
@@ -73,6 +90,7 @@ class ReportFolder:
     """The place of one country's report below an output folder.
 
     `ep_lob_id` is how the exceedance files spell the id of a line; some recipients expect LobID.
+    `place` is where an issue lies while it is not under the report's name.
     """
 
     output: str
@@ -80,6 +98,7 @@ class ReportFolder:
     prefix: str = REPORT_PREFIX
     currency: str = REPORT_CURRENCY
     ep_lob_id: str = LOB_ID_SPELLINGS[0]
+    place: str | None = None
 
     def __post_init__(self) -> None:
         if re.search(r"[/\\:\x00-\x1f]", self.name):
@@ -87,6 +106,25 @@ class ReportFolder:
         if self.ep_lob_id not in LOB_ID_SPELLINGS:
             raise ValueError(f"the id of a line is spelled {' or '.join(LOB_ID_SPELLINGS)}, not {self.ep_lob_id!r}")
 
+    @classmethod
+    def published_at(cls, spark: SparkSession, path: str) -> ReportFolder:
+        """The report in a folder, with the names and the spelling that it was written with."""
+        files, place = Files(spark, path), Publication(spark, path).current()
+        name = re.fullmatch("([^_]*)_(.*)_([^_]*)_Losses", file_name(files.qualified(path)))
+        if not name or not files.find(place, "*/*/*/*.parquet"):
+            raise FileNotFoundError(f"there is no report in {path}")
+        prefix, country, currency = name.groups()
+        stored = [footer_schema(spark, file).names for file in files.find(place, "EP/Lob/*/*.parquet")[:1]]
+        spelling = next((word for names in stored for word in names if word in LOB_ID_SPELLINGS), LOB_ID_SPELLINGS[0])
+        return cls(parent_folder(files.qualified(path)), country, prefix, currency, spelling)
+
+    @contextmanager
+    def new_issue(self, spark: SparkSession) -> Iterator[ReportFolder]:
+        """An empty draft of the report, which replaces all of the published one at the end of the block."""
+        require_replaceable(spark, self.path, "|".join(kind for kind, _ in REPORT_TABLES))
+        with Publication(spark, self.path).draft() as draft:
+            yield replace(self, place=draft)
+
     @property
     def ep_lob_layout(self) -> Layout:
         return {self.ep_lob_id if name in LOB_ID_SPELLINGS else name: kind for name, kind in EP_LOB.items()}
@@ -97,10 +135,11 @@ class ReportFolder:
 
     @property
     def path(self) -> str:
-        return f"{self.output}/{self.name}"
+        return self.place or f"{self.output}/{self.name}"
 
     def leaf(self, kind: str, level: str, perspective: str) -> Leaf:
         return Leaf(
             path=f"{self.path}/{kind}/{level}/{perspective}",
             stem=f"{self.prefix}_{self.country}_{self.currency}_{kind}_{level}_{perspective}",
+            output=self.output,
         )

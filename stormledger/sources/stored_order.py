@@ -8,29 +8,68 @@ a file and identify a group; as in `number_rows`, `row_no` runs from 1 to `row_t
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stormledger.layouts import quoted
 from stormledger.operators.joins import BROADCAST_BYTES
-from stormledger.operators.tables import union_shared
+from stormledger.operators.tables import union_widened
 from stormledger.sources.files import natural_order
-from stormledger.sources.parquet import ParquetSource, read_by_layout
+from stormledger.sources.parquet import ParquetSource, stored_layouts
 from stormledger.workspace import materialize_and_measure
 
 # The column in which rows of text carry their file and the start of their split until they are numbered.
 SPLIT = "file_split"
 BYTES_PER_PIECE = 32
 
+GROUP_NO = "file_group_no"
+NUMBERS = ("row_no", "row_total", GROUP_NO)
+
+
+class FileGroup(NamedTuple):
+    """The columns that some files hold, how many such files there are, and one of them."""
+
+    columns: list[str]
+    file_count: int
+    example: str
+
+    def holds(self, column: str) -> bool:
+        return column.lower() in (beside_numbers(name).lower() for name in self.columns)
+
+
+class StoredTable(NamedTuple):
+    """The numbered rows of some files in all columns of any of them, and the record of which files hold which.
+
+    `GROUP_NO` is the place of a row's file among the `groups`. A row has null in a column that its file lacks.
+    """
+
+    rows: DataFrame
+    groups: list[FileGroup]
+
+    @property
+    def columns(self) -> list[str]:
+        return [name for name in self.rows.columns if name not in NUMBERS]
+
+    @property
+    def numbered(self) -> DataFrame:
+        return self.rows.drop(GROUP_NO)
+
+    @property
+    def gaps(self) -> dict[str, str]:
+        """The columns that not every file holds, each with one file that lacks it."""
+        return {name: group.example for name in self.columns for group in self.groups[::-1] if not group.holds(name)}
+
 
 def with_split(rows: DataFrame) -> DataFrame:
     """Add `SPLIT` to rows that come straight from a reader of text."""
     return rows.withColumn(SPLIT, F.concat_ws(" ", "_metadata.file_path", "_metadata.file_block_start"))
 
 
-def store_and_number(rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def store_and_number(rows: DataFrame) -> DataFrame:
     """Number rows `with_split` that have not been shuffled since.
 
     They are stored first, because another scan might split the files differently.
@@ -38,18 +77,38 @@ def store_and_number(rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     placed = rows.withColumns({"_piece": F.xxhash64(SPLIT), "_index": F.monotonically_increasing_id()})
     stored, splits = materialize_and_measure(placed, F.collect_set(F.struct("_piece", SPLIT)), without=[SPLIT])
     names = dict(splits)
+    return number_pieces(stored, order=lambda piece: natural_order(names[piece]))
+
+
+def number_pieces(stored: DataFrame, scope: Sequence[str] = (), order: Callable[[int], object] = int) -> DataFrame:
+    """Number stored rows that have consecutive values of `_index` within each `_piece`."""
     sizes = stored.groupBy("_piece", *scope).agg(F.min("_index"), F.count("*")).collect()
-    return _with_offsets(stored, sorted(sizes, key=lambda size: natural_order(names[size[0]])))
+    return _with_offsets(stored, sorted(sizes, key=lambda size: order(size[0])))
+
 
+def read_numbered_parquet(spark: SparkSession, source: ParquetSource) -> StoredTable:
+    """Read a source in its stored order. Parquet knows each row's place in its file, so nothing is stored.
 
-def read_numbered_parquet(spark: SparkSession, source: ParquetSource, scope: Sequence[str] = ()) -> DataFrame:
-    """`read_parquet` with numbered rows. Parquet knows each row's place in its file, so nothing is stored."""
-    place = {"_file": F.col("_metadata.file_path"), "_index": F.col("_metadata.row_index")}
-    rows = union_shared([part.withColumns(place) for part in read_by_layout(spark, source)])
-    rows = rows.withColumn("_piece", F.xxhash64("_file"))
-    sizes = rows.groupBy("_file", "_piece", *scope).agg(F.lit(0), F.count("*")).collect()
+    The rows are meant to be compared, so a time that is finer than Spark can hold fails the job.
+    """
+    layouts = stored_layouts(spark, source)
+
+    def placed(group_no: int) -> DataFrame:
+        part = layouts[group_no].read(spark, cut_nanos=False)
+        own = (f"{quoted(name)} AS {quoted(beside_numbers(name))}" for name in part.columns)
+        place = "_metadata.file_path AS _file", "_metadata.row_index AS _index", f"{group_no} AS {GROUP_NO}"
+        return part.selectExpr(*own, *place)
+
+    rows = union_widened(list(map(placed, range(len(layouts))))).withColumn("_piece", F.xxhash64("_file"))
+    sizes = rows.groupBy("_file", "_piece").agg(F.lit(0), F.count("*")).collect()
     in_order = sorted(sizes, key=lambda size: natural_order(size[0]))
-    return _with_offsets(rows.drop("_file"), [size[1:] for size in in_order])
+    groups = [FileGroup(layout.schema.names, len(layout.files), layout.files[0]) for layout in layouts]
+    return StoredTable(_with_offsets(rows.drop("_file"), [size[1:] for size in in_order]), groups)
+
+
+def beside_numbers(name: str) -> str:
+    """The name of a file's own column among numbered rows."""
+    return f"stored_{name}" if name.lower() in NUMBERS else name
 
 
 def _with_offsets(rows: DataFrame, pieces: Sequence[Sequence]) -> DataFrame:

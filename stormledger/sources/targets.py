@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from typing import NamedTuple, Protocol
 
 from py4j.java_gateway import JavaObject
@@ -17,7 +18,9 @@ from stormledger.functions.literals import literal_table
 from stormledger.layouts import Layout
 from stormledger.operators.tables import conform
 from stormledger.session import map_concurrently
+from stormledger.sources.files import Files, require_replaceable
 from stormledger.sources.parquet import read_written, save_table, write_parquet
+from stormledger.sources.publishing import Publication
 from stormledger.workspace import work_folder
 
 CATALOG_COLUMNS: Layout = {
@@ -28,6 +31,8 @@ CATALOG_COLUMNS: Layout = {
 }
 CATALOG_KEYS: Layout = {"table_name": "string", "column_name": "string", "referenced_table": "string"}
 
+RECORD_FILE = "_load.json"
+
 
 class Catalog(NamedTuple):
     """The tables of a target, as `CATALOG_COLUMNS` and `CATALOG_KEYS`. Only a foreign key names a table."""
@@ -36,6 +41,21 @@ class Catalog(NamedTuple):
     keys: DataFrame
 
 
+@dataclass(frozen=True)
+class LoadRecord:
+    """The settings of a load, which an update must keep to.
+
+    `last_position` is the highest that any location was ever given. It is noted by updates, after which the rows
+    may no longer show it.
+    """
+
+    peril: int
+    currency: str
+    shard_size: int
+    in_file_order: bool
+    last_position: int | None = None
+
+
 class Targets(Protocol):
     """A row of databases that together hold one portfolio, shard i in target i."""
 
@@ -43,7 +63,7 @@ class Targets(Protocol):
     def count(self) -> int | None:
         """How many targets there are, or None if they are made as needed."""
 
-    def replace(self, tables: Mapping[str, DataFrame]) -> None:
+    def replace(self, tables: Mapping[str, DataFrame], record: LoadRecord) -> None:
         """Make each target hold just the rows with its `shard` number; one without a shard is left empty."""
 
     def summarize(
@@ -54,20 +74,54 @@ class Targets(Protocol):
 
 @dataclass(frozen=True)
 class FolderTargets:
-    """Targets as Parquet folders, `<root>/<table>/shard=<i>`, all written in one job per table."""
+    """Targets as Parquet folders, `<root>/<table>/shard=<i>`.
+
+    The root is published as a whole, so a stop leaves all tables of all shards with either their old or their new
+    rows. Beside them, `RECORD_FILE` tells how they were loaded and which columns they have.
+    """
 
     root: str
     count: int | None = None
 
-    def replace(self, tables: Mapping[str, DataFrame]) -> None:
-        for name, rows in tables.items():
-            write_parquet(rows, f"{self.root}/{name}", ["shard"])
+    def replace(self, tables: Mapping[str, DataFrame], record: LoadRecord) -> None:
+        """Sharded tables that are not given are carried over. One without shards belongs to the rows it came with."""
+        spark = next(iter(tables.values())).sparkSession
+        held = self.tables(spark)
+        require_replaceable(spark, self.root, "|".join(map(re.escape, [RECORD_FILE, *held, *tables])))
+        tables = {name: rows for name, rows in held.items() if "shard" in rows.columns} | dict(tables)
+        described = {**asdict(record), "tables": {name: dict(rows.dtypes) for name, rows in tables.items()}}
+
+        with Publication(spark, self.root).draft() as draft:
+
+            def write(name: str) -> None:
+                write_parquet(tables[name], f"{draft}/{name}", ["shard"] if "shard" in tables[name].columns else [])
+
+            map_concurrently(spark, write, tables)
+            Files(spark, draft).write_text(f"{draft}/{RECORD_FILE}", json.dumps(described, indent=2))
+
+    def record(self, spark: SparkSession) -> LoadRecord:
+        """How the targets were loaded. Fails if they never were."""
+        _, described = self._published(spark)
+        if not described.pop("tables", None):
+            raise FileNotFoundError(f"nothing has been loaded into {self.root}")
+        return LoadRecord(**described)
+
+    def tables(self, spark: SparkSession) -> dict[str, DataFrame]:
+        """All tables that the targets hold, by name."""
+        root, described = self._published(spark)
+        layouts = described.get("tables", {})
+        return {name: read_written(spark, f"{root}/{name}", layout) for name, layout in layouts.items()}
 
     def summarize(
         self, spark: SparkSession, table: str, layout: Layout, summary: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
         return summary(read_written(spark, f"{self.root}/{table}", layout))
 
+    def _published(self, spark: SparkSession) -> tuple[str, dict]:
+        root, files = Publication(spark, self.root).current(), Files(spark, self.root)
+        path = f"{root}/{RECORD_FILE}"
+        return root, json.loads(files.read_text(path)) if files.is_file(path) else {}
+
 
 @dataclass(frozen=True)
 class JdbcTargets:
@@ -100,7 +154,8 @@ class JdbcTargets:
                 keys += [(table, name.upper(), parent) for name, parent in imported]
         return Catalog(literal_table(spark, columns, CATALOG_COLUMNS), literal_table(spark, keys, CATALOG_KEYS))
 
-    def replace(self, tables: Mapping[str, DataFrame]) -> None:
+    def replace(self, tables: Mapping[str, DataFrame], record: LoadRecord) -> None:
+        """The record is not kept: separate databases cannot change in one step, so they are never updated."""
         for name, rows in tables.items():
             _require_plain_names(name, *rows.columns)
         spark = next(iter(tables.values())).sparkSession

@@ -107,6 +107,11 @@ def write_file(path: Path, records: Iterable[dict | Sequence], layout: Layout =
     return str(path)
 
 
+def contents_of(folder: Path) -> dict[str, bytes]:
+    """Every file below a folder, hidden ones included."""
+    return {str(path.relative_to(folder)): path.read_bytes() for path in folder.rglob("*") if path.is_file()}
+
+
 def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows in their order, with timestamps as UTC times without a zone."""
     rows = rows.select(list(columns)) if columns else rows

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from stormledger import cli
+from stormledger.layouts import LOSS_ROW
 from stormledger.operators.location_changes import CHANGE
 from tests.support import data_dir, loss_row, tuples, write_file
 
@@ -67,10 +68,37 @@ def test_compare_files_and_check_extract(run, tmp_path):
     assert tuples(differences, "row_no", "verdict") == [(1, "over")]
 
 
-def test_load_exposure(run, tmp_path):
+def test_stack_files_and_cells(run):
+    assert tuples(run("stack-files @/gr @/gr").sort_by("row_no"), "Source") == [("File1",), ("File2",)]
+    with pytest.raises(SystemExit, match="differ in their shape"):
+        run("stack-files @/gu @/gr")
+    cells = run("compare-files @/gu @/gr --cells").sort_by("row_no")
+    assert tuples(cells, "column_name", "verdict") == [("loss", "differs"), (None, "left_only")]
+
+
+def test_reissue(run, tmp_path):
+    options = "--years 5 --samples 2 --method exact --return-periods 10 7 5"
+    run(f"report @/gu @/gr --output @/out {options}")
+    write_file(tmp_path / "resent/1.parquet", [loss_row(loss=9.0, delivery=1)], {**LOSS_ROW, "delivery": "int"})
+    figures = run(f"reissue @/gu @/gr --report @/out/REPORT_XA_EUR_Losses --resent-gross @/resent {options}")
+    assert ("EP", "Portfolio", "GR", None, "OEP", 10, 1, 1, 30.0, 9.0) in tuples(figures)
+    assert ("EP", "Portfolio", "GU", None, "OEP", 5, 1, 1, 40.0, 40.0) in tuples(figures)
+
+
+def test_apply_terms_and_check_values(run):
+    locations = f"{data_dir('sf0.001')}/locations.parquet"
+    paid = run(f"apply-terms @/gu {locations} --deductible 15 --location-limit 30 --output @/out")
+    assert sorted(tuples(paid, "insured_loss")) == [(25.0,), (30.0,)]
+    assert run("check-values @/gu").num_rows == 0
+
+
+def test_load_and_update_exposure(run, tmp_path):
     (tmp_path / "locations.txt").write_text("LOCNUM\tEQCV1VAL\tEQCV2VAL\tEQCV3VAL\n5\t1\t2\t3\n6\t1\t1\t1\n")
     held = run(f"load-exposure @/locations.txt --folders @/out {data_dir('sf0.001')} --rejects @/bad --shard-size 1")
     assert (1, "loccvg", 3, 4, 6, 6, 6, 3.0) in tuples(held)
+    write_file(tmp_path / "log/1.parquet", [(1, loss_row()["eventdate"], "delete", 5)], CHANGE)
+    rows = run(f"update-exposure @/log --folders @/out {data_dir('sf0.001')} --rejects @/unusable")
+    assert set(tuples(rows, "shard", "locid")) == {(1, 6)}
 
 
 @pytest.mark.usefixtures("run")

@@ -12,12 +12,15 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from stormledger.operators.coverages import unpivot_coverages
+from stormledger.operators.location_changes import CHANGE
 from stormledger.operators.locations import location_problems
 from stormledger.operators.tables import SchemaError
 from stormledger.operators.target_columns import FillRules, column_plan
-from stormledger.plans.exposure import Load, load_earthquake_details, load_exposure, load_location_file
+from stormledger.plans.exposure import Load, load_coverages, load_earthquake_details, load_exposure, load_location_file
+from stormledger.plans.exposure_update import update_exposure
+from stormledger.sources import targets as target_module
 from stormledger.sources.targets import CATALOG_COLUMNS, CATALOG_KEYS, Catalog, FolderTargets, JdbcTargets
-from tests.support import assert_same_rows, location_table, table, tuples
+from tests.support import assert_same_rows, contents_of, location_table, table, tuples
 
 TARGET_TABLES = {
     "loccvg": {
@@ -124,6 +127,95 @@ def test_a_load_that_cannot_succeed_writes_nothing(locations, load, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+def changes_of(spark, *changes: tuple):
+    """(id, day, locnum, value of every coverage); a change without a value deletes."""
+    rows = [
+        (change_id, datetime(2026, 1, day), "upsert" if values else "delete", locnum, *values * 6)
+        for change_id, day, locnum, *values in changes
+    ]
+    return table(spark, rows, CHANGE)
+
+
+def update(spark, load: Load, *changes: tuple) -> list[tuple]:
+    """The position, shard, number and building value of each location afterwards, which both tables agree on."""
+    rows = tuples(update_exposure(changes_of(spark, *changes), load.targets, load.catalog, f"{load.rejects}/unusable"))
+    buildings = sorted((row_id // 3 + 1, shard, locid, value) for _, row_id, shard, locid, n, value in rows if n == 1)
+    assert sorted(row[1:4] for row in rows if row[0] == "eqdet") == [row[:3] for row in buildings if load.peril == 1]
+    assert len(rows) == (5 - load.peril) * len(buildings)
+    return buildings
+
+
+@pytest.mark.parametrize("failing", ["loccvg", "eqdet"])
+def test_a_stop_never_leaves_one_table_new_beside_an_old_one(spark, locations, load, tmp_path, monkeypatch, failing):
+    load_exposure(locations, load)
+    before, write = contents_of(tmp_path / "targets"), target_module.write_parquet
+
+    def fail_on_one_table(rows, path: str, *options) -> None:
+        write(rows.where(f"assert_true({not path.endswith(failing)}, 'stopped') IS NULL"), path, *options)
+
+    with monkeypatch.context() as stopping:
+        stopping.setattr(target_module, "write_parquet", fail_on_one_table)
+        with pytest.raises(Exception, match="stopped"):
+            load_exposure(locations_numbered(spark, 77), load)
+        with pytest.raises(Exception, match="stopped"):
+            update(spark, load, (1, 1, 20), (2, 1, 77, 7.0))
+    assert contents_of(tmp_path / "targets") == before and not list(tmp_path.glob(".targets*"))
+    assert update(spark, load, (1, 1, 20), (2, 1, 77, 7.0)) == [(1, 0, 10, 10.0), (3, 1, 30, 30.0), (4, 1, 77, 7.0)]
+
+
+def test_loading_one_table_carries_the_other_over(spark, locations, load, tmp_path):
+    load_exposure(locations, load)
+    details = tuples(pq.read_table(tmp_path / "targets/eqdet"))
+    load_coverages(locations_numbered(spark, 77), load)
+    assert sorted(tuples(pq.read_table(tmp_path / "targets/eqdet"))) == sorted(details)
+    assert set(tuples(pq.read_table(tmp_path / "targets/loccvg"), "LOCID")) == {(77,)}
+
+
+def test_updates_keep_ids_and_never_use_a_position_again(spark, locations, load, tmp_path):
+    load_exposure(locations, load)
+    log = [(1, 5, 10, None), (2, 4, 10, 1.0), (3, 5, 99, 9.0), (4, 5, 15, 1.5), (5, 5, 20), (6, 5, 8), (7, 5, None)]
+    after_log = [(1, 0, 10, None), (3, 1, 30, 30.0), (4, 1, 15, 1.5), (5, 2, 99, 9.0)]
+    assert update(spark, load, *log) == after_log
+    assert tuples(pq.read_table(tmp_path / "targets/eqdet/shard=2")) == [(5, 99, *DETAIL_DEFAULTS)]
+    assert set(tuples(pq.read_table(tmp_path / "targets/loccvg"), "VALUECUR")) == {("CHF",)}
+    assert tuples(pq.read_table(tmp_path / "rejects/unusable"), "change_id", "reason") == [(7, "missing_locnum")]
+
+    # The same log again, and changes that are older than those applied, change nothing at all.
+    before = contents_of(tmp_path / "targets")
+    assert update(spark, load, *log[2:4], (8, 1, 10, 2.0), (9, 1, 20, 2.0)) == after_log
+    assert contents_of(tmp_path / "targets") == before
+
+    assert update(spark, load, (10, 6, 99)) == after_log[:-1]
+    assert update(spark, load, (11, 7, 20, 2.0)) == [*after_log[:-1], (6, 2, 20, 2.0)]
+
+    # A new load starts afresh.
+    load_exposure(locations, load)
+    assert update(spark, load, *log) == after_log
+
+
+def test_a_wind_load_is_updated_with_wind_values(spark, locations, load):
+    wind = replace(load, peril=2)
+    load_exposure(locations, wind)
+    assert update(spark, wind, (1, 1, 30), (2, 1, 10, 4.0), (3, 1, 5, 6.0))[::2] == [(1, 0, 10, 4.0), (4, 1, 5, 6.0)]
+
+
+def test_an_update_that_cannot_succeed_writes_nothing(spark, locations, load, tmp_path):
+    log = [(1, 1, 1, 1.0), (2, 1, 2, 1.0)]
+    with pytest.raises(FileNotFoundError, match="nothing has been loaded"):
+        update(spark, load, *log)
+    load_exposure(locations, replace(load, in_file_order=True))
+    with pytest.raises(ValueError, match="under a counter"):
+        update(spark, load, *log)
+    load_exposure(locations, load)
+    before = contents_of(tmp_path)
+    with pytest.raises(ValueError, match="fill 3 shards"):
+        update(spark, replace(load, targets=replace(load.targets, count=2)), *log)
+    narrower = load.catalog._replace(columns=load.catalog.columns.where("column_name <> 'DI'"))
+    with pytest.raises(SchemaError, match="no longer describes"):
+        update(spark, replace(load, catalog=narrower), *log)
+    assert contents_of(tmp_path) == before
+
+
 def test_unusable_perils_and_files_are_refused(locations):
     with pytest.raises(ValueError, match="peril"):
         unpivot_coverages(locations, 0)

@@ -12,6 +12,7 @@ from stormledger.layouts import PERIOD_EXTRACT
 from stormledger.operators import comparison
 from stormledger.operators.tables import SchemaError
 from stormledger.plans import reconciliation
+from stormledger.plans.cell_differences import differing_cells
 from stormledger.queries.reconciliation import compare_schemas
 from stormledger.sources.parquet import stored_schema
 from tests.support import assert_same_rows, loss_row, loss_table, results_on, scalable_plans, table, tuples, write_file
@@ -117,6 +118,55 @@ def test_identical_files_are_stacked_whatever_their_format(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize("other_loss", [1.0, 999.0])
+def test_a_column_that_one_file_lacks_fails_the_comparison(spark, tmp_path, caplog, other_loss):
+    for side, loss in (("left", 1.0), ("right", other_loss)):
+        write_file(tmp_path / side / "1.parquet", [(1, loss)], {"Id": "int", "Loss": "double"})
+        write_file(tmp_path / side / "2.parquet", [(2,)], {"Id": "int"})
+    check = reconciliation.compare_files(spark, f"{tmp_path}/left", f"{tmp_path}/right")
+    assert check.failed_check == "columns" and "left/2.parquet lacks the column Loss" in caplog.text
+    assert_same_rows(check.rows.select("row_no", "loss_difference"), [(1, 1 - other_loss), (2, None)])
+    with pytest.raises(SchemaError, match="2.parquet: Loss"):
+        reconciliation.reconcile_export(spark, f"{tmp_path}/left", "Loss", "unused", f"{tmp_path}/out")
+
+
+def test_each_differing_cell_is_listed_with_its_reason(spark, tmp_path):
+    (tmp_path / "left.tsv").mkdir()
+    text_file(tmp_path / "left.tsv", "1", "row_no\tloss\tat", "1\t5.25\t2026-01-10 00:00:01", "2\t\t")
+    text_file(tmp_path / "left.tsv", "2", "at\trow_no", "\t3", "\t4")
+    layout = {"At": "timestamp", "Loss": "decimal(18,2)", "row_no": "int"}
+    write_file(tmp_path / "right/1.parquet", [(loss_row()["eventdate"], Decimal("5.25"), 1)], layout)
+    write_file(tmp_path / "right/2.parquet", [(None, 2), (None, 9)], {"At": "timestamp", "row_no": "int"})
+    assert_same_rows(
+        differing_cells(spark, f"{tmp_path}/left.tsv", f"{tmp_path}/right"),
+        [
+            (1, "at", "2026-01-10 00:00:01", "2026-01-10 00:00:00", "differs"),
+            (2, "loss", None, None, "right_lacks"),
+            (3, "loss", None, None, "both_lack"),
+            (3, "stored_row_no", "3", "9", "differs"),
+            (4, None, None, None, "left_only"),
+        ],
+    )
+
+
+def test_times_that_differ_below_a_microsecond_are_not_called_identical(spark, tmp_path):
+    for nanos in (1000, 1001):
+        pq.write_table(pa.table({"at": pa.array([nanos], pa.timestamp("ns"))}), tmp_path / f"{nanos}.parquet")
+    assert reconciliation.compare_files(spark, *[f"{tmp_path}/1000.parquet"] * 2).identical
+    with pytest.raises(Exception, match="finer than a microsecond"):
+        reconciliation.compare_files(spark, f"{tmp_path}/1000.parquet", f"{tmp_path}/1001.parquet")
+
+
+def test_two_stored_files_are_stacked_with_their_source_only_if_identical(spark, tmp_path):
+    rows, layout = [("OEP", 2.0), ("AEP", None)], {"EPType": "string", "Loss": "double"}
+    first, second = (write_file(tmp_path / f"{step}.parquet", rows[::step], layout) for step in (1, -1))
+    stacked = reconciliation.stack_identical_files(spark, first, first).rows
+    assert stacked.columns == ["row_no", "Source", "EPType", "Loss", "Loss_Difference"]
+    assert_same_rows(stacked, [(n + 1, f"File{n // 2 + 1}", *rows[n % 2], None if n % 2 else 0.0) for n in range(4)])
+    no_rows, failed_check = reconciliation.stack_identical_files(spark, first, second)
+    assert no_rows.isEmpty() and failed_check == "values"
+
+
 def test_an_export_is_checked_line_by_line_against_an_extract(spark, tmp_path):
     export = text_file(tmp_path, "curve.csv", "PeriodId,Max_Loss", "4,100", "9,50", "2,7")
 

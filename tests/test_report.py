@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,12 +13,13 @@ import pytest
 from stormledger.layouts import LOSS_ROW
 from stormledger.operators.tables import SchemaError
 from stormledger.plans import report_tables
+from stormledger.plans.reissue import reissue_report
 from stormledger.plans.report import write_country_summaries, write_loss_report
 from stormledger.plans.report_check import compare_reports
 from stormledger.settings import DECIMAL_EP, EpMethod, Simulation
 from stormledger.sources.files import Files
 from stormledger.sources.report_files import ReportFolder
-from tests.support import assert_same_rows, loss_row, loss_table, scalable_plans, tuples, write_file
+from tests.support import assert_same_rows, contents_of, loss_row, loss_table, scalable_plans, tuples, write_file
 
 RUN = Simulation(years=5, samples=2)
 METHOD = EpMethod(targets=(5, 10, 2))
@@ -118,6 +120,44 @@ def test_a_run_after_a_stop_replaces_every_leaf(spark, written, tmp_path, monkey
     assert tuples(compare_reports(spark, str(report), str(tmp_path / NAME)), "agrees") == [(True,)] * 12
 
 
+def test_a_rerun_or_reissue_that_fails_halfway_leaves_the_old_report_whole(spark, written, tmp_path, monkeypatch):
+    inputs = [str(written[0].parents[1] / name) for name in ("gu", "gr")]
+    resent = [{**loss_row(loss=loss), "delivery": delivery} for loss, delivery in ((1.0, 1), (7.0, 2), (7.0, 2))]
+    resends = write_file(tmp_path / "resent.parquet", resent, {**LOSS_ROW, "delivery": "int"})
+    write_loss_report(spark, *inputs, f"{tmp_path}/out", RUN, method=METHOD, ep_lob_id="LobID")
+    report, before = tmp_path / "out" / NAME, contents_of(tmp_path / "out")
+
+    def reissue(gross: str | None = inputs[1]) -> dict:
+        figures = reissue_report(spark, str(report), inputs[0], gross, resends, simulation=RUN, method=METHOD)
+        return {row[:6]: row[6:] for row in tuples(figures)}
+
+    with monkeypatch.context() as stopping:
+        stopping.setattr(report_tables, "write_lob_stats", mock.Mock(side_effect=OSError("stopped")))
+        with pytest.raises(OSError, match="stopped"):
+            write_loss_report(spark, resends, None, f"{tmp_path}/out", RUN, method=METHOD)
+        with pytest.raises(OSError, match="stopped"):
+            reissue()
+    with pytest.raises(ValueError, match="without the gross input"):
+        reissue(gross=None)
+    assert contents_of(tmp_path / "out") == before
+
+    figures = reissue()
+    assert figures["PLT", "Portfolio", "GU", None, None, None] == (3, 1, 200.0, 14.0)
+    assert figures["PLT", "Portfolio", "GR", None, None, None] == (2, 2, 80.0, 80.0)
+    assert figures["EP", "Lob", "GU", "COM", "OEP", 10] == (1, 0, 40.0, None)
+    assert files_in(report) == [name for name in files_in(written[0]) if not name.endswith("EP_Lob_GU_2.parquet")]
+    assert "LobID" in leaf_file(report, "EP/Lob/GU", 1).column_names
+    assert {f"{NAME}/{name}": data for name, data in contents_of(tmp_path / f"out/.{NAME}.issue-1").items()} == before
+
+    remaining = {key: (rows, rows, amount, amount) for key, (_, rows, _, amount) in figures.items() if rows}
+    assert reissue() == remaining
+
+
+def test_only_a_published_report_can_be_reissued(spark, written, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no report"):
+        reissue_report(spark, str(tmp_path / NAME), str(written[0].parents[1] / "gu"), None, None)
+
+
 def test_comparing_reports_finds_other_amounts_spellings_and_missing_leaves(spark, written, tmp_path):
     report, _ = written
     stats = leaf_file(report, "STATS/Lob/GU")
@@ -172,7 +212,7 @@ def test_a_period_loss_table_on_its_own_is_sorted_and_replaced_without_renaming(
     rows = loss_table(spark, [loss_row(periodid=n, loss=float(n * 37 % 500)) for n in range(500)])
     for report_names in (True, False, False):
         report_tables.write_plt({"GU": rows}, ReportFolder(str(tmp_path), "XA"), "Lob", report_names)
-    files = [tmp_path / name for name in files_in(tmp_path)]
+    files = [tmp_path / NAME / name for name in files_in(tmp_path / NAME)]
     assert len(files) > 1 and all(file.name.startswith("part-") for file in files)
     assert pa.concat_tables(map(pq.read_table, files))["Loss"].to_pylist() == list(range(499, -1, -1))
 

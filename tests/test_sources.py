@@ -15,14 +15,8 @@ from stormledger.operators.losses import with_millisecond_dates
 from stormledger.operators.tables import SchemaError
 from stormledger.plans.intake import read_in_report_types
 from stormledger.session import map_concurrently, session_settings
-from stormledger.sources.delimited import (
-    parse_extract,
-    parse_location_file,
-    read_csv,
-    read_location_file_by_header,
-    scan_lines,
-    write_csv,
-)
+from stormledger.sources.csv_tables import read_csv, write_csv
+from stormledger.sources.delimited import parse_extract, parse_location_file, read_location_file_by_header, scan_lines
 from stormledger.sources.loss_files import read_losses
 from stormledger.sources.parquet import MICROSECONDS, MILLISECONDS, list_parquet_files, write_parquet
 from stormledger.sources.stored_order import read_numbered_parquet
@@ -202,7 +196,7 @@ def test_stored_rows_are_numbered_across_files_without_a_sort(spark, tmp_path):
     for name, values in (("2", range(3)), ("9", []), ("10", range(3, 900)), ("11", range(900, 905))):
         write_file(tmp_path / f"part_{name}.parquet", zip(values), {"value": "int" if name == "10" else "bigint"})
     with scalable_plans(spark) as plans:
-        assert_same_rows(read_numbered_parquet(spark, str(tmp_path)), [(n, n + 1, 905) for n in range(905)])
+        assert_same_rows(read_numbered_parquet(spark, str(tmp_path)).numbered, [(n, n + 1, 905) for n in range(905)])
     assert not any("rangepartitioning" in plan for plan in plans)
 
 

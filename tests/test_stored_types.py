@@ -12,13 +12,13 @@ from pyspark.sql import types as T
 
 from stormledger.functions.casts import cast_or_null
 from stormledger.layouts import LOSS_ROW, REPORT_ID
-from stormledger.plans.intake import read_in_report_types
+from stormledger.plans.intake import read_in_report_types, unfit_values
 from stormledger.plans.report import write_loss_report
 from stormledger.plans.report_check import compare_reports
 from stormledger.session import session_settings
 from stormledger.sources.loss_files import read_losses
 from stormledger.sources.parquet import read_parquet, stored_schema
-from tests.support import arrow_table, loss_row, plan_of, tuples
+from tests.support import arrow_table, assert_same_rows, loss_row, plan_of, tuples
 
 MOMENT = datetime(2026, 3, 8, 2, 30)
 MIDNIGHT = datetime(2026, 3, 8)
@@ -142,3 +142,17 @@ def test_an_amount_must_be_a_plain_finite_number(spark):
 def test_a_value_that_does_not_fit_is_named_in_the_failure(spark, tmp_path, column, value):
     with pytest.raises(Exception, match=f"does not fit .*: {value}"):
         read_in_report_types(spark, write_column(tmp_path / "a.parquet", column, pa.array([value]))).collect()
+
+
+def test_all_unfit_values_of_a_delivery_are_listed_with_their_place(spark, tmp_path):
+    write_column(tmp_path / "a.parquet", "eventid", pa.array([Decimal("1.00"), Decimal("1.50"), None]))
+    write_column(tmp_path / "b.parquet", "lossdate", pa.array(["2026-02-30", "2026-02-28", "soon"]))
+    write_column(tmp_path / "c.parquet", "eventdate", pa.array([MOMENT], pa.timestamp("ns")))
+    assert_same_rows(
+        unfit_values(spark, str(tmp_path)),
+        [
+            ("a.parquet", 1, "eventid", "decimal(3,2)", "1.50"),
+            ("b.parquet", 0, "lossdate", "string", "2026-02-30"),
+            ("b.parquet", 2, "lossdate", "string", "soon"),
+        ],
+    )
