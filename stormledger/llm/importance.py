@@ -7,11 +7,10 @@ log weights and keeping the k largest draws k documents without replacement, in
 
 from __future__ import annotations
 
-import math
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from string import punctuation
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +24,8 @@ from stormledger.operators.ordering import number_rows
 from stormledger.session import map_concurrently
 from stormledger.workspace import materialize_and_measure
 
+log = logging.getLogger(__name__)
+
 BUCKETS = 2**16
 PRIOR_COUNT = 5.0
 CHANCE_DEVIATIONS = 2.0
@@ -46,25 +47,22 @@ class ImportanceModel:
     log_ratios: np.ndarray
 
     def log_weight(self, text: Column) -> Column:
-        """The log importance weight of a whole text; 0 if it is empty."""
+        """The log importance weight of a whole text; null if it has no tokens."""
         units = np.rint(self.log_ratios / LOG_UNIT).astype(np.int64)
 
         def weigh(tokens: Tokens) -> np.ndarray:
             singles, pairs = _features(tokens, len(units))
-            return tokens.totals(units[singles] + units[pairs]) * LOG_UNIT
+            return np.where(tokens.counts() > 0, tokens.totals(units[singles] + units[pairs]) * LOG_UNIT, np.nan)
 
         @F.arrow_udf("double")
         def log_weight(texts: pa.Array) -> pa.Array:
-            return pa.array(np.concatenate([weigh(tokens) for tokens in _tokenised(texts)]))
+            return pa.array(np.concatenate([weigh(tokens) for tokens in _tokenised(texts)]), from_pandas=True)
 
         return log_weight(text)
 
 
-class SampleShare(NamedTuple):
-    """Bounds on the share of the rows to draw. Within them, as many are drawn as have more than negligible weight."""
-
-    least: float
-    most: float
+class EmptyTarget(ValueError):
+    """There is no text to resample towards."""
 
 
 def fit_importance(
@@ -74,9 +72,11 @@ def fit_importance(
 
     The target model is smoothed towards the raw one. Any sample strays from the raw proportions, by
     chance and by its mix of languages and topics, so a count only departs from them by what exceeds two
-    standard deviations plus the share `tolerance`. With an empty table all weights are 1.
+    standard deviations plus the share `tolerance`. A target without text is refused.
     """
     in_target, in_raw = map_concurrently(raw.sparkSession, lambda docs: _count_features(docs, buckets), [target, raw])
+    if not in_target.any():
+        raise EmptyTarget("the target has no text to resample towards")
     raw_model = in_raw * (in_target.sum() / max(in_raw.sum(), 1)) + PRIOR_COUNT
     excess = in_target + PRIOR_COUNT - raw_model
     allowance = CHANCE_DEVIATIONS * np.sqrt(raw_model) + tolerance * raw_model
@@ -84,52 +84,52 @@ def fit_importance(
     return ImportanceModel(np.log(target_model / target_model.sum()) - np.log(raw_model / raw_model.sum()))
 
 
-def fit_to_labels(docs: DataFrame, labels: DataFrame) -> tuple[ImportanceModel, SampleShare]:
-    """A model whose target is the documents labelled with `quality` 1, and bounds on the share of such documents.
+def fit_to_labels(docs: DataFrame, labels: DataFrame) -> ImportanceModel:
+    """A model whose target is the documents labelled with `quality` 1. How many are labelled otherwise plays no part.
 
-    The bounds lie three standard errors around their share of the labelled ones, and are 1 without any
-    label. Null labels and those of absent documents are ignored; of contradicting ones the lowest counts.
+    Null labels and those of absent documents are ignored; of contradicting ones the lowest counts. If that leaves
+    no target text, nothing can be judged: a warning is logged, and all weights are 1.
     """
-    known = labels.where(F.col("quality").isNotNull()).groupBy("doc_id").agg((F.min("quality") == 1).alias("is_good"))
-    labelled = lookup(docs.select("doc_id", "text"), known, "doc_id")
-    good, total = labelled.agg(F.count_if("is_good"), F.count("*")).first()
-    share = good / total if total else 1.0
-    margin = 3 * math.sqrt(share * (1 - share) / max(total, 1))
-    bounds = SampleShare(max(share - margin, 0.0), min(share + margin, 1.0))
-    return fit_importance(labelled.where("is_good"), docs), bounds
+    good = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).where(F.col("quality") == 1)
+    try:
+        return fit_importance(lookup(docs.select("doc_id", "text"), good.select("doc_id"), "doc_id"), docs)
+    except EmptyTarget:
+        log.warning("no text is labelled good, so the documents are not filtered by quality")
+        return ImportanceModel(np.zeros(BUCKETS))
 
 
-def resample(docs: DataFrame, model: ImportanceModel, share: SampleShare, seed: int = 0) -> DataFrame:
+def resample(docs: DataFrame, model: ImportanceModel, share: float | None = None, seed: int = 0) -> DataFrame:
     """`doc_id`, `log_weight`, `sample_key` (the log weight plus Gumbel noise) and `kept` for every row.
 
-    The k largest keys are kept, with k as `share` decides. The noise is a hash of seed, id and text, so
-    a rerun draws the same sample. Repeated rows tie, and a tie with the k-th key is kept. Null and empty
-    texts have weight 1. Other columns are ignored.
+    The k largest keys are kept. k is the given `share` of the rows that have a key, and by default the number of
+    rows with more than negligible weight. The noise is a hash of seed, id and text, so a rerun draws the same
+    sample. Repeated rows tie, and a tie with the k-th key is kept. Null, empty and blank texts have no weight and
+    no key, and are never kept. Other columns are ignored.
     """
     return _draw(docs, model, share, seed).select("identity.doc_id", "log_weight", "sample_key", "kept")
 
 
-def keep_resampled(docs: DataFrame, model: ImportanceModel, share: SampleShare, seed: int = 0) -> DataFrame:
+def keep_resampled(docs: DataFrame, model: ImportanceModel, share: float | None = None, seed: int = 0) -> DataFrame:
     """The rows that `resample` keeps, unchanged."""
     return without(docs, _draw(docs, model, share, seed).where(~F.col("kept")).select("identity"))
 
 
-def _draw(docs: DataFrame, model: ImportanceModel, share: SampleShare, seed: int) -> DataFrame:
-    if not 0 <= share.least <= share.most <= 1:
-        raise ValueError(f"the bounds of a share must rise from 0 to 1 at most, not {share}")
+def _draw(docs: DataFrame, model: ImportanceModel, share: float | None, seed: int) -> DataFrame:
+    if share is not None and not 0 <= share <= 1:
+        raise ValueError(f"the share to draw must be from 0 to 1, not {share}")
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "identity"), 12) + 0.5) / 2.0**52
     weighed = docs.select(identity().alias("identity"), model.log_weight(text_or_empty()).alias("log_weight"))
     keyed, (rows, weighty) = materialize_and_measure(
         weighed.withColumn("sample_key", F.col("log_weight") - F.log(-F.log(uniform))),
-        F.array(F.count("*"), F.count_if(F.col("log_weight") > NEGLIGIBLE_LOG_WEIGHT)),
+        F.array(F.count("log_weight"), F.count_if(F.col("log_weight") > NEGLIGIBLE_LOG_WEIGHT)),
     )
 
-    sample_size = round(min(max(weighty, share.least * rows), share.most * rows))
+    sample_size = weighty if share is None else round(share * rows)
     if sample_size == 0:
         return keyed.withColumn("kept", F.lit(False))
     keys = keyed.select("sample_key", F.monotonically_increasing_id().alias("place"))
     (last,) = number_rows(keys, [F.desc("sample_key"), "place"]).where(F.col("row_no") == sample_size).collect()
-    return keyed.withColumn("kept", F.col("sample_key") >= last.sample_key)
+    return keyed.withColumn("kept", F.coalesce(F.col("sample_key") >= last.sample_key, F.lit(False)))
 
 
 def _tokenised(texts: pa.Array) -> Iterator[Tokens]:

@@ -87,9 +87,9 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's importance weight towards those labelled good, and whether a sample of their share has it."""
+    """Each document's importance weight towards those labelled good, and whether it is drawn."""
     docs = read_table(spark, folder, "documents")
-    return resample(docs, *fit_to_labels(docs, read_table(spark, folder, "labels")))
+    return resample(docs, fit_to_labels(docs, read_table(spark, folder, "labels")))
 
 
 def simhash_near_dedup(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,8 @@ import zlib
 from collections import Counter, defaultdict
 from collections.abc import Sequence
 from hashlib import sha256
-from itertools import groupby
+from itertools import groupby, pairwise
+from string import punctuation
 
 import xxhash
 
@@ -243,3 +244,61 @@ def target_sample(
     for rank, row in enumerate(eligible[: percent * len(eligible) // 100], 1):
         row[-1] = rank
     return list(map(tuple, rows))
+
+
+def log_weights(texts: Sequence[str | None], target: Sequence[str], buckets: int) -> list[float | None]:
+    """The log importance weight of each text, with the texts themselves as the raw corpus."""
+    marks, multiplier = re.escape(punctuation), 0x9E3779B97F4A7C15
+
+    def features(text: str | None) -> list[int]:
+        tokens = re.findall(rf"[{marks}]+|[^{marks}\x20\x09-\x0D]+", text or "")
+        hashes = [int.from_bytes(xxhash.xxh3_128_digest(token.encode())[:8], "little") for token in tokens]
+        pairs = [1 if a == b else (a * multiplier + b) % 2**64 for a, b in pairwise([0, *hashes])]
+        mixed = [(pair ^ pair >> 32) * multiplier % 2**64 for pair in pairs]
+        return [(value >> 32) * buckets >> 32 for value in hashes + [value ^ value >> 29 for value in mixed]]
+
+    raw, wanted = (Counter(bucket for text in table for bucket in features(text)) for table in (texts, target))
+    expected, smoothed = [raw[bucket] * wanted.total() / raw.total() + 5 for bucket in range(buckets)], []
+    for bucket, mean in enumerate(expected):
+        excess = wanted[bucket] + 5 - mean
+        smoothed.append(mean + math.copysign(max(abs(excess) - 2 * math.sqrt(mean) - mean / 4, 0), excess))
+    ratios = [math.log(count / sum(smoothed) / (mean / sum(expected))) for count, mean in zip(smoothed, expected)]
+    return [sum(ratios[bucket] for bucket in own) if own else None for own in map(features, texts)]
+
+
+def randomness_grade(token: str, encodings: dict[str, str]) -> tuple[str, int]:
+    """The stratum of a token, and the grade of the four tests' combined p-value."""
+    name, letters = next((name, letters) for name, letters in encodings.items() if set(token) <= set(letters))
+    size, steps = len(letters), len(token) - 1
+
+    def normal_tail(z: float) -> float:
+        beyond = math.exp(-z * z / 2) / math.sqrt(2 * math.pi) / (0.661 * abs(z) + 0.339 * math.sqrt(z * z + 5.51))
+        return beyond if z >= 0 else 1 - beyond
+
+    def uniformity(kind) -> float:
+        seen, shares = Counter(map(kind, token)), Counter(map(kind, letters))
+        statistic = sum((seen[k] - len(token) * n / size) ** 2 / (len(token) * n / size) for k, n in shares.items())
+        variance = 2 / 9 / (len(shares) - 1)
+        return normal_tail((math.cbrt(statistic / (len(shares) - 1)) - 1 + variance) / math.sqrt(variance))
+
+    products = [a * b for a, b in pairwise(letters.index(symbol) - (size - 1) / 2 for symbol in token)]
+    p_values = [
+        uniformity(str),
+        uniformity(lambda symbol: (symbol.islower(), symbol.isupper())),
+        2 * normal_tail(abs(2 * sum(value < 0 for value in products) - steps) / math.sqrt(steps)),
+        2 * normal_tail(abs(sum(products)) / ((size * size - 1) / 12) / math.sqrt(steps)),
+    ]
+    return f"{name}/{int(2 * math.log2(len(token)))}", int(-16 * math.log2(max(min(4 * min(p_values), 1), 2**-64)))
+
+
+def dismissal_cuts(graded: Sequence[tuple[str, int]], dismissed: float, reported: float) -> dict[str, int]:
+    """The lowest grade of each stratum at which tokens are significantly not random, or too many to be so."""
+    cuts = {}
+    for stratum, grade in sorted(graded, reverse=True):
+        p_values, own = [2 ** (-other / 16) for name, other in graded if name == stratum], 2 ** (-grade / 16)
+        clear = sum(p > 0.1 for p in p_values)
+        random_ones = (clear + math.sqrt(clear) + 1) / 0.9 * (1 - own)
+        is_excess = own <= 0.1 and random_ones < (1 - reported) * sum(p >= own for p in p_values)
+        if is_excess or own <= dismissed * sum(p <= own for p in p_values) / len(p_values):
+            cuts[stratum] = grade
+    return cuts

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stormledger.llm.importance import ImportanceModel, SampleShare, fit_to_labels, keep_resampled, resample
+from stormledger.llm.importance import ImportanceModel, fit_importance, fit_to_labels, keep_resampled, resample
 from stormledger.llm.repetition import QualityLimits, apply_quality_rules
 from tests.llm import brute_force
 from tests.llm.corpus import (
@@ -20,7 +20,7 @@ from tests.llm.corpus import (
     prose,
     with_clashing_columns,
 )
-from tests.support import data_dir, table
+from tests.support import assert_same_rows, data_dir, table
 
 LABELS = {"doc_id": "bigint", "quality": "int"}
 
@@ -52,10 +52,12 @@ def test_each_rule_names_its_own_fault(spark):
     assert_same(judged.select("doc_id", "failed_rules", "base_failed", "kept").collect(), expected)
 
 
-def test_held_out_documents_are_classified_well(spark):
+@pytest.mark.parametrize("given", ["true", "quality = 0 OR doc_id % 6 = 0", "quality = 1"])
+def test_held_out_documents_are_classified_well_from_uniform_balanced_or_only_good_labels(spark, given):
     docs, labels = (spark.read.parquet(f"{data_dir('sf0.1')}/{name}.parquet") for name in ("documents", "labels"))
     held_out = F.xxhash64("doc_id") % 2 == 0
-    verdicts = resample(docs, *fit_to_labels(docs, labels.where(~held_out))).join(labels.where(held_out), "doc_id")
+    model = fit_to_labels(docs, labels.where(~held_out).where(given))
+    verdicts = resample(docs, model).join(labels.where(held_out), "doc_id")
     kept = dict(verdicts.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.99 and kept[0] < 0.05
 
@@ -63,14 +65,31 @@ def test_held_out_documents_are_classified_well(spark):
 def test_documents_are_drawn_in_proportion_to_their_weights(spark):
     # A token and its pair are two features, so each word triples the weight.
     model = ImportanceModel(np.full(16, np.log(3) / 2))
-    docs = spark.range(40_000).select(F.col("id").alias("doc_id"), F.expr("repeat('word ', id % 2) AS text"))
-    drawn = resample(docs, model, SampleShare(0.025, 0.025)).where("kept").collect()
+    docs = spark.range(40_000).select(F.col("id").alias("doc_id"), F.expr("repeat('word ', 1 + id % 2) AS text"))
+    drawn = resample(docs, model, share=0.025).where("kept").collect()
     assert len(drawn) == 1000
     assert np.mean([row.doc_id % 2 for row in drawn]) == pytest.approx(0.75, abs=0.04)
-    assert_same(resample(docs.repartition(3), model, SampleShare(0.025, 0.025)).where("kept").collect(), drawn)
+    assert_same(resample(docs.repartition(3), model, share=0.025).where("kept").collect(), drawn)
 
 
-def test_odd_rows_stay_while_junk_goes(spark):
+@pytest.mark.parametrize("share", [None, 0.3])
+def test_weights_and_the_sample_equal_a_plain_version(spark, share):
+    random = Random(9)
+    target = [(n, prose(random, 80)) for n in range(100, 160)]
+    # Deliberately corrupted for the test, each text a little more.
+    rows = [*odd_documents(500), *target, *((200 + n, prose(random, 80).replace(" ", "!? ", n)) for n in range(60))]
+    docs = documents(spark, rows)
+    found = resample(docs, fit_importance(documents(spark, target), docs, buckets=512), share).collect()
+    weights = brute_force.log_weights([text for _, text in rows], [text for _, text in target], 512)
+    assert_same_rows([row[:2] for row in found], [(doc_id, w) for (doc_id, _), w in zip(rows, weights)], margin=1e-4)
+
+    weights = [weight for weight in weights if weight is not None]
+    k = sum(weight > -3 for weight in weights) if share is None else round(share * len(weights))
+    top_keys = sorted(row.sample_key for row in found if row.log_weight is not None)[-k:]
+    assert 0 < k < len(weights) and all(row.kept == (row.sample_key in top_keys) for row in found)
+
+
+def test_odd_rows_stay_while_junk_and_blank_texts_go(spark):
     random = Random(8)
     good = [*odd_documents(5000), *((n, prose(random, 150)) for n in range(100, 260))]
     # Deliberately corrupted for the test.
@@ -78,12 +97,16 @@ def test_odd_rows_stay_while_junk_goes(spark):
     junk += [junk[0], (None, junk[1][1]), (5, junk[2][1])]
     labels = [*((n, 1) for n in range(100, 200)), *((n, 0) for n in range(300, 320)), (300, 1), (1, None), (999, 1)]
     docs = with_clashing_columns(documents(spark, good + junk))
-    kept = keep_resampled(docs, *fit_to_labels(docs, table(spark, labels, LABELS)))
-    assert_same(kept.select("doc_id", "text").collect(), [row for row in good if row[0] != STAMMERING])
+    kept = keep_resampled(docs, fit_to_labels(docs, table(spark, labels, LABELS)))
+    staying = [(doc_id, text) for doc_id, text in good if doc_id != STAMMERING and brute_force.words_of(text)]
+    assert_same(kept.select("doc_id", "text").collect(), staying)
     assert_columns_carried(kept, docs)
 
 
-@pytest.mark.parametrize(("rows", "labels", "kept"), [(0, [(1, 1)], 0), (13, [], 13), (13, [(4, 0)], 0)])
-def test_empty_tables_and_one_sided_labels(spark, rows, labels, kept):
+@pytest.mark.parametrize(("rows", "labels", "kept"), [(0, [(1, 1)], 0), (13, [], 9), (13, [(4, 0)], 9)])
+def test_without_a_good_text_no_text_is_judged(spark, caplog, rows, labels, kept):
     docs = documents(spark, odd_documents(10)[:rows])
-    assert keep_resampled(docs, *fit_to_labels(docs, table(spark, labels, LABELS))).count() == kept
+    assert keep_resampled(docs, fit_to_labels(docs, table(spark, labels, LABELS))).count() == kept
+    assert "no text is labelled good" in caplog.text
+    with pytest.raises(ValueError, match="the target has no text"):
+        fit_importance(docs.where("doc_id = 3"), docs)
