@@ -16,13 +16,18 @@ from pyspark.sql import functions as F
 from stormledger.llm.documents import attach, identity, text_or_empty, with_text, without
 from stormledger.llm.expressions import array_sum, indices, join_around, merge_spans, span
 from stormledger.operators.joins import Dimension
-from stormledger.operators.tables import unused_name
+from stormledger.operators.ordering import number_rows
+from stormledger.operators.tables import union_all, unused_name
+from stormledger.workspace import materialize, materialize_and_measure
 
 # The ASCII characters other than letters and digits. Java matches a list of them faster than it does ranges.
 SEPARATORS = "".join(f"\\x{code:02x}" for code in range(128) if not chr(code).isalnum())
 WORD = f"[^{SEPARATORS}]+"
 WINDOW_WORDS = 10
 
+# The most hashes that are broadcast at once, which take 64 MB as rows.
+HASHES_PER_SCAN = 4_000_000
+
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """Add `n_words`, `hit_spans`, `n_hit`, `items` and `contaminated`, given a benchmark of `item_id` and `text`.
@@ -32,8 +37,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     `items` the distinct ids of the items concerned, in order.
 
     Null and empty texts have no words, so such documents are clean and such items match nothing. An item
-    without an id hits words but is not listed. Every row is judged on its own text. A benchmark that is
-    measured to be too large for a broadcast is joined by a salted shuffle.
+    without an id hits words but is not listed. Every row is judged on its own text. The documents are
+    scanned once for every `HASHES_PER_SCAN` windows of the benchmark; at any size, only hits leave the scan.
     """
     name, hits = unused_name(docs, "hits"), _hits(docs, benchmark, window_words)
     found = attach(docs, hits.select("identity", F.struct("hit_spans", "items")), name)
@@ -79,15 +84,21 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame
         raise ValueError(f"window_words must be positive, not {window_words}")
     windows = Dimension.of(_benchmark_windows(benchmark, window_words))
     whole_hash = window_hash(F.col("window"), F.lit(0), F.size("window"), window_words)
-    hashes = Dimension.of(windows.rows.select(whole_hash.alias("hash")))
+    slices = _slices(windows.rows.select(whole_hash.alias("hash")).distinct())
     lengths = sorted(windows.rows.agg(F.collect_set(F.size("window"))).first()[0]) or [window_words]
 
-    scanned = _document_windows(docs, lengths)
-    if hashes.is_small:
-        scanned = hashes.join(scanned, "hash", "left_semi")
-    # Being generated keeps the words of a window from being cut out before its hash has been looked up.
-    window = F.explode(F.array(F.slice("words", F.col("start") + 1, "length"))).alias("window")
-    verified = windows.join(scanned.select("identity", "start", window), "window")
+    def looked_up(hashes: DataFrame) -> DataFrame:
+        scanned = _document_windows(docs, lengths).join(F.broadcast(hashes), "hash", "left_semi")
+        # Being generated keeps the words of a window from being cut out before its hash has been looked up.
+        window = F.explode(F.array(F.slice("words", F.col("start") + 1, "length"))).alias("window")
+        return scanned.select("identity", "start", window)
+
+    if len(slices) == 1 and windows.is_small:
+        candidates = looked_up(*slices)
+    else:
+        # Stored, so that one slice is broadcast at a time and the search for hot windows needs no further scan.
+        candidates = union_all(materialize(looked_up(hashes)) for hashes in slices)
+    verified = windows.join(candidates, "window")
     gathered = verified.groupBy("identity").agg(
         F.collect_set(span(F.col("start"), F.col("start") + F.size("window"))).alias("spans"),
         F.collect_set("items").alias("items"),
@@ -96,6 +107,15 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame
     return gathered.select("identity", merge_spans(F.col("spans")).alias("hit_spans"), items.alias("items"))
 
 
+def _slices(hashes: DataFrame) -> list[DataFrame]:
+    """Distinct hashes as tables of at most `HASHES_PER_SCAN` each."""
+    stored, count = materialize_and_measure(hashes, F.count("*"))
+    if count <= HASHES_PER_SCAN:
+        return [stored]
+    numbered, firsts = number_rows(stored, ["hash"]), range(1, count + 1, HASHES_PER_SCAN)
+    return [numbered.where(F.col("row_no").between(n, n + HASHES_PER_SCAN - 1)).select("hash") for n in firsts]
+
+
 def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     items = benchmark.select("item_id", normalised_words(text_or_empty()).alias("words")).where(F.size("words") > 0)
     start = F.explode(F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1))))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stormledger.llm import decontamination
 from stormledger.llm.decontamination import cut_contaminated, drop_contaminated, find_contamination
 from stormledger.operators import joins
+from stormledger.session import session_settings
 from tests.llm import brute_force
 from tests.llm.corpus import assert_columns_carried, assert_same, documents, odd_documents, with_clashing_columns
 from tests.support import scalable_plans
@@ -54,7 +55,11 @@ def test_hits_match_brute_force_without_any_python(spark):
 def test_a_benchmark_too_large_to_broadcast_gives_the_same_hits(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 100)
-    assert_found_exactly(spark, ROWS)
+    monkeypatch.setattr(decontamination, "HASHES_PER_SCAN", 30)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), scalable_plans(spark) as plans:
+        assert_found_exactly(spark, ROWS)
+    scans = [plan for plan in plans if "LeftSemi" in plan]
+    assert len(scans) == 3 and not any("hashpartitioning" in plan for plan in scans)
 
 
 def test_clashing_hashes_are_caught_by_verification(spark, monkeypatch):
