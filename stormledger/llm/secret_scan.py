@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stormledger.functions.literals import literal
 from stormledger.llm.documents import text_or_empty, with_fields, with_text
-from stormledger.llm.expressions import join_around, let, match_spans, merge_spans
+from stormledger.llm.expressions import join_around, let, match_spans, merge_spans, span
 from stormledger.llm.randomness import ErrorRates, assess, dismissal_grades
 
 # For each kind its pattern, and the group that must have at least so many characters.
@@ -22,15 +22,20 @@ RANDOM = "random"
 KINDS = (*PATTERNS, RANDOM)
 
 # In fewer characters the tests cannot tell a key from a name.
-TOKEN = "[A-Za-z0-9+/_-]{20,}"
+SHORTEST_KEY = 20
+TOKEN = f"[A-Za-z0-9+/_-]{{{SHORTEST_KEY},}}"
+
+# A key may be glued to a path or a prefix. So these runs within a token are tested too, and what follows its words.
+KEY_RUNS = [f"[A-Za-z0-9{others}]{{{SHORTEST_KEY},}}" for others in ("", "+/", "_-")]
+LEADING_WORDS = r"\A(?:[a-z]*+[0-9]?[/_-])*+"
 
 
 def scan_secrets(docs: DataFrame, rates: ErrorRates = ErrorRates()) -> DataFrame:
     """Add `secrets`: spans of code points (`kind`, `start`, `end`), ordered by start and then as in `KINDS`.
 
     Each of the `PATTERNS` gives its whole leftmost non-overlapping matches, except the too short ones.
-    Kind `random` is any token of 20 or more characters, among them a letter and a digit, that passes
-    the tests of `randomness`. Spans of different kinds may overlap.
+    Kind `random` is any token, or part of one, of 20 or more characters, among them a letter and a digit,
+    that passes the tests of `randomness`. Spans of different kinds may overlap.
 
     A first pass over all texts sets the cuts for those tests, so a borderline token can fare differently
     in another corpus. Each distinct token counts once in it, so repeated rows change nothing. Null and
@@ -53,20 +58,50 @@ def _is_mixed(token: Column) -> Column:
     return token.rlike("[0-9]") & token.rlike("[A-Za-z]")
 
 
+def _piece(token: Column, part: Column) -> Column:
+    return F.substring(token, part["start"] + 1, part["end"] - part["start"])
+
+
+def _testable_parts(token: Column) -> Column:
+    """The distinct spans within a token that might be a key, the whole of it included."""
+    after_words = F.length(F.regexp_extract(token, LEADING_WORDS, 0))
+    tails = F.array(*(span(start, F.length(token)) for start in (F.lit(0), after_words)))
+    runs = [match_spans(token, pattern, _is_mixed) for pattern in KEY_RUNS]
+    parts = F.array_distinct(F.when(token.rlike("[+/_-]"), F.concat(tails, *runs)).otherwise(tails))
+    return F.filter(parts, lambda part: (part["end"] - part["start"] >= SHORTEST_KEY) & _is_mixed(_piece(token, part)))
+
+
+def _random_spans(text: Column, passes: Callable[[Column], Column]) -> Column:
+    """The stretches of a text that are covered by parts of tokens whose assessment passes."""
+
+    def within(token: Column, place: Column) -> Column:
+        def is_random(part: Column) -> Column:
+            return let(_piece(token, part), lambda piece: let(assess(piece), passes))
+
+        stretches, origin = merge_spans(F.filter(_testable_parts(token), is_random)), place["start"]
+        return F.transform(stretches, lambda part: span(origin + part["start"], origin + part["end"]))
+
+    def in_tokens(places: Column) -> Column:
+        tokens = F.filter(F.regexp_extract_all(text, F.lit(TOKEN), 0), _is_mixed)
+        return F.when(F.size(places) > 0, F.flatten(F.zip_with(tokens, places, within))).otherwise(F.array())
+
+    return let(match_spans(text, TOKEN, _is_mixed), in_tokens)
+
+
 def _cuts(docs: DataFrame, rates: ErrorRates) -> dict[str, int]:
     """The dismissal grade of each stratum. There are a few hundred strata at most, whatever the corpus."""
     tokens = docs.select(F.explode(F.regexp_extract_all(text_or_empty(), F.lit(TOKEN), 0)).alias("token"))
-    assessed = tokens.where(_is_mixed(F.col("token"))).select(
-        F.xxhash64("token").alias("token_hash"), F.inline(F.array(assess(F.col("token"))))
-    )
+    token = F.col("token")
+    parts = tokens.select(F.explode(F.transform(_testable_parts(token), lambda at: _piece(token, at))).alias("part"))
+    assessed = parts.select(F.xxhash64("part").alias("part_hash"), F.inline(F.array(assess(F.col("part")))))
     return dict(dismissal_grades(assessed.where(F.col("stratum").isNotNull()).distinct(), rates).collect())
 
 
 def _secrets(docs: DataFrame, rates: ErrorRates) -> Column:
     text, cuts = text_or_empty(), literal(_cuts(docs, rates), "map<string, int>")
 
-    def spans(kind: str, pattern: str, accepts: Callable[[Column], Column]) -> Column:
-        found, place = match_spans(text, pattern, accepts), F.lit(KINDS.index(kind)).alias("place")
+    def spans(kind: str, found: Column) -> Column:
+        place = F.lit(KINDS.index(kind)).alias("place")
         return F.transform(found, lambda m: F.struct(m["start"].alias("start"), place, m["end"].alias("end")))
 
     def long_enough(pattern: str, group: int, least: int) -> Callable[[Column], Column]:
@@ -75,10 +110,10 @@ def _secrets(docs: DataFrame, rates: ErrorRates) -> Column:
     def passes(result: Column) -> Column:
         return result.isNotNull() & F.coalesce(result["grade"] < F.try_element_at(cuts, result["stratum"]), F.lit(True))
 
-    def labelled(span: Column) -> Column:
-        kind = F.get(F.lit(list(KINDS)), span["place"])
-        return F.struct(kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
+    def labelled(found: Column) -> Column:
+        kind = F.get(F.lit(list(KINDS)), found["place"])
+        return F.struct(kind.alias("kind"), found["start"].alias("start"), found["end"].alias("end"))
 
-    known = [spans(kind, rule[0], long_enough(*rule)) for kind, rule in PATTERNS.items()]
-    random = spans(RANDOM, TOKEN, lambda token: _is_mixed(token) & let(assess(token), passes))
+    known = [spans(kind, match_spans(text, rule[0], long_enough(*rule))) for kind, rule in PATTERNS.items()]
+    random = spans(RANDOM, _random_spans(text, passes))
     return F.transform(F.sort_array(F.concat(*known, random)), labelled)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -60,6 +62,30 @@ def test_random_keys_are_told_from_ordinary_tokens(spark):
     assert len(reported - set(keys)) <= ErrorRates().reported * len(reported)
 
 
+def test_keys_are_found_in_paths_and_after_prefixes(spark):
+    random = Random(7)
+    forms = ["{}", "https://a.example/web-hooks/services/{}", "https://a.example/api/v2/keys/{}?x=1", "sk_live_{}"]
+    cases = list(product(forms, ("base62", "base64", "base64url"))) * 50
+    keys = ["".join(random.choices(ENCODINGS[encoding], k=40)) for _, encoding in cases]
+    texts = [form.format(key) for (form, _), key in zip(cases, keys)]
+    texts += [random.choice(forms).format(token) for token in ordinary_tokens(random, 1500)]
+    scanned = scan_secrets(documents(spark, enumerate(f"😀 {text} " for text in texts))).collect()
+    reported = [(row.doc_id, row.text[s.start : s.end]) for row in scanned for s in row.secrets if s.kind == "random"]
+    found = Counter(cases[doc_id] for doc_id, piece in reported if doc_id < len(keys) and keys[doc_id] in piece)
+    assert min(found[case] for case in cases) >= 45
+    assert sum(doc_id >= len(keys) for doc_id, _ in reported) <= ErrorRates().reported * len(reported)
+
+
+def test_grades_and_cuts_equal_a_plain_version(spark):
+    random = Random(6)
+    tokens = ["".join(random.choices(letters, k=n)) for letters in ENCODINGS.values() for n in (20, 36, 90) * 12]
+    tokens += ordinary_tokens(random, 400)
+    assessed = documents(spark, enumerate(tokens)).select(F.inline(F.array(assess(F.col("text"))))).drop("encoding")
+    expected = [brute_force.randomness_grade(token, ENCODINGS) for token in tokens]
+    assert_same(assessed.collect(), expected)
+    assert dict(dismissal_grades(assessed, ErrorRates()).collect()) == brute_force.dismissal_cuts(expected, 0.01, 0.05)
+
+
 def test_each_test_catches_its_own_departure_and_is_calibrated(spark):
     random, letters = Random(5), ENCODINGS["base62"]
     departures = {
