@@ -67,6 +67,7 @@ def mix_sources(
     Adds `position` (from 0, without gaps), `slot`, the source's `block` with its `release` and `deadline`,
     the `epoch` (how often the document was served before) and the source's `target_weight`. A source that
     runs out starts again. By default the stream lasts until the last document is due, so none is left out.
+    An input column that has one of those names is kept as `input_<name>`.
     Of equal deadlines, that of the heavier source goes first, and then that of the first by name.
 
     The mixture may be a table of `source` and `weight`; of several weights for a source the largest counts.
@@ -110,7 +111,8 @@ def mix_sources(
         "epoch": F.col(epoch),
         "target_weight": quota / stream.period,
     }
-    return placed.where(slot < stream.slots).withColumns(results).drop(*working)
+    clashing = {name: unused_name(docs, f"input_{name}") for name in docs.columns if name.lower() in results}
+    return placed.where(slot < stream.slots).withColumnsRenamed(clashing).withColumns(results).drop(*working)
 
 
 def whole_weights(weights: Sequence[float], members: Sequence[int] | None = None) -> list[int]:

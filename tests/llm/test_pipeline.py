@@ -13,7 +13,7 @@ from tests.llm.corpus import STAMMERING, assert_same, odd_documents, prose
 from tests.support import write_file
 
 DOCUMENT = {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"}
-EXTRAS = dict.fromkeys(["identity", "hits", "kept", "fingerprint", "rank"], "string")
+EXTRAS = dict.fromkeys(["identity", "hits", "kept", "fingerprint", "rank", "Release", "position", "epoch"], "string")
 
 
 def write_corpus(folder, texts: list[tuple], labels: list[tuple], items: list[str]) -> str:
@@ -36,7 +36,7 @@ def test_each_stage_takes_effect_and_leaves_the_rest_alone(spark, tmp_path):
     folder = write_corpus(tmp_path, texts, labels, [question])
 
     docs = read_table(spark, folder, "documents")
-    removed_by_stage = [[STAMMERING, *(n for n, _ in junk)], [2, 3, None, 6, 400, 401], [402], []]
+    removed_by_stage = [[1, 2, 3, None, STAMMERING, *(n for n, _ in junk)], [6, 400, 401], [402], []]
     for (name, stage), removed in zip(corpus_pipeline.STAGES, removed_by_stage):
         stage(spark, docs, folder).write.parquet(f"{folder}/{name}.parquet")
         before, docs = docs, read_table(spark, folder, name)
@@ -46,11 +46,12 @@ def test_each_stage_takes_effect_and_leaves_the_rest_alone(spark, tmp_path):
     assert_same(docs.exceptAll(before).select("text", "n_chars").collect(), [(redacted, len(redacted))])
 
     stream = corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect()
+    assert {(row.input_Release, row.input_position) for row in stream} == {("Release", "position")}
     assert [row.position for row in stream] == list(range(len(stream)))
     assert_same([row[: len(docs.columns)] for row in stream if row.epoch == 0], docs.collect())
 
 
-@pytest.mark.parametrize("texts", [[], [(1, None)]])
-def test_a_corpus_without_text_runs_through(spark, tmp_path, texts):
+@pytest.mark.parametrize("texts", [[], [(1, None)], [(1, None), (2, "Alone")]])
+def test_a_corpus_without_labels_or_text_runs_through(spark, tmp_path, texts):
     stream = corpus_pipeline.run(spark, write_corpus(tmp_path, texts, [], []))
-    assert_same(stream.where("epoch = 0").select("doc_id", "text").collect(), texts)
+    assert_same(stream.where("epoch = 0").select("doc_id", "text").collect(), texts[1:])
