@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of standard
 tables. Null texts count as empty, an empty table stays empty, and further columns are carried along
-whatever their names; the operators in `stormledger.llm` state the details.
+whatever their names. Only one that is named like a column which the mixing adds gets `input_` before its
+name. The operators in `stormledger.llm` state the details.
 
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <tables> <output>
 """
@@ -24,8 +25,8 @@ from stormledger.workspace import work_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Resample towards the documents labelled good, down to their share. Without labels all rows stay."""
-    return keep_resampled(docs, *fit_to_labels(docs, read_table(spark, sf_dir, "labels")))
+    """Resample towards the documents labelled good. Blank texts go; without any good text, all others stay."""
+    return keep_resampled(docs, fit_to_labels(docs, read_table(spark, sf_dir, "labels")))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
