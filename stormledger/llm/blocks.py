@@ -3,7 +3,8 @@
 Documents are dealt into blocks of a few megabytes, and hash keys into equally many buckets. What a
 block has for a bucket, or a bucket for a block, travels through Spark's shuffle as one packed row.
 
-1. Each block sends its distinct anchors, and learns which of them another block has too.
+1. Each block sends its distinct anchors, and learns which of them another block has too, and which stand in
+   so many different passages that no single bucket should get them all.
 2. Around shared anchors only, it sends its distinct candidate passages, and gets a verdict on each.
 3. It applies the verdicts to its documents.
 
@@ -44,6 +45,11 @@ PARCELS = "receiver int, sender int, payload binary, far_ends binary"
 OWN_NOTE = -1
 PLACE = np.dtype([("position", "<u4"), ("candidate", "<u4")])
 TAG = np.dtype("<u4")
+SIGHTING = np.dtype([("tag", TAG), ("variant", np.uint8)])
+REPLY = np.dtype([("tag", TAG), ("is_hot", bool)])
+
+# An anchor is hot once it has been sighted with this many of the 255 variants.
+HOT_VARIANTS = 100
 
 
 @dataclass(frozen=True)
@@ -72,8 +78,13 @@ class SharedAnchors:
     """What a block has learnt about its anchors. A rare clash of shortened hashes only adds a candidate."""
 
     elsewhere: np.ndarray
+    hot: np.ndarray
     buckets: int
 
+    def are_hot(self, anchors: np.ndarray) -> np.ndarray:
+        """Which anchors stand in very many different passages. All blocks agree on that."""
+        return np.isin(_codes(anchors, self.buckets), self.hot)
+
     def among(self, anchors: np.ndarray, owners: np.ndarray) -> np.ndarray:
         """Which anchors also occur in another block, or here with another owner."""
         codes = _codes(anchors, self.buckets)
@@ -91,8 +102,11 @@ class RepeatSearch(Protocol):
     verdict_type: np.dtype
     result_columns: str
 
-    def anchors(self, block: Block) -> np.ndarray:
-        """64-bit hashes, such that any two occurrences of a passage have one in common."""
+    def anchors(self, block: Block) -> tuple[np.ndarray, np.ndarray | int]:
+        """64-bit hashes, such that any two occurrences of a passage have one in common, and their variants.
+
+        A variant is 0, or for a sample of the distinct passages a hash of the passage from 1 to 255.
+        """
 
     def candidates(self, block: Block, shared: SharedAnchors) -> Candidates:
         """The passages around the block's shared anchors."""
@@ -134,19 +148,24 @@ def _search_blocks(texts: DataFrame, search: RepeatSearch, count: int) -> DataFr
     post = _Post(math.isqrt(count) + 1 if count > MOST_DIRECT_BLOCKS else None)
 
     def send_anchors(key: tuple, rows: pa.Table) -> pa.Table:
-        codes = np.sort(_codes(search.anchors(_block(_in_order(rows))), count))
-        codes = codes[run_starts(codes)]
-        return post.send(key[0].as_py(), codes >> 32, codes.astype(TAG))
+        anchors, variants = search.anchors(_block(_in_order(rows)))
+        codes, variants = _sightings(_codes(anchors, count), np.broadcast_to(variants, len(anchors)))
+        return post.send(key[0].as_py(), codes >> 32, np.rec.fromarrays([codes.astype(TAG), variants], SIGHTING))
 
     def return_shared(key: tuple, parcels: pa.Table) -> pa.Table:
-        senders, tags = post.receive(parcels, TAG)
-        shared = multiplicity(tags) > 1
-        return post.send(key[0].as_py(), senders[shared], tags[shared])
+        senders, sightings = post.receive(parcels, SIGHTING)
+        is_sample = sightings["variant"] > 0
+        sampled, variant_counts = np.unique(np.unique(sightings[is_sample])["tag"], return_counts=True)
+        senders, tags = senders[~is_sample], sightings["tag"][~is_sample]
+        is_hot = np.isin(tags, sampled[variant_counts >= HOT_VARIANTS])
+        shared = is_hot | (multiplicity(tags) > 1)
+        return post.send(key[0].as_py(), senders[shared], np.rec.fromarrays([tags[shared], is_hot[shared]], REPLY))
 
     def send_candidates(key: tuple, rows: pa.Table, parcels: pa.Table) -> pa.Table:
         number = key[0].as_py()
-        senders, tags = post.receive(parcels, TAG)
-        found = search.candidates(_block(_in_order(rows)), SharedAnchors(senders << 32 | tags, count))
+        senders, replies = post.receive(parcels, REPLY)
+        codes = senders << 32 | replies["tag"]
+        found = search.candidates(_block(_in_order(rows)), SharedAnchors(codes, codes[replies["is_hot"]], count))
         buckets = _codes(found.keys, count) >> 32
         order = np.argsort(buckets, kind="stable")
         places = np.rec.fromarrays([found.positions, np.argsort(order)[found.numbers]], PLACE)
@@ -173,8 +192,8 @@ def _search_blocks(texts: DataFrame, search: RepeatSearch, count: int) -> DataFr
         block = F.pmod(_row_hash(), F.lit(count)).cast("int")
         return texts.withColumn("block", block).toDF(*texts.columns, "block").groupBy("block")
 
-    anchors = post.deliver(blocks().applyInArrow(send_anchors, PARCELS), TAG)
-    shared = post.deliver(anchors.applyInArrow(return_shared, PARCELS), TAG)
+    anchors = post.deliver(blocks().applyInArrow(send_anchors, PARCELS), SIGHTING)
+    shared = post.deliver(anchors.applyInArrow(return_shared, PARCELS), REPLY)
     candidates = post.deliver(blocks().cogroup(shared).applyInArrow(send_candidates, PARCELS), search.record_type)
     verdicts = post.deliver(candidates.applyInArrow(return_verdicts, PARCELS), search.verdict_type)
     layout = f"doc_id bigint, crowd bigint, {search.result_columns}"
@@ -237,6 +256,15 @@ def _codes(keys: np.ndarray, buckets: int) -> np.ndarray:
     return ((mixed >> 32) % buckets << 32 | mixed & 0xFFFFFFFF).astype(np.int64)
 
 
+def _sightings(codes: np.ndarray, variants: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """In order of code: each code once with the variant 0, and once with each other variant that it has."""
+    ordered = np.sort(codes)
+    distinct = ordered[run_starts(ordered)]
+    sampled, own_variants = np.unique(np.stack([codes[variants > 0], variants[variants > 0]]), axis=1)
+    places = np.searchsorted(distinct, sampled)
+    return np.insert(distinct, places, sampled), np.insert(np.zeros(len(distinct), np.uint8), places, own_variants)
+
+
 def _pack(sender: int, receivers: np.ndarray, records: np.ndarray, far_ends: np.ndarray | None = None) -> pa.Table:
     """One parcel for each run of records with the same receiver."""
     firsts, compress = run_starts(receivers), zstandard.ZstdCompressor(level=1).compress

@@ -64,9 +64,10 @@ class _CoverSearch:
     def anchor_words(self) -> int:
         return self.window - self.period + 1
 
-    def anchors(self, block: Block) -> np.ndarray:
+    def anchors(self, block: Block) -> tuple[np.ndarray, int]:
+        """Windows are dealt out by their own hashes, so no anchor needs to be known as hot."""
         words = block.texts.tokens()
-        return RollingHash(*words.hashes()).at(self._anchor_starts(words), self.anchor_words)
+        return RollingHash(*words.hashes()).at(self._anchor_starts(words), self.anchor_words), 0
 
     def candidates(self, block: Block, shared: SharedAnchors) -> Candidates:
         words = block.texts.tokens()

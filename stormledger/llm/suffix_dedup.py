@@ -6,6 +6,10 @@ half-length substrings, so equal windows have equal seeds. Documents are cut int
 whose windows all have one seed, and pieces are dealt out by it. A seed that only one document has
 cannot be part of a match and is left out. Each part is a collection of short strings, whose suffixes
 `collection_bwt` sorts column by column; equal windows then form a run of long common prefixes.
+
+Every removal follows from those runs. Of the copies of a piece, two are sorted: the earliest, and one that stands
+for all later ones. A seed in very many different pieces, such as that of a short footer, would flood its part.
+Its pieces are cut into single windows, which are dealt out by their own hashes.
 """
 
 from __future__ import annotations
@@ -34,6 +38,12 @@ from stormledger.workspace import shared_folder
 VERDICT_BITS = 32
 WINDOWS_AT_ONCE = 2**15
 
+# A seed is hot if it has one distinct piece for every so many bytes of a block, and at least so many.
+BYTES_PER_HOT_PIECE = 256
+FEWEST_HOT_PIECES = 128
+
+BYTE_HASHES = scramble(scramble(np.arange(1, 257, dtype=np.uint64)))
+
 
 def remove_earlier_strings(
     docs: DataFrame, min_bytes: int = 50, block_bytes: int = BLOCK_BYTES, work_uri: str | None = None
@@ -47,20 +57,25 @@ def remove_earlier_strings(
     Null, empty and short texts lose nothing. Rows with the same id, repeated ones included, take nothing
     from each other, and a null id ranks after all others. Other columns are ignored.
 
-    A task holds some twenty times `block_bytes`, or its longest document, in memory. It keeps its
-    sequential files below `work_uri`, which PyArrow must be able to open; by default the shared folder.
+    A task's memory is in proportion to `block_bytes`, or to its longest document: some forty times for prose,
+    and more where most seeds are hot. It keeps its sequential files below `work_uri`, which PyArrow must be
+    able to open; by default the shared folder.
     """
     if min_bytes < 1:
         raise ValueError(f"min_bytes must be positive, not {min_bytes}")
-    return search_repeats(docs, _SuffixSearch(min_bytes, work_uri or shared_folder(docs.sparkSession)), block_bytes)
+    hot_pieces = max(block_bytes // BYTES_PER_HOT_PIECE, FEWEST_HOT_PIECES)
+    search = _SuffixSearch(min_bytes, hot_pieces, work_uri or shared_folder(docs.sparkSession))
+    return search_repeats(docs, search, block_bytes)
 
 
 @dataclass(frozen=True)
 class _SuffixSearch:
     window: int
+    hot_pieces: int
     work_uri: str
 
-    verdict_type = np.dtype([("windows", np.uint8), ("seen_earlier", np.uint8, VERDICT_BITS // 8)])
+    # Which windows an earlier document has: of a block's first copy of a piece, and of its later ones.
+    verdict_type = np.dtype([(copy, np.uint8, VERDICT_BITS // 8) for copy in ("first", "later")])
     result_columns = "n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
 
     @property
@@ -77,44 +92,58 @@ class _SuffixSearch:
 
     @property
     def record_type(self) -> np.dtype:
-        return np.dtype([("piece", f"V{self.piece_type.itemsize}"), ("first_rank", "<i8")])
+        return np.dtype([("piece", f"V{self.piece_type.itemsize}"), ("first_rank", "<i8"), ("recurs", bool)])
 
-    def anchors(self, block: Block) -> np.ndarray:
-        return self._pieces(block.texts)[2]
+    def anchors(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
+        starts, windows, seeds = self._pieces(block.texts)
+        sums = np.zeros(len(block.texts.data) + 1, np.uint32)
+        np.cumsum(BYTE_HASHES.astype(np.uint32).take(block.texts.data), dtype=np.uint32, out=sums[1:])
+        contents = sums[starts + windows + self.window - 1] - sums[starts]
+        # About 128 of `hot_pieces` distinct pieces draw a variant, and those are some `HOT_VARIANTS` different ones.
+        draws = scramble(contents.astype(np.uint64)) % (2 * self.hot_pieces)
+        return seeds, np.where(draws < 256, draws, 0).astype(np.uint8)
 
     def candidates(self, block: Block, shared: SharedAnchors) -> Candidates:
         starts, windows, seeds = self._pieces(block.texts)
-        ranks = block.ranks[block.texts.owners(starts)]
-        wanted = shared.among(seeds, ranks)
-        starts, windows, seeds, ranks = starts[wanted], windows[wanted], seeds[wanted], ranks[wanted]
+        wanted = shared.among(seeds, block.ranks[block.texts.owners(starts)])
+        starts, windows, seeds = starts[wanted], windows[wanted], seeds[wanted]
 
+        is_hot = shared.are_hot(seeds)
+        whole, starts, windows = _cut(starts, windows, np.where(is_hot, 1, windows))
         pieces = np.empty(len(starts), self.piece_type)
         width = pieces["bytes"].shape[1]
         pieces["bytes"] = np.lib.stride_tricks.sliding_window_view(np.pad(block.texts.data, (0, width)), width)[starts]
         pieces["bytes"] *= np.arange(width) < (windows + self.window - 1)[:, None]
         pieces["windows"] = windows
+        ranks = block.ranks[block.texts.owners(starts)]
         records, examples, numbers = self._distinct(pieces.view(self.record_type["piece"]), ranks)
-        return Candidates(seeds[examples], records, starts, numbers)
+
+        keys, is_single = seeds[whole[examples]], is_hot[whole[examples]]
+        keys[is_single] = _row_hashes(pieces["bytes"][examples[is_single], : self.window])
+        return Candidates(keys, records, starts, numbers)
 
     def judge(self, records: np.ndarray) -> np.ndarray:
-        distinct, _, numbers = self._distinct(records["piece"], records["first_rank"])
+        distinct, _, numbers = self._distinct(records["piece"], records["first_rank"], records["recurs"])
         pieces = np.ascontiguousarray(distinct["piece"]).view(self.piece_type)
         changes, seeds = self._seed_changes(pieces["bytes"][:, : self.window].ravel())
         seeds = seeds[np.searchsorted(changes, np.arange(len(pieces)) * self.window, "right") - 1]
-        # A piece that is left alone with its seed, now that its copies are merged, has no window in another.
-        collection = multiplicity(seeds) > 1
-        seen_earlier = np.zeros((len(pieces), VERDICT_BITS), bool)
-        seen_earlier[collection] = self._seen_earlier(pieces[collection], distinct["first_rank"][collection])
+        # The earliest copy of a piece is sorted unless nothing can match it, and one more for all its later copies.
+        is_sorted = np.column_stack([distinct["recurs"] | (multiplicity(seeds) > 1), distinct["recurs"]])
+        piece, is_later = np.nonzero(is_sorted)
+        seen_earlier = np.zeros((len(pieces), 2, VERDICT_BITS), bool)
+        seen_earlier[piece, is_later] = self._seen_earlier(pieces[piece], distinct["first_rank"][piece] + is_later)
 
+        bits = np.packbits(seen_earlier, axis=2)
         verdicts = np.empty(len(records), self.verdict_type)
-        verdicts["windows"] = pieces["windows"][numbers]
-        verdicts["seen_earlier"] = _per_copy(np.packbits(seen_earlier, axis=1), numbers, records["first_rank"])
+        verdicts["first"] = bits[numbers, (records["first_rank"] > distinct["first_rank"][numbers]).astype(int)]
+        verdicts["later"] = bits[numbers, 1] * records["recurs"][:, None]
         return verdicts
 
     def apply(self, block: Block, positions: np.ndarray, numbers: np.ndarray, verdicts: np.ndarray) -> dict:
-        bits = _per_copy(verdicts["seen_earlier"], numbers, block.ranks[block.texts.owners(positions)])
-        exists = np.arange(VERDICT_BITS, dtype=np.uint8) < verdicts["windows"][numbers, None]
-        pieces, offsets = np.nonzero(np.unpackbits(bits, axis=1).view(bool) & exists)
+        ranks = block.ranks[block.texts.owners(positions)]
+        is_later = ranks > _first_ranks(numbers, ranks, len(verdicts))[numbers]
+        bits = np.where(is_later[:, None], verdicts["later"][numbers], verdicts["first"][numbers])
+        pieces, offsets = np.nonzero(np.unpackbits(bits, axis=1).view(bool))
         kept, removed = block.texts.cut(covered(positions[pieces] + offsets, self.window, len(block.texts.data)))
         return {
             "n_bytes": np.diff(block.texts.bounds),
@@ -132,11 +161,17 @@ class _SuffixSearch:
         seen[suffixes.strings, suffixes.offsets] = earliest[np.cumsum(opens_run) - 1] < own
         return seen
 
-    def _distinct(self, pieces: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """One record for all copies of a piece, with the rank of the earliest, and the result of `group`."""
+    def _distinct(
+        self, pieces: np.ndarray, ranks: np.ndarray, recurs: np.ndarray | bool = False
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """One record for all copies of a piece, and the result of `group`.
+
+        It has the rank of the earliest copy, and tells whether the piece `recurs` at a later one.
+        """
         examples, numbers = group(pieces)
-        records = np.empty(len(examples), self.record_type)
+        records = np.zeros(len(examples), self.record_type)
         records["piece"], records["first_rank"] = pieces[examples], _first_ranks(numbers, ranks, len(examples))
+        records["recurs"][numbers[recurs | (ranks > records["first_rank"][numbers])]] = True
         return records, examples, numbers
 
     def _pieces(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -149,18 +184,14 @@ class _SuffixSearch:
         starts, ends = cuts[:-1][inside], cuts[1:][inside]
 
         # Only repetitive text keeps one seed for longer than a piece can hold.
-        parts = -((starts - ends) // self.windows_per_piece)
-        part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-        starts = np.repeat(starts, parts) + part * self.windows_per_piece
-        windows = np.minimum(np.repeat(ends, parts) - starts, self.windows_per_piece)
+        _, starts, windows = _cut(starts, ends - starts, np.full(len(starts), self.windows_per_piece))
         return starts, windows, seeds[np.searchsorted(changes, starts, "right") - 1]
 
     def _seed_changes(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The windows at which a new seed takes over, and those seeds."""
-        byte_hashes = scramble(scramble(np.arange(1, 257, dtype=np.uint64)))
         changes, seeds = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
         for start in range(0, len(data) - self.window + 1, WINDOWS_AT_ONCE):
-            values = byte_hashes.take(data[start : start + WINDOWS_AT_ONCE + self.window - 1])
+            values = BYTE_HASHES.take(data[start : start + WINDOWS_AT_ONCE + self.window - 1])
             for step in doubling_steps(self.seed_bytes):
                 values = values[:-step] * np.uint64(pow(ODD_MULTIPLIER, step, 2**64)) + values[step:]
             for step in doubling_steps(self.window - self.seed_bytes + 1):
@@ -178,8 +209,16 @@ def _first_ranks(numbers: np.ndarray, ranks: np.ndarray, count: int) -> np.ndarr
     return first
 
 
-def _per_copy(seen_earlier: np.ndarray, numbers: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-    """Hand the bits of each piece's earliest copy to all its copies. A later copy has every window seen before."""
-    bits = seen_earlier[numbers]
-    bits[ranks > _first_ranks(numbers, ranks, len(seen_earlier))[numbers]] = 0xFF
-    return bits
+def _row_hashes(strings: np.ndarray) -> np.ndarray:
+    hashes = np.zeros(len(strings), np.uint64)
+    for column in strings.T:
+        hashes = hashes * np.uint64(ODD_MULTIPLIER) + BYTE_HASHES[column]
+    return hashes
+
+
+def _cut(starts: np.ndarray, windows: np.ndarray, most: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of windows in parts of at most so many: the run that each part is of, its first window and their number."""
+    parts = -(-windows // most)
+    whole = np.repeat(np.arange(len(parts)), parts)
+    offsets = (np.arange(len(whole)) - (np.cumsum(parts) - parts)[whole]) * most[whole]
+    return whole, starts[whole] + offsets, np.minimum(windows[whole] - offsets, most[whole])

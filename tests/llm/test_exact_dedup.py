@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 from random import Random
 from unittest import mock
 
@@ -11,7 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from stormledger.llm import blocks
+from stormledger.llm import blocks, suffix_dedup
 from stormledger.llm.collection_bwt import sort_suffixes
 from stormledger.llm.substring_dedup import DIFFERENCE_COVERS, remove_repeated_passages
 from stormledger.llm.suffix_dedup import remove_earlier_strings
@@ -84,6 +85,29 @@ def test_relays_between_very_many_blocks_change_nothing(spark, monkeypatch):
     test_repeated_passages_are_removed_exactly(spark, 35, block_bytes=20_000)
 
 
+def test_without_common_prefixes_from_the_transform_nothing_is_removed(spark, monkeypatch):
+    def without_prefixes(*arguments):
+        found = sort_suffixes(*arguments)
+        return replace(found, lcp=0 * found.lcp)
+
+    monkeypatch.setattr(suffix_dedup, "sort_suffixes", without_prefixes)
+    assert remove_earlier_strings(documents(spark, hot_group()), block_bytes=5000).where("size(removed) > 0").isEmpty()
+
+
+def test_a_short_phrase_in_every_text_floods_no_part(spark, monkeypatch):
+    random, footer = Random(5), "All rights are reserved by the publisher today."
+    rows = [(n, f"{prose(random, 6)} {footer} {prose(random, 6)}") for n in range(8000)]
+
+    def refusing_floods(strings, *arguments):
+        if len(strings) > len(rows) / 2:
+            raise MemoryError(f"{len(strings)} strings in one part")
+        return sort_suffixes(strings, *arguments)
+
+    monkeypatch.setattr(suffix_dedup, "sort_suffixes", refusing_floods)
+    result = remove_earlier_strings(documents(spark, rows), block_bytes=20_000)
+    assert_same(result.collect(), brute_force.without_earlier_strings(rows))
+
+
 def test_a_crowd_of_repeated_rows_floods_no_block_and_keeps_its_results(spark):
     random = Random(8)
     passage, alone = prose(random, 60), prose(random, 60)
