@@ -1,13 +1,21 @@
-"""Reading HTML, however broken, into a tree of block elements whose leaves are runs of text."""
+"""Reading HTML, however broken, into a tree of elements whose leaves are runs of text.
+
+Blocks get a node, and so do buttons, custom elements, and inline elements that are hidden or named as inserts.
+"""
 
 from __future__ import annotations
 
 import html
 import re
 from collections import Counter
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
+from stormledger.llm.page_names import marks_an_insert, names_a_topic
+
 ROOT, TEXT = "#root", "#text"
+NEW_LINE = "\n"
+GAPS = ("", " ", NEW_LINE)
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BLOCKS = HEADINGS | frozenset(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer "
@@ -15,6 +23,8 @@ BLOCKS = HEADINGS | frozenset(
 )
 CLICKABLE = frozenset({"a", "button", "label"})
 CONTROLS = frozenset({"button", "input", "select", "textarea"})
+# Elements that have no content, or all of it.
+WITHOUT_NODE = frozenset("area base body col embed head html img input link meta param source track wbr".split())
 # Elements whose content a reader does not see as text of the page.
 UNSHOWN = "script|style|title|noscript|template|svg|iframe|object|select|textarea|canvas|video|audio"
 
@@ -40,9 +50,11 @@ TOKEN = re.compile(
     r"|<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?/][^>]*+>?",
     re.I | re.S | re.A,
 )
-NAMING = re.compile(r"""(?:^|\s)(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S*)""", re.I)
+NAMING = re.compile(r"""(?:^|\s)(class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S*)""", re.I)
 NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+|(?<=[A-Za-z])[0-9]+")
-HIDING = re.compile(r"""(?:^|["'])\s+hidden\b|display:\s*none|visibility:\s*hidden|aria-hidden=["']?true""", re.I)
+HIDING = re.compile(
+    r"""(?:^|["']|=[\w-]+)\s+hidden\b|display:\s*none|visibility:\s*hidden|aria-hidden=["']?true""", re.I
+)
 NUMERIC_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 
 
@@ -51,7 +63,8 @@ class Nodes:
     """The nodes of any number of pages in document order. The subtree of node `i` ends before `ends[i]`.
 
     `names` are the words of an element's class, id and role. Only text nodes have `texts`, of which
-    `clickable` characters lie in links and buttons. `controls` lists the parent of each form control.
+    `clickable` characters lie in links and buttons. Their `gaps` part them from the text before: a new line,
+    a space or nothing. `controls` lists the parent of each form control.
     """
 
     tags: list[str] = field(default_factory=list)
@@ -61,8 +74,20 @@ class Nodes:
     ends: list[int] = field(default_factory=list)
     texts: list[str] = field(default_factory=list)
     clickable: list[int] = field(default_factory=list)
+    gaps: list[str] = field(default_factory=list)
     controls: list[int] = field(default_factory=list)
 
+    def text_of(self, nodes: Iterable[int], is_wanted: Sequence[bool]) -> str:
+        """The wanted ones of some consecutive nodes as text. Where runs are left out, the widest gap stays."""
+        pieces, gap = [], ""
+        for node in nodes:
+            if self.texts[node]:
+                gap = max(gap, self.gaps[node], key=GAPS.index)
+                if is_wanted[node]:
+                    pieces += [gap, self.texts[node]]
+                    gap = ""
+        return "".join(pieces[1:])
+
 
 def parse(pages: list[str]) -> Nodes:
     """One tree per page. Character references are decoded, and white space within a run becomes one space.
@@ -79,12 +104,16 @@ class _TreeBuilder:
     def __init__(self, nodes: Nodes) -> None:
         self._nodes = nodes
         self._open: list[int] = []
+        self._open_blocks: list[int] = []
         self._open_tags: Counter[str] = Counter()
+        # The open inline elements without a node that lie inside one of the same tag that has a node.
+        self._nested: Counter[str] = Counter()
         # The depth at which the open link began, if there is one. It ends with that block at the latest.
         self._link_depth = 0
         self._run: list[str] = []
         self._clickable = 0
         self._after_break = False
+        self._gap = NEW_LINE
 
     def read(self, page: str) -> None:
         self._enter(ROOT, "")
@@ -94,7 +123,7 @@ class _TreeBuilder:
             elif slash:
                 self._end(tag.lower())
             elif tag or unshown:
-                self._start((tag or unshown).lower(), attributes)
+                self._start((tag or unshown).lower(), attributes, bool(unshown) or attributes.endswith("/"))
         self._end_run()
         while self._open:
             self._leave()
@@ -108,53 +137,82 @@ class _TreeBuilder:
         if self._link_depth:
             self._clickable += len(text.strip())
 
-    def _start(self, tag: str, attributes: str) -> None:
+    def _start(self, tag: str, attributes: str, is_empty: bool) -> None:
         if tag in BLOCKS:
-            self._end_run()
-            while self._nodes.tags[self._open[-1]] in ENDED_BY.get(tag, ("p",)):
+            self._end_line()
+            while self._nodes.tags[self._open_blocks[-1]] in ENDED_BY.get(tag, ("p",)):
                 self._leave()
-            self._enter(tag, _names(attributes) if attributes else "")
+            self._enter(tag, _names(tag, attributes) if attributes else "")
         elif tag == "hr" or tag == "br" and self._after_break:
-            self._end_run()
+            self._end_line()
         elif tag == "br":
             self._run.append(" ")
             self._after_break = True
         else:
-            if tag in CLICKABLE:
-                self._link_depth = len(self._open)
             if tag in CONTROLS:
                 self._nodes.controls.append(self._open[-1])
+            if not (is_empty or tag in WITHOUT_NODE):
+                self._start_inline(tag, attributes)
+            if tag in CLICKABLE:
+                self._link_depth = len(self._open)
+
+    def _start_inline(self, tag: str, attributes: str) -> None:
+        """Only an element that might not belong to the text around it gets a node."""
+        names = _names(tag, attributes) if attributes else ""
+        if "-" in tag or tag == "button":
+            names = " ".join([*NAME_PART.findall(tag), *names.split()])
+        elif not any(map(marks_an_insert, names.split())):
+            self._nested[tag] += self._open_tags[tag] > 0
+            return
+        self._end_run()
+        self._enter(tag, names)
 
     def _end(self, tag: str) -> None:
         if tag in CLICKABLE:
             self._link_depth = 0
-        elif tag in BLOCKS:
+        if tag in BLOCKS:
+            self._end_line()
+        if self._nested[tag]:
+            self._nested[tag] -= 1
+        elif self._open_tags[tag]:
             self._end_run()
-            if self._open_tags[tag]:
-                while self._leave() != tag:
-                    pass
+            while self._leave() != tag:
+                pass
 
     def _end_run(self) -> None:
         if self._run:
-            text = " ".join("".join(self._run).split())
+            raw = "".join(self._run)
+            text, self._gap = " ".join(raw.split()), self._gap or " " * raw[:1].isspace()
             if text:
-                self._add_node(TEXT, "", text, min(self._clickable, len(text)))
+                self._add_node(TEXT, "", text, min(self._clickable, len(text)), self._gap)
+                self._gap = " " * raw[-1].isspace()
             self._run, self._clickable, self._after_break = [], 0, False
 
+    def _end_line(self) -> None:
+        self._end_run()
+        self._gap = NEW_LINE
+
     def _enter(self, tag: str, names: str) -> None:
-        self._open.append(self._add_node(tag, names, "", 0))
+        self._open.append(self._add_node(tag, names, "", 0, NEW_LINE))
         self._open_tags[tag] += 1
+        if tag in BLOCKS or tag == ROOT:
+            self._open_blocks.append(self._open[-1])
 
     def _leave(self) -> str:
         node = self._open.pop()
         tag = self._nodes.tags[node]
         self._nodes.ends[node] = len(self._nodes.tags)
         self._open_tags[tag] -= 1
+        if node == self._open_blocks[-1]:
+            self._open_blocks.pop()
+            self._gap = NEW_LINE
+        else:
+            self._nested[tag] = 0
         if self._link_depth > len(self._open):
             self._link_depth = 0
         return tag
 
-    def _add_node(self, tag: str, names: str, text: str, clickable: int) -> int:
+    def _add_node(self, tag: str, names: str, text: str, clickable: int, gap: str) -> int:
         nodes = self._nodes
         nodes.tags.append(tag)
         nodes.names.append(names)
@@ -163,9 +221,15 @@ class _TreeBuilder:
         nodes.ends.append(len(nodes.tags))
         nodes.texts.append(text)
         nodes.clickable.append(clickable)
+        nodes.gaps.append(gap)
         return len(nodes.tags) - 1
 
 
-def _names(attributes: str) -> str:
-    words = NAME_PART.findall(" ".join(NAMING.findall(attributes)))
-    return " ".join(words + ["hidden"] * bool(HIDING.search(attributes))).lower()
+def _names(tag: str, attributes: str) -> str:
+    """An id that is only the anchor of a heading or a section tells what that is about, not what it is."""
+    names = ["hidden"] if HIDING.search(attributes) else []
+    for attribute, value in NAMING.findall(attributes):
+        words = [word.lower() for word in NAME_PART.findall(value)]
+        is_anchor = attribute.lower() == "id" and (tag in HEADINGS or tag == "section" and names_a_topic(words))
+        names += ["anchor"] if is_anchor else words
+    return " ".join(names)

@@ -5,49 +5,35 @@ No feature depends on the language of the text.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 
 from stormledger.llm.arrays import ODD_MULTIPLIER, group, prefix_sums, run_starts, scramble
-from stormledger.llm.dom import BLOCKS, ROOT, TEXT, Nodes
+from stormledger.llm.dom import BLOCKS, NEW_LINE, ROOT, TEXT, Nodes
+from stormledger.llm.page_names import hint_bit
 
 FEATURE_BITS = 16
-TAGS = {tag: number for number, tag in enumerate([ROOT, TEXT, *sorted(BLOCKS)])}
+INLINE = "#inline"
+TAGS = {tag: number for number, tag in enumerate([ROOT, TEXT, INLINE, *sorted(BLOCKS)])}
 SENTENCE_ENDS = tuple(".!?…。\"”")
 
-# Words that authors use in classes, ids and roles, by what they tend to name.
-HINTS = {
-    "article": "article blog body content entry main post prose story text txt",
-    "frame": "banner bottom foot footer ftr hdr head header masthead side sidebar top topbar widget",
-    "extra": (
-        "ad ads adsbygoogle adv advert advertisement advertising alert author breadcrumb breadcrumbs byline cmt "
-        "comment comments complementary consent contentinfo cookie cookies copyright crumbs disclaimer discussion "
-        "disqus feedback gdpr legal login menu meta modal more nav navbar navigation newsletter notice notification "
-        "overlay pager pagination paywall popular popup promo promoted reactions recommended related replies reply "
-        "respond responses search share sharing signup social sponsor sponsored subscribe tags teaser thread toolbar "
-        "trending"
-    ),
-    "hidden": "hidden",
-}
-HINT_BITS = {word: 1 << bit for bit, words in enumerate(HINTS.values()) for word in words.split()}
-# These also count inside a longer word, such as commentlist.
-HINT_STEM = re.compile("advert|breadcrumb|comment(?!ary)|cookie|footer|menu|newsletter|related|sidebar|sponsor")
-
 
 def node_features(nodes: Nodes) -> np.ndarray:
     """One row per node, holding the numbers (below 2 ** `FEATURE_BITS`) of the features that it has."""
     tree = _Tree(nodes)
-    tag = np.array([TAGS[name] for name in nodes.tags])
+    tag = np.array([TAGS.get(name, TAGS[INLINE]) for name in nodes.tags])
+    is_text, begins_line = tag == TAGS[TEXT], np.array([gap == NEW_LINE for gap in nodes.gaps])
+    # An inline element that has its lines to itself is as good as a block.
+    begins_at, earlier_runs = np.append(begins_line[is_text], True), prefix_sums(is_text)
+    tag[(tag == TAGS[INLINE]) & begins_at[earlier_runs[:-1]] & begins_at[earlier_runs[tree.ends]]] = TAGS["div"]
     chars = np.array([len(text) for text in nodes.texts])
     plain = chars - np.array(nodes.clickable)
-    runs, all_chars, all_plain = tree.below(tag == TAGS[TEXT]), tree.below(chars), tree.below(plain)
-    # A text run, an element without text, one around a single run, or one around several.
-    shape = np.where(tag == TAGS[TEXT], 3, np.minimum(runs, 2))
+    runs, all_chars, all_plain = tree.below(is_text & begins_line), tree.below(chars), tree.below(plain)
+    # A text run, an element within a line, or a block around no line, a single one or several.
+    shape = np.select([is_text, tag == TAGS[INLINE]], [3, 4], np.minimum(runs, 2))
 
     spellings = {names: number for number, names in enumerate(dict.fromkeys(nodes.names))}
     naming = np.array([spellings[names] for names in nodes.names])
-    hint = np.array([sum(set(map(_hint_bit, names.split()))) for names in spellings])[naming]
+    hint = np.array([sum(set(map(hint_bit, names.split()))) for names in spellings])[naming]
 
     _, look = group((tree.parents * len(TAGS) + tag) * len(spellings) + naming)
     alike = np.minimum(np.bincount(look)[look], 3)
@@ -134,11 +120,6 @@ class _Tree:
         return best, np.select(cases, range(len(cases)), self.AFTER)
 
 
-def _hint_bit(word: str) -> int:
-    stem = HINT_STEM.search(word)
-    return HINT_BITS.get(stem[0] if stem else word, 0)
-
-
 def _share(part: np.ndarray, whole: np.ndarray, steps: tuple[float, ...]) -> np.ndarray:
     return np.digitize(part / np.maximum(whole, 1), steps)
 

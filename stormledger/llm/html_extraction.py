@@ -26,9 +26,8 @@ from stormledger.workspace import materialize
 
 BOILERPLATE, WRAPPER, ARTICLE = STATES = range(3)
 
-# Training reads a sample of so many pages, of at most so many bytes each. Extraction has no such bounds.
+# Training reads a sample of so many whole pages. Extraction has no such bound.
 TRAINING_PAGES = 4000
-TRAINING_PAGE_BYTES = 2**17
 PAGES_PER_TASK = 400
 
 # On a page whose best run is less probable than this, runs are measured against this instead.
@@ -41,7 +40,7 @@ def extract_main_text(pages: DataFrame, model: TreeModel, threshold: float = 0.5
     """Add the main `text` of each page's whole `html`, and its `n_chars`. Nothing is shuffled.
 
     The text is the runs whose marginal probability of being in the article is more than `threshold`
-    times the highest on their page, in page order, one per line, as `dom.parse` reads them. It is empty
+    times the highest on their page, in page order, a block per line, as `dom.parse` reads them. It is empty
     for a page without any likely run, or without html. Every row is judged on its own html.
     """
 
@@ -59,8 +58,9 @@ def extract_main_text(pages: DataFrame, model: TreeModel, threshold: float = 0.5
 def train_page_model(labelled: DataFrame, sample_pages: int = TRAINING_PAGES, epochs: int = 6) -> TreeModel:
     """Fit the model to pages given as `html` and their main `text`, one block per line.
 
-    Up to `sample_pages` of at most `TRAINING_PAGE_BYTES` are chosen by a hash of their content; pages
-    with a null text are left out. They are parsed and labelled in Spark, and only their features collected.
+    Up to `sample_pages` of any size are chosen by a hash of their content; pages with a null text are left out.
+    They are parsed and labelled in Spark, and only their features collected. A sample in which no page shows any
+    of its main text is refused.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,8 +68,8 @@ def train_page_model(labelled: DataFrame, sample_pages: int = TRAINING_PAGES, ep
             trees = [dom.parse([html]) for html in batch["html"].to_pylist()]
             columns = {
                 "draw": batch["draw"],
-                "parents": [tree.parents for tree in trees],
-                "depths": [tree.depths for tree in trees],
+                "parents": [np.int32(tree.parents).tobytes() for tree in trees],
+                "depths": [np.int32(tree.depths).tobytes() for tree in trees],
                 "features": [node_features(tree).tobytes() for tree in trees],
                 "states": [_states(tree, text).tobytes() for tree, text in zip(trees, batch["text"].to_pylist())],
             }
@@ -77,12 +77,14 @@ def train_page_model(labelled: DataFrame, sample_pages: int = TRAINING_PAGES, ep
 
     usable = labelled.select(_html().alias("html"), F.make_valid_utf8("text").alias("text")).dropna()
     sample = _sample(usable, sample_pages)
-    encoded = "draw bigint, parents array<bigint>, depths array<bigint>, features binary, states binary"
+    encoded = "draw bigint, parents binary, depths binary, features binary, states binary"
     examples = []
     for page in sorted(sample.mapInArrow(encode, encoded).collect()):
-        features = np.frombuffer(page.features, np.uint16).reshape(len(page.parents), -1)
-        tree = Forest(np.array(page.parents), np.array(page.depths), features)
+        parents, depths = (np.frombuffer(numbers, np.int32) for numbers in (page.parents, page.depths))
+        tree = Forest(parents, depths, np.frombuffer(page.features, np.uint16).reshape(len(parents), -1))
         examples.append((tree, np.frombuffer(page.states, np.int8)))
+    if not any(ARTICLE in states for _, states in examples):
+        raise ValueError("there is no labelled page to learn from")
     return train(examples, 2**FEATURE_BITS, len(STATES), epochs)
 
 
@@ -107,7 +109,7 @@ def _html() -> Column:
 
 def _sample(pages: DataFrame, count: int) -> DataFrame:
     """Distinct pages with the least hashes. Only the hashes are ranked, so no task sends on pages in vain."""
-    drawn = pages.where(F.octet_length("html") <= TRAINING_PAGE_BYTES).withColumn("draw", F.xxhash64(*pages.columns))
+    drawn = pages.withColumn("draw", F.xxhash64(*pages.columns))
     chosen = drawn.select("draw").distinct().orderBy("draw").limit(count)
     sample = drawn.join(F.broadcast(chosen), "draw", "left_semi").dropDuplicates(["draw"])
     return sample.repartition(1 + count // PAGES_PER_TASK)
@@ -124,8 +126,7 @@ def _main_texts(pages: list[str], model: TreeModel, threshold: float) -> list[st
     roots = np.flatnonzero(forest.depths == 0)
     highest = np.maximum(np.maximum.reduceat(beliefs, roots), WEAKEST_ARTICLE)
     is_main = beliefs > threshold * np.repeat(highest, np.diff(roots, append=len(beliefs)))
-    kept = [text * keep for text, keep in zip(nodes.texts, is_main.tolist())]
-    return ["\n".join(filter(None, kept[root : nodes.ends[root]])) for root in roots]
+    return [nodes.text_of(range(root, nodes.ends[root]), is_main) for root in roots]
 
 
 def _marked_text(page: dom.Nodes) -> str | None:
@@ -141,13 +142,25 @@ def _marked_text(page: dom.Nodes) -> str | None:
     return text if holds_headline else None
 
 
+def _readings(page: dom.Nodes, labelled: set[str]) -> list[tuple[str, list[int]]]:
+    """The text and runs of each line: all of them if that is labelled, else those outside its inline elements."""
+    lines: list[list[int]] = []
+    for run in (node for node, text in enumerate(page.texts) if text):
+        if page.gaps[run] == dom.NEW_LINE:
+            lines.append([])
+        lines[-1].append(run)
+    every_run, in_block = [True] * len(page.tags), [page.tags[parent] in dom.BLOCKS for parent in page.parents]
+    choices = [every_run if page.text_of(runs, every_run) in labelled else in_block for runs in lines]
+    return [(page.text_of(runs, wanted), [run for run in runs if wanted[run]]) for runs, wanted in zip(lines, choices)]
+
+
 def _states(page: dom.Nodes, main_text: str) -> np.ndarray:
-    """The state of each node, from an alignment of the page's runs with the lines of its main text."""
-    runs = [node for node, text in enumerate(page.texts) if text]
-    lines = [" ".join(line.split()) for line in main_text.split("\n")]
+    """The state of each node, from an alignment of the page's lines with those of its main text."""
+    labelled = [" ".join(line.split()) for line in main_text.split("\n")]
+    readings = _readings(page, set(labelled))
     is_main = np.zeros(len(page.tags), bool)
-    for first, _, count in SequenceMatcher(None, [page.texts[run] for run in runs], lines).get_matching_blocks():
-        is_main[runs[first : first + count]] = True
+    for first, _, count in SequenceMatcher(None, [text for text, _ in readings], labelled).get_matching_blocks():
+        is_main[[run for _, runs in readings[first : first + count] for run in runs]] = True
 
     sums = prefix_sums(is_main)
     main_runs = sums[page.ends] - sums[:-1]

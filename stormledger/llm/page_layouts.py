@@ -23,6 +23,7 @@ PARAGRAPHS = [
     "{}<br><br>",
 ]
 HEADLINES = ["<h1>{}</h1>"] * 6 + ["<h2>{}</h2>"]
+STANDFIRSTS = ['<p class="lead">{}</p>', '<div class="intro">{}</div>']
 
 # For each part of a page, the elements made for it and the classes that it usually gets.
 PARTS = {
@@ -36,12 +37,25 @@ PARTS = {
     "form": ("form", "newsletter search subscribe login"),
     "comments": ("section div ol ul", "comments comment-list responses discussion post-comments"),
     "comment": ("article div li", "comment reply comment-body item"),
-    "footer": ("footer", "footer site-footer bottom legal"),
+    "footer": ("footer footer address", "footer site-footer bottom legal"),
     "article": ("article article main", "article post entry story content main-content"),
     "heading": ("header", "entry-header article-head title"),
     "body": ("div section", "entry-content article-body text story-body"),
     "wrapper": ("div main", "page wrapper container content row main has-sidebar"),
 }
+
+# Inline and custom elements that do not belong to the text around them, and some that do.
+INSERTS = [
+    *(f'<span class="{name}">{{}}</span>' for name in ("ad", "sponsored", "promo", "cookie-hint")),
+    '<ins class="adsbygoogle">{}</ins>',
+    '<a class="advert">{}</a>',
+    "<span hidden>{}</span>",
+    '<b style="display:none">{}</b>',
+    "<button>{}</button>",
+    '<button class="x">{}</button>',
+    *(f"<{tag}>{{}}</{tag}>" for tag in ("consent-dialog", "amp-ad", "share-links")),
+]
+CUSTOM_TEXT = ["<time-ago>{}</time-ago>", "<x-term>{}</x-term>", '<math-inline class="x">{}</math-inline>']
 CELL_PARTS = {"header", "menu", "sidebar", "footer", "article", "wrapper"}
 
 
@@ -99,12 +113,16 @@ class _Site:
         if self._named == 1 and self._sometimes(0.08):
             return self._part("article", self._kept(self._paragraph, 1, 4))
         headline = self._kept(self._chance.choice(HEADLINES), 2, 14) if self._sometimes(0.8) else ""
+        if headline and self._sometimes(0.15):
+            headline += self._kept(self._chance.choice(STANDFIRSTS), 5, 70)
         if headline and self._sometimes(0.25):
             headline = self._part("heading", headline + self._some({self._byline: 0.3}))
         sections = [self._section() for _ in range(self._chance.choice([1, 1, 1, 1, 2, 3]))]
         if self._sometimes(0.4):
             wrap = self._part("body", "{}")
             sections = [wrap.format(section) for section in sections]
+        elif self._sometimes(0.25):
+            sections.append(self._several(self._chapter, 1, 2))
         text = self._some({self._advert: 0.5, self._form: 0.15}).join(sections)
         trailer = self._some({self._share: 0.25, self._form: 0.08, self._related: 0.1})
         # Bare paragraphs inside an article can only be told from it by their name.
@@ -117,14 +135,19 @@ class _Site:
     def _section(self) -> str:
         extras = {self._subheading: 0.08, self._list: 0.05, self._inset: 0.06, self._table: 0.02}
         intrusions = {self._advert: 0.06, self._related: 0.015, self._hidden: 0.01, self._notice: 0.015}
+        intrusions[self._insert] = 0.03
         length = self._chance.choice([1, 1, 2, 3, 4, 6, 9, 16])
         return "".join(
             self._kept(self._paragraph, 1, 2 * self._paragraph_words) + self._some(extras | intrusions)
             for _ in range(length)
         )
 
+    def _chapter(self) -> str:
+        anchor = f' id="{self._chance.choice(FILLER)}"' if self._sometimes(0.7) else ""
+        return f"<section{anchor}>{self._some({self._subheading: 0.8})}{self._section()}</section>"
+
     def _subheading(self) -> str:
-        return self._kept(self._chance.choice(["<h2>{}</h2>", "<h3>{}</h3>", "<h4>{}</h4>"]), 1, 8)
+        return self._kept(self._chance.choice(["<h2>{}</h2>", "<h2 id=x>{}</h2>", "<h3>{}</h3>", "<h4>{}</h4>"]), 1, 8)
 
     def _list(self) -> str:
         frame, item = self._chance.choice([("ul", "li"), ("ul", "li"), ("ol", "li"), ("dl", "dd")])
@@ -159,6 +182,9 @@ class _Site:
     def _hidden(self) -> str:
         return f'<{(tag := self._chance.choice(["div", "p"]))} style="display:none">{self._sentence(3, 50)}</{tag}>'
 
+    def _insert(self) -> str:
+        return self._chance.choice(INSERTS).format(self._sentence(1, 30))
+
     def _byline(self) -> str:
         return f'<{(tag := self._chance.choice(["div", "p"]))} class="byline">{self._words(2, 7)}</{tag}>'
 
@@ -224,12 +250,17 @@ class _Site:
         return f'<{tag} class="{self._chance.choice(classes) if is_named else opaque}">{content}</{tag}>'
 
     def _kept(self, form: str, fewest_words: int, most_words: int) -> str:
-        """A block of the main text, in which some words may be a link."""
+        """A block of the main text, in which some words may be marked up, and something else may be inserted."""
         self.main_text.append(self._sentence(fewest_words, most_words))
         words = self.main_text[-1].split()
         if self._sometimes(0.15):
             first = self._chance.randrange(len(words))
             words[first : first + 4] = [f"<a>{' '.join(words[first : first + 4])}</a>"]
+        elif self._sometimes(0.03):
+            first = self._chance.randrange(len(words))
+            words[first : first + 3] = [self._chance.choice(CUSTOM_TEXT).format(" ".join(words[first : first + 3]))]
+        if self._sometimes(0.04):
+            words.insert(self._chance.randint(0, len(words)), self._insert())
         return form.format(" ".join(words))
 
     def _sentence(self, fewest_words: int, most_words: int) -> str:

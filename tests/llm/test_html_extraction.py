@@ -39,6 +39,24 @@ LAYOUTS = [
     "<body><nav>{menu}</nav><h1>{0}</h1><p>{1}</p><ul><li>{2}</ul><p>{3}</p><footer>{x}</footer></body>",
 ]
 
+# Written likewise, but only after the features had been chosen.
+UNSEEN_LAYOUTS = [
+    "<site-header>{menu}</site-header><app-root><news-story><h1>{0}</h1><p>{1}</p><amp-ad>{x}</amp-ad><p>{2}</p>"
+    "<p>{3}</p></news-story><user-comments><p>{x}</p></user-comments></app-root><site-footer>{x}</site-footer>",
+    "<div id=mw-head>{menu}</div><div id=content><h1 id=firstHeading>{0}</h1><div id=bodyContent><p>{1}</p>"
+    "<div id=toc>{menu}</div><p>{2}</p><p>{3}</p><div id=catlinks>{menu}</div></div></div><div id=footer>{x}</div>",
+    "<div class='flex p-4'>{menu}</div><div class='grid gap-2'><div class='col-span-2'><h1 class=text-xl>{0}</h1>"
+    "<p class=mt-2>{1}</p><p class=mt-2>{2}</p><p class=mt-2>{3}</p></div><div class=w-64><h3>Top</h3>{menu}</div>"
+    "</div><div class='text-xs'>&copy; {x}</div>",
+    "<center>{menu}</center><hr><font size=2><h2>{0}</h2>{1}<br><br>{2}<br><br>{3}</font><hr><address>{x}</address>",
+    "<nav class=docs-nav>{menu}</nav><main><section id=getting-started><h1>{0}</h1><p>{1}</p><pre>{2}</pre>"
+    "<section id=next-steps><p>{3}</p></section></section><div class=prev-next>{menu}</div></main><footer>{x}</footer>",
+    "<dialog open><p>{x}</p><button>Agree</button></dialog><header>{menu}</header><article><h1>{0}</h1>"
+    "<div class=dek>{1}</div><div class=paragraphs><p>{2}</p><p>{3}</p></div></article>"
+    "<ol class=commentlist><li><cite>al</cite><p>{x}</p><li><cite>jo</cite><p>{x}</p></ol>",
+]
+MENU = "<ul>" + "<li><a href=/x>Menu item</a></li>" * 4 + "</ul>"
+
 
 @pytest.fixture(scope="module")
 def model(spark) -> TreeModel:
@@ -68,7 +86,7 @@ def test_elements_that_are_left_open_end_where_they_must():
     assert [depth for depth, text in zip(nodes.depths, nodes.texts) if text] == [3, 5, 4, 3, 2, 2]
 
 
-@pytest.mark.parametrize("piece", ["<", "<a ", "<!--", "<script>", "<p a='", "</div>", "<div>", "&#", '<p  "'])
+@pytest.mark.parametrize("piece", ["<", "<a ", "<!--", "<script>", "<p a='", "</div>", "<div>", "<x-y>", "&#", '<p  "'])
 def test_broken_markup_takes_linear_time(piece):
     started = time.process_time()
     dom.parse([piece * 100_000])
@@ -89,32 +107,84 @@ def test_messages_give_the_marginals_of_full_enumeration():
     assert np.allclose(found[0], beliefs / total) and np.allclose(found[1], edges / total)
 
 
-def test_layouts_written_by_hand_are_extracted(spark, model):
+def filled(layouts: list[str]) -> list[tuple[str, str]]:
+    """Ten pages in each layout, with their main text."""
     random, cases = Random(11), []
-    menu = "<ul>" + "<li><a href=/x>Menu item</a></li>" * 4 + "</ul>"
-    for layout in LAYOUTS * 10:
+    for layout in layouts * 10:
         blocks = [prose(random, 6), *(prose(random, random.randint(3, 70)) + "." for _ in range(3))]
         other = prose(random, random.randint(8, 40)) + "."
-        cases.append((layout.format(*blocks, menu=menu, x=other), "\n".join(blocks)))
+        cases.append((layout.format(*blocks, menu=MENU, x=other), "\n".join(blocks)))
+    return cases
+
+
+def precision_and_recall(labelled, model) -> list[float]:
+    """By the characters of whole lines, for pages of `html` and their `truth`."""
+    extracted = extract_main_text(labelled, model).select("text", "truth").collect()
+    rows = [[set(text.split("\n")) for text in row] for row in extracted]
+    right = sum(len(line) for found, truth in rows for line in found & truth)
+    return [right / sum(len(line) for row in rows for line in row[side]) for side in (0, 1)]
+
+
+def test_layouts_that_chose_no_feature_are_extracted(spark, model):
+    measured = precision_and_recall(table(spark, filled(UNSEEN_LAYOUTS), {"html": "string", "truth": "string"}), model)
+    assert min(measured) > 0.9
+
+
+def test_layouts_written_by_hand_are_extracted(spark, model):
+    cases = filled(LAYOUTS)
     extracted = extract_main_text(pages(spark, [html for html, _ in cases]), model)
     texts = dict(extracted.select("page_id", "text").collect())
     wrong = [n % len(LAYOUTS) for n, (_, text) in enumerate(cases) if texts[n] != text]
     assert len(wrong) <= 0.05 * len(cases), wrong
 
 
+@pytest.mark.parametrize(
+    "insert",
+    [
+        '<ins class="adsbygoogle">{}</ins>',
+        '<span class="ad"><span>Buy</span> {}</span>',
+        "<span lang=en hidden>{}</span>",
+        "<button type=submit>{}</button>",
+        "<cookie-notice>{}</cookie-notice>",
+    ],
+)
+def test_inserts_go_from_between_and_within_paragraphs(spark, model, insert):
+    random, cases = Random(13), []
+    for place in ["</p>{}<p>", " {} ", "{}</p><p>"] * 5:
+        title, first, second, third, other = (prose(random, random.randint(5, 40)) + "." for _ in range(5))
+        body = f"<h1>{title}</h1><p>{first}{place.format(insert.format(other))}{second}</p><p>{third}</p>"
+        gap = "\n" if "<p>" in place else " "
+        cases.append((f"<nav><a>Home</a></nav><article>{body}</article>", f"{title}\n{first}{gap}{second}\n{third}"))
+    extracted = extract_main_text(pages(spark, [html for html, _ in cases]), model)
+    assert_same(extracted.select("html", "text").collect(), cases)
+
+
+def test_anchors_and_harmless_inline_elements_take_nothing_away(spark, model):
+    first, second, third = (prose(Random(n), 30) + "." for n in range(3))
+    html = (
+        f"<body class=has-ads><article><h1>Title</h1><p>{first} <time-ago>To</time-ago>day, <b class=author>Kim</b>"
+        f'<img class=ad> said.<h2 id="related-work">Related work</h2><p>{second}<span class=ad>left open'
+        f'<section id="legal-background"><h2>The law</h2><p>{third}</p></section></article>'
+        f'<section id="related-posts"><h2>More</h2><p>{first}</p></section>'
+    )
+    lines = ["Title", f"{first} Today, Kim said.", "Related work", second, "The law", third]
+    assert extract_main_text(pages(spark, [html]), model).first().text.split("\n") == lines
+
+
 def test_held_out_pages_are_extracted(spark, model):
     held_out = composed_pages(spark, 400, seed=1).withColumnRenamed("text", "truth")
-    extracted = extract_main_text(held_out, model).select("text", "truth").collect()
-    rows = [[set(text.split("\n")) for text in row] for row in extracted]
-    right = sum(len(line) for found, truth in rows for line in found & truth)
-    assert all(right > 0.96 * sum(len(line) for row in rows for line in row[side]) for side in (0, 1))
+    assert min(precision_and_recall(held_out, model)) > 0.96
 
 
-def test_a_model_learns_what_its_labels_say(spark):
-    html = [f"<article><p>story {n}</p></article><aside>note {n}</aside>" for n in range(64)]
+def test_a_model_learns_what_its_labels_say_however_large_the_pages(spark):
+    script = f"<script>{'x' * 140_000}</script>"
+    html = [f"{script}<article><p>story {n}</p></article><aside>note {n}</aside>" for n in range(64)]
     labelled = pages(spark, html).withColumn("text", F.concat(F.lit("note "), "page_id"))
     extracted = extract_main_text(labelled, train_page_model(labelled)).drop("n_chars")
     assert_same(extracted.collect(), labelled.collect())
+    for useless in (labelled.limit(0), labelled.withColumn("text", F.lit("on no page"))):
+        with pytest.raises(ValueError, match="no labelled page"):
+            train_page_model(useless)
 
 
 def test_odd_pages(spark, model):
