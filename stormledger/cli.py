@@ -146,7 +146,8 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if len(options.folders) != folder_count:
         raise ValueError(f"the {options.table} table watches {folder_count} folder(s)")
     read = partial(arriving_losses, columns=columns) if columns else arriving_changes
-    feeds = [read(spark, folder, files_per_batch=options.files_per_batch) for folder in options.folders]
+    read = partial(read, files_per_batch=options.files_per_batch, stored_like=options.stored_like)
+    feeds = [read(spark, folder) for folder in options.folders]
     output = {"output": options.output, "interval": options.interval}
     match options.table:
         case "plt":
@@ -290,6 +291,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("folders", nargs="+", help="where files arrive; ground-up and gross for aal and match")
     options.add_argument("--interval", help='such as "1 minute"; without it, stop when the files are used up')
     options.add_argument("--files-per-batch", type=int)
+    options.add_argument("--stored-like", metavar="FILE", help="an example, if the files have unusual types")
     options.add_argument("--threshold", type=float, default=alerts.ALERT_THRESHOLD, help="the loss to alert at")
 
     options = command("compare-reports", _compare_reports, pair)

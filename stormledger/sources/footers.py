@@ -68,16 +68,23 @@ def footer_schema(spark: SparkSession, path: str) -> T.StructType:
     return T.StructType([timestamps.get(field.name, T.StructField(field.name, field.dataType)) for field in inferred])
 
 
-def demanding_columns(rows: DataFrame, files: DataFrame, required: Collection[str]) -> DataFrame:
-    """The rows, which fail to compute if a file that is listed by its `path` lacks a required column."""
+def demanding_columns(
+    rows: DataFrame, files: DataFrame, required: Collection[str], in_nanos: Collection[str] = ()
+) -> DataFrame:
+    """The rows, which fail to compute if a file that is listed by its `path` lacks a required column.
+
+    So they do if a column that is read `in_nanos` has another unit, which Spark's reader would not notice.
+    """
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stores = Stores()
         for batch in batches:
             for path in batch["path"].to_pylist():
-                present = {column.path.lower() for column in _read_schema(stores, path)}
+                present = {column.path.lower(): str(column.logical_type) for column in _read_schema(stores, path)}
                 if missing := [name for name in required if name.lower() not in present]:
                     raise ValueError(f"{path} lacks the required column {', '.join(missing)}")
+                if others := [name for name in in_nanos if "nanoseconds" not in present.get(name.lower(), "")]:
+                    raise ValueError(f"{path} does not store {', '.join(others)} in nanoseconds")
         yield from ()
 
     return rows.union(files.select("path").mapInArrow(check, rows.schema))

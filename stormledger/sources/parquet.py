@@ -49,21 +49,11 @@ class StoredLayout(NamedTuple):
     def read(
         self, spark: SparkSession, skip_vanished: bool = False, in_utc: bool = True, cut_nanos: bool = True
     ) -> DataFrame:
-        """The rows of the files. Spark has no type for nanoseconds, so those are read as numbers and converted.
-
-        What is finer than a microsecond is cut down; without `cut_nanos` it fails the job.
-        """
-        fields, from_numbers = [], {}
-        for field in self.schema:
-            data_type = T.TimestampType() if in_utc and field.dataType == T.TimestampNTZType() else field.dataType
-            if field.metadata.get("unit") == NANOSECONDS:
-                nanos = F.col(quoted(field.name)) if cut_nanos else _whole_micros(field.name)
-                from_numbers[field.name] = from_nanos(nanos, with_zone=data_type == T.TimestampType())
-                data_type = T.LongType()
-            fields.append(T.StructField(field.name, data_type))
+        """The rows of the files, read as `reading_plan` says."""
+        schema, from_numbers = reading_plan(self.schema, in_utc, cut_nanos)
 
         def scan(paths: Sequence[str], **options: str) -> DataFrame:
-            reader = spark.read.options(ignoreMissingFiles=skip_vanished, **options).schema(T.StructType(fields))
+            reader = spark.read.options(ignoreMissingFiles=skip_vanished, **options).schema(schema)
             return reader.parquet(*map(literal_path, paths))
 
         rows = scan([self.folder], pathGlobFilter="*.parquet") if self.folder else None
@@ -72,6 +62,25 @@ class StoredLayout(NamedTuple):
         return rows.withColumns(from_numbers) if from_numbers else rows
 
 
+def reading_plan(
+    stored: T.StructType, in_utc: bool = True, cut_nanos: bool = True
+) -> tuple[T.StructType, dict[str, Column]]:
+    """The schema to read a `footer_schema` with, and the columns to convert afterwards.
+
+    Spark has no type for nanoseconds, so those are read as numbers. What is finer than a microsecond is cut down;
+    without `cut_nanos` it fails the job.
+    """
+    schema, from_numbers = T.StructType(), {}
+    for field in stored:
+        data_type = T.TimestampType() if in_utc and field.dataType == T.TimestampNTZType() else field.dataType
+        if field.metadata.get("unit") == NANOSECONDS:
+            nanos = F.col(quoted(field.name)) if cut_nanos else _whole_micros(field.name)
+            from_numbers[field.name] = from_nanos(nanos, with_zone=data_type == T.TimestampType())
+            data_type = T.LongType()
+        schema.add(field.name, data_type)
+    return schema, from_numbers
+
+
 def list_parquet_files(spark: SparkSession, source: ParquetSource) -> list[str]:
     """The full paths of a source's files. Those of a folder end in .parquet and lie directly in it."""
     if not isinstance(source, str):

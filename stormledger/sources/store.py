@@ -1,9 +1,9 @@
 """Parquet tables that jobs update step by step, without ever showing half a step.
 
 Each step writes a folder of its own and then a marker file; readers see only folders with the marker.
-A step normally holds just the changed rows, so its cost follows the change and not the table. Now
-and then one holds the whole tables, which keeps the number of folders to read small. A table that is
-laid out by ranges of periods is never written whole: a step reads and merges only the ranges it touches.
+A step normally holds just the changed rows, so its cost follows the change and not the table. Folders
+that cover equally many steps are merged once there are enough of them, as the digits of a counter carry.
+Both the folders to read and the times that a row is rewritten thus grow with the logarithm of the steps.
 
 One job at a time may write to a store. Nothing is deleted here: `Store.superseded` lists the folders
 that are no longer read, and can be removed once their readers have finished.
@@ -11,32 +11,24 @@ that are no longer read, and can be removed once their readers have finished.
 
 from __future__ import annotations
 
-import json
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
-from itertools import groupby, zip_longest
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger.functions.literals import literal_table
-from stormledger.layouts import Layout, ddl
+from stormledger.layouts import Layout
 from stormledger.operators.joins import broadcast_if_small, join_on_keys
 from stormledger.operators.tables import conform, union_all
-from stormledger.sources.files import Files, file_name, literal_path
-from stormledger.sources.parquet import write_parquet
+from stormledger.sources.files import Files, file_name
+from stormledger.sources.parquet import read_written, write_parquet
 
 MARKER = "_COMMITTED"
 
-PERIODS_PER_RANGE = 8192
-# Range numbers wrap around here, so that stray period ids cannot make a folder each.
-RANGE_NUMBERS = 1024
-
-# For each range of a table, the names of the steps that hold its rows, the oldest first.
-RangeIndex = dict[str, list[str]]
-
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -44,21 +36,13 @@ class Table:
 
     `fold` turns the rows of several steps, each with its `step_no`, into the current rows. The rows of
     a single step must need no folding. Without `fold`, steps only add rows, unless the table is `replaced`
-    by each step. With `periods_per_range`, the rows are laid out by ranges of their `periodid`.
+    by each step.
     """
 
     name: str
     layout: Layout
     fold: Callable[[DataFrame], DataFrame] | None = None
     replaced: bool = False
-    periods_per_range: int | None = None
-
-    def by_period_ranges(self, periods_per_range: int = PERIODS_PER_RANGE) -> Table:
-        return replace(self, periods_per_range=periods_per_range)
-
-    @property
-    def range_no(self) -> Column:
-        return F.expr(f"string(coalesce(pmod(periodid div {self.periods_per_range}, {RANGE_NUMBERS}), -1))")
 
 
 def keyed_table(name: str, layout: Layout, keys: Sequence[str]) -> Table:
@@ -82,23 +66,32 @@ def summed_table(name: str, layout: Layout, keys: Sequence[str], **others: Calla
 
 
 class Step(NamedTuple):
+    """A folder that holds the changes of the steps from `first` to `number`."""
+
     number: int
-    whole: bool
+    first: int
     folder: str
 
+    @classmethod
+    def new(cls, store: str, number: int, first: int) -> Step:
+        extent = {number: "changes", 0: "whole"}.get(first, f"since{first}")
+        return cls(number, first, f"{store}/{number:08d}-{extent}-{uuid.uuid4().hex}")
+
     @classmethod
     def stored_in(cls, folder: str) -> Step:
         number, extent, _ = file_name(folder).split("-")
-        return cls(int(number), extent == "whole", folder)
+        return cls(int(number), int({"changes": number, "whole": 0}.get(extent, extent.removeprefix("since"))), folder)
 
 
 class Store:
-    """Tables in one folder that change together. Every `whole_every`th step writes them in full."""
+    """Tables in one folder that change together. So many folders of like size as `fan_in` are merged into one."""
 
-    def __init__(self, spark: SparkSession, path: str, whole_every: int = 16) -> None:
+    def __init__(self, spark: SparkSession, path: str, fan_in: int = 8) -> None:
+        if fan_in < 2:
+            raise ValueError(f"at least two folders must be merged at a time, not {fan_in}")
         self._spark = spark
         self._path = path
-        self._whole_every = whole_every
+        self._fan_in = fan_in
         self._files = Files(spark, path)
 
     def next_step(self) -> int:
@@ -109,15 +102,9 @@ class Store:
     def read(self, table: Table, pending: DataFrame | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The table as it is now, or as it would be after `pending` changes. Later steps do not affect it.
 
-        With `keys`, a table of some of the key columns, only the stored rows that match them are folded, and
-        only the ranges of their periods are read.
+        With `keys`, a table of some of the key columns, only the stored rows that match them are folded.
         """
-        steps = self._live_steps()
-        if table.periods_per_range:
-            index = self._index(table, steps)
-            parts = self._read_ranges(table, index, _ranges_of(table, keys) if index and keys is not None else index)
-        else:
-            parts = [self._read(table, [f"{step.folder}/{table.name}"]) for step in steps]
+        parts = self._parts(table, self._live_steps())
         if parts and keys is not None:
             wanted = broadcast_if_small(keys.distinct())
             parts = [join_on_keys(part, wanted, keys.columns, "semi") for part in parts]
@@ -127,71 +114,40 @@ class Store:
         """Apply the next step, with changes for every table of the store: all of them, or none."""
         steps = self._live_steps()
         number = steps[-1].number + 1 if steps else 0
-        whole = number % self._whole_every == 0
-        folder = f"{self._path}/{number:08d}-{'whole' if whole else 'changes'}-{uuid.uuid4().hex}"
+        span = 1
+        while (number + 1) % (span * self._fan_in) == 0:
+            span *= self._fan_in
+        merged = [earlier for earlier in steps if earlier.number > number - span]
+        step = Step.new(self._path, number, merged[0].first if merged else number)
         for table, rows in changes.items():
-            if table.periods_per_range:
-                self._write_ranges(table, rows, self._index(table, steps), folder)
-            else:
-                stored = self.read(table, rows) if whole else conform(rows, table.layout)
-                write_parquet(stored, f"{folder}/{table.name}", marker=False)
-        self._files.touch(f"{folder}/{MARKER}")
+            stored = self._fold(table, self._parts(table, merged), rows)
+            write_parquet(stored, f"{step.folder}/{table.name}", marker=False)
+        self._files.touch(f"{step.folder}/{MARKER}")
 
     def superseded(self) -> list[str]:
-        """The folders, of whole steps or of single ranges, that no read from now on will need."""
+        """The folders that no read from now on will need."""
         steps = self._live_steps()
-        if not steps:
-            return []
-        needed = set()
-        for path in self._files.find(steps[-1].folder, "*.json"):
-            table, index = file_name(path).removesuffix(".json"), json.loads(self._files.read_text(path))
-            needed |= {(step, table, f"range={number}") for number, names in index.items() for step in names}
-        in_use = {file_name(step.folder) for step in steps} | {step for step, _, _ in needed}
-
-        unused = []
-        for folder in self._files.find(self._path, "[0-9]*-*-*"):
-            if file_name(folder) in in_use:
-                ranges = self._files.find(folder, "*/range=*")
-                unused += [path for path in ranges if tuple(path.split("/")[-3:]) not in needed]
-            elif Step.stored_in(folder).number <= steps[-1].number:
-                unused.append(folder)
-        return unused
+        return [old.folder for old in self._attempts() if steps and old.number <= steps[-1].number and old not in steps]
+
+    def _attempts(self) -> list[Step]:
+        return [Step.stored_in(folder) for folder in self._files.find(self._path, "[0-9]*-*-*")]
 
     def _live_steps(self) -> list[Step]:
-        """The finished steps since the latest whole one. The markers of older ones are not even looked for."""
-        attempts = [Step.stored_in(folder) for folder in self._files.find(self._path, "[0-9]*-*-*")]
+        """The finished folders that cover all steps once. The markers of those that were merged are not looked for."""
         steps: list[Step] = []
-        for number, of_step in groupby(reversed(attempts), lambda attempt: attempt.number):
-            finished = [step for step in of_step if self._files.is_file(f"{step.folder}/{MARKER}")]
-            if len(finished) > 1:
-                raise RuntimeError(f"two jobs have written step {number} of {self._path}")
-            steps = finished + steps
-            if finished and finished[0].whole:
-                break
-        if steps and not (steps[0].whole and steps[0].number + len(steps) == steps[-1].number + 1):
+        for number, of_step in groupby(reversed(self._attempts()), lambda attempt: attempt.number):
+            if not steps or number == steps[0].first - 1:
+                finished = [step for step in of_step if self._files.is_file(f"{step.folder}/{MARKER}")]
+                if len(finished) > 1:
+                    raise RuntimeError(f"two jobs have written step {number} of {self._path}")
+                steps = finished + steps
+        if steps and steps[0].first > 0:
             raise RuntimeError(f"steps that are still needed have been removed from {self._path}")
         return steps
 
-    def _index(self, table: Table, steps: Sequence[Step]) -> RangeIndex:
-        return json.loads(self._files.read_text(f"{steps[-1].folder}/{table.name}.json")) if steps else {}
-
-    def _write_ranges(self, table: Table, rows: DataFrame, index: RangeIndex, folder: str) -> None:
-        """Add the rows to their ranges. A range that has grown to `whole_every` pieces is merged into one."""
-        touched = _ranges_of(table, rows)
-        merged = [number for number in touched if len(index.get(number, [])) >= self._whole_every]
-        stored = self._fold(table, self._read_ranges(table, index, merged), rows).withColumn("range", table.range_no)
-        write_parquet(stored.hint("rebalance", "range"), f"{folder}/{table.name}", ["range"], marker=False)
-        earlier = {number: [] if number in merged else index.get(number, []) for number in touched}
-        changed = {number: [*names, file_name(folder)] for number, names in earlier.items()}
-        self._files.write_text(f"{folder}/{table.name}.json", json.dumps(index | changed))
-
-    def _read_ranges(self, table: Table, index: RangeIndex, ranges: Iterable[str]) -> list[DataFrame]:
-        """The oldest pieces of the ranges as one table, then their second oldest, and so on."""
-        pieces = [[f"{self._path}/{step}/{table.name}/range={n}" for step in index.get(n, [])] for n in ranges]
-        return [self._read(table, filter(None, layer)) for layer in zip_longest(*pieces)]
-
-    def _read(self, table: Table, folders: Iterable[str]) -> DataFrame:
-        return self._spark.read.schema(ddl(table.layout)).parquet(*map(literal_path, folders))
+    def _parts(self, table: Table, steps: Sequence[Step]) -> list[DataFrame]:
+        needed = steps[-1:] if table.replaced else steps
+        return [read_written(self._spark, f"{step.folder}/{table.name}", table.layout) for step in needed]
 
     def _fold(self, table: Table, stored: Sequence[DataFrame], pending: DataFrame | None) -> DataFrame:
         parts = stored if pending is None else [*stored, conform(pending, table.layout)]
@@ -201,7 +157,3 @@ class Store:
             return parts[-1]
         rows = union_all(part.withColumn("step_no", F.lit(number)) for number, part in enumerate(parts))
         return (table.fold(rows) if table.fold else rows).select(*table.layout)
-
-
-def _ranges_of(table: Table, rows: DataFrame) -> list[str]:
-    return rows.agg(F.collect_set(table.range_no)).first()[0]

@@ -7,52 +7,50 @@ from pyspark.sql import functions as F
 
 from stormledger.functions.amounts import total
 from stormledger.layouts import loss_columns
+from stormledger.operators.joins import join_on_keys
 from stormledger.operators.losses import OCCURRENCE
-from stormledger.sources.store import Store, Table, keyed_table
+from stormledger.sources.store import Store, Table
 from stormledger.streaming.runner import LiveTable, keep_current
 from stormledger.workspace import materialize
 
 ALERT_THRESHOLD = 100_000.0
 
 ALERTS = Table("alerts", {**loss_columns(*OCCURRENCE), "alert_file_id": "bigint", "loss_at_alert": "double"})
-RUNNING_LOSSES = keyed_table(
-    "running_losses", {**loss_columns(*OCCURRENCE, "loss"), "alerted": "boolean"}, OCCURRENCE
-).by_period_ranges()
 
 
 def raise_large_loss_alerts(
-    losses: DataFrame, output: str, threshold: float = ALERT_THRESHOLD, interval: str | None = None
+    losses: DataFrame,
+    output: str,
+    threshold: float = ALERT_THRESHOLD,
+    interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> LiveTable:
     """Log one alert per occurrence, at the first file that brings its running loss to the threshold.
 
-    Files must arrive whole and by ascending `file_id`. Later rows neither repeat nor withdraw an alert.
+    Files must arrive whole and by ascending `file_id`. Later rows neither repeat nor withdraw an alert. The sums
+    are kept in Spark's state store, so a batch looks up only its own occurrences, and reads nothing but the log.
     """
 
     def changes(batch: DataFrame, store: Store) -> dict[Table, DataFrame]:
-        files = materialize(batch.groupBy(*OCCURRENCE, "file_id").agg(total("loss").alias("loss")))
-        advanced = materialize(_advance(store.read(RUNNING_LOSSES, keys=files.select(*OCCURRENCE)), files, threshold))
-        return {RUNNING_LOSSES: advanced, ALERTS: advanced.where(F.col("alerted") & ~F.col("alerted_before"))}
+        reached = _first_reached(materialize(batch), threshold)
+        return {ALERTS: join_on_keys(reached, store.read(ALERTS), OCCURRENCE, "anti")}
 
-    return keep_current(losses.select(*OCCURRENCE, "file_id", "loss"), ALERTS, output, "append", interval, changes)
+    both_levels = losses.groupingSets([[*OCCURRENCE, "file_id"], OCCURRENCE], *OCCURRENCE, "file_id")
+    so_far = both_levels.agg(total("loss").alias("loss"))
+    return keep_current(so_far, ALERTS, output, "update", interval, changes, state_partitions)
 
 
-def _advance(stored: DataFrame, files: DataFrame, threshold: float) -> DataFrame:
-    """Carry each occurrence from its stored loss through the files of a batch.
+def _first_reached(sums: DataFrame, threshold: float) -> DataFrame:
+    """Where occurrences first stand at the threshold within a batch.
 
-    An occurrence has one row per file by then, however many rows it came with. Its stored row has no
-    file and so sorts first.
+    An occurrence has one sum for each of its files in the batch, and one without a file for all of them so far.
+    Its running loss at a file is that total without the later files.
     """
-    so_far = Window.partitionBy(*OCCURRENCE).orderBy(F.asc_nulls_first("file_id"))
-    together = files.withColumn("alerted", F.lit(False)).unionByName(stored, allowMissingColumns=True)
-    steps = together.withColumn("running", F.sum("loss").over(so_far))
-    reached_at = F.when(F.col("running") >= threshold, F.col("file_id"))
+    later = Window.partitionBy(*OCCURRENCE).orderBy(F.desc_nulls_first("file_id"))
+    signed = F.when(F.isnull("file_id"), F.col("loss")).otherwise(-F.col("loss"))
+    steps = sums.withColumn("running", F.sum(signed).over(later.rowsBetween(Window.unboundedPreceding, -1)))
     return (
-        steps.groupBy(*OCCURRENCE)
-        .agg(
-            F.max_by("running", "file_id").alias("loss"),
-            F.bool_or("alerted").alias("alerted_before"),
-            F.min(reached_at).alias("alert_file_id"),
-            F.min_by("running", reached_at).alias("loss_at_alert"),
-        )
-        .withColumn("alerted", F.col("alerted_before") | F.col("alert_file_id").isNotNull())
+        steps.where(F.col("running") >= threshold)
+        .groupBy(*OCCURRENCE)
+        .agg(F.min("file_id").alias("alert_file_id"), F.min_by("running", "file_id").alias("loss_at_alert"))
     )

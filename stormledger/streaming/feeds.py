@@ -5,31 +5,50 @@ from __future__ import annotations
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
 from stormledger.layouts import Layout, ddl, loss_columns
 from stormledger.operators.location_changes import CHANGE
+from stormledger.operators.tables import conform
 from stormledger.sources.files import literal_path
-from stormledger.sources.footers import demanding_columns
+from stormledger.sources.footers import demanding_columns, footer_schema
 from stormledger.sources.loss_files import with_file_id
+from stormledger.sources.parquet import reading_plan
 
 LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def arriving_losses(
-    spark: SparkSession, folder: str, columns: Collection[str], files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    columns: Collection[str],
+    files_per_batch: int | None = None,
+    stored_like: str | None = None,
 ) -> DataFrame:
-    """Some columns of the loss files in a folder, with their `file_id`. A file that lacks one stops the stream."""
-    return with_file_id(_arriving(spark, folder, loss_columns(*columns, "file_id"), columns, files_per_batch))
+    """Some columns of the loss files in a folder, with their `file_id`. A file that lacks one stops the stream.
+
+    A stream has one declared schema. That is the usual one, or that of the example file `stored_like`, whose dates,
+    ids and amounts may have any type that `read_losses` takes.
+    """
+    layout = loss_columns(*columns, "file_id")
+    return with_file_id(_arriving(spark, folder, layout, columns, files_per_batch, stored_like))
 
 
-def arriving_changes(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def arriving_changes(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None, stored_like: str | None = None
+) -> DataFrame:
     """The changes to insured values in a folder. A file that lacks a column stops the stream."""
-    return _arriving(spark, folder, CHANGE, CHANGE, files_per_batch)
+    return _arriving(spark, folder, CHANGE, CHANGE, files_per_batch, stored_like)
 
 
 def _arriving(
-    spark: SparkSession, folder: str, layout: Layout, required: Collection[str], files_per_batch: int | None
+    spark: SparkSession,
+    folder: str,
+    layout: Layout,
+    required: Collection[str],
+    files_per_batch: int | None,
+    stored_like: str | None,
 ) -> DataFrame:
     """The Parquet files that appear in a folder, the oldest first, read with a declared schema.
 
@@ -42,5 +61,9 @@ def _arriving(
         return spark.readStream.options(pathGlobFilter="*.parquet", maxFileAge="36500d")
 
     limit = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
-    rows = reader().options(**limit).schema(ddl(layout)).parquet(literal_path(folder))
-    return demanding_columns(rows, reader().format("binaryFile").schema(LISTING).load(literal_path(folder)), required)
+    example = {field.name.lower(): field for field in footer_schema(spark, stored_like)} if stored_like else {}
+    declared = T.StructType([example.get(field.name, field) for field in T.StructType.fromDDL(ddl(layout))])
+    schema, from_numbers = reading_plan(declared)
+    rows = reader().options(**limit).schema(schema).parquet(literal_path(folder))
+    listing = reader().format("binaryFile").schema(LISTING).load(literal_path(folder))
+    return demanding_columns(conform(rows.withColumns(from_numbers), layout), listing, required, list(from_numbers))

@@ -1,7 +1,7 @@
 """Loss tables that stay current while the model is still delivering files.
 
-Only the few sums behind the average annual loss are kept as streaming state. Tables that grow with the
-input are their own state: each batch adds its sums to the stored ones, so they are not held twice.
+No batch reads what it does not touch. Tables of plain sums are their own state: each batch stores its sums, and
+they are added up when read. Where a batch must know the total of an occurrence so far, Spark's state store keeps it.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stormledger.functions.amounts import or_zero
 from stormledger.functions.literals import number_type
 from stormledger.layouts import PLT_LOB, loss_columns, lower_case
 from stormledger.operators.comparison import TOLERANCE
@@ -21,20 +22,19 @@ from stormledger.operators.losses import (
     OCCURRENCE,
     in_a_period,
     nulls_as_zero,
-    occurrence_losses,
-    period_losses,
     sum_losses,
     with_millisecond_dates,
 )
+from stormledger.operators.period_leaders import PERIOD_LEADERS, advance_leaders, is_in_doubt, period_leaders
 from stormledger.operators.tables import union_tagged
 from stormledger.settings import RETURN_PERIODS, STANDARD_LOBS, STANDARD_RUN, EpMethod, Lobs, Simulation
 from stormledger.sources.store import Store, Table, keyed_table, summed_table
 from stormledger.streaming.runner import LiveTable, keep_current
-from stormledger.workspace import materialize
+from stormledger.workspace import materialize, materialize_and_measure
 
 PLT = summed_table("plt", lower_case(PLT_LOB), LOB_PLT_KEYS)
-OCCURRENCES = summed_table("occurrences", loss_columns(*OCCURRENCE, "loss"), OCCURRENCE).by_period_ranges()
-PERIODS = keyed_table("periods", {"periodid": "bigint", "max_loss": "double", "sum_loss": "double"}, ["periodid"])
+OCCURRENCES = keyed_table("occurrences", loss_columns(*OCCURRENCE, "loss"), OCCURRENCE)
+PERIODS = keyed_table("periods", {**PERIOD_LEADERS, "sum_loss": "double"}, ["periodid"])
 AAL = Table(
     "aal",
     {
@@ -85,23 +85,33 @@ def publish_portfolio_ep(
     simulation: Simulation = STANDARD_RUN,
     targets: tuple[int, ...] = RETURN_PERIODS,
     interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> LiveTable:
     """Publish the portfolio's exceedance table after every batch.
 
-    A late row can lower an occurrence as well as raise it, so a period's largest occurrence cannot be
-    carried forward. The sums of the occurrences are, and the periods that a batch touches are drawn from those.
+    The state gives the totals of the occurrences and periods that a batch has changed. Each period's largest
+    occurrence follows from those and its leaders; the stored occurrences are read only if that leaves it in doubt.
     """
     if number_type(targets) != EP.layout["target"]:
         raise ValueError(f"published return periods must be whole numbers, not {targets!r}")
     method = EpMethod(targets)
 
     def changes(batch: DataFrame, store: Store) -> dict[Table, DataFrame]:
-        added = materialize(occurrence_losses(batch))
-        touched = materialize(period_losses(store.read(OCCURRENCES, pending=added, keys=added.select("periodid"))))
-        curves = ranked_curves(store.read(PERIODS, pending=touched))
-        return {OCCURRENCES: added, PERIODS: touched, EP: ep_table_of_curves(curves, (), simulation, method)}
-
-    return keep_current(in_a_period(losses).select(*OCCURRENCE, "loss"), EP, output, "append", interval, changes)
+        totals = materialize(batch)
+        changed, touched = totals.where(~F.col("is_period")), totals.where("is_period")
+        sums = touched.select("periodid", or_zero("loss").alias("sum_loss"))
+        leaders = advance_leaders(store.read(PERIODS, keys=touched.select("periodid")), changed)
+        periods, doubts = materialize_and_measure(leaders.join(sums, "periodid"), F.count_if(is_in_doubt()))
+        if doubts:
+            doubtful = periods.where(is_in_doubt()).select(*sums.columns)
+            redrawn = period_leaders(store.read(OCCURRENCES, pending=changed, keys=doubtful.select("periodid")))
+            periods = materialize(periods.where(~is_in_doubt()).unionByName(redrawn.join(doubtful, "periodid")))
+        curves = ranked_curves(store.read(PERIODS, pending=periods))
+        return {OCCURRENCES: changed, PERIODS: periods, EP: ep_table_of_curves(curves, (), simulation, method)}
+
+    both_levels = in_a_period(losses).groupingSets([OCCURRENCE, ["periodid"]], *OCCURRENCE)
+    so_far = both_levels.agg((F.grouping("eventid") == 1).alias("is_period"), F.sum("loss").alias("loss"))
+    return keep_current(so_far, EP, output, "update", interval, changes, state_partitions)
 
 
 def match_table(tolerance: float = TOLERANCE) -> Table:

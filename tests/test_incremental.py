@@ -28,7 +28,7 @@ PAIRS = {"key": "int", "value": "string"}
 
 def test_a_store_folds_its_steps_and_readers_keep_their_view(spark, tmp_path):
     latest, log, last = keyed_table("latest", PAIRS, ["key"]), Table("log", PAIRS), Table("last", PAIRS, replaced=True)
-    store = Store(spark, str(tmp_path), whole_every=3)
+    store = Store(spark, str(tmp_path), fan_in=2)
     assert store.read(latest).isEmpty()
 
     steps = [[(1, "a"), (None, "b")], [(1, None)], [(2, "c")], [(None, "d")], [(3, "e")]]
@@ -45,25 +45,19 @@ def test_a_store_folds_its_steps_and_readers_keep_their_view(spark, tmp_path):
     assert {path.split("/")[-3][:8] for path in views[4].inputFiles()} == {"00000003", "00000004"}
 
 
-def test_a_step_costs_only_the_ranges_that_it_touches_and_old_pieces_can_go(spark, tmp_path):
+def test_only_steps_of_like_size_are_merged_and_old_folders_can_go(spark, tmp_path):
     layout = {"periodid": "bigint", "loss": "double"}
-    sums, store = summed_table("sums", layout, ["periodid"]).by_period_ranges(10), Store(spark, str(tmp_path), 2)
-    for rows in ([(1, 1.0), (15, 1.0), (None, 1.0)], [(15, 2.0)], [], [(15, 4.0), (16, 1.0)], [(15, 8.0)]):
-        store.commit({sums: table(spark, rows, layout)})
-
-    def pieces(paths) -> set[tuple[int, str]]:
-        return {(int(path.split("/")[-4][:8]), path.split("/")[-2]) for path in paths}
-
-    one_period = store.read(sums, keys=table(spark, [(15,)], {"periodid": "bigint"}))
-    assert tuples(one_period) == [(15, 15.0)]
-    assert pieces(one_period.inputFiles()) == {(3, "range=1"), (4, "range=1")}
+    sums, store = summed_table("sums", layout, ["periodid"]), Store(spark, str(tmp_path), fan_in=3)
+    for step in range(13):
+        store.commit({sums: table(spark, [(step, 1.0), (None, 1.0)], layout)})
+    written = [pq.read_table(folder / "sums").num_rows - 1 for folder in sorted(tmp_path.iterdir())]
+    assert written == [1, 1, 3, 1, 1, 3, 1, 1, 9, 1, 1, 3, 1]
 
     for folder in store.superseded():
         shutil.rmtree(folder.removeprefix("file:"))
-    left = pieces(map(str, tmp_path.rglob("*.parquet")))
-    assert left == {(0, "range=-1"), (0, "range=0"), (3, "range=1"), (4, "range=1")}
+    assert sorted(int(folder.name[:8]) for folder in tmp_path.iterdir()) == [8, 11, 12]
     store.commit({sums: table(spark, [(None, 2.0)], layout)})
-    assert_same_rows(store.read(sums), [(1, 1.0), (15, 15.0), (16, 1.0), (None, 3.0)])
+    assert_same_rows(store.read(sums), [*((step, 1.0) for step in range(13)), (None, 15.0)])
 
 
 @pytest.mark.parametrize(

@@ -6,11 +6,14 @@ import os
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from stormledger.layouts import loss_columns
 from stormledger.operators.exceedance import ep_table
 from stormledger.operators.location_changes import CHANGE
+from stormledger.operators.period_leaders import LEADERS
 from stormledger.plans.report_tables import LOB_PLT_COLUMNS
 from stormledger.settings import Simulation
 from stormledger.streaming import losses as streams
@@ -19,9 +22,11 @@ from stormledger.streaming.feeds import arriving_changes, arriving_losses
 from stormledger.streaming.locations import follow_location_changes
 from stormledger.streaming.runner import open_store
 from tests.support import (
+    arrow_table,
     assert_same_rows,
     loss_row,
     loss_table,
+    scalable_plans,
     stop_after_commit,
     stop_before_commit,
     tuples,
@@ -93,6 +98,41 @@ def test_a_late_refund_lowers_the_published_occurrence_curve(spark, tmp_path):
         assert_same_rows(published, tuples(ep_table(loss_table(spark, so_far), simulation=RUN)))
 
 
+def test_stored_occurrences_are_read_only_once_all_leaders_of_a_period_have_fallen(spark, tmp_path):
+    inbox, events = Inbox(spark, tmp_path / "in"), range(LEADERS + 2)
+
+    def largest_after(*losses: tuple[int | None, float]) -> tuple[float, bool]:
+        inbox.deliver(*(loss_row(eventid=event or None, loss=loss) for event, loss in losses))
+        with scalable_plans(spark) as plans:
+            published = streams.publish_portfolio_ep(inbox.stream, f"{tmp_path}/out", RUN).finish()
+        scans = [line for plan in plans for line in plan.splitlines() if "FileScan" in line]
+        return dict(tuples(published, "eptype", "loss"))["OEP"], any("/occurrences" in scan for scan in scans)
+
+    assert largest_after(*((event, 100.0 - event) for event in events)) == (100, False)
+    with stop_before_commit():
+        largest_after(*((event, -50.0) for event in events[: LEADERS - 1]))
+    assert largest_after((events[-1], -1.0)) == (101 - LEADERS, False)
+    assert largest_after((LEADERS - 1, -50.0)) == (100 - LEADERS, True)
+
+
+def test_a_stream_reads_files_that_are_stored_like_an_example(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+
+    def deliver(number: int, unit: str) -> str:
+        stored = {"eventdate": pa.timestamp(unit), "lossdate": pa.date32(), "eventid": pa.string()}
+        rows = arrow_table([loss_row()], loss_columns(*LOB_PLT_COLUMNS))
+        retyped = pa.schema([field.with_type(stored.get(field.name, field.type)) for field in rows.schema])
+        pq.write_table(rows.cast(retyped), tmp_path / f"in/{number}.parquet")
+        return f"{tmp_path}/in/{number}.parquet"
+
+    feed = arriving_losses(spark, f"{tmp_path}/in", LOB_PLT_COLUMNS, stored_like=deliver(1, "ns"))
+    plt = streams.maintain_plt(feed, f"{tmp_path}/out").finish()
+    assert tuples(plt, *LOB_PLT_COLUMNS) == [tuple(map(loss_row().get, LOB_PLT_COLUMNS))]
+    deliver(2, "us")
+    with pytest.raises(Exception, match="2.parquet does not store eventdate in nanoseconds"):
+        streams.maintain_plt(feed, f"{tmp_path}/out").finish()
+
+
 @pytest.mark.parametrize(("files_per_batch", "stop"), [(1, stop_after_commit), (None, stop_before_commit)])
 def test_each_large_occurrence_raises_one_alert(spark, tmp_path, files_per_batch, stop):
     inbox = Inbox(spark, tmp_path / "in", files_per_batch=files_per_batch)
