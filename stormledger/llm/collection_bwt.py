@@ -21,9 +21,6 @@ from pyarrow import fs
 CHUNK_ROWS = 2**17
 SYMBOLS = 256
 
-# A row of a chunk is sorted as one number: its symbol from this bit on, its place below, and last if it is new.
-SYMBOL_SHIFT = 24
-
 
 @dataclass(frozen=True)
 class SortedSuffixes:
@@ -63,9 +60,7 @@ def sort_suffixes(
             transform.rewrite(following.watch(transform.merged_with(new, symbols)))
 
             if lengths.max(initial=0) - column >= shortest:
-                old_rows_above = new.rows - np.arange(len(new.rows))
-                for rows in listed_rows:
-                    rows += np.searchsorted(old_rows_above, rows, "right")
+                _make_room(listed_rows, new.rows, chunk_rows)
                 is_listed = lengths[new.strings] - column >= shortest
                 listed_strings.append(new.strings[is_listed])
                 listed_offsets.append(np.full(np.count_nonzero(is_listed), column))
@@ -78,6 +73,19 @@ def sort_suffixes(
     return SortedSuffixes(np.concatenate(listed_strings)[order], np.concatenate(listed_offsets)[order], lcp)
 
 
+def _make_room(listed_rows: list[np.ndarray], new_rows: np.ndarray, chunk_rows: int) -> None:
+    """Move ascending rows down by the number of new rows that are inserted above each, a stretch at a time."""
+    old_rows_above, stretch = new_rows - np.arange(len(new_rows)), 8 * chunk_rows
+    last_row = max(rows.max(initial=0) for rows in listed_rows)
+    for start in reversed(range(0, last_row + 1, stretch)):
+        first, last = np.searchsorted(old_rows_above, [start, start + stretch])
+        gaps = np.diff(old_rows_above[first:last], prepend=start, append=start + stretch)
+        moves = np.repeat(np.arange(first, last + 1, dtype=np.int32), gaps)
+        for rows in listed_rows:
+            within = rows[slice(*np.searchsorted(rows, [start, start + stretch]))]
+            within += moves.take(within - start)
+
+
 def _with_empty_suffixes(new: _Insertions, joining: np.ndarray) -> _Insertions:
     """Empty suffixes sort before all others, in the order in which their strings joined."""
     joined, zeros = len(new.rows), np.zeros(len(joining), new.above.dtype)
@@ -168,16 +176,9 @@ class _NextInsertions:
     def _take(self, symbols: np.ndarray, shared: np.ndarray, rows: np.ndarray) -> None:
         size = len(symbols)
         shared = np.append(shared, shared.dtype.type(np.iinfo(shared.dtype).max))
-        by_symbol = symbols.astype(np.uint32)
-        by_symbol <<= SYMBOL_SHIFT
-        by_symbol |= np.arange(0, 2 * size, 2, np.uint32)
-        by_symbol[rows] |= 1
-        by_symbol.sort()
-
-        def row_at(slots: np.ndarray) -> np.ndarray:
-            return by_symbol.take(slots) >> 1 & 2 ** (SYMBOL_SHIFT - 1) - 1
-
-        firsts = np.searchsorted(by_symbol, np.arange(SYMBOLS, dtype=np.uint32) << SYMBOL_SHIFT)
+        by_symbol = np.argsort(symbols, kind="stable")
+        row_at = by_symbol.take
+        firsts = np.searchsorted(symbols, np.arange(SYMBOLS, dtype=np.uint8), sorter=by_symbol)
         counts = np.diff(firsts, append=size)
         present = np.flatnonzero(counts)
 
@@ -189,8 +190,9 @@ class _NextInsertions:
         self._waiting[present] = -1
 
         own = symbols[rows]
-        slots = np.empty(len(rows), np.int64)
-        slots[np.argsort(own, kind="stable")] = np.flatnonzero((by_symbol.astype(np.uint8) & 1).view(bool))
+        slots, is_new = np.empty(len(rows), np.int64), np.zeros(size, bool)
+        is_new[rows] = True
+        slots[np.argsort(own, kind="stable")] = np.flatnonzero(is_new.take(by_symbol))
         earlier = slots - firsts[own]
         is_last = earlier == counts[own] - 1
         here = slice(self._done, self._done + len(rows))

@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from stormledger.llm.arrays import (
@@ -112,7 +113,7 @@ class _SuffixSearch:
         whole, starts, windows = _cut(starts, windows, np.where(is_hot, 1, windows))
         pieces = np.empty(len(starts), self.piece_type)
         width = pieces["bytes"].shape[1]
-        pieces["bytes"] = np.lib.stride_tricks.sliding_window_view(np.pad(block.texts.data, (0, width)), width)[starts]
+        pieces["bytes"] = sliding_window_view(np.pad(block.texts.data, (0, width)), width)[starts]
         pieces["bytes"] *= np.arange(width) < (windows + self.window - 1)[:, None]
         pieces["windows"] = windows
         ranks = block.ranks[block.texts.owners(starts)]
@@ -152,15 +153,36 @@ class _SuffixSearch:
         }
 
     def _seen_earlier(self, pieces: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-        """For each window of each piece, whether its run of sorted suffixes has one of a lower rank."""
-        lengths = pieces["windows"].astype(np.int64) + self.window - 1
-        suffixes = sort_suffixes(pieces["bytes"], lengths, self.window, self.work_uri)
-        opens_run, own = suffixes.lcp < self.window, ranks[suffixes.strings]
-        earliest = np.minimum.reduceat(own, np.flatnonzero(opens_run))
-        seen = np.zeros((len(pieces), VERDICT_BITS), bool)
-        seen[suffixes.strings, suffixes.offsets] = earliest[np.cumsum(opens_run) - 1] < own
+        """For each window of each piece, whether its run of sorted suffixes has an equal one of a lower rank.
+
+        The work of the sort grows with the square of a string's length, so the seed that all windows of a string
+        hold is left out of it. Windows in one run are equal if they have the same seed at the same place.
+        """
+        piece, first_window, windows, seed_at = self._around_one_seed(pieces)
+        rest, texts = self.window - self.seed_bytes, pieces["bytes"]
+        columns = first_window[:, None] + np.arange(texts.shape[1] - self.seed_bytes)
+        columns = np.minimum(columns + self.seed_bytes * (columns >= seed_at[:, None]), texts.shape[1] - 1)
+        suffixes = sort_suffixes(texts[piece[:, None], columns], windows + rest - 1, rest, self.work_uri)
+
+        seed_texts = sliding_window_view(texts, self.seed_bytes, axis=1)[piece, seed_at]
+        _, seeds = group(seed_texts.view(f"V{self.seed_bytes}").ravel())
+        string, window = suffixes.strings, first_window[suffixes.strings] + suffixes.offsets
+        in_run = np.cumsum(suffixes.lcp < rest) * len(piece) + seeds[string]
+        examples, equals = group(in_run * (rest + 1) + seed_at[string] - window)
+        own, seen = ranks[piece[string]], np.zeros((len(pieces), VERDICT_BITS), bool)
+        seen[piece[string], window] = _first_ranks(equals, own, len(examples))[equals] < own
         return seen
 
+    def _around_one_seed(self, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The runs of windows whose seed first stands at one place: piece, first window, their number, that place."""
+        hashes, reach = self._seed_hashes(pieces["bytes"]), self.window - self.seed_bytes + 1
+        exists = np.arange(self.windows_per_piece) < pieces["windows"][:, None]
+        is_seed = hashes == hashes[:, :reach].min(axis=1, keepdims=True)
+        places = np.where(is_seed, np.arange(hashes.shape[1], dtype=np.int32), hashes.shape[1])
+        next_seed = np.minimum.accumulate(places[:, ::-1], axis=1)[:, ::-1][:, : self.windows_per_piece]
+        begins = exists & (np.diff(next_seed, prepend=-1) != 0)
+        return *np.nonzero(begins), np.diff(np.flatnonzero(begins[exists]), append=exists.sum()), next_seed[begins]
+
     def _distinct(
         self, pieces: np.ndarray, ranks: np.ndarray, recurs: np.ndarray | bool = False
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -187,13 +209,18 @@ class _SuffixSearch:
         _, starts, windows = _cut(starts, ends - starts, np.full(len(starts), self.windows_per_piece))
         return starts, windows, seeds[np.searchsorted(changes, starts, "right") - 1]
 
+    def _seed_hashes(self, data: np.ndarray) -> np.ndarray:
+        """The hash of the `seed_bytes` from each place on, along the last axis."""
+        values = BYTE_HASHES.take(data)
+        for step in doubling_steps(self.seed_bytes):
+            values = values[..., :-step] * np.uint64(pow(ODD_MULTIPLIER, step, 2**64)) + values[..., step:]
+        return values
+
     def _seed_changes(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The windows at which a new seed takes over, and those seeds."""
         changes, seeds = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
         for start in range(0, len(data) - self.window + 1, WINDOWS_AT_ONCE):
-            values = BYTE_HASHES.take(data[start : start + WINDOWS_AT_ONCE + self.window - 1])
-            for step in doubling_steps(self.seed_bytes):
-                values = values[:-step] * np.uint64(pow(ODD_MULTIPLIER, step, 2**64)) + values[step:]
+            values = self._seed_hashes(data[start : start + WINDOWS_AT_ONCE + self.window - 1])
             for step in doubling_steps(self.window - self.seed_bytes + 1):
                 values = np.minimum(values[:-step], values[step:])
             firsts = run_starts(values)
