@@ -180,7 +180,8 @@ def _compare_files(spark: SparkSession, options: argparse.Namespace) -> DataFram
 
 def _stack_files(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Stack two tables of losses with their Source and Loss_Difference. Fails unless they are identical."""
-    rows, failed_check = reconciliation.stack_identical_files(spark, options.left, options.right)
+    stack = reconciliation.stack_identical_exports if options.steps else reconciliation.stack_identical_files
+    rows, failed_check = stack(spark, options.left, options.right)
     if failed_check:
         raise ValueError(f"the tables differ in their {failed_check}")
     return rows
@@ -268,7 +269,7 @@ def _parser() -> argparse.ArgumentParser:
 
     options = command("reissue", _reissue, perspectives, run, drawing, lines)
     options.add_argument("--report", required=True, help="the folder of the published report")
-    options.add_argument("--resent-ground-up", help="loss rows with their file_id and delivery")
+    options.add_argument("--resent-ground-up", help="the loss files that were sent again")
     options.add_argument("--resent-gross")
 
     options = command("apply-terms", _apply_terms, one_input, output)
@@ -301,7 +302,9 @@ def _parser() -> argparse.ArgumentParser:
     views = options.add_mutually_exclusive_group()
     views.add_argument("--stack", action="store_true", help="show identical tables one below the other")
     views.add_argument("--cells", action="store_true", help="list only the cells that differ or are lacking")
-    command("stack-files", _stack_files, pair)
+
+    options = command("stack-files", _stack_files, pair)
+    options.add_argument("--steps", action="store_true", help="differences to the row above, and to Sum_Loss")
 
     options = command("check-extract", _check_extract, pair, output)
     options.add_argument("--loss-column", default="loss", help="the export's column to compare")

@@ -19,7 +19,8 @@ from stormledger.operators.tables import SchemaError, conform, require_columns,
 from stormledger.operators.target_columns import conform_to_target, fetch_column_plan
 from stormledger.plans.exposure import TargetTable, target_tables
 from stormledger.sources.parquet import write_parquet
-from stormledger.sources.targets import Catalog, FolderTargets, LoadRecord
+from stormledger.sources.targets import Catalog, FolderTargets
+from stormledger.workspace import materialize
 
 # The table, beside the shards, of the change that each location has last been given.
 APPLIED = "applied_changes"
@@ -34,16 +35,27 @@ def update_exposure(changes: DataFrame, targets: FolderTargets, catalog: Catalog
     was ever given, so that of a deleted one is never used again. Unusable changes go to `rejects`.
 
     Nothing is written unless the catalog fits and there are enough targets. All tables of all shards then change
-    in one step. The stored rows are rewritten where they are read, without a shuffle while the changes are few.
+    in one step. Only the shards that a change touches are rewritten, without a shuffle while the changes are few.
     """
     spark = changes.sparkSession
     record, held = targets.record(spark), targets.tables(spark)
+    if record.in_file_order:
+        raise ValueError("the locations were loaded under a counter, so changes by locnum cannot be matched to them")
     tables = [table for table in target_tables(record.peril, record.currency) if table.name in held]
     plans = fetch_column_plan(*catalog, [table.rules for table in tables])
     applied = conform(held[APPLIED] if APPLIED in held else changes.limit(0), APPLIED_CHANGE)
     winners = Dimension.of(_not_yet_applied(conform(changes, CHANGE), applied))
 
-    added, last_position = _newcomers(winners, _positions(held[tables[0].name], tables[0]), record)
+    positions = _positions(held[tables[0].name], tables[0])
+    loaded = materialize(winners.join(positions, "locnum", "left_semi").distinct())
+    last_loaded = record.last_position or positions.agg(or_zero(F.max("position"))).first()[0]
+    new = winners.rows.where(~F.col("is_deleted")).join(loaded, "locnum", "left_anti")
+    added = shard_locations(new, record.shard_size, after=last_loaded)
+    touched, last_position = (
+        loaded.unionByName(added.select(loaded.columns))
+        .agg(F.collect_set("shard"), F.greatest(F.max("position"), F.lit(last_loaded)))
+        .first()
+    )
     needed = math.ceil(last_position / record.shard_size)
     if targets.count is not None and needed > targets.count:
         raise ValueError(f"the locations fill {needed} shards, but there are only {targets.count} targets")
@@ -54,11 +66,12 @@ def update_exposure(changes: DataFrame, targets: FolderTargets, catalog: Catalog
         new_rows = conform_to_target(table.prepare(added), table.rules, plans[table.name])
         if dict(new_rows.dtypes) != dict(held[table.name].dtypes):
             raise SchemaError(f"the catalog no longer describes the loaded table {table.name}")
-        updated[table.name] = new_rows.unionByName(_changed(held[table.name], winners, record.peril))
+        stored = held[table.name].where(f"shard IN ({', '.join(map(str, touched)) or 'NULL'})")
+        updated[table.name] = new_rows.unionByName(_changed(stored, winners, record.peril))
 
     write_parquet(unusable_changes(changes), rejects)
     if not winners.rows.isEmpty():
-        targets.replace(updated, replace(record, last_position=last_position))
+        targets.replace(updated, replace(record, last_position=last_position), set(touched))
     return loaded_rows(targets.tables(spark), tables)
 
 
@@ -87,21 +100,10 @@ def _not_yet_applied(changes: DataFrame, applied: DataFrame) -> DataFrame:
 
 
 def _positions(rows: DataFrame, table: TargetTable) -> DataFrame:
-    """The `locnum` and `position` of each loaded location, once for each of its rows."""
+    """The `locnum`, `position` and `shard` of each loaded location, once for each of its rows."""
     require_columns(rows.columns, [table.id_column, "LOCID"], f"the loaded table {table.name}")
     position = run_of(F.col(table.id_column).cast("bigint"), table.rows_per_location) + 1
-    return rows.select(F.col("LOCID").cast("bigint").alias("locnum"), position.alias("position"))
-
-
-def _newcomers(winners: Dimension, positions: DataFrame, record: LoadRecord) -> tuple[DataFrame, int]:
-    """The upserts of locations that are not loaded, numbered and sharded, and the highest position with them."""
-    if record.in_file_order:
-        raise ValueError("the locations were loaded under a counter, so changes by locnum cannot be matched to them")
-    loaded = winners.join(positions.select("locnum"), "locnum", "left_semi")
-    new = winners.rows.where(~F.col("is_deleted")).join(loaded, "locnum", "left_anti")
-    last = record.last_position or positions.agg(or_zero(F.max("position"))).first()[0]
-    sharded = shard_locations(new, record.shard_size, after=last)
-    return sharded, last + sharded.count()
+    return rows.select(F.col("LOCID").cast("bigint").alias("locnum"), position.alias("position"), "shard")
 
 
 def _changed(stored: DataFrame, winners: Dimension, peril: int) -> DataFrame:

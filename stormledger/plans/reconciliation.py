@@ -14,6 +14,7 @@ from stormledger.functions.literals import literal_table
 from stormledger.layouts import LOSS_EXTRACT, PERIOD_EXTRACT, Layout, loss_columns
 from stormledger.operators.comparison import (
     TOLERANCE,
+    decimals_as_doubles,
     differences_by_key,
     differences_by_position,
     first_failed_check,
@@ -201,6 +202,22 @@ def stack_identical_files(spark: SparkSession, left_path: str, right_path: str)
     return TableCheck(rows.withColumnsRenamed({"source_tag": "Source", "loss_difference": "Loss_Difference"}))
 
 
+def stack_identical_exports(spark: SparkSession, left_path: str, right_path: str) -> TableCheck:
+    """`stack_identical_files` for exports that have a `Sum_Loss` too, with other differences.
+
+    `Loss_Sum_Loss_Difference` is a row's loss less that sum. `Loss_Difference` is the step from the loss of the
+    row above, also where the second table begins, and 0 where either loss is lacking.
+    """
+    stacked = stack_identical_files(spark, left_path, right_path)
+    if not stacked.identical:
+        return stacked
+    require_columns(stacked.rows.columns, ["Sum_Loss"], left_path)
+    amounts = decimals_as_doubles(stacked.rows.drop("Loss_Difference")).withColumns(
+        {"Loss_Sum_Loss_Difference": F.col("Loss") - F.col("Sum_Loss"), "row_total": F.lit(stacked.rows.count())}
+    )
+    return TableCheck(with_step(amounts, "Loss", "Loss_Difference").drop("row_total"))
+
+
 def reconcile_export(
     spark: SparkSession,
     export_path: str,

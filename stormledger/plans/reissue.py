@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger.functions.amounts import or_zero
-from stormledger.layouts import LEAF_LABELS, LOSS_ROW
+from stormledger.layouts import LEAF_LABELS, loss_columns
 from stormledger.operators.joins import Dimension, join_on_keys
 from stormledger.plans.report import write_report_tables
 from stormledger.plans.report_check import read_report
@@ -19,7 +19,7 @@ from stormledger.sources.parquet import ParquetSource
 from stormledger.sources.report_files import ReportFolder
 from stormledger.workspace import materialize, scratch_folder
 
-RESENT_ROW = {**LOSS_ROW, "delivery": "bigint"}
+RESENT_ROW = {**loss_columns(*LOB_PLT_COLUMNS, "file_id"), "delivery": "bigint"}
 FIGURE_KEYS = (*LEAF_LABELS, "lobname", "eptype", "target")
 
 
@@ -69,12 +69,14 @@ def with_resent_files(losses: DataFrame, resends: DataFrame) -> DataFrame:
 
 
 def _restated(spark: SparkSession, source: ParquetSource, resent: ParquetSource | None) -> DataFrame:
-    def read(files: ParquetSource, *further: str) -> DataFrame:
-        rows = read_losses(spark, files, [*LOB_PLT_COLUMNS, *further], optional=["file_id"], layout=RESENT_ROW)
-        return with_file_id(rows).select(*LOB_PLT_COLUMNS, "file_id", *further)
-
-    rows = read(source) if resent is None else with_resent_files(read(source), read(resent, "delivery"))
-    return rows.drop("file_id")
+    def read(files: ParquetSource) -> DataFrame:
+        return read_losses(spark, files, LOB_PLT_COLUMNS, optional=["file_id", "delivery"], layout=RESENT_ROW)
+
+    if resent is None:
+        return read(source)
+    resends = with_file_id(read(resent))
+    numbered = resends if "delivery" in resends.columns else resends.withColumn("delivery", F.lit(1))
+    return with_resent_files(with_file_id(read(source)).drop("delivery"), numbered)
 
 
 def _figures(report: DataFrame, issue: str) -> DataFrame:

@@ -1,10 +1,11 @@
-"""Work on whole files that the executors share, such as reading footers or renaming."""
+"""Work on whole files that the executors share, such as reading footers, renaming and copying."""
 
 from __future__ import annotations
 
 import re
 import sys
-from collections.abc import Iterator, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyarrow import fs
@@ -41,30 +42,57 @@ def file_list(spark: SparkSession, **columns: Sequence) -> DataFrame:
 
 
 def rename_files(spark: SparkSession, targets: Mapping[str, str]) -> None:
-    """Give each file the full path that it is mapped to, in a folder that exists.
+    """Give each file the full path that it is mapped to, in a folder that exists."""
 
-    More files than one task would take are renamed by the executors. A task that runs again skips what is done,
-    and hands back the files that it cannot reach, to be renamed from here.
+    def rename(system: fs.FileSystem, source: str, target: str) -> None:
+        if not system.get_file_info(target).is_file:
+            system.move(source, target)
+        elif system.get_file_info(source).is_file:
+            raise FileExistsError(target)
+
+    if left := _share_out(spark, targets, rename):
+        Files(spark, next(iter(left))).move(left)
+
+
+def copy_files(spark: SparkSession, targets: Mapping[str, str]) -> list[str]:
+    """Give each file a copy at the full path that it is mapped to. Returns those that could not be copied."""
+
+    def copy(system: fs.FileSystem, source: str, target: str) -> None:
+        folder = target.rpartition("/")[0]
+        system.create_dir(folder)
+        # Under a hidden name first, so that two attempts of a task never write to one file.
+        unfinished = f"{folder}/.copy-{uuid.uuid4().hex}"
+        system.copy_file(source, unfinished)
+        system.move(unfinished, target)
+
+    return list(_share_out(spark, targets, copy, at_most_from_here=0))
+
+
+def _share_out(
+    spark: SparkSession,
+    targets: Mapping[str, str],
+    transfer: Callable[[fs.FileSystem, str, str], None],
+    at_most_from_here: int = FILES_PER_TASK,
+) -> Mapping[str, str]:
+    """Let the executors transfer files, in a way that can be repeated.
+
+    Returns those that are left: all if they are too few to be worth a job, else those that PyArrow cannot reach.
     """
 
-    def rename(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def attempt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stores = Stores()
 
         def is_left(source: str, target: str) -> bool:
             try:
-                (system, old), (_, new) = stores.locate(source), stores.locate(target)
-                if system.get_file_info(new).is_file:
-                    return system.get_file_info(old).is_file
-                system.move(old, new)
-                return False
+                transfer(*stores.locate(source), stores.locate(target)[1])
             except (OSError, ValueError):
                 return True
+            return False
 
         for batch in batches:
             yield batch.filter(pa.array([is_left(**row) for row in batch.to_pylist()], pa.bool_()))
 
-    if len(targets) > FILES_PER_TASK:
-        listing = file_list(spark, source=list(targets), target=list(targets.values()))
-        targets = dict(listing.mapInArrow(rename, listing.schema).collect())
-    if targets:
-        Files(spark, next(iter(targets))).move(targets)
+    if len(targets) <= at_most_from_here:
+        return targets
+    listing = file_list(spark, source=list(targets), target=list(targets.values()))
+    return dict(listing.mapInArrow(attempt, listing.schema).collect())

@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 import sys
 from collections.abc import Collection, Iterator, Sequence
-from contextlib import nullcontext
 from hashlib import sha256
 
 import pyarrow as pa
@@ -20,8 +19,23 @@ from stormledger.sources.files import literal_path
 
 NANOSECONDS = "NANOS"
 
-# A column of timestamps in Parquet's schema language; it may end in a field id.
-_TIMESTAMP_COLUMN = re.compile(r"\w+ int64 (?P<name>.*) \(TIMESTAMP\((?P<unit>\w+),(?P<is_utc>\w+)\)\)( = \S+)?", re.S)
+# A flat column in Parquet's schema language; it may end in a field id.
+_FLAT_COLUMN = re.compile(
+    r"(?:optional|required) (?P<physical>\w+)\S* (?P<name>.*?)(?: \((?P<logical>\w+)(?:\((?P<details>\S*)\))?\))?"
+    r"(?: = -?[0-9]+)?",
+    re.S,
+)
+
+# The usual ways to store a column, as Parquet's physical and logical type, and Spark's type for each.
+_USUAL_TYPES = {
+    ("boolean", None): T.BooleanType(),
+    ("int32", None): T.IntegerType(),
+    ("int32", "DATE"): T.DateType(),
+    ("int64", None): T.LongType(),
+    ("float", None): T.FloatType(),
+    ("double", None): T.DoubleType(),
+    ("binary", "STRING"): T.StringType(),
+}
 
 # Without this, Spark refuses to describe a file that has any column of nanoseconds.
 _nanos_as_numbers = SharedSetting("spark.sql.legacy.parquet.nanosAsLong")
@@ -60,11 +74,24 @@ def group_alike(spark: SparkSession, files: Sequence[str]) -> list[list[str]]:
 
 
 def footer_schema(spark: SparkSession, path: str) -> T.StructType:
-    """The columns of one file. The metadata of a timestamp gives its stored `unit`, which Spark's types hide."""
-    timestamps = _timestamp_columns(spark, path)
-    has_nanos = any(field.metadata["unit"] == NANOSECONDS for field in timestamps.values())
-    with _nanos_as_numbers.held_at(spark, "true") if has_nanos else nullcontext():
+    """The columns of one file. The metadata of a timestamp gives its stored `unit`, which Spark's types hide.
+
+    Only a file with unusual columns is left to Spark to describe, which takes a job.
+    """
+    file = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    about = reader.readFooter(spark._jsparkSession.sessionState().newHadoopConf(), file).getFileMetaData()
+    # Fetched as one text, since every item taken from a Java list is a round trip of its own.
+    listed = getattr(spark._jvm, "scala.Predef").genericWrapArray(about.getSchema().getFields().toArray())
+    fields = list(map(_usual_field, listed.mkString("\0").split("\0")))
+    paths = getattr(spark._jvm, "java.util.Arrays").deepToString(about.getSchema().getPaths().toArray())
+    are_usual = all(fields) and paths == "[[" + "], [".join(field.name for field in fields) + "]]"
+    # Spark stores an interval as a plain number, and tells so only in its own notes.
+    if are_usual and '"interval ' not in about.getKeyValueMetaData().toString():
+        return T.StructType(fields)
+    with _nanos_as_numbers.held_at(spark, "true"):
         inferred = spark.read.parquet(literal_path(path)).schema
+    timestamps = {field.name: field for field in fields if field and field.metadata}
     return T.StructType([timestamps.get(field.name, T.StructField(field.name, field.dataType)) for field in inferred])
 
 
@@ -96,18 +123,15 @@ def _read_schema(stores: Stores, path: str) -> pq.ParquetSchema:
         return pq.read_metadata(file).schema
 
 
-def _timestamp_columns(spark: SparkSession, path: str) -> dict[str, T.StructField]:
-    file = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-    footer = reader.readFooter(spark._jsparkSession.sessionState().newHadoopConf(), file)
-    columns = footer.getFileMetaData().getSchema().getFields()
-    # Fetched as one text, since every item taken from a Java list is a round trip of its own.
-    described = getattr(spark._jvm, "scala.Predef").genericWrapArray(columns.toArray()).mkString("\0")
-    return {
-        found["name"]: T.StructField(
-            found["name"],
-            T.TimestampType() if found["is_utc"] == "true" else T.TimestampNTZType(),
-            metadata={"unit": found["unit"]},
-        )
-        for found in filter(None, map(_TIMESTAMP_COLUMN.fullmatch, described.split("\0")))
-    }
+def _usual_field(described: str) -> T.StructField | None:
+    column = _FLAT_COLUMN.fullmatch(described)
+    if not column:
+        return None
+    if column["logical"] == "TIMESTAMP":
+        unit, is_utc = column["details"].split(",")
+        data_type = T.TimestampType() if is_utc == "true" else T.TimestampNTZType()
+        return T.StructField(column["name"], data_type, metadata={"unit": unit})
+    if column["logical"] == "DECIMAL":
+        return T.StructField(column["name"], T.DecimalType(*map(int, column["details"].split(","))))
+    data_type = _USUAL_TYPES.get((column["physical"], column["logical"]))
+    return data_type and T.StructField(column["name"], data_type)

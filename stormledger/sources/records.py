@@ -33,6 +33,9 @@ from stormledger.sources.files import literal_path, natural_order
 from stormledger.sources.stored_order import FileGroup, number_pieces
 from stormledger.workspace import materialize
 
+# No task could hold a longer record. Only a stray quote makes one, and then the file is refused.
+LONGEST_RECORD_BYTES = 2**28
+
 # Spark sizes its splits by the cores that it has at the moment, unless this is set.
 _least_splits = SharedSetting("spark.sql.files.minPartitionNum")
 
@@ -151,7 +154,10 @@ def _prefix_scan(splits: Sequence[Row], digests: Sequence[str]) -> list[dict]:
     in_order = sorted(splits, key=lambda split: (natural_order(split.file), split.file, split.start))
     for file, of_file in groupby(in_order, lambda split: split.file):
         owner = header_no = None
+        runs_on_from: dict[int, int] = {}
         for split in of_file:
+            if owner is not None and split.start - runs_on_from.setdefault(owner, split.start) > LONGEST_RECORD_BYTES:
+                raise ValueError(f"{unquote(file)} has a runaway quote before byte {runs_on_from[owner]}")
             header_no, piece = header_numbers.get(split.header, header_no), len(starts)
             start = (split.split, piece, split.first, split.lines, lines_before, split.header_index, owner, header_no)
             starts.append(dict(zip(_SPLIT_START.names, start)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence, Set
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple, Protocol
@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger.functions.literals import literal_table
-from stormledger.layouts import Layout
+from stormledger.layouts import Layout, ddl
 from stormledger.operators.tables import conform
 from stormledger.session import map_concurrently
-from stormledger.sources.files import Files, require_replaceable
-from stormledger.sources.parquet import read_written, save_table, write_parquet
+from stormledger.sources.file_tasks import copy_files
+from stormledger.sources.files import Files, literal_path, parent_folder, require_replaceable
+from stormledger.sources.parquet import WITHOUT_SIDE_FILES, read_written, save_table, write_parquet
 from stormledger.sources.publishing import Publication
 from stormledger.workspace import work_folder
 
@@ -83,21 +84,32 @@ class FolderTargets:
     root: str
     count: int | None = None
 
-    def replace(self, tables: Mapping[str, DataFrame], record: LoadRecord) -> None:
-        """Sharded tables that are not given are carried over. One without shards belongs to the rows it came with."""
+    def replace(self, tables: Mapping[str, DataFrame], record: LoadRecord, shards: Set[int] | None = None) -> None:
+        """Replace the given tables in all shards, or only in some. The other shards and sharded tables stay.
+
+        A table without shards belongs to the rows that it came with, and stays only if it is given again.
+        """
         spark = next(iter(tables.values())).sparkSession
-        held = self.tables(spark)
+        root, described = self._published(spark)
+        held = described.get("tables", {})
         require_replaceable(spark, self.root, "|".join(map(re.escape, [RECORD_FILE, *held, *tables])))
-        tables = {name: rows for name, rows in held.items() if "shard" in rows.columns} | dict(tables)
-        described = {**asdict(record), "tables": {name: dict(rows.dtypes) for name, rows in tables.items()}}
+        layouts = {name: layout for name, layout in held.items() if "shard" in layout}
+        partly_replaced = {name: shards if name in tables else set() for name in layouts}
+        layouts |= {name: dict(rows.dtypes) for name, rows in tables.items()}
 
         with Publication(spark, self.root).draft() as draft:
 
             def write(name: str) -> None:
-                write_parquet(tables[name], f"{draft}/{name}", ["shard"] if "shard" in tables[name].columns else [])
+                if name in tables:
+                    write_parquet(tables[name], f"{draft}/{name}", ["shard"] if "shard" in layouts[name] else [])
+                else:
+                    Files(spark, draft).make_folder(f"{draft}/{name}")
+                if (replaced := partly_replaced.get(name)) is not None:
+                    _carry_over(spark, f"{root}/{name}", f"{draft}/{name}", layouts[name], replaced)
 
-            map_concurrently(spark, write, tables)
-            Files(spark, draft).write_text(f"{draft}/{RECORD_FILE}", json.dumps(described, indent=2))
+            map_concurrently(spark, write, layouts)
+            described = json.dumps({**asdict(record), "tables": layouts}, indent=2)
+            Files(spark, draft).write_text(f"{draft}/{RECORD_FILE}", described)
 
     def record(self, spark: SparkSession) -> LoadRecord:
         """How the targets were loaded. Fails if they never were."""
@@ -206,6 +218,15 @@ class JdbcTargets:
             connection.close()
 
 
+def _carry_over(spark: SparkSession, table: str, draft: str, layout: Layout, replaced: Set[int]) -> None:
+    """Copy the files of the shards that are not replaced. Those that only Spark can reach are read and written."""
+    found = Files(spark, table).find(table, "shard=*/part-*")
+    staying = [path for path in found if int(parent_folder(path).rpartition("=")[2]) not in replaced]
+    if left := copy_files(spark, {path: "/".join([draft, *path.split("/")[-2:]]) for path in staying}):
+        rows = spark.read.schema(ddl(layout)).option("basePath", table).parquet(*map(literal_path, left))
+        rows.write.mode("append").options(**WITHOUT_SIDE_FILES).partitionBy("shard").parquet(draft)
+
+
 def _empty_copy(url: str, table: str, copy: str, columns: str) -> str:
     """The statement that creates an empty table with some of another's columns."""
     if url.startswith("jdbc:sqlserver:"):

@@ -7,8 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from stormledger import cli
-from stormledger.layouts import LOSS_ROW
+from stormledger.layouts import loss_columns
 from stormledger.operators.location_changes import CHANGE
+from stormledger.plans.report_tables import LOB_PLT_COLUMNS
 from tests.support import data_dir, loss_row, tuples, write_file
 
 
@@ -79,7 +80,7 @@ def test_stack_files_and_cells(run):
 def test_reissue(run, tmp_path):
     options = "--years 5 --samples 2 --method exact --return-periods 10 7 5"
     run(f"report @/gu @/gr --output @/out {options}")
-    write_file(tmp_path / "resent/1.parquet", [loss_row(loss=9.0, delivery=1)], {**LOSS_ROW, "delivery": "int"})
+    write_file(tmp_path / "resent/1.parquet", [loss_row(loss=9.0)], loss_columns(*LOB_PLT_COLUMNS))
     figures = run(f"reissue @/gu @/gr --report @/out/REPORT_XA_EUR_Losses --resent-gross @/resent {options}")
     assert ("EP", "Portfolio", "GR", None, "OEP", 10, 1, 1, 30.0, 9.0) in tuples(figures)
     assert ("EP", "Portfolio", "GU", None, "OEP", 5, 1, 1, 40.0, 40.0) in tuples(figures)

@@ -106,6 +106,13 @@ def test_a_file_that_does_not_fit_the_others_is_refused(spark, tmp_path, text, f
         read_csv(spark, write_text(tmp_path, a="periodid,loss\n1,100\n", b=text)).collect()
 
 
+def test_a_stray_quote_that_would_swallow_many_splits_is_refused(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(records, "LONGEST_RECORD_BYTES", 300)
+    path = write_text(tmp_path, a='id,name\n1,"stray\n' + "2,plain\n" * 100 + '3,"quoted"\n')
+    with small_splits(spark, 100), pytest.raises(ValueError, match="runaway quote before byte 100"):
+        read_csv(spark, path)
+
+
 def test_a_value_that_does_not_fit_its_declared_type_fails(spark, tmp_path):
     with pytest.raises(Exception, match="line 3 has a value that does not fit bigint: 1.5"):
         read_csv(spark, write_text(tmp_path, a="id\n1\n1.5\n"), {"id": "bigint"}).collect()

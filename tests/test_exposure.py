@@ -18,6 +18,7 @@ from stormledger.operators.tables import SchemaError
 from stormledger.operators.target_columns import FillRules, column_plan
 from stormledger.plans.exposure import Load, load_coverages, load_earthquake_details, load_exposure, load_location_file
 from stormledger.plans.exposure_update import update_exposure
+from stormledger.session import session_settings
 from stormledger.sources import targets as target_module
 from stormledger.sources.targets import CATALOG_COLUMNS, CATALOG_KEYS, Catalog, FolderTargets, JdbcTargets
 from tests.support import assert_same_rows, contents_of, location_table, table, tuples
@@ -193,6 +194,17 @@ def test_updates_keep_ids_and_never_use_a_position_again(spark, locations, load,
     assert update(spark, load, *log) == after_log
 
 
+@pytest.mark.parametrize("only_spark_can_open", [False, True])
+def test_an_update_rewrites_only_the_shards_that_it_touches(spark, locations, load, tmp_path, only_spark_can_open):
+    if only_spark_can_open:
+        load = replace(load, targets=FolderTargets("viewfs://shards/in/targets"))
+    with session_settings(spark, {"fs.viewfs.mounttable.shards.link./in": tmp_path.as_uri()}):
+        load_exposure(locations, load)
+        untouched = contents_of(tmp_path / "targets/loccvg/shard=0")
+        assert update(spark, load, (1, 1, 30, 3.0)) == [(1, 0, 10, 10.0), (2, 0, 20, 20.0), (3, 1, 30, 3.0)]
+    assert only_spark_can_open or contents_of(tmp_path / "targets/loccvg/shard=0") == untouched
+
+
 def test_a_wind_load_is_updated_with_wind_values(spark, locations, load):
     wind = replace(load, peril=2)
     load_exposure(locations, wind)

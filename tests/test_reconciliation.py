@@ -167,6 +167,15 @@ def test_two_stored_files_are_stacked_with_their_source_only_if_identical(spark,
     assert no_rows.isEmpty() and failed_check == "values"
 
 
+def test_identical_exports_are_stacked_with_the_steps_between_their_losses(spark, tmp_path):
+    first = text_file(tmp_path, "a.csv", "Loss,Sum_Loss", "5,6", "3,3.5")
+    stacked = reconciliation.stack_identical_exports(spark, first, first).rows
+    assert stacked.columns == ["row_no", "Source", "Loss", "Sum_Loss", "Loss_Sum_Loss_Difference", "Loss_Difference"]
+    differences = [(1, -1.0, 0), (2, -0.5, -2), (3, -1.0, 2), (4, -0.5, -2)]
+    assert_same_rows(stacked.drop("Source", "Loss", "Sum_Loss"), differences)
+    assert not reconciliation.stack_identical_exports(spark, first, text_file(tmp_path, "b.csv", "Loss")).identical
+
+
 def test_an_export_is_checked_line_by_line_against_an_extract(spark, tmp_path):
     export = text_file(tmp_path, "curve.csv", "PeriodId,Max_Loss", "4,100", "9,50", "2,7")
 

@@ -82,6 +82,21 @@ def test_nanoseconds_are_not_taken_for_the_older_timestamps(spark, tmp_path, onl
         assert tuples(losses, "eventdate") == [(MOMENT,)] * 3
 
 
+@pytest.mark.parametrize(
+    "others",
+    [
+        {"flag": [True], "small": pa.array([1], pa.int32()), "share": pa.array([0.5], pa.float32()), "Loss EUR": [1.5]},
+        {"year (DATE)": pa.array([1], pa.int32()), "count = 1": [2]},
+        {"unsigned": pa.array([2**32 - 1], pa.uint32()), "list": [[1]], "struct": [{"a": 1}], "bytes": [b"x"]},
+    ],
+)
+def test_other_columns_of_any_name_and_type_are_read_beside_nanoseconds(spark, tmp_path, others):
+    stored = pa.table({**others, "Date (UTC)": pa.array([MOMENT], pa.timestamp("ns", "UTC"))})
+    pq.write_table(stored, tmp_path / "a.parquet")
+    rows = read_parquet(spark, str(tmp_path))
+    assert (rows.columns, tuples(rows)) == (stored.column_names, tuples(stored))
+
+
 def test_a_job_that_needs_no_dates_reads_none(spark, tmp_path):
     write_column(tmp_path / "a.parquet", "eventdate", pa.array([MOMENT], pa.timestamp("ns")))
     write_column(tmp_path / "b.parquet", "eventdate", pa.array(["some day"]))
