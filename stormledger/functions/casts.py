@@ -84,8 +84,9 @@ def _checked_cast(value: str, source: T.DataType, target: str) -> str | None:
             "integer": f"TRY_CAST({value} AS {target})",
         }.get(kind)
     if kind == "text" and (target == "double" or target.startswith("decimal")):
-        number = f"TRY_CAST({value} AS {target})"
-        return f"IF({value} RLIKE r'{DECIMAL_NUMBER}' AND abs({number}) < double('infinity'), {number}, NULL)"
+        number = f"TRY_CAST(IF({value} RLIKE r'{DECIMAL_NUMBER}', {value}, NULL) AS {target})"
+        # The lambda parses the text once, and keeps many such casts from making one method too large to compile.
+        return f"get(filter(array({number}), parsed -> abs(parsed) < double('infinity')), 0)"
     if kind == "text" and target == "timestamp":
         return rf"""TRY_CAST(CASE
             WHEN {value} RLIKE r'\A{DAY}{TIME_OF_DAY}{ZONE}\z' THEN regexp_replace({value}, r'\A.{{16}}(?!:)', '$0:00')

@@ -35,21 +35,15 @@ def split_fields(record: Column, separator: str) -> Column:
 
 def split_keeping_quotes(record: Column, separator: str) -> Column:
     """The fields of a record as they are written."""
-    end = _escaped(separator)
+    require_separator(separator)
+    end = f"\\{separator}"
     with_quotes = F.regexp_extract_all(F.concat(record, F.lit(separator)), F.lit(f"({QUOTED_TEXT}|[^{end}]*+){end}"))
     return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, end))
 
 
-def ends_inside_quotes(line: Column, separator: str) -> Column:
-    """Whether the last field of a line opens a quote that it does not close."""
-    end = _escaped(separator)
-    return line.rlike(rf'\A(?:(?:{QUOTED_TEXT}|(?!"))[^{end}]*+{end})*+{QUOTED_TEXT[:-1]}\z')
-
-
-def _escaped(separator: str) -> str:
-    if len(separator) != 1 or separator.isalnum() or separator in '"\r\n':
+def require_separator(separator: str) -> None:
+    if len(separator) != 1 or not separator.isascii() or separator.isalnum() or separator in '"\r\n':
         raise ValueError(f"{separator!r} cannot separate fields")
-    return f"\\{separator}"
 
 
 def _unquote(field: Column) -> Column:

@@ -88,7 +88,8 @@ def fields_by_header(records: Records, names: Sequence[str], separator: str) ->
     # For each header, the places of the names in it, and last its length.
     places = [[*(own.index(name) if name in own else -1 for name in names), len(own)] for own in headers]
     own_places = F.get(literal(places, "array<array<int>>"), F.coalesce("_header_no", F.lit(0)).cast("int"))
-    fields = split_keeping_quotes(F.col("_text"), separator)
+    # The optimiser copies a projected expression into every filter on it, but never a generated one.
+    fields = F.explode(F.array(split_keeping_quotes(F.col("_text"), separator)))
     split = records.rows.withColumns({"_fields": fields, "_places": own_places})
 
     def text_at(place: int) -> str:
@@ -118,18 +119,22 @@ def _typed(records: Records, separator: str, layout: Layout | None, further: Seq
     texts = fields_by_header(records, names, separator)
     types = [layout[name] for name in names] if layout else _inferred_types(texts, len(names))
 
-    def value(place: int, name: str) -> str:
-        field, record = f"_field_{place}", "'line ', _line_no"
-        incomplete = f"raise_error(concat({record}, ' has too few or too many fields: ', left(_text, 200)))"
-        unfit = f"raise_error(concat({record}, ' has a value that does not fit {types[place]}: ', {field}))"
-        typed = f"IF({field} <> '', coalesce({_parsed(field, types[place])}, {unfit}), NULL)"
-        return f"IF(_is_complete, {field if types[place] == 'string' else typed}, {incomplete}) AS {quoted(name)}"
-
-    values = {name: value(place, name) for place, name in enumerate(names)}
+    # One test for the whole record keeps the generated code small enough for the JVM to compile.
+    fields = [f"_field_{place}" for place in range(len(names))]
+    parsed = texts.selectExpr("*", *(f"{_parsed(field, kind)} AS {field}_value" for field, kind in zip(fields, types)))
+    faults = ["WHEN NOT _is_complete THEN 'too few or too many fields'"] + [
+        f"WHEN {field}_value IS NULL AND {field} <> '' THEN 'a value that does not fit {kind}'"
+        for field, kind in zip(fields, types)
+    ]
+    failure = "raise_error(concat('line ', _line_no, ' has ', _fault, ': ', left(_text, 200)))"
+    checked = parsed.selectExpr("*", f"CASE {' '.join(faults)} END AS _fault")
+    checked = checked.selectExpr("*", f"IF(_fault IS NULL, true, {failure}) AS _is_sound")
+
+    values = {name: f"IF(_is_sound, {field}_value, NULL) AS {quoted(name)}" for field, name in zip(fields, names)}
     if layout:
         columns = [values.get(name) or f"CAST({quoted(name)} AS {kind})" for name, kind in layout.items()]
-        return texts.selectExpr(*columns, *further)
-    return texts.selectExpr(*values.values(), *map(quoted, records.folder_columns), *further)
+        return checked.selectExpr(*columns, *further)
+    return checked.selectExpr(*values.values(), *map(quoted, records.folder_columns), *further)
 
 
 def _parsed(field: str, data_type: str) -> str:

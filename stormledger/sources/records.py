@@ -1,35 +1,31 @@
 """Cutting delimited text into records, although a quoted field may hold line breaks and large files are split.
 
-A task that starts in the middle of a file cannot know whether it starts inside quotes. But every line has a
-known effect on that state: it keeps it, flips it, or sets it whatever it was. A first scan combines the effects of
-each split's lines, and notes each file's header. A prefix scan over those summaries tells every split how it
-starts. The second scan then joins lines into records where they are read; only the lines of a record that runs
-on from an earlier split are sent anywhere.
-
-A quote opens a field only at its start, so one in the middle of bare text means nothing. Lines end in LF or CRLF.
+A task that starts in the middle of a file cannot know whether it starts inside quotes. So a first scan follows
+each split under both assumptions, and notes each file's header. A prefix scan over those summaries tells every
+split how it starts. The second scan then joins lines into records where they are read; only the lines of a record
+that runs on from an earlier split are sent anywhere. Lines end in LF or CRLF.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from functools import partial
 from itertools import groupby
 from typing import NamedTuple
 from urllib.parse import unquote
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from stormledger.functions.text import ends_inside_quotes, split_fields
+from stormledger.functions.text import require_separator, split_fields
 from stormledger.layouts import quoted
 from stormledger.operators.joins import BROADCAST_BYTES, lookup
 from stormledger.operators.tables import SchemaError
 from stormledger.session import SharedSetting
 from stormledger.sources.files import literal_path, natural_order
+from stormledger.sources.quoting import SPLIT_SUMMARY, join_lines, summarize_splits
 from stormledger.sources.stored_order import FileGroup, number_pieces
 from stormledger.workspace import materialize
 
@@ -39,12 +35,19 @@ LONGEST_RECORD_BYTES = 2**28
 # Spark sizes its splits by the cores that it has at the moment, unless this is set.
 _least_splits = SharedSetting("spark.sql.files.minPartitionNum")
 
-# What the prefix scan tells each split. `_owner` is the earlier split whose last record it begins in.
-_SPLIT_START = pa.schema(
-    dict.fromkeys(("_split", "_piece", "_first", "_lines", "_before", "_header", "_owner", "_header_no"), pa.int64())
-)
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+class _Split(NamedTuple):
+    """What the prefix scan tells a split. `owner` is the earlier piece whose last record it begins in."""
+
+    key: int
+    piece: int
+    first: int
+    lines: int
+    lines_before: int
+    header_index: int | None
+    header_no: int | None
+    owner: int | None
+    open_lines: int
 
 
 class Records(NamedTuple):
@@ -73,151 +76,102 @@ def scan_records(
     Without `multiline`, every line is a record whatever its quotes. Otherwise a file that ends inside quotes is
     refused. Records are numbered within the groups of the folder columns `numbered_by`, which may be none.
     """
+    require_separator(separator)
     text = spark.read.text(literal_path(path), lineSep="\n")
     folder_columns = text.columns[1:]
-    lines = _with_quote_effects(text, separator, multiline)
+    place = "_metadata.file_path AS _file", "_metadata.file_block_start AS _start"
+    lines = text.selectExpr("*", "value AS _text", *place, "monotonically_increasing_id() AS _index")
     least_splits = spark.conf.get("spark.sql.files.minPartitionNum", None) or spark.sparkContext.defaultParallelism
     with _least_splits.held_at(spark, str(least_splits)):
-        survey = materialize(_survey(lines, header))
-        headers = _distinct_headers(survey, separator, multiline) if header else {}
-        splits = survey.drop("header_text").collect()
-        starts = _prefix_scan(splits, list(headers))
-        parts = materialize(_record_parts(lines, starts, any(split.opens for split in splits), folder_columns))
+        survey = materialize(_survey(lines, separator if multiline else None, header))
+        headers = _distinct_headers(survey, separator) if header else {}
+        splits = _prefix_scan(survey.drop("header_text").collect(), list(headers))
+        parts = materialize(_record_parts(lines, splits, separator, folder_columns))
 
-    rows = parts.where(F.isnull("_owner"))
+    rows = parts.where(F.isnull("_owner")).withColumn("_awaits", F.expr("IF(_is_open, _piece, NULL)"))
     if numbered_by is not None:
         rows = number_pieces(rows, numbered_by).withColumnsRenamed({"row_no": "_row_no", "row_total": "_row_total"})
-    if any(start["_owner"] is not None for start in starts):
+    if any(split.owner is not None for split in splits):
         rows = _with_endings(rows, parts.where(F.isnotnull("_owner")))
     without_return = F.expr(r"IF(endswith(_text, '\r'), left(_text, length(_text) - 1), _text)")
-    rows = rows.withColumn("_text", without_return).drop("_piece", "_index", "_owner", "_awaits")
+    rows = rows.withColumn("_text", without_return).drop("_piece", "_index", "_owner", "_is_open", "_awaits")
     return Records(rows, list(headers.values()), folder_columns)
 
 
-def _with_quote_effects(text: DataFrame, separator: str, multiline: bool) -> DataFrame:
-    """Each line with whether it ends inside quotes if it begins outside them (`_opens`) and inside (`_stays`)."""
-    line = F.col("value")
-    has_quote = line.contains('"') & F.lit(multiline)
-    return text.select(
-        *map(quoted, text.columns[1:]),
-        line.alias("_text"),
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_start"),
-        F.monotonically_increasing_id().alias("_index"),
-        (has_quote & ends_inside_quotes(line, separator)).alias("_opens"),
-        (~has_quote | ends_inside_quotes(F.concat(F.lit('"'), line), separator)).alias("_stays"),
-    )
-
-
-def _survey(lines: DataFrame, header: bool) -> DataFrame:
-    """One row per split. Its effect is that of its last line which `sets` the state, and of the `flips` after that."""
-    splits = lines.groupBy("_file", "_start").agg(
-        F.min("_index").alias("first"),
-        F.count("*").alias("lines"),
-        F.bool_or("_opens").alias("opens"),
-        F.bool_and("_stays").alias("all_stay"),
-        F.expr("max(_index) FILTER (WHERE _opens = _stays) AS set_at"),
-        F.expr("max_by(_opens, _index) FILTER (WHERE _opens = _stays) AS sets"),
-        F.expr("collect_list(_index) FILTER (WHERE _opens AND NOT _stays) AS flipped_at"),
-        F.expr(rf"min(struct(_index, _text)) FILTER (WHERE {header} AND _text NOT IN ('', '\r')) AS top"),
-    )
-    heads_file = F.col("_start") == F.min(F.when(F.isnotnull("top"), F.col("_start"))).over(Window.partitionBy("_file"))
-    return splits.withColumn("top", F.when(heads_file, F.col("top"))).selectExpr(
-        "_file AS file",
-        "_start AS start",
-        "xxhash64(_file, _start) AS split",
-        *("first", "lines", "opens", "all_stay", "sets"),
-        "size(filter(flipped_at, at -> at > coalesce(set_at, -1))) % 2 = 1 AS flips",
-        "top._index AS header_index",
-        r"regexp_replace(top._text, '\r\\z', '') AS header_text",
+def _survey(lines: DataFrame, separator: str | None, header: bool) -> DataFrame:
+    """One summary for each split. The one that holds its file's header has that as text and as a digest."""
+    summarize = partial(summarize_splits, separator=separator)
+    splits = lines.select("_file", "_start", "_index", "_text").mapInArrow(summarize, from_arrow_schema(SPLIT_SUMMARY))
+    first_with_text = F.min(F.when(F.isnotnull("top_index"), F.col("start"))).over(Window.partitionBy("file"))
+    return splits.withColumn("heads_file", (F.col("start") == first_with_text) & F.lit(header)).selectExpr(
+        *("file", "start", "first", "lines", "open_lines", "ends_open", "top_is_open"),
+        "xxhash64(file, start) AS key",
+        "IF(heads_file, top_index, NULL) AS header_index",
+        r"IF(heads_file, regexp_replace(string(top_text), '\r\\z', ''), NULL) AS header_text",
         "sha2(header_text, 256) AS header",
     )
 
 
-def _distinct_headers(survey: DataFrame, separator: str, multiline: bool) -> dict[str, FileGroup]:
+def _distinct_headers(survey: DataFrame, separator: str) -> dict[str, FileGroup]:
     """The files grouped by their header line, under its digest, in the order of the files."""
     text = F.col("header_text")
-    grouped = survey.where(text.isNotNull()).groupBy("header", text).agg(F.count("*"), F.min("file").alias("file"))
-    is_broken = text.contains("\r") | (ends_inside_quotes(text, separator) & F.lit(multiline))
-    found = grouped.withColumns({"header_text": split_fields(text, separator), "broken": is_broken}).collect()
+    found = survey.where(text.isNotNull()).groupBy("header", text).agg(
+        split_fields(text, separator).alias("names"),
+        (text.contains("\r") | F.bool_or("top_is_open")).alias("is_broken"),
+        F.count("*").alias("file_count"),
+        F.min("file").alias("file"),
+    )
     headers = {}
-    for digest, names, file_count, file, broken in sorted(found, key=lambda row: natural_order(row.file)):
-        if broken:
-            raise SchemaError(f"the header of {unquote(file)} holds a line break")
-        headers[digest] = FileGroup([name or f"_c{at}" for at, name in enumerate(names)], file_count, unquote(file))
+    for one in sorted(found.collect(), key=lambda row: natural_order(row.file)):
+        if one.is_broken:
+            raise SchemaError(f"the header of {unquote(one.file)} holds a line break")
+        names = [name or f"_c{place}" for place, name in enumerate(one.names)]
+        headers[one.header] = FileGroup(names, one.file_count, unquote(one.file))
     return headers
 
 
-def _prefix_scan(splits: Sequence[Row], digests: Sequence[str]) -> list[dict]:
-    """Each split's `_SPLIT_START`, from the summaries of the splits before it."""
-    header_numbers, starts, lines_before = {digest: number for number, digest in enumerate(digests)}, [], 0
-    in_order = sorted(splits, key=lambda split: (natural_order(split.file), split.file, split.start))
-    for file, of_file in groupby(in_order, lambda split: split.file):
+def _prefix_scan(summaries: Sequence[Row], digests: Sequence[str]) -> list[_Split]:
+    """How each split starts, from the summaries of those before it."""
+    header_numbers, splits, lines_before = {digest: number for number, digest in enumerate(digests)}, [], 0
+    in_order = sorted(summaries, key=lambda own: (natural_order(own.file), own.file, own.start))
+    for file, of_file in groupby(in_order, lambda own: own.file):
         owner = header_no = None
-        runs_on_from: dict[int, int] = {}
-        for split in of_file:
-            if owner is not None and split.start - runs_on_from.setdefault(owner, split.start) > LONGEST_RECORD_BYTES:
-                raise ValueError(f"{unquote(file)} has a runaway quote before byte {runs_on_from[owner]}")
-            header_no, piece = header_numbers.get(split.header, header_no), len(starts)
-            start = (split.split, piece, split.first, split.lines, lines_before, split.header_index, owner, header_no)
-            starts.append(dict(zip(_SPLIT_START.names, start)))
-            lines_before += split.lines
-            if owner is None or not split.all_stay:
-                ends_inside = (owner is not None if split.sets is None else split.sets) != split.flips
-                owner = piece if ends_inside else None
+        for own in of_file:
+            piece, is_inside, header_no = len(splits), owner is not None, header_numbers.get(own.header, header_no)
+            if is_inside and own.start - in_order[owner + 1].start > LONGEST_RECORD_BYTES:
+                raise ValueError(f"{unquote(file)} has a runaway quote before byte {in_order[owner + 1].start}")
+            place = own.key, piece, own.first, own.lines, lines_before
+            splits.append(_Split(*place, own.header_index, header_no, owner, own.open_lines[is_inside]))
+            lines_before += own.lines
+            if not (is_inside and own.open_lines[is_inside] == own.lines):
+                owner = piece if own.ends_open[is_inside] else None
         if owner is not None:
             raise ValueError(f"{unquote(file)} ends inside a quoted field")
-    return starts
-
-
-def _record_parts(lines: DataFrame, starts: list[dict], join_lines: bool, folder_columns: Sequence[str]) -> DataFrame:
-    """The records of each split in their order. One that runs on `_awaits` parts that name its split as `_owner`."""
-    table = pa.Table.from_pylist(starts, _SPLIT_START)
-    known = lines.sparkSession.createDataFrame(table)
-    known = F.broadcast(known) if table.nbytes <= BROADCAST_BYTES else known
-    changed = "raise_error(concat(_file, ' has changed while it was read'))"
-    # The first line of a split knows how it begins, so it sets the state.
-    on_first = "IF(_owner IS NULL, _opens, _stays)"
-    located = lines.withColumn("_split", F.xxhash64("_file", "_start")).join(known, "_split", "left")
-    parts = located.selectExpr(
+    return splits
+
+
+def _record_parts(lines: DataFrame, splits: list[_Split], separator: str, folder_columns: Sequence[str]) -> DataFrame:
+    """The records of each split in their order. One that `_is_open` runs on in parts whose `_owner` is its piece."""
+    table = pa.table({f"_s_{name}": [getattr(split, name) for split in splits] for name in _Split._fields})
+    known = lines.sparkSession.createDataFrame(table.cast(pa.schema(dict.fromkeys(table.column_names, pa.int64()))))
+    keyed = lines.withColumn("_s_key", F.xxhash64("_file", "_start"))
+    if 8 * table.num_columns * len(table) <= BROADCAST_BYTES:
+        located = keyed.join(F.broadcast(known), "_s_key", "left")
+    else:
+        located = keyed.repartition("_s_key").join(known, "_s_key", "left").sortWithinPartitions("_s_key", "_index")
+
+    place, changed = "_index - _s_first", "raise_error(concat(_file, ' has changed while it was read'))"
+    parts = located.where("NOT _index <=> _s_header_index").selectExpr(
         *map(quoted, folder_columns),
-        *("_text", "_piece", "_header_no"),
-        f"IF(_index - _first BETWEEN 0 AND _lines - 1, _before + _index - _first + 1, {changed}) AS _line_no",
-        "_index <=> _header AS _is_header",
-        "IF(_index = _first, _owner, NULL) AS _owner",
-        f"IF(_index = _first, {on_first}, _opens) AS _opens",
-        f"IF(_index = _first, {on_first}, _stays) AS _stays",
+        *("_s_piece AS _piece", "_s_header_no AS _header_no", "false AS _is_open"),
+        f"_s_lines_before + 1 + IF({place} BETWEEN 0 AND _s_lines - 1, {place}, {changed}) AS _line_no",
+        "IF(_index = _s_first, _s_owner, NULL) AS _owner",
+        "_text",
     )
-    if table.nbytes > BROADCAST_BYTES:
-        parts = parts.repartition("_piece").sortWithinPartitions("_line_no")
-    if join_lines:
-        parts = parts.mapInArrow(_join_lines, parts.schema)
-    wanted = parts.where(r"NOT _is_header AND (_text NOT IN ('', '\r') OR _owner IS NOT NULL)")
-    placed = {"_awaits": F.when(F.col("_opens"), F.col("_piece")), "_index": F.monotonically_increasing_id()}
-    return wanted.withColumns(placed).drop("_is_header", "_opens", "_stays")
-
-
-def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for the lines that a record has in one split: its first, with all their text and how they end."""
-    held: list[pa.RecordBatch] = []
-    for batch in filter(len, batches):
-        lines = pa.concat_batches([*held, batch])
-        opens, stays, pieces = (lines[name].to_numpy(zero_copy_only=False) for name in ("_opens", "_stays", "_piece"))
-        flips = np.cumsum(opens & ~stays)
-        # The first line is a split's or begins a record, so `opens` tells how it ends.
-        last_set = np.maximum.accumulate(np.where(opens == stays, np.arange(len(lines)), 0))
-        ends_inside = opens[last_set] ^ ((flips - flips[last_set]) % 2 == 1)
-        bounds = np.flatnonzero(np.concatenate([[True], ~ends_inside[:-1] | (np.diff(pieces) != 0), [True]]))
-        line_feed = pa.scalar("\n", lines["_text"].type)
-        texts = pc.binary_join(pa.LargeListArray.from_arrays(bounds, lines["_text"]), line_feed)
-        ending = pa.array(ends_inside[bounds[1:] - 1])
-        joined = {"_text": texts, "_opens": ending, "_stays": ending}
-        firsts = lines.take(bounds[:-1])
-        records = pa.record_batch([joined.get(name, firsts[name]) for name in lines.column_names], schema=lines.schema)
-        # The last record may go on in the next batch.
-        yield records[:-1]
-        held = [records[-1:]]
-    yield from held
+    if any(split.open_lines for split in splits):
+        parts = parts.mapInArrow(partial(join_lines, separator=separator), parts.schema)
+    wanted = parts.where(r"_text NOT IN ('', '\r') OR _owner IS NOT NULL")
+    return wanted.withColumn("_index", F.monotonically_increasing_id())
 
 
 def _with_endings(records: DataFrame, later_parts: DataFrame) -> DataFrame:

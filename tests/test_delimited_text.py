@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 from datetime import date, datetime
 from decimal import Decimal
 from random import Random
@@ -71,14 +72,14 @@ def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, monkeypatch, broa
         rows = read_csv(spark, path)
         assert_same_rows(rows, [(n, f"Road {n}\nTown") for n in range(3000)])
     assert largest_task_share(rows) < 0.3
-    (joining,) = [plan for plan in plans if "MapInArrow" in plan]
+    (joining,) = [plan for plan in plans if re.search("MapInArrow.*_owner", plan)]
     assert ("hashpartitioning" in joining) == (broadcast_bytes == 0)
 
 
-def test_files_without_such_fields_need_no_python(spark, tmp_path):
+def test_no_lines_are_joined_in_files_without_such_fields(spark, tmp_path):
     with scalable_plans(spark) as plans:
         assert tuples(read_csv(spark, write_text(tmp_path, a='﻿id,name\n1,"a,""b"""\n'))) == [(1, 'a,"b"')]
-    assert not any("MapInArrow" in plan for plan in plans)
+    assert not any(re.search("MapInArrow.*_owner", plan) for plan in plans)
 
 
 def test_columns_are_matched_by_each_files_header(spark, tmp_path):
