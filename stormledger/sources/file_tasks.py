@@ -58,6 +58,8 @@ def copy_files(spark: SparkSession, targets: Mapping[str, str]) -> list[str]:
     """Give each file a copy at the full path that it is mapped to. Returns those that could not be copied."""
 
     def copy(system: fs.FileSystem, source: str, target: str) -> None:
+        if system.get_file_info(target).is_file:
+            return
         folder = target.rpartition("/")[0]
         system.create_dir(folder)
         # Under a hidden name first, so that two attempts of a task never write to one file.

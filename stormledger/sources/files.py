@@ -6,9 +6,10 @@ import ctypes
 import os
 import re
 import sys
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import closing
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -89,9 +90,15 @@ class Files:
         if self.exists(path) or not self._system.mkdirs(self._path(path)):
             raise OSError(f"could not create {path}")
 
-    def remove_tree(self, path: str) -> None:
-        """Remove a folder with all that is in it, if it is still there. Only for a folder that this job has made."""
-        self._system.delete(self._path(path), True)
+    @contextmanager
+    def new_folder(self, prefix: str) -> Iterator[str]:
+        """A folder that is made for a block, and removed afterwards unless the block has moved it."""
+        folder = f"{prefix}{uuid.uuid4().hex[:12]}"
+        self.make_folder(folder)
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path(folder), True)
 
     def remove_empty_folder(self, path: str) -> None:
         """Remove a folder; fails rather than remove anything inside it."""

@@ -11,7 +11,6 @@ earlier issues, which can be removed once their readers have finished.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager, nullcontext
 
@@ -42,14 +41,12 @@ class Publication:
     def draft(self) -> Iterator[str]:
         """A new folder that is published at the end of the block. If the block fails, it is removed instead."""
         self._settle()
-        draft = f"{self._beside}.draft-{uuid.uuid4().hex[:12]}"
-        self._files.make_folder(draft)
-        try:
+        with self._files.new_folder(f"{self._beside}.draft-") as draft:
             yield draft
-            self._publish(draft)
-        finally:
-            self._files.remove_tree(draft)
-            self._settle()
+            try:
+                self._publish(draft)
+            finally:
+                self._settle()
 
     def _publish(self, draft: str) -> None:
         if self._files.exists(self._path):

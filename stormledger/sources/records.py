@@ -83,9 +83,9 @@ def scan_records(
     lines = text.selectExpr("*", "value AS _text", *place, "monotonically_increasing_id() AS _index")
     least_splits = spark.conf.get("spark.sql.files.minPartitionNum", None) or spark.sparkContext.defaultParallelism
     with _least_splits.held_at(spark, str(least_splits)):
-        survey = materialize(_survey(lines, separator if multiline else None, header))
-        headers = _distinct_headers(survey, separator) if header else {}
-        splits = _prefix_scan(survey.drop("header_text").collect(), list(headers))
+        summaries = materialize(_summaries(lines, separator if multiline else None, header))
+        headers = _distinct_headers(summaries, separator) if header else {}
+        splits = _prefix_scan(summaries.drop("header_text").collect(), list(headers))
         parts = materialize(_record_parts(lines, splits, separator, folder_columns))
 
     rows = parts.where(F.isnull("_owner")).withColumn("_awaits", F.expr("IF(_is_open, _piece, NULL)"))
@@ -98,7 +98,7 @@ def scan_records(
     return Records(rows, list(headers.values()), folder_columns)
 
 
-def _survey(lines: DataFrame, separator: str | None, header: bool) -> DataFrame:
+def _summaries(lines: DataFrame, separator: str | None, header: bool) -> DataFrame:
     """One summary for each split. The one that holds its file's header has that as text and as a digest."""
     summarize = partial(summarize_splits, separator=separator)
     splits = lines.select("_file", "_start", "_index", "_text").mapInArrow(summarize, from_arrow_schema(SPLIT_SUMMARY))
@@ -112,10 +112,10 @@ def _survey(lines: DataFrame, separator: str | None, header: bool) -> DataFrame:
     )
 
 
-def _distinct_headers(survey: DataFrame, separator: str) -> dict[str, FileGroup]:
+def _distinct_headers(summaries: DataFrame, separator: str) -> dict[str, FileGroup]:
     """The files grouped by their header line, under its digest, in the order of the files."""
     text = F.col("header_text")
-    found = survey.where(text.isNotNull()).groupBy("header", text).agg(
+    found = summaries.where(text.isNotNull()).groupBy("header", text).agg(
         split_fields(text, separator).alias("names"),
         (text.contains("\r") | F.bool_or("top_is_open")).alias("is_broken"),
         F.count("*").alias("file_count"),

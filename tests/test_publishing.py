@@ -33,7 +33,7 @@ def published(spark, folder: Path) -> dict[str, bytes]:
 
 
 def die_after(patch: pytest.MonkeyPatch, steps: int) -> None:
-    """Let some changes to the file system through and refuse all later ones, as if the process had been killed."""
+    """Let some renames through and refuse all later ones, as if the process had been killed."""
     taken = count()
 
     def mortal(action):
@@ -44,12 +44,12 @@ def die_after(patch: pytest.MonkeyPatch, steps: int) -> None:
 
         return attempt
 
-    for name in ("move", "exchange", "remove_tree"):
+    for name in ("move", "exchange"):
         patch.setattr(Files, name, mortal(getattr(Files, name)))
 
 
 @pytest.mark.parametrize("system", ["with_exchange", "without_exchange", "remote"])
-@pytest.mark.parametrize("steps", range(8))
+@pytest.mark.parametrize("steps", range(7))
 def test_a_job_that_dies_at_any_step_leaves_one_whole_issue(spark, tmp_path, monkeypatch, system, steps):
     folder = tmp_path / "table [1]"
     if system != "with_exchange":
