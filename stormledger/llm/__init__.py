@@ -1,4 +1,5 @@
-"""Preparing text for language-model training: extraction, filtering, deduplication, redaction and mixing.
+"""Preparing text for language-model training: extraction, filtering, deduplication, redaction, sampling and mixing,
+and the search and clustering of its embeddings.
 
 A table of documents has an integer `doc_id` and a string `text`. Unless an operator says otherwise:
 
