@@ -68,7 +68,7 @@ def union_widened(tables: Sequence[DataFrame]) -> DataFrame:
     number in one table becomes a number. Text that is no such value fails the job.
     """
     types: dict[str, set[T.DataType]] = {}
-    for field in (field for rows in tables for field in rows.schema):
+    for field in (field for rows in tables for field in rows.schema if field.dataType != T.NullType()):
         types.setdefault(field.name.lower(), set()).add(field.dataType)
     common = {name: target for name, found in types.items() if len(found) > 1 and (target := _common_type(found))}
 

@@ -154,7 +154,7 @@ def _inferred_types(texts: DataFrame, count: int) -> list[str]:
     kinds = [*(kind for family in TYPE_FAMILIES for kind in family), "string"]
 
     def kinds_seen(field: str) -> str:
-        is_whole = f"{field} RLIKE r'{WHOLE_NUMBER}'"
+        is_whole = f"NOT contains({field}, '.') AND {field} RLIKE r'{WHOLE_NUMBER}'"
         tests = {
             **{kind: f"{is_whole} AND TRY_CAST({field} AS {kind}) IS NOT NULL" for kind in ("bigint", REPORT_ID)},
             **{kind: f"{_parsed(field, kind)} IS NOT NULL" for kind in ("double", "date", "timestamp")},

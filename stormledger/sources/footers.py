@@ -31,6 +31,7 @@ _USUAL_TYPES = {
     ("boolean", None): T.BooleanType(),
     ("int32", None): T.IntegerType(),
     ("int32", "DATE"): T.DateType(),
+    ("int32", "UNKNOWN"): T.NullType(),
     ("int64", None): T.LongType(),
     ("float", None): T.FloatType(),
     ("double", None): T.DoubleType(),
@@ -91,8 +92,8 @@ def footer_schema(spark: SparkSession, path: str) -> T.StructType:
         return T.StructType(fields)
     with _nanos_as_numbers.held_at(spark, "true"):
         inferred = spark.read.parquet(literal_path(path)).schema
-    timestamps = {field.name: field for field in fields if field and field.metadata}
-    return T.StructType([timestamps.get(field.name, T.StructField(field.name, field.dataType)) for field in inferred])
+    own = {field.name: field for field in fields if field and (field.metadata or field.dataType == T.NullType())}
+    return T.StructType([own.get(field.name, T.StructField(field.name, field.dataType)) for field in inferred])
 
 
 def demanding_columns(

@@ -31,7 +31,8 @@ READABLE_FROM = {
 
 def require_readable(name: str, stored: T.DataType, target: str) -> None:
     """Fail unless a column can be read from its stored type, given that its values fit."""
-    if ("date" if stored == T.DateType() else type_kind(stored)) not in READABLE_FROM[target]:
+    kind = "date" if stored == T.DateType() else type_kind(stored)
+    if kind not in READABLE_FROM[target] and stored != T.NullType():
         raise SchemaError(f"{name} is stored as {stored.simpleString()}, but must be {target}")
 
 

@@ -68,7 +68,7 @@ def reading_plan(
     """The schema to read a `footer_schema` with, and the columns to convert afterwards.
 
     Spark has no type for nanoseconds, so those are read as numbers. What is finer than a microsecond is cut down;
-    without `cut_nanos` it fails the job.
+    without `cut_nanos` it fails the job. A column without a type, as pandas stores one of nothing but nulls, is null.
     """
     schema, from_numbers = T.StructType(), {}
     for field in stored:
@@ -77,6 +77,8 @@ def reading_plan(
             nanos = F.col(quoted(field.name)) if cut_nanos else _whole_micros(field.name)
             from_numbers[field.name] = from_nanos(nanos, with_zone=data_type == T.TimestampType())
             data_type = T.LongType()
+        elif data_type == T.NullType():
+            from_numbers[field.name], data_type = F.lit(None), T.IntegerType()
         schema.add(field.name, data_type)
     return schema, from_numbers
 

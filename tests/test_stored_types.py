@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import product
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -97,6 +99,14 @@ def test_other_columns_of_any_name_and_type_are_read_beside_nanoseconds(spark, t
     assert (rows.columns, tuples(rows)) == (stored.column_names, tuples(stored))
 
 
+def test_a_column_of_nothing_but_nulls_needs_no_type(spark, tmp_path):
+    write_column(tmp_path / "a.parquet", "eventdate", pa.nulls(1))
+    write_column(tmp_path / "b.parquet", "loss", pa.nulls(1))
+    for read in (read_losses, read_parquet):
+        found = read(spark, str(tmp_path), LOSS_ROW).select("eventdate", "loss")
+        assert_same_rows(found, [(None, 1.0), (loss_row()["eventdate"], None)])
+
+
 def test_a_job_that_needs_no_dates_reads_none(spark, tmp_path):
     write_column(tmp_path / "a.parquet", "eventdate", pa.array([MOMENT], pa.timestamp("ns")))
     write_column(tmp_path / "b.parquet", "eventdate", pa.array(["some day"]))
@@ -145,6 +155,14 @@ def test_an_id_is_never_rounded(spark, target):
     assert cast_all(spark, pa.array([2**31]), target) == [None if target == "int" else 2**31]
 
 
+def test_exactly_the_texts_that_spell_a_number_are_amounts(spark):
+    texts = ["".join(letters) for size in range(5) for letters in product("01.+-eExXpdf \n/é", repeat=size)]
+    texts += ["0x1p3", "0X.1P-3", "+1.5E+3", "-inf", "1\0"]
+    number = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
+    expected = [float(text) if number.fullmatch(text) else None for text in texts]
+    assert cast_all(spark, pa.array(texts), "double") == expected
+
+
 def test_an_amount_must_be_a_plain_finite_number(spark):
     texts = pa.array(["-.5", "1.0E3", "12d", "12f", "0x1p3", " 1", "1,000", "Infinity"])
     assert cast_all(spark, texts, "double") == [-0.5, 1000.0, *[None] * 6]
