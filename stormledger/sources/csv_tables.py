@@ -119,7 +119,7 @@ def _typed(records: Records, separator: str, layout: Layout | None, further: Seq
     texts = fields_by_header(records, names, separator)
     types = [layout[name] for name in names] if layout else _inferred_types(texts, len(names))
 
-    # One test for the whole record keeps the generated code small enough for the JVM to compile.
+    # A record is checked once as a whole, whichever of its columns are used.
     fields = [f"_field_{place}" for place in range(len(names))]
     parsed = texts.selectExpr("*", *(f"{_parsed(field, kind)} AS {field}_value" for field, kind in zip(fields, types)))
     faults = ["WHEN NOT _is_complete THEN 'too few or too many fields'"] + [
@@ -151,21 +151,19 @@ def _parsed(field: str, data_type: str) -> str:
 
 def _inferred_types(texts: DataFrame, count: int) -> list[str]:
     """The narrowest type that holds all values of each field. Text is what holds anything, or nothing."""
-    kinds = [*(kind for family in TYPE_FAMILIES for kind in family), "string"]
-
-    def kinds_seen(field: str) -> str:
-        is_whole = f"NOT contains({field}, '.') AND {field} RLIKE r'{WHOLE_NUMBER}'"
-        tests = {
-            **{kind: f"{is_whole} AND TRY_CAST({field} AS {kind}) IS NOT NULL" for kind in ("bigint", REPORT_ID)},
-            **{kind: f"{_parsed(field, kind)} IS NOT NULL" for kind in ("double", "date", "timestamp")},
-            "boolean": f"lower({field}) IN ('true', 'false')",
-            "string": f"{field} <> ''",
-        }
-        cases = " ".join(f"WHEN {test} THEN {1 << kinds.index(kind)}" for kind, test in tests.items())
-        return f"coalesce(bit_or(CASE {cases} END), 0)"
-
-    masks = texts.selectExpr([kinds_seen(f"_field_{place}") for place in range(count)]).first() if count else ()
-    return [_widest({kind for bit, kind in enumerate(kinds) if mask >> bit & 1}) for mask in masks]
+    is_whole = f"NOT contains(field, '.') AND field RLIKE r'{WHOLE_NUMBER}'"
+    tests = {
+        **{kind: f"{is_whole} AND TRY_CAST(field AS {kind}) IS NOT NULL" for kind in ("bigint", REPORT_ID)},
+        **{kind: f"{_parsed('field', kind)} IS NOT NULL" for kind in ("double", "date", "timestamp")},
+        "boolean": "lower(field) IN ('true', 'false')",
+        "string": "field <> ''",
+    }
+    cases = " ".join(f"WHEN {test} THEN {1 << bit}" for bit, test in enumerate(tests.values()))
+    # One row per value, so that the plan does not grow with the number of columns.
+    fields = F.array(*(f"_field_{place}" for place in range(count))).cast("array<string>")
+    values = texts.select(F.posexplode(fields).alias("place", "field"))
+    masks = dict(values.groupBy("place").agg(F.expr(f"bit_or(CASE {cases} ELSE 0 END)")).collect())
+    return [_widest({kind for bit, kind in enumerate(tests) if masks.get(n, 0) >> bit & 1}) for n in range(count)]
 
 
 def _widest(kinds: Collection[str]) -> str:

@@ -68,7 +68,7 @@ def test_records_equal_those_of_a_sequential_reader_wherever_files_are_split(
 def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(records, "BROADCAST_BYTES", broadcast_bytes)
     path = write_text(tmp_path, large="id,address\n" + "".join(f'{n},"Road {n}\nTown"\n' for n in range(3000)))
-    with small_splits(spark, 3001), scalable_plans(spark) as plans:
+    with small_splits(spark, 701), scalable_plans(spark) as plans:
         rows = read_csv(spark, path)
         assert_same_rows(rows, [(n, f"Road {n}\nTown") for n in range(3000)])
     assert largest_task_share(rows) < 0.3
@@ -135,6 +135,16 @@ def test_types_are_inferred_from_all_values(spark, tmp_path):
     assert (None, Decimal("9" * 30), 2.0, None, datetime(2026, 3, 8, 2, 30), False, "2026-03-08") in tuples(rows)
 
 
+def test_numbers_may_be_quoted_but_must_be_plain(spark, tmp_path):
+    layout = {"id": "int", "note": "string", "loss": "double"}
+    path = write_text(tmp_path, a='id,note,loss\n"1","",""\n,NULL,-inf\n')
+    assert_same_rows(read_csv(spark, path, layout), [(1, "", None), (None, "NULL", float("-inf"))])
+    with pytest.raises(Exception, match="does not fit double: 1,x,12d"):
+        read_csv(spark, write_text(tmp_path, a="id,note,loss\n1,x,12d\n"), layout).collect()
+    with pytest.raises(Exception, match="does not fit int"):
+        read_csv(spark, write_text(tmp_path, a=f"id,note,loss\n{2**31},x,1\n"), layout).collect()
+
+
 def test_fields_without_a_header_go_by_position(spark, tmp_path):
     path = write_text(tmp_path, a='1,"x\ny"\n2,\n')
     assert_same_rows(read_csv(spark, path, {"id": "int", "note": "string"}, header=False), [(1, "x\ny"), (2, None)])
@@ -144,6 +154,7 @@ def test_fields_without_a_header_go_by_position(spark, tmp_path):
 @pytest.mark.parametrize("separator", [",", "\t"])
 def test_all_that_is_written_reads_back(spark, tmp_path, separator):
     texts = ["", None, " ", "\n", "\r", "a\r\nb", "end\r", '"', '""', "#", "\\", '\\"', "\t,", "\0", "NULL", "é" * 9000]
+    texts += ["\uffff", "a\uffffb", "\ufeff", "\u2028"]
     values = {
         'first, "odd" name': texts,
         "id": [-(2**63), 2**63 - 1, None, 0],
@@ -155,7 +166,7 @@ def test_all_that_is_written_reads_back(spark, tmp_path, separator):
         "flag": [True, False, None, None],
         "last": texts,
     }
-    source = pa.table({name: pa.chunked_array([pa.array(some)] * (16 // len(some))) for name, some in values.items()})
+    source = pa.table({name: pa.chunked_array([pa.array(some)] * (20 // len(some))) for name, some in values.items()})
     pq.write_table(source, tmp_path / "source.parquet")
     rows = spark.read.parquet(f"{tmp_path}/source.parquet")
     write_csv(rows, f"{tmp_path}/out", separator=separator)
