@@ -28,6 +28,7 @@ from stormledger.plans.report_tables import EP_COLUMNS, LOB_PLT_COLUMNS, LOB_STA
 from stormledger.queries.data_folder import DataFolder
 from stormledger.session import build_session
 from stormledger.sources.delimited import TAB
+from stormledger.sources.encodings import UTF_8
 from stormledger.sources.loss_files import read_lobs, read_losses
 from stormledger.sources.parquet import read_parquet, save_table, write_parquet
 from stormledger.sources.report_files import LOB_ID_SPELLINGS, REPORT_CURRENCY, REPORT_PREFIX
@@ -174,14 +175,14 @@ def _compare_reports(spark: SparkSession, options: argparse.Namespace) -> DataFr
 def _compare_files(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Compare two CSV, TSV or Parquet tables row by row."""
     if options.cells:
-        return differing_cells(spark, options.left, options.right)
-    return reconciliation.compare_files(spark, options.left, options.right, options.stack).rows
+        return differing_cells(spark, options.left, options.right, options.encodings)
+    return reconciliation.compare_files(spark, options.left, options.right, options.stack, options.encodings).rows
 
 
 def _stack_files(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Stack two tables of losses with their Source and Loss_Difference. Fails unless they are identical."""
     stack = reconciliation.stack_identical_exports if options.steps else reconciliation.stack_identical_files
-    rows, failed_check = stack(spark, options.left, options.right)
+    rows, failed_check = stack(spark, options.left, options.right, options.encodings)
     if failed_check:
         raise ValueError(f"the tables differ in their {failed_check}")
     return rows
@@ -189,9 +190,9 @@ def _stack_files(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _check_extract(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Check an export (left) line by line against a headerless database extract (right), and write the outliers."""
-    layout = EXTRACT_LAYOUTS[options.layout]
+    inputs, layout = (options.left, options.loss_column, options.right), EXTRACT_LAYOUTS[options.layout]
     return reconciliation.reconcile_export(
-        spark, options.left, options.loss_column, options.right, options.output, layout, options.tolerance
+        spark, *inputs, options.output, layout, options.tolerance, encodings=options.encodings
     ).differences
 
 
@@ -207,7 +208,8 @@ def _load_exposure(spark: SparkSession, options: argparse.Namespace) -> DataFram
     load = exposure.Load(
         targets, catalog, options.rejects, options.peril, options.currency, options.shard_size, options.in_file_order
     )
-    return exposure.load_location_file(spark, options.locations, load, options.separator, not options.one_line_records)
+    dialect = options.separator, not options.one_line_records, options.encoding
+    return exposure.load_location_file(spark, options.locations, load, *dialect)
 
 
 def _update_exposure(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -235,8 +237,8 @@ def _lobs(spark: SparkSession, options: argparse.Namespace) -> settings.Lobs:
 
 
 def _parser() -> argparse.ArgumentParser:
-    common, run, drawing, lines, perspectives, one_input, output, pair = (
-        argparse.ArgumentParser(add_help=False) for _ in range(8)
+    common, run, drawing, lines, perspectives, one_input, output, pair, texts = (
+        argparse.ArgumentParser(add_help=False) for _ in range(9)
     )
     common.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     common.add_argument("--result", help="store the whole result as Parquet here")
@@ -252,6 +254,7 @@ def _parser() -> argparse.ArgumentParser:
     output.add_argument("--output", required=True, help="the folder to write to")
     pair.add_argument("left")
     pair.add_argument("right")
+    texts.add_argument("--encodings", nargs=2, metavar=("LEFT", "RIGHT"), default=reconciliation.BOTH_UTF_8)
 
     parser = argparse.ArgumentParser(prog="stormledger", description="Catastrophe loss analytics on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -298,15 +301,15 @@ def _parser() -> argparse.ArgumentParser:
     options = command("compare-reports", _compare_reports, pair)
     options.add_argument("--tolerance", type=float, default=TOLERANCE)
 
-    options = command("compare-files", _compare_files, pair)
+    options = command("compare-files", _compare_files, pair, texts)
     views = options.add_mutually_exclusive_group()
     views.add_argument("--stack", action="store_true", help="show identical tables one below the other")
     views.add_argument("--cells", action="store_true", help="list only the cells that differ or are lacking")
 
-    options = command("stack-files", _stack_files, pair)
+    options = command("stack-files", _stack_files, pair, texts)
     options.add_argument("--steps", action="store_true", help="differences to the row above, and to Sum_Loss")
 
-    options = command("check-extract", _check_extract, pair, output)
+    options = command("check-extract", _check_extract, pair, texts, output)
     options.add_argument("--loss-column", default="loss", help="the export's column to compare")
     options.add_argument("--layout", choices=EXTRACT_LAYOUTS, default="losses", help="the fields of the extract")
     options.add_argument("--tolerance", type=float, default=TOLERANCE)
@@ -314,6 +317,7 @@ def _parser() -> argparse.ArgumentParser:
     options = command("load-exposure", _load_exposure)
     options.add_argument("locations", help="a location file or a folder of them, or a .parquet table")
     options.add_argument("--separator", default=TAB, help="of the fields; a tab by default")
+    options.add_argument("--encoding", default=UTF_8, help="such as utf-16 or windows-1252")
     options.add_argument("--one-line-records", action="store_true", help="no quoted field holds a line break")
     targets = options.add_mutually_exclusive_group(required=True)
     targets.add_argument("--databases", nargs="+", metavar="JDBC_URL", help="one database per shard")

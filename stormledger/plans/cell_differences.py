@@ -9,12 +9,13 @@ from pyspark.sql import types as T
 from stormledger.functions.dates import utc_clock
 from stormledger.layouts import quoted
 from stormledger.operators.comparison import side_by_side, values_differ
-from stormledger.plans.reconciliation import read_as_stored
-from stormledger.session import map_concurrently
+from stormledger.plans.reconciliation import BOTH_UTF_8, Encodings, read_both
 from stormledger.sources.stored_order import GROUP_NO, StoredTable
 
 
-def differing_cells(spark: SparkSession, left_path: str, right_path: str) -> DataFrame:
+def differing_cells(
+    spark: SparkSession, left_path: str, right_path: str, encodings: Encodings = BOTH_UTF_8
+) -> DataFrame:
     """One row for each `row_no` and `column_name` at which two tables, text or Parquet, differ in their stored order.
 
     Columns are matched by name. The `verdict` is `differs`, or tells that the row's file on one side or on both has
@@ -24,7 +25,7 @@ def differing_cells(spark: SparkSession, left_path: str, right_path: str) -> Dat
 
     The tables are joined once by position, so no value can make a task larger than the others.
     """
-    tables = map_concurrently(spark, lambda path: read_as_stored(spark, path), (left_path, right_path))
+    tables = read_both(spark, left_path, right_path, encodings)
     left, right = (_Side(table, suffix) for table, suffix in zip(tables, ("_file1", "_file2")))
     is_paired = left.has_row & right.has_row
 

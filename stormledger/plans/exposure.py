@@ -32,6 +32,7 @@ from stormledger.operators.target_columns import (
     with_constants,
 )
 from stormledger.sources.delimited import TAB, read_location_file_by_header
+from stormledger.sources.encodings import UTF_8
 from stormledger.sources.parquet import read_parquet, save_table, write_parquet
 from stormledger.sources.targets import Catalog, LoadRecord, Targets
 
@@ -100,13 +101,13 @@ class _LoadedTable(NamedTuple):
 
 
 def load_location_file(
-    spark: SparkSession, path: str, load: Load, separator: str = TAB, multiline: bool = True
+    spark: SparkSession, path: str, load: Load, separator: str = TAB, multiline: bool = True, encoding: str = UTF_8
 ) -> DataFrame:
     """`load_exposure` for text as `read_location_file_by_header` reads it, or for a .parquet table."""
     if path.rstrip("/").endswith(".parquet"):
         return load_exposure(read_parquet(spark, path, load.required_columns), load)
     required = {name: LOCATION_FILE[name] for name in load.required_columns}
-    parsed = read_location_file_by_header(spark, path, required, separator, multiline)
+    parsed = read_location_file_by_header(spark, path, required, separator, multiline, encoding)
     held = load_exposure(parsed.records, load)
     parsed.quarantine(f"{load.rejects}/malformed")
     return held

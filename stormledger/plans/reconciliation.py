@@ -53,6 +53,7 @@ from stormledger.settings import (
 )
 from stormledger.sources.csv_tables import read_numbered_csv, write_csv
 from stormledger.sources.delimited import parse_extract, scan_lines, write_extract
+from stormledger.sources.encodings import UTF_8
 from stormledger.sources.files import Files
 from stormledger.sources.parquet import save_table, write_parquet
 from stormledger.sources.report_files import ReportFolder
@@ -64,6 +65,10 @@ log = logging.getLogger(__name__)
 TEXT_SEPARATORS = {".csv": ",", ".tsv": "\t"}
 STACK_LABELS: Layout = {"row_no": "bigint", "Source": "string", "Loss_Difference": "double"}
 
+# Of the left and the right table, where they are text.
+Encodings = Sequence[str]
+BOTH_UTF_8: Encodings = (UTF_8, UTF_8)
+
 
 class PositionalCheck(NamedTuple):
     """The positions at which two tables disagree, and their lengths."""
@@ -157,21 +162,29 @@ def reconcile_lob_ep(
     return compare_ep_tables(left, right, ["lobname", "eptype", "target"])
 
 
-def read_as_stored(spark: SparkSession, path: str, layout: Layout | None = None) -> StoredTable:
+def read_as_stored(spark: SparkSession, path: str, layout: Layout | None = None, encoding: str = UTF_8) -> StoredTable:
     """A table in its stored order: text if its name ends in .csv or .tsv, and otherwise Parquet."""
     if separator := TEXT_SEPARATORS.get(path.rstrip("/")[-4:].lower()):
-        return read_numbered_csv(spark, path, layout, separator=separator)
+        return read_numbered_csv(spark, path, layout, separator=separator, encoding=encoding)
     return read_numbered_parquet(spark, path)
 
 
-def compare_files(spark: SparkSession, left_path: str, right_path: str, stack: bool = False) -> TableCheck:
+def read_both(spark: SparkSession, left_path: str, right_path: str, encodings: Encodings) -> list[StoredTable]:
+    """Two tables to compare, each as `read_as_stored` gives it."""
+    sides = list(zip((left_path, right_path), encodings, strict=True))
+    return map_concurrently(spark, lambda side: read_as_stored(spark, side[0], encoding=side[1]), sides)
+
+
+def compare_files(
+    spark: SparkSession, left_path: str, right_path: str, stack: bool = False, encodings: Encodings = BOTH_UTF_8
+) -> TableCheck:
     """Compare two stored tables, text or Parquet, row by row in their stored order, in a single join.
 
     They come back side by side, with the difference of their losses if both have some. With `stack`,
     identical tables come back one below the other instead. A table is identical to none while any of
     its files lacks a column that another has.
     """
-    tables = map_concurrently(spark, lambda path: read_as_stored(spark, path), (left_path, right_path))
+    tables = read_both(spark, left_path, right_path, encodings)
     left, right = (table.numbered for table in tables)
     gaps = [gap for table in tables for gap in table.gaps.items()]
     for column, file in gaps:
@@ -189,26 +202,30 @@ def compare_files(spark: SparkSession, left_path: str, right_path: str, stack: b
     return TableCheck(pairs.drop("row_total_file1", "row_total_file2"), failed_check)
 
 
-def stack_identical_files(spark: SparkSession, left_path: str, right_path: str) -> TableCheck:
+def stack_identical_files(
+    spark: SparkSession, left_path: str, right_path: str, encodings: Encodings = BOTH_UTF_8
+) -> TableCheck:
     """Two stored tables of losses, the first above the second, if their columns and all their values are the same.
 
     Each row gets its `row_no`, its `Source` (File1 or File2) and the `Loss_Difference` of its position, which is 0
     or null. Tables that differ give the check that they failed, and no rows.
     """
-    rows, failed_check = compare_files(spark, left_path, right_path, stack=True)
+    rows, failed_check = compare_files(spark, left_path, right_path, stack=True, encodings=encodings)
     if failed_check:
         return TableCheck(literal_table(spark, [], STACK_LABELS), failed_check)
     require_columns(rows.columns, ["Loss"], left_path)
     return TableCheck(rows.withColumnsRenamed({"source_tag": "Source", "loss_difference": "Loss_Difference"}))
 
 
-def stack_identical_exports(spark: SparkSession, left_path: str, right_path: str) -> TableCheck:
+def stack_identical_exports(
+    spark: SparkSession, left_path: str, right_path: str, encodings: Encodings = BOTH_UTF_8
+) -> TableCheck:
     """`stack_identical_files` for exports that have a `Sum_Loss` too, with other differences.
 
     `Loss_Sum_Loss_Difference` is a row's loss less that sum. `Loss_Difference` is the step from the loss of the
     row above, also where the second table begins, and 0 where either loss is lacking.
     """
-    stacked = stack_identical_files(spark, left_path, right_path)
+    stacked = stack_identical_files(spark, left_path, right_path, encodings)
     if not stacked.identical:
         return stacked
     require_columns(stacked.rows.columns, ["Sum_Loss"], left_path)
@@ -227,6 +244,7 @@ def reconcile_export(
     extract_layout: Layout = LOSS_EXTRACT,
     tolerance: float = TOLERANCE,
     export_layout: Layout | None = None,
+    encodings: Encodings = BOTH_UTF_8,
 ) -> PositionalCheck:
     """Check a stored export line by line against an equally long and equally sorted headerless extract.
 
@@ -234,13 +252,15 @@ def reconcile_export(
     with all columns of both files, and the extract's `malformed` lines beside them. The types of a CSV
     export are inferred, unless its layout is given.
     """
-    stored = read_as_stored(spark, export_path, export_layout)
+    export_encoding, extract_encoding = encodings
+    stored = read_as_stored(spark, export_path, export_layout, export_encoding)
     for group in stored.groups:
         require_columns(group.columns, [loss_column], group.example)
     export = stored.numbered
     if loss_column.lower() != "loss":
         export = export.withColumnRenamed("loss", "other_loss").withColumnRenamed(loss_column, "loss")
-    extract = parse_extract(scan_lines(spark, extract_path), extract_layout).quarantine(f"{output}/malformed")
+    lines = scan_lines(spark, extract_path, extract_encoding)
+    extract = parse_extract(lines, extract_layout).quarantine(f"{output}/malformed")
     check = check_positions(export, close_gaps(extract, "line_no"), tolerance, same_length=True)
     return check._replace(differences=save_table(check.differences, f"{output}/outliers"))
 

@@ -2,7 +2,7 @@
 
 Fields may be quoted, with quotes inside them doubled, and may then hold separators and line breaks. White space
 belongs to the value, an empty field is null, and times are in UTC unless they name a zone. Columns are matched by
-each file's own header, in any order and capitalisation.
+each file's own header, in any order and capitalisation. For the encodings that can be read, see `read_lines`.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from stormledger.functions.literals import literal
 from stormledger.functions.text import QUOTED_TEXT, WHOLE_NUMBER, split_keeping_quotes
 from stormledger.layouts import REPORT_ID, Layout, quoted
 from stormledger.operators.tables import SchemaError, require_columns
+from stormledger.sources.encodings import UTF_8
 from stormledger.sources.parquet import WITHOUT_SIDE_FILES
 from stormledger.sources.publishing import replacing
 from stormledger.sources.records import Records, scan_records
@@ -50,24 +51,34 @@ def write_csv(rows: DataFrame, path: str, partition_by: str | None = None, separ
 
 
 def read_csv(
-    spark: SparkSession, path: str, layout: Layout | None = None, header: bool = True, separator: str = ","
+    spark: SparkSession,
+    path: str,
+    layout: Layout | None = None,
+    header: bool = True,
+    separator: str = ",",
+    encoding: str = UTF_8,
 ) -> DataFrame:
     """Read a file or a folder of files, failing on a record that has too few or too many fields, or a bad value.
 
     A layout names and types the columns to read, and every file must have them; without a header it does so by
     position. Without a layout the types are inferred from all values, and all files must have the same columns.
     """
-    records = scan_records(spark, path, separator, header)
+    records = scan_records(spark, path, separator, header, encoding=encoding)
     for one in records.headers:
         require_columns([*one.columns, *records.folder_columns], layout or _all_names(records.headers), one.example)
     return _typed(records, separator, layout)
 
 
 def read_numbered_csv(
-    spark: SparkSession, path: str, layout: Layout | None = None, scope: Sequence[str] = (), separator: str = ","
+    spark: SparkSession,
+    path: str,
+    layout: Layout | None = None,
+    scope: Sequence[str] = (),
+    separator: str = ",",
+    encoding: str = UTF_8,
 ) -> StoredTable:
     """`read_csv` in stored order. Unless a layout asks for it, a column may be lacking in some of the files."""
-    records = scan_records(spark, path, separator, numbered_by=scope)
+    records = scan_records(spark, path, separator, numbered_by=scope, encoding=encoding)
     groups = [one._replace(columns=[*one.columns, *records.folder_columns]) for one in records.headers]
     for group in groups:
         require_columns(group.columns, layout or (), group.example)

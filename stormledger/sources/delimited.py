@@ -15,7 +15,7 @@ from stormledger.functions.text import parse_value, split_commas, split_fields
 from stormledger.layouts import LOCATION_FILE, LOSS_EXTRACT, Layout
 from stormledger.operators.tables import SchemaError, require_columns
 from stormledger.sources.csv_tables import fields_by_header
-from stormledger.sources.files import literal_path
+from stormledger.sources.encodings import UTF_8, read_lines
 from stormledger.sources.parquet import WITHOUT_SIDE_FILES, write_parquet
 from stormledger.sources.publishing import replacing
 from stormledger.sources.records import scan_records
@@ -42,9 +42,9 @@ class ParsedLines(NamedTuple):
         return self.records
 
 
-def scan_lines(spark: SparkSession, path: str) -> DataFrame:
+def scan_lines(spark: SparkSession, path: str, encoding: str = UTF_8) -> DataFrame:
     """The lines of a text file, or of a folder of them, for a parser to number from 1 as it stores them."""
-    return with_split(spark.read.text(literal_path(path))).withColumnRenamed("value", "line_text")
+    return with_split(read_lines(spark, path, encoding)).withColumnRenamed("value", "line_text")
 
 
 def write_extract(rows: DataFrame, path: str, layout: Layout = LOSS_EXTRACT) -> None:
@@ -96,7 +96,12 @@ def parse_location_file(lines: DataFrame) -> ParsedLines:
 
 
 def read_location_file_by_header(
-    spark: SparkSession, path: str, required: Layout = LOCATION_FILE, separator: str = TAB, multiline: bool = True
+    spark: SparkSession,
+    path: str,
+    required: Layout = LOCATION_FILE,
+    separator: str = TAB,
+    multiline: bool = True,
+    encoding: str = UTF_8,
 ) -> ParsedLines:
     """Read a location file, or a folder of them. Each file's first line with any text names its fields, in any order.
 
@@ -105,7 +110,7 @@ def read_location_file_by_header(
     `line_no` is the line that a record begins on, unless the files have a column of that name. Empty lines and
     repeats of the header are skipped.
     """
-    scanned = scan_records(spark, path, separator, multiline=multiline)
+    scanned = scan_records(spark, path, separator, multiline=multiline, encoding=encoding)
     headers = [_checked_names(one.columns, required, one.example) for one in scanned.headers]
     first, *others = headers or [_checked_names([], required, path)]
     known = {"line_no": "bigint", **LOCATION_FILE, **required}

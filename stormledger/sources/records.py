@@ -24,7 +24,8 @@ from stormledger.layouts import quoted
 from stormledger.operators.joins import BROADCAST_BYTES, lookup
 from stormledger.operators.tables import SchemaError
 from stormledger.session import SharedSetting
-from stormledger.sources.files import literal_path, natural_order
+from stormledger.sources.encodings import UTF_8, read_lines
+from stormledger.sources.files import natural_order
 from stormledger.sources.quoting import SPLIT_SUMMARY, join_lines, summarize_splits
 from stormledger.sources.stored_order import FileGroup, number_pieces
 from stormledger.workspace import materialize
@@ -70,6 +71,7 @@ def scan_records(
     header: bool = True,
     multiline: bool = True,
     numbered_by: Sequence[str] | None = None,
+    encoding: str = UTF_8,
 ) -> Records:
     """Read and store the records of a file, or of a folder of files. A file's header is its first line with any text.
 
@@ -77,7 +79,7 @@ def scan_records(
     refused. Records are numbered within the groups of the folder columns `numbered_by`, which may be none.
     """
     require_separator(separator)
-    text = spark.read.text(literal_path(path), lineSep="\n")
+    text = read_lines(spark, path, encoding, keep_returns=True)
     folder_columns = text.columns[1:]
     place = "_metadata.file_path AS _file", "_metadata.file_block_start AS _start"
     lines = text.selectExpr("*", "value AS _text", *place, "monotonically_increasing_id() AS _index")
