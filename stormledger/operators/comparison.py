@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stormledger.functions.amounts import total
-from stormledger.functions.casts import type_kind
+from stormledger.functions.casts import cast_or_null, type_kind
 from stormledger.functions.literals import literal_table
 from stormledger.layouts import Layout, quoted
 from stormledger.operators.joins import join_on_keys, paired_sums
@@ -141,9 +141,16 @@ def side_by_side(left: DataFrame, right: DataFrame, keys: Sequence[str] = ("row_
 
 
 def with_loss_difference(pairs: DataFrame) -> DataFrame:
-    """Add `loss_difference`, the first minus the second loss of `side_by_side`, both taken as doubles."""
-    amounts = pairs.withColumns({name: F.col(name).cast("double") for name in ("loss_file1", "loss_file2")})
-    return amounts.withColumn("loss_difference", F.col("loss_file1") - F.col("loss_file2"))
+    """Add `loss_difference`, the first minus the second loss of `side_by_side`, both taken as doubles.
+
+    A loss that is not stored as a number is shown as it is, and has a difference only if it spells one.
+    """
+    names = ("loss_file1", "loss_file2")
+    types = {name: field.dataType for name, field in zip(names, pairs.select(*names).schema)}
+    numbers = {name: F.col(name).cast("double") for name in names if isinstance(types[name], T.NumericType)}
+    spelled = {name: F.expr(cast_or_null(f"string({name})", T.StringType(), "double")) for name in names}
+    first, second = (spelled | numbers).values()
+    return pairs.withColumns({**numbers, "loss_difference": first - second})
 
 
 def sides_differ(columns: Sequence[str], as_doubles: Sequence[str] = ()) -> Column:
@@ -201,9 +208,23 @@ def values_differ(left: Column, left_type: T.DataType, right: Column, right_type
     if _value_kind(left_type) != _value_kind(right_type):
         return left.isNotNull() | right.isNotNull()
     are_amounts = any(type_kind(data_type) == "decimal" and data_type.scale for data_type in (left_type, right_type))
+    left, right = _without_maps(left, left_type), _without_maps(right, right_type)
     return ~(left.cast("double") if are_amounts else left).eqNullSafe(right)
 
 
+def _without_maps(value: Column, data_type: T.DataType) -> Column:
+    """Spark cannot compare maps, so each one is replaced by its entries in the order of their keys."""
+    if "map<" not in data_type.simpleString():
+        return value
+    if isinstance(data_type, T.MapType):
+        entry = T.StructType().add("key", data_type.keyType).add("value", data_type.valueType)
+        return F.sort_array(_without_maps(F.map_entries(value), T.ArrayType(entry)))
+    if isinstance(data_type, T.ArrayType):
+        return F.transform(value, lambda element: _without_maps(element, data_type.elementType))
+    parts = (_without_maps(value[field.name], field.dataType).alias(field.name) for field in data_type)
+    return F.when(value.isNotNull(), F.struct(*parts))
+
+
 def _value_kind(data_type: T.DataType) -> str:
     return "number" if isinstance(data_type, T.NumericType) else data_type.typeName()
 

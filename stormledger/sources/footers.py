@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from stormledger.session import SharedSetting
 from stormledger.sources.file_tasks import Stores, file_list
 from stormledger.sources.files import literal_path
+from stormledger.sources.foreign_types import FOREIGN, conversion_of
 
 NANOSECONDS = "NANOS"
 
@@ -38,6 +39,9 @@ _USUAL_TYPES = {
     ("binary", "STRING"): T.StringType(),
 }
 
+# Spark's type for a signed integer of so many bits. An unsigned one takes that of twice as many.
+_INTEGER_TYPES = {8: T.ByteType(), 16: T.ShortType(), 32: T.IntegerType(), 64: T.LongType(), 128: T.DecimalType(20, 0)}
+
 # Without this, Spark refuses to describe a file that has any column of nanoseconds.
 _nanos_as_numbers = SharedSetting("spark.sql.legacy.parquet.nanosAsLong")
 
@@ -128,6 +132,12 @@ def _usual_field(described: str) -> T.StructField | None:
     column = _FLAT_COLUMN.fullmatch(described)
     if not column:
         return None
+    logical_type = (column["logical"] or "") + (f"({column['details']})" if column["details"] else "")
+    if conversion := conversion_of(logical_type):
+        return T.StructField(column["name"], conversion.data_type, metadata={FOREIGN: logical_type})
+    if column["logical"] == "INTEGER":
+        bits, is_signed = column["details"].split(",")
+        return T.StructField(column["name"], _INTEGER_TYPES[int(bits) * (1 if is_signed == "true" else 2)])
     if column["logical"] == "TIMESTAMP":
         unit, is_utc = column["details"].split(",")
         data_type = T.TimestampType() if is_utc == "true" else T.TimestampNTZType()

@@ -50,15 +50,22 @@ def read_losses(
     other is left out unless all files have it, so that no sum can silently miss a file.
 
     Dates may be timestamps of any unit, ISO 8601 text or calendar dates, and are in UTC unless they name a zone.
-    A value that does not fit its type fails the job that uses it.
+    A value that does not fit its type fails the job that uses it. A column of an unsuitable type is refused at once,
+    unless only others are asked for; then it too fails only a job that uses it.
     """
     parts = read_by_layout(spark, source, required, skip_vanished)
     somewhere = {name.lower() for rows in parts for name in rows.columns}
+    asked_for = {name.lower() for name in (*(required or layout), *optional)}
 
     def conformed(rows: DataFrame) -> DataFrame:
         stored = {field.name.lower(): field.dataType for field in rows.schema}
         for name in layout.keys() & stored.keys():
-            require_readable(name, stored[name], layout[name])
+            try:
+                require_readable(name, stored[name], layout[name])
+            except SchemaError as refusal:
+                if name in asked_for:
+                    raise
+                rows = rows.withColumn(name, F.raise_error(F.lit(str(refusal))).cast(layout[name]))
         absent = {name: F.lit(None).cast(layout[name]) for name in somewhere.intersection(optional) - stored.keys()}
         filled = rows.withColumns(absent) if absent else rows
         return conform(filled, {name: kind for name, kind in layout.items() if name in stored or name in absent})

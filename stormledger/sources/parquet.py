@@ -16,6 +16,7 @@ from stormledger.operators.tables import require_columns, union_shared
 from stormledger.session import SharedSetting, map_concurrently
 from stormledger.sources.files import Files, file_name, literal_path, parent_folder
 from stormledger.sources.footers import NANOSECONDS, footer_schema, group_alike
+from stormledger.sources.foreign_types import FOREIGN, conversion_of
 from stormledger.sources.publishing import replacing
 
 # A folder of Parquet files, a single file, or a list of files.
@@ -69,6 +70,7 @@ def reading_plan(
 
     Spark has no type for nanoseconds, so those are read as numbers. What is finer than a microsecond is cut down;
     without `cut_nanos` it fails the job. A column without a type, as pandas stores one of nothing but nulls, is null.
+    For the other types that Spark lacks, see `foreign_types`.
     """
     schema, from_numbers = T.StructType(), {}
     for field in stored:
@@ -77,6 +79,8 @@ def reading_plan(
             nanos = F.col(quoted(field.name)) if cut_nanos else _whole_micros(field.name)
             from_numbers[field.name] = from_nanos(nanos, with_zone=data_type == T.TimestampType())
             data_type = T.LongType()
+        elif conversion := conversion_of(field.metadata.get(FOREIGN, "")):
+            from_numbers[field.name], data_type = conversion.convert(F.col(quoted(field.name))), conversion.raw_type
         elif data_type == T.NullType():
             from_numbers[field.name], data_type = F.lit(None), T.IntegerType()
         schema.add(field.name, data_type)
@@ -190,6 +194,8 @@ def stored_schema(spark: SparkSession, source: ParquetSource) -> T.StructType:
 
 
 def _stored_type(field: T.StructField) -> str:
+    if FOREIGN in field.metadata:
+        return field.metadata[FOREIGN].lower()
     unit = field.metadata.get("unit")
     return field.dataType.simpleString() + (f"[{unit.lower()}]" if unit else "")
 
