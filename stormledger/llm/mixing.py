@@ -22,6 +22,7 @@ from stormledger.functions.literals import literal, literal_table
 from stormledger.layouts import quoted
 from stormledger.llm.expressions import quotient
 from stormledger.llm.pfair import Stream, earliest_deadline_first
+from stormledger.llm.reshuffling import reshuffled
 from stormledger.operators.joins import lookup
 from stormledger.operators.ordering import number_rows
 from stormledger.operators.tables import unused_name
@@ -53,12 +54,30 @@ def tempered_mixture(docs: DataFrame, exponent: float = 0.7, digits: int = 2) ->
     Weights have `digits` significant digits. With two, there are at most 90 distinct ones in each power
     of ten, whatever the number of sources.
     """
-    if digits < 1:
-        raise ValueError(f"digits must be positive, not {digits}")
-    weight = F.format_string(f"%.{digits - 1}e", F.pow(F.count("*"), exponent)).cast("double")
+    weight = _rounded(F.pow(F.count("*"), exponent), digits)
     return docs.groupBy(F.col("source").cast("string").alias("source")).agg(weight.alias("weight"))
 
 
+def mixture_by_tokens(docs: DataFrame, shares: Mixture | DataFrame, tokens: Column, digits: int = 3) -> DataFrame:
+    """The `weight` of every `source` under which it gets its share of the stream's `tokens` rather than of its rows.
+
+    That is the share over the mean length of its documents, to `digits` significant digits. It holds over whole
+    epochs of a source, and on average within one. Null and negative lengths count as 0, and a source without
+    tokens or without a share gets no weight. Sources that have only `others` for a share divide it by their tokens.
+    """
+    group, weights = _source_and_weights(docs, shares)
+    length = F.greatest(tokens.cast("double"), F.lit(0.0))
+    sizes = (
+        docs.select(group, F.col("source").cast("string").alias("name"), length.alias("tokens"))
+        .groupBy("source", "name")
+        .agg(F.count("*").alias("rows"), F.sum("tokens").alias("tokens"))
+    )
+    totals = sizes.groupBy("source").agg(F.sum("tokens").alias("total")).where("total > 0").join(weights, "source")
+    weight = _rounded(F.col("weight") * F.col("rows") / F.col("total"), digits)
+    weighed = sizes.join(totals.where(F.col("weight") != 0), "source")
+    return weighed.select(F.col("name").alias("source"), weight.alias("weight"))
+
+
 def mix_sources(
     docs: DataFrame, mixture: Mixture | DataFrame, block_rows: int = 8, slots: int | None = None, seed: int = 0
 ) -> DataFrame:
@@ -66,8 +85,8 @@ def mix_sources(
 
     Adds `position` (from 0, without gaps), `slot`, the source's `block` with its `release` and `deadline`,
     the `epoch` (how often the document was served before) and the source's `target_weight`. A source that
-    runs out starts again. By default the stream lasts until the last document is due, so none is left out.
-    An input column that has one of those names is kept as `input_<name>`.
+    runs out starts again in a new order. By default the stream lasts until the last document is due, so none
+    is left out. An input column that has one of those names is kept as `input_<name>`.
     Of equal deadlines, that of the heavier source goes first, and then that of the first by name.
 
     The mixture may be a table of `source` and `weight`; of several weights for a source the largest counts.
@@ -89,15 +108,17 @@ def mix_sources(
     blocks = stream.released_before(F.lit(stream.slots), lane)
     last_epoch = quotient(blocks * block_rows - 1, size)
     epochs_of_task = F.sequence(first_epoch, F.least(F.col(first_epoch) + EPOCHS_PER_TASK - 1, last_epoch))
+    first_rank, epoch_key = before + F.col(rank), F.xxhash64(F.lit(seed), lane, member, epoch)
     servings = (
         lookup(in_cells, places.toDF(cell, place), cell)
         .where(blocks > 0)
         .withColumn(first_epoch, F.explode(F.sequence(F.lit(0), last_epoch, F.lit(EPOCHS_PER_TASK))))
         .withColumn(rank, F.row_number().over(Window.partitionBy(cell, first_epoch).orderBy(*order)) - 1)
         .withColumn(epoch, F.explode(epochs_of_task))
+        .withColumn(rank, F.when(F.col(epoch) == 0, first_rank).otherwise(reshuffled(first_rank, size, epoch_key)))
     )
 
-    served_before = F.col(epoch) * size + before + F.col(rank)
+    served_before = F.col(epoch) * size + F.col(rank)
     block, quota = quotient(served_before, block_rows), stream.quota_of(lane)
     turns = servings.withColumn(turn, stream.turn(block % quota * stream.members_of(lane) + member, lane))
     placed = lookup(turns, earliest_deadline_first(docs.sparkSession, stream).toDF(turn, slot_in_period), turn)
@@ -128,6 +149,12 @@ def whole_weights(weights: Sequence[float], members: Sequence[int] | None = None
     return [quota // common for quota in quotas]
 
 
+def _rounded(weight: Column, digits: int) -> Column:
+    if digits < 1:
+        raise ValueError(f"digits must be positive, not {digits}")
+    return F.format_string(f"%.{digits - 1}e", weight).cast("double")
+
+
 def _check_weights(weights: Iterable[float]) -> None:
     if not all(0 <= weight < math.inf for weight in weights):
         raise ValueError("weights must be finite and not negative")

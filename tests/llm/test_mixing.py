@@ -6,11 +6,14 @@ from collections import Counter
 from fractions import Fraction
 from math import ceil, e, floor, pi
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from stormledger.llm import mixing
-from stormledger.llm.mixing import Mixture, mix_sources, tempered_mixture, whole_weights
+from stormledger.llm.mixing import Mixture, mix_sources, mixture_by_tokens, tempered_mixture, whole_weights
 from stormledger.llm.pfair import Stream, earliest_deadline_first
+from stormledger.llm.reshuffling import reshuffled
 from stormledger.operators import joins
 from tests.llm.corpus import assert_columns_carried, assert_same, odd_documents, with_clashing_columns
 from tests.support import largest_task_share, scalable_plans, table
@@ -151,3 +154,41 @@ def test_weights_become_the_smallest_whole_numbers():
     assert whole_weights([1e9, 1]) == [10**9, 1]
     with pytest.raises(ValueError, match="not negative"):
         Mixture({"a": -1})
+
+
+def test_reshuffling_is_a_permutation_at_every_size_and_reaches_all_orders_evenly(spark):
+    def orders(sizes):
+        places = sizes.withColumn("place", F.explode(F.expr("sequence(0, size - 1)")))
+        moved = places.withColumn("new", reshuffled(F.col("place"), F.col("size"), F.col("id")))
+        listed = moved.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("place", "new")))["new"])
+        return [tuple(order) for _, order in listed.collect()]
+
+    of_each_size = orders(spark.range(1, 70).withColumn("size", F.col("id")))
+    assert sorted(map(sorted, of_each_size)) == [list(range(size)) for size in range(1, 70)]
+    counts = Counter(orders(spark.range(2400).withColumn("size", F.lit(4))))
+    assert len(counts) == 24 and 60 < min(counts.values()) <= max(counts.values()) < 140
+
+
+def test_every_epoch_serves_each_document_once_in_an_order_of_its_own(spark):
+    stream = mix_sources(corpus(spark, {"web": 400}), Mixture({"web": 1}), slots=200).orderBy("position")
+    epochs = np.array([row.doc_id for row in stream.collect()]).reshape(4, 400)
+    assert (np.sort(epochs) == np.arange(400)).all()
+    assert np.abs(np.corrcoef(np.argsort(epochs)) - np.eye(4)).max() < 0.2
+    assert len({pair for order in epochs for pair in zip(order, order[1:])}) > 4 * 390
+
+
+def test_shares_of_tokens_hold_although_documents_differ_in_length(spark):
+    sizes, lengths = {"web": 40, "books": 4, "a": 6, None: 2}, {"web": 10, "books": 200, "a": 20, None: 40}
+    rows = [(n, "x" * (lengths[source] + (-1) ** n), source) for n, source in enumerate(Counter(sizes).elements())]
+    docs = with_clashing_columns(table(spark, rows, LAYOUT))
+    weights = mixture_by_tokens(docs, Mixture({"web": 5, "books": 4}, others=1), F.length("text"))
+    stream = mix_sources(docs, weights, block_rows=1, slots=5600)
+    served = dict(stream.groupBy("source").agg(F.sum(F.length("text"))).collect())
+    assert served == {"web": 50_000, "books": 40_000, "a": 6_000, None: 4_000}
+
+
+def test_sources_without_tokens_or_a_share_get_no_weight(spark):
+    rows = [(1, "four", "a"), (1, "four", "a"), (2, None, "a"), (3, "", "a"), (4, None, "blank"), (5, "x", "unshared")]
+    docs, shares = table(spark, rows, LAYOUT), Mixture({"a": 1, "blank": 1, "gone": 1})
+    assert_same(mixture_by_tokens(docs, shares, F.length("text")).collect(), [("a", 0.5)])
+    assert mixture_by_tokens(docs.limit(0), shares, F.length("text")).isEmpty()
