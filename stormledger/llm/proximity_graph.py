@@ -23,6 +23,9 @@ NO_NODE = -1
 BATCH = 256
 STRIDE = 4
 
+# Vectors are gathered and multiplied in portions that stay in the processor's cache.
+PAIRS_IN_CACHE = 1024
+
 # A search starts from many nodes, because a single one may lie within a crowd of near copies and never leave it.
 ENTRY_NODES = 32
 
@@ -83,18 +86,21 @@ class ProximityGraph:
     def search(self, targets: np.ndarray, width: int) -> Found:
         """Expand the nearest unexpanded nodes of each target's beam, until the `width` nearest are all expanded."""
         targets, searches = targets.astype(np.float32), np.arange(len(targets))[:, None]
-        # The last column stands for `NO_NODE`.
+        # The last column stands for `NO_NODE`, also in the row that follows it.
         seen = np.zeros((len(targets), len(self.points) + 1), bool)
         seen[:, self.entries] = seen[:, NO_NODE] = True
-        beam = np.sort(_pack(1 - targets @ self.points[self.entries].T, self.entries), axis=1)[:, :width]
+        starts = _pack(1 - targets @ self.points[self.entries].T, self.entries)
+        beam = np.sort(np.hstack([starts, np.full((len(targets), width), _VACANT)]), axis=1)[:, :width]
         expanded = []
         while (is_open := beam & 1 == 0).any():
             places = np.argsort(~is_open, axis=1, kind="stable")[:, :STRIDE]
             nodes = np.where(is_open[searches, places], _nodes(beam[searches, places]), NO_NODE)
             beam[searches, places] |= 1
             expanded.append(nodes)
-            arrivals = [self._unseen_neighbours(column, targets, seen) for column in nodes.T]
-            beam = np.sort(np.hstack([beam, *arrivals]), axis=1)[:, :width]
+            cells = np.concatenate([self._unseen_neighbours(column, seen) for column in nodes.T])
+            asking = cells // seen.shape[1]
+            arrived = cells - asking * seen.shape[1]
+            beam = _admit(beam, asking, _pack(self._distances(arrived, targets, asking), arrived))
         return Found(_nodes(beam), np.hstack(expanded))
 
     def unreachable(self) -> np.ndarray:
@@ -107,16 +113,22 @@ class ProximityGraph:
             frontier = neighbours[~reached[neighbours]]
         return np.flatnonzero(~reached)
 
-    def _unseen_neighbours(self, nodes: np.ndarray, targets: np.ndarray, seen: np.ndarray) -> np.ndarray:
-        """Beam entries for the neighbours of one node per search, which are marked as seen."""
-        arrivals = np.full((len(nodes), self.edges.shape[1]), _VACANT)
-        searches = np.flatnonzero(nodes != NO_NODE)
-        neighbours = self.edges[nodes[searches]]
-        is_new = ~seen[searches[:, None], neighbours]
-        seen[searches[:, None], neighbours] = True
-        distances = 1 - (self.points.take(neighbours, axis=0) @ targets[searches, :, None])[..., 0]
-        arrivals[searches] = np.where(is_new, _pack(distances, neighbours), _VACANT)
-        return arrivals
+    def _unseen_neighbours(self, nodes: np.ndarray, seen: np.ndarray) -> np.ndarray:
+        """Mark the neighbours of one node per search as `seen`. Returns the flat positions of those that are new."""
+        searches, marks = np.flatnonzero(nodes != NO_NODE), seen.reshape(-1)
+        cells = (self.edges.take(nodes[searches], axis=0) + searches[:, None] * seen.shape[1]).reshape(-1)
+        cells = cells.compress(~marks.take(cells))
+        marks[cells] = True
+        return cells
+
+    def _distances(self, nodes: np.ndarray, targets: np.ndarray, asking: np.ndarray) -> np.ndarray:
+        """From each of the nodes to the target that is `asking` for it."""
+        cosines = np.empty(len(nodes), np.float32)
+        for first in range(0, len(nodes), PAIRS_IN_CACHE):
+            some = slice(first, first + PAIRS_IN_CACHE)
+            pairs = self.points.take(nodes[some], axis=0), targets.take(asking[some], axis=0)
+            np.einsum("ij,ij->i", *pairs, out=cosines[some])
+        return 1 - cosines
 
     def _link(self, nodes: np.ndarray, shape: GraphShape) -> None:
         proposed = self.search(self.points[nodes], shape.build_beam).expanded
@@ -152,25 +164,32 @@ def robust_prune(points: np.ndarray, nodes: np.ndarray, proposed: np.ndarray, sh
     """
     proposed = _distinct(np.where(proposed == nodes[:, None], NO_NODE, proposed))
     proposed = proposed[:, : (proposed != NO_NODE).sum(axis=1).max()]
-    distances = np.maximum(1 - (points[proposed] @ points[nodes, :, None])[..., 0], 0)
+    distances = np.maximum(1 - (points.take(proposed, axis=0) @ points[nodes, :, None])[..., 0], 0)
     order = np.argsort(distances, axis=1, kind="stable")
     proposed, distances = (np.take_along_axis(values, order, axis=1) for values in (proposed, distances))
-    vectors = points[proposed]
-    between = np.maximum(1 - vectors @ vectors.transpose(0, 2, 1), 0)
-
-    is_kept, room = np.zeros(proposed.shape, bool), np.full(len(nodes), shape.degree)
-    to_nearest_kept = np.where(proposed == NO_NODE, 0, np.inf).astype(np.float32)
-    for factor in (1.0, shape.relaxation**2):
-        for place in range(proposed.shape[1]):
-            is_diverse = factor * to_nearest_kept[:, place] > distances[:, place]
-            taking = np.flatnonzero(is_diverse & ~is_kept[:, place] & (room > 0))
-            is_kept[taking, place] = True
-            room[taking] -= 1
-            farther = slice(place + 1, None)
-            to_nearest_kept[taking, farther] = np.minimum(
-                to_nearest_kept[taking, farther], between[taking, place, farther]
-            )
-    return _distinct(np.where(is_kept, proposed, NO_NODE))[:, : shape.degree]
+    factors = np.array([1, shape.relaxation**2], distances.dtype)
+
+    is_kept, room = np.zeros(proposed.T.shape, bool), np.full(len(nodes), shape.degree)
+    is_left = proposed.T != NO_NODE
+    for would_prune in _reaching(points, proposed, 1 - distances / factors[:, None, None]):
+        for place, pruners in enumerate(would_prune):
+            takes = is_left[place] & (room > 0) & ~(pruners[:place] & is_kept[:place]).any(axis=0)
+            is_kept[place] |= takes
+            is_left[place] ^= takes
+            room -= takes
+    return _distinct(np.where(is_kept.T, proposed, NO_NODE))[:, : shape.degree]
+
+
+def _reaching(points: np.ndarray, proposed: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """At `[kind, i, j, row]`, whether the cosine of a row's proposals i and j reaches `limits[kind, row, i]`."""
+    reaches = np.empty((*limits.shape, proposed.shape[1]), bool)
+    rows_in_cache = 1 + PAIRS_IN_CACHE // (1 + proposed.shape[1])
+    for first in range(0, len(proposed), rows_in_cache):
+        some = slice(first, first + rows_in_cache)
+        vectors = points.take(proposed[some], axis=0)
+        cosines = vectors @ np.ascontiguousarray(vectors.transpose(0, 2, 1))
+        np.greater_equal(cosines, limits[:, some, :, None], out=reaches[:, some])
+    return np.ascontiguousarray(np.moveaxis(reaches, 1, -1))
 
 
 def _distinct(nodes: np.ndarray) -> np.ndarray:
@@ -188,5 +207,17 @@ def _pack(distances: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     return np.abs(distances).view(np.int32).astype(np.int64) << 32 | nodes.astype(np.int64) << 1
 
 
+def _admit(beam: np.ndarray, searches: np.ndarray, entries: np.ndarray) -> np.ndarray:
+    """The beams after each of the entries has been offered to its search. Most are too far away to be sorted in."""
+    near = np.flatnonzero(entries < beam[:, -1].take(searches))
+    near = near[np.argsort(searches[near], kind="stable")]
+    counts = np.bincount(searches[near], minlength=len(beam))
+    arrivals = np.full((len(beam), counts.max()), _VACANT)
+    arrivals[np.arange(arrivals.shape[1]) < counts[:, None]] = entries[near]
+    changed = np.flatnonzero(counts)
+    beam[changed] = np.sort(np.hstack([beam[changed], arrivals[changed]]), axis=1)[:, : beam.shape[1]]
+    return beam
+
+
 def _nodes(entries: np.ndarray) -> np.ndarray:
     return np.where(entries == _VACANT, NO_NODE, (entries & 0xFFFFFFFF) >> 1).astype(np.int32)
