@@ -109,13 +109,15 @@ def mix_sources(
     last_epoch = quotient(blocks * block_rows - 1, size)
     epochs_of_task = F.sequence(first_epoch, F.least(F.col(first_epoch) + EPOCHS_PER_TASK - 1, last_epoch))
     first_rank, epoch_key = before + F.col(rank), F.xxhash64(F.lit(seed), lane, member, epoch)
+    rank_in_epoch = F.when(F.col(epoch) == 0, first_rank).otherwise(reshuffled(first_rank, size, epoch_key))
     servings = (
         lookup(in_cells, places.toDF(cell, place), cell)
         .where(blocks > 0)
         .withColumn(first_epoch, F.explode(F.sequence(F.lit(0), last_epoch, F.lit(EPOCHS_PER_TASK))))
         .withColumn(rank, F.row_number().over(Window.partitionBy(cell, first_epoch).orderBy(*order)) - 1)
         .withColumn(epoch, F.explode(epochs_of_task))
-        .withColumn(rank, F.when(F.col(epoch) == 0, first_rank).otherwise(reshuffled(first_rank, size, epoch_key)))
+        # The optimiser copies a projected expression into every filter on it, but never a generated one.
+        .withColumn(rank, F.explode(F.array(rank_in_epoch)))
     )
 
     served_before = F.col(epoch) * size + F.col(rank)

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stormledger.llm.expressions import let
+
 # A place sits out all swaps about once in 2 ** SWAPS times.
 SWAPS = 24
 
@@ -17,7 +19,9 @@ def reshuffled(place: Column, size: Column, key: Column) -> Column:
     """Where a `place` from 0 to `size` - 1 goes in the order that `key` stands for. No two go to the same."""
 
     def swap_or_not(at: Column, step: Column) -> Column:
-        partner = F.pmod(F.shiftrightunsigned(F.xxhash64(key, step), 1) - at, size)
-        return F.when(F.xxhash64(key, step, F.greatest(at, partner)) < 0, partner).otherwise(at)
+        partner = F.pmod(F.shiftrightunsigned(F.xxhash64(step), 1) - at, size)
+        return F.when(F.xxhash64(step, F.greatest(at, partner)) < 0, partner).otherwise(at)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(SWAPS)), place.cast("bigint"), swap_or_not)
+    # The steps are numbered on from a hash of the key, which is thus worked out only once.
+    steps = let(F.shiftright(F.xxhash64(key), 1), lambda first: F.sequence(first, first + SWAPS - 1))
+    return F.aggregate(steps, place.cast("bigint"), swap_or_not)
