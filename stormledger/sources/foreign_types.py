@@ -8,12 +8,11 @@ is neither read nor converted.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +23,9 @@ FOREIGN = "foreign"
 MOST_DIGITS = 38
 NANOS_IN = {"MILLIS": 10**6, "MICROS": 10**3, "NANOS": 1}
 
+# A wide decimal has eight words of 32 bits. Their weights are cut into groups of eight digits, the lowest first.
+GROUP_WEIGHTS = [[2 ** (32 * word) // 10 ** (8 * group) % 10**8 for word in range(8)] for group in range(9)]
+
 
 class Conversion(NamedTuple):
     """The type that a column is read in, the type that it ends in, and how it gets there."""
@@ -60,25 +62,43 @@ def _half_float(stored: Column) -> Column:
     exponent, fraction = F.shiftright(high, 2) % 32, high % 4 * 256 + low
     size = (
         F.when(exponent == 0, fraction * 2.0**-24)
-        .when(exponent == 31, F.when(fraction == 0, np.inf).otherwise(np.nan))
+        .when(exponent == 31, F.when(fraction == 0, math.inf).otherwise(math.nan))
         .otherwise((fraction + 1024) * F.pow(2.0, exponent - 25))
     )
     return F.when(high < 128, size).otherwise(-size).cast("float")
 
 
 def _wide_decimal(stored: Column, scale: int, data_type: T.DataType) -> Column:
-    """Parquet stores only the bytes that the digits need, the high one first. Arrow wants 32, the low one first."""
-
-    @F.arrow_udf("string")
-    def spelled(values: pa.Array) -> pa.Array:
-        filled = values.fill_null(bytes(32)).cast(pa.binary(32))
-        stored_bytes = np.frombuffer(filled.buffers()[1], np.uint8, 32 * len(filled), 32 * filled.offset)
-        buffers = [values.is_valid().buffers()[1], pa.py_buffer(stored_bytes.reshape(-1, 32)[:, ::-1].tobytes())]
-        return pa.Array.from_buffers(pa.decimal256(76, scale), len(values), buffers).cast(pa.string())
-
-    sign = F.when(F.substring(stored, 1, 1) < F.lit(b"\x80"), F.lit(b"\x00")).otherwise(F.lit(b"\xff"))
-    text = spelled(F.lpad(stored, 32, sign))
-    number = text.try_cast(data_type)
-    fits = (F.length(stored) <= 32) & (F.abs(number) < 2.0**53 if scale else number.isNotNull())
-    failure = F.raise_error(F.concat(F.lit("a decimal is too large to be read: "), text))
-    return F.when(stored.isNull() | fits, number).otherwise(failure)
+    def checked(text: Column) -> Column:
+        number = text.try_cast(data_type)
+        fits = (F.length(stored) <= 32) & (F.abs(number) < 2.0**53 if scale else number.isNotNull())
+        return F.when(fits, number).otherwise(F.raise_error(F.concat(F.lit("too large to be read: "), text)))
+
+    spelled = F.concat(_digits(stored), F.lit(f"E-{scale}"))
+    return F.when(stored.isNotNull(), F.transform(F.array(spelled), checked)[0])
+
+
+def _digits(stored: Column) -> Column:
+    """The exact text of a whole number in two's complement with the high byte first, by long multiplication."""
+    is_negative = F.substring(stored, 1, 1) >= F.lit(b"\x80")
+    padded = F.lpad(stored, 32, F.when(is_negative, F.lit(b"\xff")).otherwise(F.lit(b"\x00")))
+
+    def word_at(place: Column) -> Column:
+        bits = F.conv(F.hex(F.substring(padded, place, 4)), 16, 10).cast("bigint")
+        return bits.bitwiseXOR(is_negative.cast("bigint") * (2**32 - 1))
+
+    def group_sums(words: Column) -> Column:
+        return F.array(*(sum(words[at] * weight for at, weight in enumerate(row) if weight) for row in GROUP_WEIGHTS))
+
+    def carry_on(so_far: Column, group_sum: Column) -> Column:
+        total = so_far["carry"] + group_sum
+        digits = F.concat(F.lpad((total % 10**8).cast("string"), 8, "0"), so_far["digits"])
+        return F.struct(F.call_function("div", total, F.lit(10**8)).alias("carry"), digits.alias("digits"))
+
+    def signed(done: Column) -> Column:
+        return F.concat(F.when(is_negative, "-").otherwise(""), done["carry"].cast("string"), done["digits"])
+
+    words = F.transform(F.sequence(F.lit(29), F.lit(1), F.lit(-4)), word_at)
+    # The size of a negative number is one more than its inverted bits.
+    start = F.struct(is_negative.cast("bigint").alias("carry"), F.lit("").alias("digits"))
+    return F.aggregate(F.transform(F.array(words), group_sums)[0], start, carry_on, signed)

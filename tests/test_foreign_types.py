@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from stormledger.plans.cell_differences import differing_cells
 from stormledger.plans.reconciliation import compare_files
 from stormledger.sources.loss_files import read_losses
 from stormledger.sources.parquet import read_parquet, stored_schema
-from tests.support import assert_same_rows, plan_of, tuples
+from tests.support import assert_same_rows, tuples
 
 
 def stored(folder, name: str = "a", **columns) -> str:
@@ -47,6 +48,15 @@ def test_wide_decimals_are_ids_and_amounts(spark, tmp_path):
     assert tuples(rows) == [(2**63 - 1, -1234567.891), (-129, 1e-30), (None, 0.0), (0, None)]
 
 
+@pytest.mark.parametrize("digits", [39, 56, 76])
+def test_a_wide_decimal_becomes_the_nearest_double(spark, tmp_path, digits):
+    random, scale = Random(digits), digits - 15
+    sizes = [random.randrange(10**length) for length in range(digits + 1)] + [10**digits - 1, 2**32, 2**64, 2**128]
+    texts = [f"{sign * size}E-{scale}" for size in sizes for sign in (1, -1)]
+    rows = read_parquet(spark, stored(tmp_path, loss=decimals(texts, digits, scale)))
+    assert tuples(rows) == [(float(text),) for text in texts]
+
+
 @pytest.mark.parametrize(("text", "scale"), [("1E38", 0), (str(2**53 + 1), 2)])
 def test_a_wide_decimal_that_would_lose_whole_digits_fails(spark, tmp_path, text, scale):
     with pytest.raises(Exception, match="too large to be read"):
@@ -57,7 +67,7 @@ def test_columns_that_a_job_does_not_use_cannot_stop_it(spark, tmp_path):
     unused = {"at": pa.array([1], pa.time32("ms")), "exact": decimals(["1E40"], 50, 0), "eventdate": [20260131]}
     path = stored(tmp_path, lobid=pa.array([200], pa.uint8()), loss=[1.5], **unused)
     rows = read_losses(spark, path, ["lobid", "loss"])
-    assert tuples(rows.select("lobid", "loss")) == [(200, 1.5)] and "Arrow" not in plan_of(rows)
+    assert tuples(rows.select("lobid", "loss")) == [(200, 1.5)]
     with pytest.raises(Exception, match="eventdate is stored as bigint"):
         rows.collect()
     with pytest.raises(SchemaError, match="eventdate is stored as bigint"):
