@@ -13,16 +13,20 @@ from stormledger.functions.rates import MATCH_DIGITS
 from stormledger.layouts import EXPORT_ROW, LEAF_LABELS, REPORT_TABLES
 from stormledger.operators.comparison import TOLERANCE, compare_by_key
 from stormledger.operators.tables import conform, union_all, union_tagged
-from stormledger.session import map_concurrently
+from stormledger.session import least_splits, map_concurrently, tasks_for
 from stormledger.settings import RETURN_PERIODS, STANDARD_EP, EpMethod
 from stormledger.sources.files import Files
 from stormledger.sources.parquet import read_parquet, stored_schema
 from stormledger.sources.publishing import Publication
 from stormledger.sources.report_files import ReportFolder
+from stormledger.workspace import materialize
 
 # A leaf by its kind, level and perspective.
 LeafName = tuple[str, ...]
 
+# A task that matches rows holds all their keys in memory, at some hundred bytes each.
+MATCHED_ROWS_PER_TASK = 500_000
+
 
 def compare_reports(spark: SparkSession, left: str, right: str, tolerance: float = TOLERANCE) -> DataFrame:
     """Compare two report folders: one row for each leaf that has files in either, telling if it `agrees`.
@@ -68,7 +72,9 @@ def check_against_export(
     is_ours, amount = F.col("side") == "report", F.col("amount")
     ours, theirs = F.max(F.when(is_ours, amount)), F.when(~is_ours, amount)
     copies = F.count_if(~is_ours)
-    by_key = rows.groupBy(*keys).agg(
+    # Nearly every key is on one row per side. Grouping before the shuffle would hold whole splits and save nothing.
+    tasks = tasks_for(spark, rows.count(), MATCHED_ROWS_PER_TASK)
+    by_key = rows.repartition(tasks, *keys).groupBy(*keys).agg(
         F.bool_or(is_ours).alias("in_report"),
         copies.alias("copies"),
         F.greatest(F.abs(ours - F.min(theirs)), F.abs(ours - F.max(theirs))).alias("difference"),
@@ -83,7 +89,9 @@ def check_against_export(
         F.count_if(F.col("in_report") & is_off).alias("differing"),
         F.max("difference").alias("largest_difference"),
     )
-    return counts.withColumn("agrees", F.expr("only_in_report + only_in_export + repeated + differing = 0"))
+    with least_splits(spark, tasks):
+        stored = materialize(counts)
+    return stored.withColumn("agrees", F.expr("only_in_report + only_in_export + repeated + differing = 0"))
 
 
 def read_report(spark: SparkSession, folder: ReportFolder, method: EpMethod = STANDARD_EP) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from dataclasses import dataclass, field
 from typing import TypeVar
 
@@ -89,6 +90,21 @@ class SharedSetting:
                     self._holds.pop(spark).restore.close()
 
 
+# Spark sizes its splits by the cores that it has at the moment, unless this is set.
+_least_splits = SharedSetting("spark.sql.files.minPartitionNum")
+
+
+def least_splits(spark: SparkSession, count: int = 1) -> AbstractContextManager[None]:
+    """Within a block, scans aim at a fixed number of splits: `count`, or the session's own if that is larger."""
+    own = spark.conf.get("spark.sql.files.minPartitionNum", None) or spark.sparkContext.defaultParallelism
+    return _least_splits.held_at(spark, str(max(int(own), count)))
+
+
+def tasks_for(spark: SparkSession, size: int, per_task: int) -> int:
+    """How many tasks share work of a measured size, so that each gets at most `per_task` and no core is idle."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(size / per_task))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -23,7 +23,7 @@ from stormledger.functions.text import require_separator, split_fields
 from stormledger.layouts import quoted
 from stormledger.operators.joins import BROADCAST_BYTES, lookup
 from stormledger.operators.tables import SchemaError
-from stormledger.session import SharedSetting
+from stormledger.session import least_splits
 from stormledger.sources.encodings import UTF_8, read_lines
 from stormledger.sources.files import natural_order
 from stormledger.sources.quoting import SPLIT_SUMMARY, join_lines, summarize_splits
@@ -33,9 +33,6 @@ from stormledger.workspace import materialize
 # No task could hold a longer record. Only a stray quote makes one, and then the file is refused.
 LONGEST_RECORD_BYTES = 2**28
 
-# Spark sizes its splits by the cores that it has at the moment, unless this is set.
-_least_splits = SharedSetting("spark.sql.files.minPartitionNum")
-
 
 class _Split(NamedTuple):
     """What the prefix scan tells a split. `owner` is the earlier piece whose last record it begins in."""
@@ -83,8 +80,7 @@ def scan_records(
     folder_columns = text.columns[1:]
     place = "_metadata.file_path AS _file", "_metadata.file_block_start AS _start"
     lines = text.selectExpr("*", "value AS _text", *place, "monotonically_increasing_id() AS _index")
-    least_splits = spark.conf.get("spark.sql.files.minPartitionNum", None) or spark.sparkContext.defaultParallelism
-    with _least_splits.held_at(spark, str(least_splits)):
+    with least_splits(spark):
         summaries = materialize(_summaries(lines, separator if multiline else None, header))
         headers = _distinct_headers(summaries, separator) if header else {}
         splits = _prefix_scan(summaries.drop("header_text").collect(), list(headers))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 from pathlib import Path
 from unittest import mock
@@ -9,16 +10,18 @@ from unittest import mock
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from stormledger.layouts import LOSS_ROW
 from stormledger.operators.tables import SchemaError
-from stormledger.plans import report_tables
+from stormledger.plans import report_check, report_tables
 from stormledger.plans.reissue import reissue_report
 from stormledger.plans.report import write_country_summaries, write_loss_report
 from stormledger.plans.report_check import compare_reports
 from stormledger.settings import DECIMAL_EP, EpMethod, Simulation
 from stormledger.sources.files import Files
 from stormledger.sources.report_files import ReportFolder
+from stormledger.workspace import materialize
 from tests.support import assert_same_rows, contents_of, loss_row, loss_table, scalable_plans, tuples, write_file
 
 RUN = Simulation(years=5, samples=2)
@@ -174,6 +177,21 @@ def test_comparing_reports_finds_other_amounts_spellings_and_missing_leaves(spar
     assert found["PLT/Lob/GR"] == (False, 2, 2, 0, 0, None, False)
 
 
+def test_a_sign_off_groups_keys_only_after_dealing_them_to_more_tasks_for_more_rows(spark, written, monkeypatch):
+    folder = ReportFolder.published_at(spark, str(written[0]))
+    own = materialize(report_check.read_report(spark, folder, METHOD))
+    key_count, cores = own.count(), spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(report_check, "MATCHED_ROWS_PER_TASK", key_count, raising=False)
+    for copies in (cores + 1, 2 * cores + 1):
+        export = own.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(copies))))
+        with scalable_plans(spark) as plans:
+            leaves = report_check.check_against_export(folder, export, METHOD.targets).collect()
+        assert sum(leaf.compared_keys for leaf in leaves) == sum(leaf.repeated for leaf in leaves) == key_count
+        assert {(leaf.only_in_report, leaf.only_in_export, leaf.differing) for leaf in leaves} == {(0, 0, 0)}
+        ((tasks, below),) = re.findall(r"Exchange hashpartitioning\(kind.*periodid.*, (\d+)\).*\n(.*)", "".join(plans))
+        assert int(tasks) == copies + 1 and "Aggregate" not in below
+
+
 def test_nothing_is_written_if_an_input_lacks_a_column(spark, tmp_path):
     ground_up = write_file(tmp_path / "gu.parquet", GROUND_UP)
     gross = write_file(tmp_path / "gr.parquet", GROSS, {name: LOSS_ROW[name] for name in LOSS_ROW if name != "weight"})
