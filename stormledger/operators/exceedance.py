@@ -20,6 +20,7 @@ from stormledger.functions.rates import RateScale
 from stormledger.operators.joins import broadcast_if_small
 from stormledger.operators.losses import largest_first, occurrence_losses, period_losses, period_maxima, period_totals
 from stormledger.operators.ordering import fits_one_task, number_rows, with_neighbour, with_running_sum
+from stormledger.operators.tables import union_all
 from stormledger.settings import STANDARD_EP, STANDARD_RUN, EpMethod, Simulation
 from stormledger.workspace import materialize, materialize_and_measure
 
@@ -139,17 +140,22 @@ def _trapezoid_weight(rank: Column, end: Column, scale: RateScale) -> Column:
 
 
 def ep_table(
-    losses: DataFrame,
+    losses: DataFrame | Sequence[DataFrame],
     scope: Sequence[str] = (),
     simulation: Simulation = STANDARD_RUN,
     method: EpMethod = STANDARD_EP,
 ) -> DataFrame:
-    """The exceedance table of each scope: `loss` and `returnperiod` for every `eptype` and `target`."""
+    """The exceedance table of each scope: `loss` and `returnperiod` for every `eptype` and `target`.
+
+    The losses may be several tables, if each scope lies whole in one. They are summed apart, since a union would
+    forget how they are partitioned.
+    """
     method.rate_scale(simulation)  # Refuse unusable settings before any row is read.
+    parts = [losses] if isinstance(losses, DataFrame) else losses
     if method.decimal:
-        losses = losses.withColumn("loss", F.col("loss").cast(EXACT_AMOUNT))
-    curves = ranked_curves(period_losses(occurrence_losses(losses, scope, method.dated_events), scope), scope)
-    return ep_table_of_curves(curves, scope, simulation, method)
+        parts = [rows.withColumn("loss", F.col("loss").cast(EXACT_AMOUNT)) for rows in parts]
+    periods = union_all(period_losses(occurrence_losses(rows, scope, method.dated_events), scope) for rows in parts)
+    return ep_table_of_curves(ranked_curves(periods, scope), scope, simulation, method)
 
 
 def ep_table_of_curves(

@@ -4,18 +4,20 @@ An occurrence is one event striking on one date of one period. Repeated rows add
 any other, and a row's weight is never a multiplier. `scope` names further columns to keep apart, such
 as the perspective or the line of business.
 
-Every step is a plain aggregate, so the rows of a very large event are summed before they are shuffled.
+In every step, the rows of a very large event are summed before they are shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormledger.functions.amounts import or_zero, total
 from stormledger.functions.dates import finer_than_millis, to_millis
+from stormledger.layouts import ddl
 from stormledger.settings import LOB_LEVEL, PORTFOLIO_LEVEL
 
 UNDATED_OCCURRENCE = ("periodid", "eventid")
@@ -95,12 +97,30 @@ def with_millisecond_dates(losses: DataFrame, uncut: Sequence[str] = ()) -> Data
     return losses.withColumns({name: to_millis(name) for name in DATES if name in losses.columns and name not in uncut})
 
 
-def period_loss_table(losses: DataFrame, keys: Sequence[str] = LOB_PLT_KEYS, uncut: Sequence[str] = ()) -> DataFrame:
+def period_loss_table(
+    losses: DataFrame, keys: Sequence[str] = LOB_PLT_KEYS, uncut: Sequence[str] = (), buckets: int | None = None
+) -> DataFrame:
     """The summed loss per occurrence, loss date, region, peril and weight, and by default per line.
 
     Dates are cut to milliseconds first, unless they are to stay `uncut`. `cut_eventdate` and
-    `cut_lossdate` count those that were finer.
+    `cut_lossdate` count those that were finer. Given `buckets`, the table has that many partitions,
+    and each period lies whole in one of them.
     """
-    marked = losses.withColumns({f"cut_{name}": finer_than_millis(name) for name in DATES})
-    counts = [F.count_if(f"cut_{name}").alias(f"cut_{name}") for name in DATES]
-    return with_millisecond_dates(marked, uncut).groupBy(*keys).agg(F.sum("loss").alias("loss"), *counts)
+    cuts = {f"cut_{name}": or_zero(finer_than_millis(name).cast("bigint")) for name in DATES}
+    rows = with_millisecond_dates(losses.withColumns(cuts), uncut)
+    if buckets:
+        rows = _sum_each_batch(rows, keys, ["loss", *cuts]).repartition(buckets, "periodid")
+    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in ("loss", *cuts)))
+
+
+def _sum_each_batch(rows: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    """Partial sums of the rows where they are. Spark makes none ahead of a shuffle by only some of the keys."""
+    names, sums = [*keys, *amounts], [(name, "sum") for name in amounts]
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            table = pa.table(batch).group_by(list(keys), use_threads=False).aggregate(sums)
+            yield from table.select([*keys, *(f"{name}_sum" for name in amounts)]).rename_columns(names).to_batches()
+
+    wanted = rows.select(names)
+    return wanted.mapInArrow(summed, ddl(dict(wanted.dtypes)))

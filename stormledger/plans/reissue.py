@@ -10,8 +10,8 @@ from stormledger.layouts import LEAF_LABELS, loss_columns
 from stormledger.operators.joins import Dimension, join_on_keys
 from stormledger.plans.report import write_report_tables
 from stormledger.plans.report_check import read_report
-from stormledger.plans.report_tables import LOB_PLT_COLUMNS, ReportSums, store_report_sums
-from stormledger.session import map_concurrently
+from stormledger.plans.report_tables import LOB_PLT_COLUMNS, ReportSums, report_buckets, store_report_sums
+from stormledger.session import least_splits, map_concurrently
 from stormledger.settings import GROSS, GROUND_UP, STANDARD_EP, STANDARD_LOBS, STANDARD_RUN, EpMethod, Lobs, Simulation
 from stormledger.sources.files import Files
 from stormledger.sources.loss_files import read_losses, with_file_id
@@ -45,13 +45,18 @@ def reissue_report(
     losses = {GROUND_UP: _restated(spark, ground_up, resent_ground_up)}
     if gross is not None:
         losses[GROSS] = _restated(spark, gross, resent_gross)
+    buckets = report_buckets(spark, filter(None, (ground_up, resent_ground_up, gross, gross and resent_gross)))
 
-    with scratch_folder(spark, "report-sums") as scratch, published.new_issue(spark) as draft:
+    with (
+        scratch_folder(spark, "report-sums") as scratch,
+        published.new_issue(spark) as draft,
+        least_splits(spark, buckets),
+    ):
         if gross is None and (resent_gross or Files(spark, report).find(published.path, f"*/*/{GROSS}")):
             raise ValueError("the gross tables cannot be reissued without the gross input")
 
         def summed(perspective: str) -> ReportSums:
-            return store_report_sums(losses[perspective], perspective, f"{scratch}/{perspective}")
+            return store_report_sums(losses[perspective], perspective, f"{scratch}/{perspective}", buckets)
 
         sums = dict(zip(losses, map_concurrently(spark, summed, losses)))
         write_report_tables(spark, sums, draft, simulation, method, lobs)

@@ -18,7 +18,7 @@ from stormledger.operators.breakdowns import commonest_country, ep_by_country
 from stormledger.operators.losses import with_millisecond_dates
 from stormledger.operators.tables import union_all
 from stormledger.plans import report_tables as tables
-from stormledger.session import map_concurrently
+from stormledger.session import least_splits, map_concurrently
 from stormledger.settings import (
     EXACT_EP,
     GROSS,
@@ -66,10 +66,12 @@ def write_loss_report(
     sources = {GROUND_UP: ground_up} if gross is None else {GROUND_UP: ground_up, GROSS: gross}
     losses = read_perspectives(spark, sources, tables.LOB_PLT_COLUMNS)
     names = read_losses(spark, ground_up, ["locationname"]) if country is None else None
+    buckets = tables.report_buckets(spark, sources.values())
+    store = partial(tables.store_report_sums, buckets=buckets)
 
     # The loss rows are summed once, while the country is looked for, and all tables are drawn from the sums.
-    with scratch_folder(spark, "report-sums") as scratch:
-        jobs = [partial(tables.store_report_sums, rows, name, f"{scratch}/{name}") for name, rows in losses.items()]
+    with scratch_folder(spark, "report-sums") as scratch, least_splits(spark, buckets):
+        jobs = [partial(store, rows, name, f"{scratch}/{name}") for name, rows in losses.items()]
         jobs.append(lambda: country if names is None else commonest_country(names))
         *sums, country = map_concurrently(spark, call, jobs)
         folder = ReportFolder(output, country, prefix, currency, ep_lob_id)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from typing import NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -16,7 +16,7 @@ from stormledger.operators.lobs import known_lobs, lob_id
 from stormledger.operators.losses import DATES, LOB_PLT_KEYS, OCCURRENCE, largest_first, period_loss_table
 from stormledger.operators.statistics import lob_stats, lob_stats_order, portfolio_stats
 from stormledger.operators.tables import union_tagged
-from stormledger.session import map_concurrently
+from stormledger.session import map_concurrently, tasks_for
 from stormledger.settings import (
     LOB_LEVEL,
     PORTFOLIO_LEVEL,
@@ -28,7 +28,7 @@ from stormledger.settings import (
     Simulation,
 )
 from stormledger.sources.loss_files import read_perspectives, without_vanished
-from stormledger.sources.parquet import ParquetSource, list_parquet_files, save_table
+from stormledger.sources.parquet import ParquetSource, list_parquet_files, save_in_buckets, stored_bytes
 from stormledger.sources.report_files import ReportFolder
 from stormledger.workspace import materialize
 
@@ -47,6 +47,9 @@ LOB_STATS_COLUMNS = ("lobname", "loss")
 PLT_COLUMNS = tuple(layouts.lower_case(layouts.PLT_PORTFOLIO))
 LOB_PLT_COLUMNS = (*LOB_PLT_KEYS, "loss")
 
+# One task sums the periods of a bucket. This much Parquet input is about half a million loss rows.
+BYTES_PER_BUCKET = 8 * 2**20
+
 
 class ReportSums(NamedTuple):
     """Losses by the keys of the period loss table by line, but with event dates uncut, which the curves need.
@@ -63,6 +66,10 @@ def _for_each_perspective(losses: Perspectives, write: Callable[[str], Result])
     return dict(zip(losses, map_concurrently(spark, write, losses)))
 
 
+def _tagged(losses: Perspectives) -> list[DataFrame]:
+    return [rows.select(F.lit(name).alias("perspective"), "*") for name, rows in losses.items()]
+
+
 def _part(table: DataFrame, perspective: str) -> DataFrame:
     return table.where(F.col("perspective") == perspective)
 
@@ -75,7 +82,7 @@ def write_portfolio_ep(
     losses: Perspectives, folder: ReportFolder, simulation: Simulation = STANDARD_RUN, method: EpMethod = STANDARD_EP
 ) -> DataFrame:
     """Write the exceedance table of all rows, and return it with the target of each row."""
-    table = materialize(ep_table(union_tagged(losses, "perspective"), ["perspective"], simulation, method))
+    table = materialize(ep_table(_tagged(losses), ["perspective"], simulation, method))
 
     def write(perspective: str) -> None:
         # Four rows per target, however large the input.
@@ -95,7 +102,7 @@ def write_lob_ep(
 ) -> DataFrame:
     """Write the exceedance table of each known line that has rows, as the file numbered its id minus 1."""
     scope = ["perspective", "lobname"]
-    points = ep_table(known_lobs(union_tagged(losses, "perspective"), lobs), scope, simulation, method)
+    points = ep_table([known_lobs(rows, lobs) for rows in _tagged(losses)], scope, simulation, method)
     lobid = lob_id(lobs).cast(layouts.REPORT_ID).alias("lobid")
     table = materialize(points.select(*scope, lobid, "eptype", "target", "loss", "returnperiod"))
     _for_each_perspective(losses, lambda name: write_lob_ep_files(_part(table, name), folder, name, method, lobs))
@@ -181,10 +188,19 @@ def write_stored_plt(
     return leaf.read(table.sparkSession, layout)
 
 
-def store_report_sums(losses: DataFrame, perspective: str, path: str) -> ReportSums:
-    """Sum loss rows as far as all six tables allow, and store the sums as Parquet."""
-    cut_dates = Observation()
-    table = save_table(_counting_cuts(period_loss_table(losses, uncut=["eventdate"]), cut_dates), path)
+def report_buckets(spark: SparkSession, sources: Iterable[ParquetSource]) -> int:
+    """The number of buckets that the sums of the largest input need."""
+    needed = tasks_for(spark, max(stored_bytes(spark, source) for source in sources), BYTES_PER_BUCKET)
+    return min(needed, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+
+
+def store_report_sums(losses: DataFrame, perspective: str, path: str, buckets: int) -> ReportSums:
+    """Sum loss rows as far as all six tables allow, and store the sums as Parquet in buckets of whole periods.
+
+    Occurrences, periods and the portfolio's rows are then summed within each bucket, without another shuffle.
+    """
+    sums, cut_dates = period_loss_table(losses, uncut=["eventdate"], buckets=buckets), Observation()
+    table = save_in_buckets(_counting_cuts(sums, cut_dates), path, "periodid", buckets)
     _report_cuts(perspective, cut_dates.get)
     return ReportSums(table, is_plt=not cut_dates.get["eventdate"])
 

@@ -43,6 +43,10 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def find(self, folder: str, pattern: str) -> list[str]:
         """The files and folders that match a glob pattern inside a folder, in natural order."""
         found = self._system.globStatus(self._path(f"{literal_path(folder)}/{pattern}"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Collection, Sequence
 from contextlib import nullcontext
 from typing import NamedTuple
@@ -102,6 +103,13 @@ def list_parquet_files(spark: SparkSession, source: ParquetSource) -> list[str]:
     return found
 
 
+def stored_bytes(spark: SparkSession, source: ParquetSource) -> int:
+    """The size of a source. That of a folder includes whatever else lies in it."""
+    paths = [source] if isinstance(source, str) else source
+    systems = {folder: Files(spark, path) for folder, path in {parent_folder(path): path for path in paths}.items()}
+    return sum(systems[parent_folder(path)].size(path) for path in paths)
+
+
 def read_parquet(
     spark: SparkSession, source: ParquetSource, required: Collection[str] = (), in_utc: bool = True
 ) -> DataFrame:
@@ -181,6 +189,20 @@ def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), uni
     return read_written(rows.sparkSession, path, dict(rows.dtypes))
 
 
+def save_in_buckets(rows: DataFrame, path: str, key: str, buckets: int) -> DataFrame:
+    """Write a new table in buckets of a key, and return it as read back. Groups within that key then need no shuffle.
+
+    Only a catalog table can tell Spark of its buckets, so the files are registered as one until they are opened.
+    """
+    spark, name = rows.sparkSession, f"stormledger_{uuid.uuid4().hex}"
+    try:
+        with _timestamp_unit.held_at(spark, MICROSECONDS):
+            rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=Files(spark, path).qualified(path))
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def stored_schema(spark: SparkSession, source: ParquetSource) -> T.StructType:
     """The columns of all files of a table. Each one's metadata lists every way in which it is `stored`, or absent."""
     layouts, first_seen = stored_layouts(spark, source), {}

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stormledger.layouts import LOSS_ROW
+from stormledger.operators.losses import period_loss_table
 from stormledger.operators.tables import SchemaError
 from stormledger.plans import report_check, report_tables
 from stormledger.plans.reissue import reissue_report
@@ -156,6 +157,33 @@ def test_a_rerun_or_reissue_that_fails_halfway_leaves_the_old_report_whole(spark
     assert reissue() == remaining
 
 
+def test_an_issue_shuffles_each_input_once_to_sum_it_in_buckets_that_follow_its_size(
+    spark, written, tmp_path, monkeypatch
+):
+    inputs = [written[0].parents[1] / name for name in ("gu", "gr")]
+    size, buckets = sum(file.stat().st_size for file in inputs[0].iterdir()), spark.sparkContext.defaultParallelism + 3
+    monkeypatch.setattr(report_tables, "BYTES_PER_BUCKET", size / (buckets - 0.5), raising=False)
+    resends = write_file(tmp_path / "resent.parquet", [loss_row(loss=7.0)])
+    with scalable_plans(spark) as first:
+        write_loss_report(spark, *map(str, inputs), f"{tmp_path}/out", RUN, method=METHOD)
+    with scalable_plans(spark) as second:
+        reissue_report(spark, f"{tmp_path}/out/{NAME}", *map(str, inputs), resends, simulation=RUN, method=METHOD)
+    for plans in (first, second):
+        by_period = re.findall(r"Exchange hashpartitioning\(.*periodid.*, (\d+)\), [A-Z]", "\n".join(plans))
+        assert by_period == [str(buckets)] * 2
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+
+
+def test_a_table_in_buckets_has_the_same_sums_and_whole_periods(spark):
+    finer = datetime(2026, 1, 10, microsecond=1)
+    odd = [{"loss": None}, {"loss": -2.5, "lobname": None}, {"lossdate": finer}, {"eventdate": None, "weight": None}]
+    odd += [{"weight": 0.0}, {"weight": -0.0}]
+    rows = loss_table(spark, [loss_row(periodid=period, **own) for period in (None, 1, 2, 3) for own in odd] * 20)
+    table = period_loss_table(rows, buckets=3)
+    assert_same_rows(table, tuples(period_loss_table(rows)))
+    assert table.select("periodid", F.spark_partition_id()).distinct().count() == 4
+
+
 def test_only_a_published_report_can_be_reissued(spark, written, tmp_path):
     with pytest.raises(FileNotFoundError, match="no report"):
         reissue_report(spark, str(tmp_path / NAME), str(written[0].parents[1] / "gu"), None, None)
