@@ -108,9 +108,9 @@ def read_location_file_by_header(
     A quoted field may hold line breaks, unless `multiline` is off; see `scan_records`. Every header must have the
     `required` columns. Other fields are carried along if all files have them, as text unless they are known.
     `line_no` is the line that a record begins on, unless the files have a column of that name. Empty lines and
-    repeats of the header are skipped.
+    repeats of the header are skipped. A file that Spark or Hadoop stored in parts needs a header only in the first.
     """
-    scanned = scan_records(spark, path, separator, multiline=multiline, encoding=encoding)
+    scanned = scan_records(spark, path, separator, multiline=multiline, encoding=encoding, header_mark=HEADER_MARK)
     headers = [_checked_names(one.columns, required, one.example) for one in scanned.headers]
     first, *others = headers or [_checked_names([], required, path)]
     known = {"line_no": "bigint", **LOCATION_FILE, **required}

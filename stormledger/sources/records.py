@@ -33,6 +33,9 @@ from stormledger.workspace import materialize
 # No task could hold a longer record. Only a stray quote makes one, and then the file is refused.
 LONGEST_RECORD_BYTES = 2**28
 
+# How Spark and Hadoop name the parts of a write: by the task's number, and by the write's id if it has one.
+PART_NAME = r"/part-(?:[mr]-)?([0-9]{5,})(-[0-9a-f-]{36})?[^/]*\z"
+
 
 class _Split(NamedTuple):
     """What the prefix scan tells a split. `owner` is the earlier piece whose last record it begins in."""
@@ -69,11 +72,15 @@ def scan_records(
     multiline: bool = True,
     numbered_by: Sequence[str] | None = None,
     encoding: str = UTF_8,
+    header_mark: str | None = None,
 ) -> Records:
     """Read and store the records of a file, or of a folder of files. A file's header is its first line with any text.
 
     Without `multiline`, every line is a record whatever its quotes. Otherwise a file that ends inside quotes is
     refused. Records are numbered within the groups of the folder columns `numbered_by`, which may be none.
+
+    `header_mark` is a column name by which a header can be told from a record. With it, the part files of one write
+    are read as one file under its first header, unless each of them begins with a header.
     """
     require_separator(separator)
     text = read_lines(spark, path, encoding, keep_returns=True)
@@ -81,7 +88,8 @@ def scan_records(
     place = "_metadata.file_path AS _file", "_metadata.file_block_start AS _start"
     lines = text.selectExpr("*", "value AS _text", *place, "monotonically_increasing_id() AS _index")
     with least_splits(spark):
-        summaries = materialize(_summaries(lines, separator if multiline else None, header))
+        by_file = _summaries(lines, separator if multiline else None, header)
+        summaries = materialize(_share_headers(by_file, separator, header_mark) if header_mark else by_file)
         headers = _distinct_headers(summaries, separator) if header else {}
         splits = _prefix_scan(summaries.drop("header_text").collect(), list(headers))
         parts = materialize(_record_parts(lines, splits, separator, folder_columns))
@@ -110,6 +118,19 @@ def _summaries(lines: DataFrame, separator: str | None, header: bool) -> DataFra
     )
 
 
+def _share_headers(summaries: DataFrame, separator: str, mark: str) -> DataFrame:
+    """If some part of a write has no header, the later parts keep their first lines and take the first one's header."""
+    # A file that is not named like a part is a write of its own.
+    write = Window.partitionBy(F.regexp_replace("file", PART_NAME, "/$2/"))
+    task = F.regexp_extract("file", PART_NAME, 1).try_cast("bigint")
+    so_far = write.orderBy(task, F.length("file"), "file", "start")
+    is_marked = F.array_contains(split_fields(F.lower("header_text"), separator), mark.lower())
+    judged = summaries.withColumn("is_header", F.every(is_marked).over(write) | (F.count("header").over(so_far) == 1))
+    own = {name: F.when(F.col("is_header"), F.col(name)) for name in ("header_index", "header_text", "header")}
+    last_header = F.last("header", ignorenulls=True).over(so_far)
+    return judged.withColumns(own).withColumn("header", last_header).drop("is_header")
+
+
 def _distinct_headers(summaries: DataFrame, separator: str) -> dict[str, FileGroup]:
     """The files grouped by their header line, under its digest, in the order of the files."""
     text = F.col("header_text")

@@ -8,6 +8,7 @@ import re
 from datetime import date, datetime
 from decimal import Decimal
 from random import Random
+from uuid import UUID
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -35,6 +36,10 @@ def write_text(folder, **files: str) -> str:
     return str(folder)
 
 
+def part_name(task: int, write: int = 1, file: int = 0) -> str:
+    return f"part-{task:05}-{UUID(int=write)}-c{file:03}"
+
+
 def awkward_text(random: Random, separator: str, line_end: str, count: int) -> str:
     """Made up for the test: records whose quoted fields look like records, and bare fields with stray quotes."""
 
@@ -194,3 +199,58 @@ def test_a_file_of_one_line_records_may_have_an_unclosed_quote(spark, tmp_path):
     path = write_text(tmp_path, a='LOCNUM\tLOCNAME\tEQCV1VAL\n7\t"cut\n8\tWhole\t1\n')
     parsed = read_location_file_by_header(spark, path, {"locnum": "bigint"}, multiline=False)
     assert (tuples(parsed.records), tuples(parsed.malformed)) == ([(3, 8, "Whole", 1.0)], [(2, '7\t"cut')])
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_a_location_file_that_spark_wrote_in_parts_needs_only_one_header(spark, tmp_path, multiline):
+    lines = spark.range(30, numPartitions=3).selectExpr("IF(id = 0, 'LOCNAME\tLOCNUM', concat('Mill\t', id))")
+    lines.write.option("maxRecordsPerFile", 4).text(path := f"{tmp_path}/locations.txt")
+    parsed = read_location_file_by_header(spark, path, {"locnum": "bigint"}, multiline=multiline)
+    assert_same_rows(parsed.records, [(n + 1, "Mill", n) for n in range(1, 30)])
+    assert tuples(parsed.malformed) == []
+
+
+@pytest.mark.parametrize("lines_per_part", [1, 2, 9])
+def test_a_location_file_reads_the_same_wherever_its_parts_begin(spark, tmp_path, lines_per_part):
+    # Made up for the test: a repeated, a cut and an overlong header stand between the records.
+    header = "LOCNUM\tLOCNAME"
+    lines = ["", header, '1\t"Old\nBarn"', header, "LOCNUM", "2\tlocnum", f"{header}\tNOTE", "3\tMill", "cut"]
+    parts = {part_name(at): "\n".join(lines[at : at + lines_per_part]) + "\n" for at in range(0, 9, lines_per_part)}
+    parsed = read_location_file_by_header(spark, write_text(tmp_path, **parts), {"locnum": "bigint"})
+    assert_same_rows(parsed.records, [(3, 1, "Old\nBarn"), (7, 2, "locnum"), (9, 3, "Mill")])
+    assert tuples(parsed.malformed) == [(10, "cut")]
+
+
+@pytest.mark.parametrize("split_bytes", [7, 10**6])
+def test_each_write_in_a_folder_keeps_its_own_headers(spark, tmp_path, split_bytes):
+    parts = {
+        part_name(99_999, file=999): "LOCNUM\tLOCNAME\n1\tMill\n",
+        part_name(99_999, file=1000): "\n2\tFarm\n",
+        part_name(100_000): "3\tDock",
+        part_name(0, write=2): "locname\tlocnum\n",
+        part_name(100_000, write=2): "Yard\t4\n",
+        part_name(0, write=3): "LOCNUM\tLOCNAME\n5\tBarn\n",
+        part_name(1, write=3): 'locname\t"locnum"\r\nShop\t6\r\n',
+        "part-r-00000": "LOCNAME\tLOCNUM\n",
+        "part-r-00001": "Pier\t7\n",
+    }
+    with small_splits(spark, split_bytes):
+        parsed = read_location_file_by_header(spark, write_text(tmp_path, **parts), {"locnum": "bigint"})
+    names = ["Mill", "Farm", "Dock", "Yard", "Barn", "Shop", "Pier"]
+    assert_same_rows(parsed.records.select("locnum", "locname"), list(enumerate(names, 1)))
+    assert tuples(parsed.malformed) == []
+
+
+@pytest.mark.parametrize(
+    ("name", "text", "message"),
+    [
+        ("second", "2\t20\n", " has no header"),
+        (part_name(0), "2\t20\n", " has no header"),
+        (part_name(2, write=2), "2\t20\n", " has no header"),
+        (part_name(2), "LOCNUM\tEQCV1VAL\n2\t20\n", ": wscv1val"),
+    ],
+)
+def test_a_header_does_not_stand_in_for_that_of_another_file(spark, tmp_path, name, text, message):
+    path = write_text(tmp_path, **{part_name(1): "LOCNUM\tWSCV1VAL\n1\t10\n", name: text})
+    with pytest.raises(SchemaError, match=f"{name}.csv{message}"):
+        read_location_file_by_header(spark, path, {"locnum": "bigint", "wscv1val": "double"})
